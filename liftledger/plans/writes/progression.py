@@ -1,0 +1,100 @@
+"""The progression loop as driven by the request log.
+
+Logged work raises a suggestion, the coach resolves it, an applied suggestion moves the prescribed weight, and a
+separate request files the history entry. See ``run_requests`` for what the jobs write.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from liftledger.model import operations as ops
+from liftledger.operators.joins import lookup, union_all
+from liftledger.plans import chains
+from liftledger.plans.writes.patches import before_and_after
+from liftledger.plans.writes.requests import LOG_NUMBER
+from liftledger.plans.writes.runs import run_requests
+
+CYCLE = (
+    ops.INSERT_RECORD,
+    ops.RAISE_SUGGESTION,
+    ops.RESOLVE_SUGGESTION,
+    ops.APPLY_WEIGHT,
+    ops.UPDATE_WEIGHT,
+    ops.INSERT_HISTORY,
+)
+
+
+def record_intake_with_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store logged exercises and raise the suggestions that they earn.
+
+    Returns the new suggestions, each with the request that raised it: the first for its prescription to qualify.
+    """
+    run = run_requests(spark, data_dir, [ops.INSERT_RECORD, ops.RAISE_SUGGESTION], output_dir)
+    return run.applied(ops.RAISE_SUGGESTION).select(
+        "id_rutina_ejercicio",
+        LOG_NUMBER,
+        F.to_date("recibida_en").alias("fecha_sugerencia"),
+        "peso_actual",
+        "peso_sugerido",
+        "porcentaje_incremento",
+    )
+
+
+def resolve_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record coaches' decisions on pending suggestions, each suggestion once, without moving any weight.
+
+    Returns each request's outcome, with the suggestion's state just before and just after it.
+    """
+    run = run_requests(spark, data_dir, [ops.RESOLVE_SUGGESTION], output_dir)
+    decisions = run.accepted.select("id_sugerencia", F.col(LOG_NUMBER).alias("decided_by"), "estado")
+    suggestions = run.before.suggestions.join(decisions, "id_sugerencia", "left")
+    requests = run.verdicts(ops.RESOLVE_SUGGESTION).select(LOG_NUMBER, "id_sugerencia", "outcome")
+    stored, decided = F.col("id_estado_sugerencia"), F.col("estado")
+    return lookup(requests, suggestions, "id_sugerencia").select(
+        *requests.columns,
+        F.when(F.col(LOG_NUMBER) > F.col("decided_by"), decided).otherwise(stored).alias("state_before"),
+        F.when(F.col(LOG_NUMBER) >= F.col("decided_by"), decided).otherwise(stored).alias("state_after"),
+    )
+
+
+def apply_progressions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve pending suggestions and copy the weight of each applied one to its prescription.
+
+    Returns every prescription's weight before and after, with the suggestion that was copied last, if any.
+    """
+    run = run_requests(spark, data_dir, [ops.RESOLVE_SUGGESTION, ops.APPLY_WEIGHT], output_dir)
+    last_copied = (
+        run.applied(ops.APPLY_WEIGHT)
+        .groupBy("id_rutina_ejercicio")
+        .agg(F.max(LOG_NUMBER).alias(LOG_NUMBER))
+        .join(run.applied(ops.RESOLVE_SUGGESTION), LOG_NUMBER)
+        .select("id_rutina_ejercicio", "id_sugerencia")
+    )
+    weights = before_and_after(run, ops.APPLY_WEIGHT.table, "peso_sugerido", "weight_before")
+    return weights.join(last_copied, "id_rutina_ejercicio", "left")
+
+
+def progression_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Run the whole loop, manual weight changes included, with each request seeing the effects of earlier ones.
+
+    Returns, for every prescription, its final weight, the records and history entries added for it, its pending
+    suggestions at the end, and the weight that its new suggestion proposes, if it got one.
+    """
+    run = run_requests(spark, data_dir, CYCLE, output_dir, log_path)
+    key, one = "id_rutina_ejercicio", F.lit(1)
+    filed = run.applied(ops.INSERT_HISTORY).join(run.before.suggestions, "id_sugerencia")
+    events = union_all(
+        [
+            run.applied(ops.INSERT_RECORD).select(key, one.alias("records_added")),
+            filed.select(key, one.alias("history_added")),
+            chains.still_pending(run.after).select(key, one.alias("n_pending")),
+            run.applied(ops.RAISE_SUGGESTION).select(key, F.col("peso_sugerido").alias("proposed_weight")),
+        ]
+    )
+    counted = ["records_added", "history_added", "n_pending"]
+    totals = events.groupBy(key).agg(
+        *(F.count(name).alias(name) for name in counted), F.max("proposed_weight").alias("proposed_weight")
+    )
+    return run.after.prescriptions.select(key, "peso_sugerido").join(totals, key, "left").fillna(0, counted)
