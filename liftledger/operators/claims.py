@@ -17,18 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.operators.components import component_roots
+from liftledger.limits import WAVE_REQUESTS
+from liftledger.operators.components import component_roots, links_by_trait
 from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.operators.ordered import number_within
 from liftledger.sources.scratch import materialize
 
-WAVE_SIZE = 100_000
-
 _SLOT = ["holder", "slot"]
 _VALUE = ["slot", "value"]
 
 
-def blocked_claims(holdings: DataFrame, claims: DataFrame, wave_size: int = WAVE_SIZE) -> DataFrame:
+def blocked_claims(holdings: DataFrame, claims: DataFrame) -> DataFrame:
     """The claims, as ``request`` and ``slot``, whose value another holder had when they were made.
 
     Args:
@@ -36,8 +35,8 @@ def blocked_claims(holdings: DataFrame, claims: DataFrame, wave_size: int = WAVE
         claims: one row for each slot that a request sets: ``request`` (a bigint, the order of execution),
             ``holder``, ``slot``, ``value`` (null to just give up the old one) and ``binding`` (false if the
             request fails for another reason, so that it is tested but changes nothing). It is read repeatedly.
-        wave_size: the most requests of one group that a task settles at a time. Results do not depend on it.
     """
+    wave_size = WAVE_REQUESTS.value(claims.sparkSession)
     blocked = []
     while claims.count() > wave_size:
         hopeless = materialize(_hopeless(holdings, claims))
@@ -60,17 +59,19 @@ def _hopeless(holdings: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _without(claims: DataFrame, blocked: DataFrame) -> DataFrame:
     """The claims left to settle. Those whose request has another claim blocked no longer bind."""
-    rest = flag_matches(claims.join(blocked, blocked.columns, "left_anti"), blocked.select("request").distinct(), "lost")
+    rest = claims.join(blocked, blocked.columns, "left_anti")
+    rest = flag_matches(rest, blocked.select("request").distinct(), "lost")
     return materialize(rest.withColumn("binding", F.col("binding") & ~F.col("lost")).drop("lost"))
 
 
 def _queue_by_group(holdings: DataFrame, claims: DataFrame) -> DataFrame:
     """Add ``group``, shared by all claims that may affect each other, and ``turn``, the request's place in it."""
-    wanted = claims.filter(F.col("value").isNotNull())
-    contested = lookup(holdings, wanted.select(_VALUE).distinct(), _VALUE, "left_semi")
+    wanted = claims.filter(F.isnotnull("value"))
+    in_the_way = lookup(holdings, wanted.select(_VALUE).distinct(), _VALUE, "left_semi")
     # A hash collision only merges two groups, which changes no verdict.
-    links = union_all([wanted, contested]).select(F.xxhash64("holder").alias("a"), F.xxhash64(*_VALUE).alias("b"))
-    requests = claims.select("request", F.xxhash64("holder").alias("node")).distinct()
+    node = F.xxhash64("holder")
+    links = links_by_trait(union_all([wanted, in_the_way]), node, F.xxhash64(*_VALUE))
+    requests = claims.select("request", node.alias("node")).distinct()
     grouped = lookup(requests, component_roots(links), "node").select("request", F.nvl("root", "node").alias("group"))
     return claims.join(number_within(grouped, ["group"], ["request"], "turn"), "request")
 

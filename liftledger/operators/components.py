@@ -4,13 +4,20 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 about log n passes. Each step is a minimum per node and a lookup, so no task has to hold a node's neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.operators.joins import lookup
 from liftledger.sources.scratch import materialize
 
 
+def links_by_trait(rows: DataFrame, node: Column, trait: Column) -> DataFrame:
+    """Link each node to the smallest one with the same trait: n links for n nodes, not one for each pair."""
+    nodes = rows.select(node.alias("node"), trait.alias("trait"))
+    shared = nodes.groupBy("trait").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    return lookup(nodes, shared.filter(F.col("first") < F.col("last")), "trait", "inner").select("node", "first")
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node that it is connected to. Roots themselves give no row.
 

@@ -1,32 +1,37 @@
 """Many-to-one joins whose hot keys Spark can split."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-_KEY_HASH = "_key_hash"
+_JOIN_KEY = "_join_key"
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, facts: DataFrame, keys: str | Iterable[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``facts``, which has few rows per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight out of a shuffle and
     the next step doesn't rely on the join's partitioning. That fails when ``facts`` was aggregated by the key,
-    or when the result is grouped or joined by it again. Joining on a hash of the key as well makes the join's
+    or when the result is grouped or joined by it again. Joining on a column derived from the key makes the join's
     partitioning its own, so it can always be split. A small ``facts`` is still broadcast by Spark's size check.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(facts.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-    return joined.drop(_KEY_HASH)
+    if len(keys) == 1 and facts.schema[keys[0]].dataType == LongType():
+        # An id's complement can stand in for it, which keeps Spark's fast hash table for single integer keys.
+        derived, condition = F.bitwise_not(keys[0]), [_JOIN_KEY]
+        facts = facts.withColumn(_JOIN_KEY, derived).drop(*keys)
+    else:
+        derived, condition = F.hash(*keys), [_JOIN_KEY, *keys]
+        facts = facts.withColumn(_JOIN_KEY, derived)
+    return rows.withColumn(_JOIN_KEY, derived).join(facts, condition, how).drop(_JOIN_KEY)
 
 
 def flag_matches(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the row's key is one of the distinct keys that make up ``known``."""
-    flagged = lookup(rows, known.withColumn(flag, F.lit(True)), known.columns)
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, known.withColumn(flag, F.lit(True)), known.columns).withColumn(flag, F.isnotnull(flag))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Numbering and as-of lookups without sending a whole group, or the whole table, to one task.
+"""Numbering and as-of lookups without sending a hot group, or the whole table, to one task.
 
-A window function needs all rows of a group in one task. These operators instead cut the sorted rows into slices
-of about equal size, so that a hot group spans as many slices as it needs. Each slice is worked on by itself and
-then corrected by a summary of the slices before it. The summaries have at most two rows per slice.
+A window function needs all rows of a group in one task. Where a group is too large for that, these operators cut
+the sorted rows into slices of about equal size, so that the group spans as many slices as it needs. Each slice is
+worked on by itself and then corrected by a summary of the slices before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,17 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftledger.limits import SMALL_GROUP_ROWS
 from liftledger.operators.joins import union_all
 from liftledger.sources.scratch import materialize
 
-_SLICE, _POSITION, _GROUP, _SUMMARY, _CARRIED, _CHANGE = (
-    "_slice",
-    "_position",
-    "_group",
-    "_summary",
-    "_carried",
-    "_change",
-)
+_SLICE, _POSITION, _GROUP, _CARRIED, _CHANGE = "_slice", "_position", "_group", "_carried", "_change"
 
 Order = Sequence[Column | str]
 
@@ -36,43 +30,42 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for index, first_position, size in sorted(slices):
         shifts[index] = next_number - first_position
         next_number += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col(_SLICE)]
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]")
     return sliced.withColumn(name, F.col(_POSITION) + shift).drop(_SLICE, _POSITION)
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows of each group from 1 in the given total order."""
-    sliced = _freeze(rows.repartitionByRange(*keys, *order))
+    if not _has_hot_group(rows, keys):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+    sliced = _with_carried(_freeze(rows.repartitionByRange(*keys, *order)), keys, F.count("*"), F.sum)
     in_slice = F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    return (
-        _with_carried(sliced, keys, F.count("*"), F.sum)
-        .withColumn(name, F.zeroifnull(_CARRIED) + in_slice)
-        .drop(_SLICE, _CARRIED)
-    )
+    return sliced.withColumn(name, F.zeroifnull(_CARRIED) + in_slice).drop(_SLICE, _CARRIED)
 
 
 def as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, forward: bool = False) -> DataFrame:
     """Give each row the other columns of its key's last change at or before its ``time``; null if there is none.
 
     With ``forward`` it is the first change at or after that time. Among changes of the same time the greatest
-    values win, or the smallest with ``forward``. The keys and times of ``changes`` must not be null.
+    values win, or the smallest with ``forward``. Times, and the keys of ``changes``, must not be null.
     """
     values = [column for column in changes.columns if column not in (*keys, time)]
-    nearest = F.min if forward else F.max
-    is_row = F.col(_CHANGE).isNull()
+    nearest, nearer = (F.min, F.least) if forward else (F.max, F.greatest)
+    is_row = F.isnull(_CHANGE)
     order = [F.desc(time) if forward else F.asc(time), is_row]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     merged = union_all([rows, changes.select(*keys, time, F.struct(time, *values).alias(_CHANGE))])
-    # The hash lets rows that share both key and time span slices too.
-    sliced = _freeze(merged.repartitionByRange(*keys, *order, F.hash(*merged.columns)))
-    so_far = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    change = (F.least if forward else F.greatest)(nearest(_CHANGE).over(so_far), F.col(_CARRIED))
-    return (
-        _with_carried(sliced, keys, nearest(_CHANGE), nearest)
-        .withColumn(_CARRIED, change)
-        .filter(is_row)
-        .select(*rows.columns, *(F.col(_CARRIED)[value].alias(value) for value in values))
-    )
+    if _has_hot_group(merged, keys):
+        # The hash lets rows that share both key and time span slices too.
+        sliced = _freeze(merged.repartitionByRange(*keys, *order, F.hash(*merged.columns)))
+        merged = _with_carried(sliced, keys, nearest(_CHANGE), nearest)
+        change = nearer(nearest(_CHANGE).over(so_far.partitionBy(_SLICE, *keys)), F.col(_CARRIED))
+    else:
+        change = nearest(_CHANGE).over(so_far.partitionBy(*keys))
+    found = merged.withColumn("_found", change).filter(is_row)
+    return found.select(*rows.columns, *(f"_found.{value}" for value in values))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
@@ -84,6 +77,14 @@ def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
+def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is larger than a task's fair share. Only the keys are read to find out."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.zeroifnull(F.max("_size")), F.zeroifnull(F.sum("_size"))).first()
+    return largest > max(SMALL_GROUP_ROWS.value(spark), total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _freeze(ranged: DataFrame) -> DataFrame:
     """Record each row's slice. Range bounds come from a sample, so a second evaluation could cut elsewhere."""
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
@@ -103,7 +104,7 @@ def _with_carried(
     carried = (
         grouped.join(F.broadcast(border_groups), [_SLICE, _GROUP], "left_semi")
         .groupBy(_SLICE, _GROUP)
-        .agg(summary.alias(_SUMMARY))
-        .select(_SLICE, _GROUP, combine(_SUMMARY).over(earlier_slices).alias(_CARRIED))
+        .agg(summary.alias("_summary"))
+        .select(_SLICE, _GROUP, combine("_summary").over(earlier_slices).alias(_CARRIED))
     )
     return grouped.join(F.broadcast(carried), [_SLICE, _GROUP], "left").drop(_GROUP)

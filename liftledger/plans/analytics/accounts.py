@@ -1,10 +1,10 @@
 """Finding people who hold several trainee accounts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.text import key_text
-from liftledger.operators.components import component_roots
+from liftledger.operators.components import component_roots, links_by_trait
 from liftledger.operators.joins import lookup
 from liftledger.sources.database import Database
 
@@ -15,17 +15,11 @@ def linked_trainee_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``group_id`` is the group's smallest trainee id. An account without links is a group of one.
     """
     trainees = Database.open(spark, data_dir).trainees
-    by_email = _links(trainees, key_text("email"))
-    by_name = _links(trainees, F.struct(key_text("nombre"), key_text("apellido"), "id_coach"))
+    account = F.col("id_alumno")
+    by_email = links_by_trait(trainees, account, key_text("email"))
+    by_name = links_by_trait(trainees, account, F.struct(key_text("nombre"), key_text("apellido"), "id_coach"))
     roots = component_roots(by_email.union(by_name)).toDF("id_alumno", "group_id")
 
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = trainees.join(roots, "id_alumno", "left").withColumn("group_id", F.coalesce("group_id", "id_alumno"))
     return lookup(grouped, sizes, "group_id").select("id_alumno", "group_id", "group_size").fillna({"group_size": 1})
-
-
-def _links(trainees: DataFrame, trait: Column) -> DataFrame:
-    """Link each account to the first one with the same trait: n links for n accounts, not one for each pair."""
-    accounts = trainees.select("id_alumno", trait.alias("trait"))
-    shared = accounts.groupBy("trait").agg(F.min("id_alumno").alias("first_id"), F.count("*").alias("accounts"))
-    return lookup(accounts, shared.filter(F.col("accounts") > 1), "trait", "inner").select("id_alumno", "first_id")

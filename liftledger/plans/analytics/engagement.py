@@ -79,23 +79,17 @@ def _sessions_per_routine(routines: DataFrame, sessions: DataFrame) -> DataFrame
 
     This avoids pairing every session of a trainee with every one of their routines.
     """
-    spans = routines.select(
-        "id_rutina", "id_alumno", "fecha_inicio", F.coalesce("fecha_fin", F.lit(date.max)).alias("fecha_fin")
-    )
-    days = union_all(
-        [
-            sessions.select("id_alumno", "fecha", "id_sesion"),
-            spans.select("id_alumno", F.explode(F.array("fecha_inicio", "fecha_fin")).alias("fecha")),
-        ]
-    )
+    bounds = F.array("fecha_inicio", F.coalesce("fecha_fin", F.lit(date.max)))
+    ends = routines.select("id_rutina", "id_alumno", F.posexplode(bounds).alias("end", "fecha"))
     running = (
-        days.groupBy("id_alumno", "fecha")
+        union_all([sessions.select("id_alumno", "fecha", "id_sesion"), ends.select("id_alumno", "fecha")])
+        .groupBy("id_alumno", "fecha")
         .agg(F.count("id_sesion").alias("that_day"), F.max(F.isnull("id_sesion")).alias("is_end"))
         .withColumn("so_far", F.sum("that_day").over(Window.partitionBy("id_alumno").orderBy("fecha")))
         .filter("is_end")
     )
-    ends = spans.select("id_rutina", "id_alumno", F.posexplode(F.array("fecha_inicio", "fecha_fin")).alias("end", "fecha"))
-    signed = F.when(F.col("end") == 1, F.col("so_far")).otherwise(F.col("that_day") - F.col("so_far"))
+    before_that_day = F.col("so_far") - F.col("that_day")
+    signed = F.when(F.col("end") == 0, -before_that_day).otherwise(F.col("so_far"))
     return (
         lookup(ends, running, ["id_alumno", "fecha"], "inner")
         .groupBy("id_rutina", "id_alumno")

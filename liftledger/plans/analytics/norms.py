@@ -24,7 +24,10 @@ def approx_exercise_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         monthly.withColumn("month_label", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupBy("id_ejercicio", "month_label")
-        .agg(F.sum("records").alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("trainees")).alias("n_trainees"))
+        .agg(
+            F.sum("records").alias("n_records"),
+            F.hll_sketch_estimate(F.hll_union_agg("trainees")).alias("n_trainees"),
+        )
     )
 
 

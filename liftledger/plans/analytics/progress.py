@@ -15,7 +15,7 @@ _NEGLIGIBLE = 1e-9
 
 def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a trainee beat their own heaviest weight in an exercise. The first day always counts."""
-    was_lifted = (F.col("series_realizadas") > 0) & (F.col("repeticiones_realizadas") > 0) & (F.col("peso_utilizado") > 0)
+    was_lifted = (F.least("series_realizadas", "repeticiones_realizadas") > 0) & (F.col("peso_utilizado") > 0)
     by_date = Window.partitionBy("id_alumno", "id_ejercicio").orderBy("fecha")
     return (
         chains.logged_work(Database.open(spark, data_dir))

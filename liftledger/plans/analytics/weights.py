@@ -61,8 +61,24 @@ def progression_steps_to_goal(spark: SparkSession, data_dir: str, growth: Decima
     first, because a step would add nothing or leave the range of weights.
     """
     db = Database.open(spark, data_dir)
-    start, level_percentage = F.col("start_kg"), F.col("porcentaje_incremento_base")
+    terms = ["start_kg", "porcentaje_incremento_base"]
+    active = (
+        chains.prescriptions_with_trainee(db)
+        .filter((F.col("id_estado_rutina") == ACTIVE) & (F.col("peso_objetivo") > 0))
+        .withColumnRenamed("peso_objetivo", "start_kg")
+        .join(db.levels, "id_nivel_alumno")
+    )
+    start, level_percentage = map(F.col, terms)
     goal = start * F.lit(growth)
+    # Weights and percentages take few distinct values, so each pair is walked only once.
+    walks = active.select(terms).distinct().withColumn("end", _walk(start, level_percentage, goal))
+    return lookup(active, walks, terms, "inner").select(
+        "id_rutina_ejercicio", "start_kg", "end.*", (F.col("end.final_kg") >= goal).alias("reached")
+    )
+
+
+def _walk(start: Column, level_percentage: Column, goal: Column) -> Column:
+    """Raise a weight until it reaches the goal or can't be raised: a struct of ``n_steps`` and ``final_kg``."""
 
     def advance(so_far: Column, _: Column) -> Column:
         following = raised_weight(so_far.final_kg, level_percentage)
@@ -72,14 +88,7 @@ def progression_steps_to_goal(spark: SparkSession, data_dir: str, growth: Decima
     # No step is smaller than the first, which gives an upper bound for their number.
     enough_steps = F.zeroifnull(F.floor((goal - start) / (raised_weight(start, level_percentage) - start)) + 1)
     outset = F.struct(F.lit(0).alias("n_steps"), start.alias("final_kg"))
-    return (
-        chains.prescriptions_with_trainee(db)
-        .join(db.levels, "id_nivel_alumno")
-        .withColumnRenamed("peso_objetivo", "start_kg")
-        .filter((F.col("id_estado_rutina") == ACTIVE) & (start > 0))
-        .withColumn("end", F.aggregate(F.array_repeat(F.lit(0), enough_steps.cast("int")), outset, advance))
-        .select("id_rutina_ejercicio", "start_kg", "end.*", (F.col("end.final_kg") >= goal).alias("reached"))
-    )
+    return F.aggregate(F.array_repeat(F.lit(0), enough_steps.cast("int")), outset, advance)
 
 
 def _weight_periods(db: Database) -> DataFrame:

@@ -45,9 +45,9 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column, clean or not: its nulls, its repeated ids, and its longest and overlong texts."""
     db = Database.open(spark, data_dir)
     profiles = union_all(_column_profiles(db, table) for table in TABLES)
-    repeats = union_all(_repeated_ids(db, table) for table in TABLES)
-    return profiles.join(repeats, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "required", "n_rows", "n_null", "n_repeated", "max_length", "n_too_long"
+    n_repeated = F.when(F.col("position") == 0, F.zeroifnull("repeated_ids")).alias("n_repeated")
+    return profiles.join(_repeated_ids(db), "table_name", "left").select(
+        "table_name", "column_name", "required", "n_rows", "n_null", n_repeated, "max_length", "n_too_long"
     )
 
 
@@ -98,25 +98,30 @@ def _failed_checks(db: Database, table: Table) -> DataFrame:
 def _column_profiles(db: Database, table: Table) -> DataFrame:
     """All columns of a table, profiled in one scan."""
     profiles = db[table].agg(F.array(*map(_profile, table.fields)).alias("profiles"))
-    return profiles.select(_table_name(table), F.inline("profiles"))
+    by_column = profiles.select(F.posexplode("profiles").alias("position", "profile"))
+    return by_column.select(_table_name(table), "position", "profile.*")
 
 
 def _profile(column: Field) -> Column:
-    longest, overlong = F.lit(None), F.lit(None)
-    if column.max_length:
-        length = F.char_length(column.name)
-        longest, overlong = F.max(length), F.count_if(length > column.max_length)
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.lit(column.required).alias("required"),
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull(column.name)).alias("n_null"),
-        longest.cast("int").alias("max_length"),
-        overlong.cast("bigint").alias("n_too_long"),
+    length = f"char_length({column.name})"
+    return F.expr(
+        f"""
+        named_struct(
+            'column_name', '{column.name}',
+            'required', {column.required},
+            'n_rows', count(*),
+            'n_null', count(*) - count({column.name}),
+            'max_length', {f"max({length})" if column.max_length else "CAST(NULL AS INT)"},
+            'n_too_long', {f"count_if({length} > {column.max_length})" if column.max_length else "CAST(NULL AS BIGINT)"}
+        )
+        """
     )
 
 
-def _repeated_ids(db: Database, table: Table) -> DataFrame:
-    """Kept apart from the profile, so that the shuffle for the distinct count carries nothing but the ids."""
-    repeated = F.count(table.id) - F.count_distinct(table.id)
-    return db[table].agg(_table_name(table), F.lit(table.id).alias("column_name"), repeated.alias("n_repeated"))
+def _repeated_ids(db: Database) -> DataFrame:
+    """Kept apart from the profiles, so that the shuffle for the distinct count carries little but the ids."""
+    ids = union_all(db[table].selectExpr(f"{index} AS i", f"{table.id} AS id") for index, table in enumerate(TABLES))
+    return ids.groupBy("i").agg(
+        F.get(F.lit([table.name for table in TABLES]), "i").alias("table_name"),
+        (F.count("id") - F.count_distinct("id")).alias("repeated_ids"),
+    )

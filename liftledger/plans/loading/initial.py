@@ -14,9 +14,9 @@ from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.location import Location
-from liftledger.sources.scratch import materialize, output_location
+from liftledger.sources.scratch import output_location
 
-QUARANTINE = "quarantine"
+LOADED = "loaded"
 
 
 def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,13 +39,10 @@ def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     for generation in GENERATIONS:
         concurrently(spark, partial(_load_table, source, loaded, output), generation)
 
-    outcomes = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "outcome", F.col(table.id).alias("id"))
-        for table in TABLES
-        for rows in (loaded[table].withColumn("outcome", F.lit("loaded")), _quarantined(output, table))
-    )
-    return outcomes.groupBy("table_name", "outcome").agg(
-        F.count("*").alias("n_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+    return (
+        union_all(_written_outcomes(loaded, output, table) for table in TABLES)
+        .groupBy("table_name", "outcome")
+        .agg(F.count("*").alias("n_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
     )
 
 
@@ -58,40 +55,41 @@ def _write_codes(output: Location, codes: CodeList) -> None:
     (output / f"{codes.name}.parquet").write_once(one_row.select(F.inline(F.array(*entries))))
 
 
-def _quarantined(output: Location, table: Table) -> DataFrame:
-    return (output / f"{QUARANTINE}/{table.name}.parquet").read(table.schema.add("outcome", TEXT))
+def _quarantine(output: Location, table: Table) -> Location:
+    return output / f"quarantine/{table.name}.parquet"
 
 
 def _load_table(source: Database, loaded: Database, output: Location, table: Table) -> None:
-    folders = {True: output / f"{table.name}.parquet", False: output / f"{QUARANTINE}/{table.name}.parquet"}
-    if all(folder.exists() for folder in folders.values()):
-        return
+    """Write all rows in one pass, in a folder per outcome. One becomes the table and the rest its quarantine."""
+    judged, target = output / f"_judged/{table.name}", output / f"{table.name}.parquet"
+    if not target.exists():
+        judged.write_once(_with_outcome(source[table], loaded, table), partition_by=["outcome"])
+        if (passed := judged / f"outcome={LOADED}").exists():
+            passed.move_to(target)
+        else:
+            target.write_once(source[table].limit(0))
+    if judged.exists():
+        judged.move_to(_quarantine(output, table))
+
+
+def _with_outcome(rows: DataFrame, loaded: Database, table: Table) -> DataFrame:
+    dangling = [rules.has_unlisted_code(table)]
+    for parent in table.parents:
+        rows = flag_matches(rows, loaded[parent].select(parent.id), f"has_{parent.name}")
+        dangling.append(F.isnotnull(parent.id) & ~F.col(f"has_{parent.name}"))
+    rows = rows.withColumn("outcome", first_true({**rules.value_faults(table), "reference": any_of(dangling)}, LOADED))
 
-    rows = materialize(_with_own_faults(source[table], loaded, table))
     if table.unique:
         key = rules.unique_key(table)
-        rows = _reject_repeats(rows.withColumns(key), table, list(key), F.lit(True), "unique").drop(*key)
+        rows = _reject_repeats(rows.withColumns(key), table, list(key), F.lit(True), "unique")
     if table.single_per:
         rows = _reject_repeats(rows, table, [table.single_per], rules.is_open(table), "single")
-
-    passes = F.col("outcome").isNull()
-    parts = {True: rows.filter(passes).select(table.columns), False: rows.filter(~passes).select(*table.columns, "outcome")}
-    concurrently(source.spark, lambda kept: folders[kept].write_once(parts[kept]), parts)
-
-
-def _with_own_faults(rows: DataFrame, loaded: Database, table: Table) -> DataFrame:
-    """Add the ``outcome`` of rows that fail whatever the table's other rows are; null for the rest."""
-    dangling = [rules.has_unlisted_code(table)]
-    for parent in table.parents:
-        rows = flag_matches(rows, loaded[parent].select(parent.id), f"has_{parent.name}")
-        dangling.append(F.isnotnull(parent.id) & ~F.col(f"has_{parent.name}"))
-    outcome = first_true({**rules.value_faults(table), "reference": any_of(dangling)})
-    return rows.select(*table.columns, outcome.alias("outcome"))
+    return rows.select(*table.columns, "outcome")
 
 
 def _reject_repeats(rows: DataFrame, table: Table, key: Sequence[str], applies: Column, outcome: str) -> DataFrame:
     """Among the rows that still pass and to which a rule applies, reject all but the first with each key."""
-    competes = F.col("outcome").isNull() & applies
+    competes = (F.col("outcome") == LOADED) & applies
     repeated = (
         rows.filter(competes)
         .groupBy(*key)
@@ -102,3 +100,9 @@ def _reject_repeats(rows: DataFrame, table: Table, key: Sequence[str], applies:
     loses = competes & (F.col(table.id) > F.col("first_id"))
     judged = lookup(rows, repeated, key).withColumn("outcome", F.when(loses, outcome).otherwise(F.col("outcome")))
     return judged.drop("first_id")
+
+
+def _written_outcomes(loaded: Database, output: Location, table: Table) -> DataFrame:
+    rejected = _quarantine(output, table).read(table.schema.add("outcome", TEXT))
+    rows = loaded[table].withColumn("outcome", F.lit(LOADED)).unionByName(rejected)
+    return rows.select(F.lit(table.name).alias("table_name"), "outcome", F.col(table.id).alias("id"))

@@ -1,5 +1,7 @@
 """Repeatable intakes: each run adds only what the output doesn't hold yet."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.delimited import read_delimited
 from liftledger.sources.growing import GrowingTable
-from liftledger.sources.scratch import materialize, output_location
+from liftledger.sources.scratch import output_location
 
 
-def load_delimited(spark: SparkSession, text_dir: str, output_dir: str | None = None, table: Table = RECORDS) -> DataFrame:
+def load_delimited(
+    spark: SparkSession, text_dir: str, output_dir: str | None = None, table: Table = RECORDS
+) -> DataFrame:
     """Bulk-load rows with their own ids from delimited text files, and return the loaded table.
 
     Lines that can't be parsed or break a rule on their own values go to ``quarantine``, with the ``reason``.
@@ -24,16 +28,15 @@ def load_delimited(spark: SparkSession, text_dir: str, output_dir: str | None =
     output = output_location(spark, output_dir)
     reason = first_true({"unparsable": ~F.col("parsed"), **rules.value_faults(table)})
     lines = read_delimited(spark, text_dir, table).withColumn("reason", reason)
-    is_sound = F.col("reason").isNull()
-    # Parsing is the costly part, so it is done once for both outputs.
-    lines = materialize(lines.withColumn("line", F.when(~is_sound, F.col("line"))))
-
     loaded = GrowingTable(output / f"{table.name}.parquet", table.id)
-    additions = {
-        loaded: lines.filter(is_sound).select(table.columns),
-        GrowingTable(output / "quarantine", "line"): lines.filter(~is_sound).select("file", "line", "reason"),
-    }
-    concurrently(spark, lambda target: target.add_new(additions[target]), additions)
+    quarantine = GrowingTable(output / "quarantine", "line")
+    _add_new(
+        spark,
+        {
+            loaded: lines.filter(F.isnull("reason")).select(table.columns),
+            quarantine: lines.filter(F.isnotnull("reason")).select("file", "line", "reason"),
+        },
+    )
     return loaded.read(table.schema)
 
 
@@ -46,19 +49,24 @@ def screen_request_log(spark: SparkSession, data_dir: str, output_dir: str | Non
     db = Database.open(spark, data_dir)
     db.verify_schema(REQUEST_LOG)
     output = output_location(spark, output_dir)
-    requests = materialize(_screened(db.request_log))
-    is_ok = F.col("status") == "ok"
+    log = _with_status(db.request_log)
+    requests = log.groupBy(log.columns).agg(F.count("*").alias("deliveries"))
 
+    is_ok = F.col("status") == "ok"
     additions = {
         GrowingTable(output / "requests", REQUEST_LOG.id, folder_per="operacion"): requests.filter(is_ok),
         GrowingTable(output / "quarantine", REQUEST_LOG.id): requests.filter(~is_ok),
     }
-    concurrently(spark, lambda target: target.add_new(additions[target]), additions)
+    _add_new(spark, additions)
     taken_in = union_all(target.read(requests.schema) for target in additions)
     return taken_in.select(REQUEST_LOG.id, "operacion", "deliveries", "status", "missing")
 
 
-def _screened(log: DataFrame) -> DataFrame:
+def _add_new(spark: SparkSession, additions: Mapping[GrowingTable, DataFrame]) -> None:
+    concurrently(spark, lambda target: target.add_new(additions[target]), additions)
+
+
+def _with_status(log: DataFrame) -> DataFrame:
     # Empty if nothing is missing, and null for an unknown operation.
     missing = F.coalesce(
         *(
@@ -70,9 +78,4 @@ def _screened(log: DataFrame) -> DataFrame:
         )
     )
     status = first_true({"unknown_operation": F.isnull("missing"), "missing_argument": F.col("missing") != ""}, "ok")
-    return (
-        log.groupBy(REQUEST_LOG.columns)
-        .agg(F.count("*").alias("deliveries"))
-        .withColumn("missing", missing)
-        .withColumns({"status": status, "missing": F.nullif("missing", F.lit(""))})
-    )
+    return log.withColumn("missing", missing).withColumns({"status": status, "missing": F.nullif("missing", F.lit(""))})

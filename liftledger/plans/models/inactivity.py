@@ -17,7 +17,7 @@ _LOOKBACK_DAYS = (7, 14, 30, 90)
 def inactivity_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE - timedelta(IDLE_DAYS)
 ) -> DataFrame:
-    """For trainees who trained in the 30 days before ``cutoff``, the probability ``p_idle`` that they won't in the next 30.
+    """The probability ``p_idle`` that someone who trained in the 30 days before ``cutoff`` won't in the next 30.
 
     A logistic regression learns it by asking the same question at earlier cut-offs, whose answers were known by
     ``cutoff``. It sees only how recently and how often a trainee had trained. ``went_idle`` is what happened.

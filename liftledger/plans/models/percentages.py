@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from liftledger.functions.metrics import is_completed, percentage
 from liftledger.model.tables import PERCENT
 from liftledger.operators.joins import lookup
-from liftledger.operators.ordered import as_of
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 
@@ -16,8 +15,8 @@ def learn_level_percentages(
 ) -> DataFrame:
     """Propose for each level the increase after which ``target_share`` of first attempts are still completed.
 
-    An applied increase was sustained if the trainee's first later attempt at that weight or more reached the sets
-    and repetitions. A line through the chance of that against the size of the increase gives ``learned_pct``, kept
+    An applied increase was sustained if the trainee's first attempt at the new weight reached the sets and
+    repetitions. A line through the chance of that against the size of the increase gives ``learned_pct``, kept
     within the increases actually tried; ``change_per_point`` is its slope. A level with fewer than
     ``min_increases`` attempts, or whose chance doesn't fall with the increase, keeps its current percentage.
     """
@@ -55,25 +54,21 @@ def learn_level_percentages(
 
 
 def _tried_increases(db: Database) -> DataFrame:
-    """Applied increases of up to 100 percent whose new weight the owner took up on their next day with the exercise."""
+    """Applied increases of up to 100 percent, to a weight that the owner tried only afterwards, with that attempt."""
     before, after = F.col("peso_anterior").cast("double"), F.col("peso_nuevo").cast("double")
+    step = ["id_rutina_ejercicio", "peso_nuevo"]
     increases = (
         db.history.filter((before > 0) & (after > before) & (after <= 2 * before))
-        .withColumn("entry", F.struct("fecha_resolucion", "id_historial", "peso_anterior", "peso_nuevo"))
-        .groupBy("id_sugerencia")
-        .agg(F.min("entry").alias("entry"))
         .join(chains.applied_suggestions(db), "id_sugerencia")
-        .select("id_rutina_ejercicio", "entry.*")
-        .withColumns({"fecha": F.date_add("fecha_resolucion", 1), "increase_pct": 100 * (after / before - 1)})
+        .groupBy(step)
+        .agg(F.min("fecha_resolucion").alias("applied_on"), F.min(100 * (after / before - 1)).alias("increase_pct"))
+        .join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
     )
-    own_records = lookup(
-        chains.records_with_session(db),
-        chains.prescriptions_with_trainee(db),
-        ["id_rutina_ejercicio", "id_alumno"],
-        "inner",
-    )
-    attempts = own_records.select(
-        "id_rutina_ejercicio", "fecha", "id_registro", "id_nivel_alumno", "peso_utilizado", is_completed().alias("sustained")
+    attempts = chains.records_with_session(db).withColumnRenamed("peso_utilizado", "peso_nuevo")
+    return (
+        lookup(attempts, increases, [*step, "id_alumno"], "inner")
+        .groupBy(*step, "id_nivel_alumno", "increase_pct", "applied_on")
+        .agg(F.min("fecha").alias("first_try"), F.min(F.when(is_completed(), F.col("fecha"))).alias("first_success"))
+        .filter(F.col("first_try") >= F.col("applied_on"))
+        .withColumn("sustained", F.col("first_success").eqNullSafe(F.col("first_try")))
     )
-    first_attempts = as_of(increases, attempts, ["id_rutina_ejercicio"], "fecha", forward=True)
-    return first_attempts.filter(F.col("peso_utilizado") >= F.col("peso_nuevo"))

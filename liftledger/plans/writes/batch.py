@@ -1,8 +1,13 @@
 """A batch of write requests while it is being judged."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.functions.logic import any_of
+from liftledger.limits import BROADCAST_REQUESTS, FILTERED_TABLE_BYTES
 from liftledger.model.operations import Kind, Operation
 from liftledger.model.tables import Table
 from liftledger.operators.joins import lookup, union_all
@@ -15,32 +20,50 @@ from liftledger.sources.database import Database
 class Batch:
     """One version of the tables, and the verdicts reached so far on the requests in its log."""
 
-    def __init__(self, db: Database):
+    def __init__(self, db: Database, operations: Collection[Operation]):
         self.db = db
+        self.operations = operations
         self.verdicts: dict[Operation, DataFrame] = {}
 
-    def unjudged_log(self, operation_name: str) -> DataFrame:
-        """The part of the log that comes after what earlier runs have judged for an operation."""
+    def is_new(self, operation_name: str) -> Column:
+        """Whether a row of the log comes after all that earlier runs have judged for an operation."""
         judged_through = self.db.progress.judged_through.get(operation_name)
-        log = self.db.request_log
-        return log if judged_through is None else log.filter(F.col(LOG_NUMBER) > judged_through)
+        return F.lit(True) if judged_through is None else F.col(LOG_NUMBER) > judged_through
 
-    def requests(self, operation: Operation) -> DataFrame:
-        """The new requests for an operation, each once."""
-        return in_table_terms(self.unjudged_log(operation.name), operation).distinct()
+    def deliveries(self, operation: Operation) -> DataFrame:
+        """The log's new rows for an operation, repeats included."""
+        return in_table_terms(self.db.request_log.filter(self.is_new(operation.name)), operation)
 
     def accepted(self, operation: Operation) -> DataFrame:
         return self.verdicts[operation].filter(is_accepted())
 
+    def stored_rows(self, table: Table, requests: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
+        """At least those rows of a table whose ``key``, by default the id, occurs in ``requests``.
+
+        A large table is filtered as it is scanned, by a broadcast of the keys' hashes, so it isn't shuffled for the
+        sake of a small batch. If the batch is too large for that, this is the whole table.
+        """
+        stored = self.db[table]
+        if self.db.size_in_bytes(table) <= FILTERED_TABLE_BYTES.value(self.db.spark) or not self._is_small:
+            return stored
+        key_hash = F.xxhash64(*(key or [table.id]))
+        wanted = F.broadcast(requests.select(key_hash.alias("wanted")).distinct())
+        return stored.join(wanted, key_hash == F.col("wanted"), "left_semi")
+
     def with_value_then(self, requests: DataFrame, table: Table, column: str, name: str) -> DataFrame:
         """Add, as ``name``, what ``column`` held when each request ran, in the row of ``table`` that it names."""
-        requests = lookup(requests, self.db[table].select(table.id, F.col(column).alias(name)), table.id)
+        stored = self.stored_rows(table, requests).select(table.id, F.col(column).alias(name))
         updates = [
             self.accepted(operation).select(table.id, LOG_NUMBER, F.col(column).alias("updated")).dropna()
             for operation in self.verdicts
             if operation.table is table and operation.kind is Kind.UPDATE
         ]
         if not updates:
-            return requests
-        requests = as_of(requests, union_all(updates), [table.id], LOG_NUMBER)
+            return lookup(requests, stored, table.id)
+        requests = lookup(as_of(requests, union_all(updates), [table.id], LOG_NUMBER), stored, table.id)
         return requests.withColumn(name, F.coalesce("updated", name)).drop("updated")
+
+    @cached_property
+    def _is_small(self) -> bool:
+        in_batch = any_of((F.col("operacion") == each.name) & self.is_new(each.name) for each in self.operations)
+        return self.db.request_log.filter(in_batch).count() <= BROADCAST_REQUESTS.value(self.db.spark)

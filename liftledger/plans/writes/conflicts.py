@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
 from liftledger.model import rules
-from liftledger.model.operations import DELETE_RECORD, RESOLVE_SUGGESTION
+from liftledger.model.operations import DELETE_RECORD, RESOLVE_SUGGESTION, Operation
 from liftledger.model.tables import RECORDS, SUGGESTIONS, Table
 from liftledger.operators.claims import blocked_claims
 from liftledger.operators.joins import flag_matches, lookup
 from liftledger.plans.writes.batch import Batch
-from liftledger.plans.writes.outcomes import KEY_TAKEN, OK, PARENT_OCCUPIED
+from liftledger.plans.writes.outcomes import KEY_TAKEN, NO_TARGET, OK, PARENT_OCCUPIED
 from liftledger.plans.writes.requests import LOG_NUMBER
 from liftledger.sources.scratch import materialize
 
@@ -24,31 +24,23 @@ from liftledger.sources.scratch import materialize
 RETIRED_BY = {RECORDS: DELETE_RECORD, SUGGESTIONS: RESOLVE_SUGGESTION}
 
 
-def first_come_first_served(requests: DataFrame, key: Sequence[str], flag: str, outcome: Column) -> DataFrame:
-    """Set ``flag`` on every request that comes after the first acceptable one with the same key."""
-    winners = (
-        requests.groupBy(*key)
-        .agg(F.min(F.when(outcome == OK, F.col(LOG_NUMBER))).alias("winner"), F.max(LOG_NUMBER).alias("last"))
-        .filter(F.col("winner") < F.col("last"))
-        .drop("last")
-    )
-    too_late = any_of([F.col(flag), F.col(LOG_NUMBER) > F.col("winner")])
-    return lookup(requests, winners, key).withColumn(flag, too_late).drop("winner")
+def settle_retirements(table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
+    """Settle deletions or resolutions: the first acceptable request for a row leaves no target for later ones."""
+    return _first_come_first_served(materialize(requests), [table.id], NO_TARGET, outcome)
 
 
-def settle_inserts(batch: Batch, table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
+def settle_inserts(batch: Batch, operation: Operation, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle inserts into a table whose keys no request changes. What a new row takes, it keeps."""
-    stored = batch.db[table]
+    table = operation.table
     if table.unique:
-        unique_key = rules.unique_key(table)
-        key, flag = list(unique_key), KEY_TAKEN
-        requests = _flag_held(batch, table, requests.withColumns(unique_key), stored, unique_key, flag)
+        key, flag = rules.unique_key(table), KEY_TAKEN
+        holders = batch.stored_rows(table, batch.deliveries(operation), list(key.values()))
+        requests = _flag_held(batch, table, requests.withColumns(key), holders, key, flag)
     if table.single_per:
         # One new row per parent is the stricter rule, so it decides between requests where a table has both.
-        key, flag = [table.single_per], PARENT_OCCUPIED
-        parent = {table.single_per: F.col(table.single_per)}
-        requests = _flag_held(batch, table, requests, stored.filter(rules.is_open(table)), parent, flag)
-    return first_come_first_served(materialize(requests), key, flag, outcome)
+        key, flag = {table.single_per: F.col(table.single_per)}, PARENT_OCCUPIED
+        requests = _flag_held(batch, table, requests, batch.db[table].filter(rules.is_open(table)), key, flag)
+    return _first_come_first_served(materialize(requests), list(key), flag, outcome)
 
 
 def settle_exchanges(batch: Batch, table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
@@ -69,6 +61,18 @@ def settle_exchanges(batch: Batch, table: Table, requests: DataFrame, outcome: C
     return requests
 
 
+def _first_come_first_served(requests: DataFrame, key: Sequence[str], flag: str, outcome: Column) -> DataFrame:
+    """Set ``flag`` on every request that comes after the first acceptable one with the same key."""
+    winners = (
+        requests.groupBy(*key)
+        .agg(F.min(F.when(outcome == OK, F.col(LOG_NUMBER))).alias("winner"), F.max(LOG_NUMBER).alias("last"))
+        .filter(F.col("winner") < F.col("last"))
+        .drop("last")
+    )
+    too_late = any_of([F.col(flag), F.col(LOG_NUMBER) > F.col("winner")])
+    return lookup(requests, winners, key).withColumn(flag, too_late).drop("winner")
+
+
 def _flag_held(
     batch: Batch, table: Table, requests: DataFrame, holders: DataFrame, key: dict[str, Column], flag: str
 ) -> DataFrame:

@@ -18,7 +18,6 @@ from liftledger.model.codes import ACTIVE
 from liftledger.model.operations import Kind, Operation
 from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.operators.ordered import number_rows
-from liftledger.plans import chains
 from liftledger.plans.writes import conflicts, outcomes
 from liftledger.plans.writes.batch import Batch
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
@@ -67,9 +66,10 @@ _STORED_CONTEXT = {
 
 def judge(db: Database, operations: Collection[Operation]) -> Batch:
     """Judge the new requests for some operations, as if the log held no others."""
-    batch = Batch(db.with_last_ids({operation.table for operation in operations if operation.kind is not Kind.UPDATE}))
+    resized = {operation.table for operation in operations if operation.kind is not Kind.UPDATE}
+    batch = Batch(db.with_last_ids(resized), operations)
     for stage in _STAGES:
-        groups = [wanted for group in stage if (wanted := [operation for operation in group if operation in operations])]
+        groups = [wanted for group in stage if (wanted := [each for each in group if each in operations])]
         for group, verdicts in zip(groups, concurrently(db.spark, partial(_judge_together, batch), groups)):
             batch.verdicts |= {operation: verdicts.filter(F.col("operacion") == operation.name) for operation in group}
     return batch
@@ -85,9 +85,9 @@ def _judge_together(batch: Batch, group: Sequence[Operation]) -> DataFrame:
     if any(operation in _CHANGE_KEYS for operation in group):
         requests = conflicts.settle_exchanges(batch, table, requests, outcome)
     elif inserts:
-        requests = conflicts.settle_inserts(batch, table, requests, outcome)
+        requests = conflicts.settle_inserts(batch, group[0], requests, outcome)
     elif conflicts.RETIRED_BY.get(table) in group:
-        requests = conflicts.first_come_first_served(materialize(requests), [table.id], outcomes.NO_TARGET, outcome)
+        requests = conflicts.settle_retirements(table, requests, outcome)
     verdicts = requests.select(*ENVELOPE, *table.columns, outcome.alias("outcome"))
 
     if not inserts:
@@ -98,36 +98,46 @@ def _judge_together(batch: Batch, group: Sequence[Operation]) -> DataFrame:
 
 
 def _examined(batch: Batch, operation: Operation) -> DataFrame:
-    """An operation's requests with all that can be said about each without looking at its rivals."""
-    table = operation.table
+    """An operation's requests, each once, with all that can be said about it without looking at its rivals."""
     is_side_effect = operation in DERIVED_REQUESTS
-    requests = DERIVED_REQUESTS[operation](batch) if is_side_effect else batch.requests(operation)
-    if operation.kind is not Kind.INSERT:
-        requests = _with_target(batch.db, operation, requests)
+    requests = DERIVED_REQUESTS[operation](batch) if is_side_effect else batch.deliveries(operation).distinct()
     if parent := outcomes.ACTIVE_PARENTS.get(operation):
-        requests = batch.with_value_then(requests, parent, parent.codes.column, outcomes.PARENT_INACTIVE)
-        requests = requests.withColumn(outcomes.PARENT_INACTIVE, ~F.col(outcomes.PARENT_INACTIVE).eqNullSafe(ACTIVE))
+        requests = batch.with_value_then(requests, parent, parent.codes.column, "parent_state")
+        requests = requests.withColumn(outcomes.PARENT_INACTIVE, ~F.col("parent_state").eqNullSafe(ACTIVE))
+    if operation.kind is not Kind.INSERT:
+        requests = _with_target(batch, operation, requests)
+    requests = _with_all_columns(operation, requests)
+    return requests if is_side_effect else _with_malformed(batch, operation, requests)
+
 
-    # Columns that the request leaves alone are null, and so break no rule.
-    given = requests.columns
-    unset = (f"CAST(NULL AS {each.type.simpleString()}) AS {each.name}" for each in table.fields if each.name not in given)
-    requests = requests.selectExpr("*", *unset)
-    return requests if is_side_effect else _with_malformed(batch.db, operation, requests)
+def _with_all_columns(operation: Operation, requests: DataFrame) -> DataFrame:
+    """Add the table's other columns: null, which breaks no rule, except for the state in which a new row starts."""
+    table, given = operation.table, requests.columns
+    values = {table.codes.column: ACTIVE} if table.codes and operation.kind is Kind.INSERT else {}
+    unset = (
+        f"CAST({values.get(column.name, 'NULL')} AS {column.type.simpleString()}) AS {column.name}"
+        for column in table.fields
+        if column.name not in given
+    )
+    return requests.selectExpr("*", *unset)
 
 
-def _with_target(db: Database, operation: Operation, requests: DataFrame) -> DataFrame:
+def _with_target(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
     table = operation.table
-    targets = chains.still_pending(db) if operation is ops.RESOLVE_SUGGESTION else db[table]
+    targets = batch.stored_rows(table, requests)
+    if operation is ops.RESOLVE_SUGGESTION:
+        targets = targets.filter(rules.is_open(table))
     targets = targets.select(table.id, *_STORED_CONTEXT.get(operation, []), F.lit(False).alias(outcomes.NO_TARGET))
     return lookup(requests, targets, table.id).fillna({outcomes.NO_TARGET: True})
 
 
-def _with_malformed(db: Database, operation: Operation, requests: DataFrame) -> DataFrame:
+def _with_malformed(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
     table = operation.table
     faults = [rules.too_long(table), rules.fails_check(table), rules.has_unlisted_code(table)]
     faults += [F.isnull(operation.columns[argument]) for argument in operation.required]
     for parent in table.parents:
         if parent.id in operation.columns:
-            requests = flag_matches(requests, db[parent].select(parent.id), outcomes.found(parent))
+            known = batch.stored_rows(parent, batch.deliveries(operation)).select(parent.id)
+            requests = flag_matches(requests, known, outcomes.found(parent))
             faults.append(F.isnotnull(parent.id) & ~F.col(outcomes.found(parent)))
     return requests.withColumn(outcomes.MALFORMED, any_of(faults))

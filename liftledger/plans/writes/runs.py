@@ -95,7 +95,7 @@ def revise(db: Database, operations: Collection[Operation]) -> Revision:
 def _unknown_requests(batch: Batch) -> DataFrame:
     """A run of all operations answers for the whole log, so it also rejects what no operation covers."""
     is_listed = F.col("operacion").isin([operation.name for operation in OPERATIONS])
-    unknown = batch.unjudged_log(UNKNOWN_OPERATION).filter(~is_listed).distinct()
+    unknown = batch.db.request_log.filter(batch.is_new(UNKNOWN_OPERATION) & ~is_listed).distinct()
     return unknown.withColumn("outcome", F.lit(UNKNOWN_OPERATION))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; they decide how well hot keys are spread.
+# Results do not depend on these settings; they decide how fast jobs run and how well hot keys are spread.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -48,6 +48,8 @@ class Database:
     paths: Mapping[str, list[str]]
     progress: Progress = Progress()
     substitutes: Mapping[Table, DataFrame] = field(default_factory=dict)
+    # Listing a large table's files is slow, so each set of paths is opened only once.
+    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, repr=False)
 
     goals = _table_property(tables.GOALS)
     levels = _table_property(tables.LEVELS)
@@ -76,7 +78,10 @@ class Database:
     def __getitem__(self, table: Table) -> DataFrame:
         if table in self.substitutes:
             return self.substitutes[table]
-        return self.spark.read.schema(table.schema).parquet(*self.paths[table.name])
+        paths = tuple(self.paths[table.name])
+        if paths not in self._scans:
+            self._scans[paths] = self.spark.read.schema(table.schema).parquet(*paths)
+        return self._scans[paths]
 
     def with_rows(self, substitutes: Mapping[Table, DataFrame]) -> Database:
         """This version with some tables replaced by DataFrames."""

@@ -34,14 +34,14 @@ def read_delimited(spark: SparkSession, text_dir: str, table: Table) -> DataFram
     Next to the table's columns there are ``file``, ``line`` and ``parsed``, which is false if the line has the
     wrong number of fields or a value that its column's type can't hold exactly.
     """
-    lines = spark.read.text(text_dir).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"), F.split("value", _DELIMITER).alias("raw")
-    )
+    lines = spark.read.text(text_dir).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    lines = lines.withColumn("raw", F.split("line", _DELIMITER))
     texts = [F.nullif(F.get("raw", index), F.lit(_NULL)) for index in range(len(table.fields))]
     typed = lines.withColumns({column.name: _typed(text, column.type) for column, text in zip(table.fields, texts)})
     lost_value = any_of(text.isNotNull() & F.isnull(name) for name, text in zip(table.columns, texts))
     parsed = (F.size("raw") == len(table.fields)) & ~lost_value
-    return typed.select(*table.columns, "file", "line", parsed.alias("parsed"))
+    # Going through a generator keeps Spark from parsing a line anew for every value that a later filter tests.
+    return typed.select("file", "line", F.inline(F.array(F.struct(*table.columns, parsed.alias("parsed")))))
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -7,17 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.limits import REWRITTEN_TABLE_BYTES
 from liftledger.model.tables import Table
 from liftledger.session import concurrently
 from liftledger.sources.database import VERSION_FOLDER, Database, Progress
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import scratch_scope
 
-# Appending to a table larger than this writes only the new rows, and the version lists the stored files too.
-# A smaller table is cheaper to write anew than to keep in pieces.
-REWRITE_LIMIT_SETTING = "spark.liftledger.rewriteLimitBytes"
-DEFAULT_REWRITE_LIMIT = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -72,11 +68,10 @@ def commit_once(db: Database, output: Location, prepare: Callable[[], Revision],
 
 
 def _commit(db: Database, revision: Revision, version: Location) -> None:
-    rewrite_limit = int(db.spark.conf.get(REWRITE_LIMIT_SETTING, str(DEFAULT_REWRITE_LIMIT)))
     outputs, paths = dict(revision.side_outputs), {}
     for table, changes in revision.changes.items():
         name = f"{table.name}.parquet"
-        keeps_files = changes.only_adds and db.size_in_bytes(table) > rewrite_limit
+        keeps_files = changes.only_adds and db.size_in_bytes(table) > REWRITTEN_TABLE_BYTES.value(db.spark)
         outputs[name] = changes.added if keeps_files else changes.applied_to(db[table], table)
         paths[table] = [*(db.paths[table.name] if keeps_files else []), f"{version}/{name}"]
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftledger.model.tables import Table
 from liftledger.sources.database import Database
-from liftledger.sources.scratch import materialize, output_location, scratch_scope
+from liftledger.sources.scratch import output_location, scratch_scope
 from liftledger.streaming.journal import Entry, Journal
 
 
@@ -64,8 +64,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.journal.last_batch:
+            # Spark stopped after the commit. The rows must still be computed, to bring any state up to date.
+            rows.write.format("noop").mode("append").save()
+            return
         with scratch_scope(self.spark):
-            # Stateful operators need each micro-batch to be computed exactly once, even one that is then skipped.
-            rows = materialize(rows)
-            if batch_id > self.journal.last_batch:
-                self.journal.commit(batch_id, self.process(rows))
+            self.journal.commit(batch_id, self.process(rows))

@@ -12,6 +12,7 @@ from liftledger.functions.metrics import total_kg, volume
 from liftledger.model.operations import INSERT_HISTORY, INSERT_RECORD, REQUEST_LOG, RESOLVE_SUGGESTION
 from liftledger.operators.ordered import as_of
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
+from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry, Journal
 
@@ -124,7 +125,7 @@ class ResolutionFilings(StreamJob):
 def _first_deliveries(rows: DataFrame, journal: Journal) -> DataFrame:
     if _SEEN_THROUGH in journal.notes:
         rows = rows.filter(F.col(LOG_NUMBER) > journal.notes[_SEEN_THROUGH])
-    return rows.distinct()
+    return materialize(rows.distinct())
 
 
 def _moment(time: datetime) -> Column:

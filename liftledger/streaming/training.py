@@ -127,7 +127,8 @@ class InactivityGaps(StreamJob):
             return F.struct(day.alias("last_date"), return_date.alias("return_date"), length.alias("gap_days"))
 
         gaps = F.filter(F.transform("days", spell_after), lambda spell: spell.gap_days > self.idle_days)
-        return Entry({"gaps": rows.select("id_alumno", gaps.alias("gaps"))})
+        # Computing the rows updates the state, so it must happen even if a stopped run has written them already.
+        return Entry({"gaps": materialize(rows.select("id_alumno", gaps.alias("gaps")))})
 
     def result(self) -> DataFrame:
         return self.journal.latest("gaps", self._GAPS, "id_alumno").select("id_alumno", F.inline("gaps"))

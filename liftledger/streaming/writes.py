@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 
 from liftledger.model import operations as ops
 from liftledger.model.operations import REQUEST_LOG, Operation
-from liftledger.plans.writes.requests import JUDGED_REQUESTS, LOG_NUMBER, VERDICT, changes_by_table, in_table_terms
+from liftledger.plans.writes.requests import (
+    ENVELOPE,
+    JUDGED_REQUESTS,
+    LOG_NUMBER,
+    VERDICT,
+    changes_by_table,
+    in_table_terms,
+)
 from liftledger.plans.writes.runs import ACCEPTED, REJECTED, revise
 from liftledger.sources.database import Database, Progress
 from liftledger.sources.location import Location
+from liftledger.sources.scratch import materialize
 from liftledger.sources.versions import Revision, commit_once
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry
@@ -32,10 +40,12 @@ class RequestStream(StreamJob):
     operations: ClassVar[tuple[Operation, ...]]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(F.col("operacion").isin([operation.name for operation in self.operations]))
+        arguments = sorted({argument for operation in self.operations for argument in operation.columns})
+        names = [operation.name for operation in self.operations]
+        return stream.filter(F.col("operacion").isin(names)).select(*ENVELOPE, *arguments)
 
     def process(self, rows: DataFrame) -> Entry:
-        revision = revise(self.current_tables().with_rows({REQUEST_LOG: rows}), self.operations)
+        revision = revise(self.current_tables().with_rows({REQUEST_LOG: materialize(rows)}), self.operations)
         written = dict(revision.side_outputs)
         for table, changes in revision.changes.items():
             parts = {table.name: changes.added, f"{table.name}_updates": changes.patches}
