@@ -79,6 +79,9 @@ _AUDITS = (
     declared.audit_columns,
     consistency.audit_record_ownership,
     consistency.audit_history_gaps,
+    consistency.audit_history_conflicts,
+    consistency.audit_stranded_rows,
+    consistency.audit_weight_outliers,
     consistency.audit_weight_drift,
 )
 _ANALYSES = (

@@ -16,3 +16,8 @@ def any_of(predicates: Iterable[Column]) -> Column:
 def first_true(predicates: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first predicate that is true."""
     return F.coalesce(*(F.when(predicate, name) for name, predicate in predicates.items()), F.lit(otherwise))
+
+
+def all_true(predicates: Mapping[str, Column]) -> Column:
+    """The names of all predicates that are true, as an array."""
+    return F.array_compact(F.array(*(F.when(predicate, name) for name, predicate in predicates.items())))

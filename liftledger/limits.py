@@ -30,3 +30,6 @@ FILTERED_TABLE_BYTES = Limit("spark.liftledger.filteredTableBytes", 2 * 1024**2)
 # Appending to a table larger than this writes only the new rows, and the version lists the stored files too.
 # A smaller table is cheaper to write anew than to keep in pieces.
 REWRITTEN_TABLE_BYTES = Limit("spark.liftledger.rewrittenTableBytes", 128 * 1024**2)
+
+# After this many micro-batches a stream writes all current rows of its keyed tables, not just the changed ones.
+BATCHES_PER_SNAPSHOT = Limit("spark.liftledger.batchesPerSnapshot", 50)

@@ -12,6 +12,8 @@ ACTIVE = 1
 COMPLETE, PARTIAL, CANCELLED = 1, 2, 3
 # States of a suggestion.
 PENDING, APPROVED, REJECTED, APPLIED = 1, 2, 3, 4
+# Actions of a history entry.
+FILED_AS_APPROVED, FILED_AS_REJECTED, FILED_AS_MODIFIED = 1, 2, 3
 
 TRAINED_STATES = (COMPLETE, PARTIAL)
 RESOLVED_STATES = (APPROVED, REJECTED, APPLIED)

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         return F.lit((positive + 1) / (total + 2))
 
     vectors = _with_vector(examples, features).select("features", F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-8).fit(vectors)
+    # Reweighted least squares needs only a handful of passes over the examples.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(vectors)
     terms = (F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))
 

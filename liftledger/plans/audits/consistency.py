@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.functions.logic import first_true
-from liftledger.model.codes import PENDING, RESOLVED_STATES
-from liftledger.operators.joins import lookup
+from liftledger.functions.logic import all_true, first_true
+from liftledger.model import codes, rules
+from liftledger.model.tables import COACHES, ROUTINES, SUGGESTIONS, TRAINEES, Table
+from liftledger.operators.joins import lookup, union_all
+from liftledger.operators.quantiles import histogram_quantiles
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize
@@ -36,8 +38,8 @@ def audit_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     state, filed = F.col("id_estado_sugerencia"), F.col("entries").isNotNull()
     problem = first_true(
         {
-            "resolved_without_history": state.isin(*RESOLVED_STATES) & ~filed,
-            "pending_with_history": (state == PENDING) & filed,
+            "resolved_without_history": state.isin(*codes.RESOLVED_STATES) & ~filed,
+            "pending_with_history": (state == codes.PENDING) & filed,
         }
     )
     return (
@@ -53,6 +55,74 @@ def audit_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_history_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History entries that contradict their suggestion or themselves, once for each ``problem``.
+
+    Resolving a suggestion and filing its entry are separate requests, and nothing makes the two agree.
+    """
+    db = Database.open(spark, data_dir)
+    state, action = F.col("id_estado_sugerencia"), F.col("id_accion_progresion")
+    is_rejection = action == codes.FILED_AS_REJECTED
+    problems = {
+        "filed_before_suggested": F.col("fecha_resolucion") < F.col("fecha_sugerencia"),
+        "rejected_but_filed_as_approved": (state == codes.REJECTED) & (action == codes.FILED_AS_APPROVED),
+        "accepted_but_filed_as_rejected": state.isin(*codes.ACCEPTED_STATES) & is_rejection,
+        "rejection_changes_weight": is_rejection & (F.col("peso_nuevo") != F.col("peso_anterior")),
+    }
+    return db.history.join(db.suggestions, "id_sugerencia").select(
+        "id_historial", "id_sugerencia", F.explode(all_true(problems)).alias("problem")
+    )
+
+
+def audit_stranded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left open under a parent that is no longer active, because changes of state don't cascade.
+
+    These are active trainees of such a coach, active routines of such a trainee, and pending suggestions in
+    such a routine.
+    """
+    db = Database.open(spark, data_dir)
+
+    def stranded(table: Table, rows: DataFrame, parent: Table) -> DataFrame:
+        parents = db[parent].select(parent.id, F.col(parent.codes.column).alias("parent_state"))
+        return (
+            rows.filter(rules.is_open(table))
+            .join(parents.filter(F.col("parent_state") != codes.ACTIVE), parent.id)
+            .select(
+                F.lit(table.name).alias("table_name"),
+                F.col(table.id).alias("row_id"),
+                F.lit(parent.name).alias("parent_table"),
+                F.col(parent.id).alias("parent_id"),
+                "parent_state",
+            )
+        )
+
+    suggestions = db.suggestions.join(chains.prescription_targets(db), "id_rutina_ejercicio")
+    cases = [(TRAINEES, db.trainees, COACHES), (ROUTINES, db.routines, TRAINEES), (SUGGESTIONS, suggestions, ROUTINES)]
+    return union_all(stranded(*case) for case in cases)
+
+
+def audit_weight_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_records: int = 5) -> DataFrame:
+    """Records whose weight is ``factor`` times above or below the trainee's median for the exercise, or further.
+
+    They are mostly a slipped decimal point, which passes every declared check but spoils totals and personal bests.
+    Only positive weights count, and only where there are ``min_records`` of them to take a median from.
+    """
+    series = ["id_alumno", "id_ejercicio"]
+    weight, median = F.col("peso_utilizado"), F.col("median_kg")
+    lifted = chains.logged_work(Database.open(spark, data_dir)).filter(weight > 0)
+    percents = {"lightest": 0, "median_kg": 50, "heaviest": 100}
+    # Few series have an outlier, so the second pass over the records joins only a small table.
+    suspects = histogram_quantiles(lifted, series, "peso_utilizado", percents, count="n_records").filter(
+        (F.col("n_records") >= min_records)
+        & ((F.col("heaviest") >= median * factor) | (F.col("lightest") * factor <= median))
+    )
+    return (
+        lookup(lifted, suspects, series, "inner")
+        .filter((weight >= median * factor) | (weight * factor <= median))
+        .select("id_registro", *series, "fecha", weight, median)
+    )
+
+
 def audit_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions whose weight is not that of their latest applied suggestion."""
     db = Database.open(spark, data_dir)

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.functions.logic import all_true
 from liftledger.model import rules
 from liftledger.model.tables import TABLES, Field, Table
 from liftledger.operators.joins import lookup, union_all
@@ -90,7 +91,7 @@ def _broken_references(db: Database, table: Table) -> Iterator[tuple[str, DataFr
 
 
 def _failed_checks(db: Database, table: Table) -> DataFrame:
-    failed = F.array_compact(F.array(*(F.when(rules.fails_check(table, name), name) for name in table.checks)))
+    failed = all_true({name: rules.fails_check(table, name) for name in table.checks})
     faulty = db[table].filter(rules.fails_check(table))
     return faulty.select(*_row_identity(table), F.explode(failed).alias("check_name"))
 

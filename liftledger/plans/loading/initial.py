@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from liftledger.functions.logic import any_of, first_true
 from liftledger.model import rules
 from liftledger.model.codes import CODE_LISTS, CodeList
+from liftledger.model.operations import REQUEST_LOG
 from liftledger.model.tables import CODE, GENERATIONS, TABLES, TEXT, Table
 from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.session import concurrently
-from liftledger.sources.database import Database
+from liftledger.sources.database import VERSION_FOLDER, Database
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import output_location
 
@@ -38,6 +39,10 @@ def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     concurrently(spark, partial(_write_codes, output), CODE_LISTS)
     for generation in GENERATIONS:
         concurrently(spark, partial(_load_table, source, loaded, output), generation)
+    # The manifest makes the output a version that still knows its request log, so write jobs can go on from it.
+    if not (version := output / VERSION_FOLDER).exists():
+        with version.staged() as draft:
+            loaded.with_paths({REQUEST_LOG: source.paths[REQUEST_LOG.name]}).write_manifest(draft)
 
     return (
         union_all(_written_outcomes(loaded, output, table) for table in TABLES)

@@ -21,7 +21,7 @@ from liftledger.plans.reports.people import active_trainee_counts
 from liftledger.plans.reports.views import trainee_profiles
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
-from liftledger.sources.scratch import output_location
+from liftledger.sources.scratch import output_location, scratch_scope
 
 
 class Panel(NamedTuple):
@@ -47,7 +47,7 @@ def coach_panel(
     }
     panel = output / "panel"
     if not panel.exists():
-        with panel.staged() as draft:
+        with scratch_scope(spark), panel.staged() as draft:
             concurrently(spark, lambda name: (draft / name).write_once(parts[name]()), parts)
     return (panel / "cards").read()
 

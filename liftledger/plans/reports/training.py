@@ -8,7 +8,7 @@ from liftledger.functions.text import full_name, key_text, note_label
 from liftledger.model.codes import SESSION_STATES
 from liftledger.operators.ordered import number_rows, number_within
 from liftledger.plans import chains
-from liftledger.plans.reports.views import record_compliance, register_session_volume
+from liftledger.plans.reports.views import records_against_targets, register_session_volume
 from liftledger.sources.database import Database
 
 _POINT_COLUMNS = ["fecha", "peso_kg", "series", "reps", "rir", "observaciones"]
@@ -41,9 +41,10 @@ def session_volume_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_by_trainee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainee's share of records that reached the prescribed sets and repetitions, best first."""
-    trainees = Database.open(spark, data_dir).trainees.select("id_alumno", full_name().alias("alumno"))
+    db = Database.open(spark, data_dir)
+    trainees = db.trainees.select("id_alumno", full_name().alias("alumno"))
     counts = (
-        record_compliance(spark, data_dir)
+        records_against_targets(db)
         .groupBy("id_alumno")
         .agg(F.count("*").alias("total_registros"), F.count_if("completado_calculado").alias("registros_completados"))
     )

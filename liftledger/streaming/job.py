@@ -29,7 +29,7 @@ class StreamJob(ABC):
         self.journal = Journal(output_location(spark, output_dir))
 
     @abstractmethod
-    def process(self, rows: DataFrame) -> Entry:
+    def process(self, arrived: DataFrame) -> Entry:
         """What a micro-batch adds, given the journal so far."""
 
     @abstractmethod
@@ -64,7 +64,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.journal.last_batch:
+        if batch_id <= self.journal.last.batch:
             # Spark stopped after the commit. The rows must still be computed, to bring any state up to date.
             rows.write.format("noop").mode("append").save()
             return

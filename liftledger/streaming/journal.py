@@ -1,25 +1,45 @@
 """The written output of a streaming job, which is also its memory of earlier micro-batches."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from liftledger.limits import BATCHES_PER_SNAPSHOT
 from liftledger.session import concurrently
 from liftledger.sources.location import Location
 
-BATCH = "batch"
+_BATCH = "batch"
 _COMMITS = "_commits"
 
 
+@dataclass(frozen=True)
+class JournalTable:
+    """A table of the journal. With a ``key``, a newer row replaces the older one; without, rows only add up."""
+
+    name: str
+    schema: StructType | str
+    key: str | None = None
+
+
 @dataclass(frozen=True)
 class Entry:
-    """What one micro-batch adds: rows by table name, and a few JSON values for the next one to go on from."""
+    """What one micro-batch adds: rows for each table, and a few JSON values for the next one to go on from."""
 
-    tables: Mapping[str, DataFrame]
+    rows: Mapping[JournalTable, DataFrame]
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A finished micro-batch: its number, those of the latest and of the next snapshot, and its entry's notes."""
+
+    batch: int = -1
+    snapshot: int = 0
+    next_snapshot: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -28,42 +48,42 @@ class Journal:
 
     A micro-batch counts once its commit file exists. If Spark repeats it after a stop, it sees the same earlier
     batches, so it computes the same rows, and writes only the partitions that are still missing.
+
+    Most micro-batches write only the keys that they touch. Every so often one writes a snapshot of all keys,
+    so that readers of a keyed table never have to go further back.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.last_batch = max(map(int, (folder / _COMMITS).names()), default=-1)
-        self.notes = self._commit_file(self.last_batch).read_json() if self.last_batch >= 0 else {}
-
-    @property
-    def is_empty(self) -> bool:
-        return self.last_batch < 0
+        newest = max((folder / _COMMITS).names(), key=int, default=None)
+        self.last = Commit() if newest is None else Commit(**(folder / f"{_COMMITS}/{newest}").read_json())
 
     def commit(self, batch_id: int, entry: Entry) -> None:
-        def write(name: str) -> None:
-            (self.folder / f"{name}/{BATCH}={batch_id}").write_once(entry.tables[name])
-
-        concurrently(self.folder.spark, write, entry.tables)
-        self._commit_file(batch_id).write_json(entry.notes)
-        self.last_batch, self.notes = batch_id, entry.notes
-
-    def rows(self, name: str, schema: StructType | str) -> DataFrame:
-        """All committed rows of a table."""
-        return self.rows_by_batch(name, schema).drop(BATCH)
-
-    def rows_by_batch(self, name: str, schema: StructType | str) -> DataFrame:
-        """Like ``rows``, with the micro-batch that wrote each row in the column ``batch``."""
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with_batch = StructType([*fields, StructField(BATCH, LongType())])
-        if self.is_empty:
-            return self.folder.spark.range(0).select(F.lit(None).cast(with_batch).alias("row")).select("row.*")
-        return (self.folder / name).read(with_batch).filter(F.col(BATCH) <= self.last_batch)
-
-    def latest(self, name: str, schema: StructType | str, key: str) -> DataFrame:
-        """The current rows of a table in which each micro-batch writes anew the keys that it touched."""
-        rows = self.rows_by_batch(name, schema)
-        values = [column for column in rows.columns if column not in (key, BATCH)]
-        return rows.groupBy(key).agg(*(F.max_by(column, BATCH).alias(column) for column in values))
-
-    def _commit_file(self, batch_id: int) -> Location:
-        return self.folder / f"{_COMMITS}/{batch_id}"
+        spark = self.folder.spark
+        commit = replace(self.last, batch=batch_id, notes=entry.notes)
+        # The commit before this one has fixed whether it is a snapshot, so a repeat after a stop decides alike.
+        if batch_id >= commit.next_snapshot:
+            commit = replace(commit, snapshot=batch_id, next_snapshot=batch_id + BATCHES_PER_SNAPSHOT.value(spark))
+
+        def write(table: JournalTable) -> None:
+            rows = entry.rows[table]
+            if table.key and commit.snapshot > self.last.snapshot:
+                rows = self.read(table).join(rows, table.key, "left_anti").unionByName(rows)
+            (self.folder / f"{table.name}/{_BATCH}={batch_id}").write_once(rows)
+
+        concurrently(spark, write, entry.rows)
+        (self.folder / f"{_COMMITS}/{batch_id}").write_json(asdict(commit))
+        self.last = commit
+
+    def read(self, table: JournalTable) -> DataFrame:
+        """The table as of the last committed micro-batch."""
+        last = self.last
+        columns = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
+        if last.batch < 0:
+            return self.folder.spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
+
+        rows = (self.folder / table.name).read(StructType([*columns, StructField(_BATCH, LongType())]))
+        if table.key is None:
+            return rows.filter(F.col(_BATCH) <= last.batch).drop(_BATCH)
+        newest = (F.max_by(name, _BATCH).alias(name) for name in columns.names if name != table.key)
+        return rows.filter(F.col(_BATCH).between(last.snapshot, last.batch)).groupBy(table.key).agg(*newest)

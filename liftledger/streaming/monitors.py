@@ -14,9 +14,20 @@ from liftledger.operators.ordered import as_of
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
-from liftledger.streaming.journal import Entry, Journal
+from liftledger.streaming.journal import Entry, Journal, JournalTable
 
-_SEEN_THROUGH = "seen_through"
+_HOURS = JournalTable(
+    "hours", "hour_start timestamp_ntz, n_requests long, n_late long, volume_kg decimal(38,2)", key="hour_start"
+)
+_LATE = JournalTable("late", REQUEST_LOG.schema)
+_SEEN = JournalTable("seen", "id_solicitud long, id_sugerencia long, recibida_en timestamp_ntz, is_filing boolean")
+_SETTLED = JournalTable(
+    "settled",
+    "id_solicitud long, id_sugerencia long, recibida_en timestamp_ntz, filed_at timestamp_ntz, filing_id long",
+)
+
+# Notes of the journal: the greatest log number and the latest server time seen so far.
+_SEEN_THROUGH, _CLOCK = "seen_through", "clock"
 
 
 class HourlyLoad(StreamJob):
@@ -28,18 +39,17 @@ class HourlyLoad(StreamJob):
 
     source = REQUEST_LOG
     tolerance = timedelta(hours=24)
-    _HOURS = "hour_start timestamp_ntz, n_requests bigint, n_late bigint, volume_kg decimal(38,2)"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.filter(F.col("operacion") == INSERT_RECORD.name).select(*ENVELOPE, *INSERT_RECORD.columns)
 
-    def process(self, rows: DataFrame) -> Entry:
-        requests = _first_deliveries(rows, self.journal)
+    def process(self, arrived: DataFrame) -> Entry:
+        requests = _first_deliveries(arrived, self.journal)
         sent = F.coalesce("emitida_en", "recibida_en")
         is_late = F.col("recibida_en") > sent + F.lit(self.tolerance)
         # date_trunc would pass through the session's time zone, and could move an hour that it doesn't have.
         hour = F.make_timestamp_ntz(F.year(sent), F.month(sent), F.day(sent), F.hour(sent), F.lit(0), F.lit(0))
-        arrived = requests.select(
+        additions = requests.select(
             hour.alias("hour_start"),
             (~is_late).cast("bigint").alias("n_requests"),
             is_late.cast("bigint").alias("n_late"),
@@ -47,7 +57,7 @@ class HourlyLoad(StreamJob):
             F.lit(True).alias("touched"),
         )
         hours = (
-            arrived.unionByName(self.result(), allowMissingColumns=True)
+            additions.unionByName(self.result(), allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(
                 F.sum("n_requests").alias("n_requests"),
@@ -59,24 +69,23 @@ class HourlyLoad(StreamJob):
             .drop("touched")
         )
         newest = requests.agg(F.max(LOG_NUMBER)).first()[0]
-        notes = self.journal.notes if newest is None else {_SEEN_THROUGH: newest}
-        return Entry({"hours": hours, "late": requests.filter(is_late)}, notes)
+        notes = self.journal.last.notes if newest is None else {_SEEN_THROUGH: newest}
+        return Entry({_HOURS: hours, _LATE: requests.filter(is_late)}, notes)
 
     def result(self) -> DataFrame:
-        return self.journal.latest("hours", self._HOURS, "hour_start")
+        return self.journal.read(_HOURS)
 
 
 class ResolutionFilings(StreamJob):
     """Pairs each resolution with the first request for its history entry received within ``deadline`` after it.
 
     A resolution goes to ``settled`` as soon as it is paired, or without a filing once the server's clock has passed
-    its deadline. Each micro-batch looks back over one deadline's worth of earlier requests, and no further.
+    its deadline. Each micro-batch looks back over one deadline's worth of earlier requests, and no further. Should
+    that clock ever jump back and bring an earlier filing, the resolution is settled a second time.
     """
 
     source = REQUEST_LOG
     deadline = timedelta(hours=24)
-    _SEEN = "id_solicitud bigint, id_sugerencia bigint, recibida_en timestamp_ntz, is_filing boolean"
-    _SETTLED = "id_solicitud bigint, id_sugerencia bigint, filing_id bigint, delay_seconds bigint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         operation = F.col("operacion")
@@ -84,48 +93,52 @@ class ResolutionFilings(StreamJob):
         is_filing = (operation == INSERT_HISTORY.name).alias("is_filing")
         return stream.filter(wanted).select(LOG_NUMBER, "id_sugerencia", "recibida_en", is_filing)
 
-    def process(self, rows: DataFrame) -> Entry:
-        requests = _first_deliveries(rows, self.journal)
+    def process(self, arrived: DataFrame) -> Entry:
+        requests, notes = _first_deliveries(arrived, self.journal), self.journal.last.notes
         newest, earliest, clock = requests.agg(F.max(LOG_NUMBER), F.min("recibida_en"), F.max("recibida_en")).first()
         if newest is None:
-            return Entry({"seen": requests, "settled": self._settled().limit(0)}, self.journal.notes)
-        if "clock" in self.journal.notes:
-            clock_before = datetime.fromisoformat(self.journal.notes["clock"])
+            return Entry({_SEEN: requests, _SETTLED: self.journal.read(_SETTLED).limit(0)}, notes)
+        if _CLOCK in notes:
+            clock_before = datetime.fromisoformat(notes[_CLOCK])
             earliest, clock = min(earliest, clock_before), max(clock, clock_before)
 
-        received = F.col("recibida_en")
-        recent = self.journal.rows("seen", self._SEEN).filter(received >= _moment(earliest - self.deadline))
-        paired = self._paired(recent.unionByName(requests))
-        overdue = received < _moment(clock - self.deadline)
-        known = self._settled()
-        settled = paired.filter(F.isnotnull("filing_id") | overdue).select(known.columns).subtract(known)
-        return Entry({"seen": requests, "settled": settled}, {_SEEN_THROUGH: newest, "clock": clock.isoformat()})
+        is_recent = F.col("recibida_en") >= _moment(earliest - self.deadline)
+        is_overdue = F.col("recibida_en") < _moment(clock - self.deadline)
+        paired = self._paired(self.journal.read(_SEEN).filter(is_recent).unionByName(requests))
+        settled_before = self.journal.read(_SETTLED).filter(is_recent)
+        settled = paired.filter(F.isnotnull("filing_id") | is_overdue).subtract(settled_before)
+        return Entry({_SEEN: requests, _SETTLED: settled}, {_SEEN_THROUGH: newest, _CLOCK: clock.isoformat()})
 
     def result(self) -> DataFrame:
-        """Every resolution with its filing and the delay. Both are null while there is none."""
-        resolutions = self.journal.rows("seen", self._SEEN).filter(~F.col("is_filing"))
-        pairs = self.journal.latest("settled", self._SETTLED, LOG_NUMBER).drop("id_sugerencia")
-        return resolutions.select(LOG_NUMBER, "id_sugerencia").join(pairs, LOG_NUMBER, "left")
-
-    def _settled(self) -> DataFrame:
-        return self.journal.rows("settled", self._SETTLED)
+        """Every resolution with its filing and the delay in whole seconds. Both are null while there is none."""
+        first_filings = (
+            self.journal.read(_SETTLED)
+            .filter(F.isnotnull("filing_id"))
+            .groupBy(LOG_NUMBER)
+            .agg(F.min(F.struct("filed_at", "filing_id")).alias("first"))
+        )
+        delay = F.col("first.filed_at") - F.col("recibida_en")
+        return (
+            self.journal.read(_SEEN)
+            .filter(~F.col("is_filing"))
+            .join(first_filings, LOG_NUMBER, "left")
+            .select(LOG_NUMBER, "id_sugerencia", "first.filing_id", delay.cast("bigint").alias("delay_seconds"))
+        )
 
     def _paired(self, requests: DataFrame) -> DataFrame:
+        resolutions = requests.filter(~F.col("is_filing")).drop("is_filing")
         filings = requests.filter("is_filing").select(
-            "id_sugerencia", "recibida_en", F.col(LOG_NUMBER).alias("filing_id"), F.col("recibida_en").alias("filed_at")
-        )
-        paired = as_of(requests.filter(~F.col("is_filing")), filings, ["id_sugerencia"], "recibida_en", forward=True)
-        delay = F.col("filed_at") - F.col("recibida_en")
-        in_time = delay <= F.lit(self.deadline)
-        return paired.withColumns(
-            {"filing_id": F.when(in_time, F.col("filing_id")), "delay_seconds": F.when(in_time, delay.cast("bigint"))}
+            "id_sugerencia", "recibida_en", F.col("recibida_en").alias("filed_at"), F.col(LOG_NUMBER).alias("filing_id")
         )
+        in_time = F.col("filed_at") <= F.col("recibida_en") + F.lit(self.deadline)
+        paired = as_of(resolutions, filings, ["id_sugerencia"], "recibida_en", forward=True)
+        return paired.withColumns({name: F.when(in_time, F.col(name)) for name in ("filed_at", "filing_id")})
 
 
-def _first_deliveries(rows: DataFrame, journal: Journal) -> DataFrame:
-    if _SEEN_THROUGH in journal.notes:
-        rows = rows.filter(F.col(LOG_NUMBER) > journal.notes[_SEEN_THROUGH])
-    return materialize(rows.distinct())
+def _first_deliveries(arrived: DataFrame, journal: Journal) -> DataFrame:
+    if _SEEN_THROUGH in journal.last.notes:
+        arrived = arrived.filter(F.col(LOG_NUMBER) > journal.last.notes[_SEEN_THROUGH])
+    return materialize(arrived.distinct())
 
 
 def _moment(time: datetime) -> Column:

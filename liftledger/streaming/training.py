@@ -15,7 +15,18 @@ from liftledger.plans.writes.bulk import suggestions_for
 from liftledger.sources.database import Progress
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
-from liftledger.streaming.journal import Entry
+from liftledger.streaming.journal import Entry, JournalTable
+
+_RAISED = JournalTable(SUGGESTIONS.name, SUGGESTIONS.schema)
+_TOTALS = JournalTable(
+    "totals",
+    "id_alumno long, n_records long, n_sessions long, volume_kg decimal(38,2), n_completed long, last_date date",
+    key="id_alumno",
+)
+_COUNTED_SESSIONS = JournalTable("counted_sessions", "id_sesion long")
+_GAPS = JournalTable(
+    "gaps", "id_alumno long, gaps array<struct<last_date: date, return_date: date, gap_days: int>>", key="id_alumno"
+)
 
 
 class SuggestionRaiser(StreamJob):
@@ -30,24 +41,21 @@ class SuggestionRaiser(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("id_sesion", "peso_utilizado", "observaciones")
 
-    def process(self, rows: DataFrame) -> Entry:
-        db = self.db.with_rows({SUGGESTIONS: self.db.suggestions.unionByName(self._raised())})
-        if not self.journal.is_empty:
-            db = db.with_progress(Progress(**self.journal.notes))
-        raised = suggestions_for(rows, db, self.run_date).select(SUGGESTIONS.columns)
-        return Entry({SUGGESTIONS.name: raised}, asdict(db.progress_after(SUGGESTIONS, raised)))
+    def process(self, arrived: DataFrame) -> Entry:
+        db = self.db.with_rows({SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED))})
+        if notes := self.journal.last.notes:
+            db = db.with_progress(Progress(**notes))
+        raised = suggestions_for(arrived, db, self.run_date).select(SUGGESTIONS.columns)
+        return Entry({_RAISED: raised}, asdict(db.progress_after(SUGGESTIONS, raised)))
 
     def result(self) -> DataFrame:
         """The suggestions raised so far, each with the trainee whom it is for."""
         return (
-            self._raised()
+            self.journal.read(_RAISED)
             .join(chains.prescriptions_with_routine(self.db), "id_rutina_ejercicio")
             .select("id_rutina_ejercicio", "id_alumno", "peso_actual", "peso_sugerido", "porcentaje_incremento")
         )
 
-    def _raised(self) -> DataFrame:
-        return self.journal.rows(SUGGESTIONS.name, SUGGESTIONS.schema)
-
 
 class TraineeTotals(StreamJob):
     """Keeps each trainee's records, sessions, load, completed records and last training day current in ``totals``.
@@ -56,17 +64,13 @@ class TraineeTotals(StreamJob):
     """
 
     source = RECORDS
-    _TOTALS = """
-        id_alumno bigint, n_records bigint, n_sessions bigint, volume_kg decimal(38,2), n_completed bigint,
-        last_date date
-    """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("id_registro", "rir_promedio", "observaciones")
 
-    def process(self, rows: DataFrame) -> Entry:
+    def process(self, arrived: DataFrame) -> Entry:
         per_session = (
-            rows.join(chains.prescription_targets(self.db), "id_rutina_ejercicio", "left")
+            arrived.join(chains.prescription_targets(self.db), "id_rutina_ejercicio", "left")
             .groupBy("id_sesion")
             .agg(
                 F.count("*").alias("n_records"),
@@ -75,8 +79,7 @@ class TraineeTotals(StreamJob):
             )
             .join(self.db.sessions.select("id_sesion", "id_alumno", F.col("fecha").alias("last_date")), "id_sesion")
         )
-        counted = self.journal.rows("counted_sessions", "id_sesion bigint")
-        per_session = materialize(flag_matches(per_session, counted, "counted"))
+        per_session = materialize(flag_matches(per_session, self.journal.read(_COUNTED_SESSIONS), "counted"))
         is_new = ~F.col("counted")
 
         earlier = self.result().join(per_session.select("id_alumno").distinct(), "id_alumno", "left_semi")
@@ -88,10 +91,10 @@ class TraineeTotals(StreamJob):
                 F.max("last_date").alias("last_date"),
             )
         )
-        return Entry({"totals": totals, "counted_sessions": per_session.filter(is_new).select("id_sesion")})
+        return Entry({_TOTALS: totals, _COUNTED_SESSIONS: per_session.filter(is_new).select("id_sesion")})
 
     def result(self) -> DataFrame:
-        return self.journal.latest("totals", self._TOTALS, "id_alumno")
+        return self.journal.read(_TOTALS)
 
 
 class InactivityGaps(StreamJob):
@@ -104,7 +107,6 @@ class InactivityGaps(StreamJob):
 
     source = SESSIONS
     output_mode = "update"
-    _GAPS = "id_alumno bigint, gaps array<struct<last_date: date, return_date: date, gap_days: int>>"
 
     def __init__(
         self,
@@ -120,7 +122,7 @@ class InactivityGaps(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("id_alumno").agg(F.sort_array(F.collect_set("fecha")).alias("days"))
 
-    def process(self, rows: DataFrame) -> Entry:
+    def process(self, arrived: DataFrame) -> Entry:
         def spell_after(day: Column, index: Column) -> Column:
             return_date = F.get("days", index + 1)
             length = F.datediff(F.coalesce(return_date, F.lit(self.run_date)), day)
@@ -128,7 +130,7 @@ class InactivityGaps(StreamJob):
 
         gaps = F.filter(F.transform("days", spell_after), lambda spell: spell.gap_days > self.idle_days)
         # Computing the rows updates the state, so it must happen even if a stopped run has written them already.
-        return Entry({"gaps": materialize(rows.select("id_alumno", gaps.alias("gaps")))})
+        return Entry({_GAPS: materialize(arrived.select("id_alumno", gaps.alias("gaps")))})
 
     def result(self) -> DataFrame:
-        return self.journal.latest("gaps", self._GAPS, "id_alumno").select("id_alumno", F.inline("gaps"))
+        return self.journal.read(_GAPS).select("id_alumno", F.inline("gaps"))

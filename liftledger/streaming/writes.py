@@ -26,7 +26,7 @@ from liftledger.sources.location import Location
 from liftledger.sources.scratch import materialize
 from liftledger.sources.versions import Revision, commit_once
 from liftledger.streaming.job import StreamJob
-from liftledger.streaming.journal import Entry
+from liftledger.streaming.journal import Entry, JournalTable
 
 
 class RequestStream(StreamJob):
@@ -44,13 +44,13 @@ class RequestStream(StreamJob):
         names = [operation.name for operation in self.operations]
         return stream.filter(F.col("operacion").isin(names)).select(*ENVELOPE, *arguments)
 
-    def process(self, rows: DataFrame) -> Entry:
-        revision = revise(self.current_tables().with_rows({REQUEST_LOG: materialize(rows)}), self.operations)
+    def process(self, arrived: DataFrame) -> Entry:
+        revision = revise(self.current_tables().with_rows({REQUEST_LOG: materialize(arrived)}), self.operations)
         written = dict(revision.side_outputs)
         for table, changes in revision.changes.items():
-            parts = {table.name: changes.added, f"{table.name}_updates": changes.patches}
-            written |= {name: part for name, part in parts.items() if part is not None}
-        return Entry(written, asdict(revision.progress))
+            written |= {table.name: changes.added, f"{table.name}_updates": changes.patches}
+        tables = {JournalTable(name, rows.schema): rows for name, rows in written.items() if rows is not None}
+        return Entry(tables, asdict(revision.progress))
 
     def current_tables(self) -> Database:
         """The stored tables with all committed requests applied."""
@@ -60,21 +60,21 @@ class RequestStream(StreamJob):
 
     def save_version(self, output_dir: str) -> None:
         """Commit the current tables as a version, from which batch jobs or a fresh stream can go on."""
-        run = {"journal": self.journal.folder.uri, "last_batch": self.journal.last_batch}
+        run = {"journal": self.journal.folder.uri, "last_batch": self.journal.last.batch}
         commit_once(self.db, Location(self.spark, output_dir), self._revision_so_far, **run)
 
     def accepted(self) -> DataFrame:
-        return self.journal.rows(ACCEPTED, JUDGED_REQUESTS)
+        return self.journal.read(JournalTable(ACCEPTED, JUDGED_REQUESTS))
 
     def rejected(self) -> DataFrame:
-        return self.journal.rows(REJECTED, JUDGED_REQUESTS)
+        return self.journal.read(JournalTable(REJECTED, JUDGED_REQUESTS))
 
     def _revision_so_far(self) -> Revision:
-        if self.journal.is_empty:
+        if not (notes := self.journal.last.notes):
             return Revision({}, progress=self.db.progress)
         accepted = self.accepted()
         changes = changes_by_table(self.operations, lambda operation: in_table_terms(accepted, operation, *VERDICT))
-        return Revision(changes, progress=Progress(**self.journal.notes))
+        return Revision(changes, progress=Progress(**notes))
 
 
 class RecordIntake(RequestStream):

@@ -77,7 +77,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -10,6 +10,7 @@ from liftledger.catalog import BATCH_JOBS, STREAM_JOBS
 from liftledger.model.tables import TABLES
 from liftledger.plans.reports.training import session_volume
 from liftledger.plans.reports.views import pending_suggestions
+from tests.support.ahead import running_ahead
 
 
 def needs_only_tables(job):
@@ -21,15 +22,26 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+NAMES = [name for name, job in BATCH_JOBS.items() if needs_only_tables(job)]
 # These describe the tables or the run, and so have rows even if the tables have none.
 ROWS_FROM_NOTHING = {"audit_columns": sum(len(table.fields) for table in TABLES), "publish_reports": 14}
 
 
-@pytest.mark.parametrize("name", [name for name, job in BATCH_JOBS.items() if needs_only_tables(job)])
-def test_batch_job_on_empty_tables(spark, empty_dir, name):
-    result = BATCH_JOBS[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
-    assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
+@pytest.fixture(scope="module")
+def runs_on_empty_tables(spark, empty_dir):
+    def run(name):
+        result = BATCH_JOBS[name](spark, empty_dir)
+        return plan_of(result), result.collect()
+
+    with running_ahead(run, NAMES) as outcome_of:
+        yield outcome_of
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_batch_job_on_empty_tables(runs_on_empty_tables, name):
+    plan, rows = runs_on_empty_tables(name)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert len(rows) == ROWS_FROM_NOTHING.get(name, 0)
 
 
 @pytest.mark.parametrize("kind", STREAM_JOBS.values())
@@ -37,7 +49,7 @@ def test_stream_job_before_and_after_an_empty_delivery(spark, empty_dir, kind):
     job = kind(spark, empty_dir)
     assert job.result().isEmpty()
     assert job.catch_up(job.watch(f"{empty_dir}/{job.source.name}.*")).isEmpty()
-    assert job.journal.last_batch == 0
+    assert job.journal.last.batch == 0
 
 
 def test_scans_read_only_the_columns_needed(spark, empty_dir, configure):

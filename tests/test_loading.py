@@ -58,6 +58,7 @@ def test_initial_load_matches_brute_force_and_leaves_clean_tables(spark, sample_
     assert_load_matches_brute_force(initial_load(spark, sample_dir, output_dir), sample_dir)
     for audit in (audit_unique_keys, audit_single_active, audit_references, audit_row_checks):
         assert audit(spark, output_dir).count() == 0
+    assert not Database.open(spark, output_dir).request_log.isEmpty()
     actions = spark.read.parquet(f"{output_dir}/accion_progresion.parquet")
     assert actions.dtypes == [("id_accion_progresion", "smallint"), ("nombre_accion", "string")]
     assert as_tuples(actions) == [(1, "Aprobada"), (2, "Rechazada"), (3, "Modificada")]

@@ -4,11 +4,21 @@ import pytest
 
 from liftledger.catalog import BATCH_JOBS
 from liftledger.reference_sql import reference_sql
+from tests.support.ahead import running_ahead
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = reference_sql()
 
 
+@pytest.fixture(scope="module")
+def assert_job_matches(spark, data_dir):
+    def compare(name):
+        assert_matches_sql(BATCH_JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with running_ahead(compare, list(STATEMENTS)) as outcome_of:
+        yield outcome_of
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_sql(assert_job_matches, name):
+    assert_job_matches(name)
