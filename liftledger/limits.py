@@ -19,8 +19,8 @@ class Limit:
 # A group with no more rows than this is never treated as hot, whatever its share of the table.
 SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 10_000)
 
-# The most interdependent requests that one task settles at a time.
-WAVE_REQUESTS = Limit("spark.liftledger.waveRequests", 100_000)
+# About how many claims to exclusive values one pass settles one by one, in a single task.
+WALKED_CLAIMS = Limit("spark.liftledger.walkedClaims", 100_000)
 
 # A batch of up to this many requests broadcasts its keys, 8 bytes each, to filter stored tables at the scan ...
 BROADCAST_REQUESTS = Limit("spark.liftledger.broadcastRequests", 2_000_000)

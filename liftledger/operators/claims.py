@@ -1,11 +1,13 @@
 """Settling, in order, requests that take and give up exclusive values.
 
-A holder (a coach) has one value in each of its slots (an email). A request sets some slots of one holder. It is
-refused whole if another holder has one of the new values at that moment; otherwise it frees the old values for
-later requests. So each verdict may depend on a chain of earlier ones, which no aggregate can express.
-
-Requests interact only through shared holders and values. Unconnected groups of them are therefore settled in
-parallel, and a group too large for one task is settled in consecutive waves of a bounded size.
+A holder (a coach) has one value in each of its slots (an email). A request claims new values for some slots of one
+holder. It is refused whole if another holder has one of them at that moment; otherwise it frees the old values for
+later requests. So a verdict may depend on a chain of earlier ones, which no single aggregate can express.
+
+Each pass decides, in parallel, every claim whose verdict is the same however the open ones turn out: it is blocked
+if another holder surely has the value then, and clear if no other holder may have it. That settles hot holders and
+hot values too. Only true chains are left, so each pass also walks through the earliest open claims one by one, a
+bounded number of them. A small batch is therefore done in one pass.
 """
 
 from collections import Counter
@@ -14,17 +16,19 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.limits import WAVE_REQUESTS
-from liftledger.operators.components import component_roots, links_by_trait
+from liftledger.functions.logic import any_of
+from liftledger.limits import WALKED_CLAIMS
 from liftledger.operators.joins import flag_matches, lookup, union_all
-from liftledger.operators.ordered import number_within
+from liftledger.operators.ordered import MAX, MIN, fold_preceding
 from liftledger.sources.scratch import materialize
 
-_SLOT = ["holder", "slot"]
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 _VALUE = ["slot", "value"]
+# A tenure is a holding or a claim. It is ``open`` until decided, and over by request ``until`` at the latest.
+_TENURE = ["request", "holder", "slot", "value", "binding", "open", "until"]
 
 
 def blocked_claims(holdings: DataFrame, claims: DataFrame) -> DataFrame:
@@ -33,83 +37,115 @@ def blocked_claims(holdings: DataFrame, claims: DataFrame) -> DataFrame:
     Args:
         holdings: ``holder``, ``slot`` and ``value`` (strings) at the start. Holders may already share a value.
         claims: one row for each slot that a request sets: ``request`` (a bigint, the order of execution),
-            ``holder``, ``slot``, ``value`` (null to just give up the old one) and ``binding`` (false if the
-            request fails for another reason, so that it is tested but changes nothing). It is read repeatedly.
+            ``holder``, ``slot``, ``value`` and ``binding`` (false if the request fails for another reason, so that
+            it is tested but changes nothing). To just give up a value, claim one that no other holder can want.
     """
-    wave_size = WAVE_REQUESTS.value(claims.sparkSession)
-    blocked = []
-    while claims.count() > wave_size:
-        hopeless = materialize(_hopeless(holdings, claims))
-        queue = _queue_by_group(holdings, _without(claims, hopeless))
-        wave = queue.filter(F.col("turn") <= wave_size)
-        stopped = _settle(holdings, wave)
-        blocked += [hopeless, stopped]
-
-        granted = wave.filter("binding").join(stopped, "request", "left_anti")
-        claims = materialize(queue.filter(F.col("turn") > wave_size).select(claims.columns))
-        holdings = materialize(_holdings_after(holdings, granted))
-    return union_all([*blocked, _settle(holdings, claims.withColumn("group", F.lit(0)))])
-
-
-def _hopeless(holdings: DataFrame, claims: DataFrame) -> DataFrame:
-    """Claims to a value that a holder never gives up. They need no order, however many there are."""
-    kept = holdings.join(claims.select(_SLOT).distinct(), _SLOT, "left_anti").select(_VALUE).distinct()
-    return lookup(claims, kept, _VALUE, "left_semi").select("request", "slot")
-
-
-def _without(claims: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The claims left to settle. Those whose request has another claim blocked no longer bind."""
-    rest = claims.join(blocked, blocked.columns, "left_anti")
-    rest = flag_matches(rest, blocked.select("request").distinct(), "lost")
-    return materialize(rest.withColumn("binding", F.col("binding") & ~F.col("lost")).drop("lost"))
-
+    wanted_holdings = lookup(holdings, claims.select(_VALUE).distinct(), _VALUE, "left_semi")
+    granted = {"request": F.lit(_BEFORE_ALL), "binding": F.lit(True), "open": F.lit(False)}
+    tenures = union_all([claims.withColumn("open", F.lit(True)), wanted_holdings.withColumns(granted)])
+    tenures = tenures.withColumn("until", F.lit(_AFTER_ALL))
 
-def _queue_by_group(holdings: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``group``, shared by all claims that may affect each other, and ``turn``, the request's place in it."""
-    wanted = claims.filter(F.isnotnull("value"))
-    in_the_way = lookup(holdings, wanted.select(_VALUE).distinct(), _VALUE, "left_semi")
-    # A hash collision only merges two groups, which changes no verdict.
-    node = F.xxhash64("holder")
-    links = links_by_trait(union_all([wanted, in_the_way]), node, F.xxhash64(*_VALUE))
-    requests = claims.select("request", node.alias("node")).distinct()
-    grouped = lookup(requests, component_roots(links), "node").select("request", F.nvl("root", "node").alias("group"))
-    return claims.join(number_within(grouped, ["group"], ["request"], "turn"), "request")
-
-
-def _holdings_after(holdings: DataFrame, granted: DataFrame) -> DataFrame:
-    changed = granted.groupBy(_SLOT).agg(F.max_by("value", "request").alias("value"))
-    return holdings.join(changed, _SLOT, "left_anti").unionByName(changed.filter(F.col("value").isNotNull()))
-
-
-def _settle(holdings: DataFrame, wave: DataFrame) -> DataFrame:
-    """Walk through each group of a wave in order.
-
-    Each claim brings along the two facts that it needs from ``holdings``, so a task keeps only the wave's changes.
+    blocked = []
+    while True:
+        tenures = materialize(tenures)
+        walk_end = _walk_end(tenures)
+        assessed = _with_sure_blocks(_with_ends(tenures))
+        if walk_end == _AFTER_ALL:
+            return union_all([*blocked, _walk(assessed, walk_end)])
+
+        assessed = materialize(assessed)
+        decided = flag_matches(_with_rivals(assessed), _walk(assessed, walk_end), "stopped")
+        decided = materialize(decided.withColumn("blocked", F.col("blocked") | F.col("stopped")))
+        blocked.append(decided.filter("blocked").select("request", "slot"))
+        tenures = _still_in_play(decided, walk_end)
+
+
+def _walk_end(tenures: DataFrame) -> int:
+    """The last request that this pass walks through."""
+    limit, claims = WALKED_CLAIMS.value(tenures.sparkSession), tenures.filter("open")
+    count = claims.count()
+    if count <= limit:
+        return _AFTER_ALL
+    # The error in rank is below a tenth of the limit.
+    return claims.agg(F.percentile_approx("request", limit / count, 10 * count // limit)).first()[0]
+
+
+def _with_ends(tenures: DataFrame) -> DataFrame:
+    """A tenure ends with the holder's next granted claim to the slot, and surely lasts until its next claim."""
+    following = {"next_claim": F.col("request"), "next_grant": F.when(~F.col("open"), F.col("request"))}
+    return (
+        fold_preceding(tenures, ["holder", "slot"], [F.desc("request")], MIN, following)
+        .withColumn("until", F.least("until", "next_grant"))
+        .select(*_TENURE, F.when(~F.col("open"), F.least("until", "next_claim")).alias("surely_until"))
+    )
+
+
+def _with_sure_blocks(tenures: DataFrame) -> DataFrame:
+    """Add ``blocked``, and ``longest``: the earlier tenure of the same value that may last the longest."""
+    earlier = {"taken_until": F.col("surely_until"), "longest": F.when(F.col("binding"), F.struct("until", "holder"))}
+    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, earlier)
+    return tenures.withColumn("blocked", any_of([F.col("open") & (F.col("request") < F.col("taken_until"))]))
+
+
+def _with_rivals(tenures: DataFrame) -> DataFrame:
+    """Add ``contested``: whether another holder may have the value at the time of the claim.
+
+    If the longest earlier tenure is the claimant's own, what counts is how long two different holders' may both last.
+    """
+    is_rival = F.col("longest.holder") != F.col("holder")
+    overlap = F.when(F.col("binding") & is_rival, F.least("until", "longest.until"))
+    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, {"shared_until": overlap})
+    rival_until = F.when(is_rival, F.col("longest.until")).otherwise(F.col("shared_until"))
+    return tenures.withColumn("contested", any_of([F.col("request") < rival_until]))
+
+
+def _still_in_play(decided: DataFrame, walk_end: int) -> DataFrame:
+    """The tenures that the next pass needs: undecided claims, new grants, and old grants whose end is uncertain."""
+    is_unknown = F.col("contested") & ~F.col("blocked") & (F.col("request") > walk_end)
+    same_request = Window.partitionBy("request")
+    claims = (
+        decided.filter("open")
+        .withColumn("binding", F.col("binding") & ~F.max("blocked").over(same_request))
+        .withColumn("open", F.max(is_unknown).over(same_request))
+        .filter(F.col("binding") | is_unknown)
+    )
+    return claims.unionByName(decided.filter(F.col("surely_until") < F.col("until"))).select(_TENURE)
+
+
+def _walk(assessed: DataFrame, walk_end: int) -> DataFrame:
+    """The blocked ones among the open claims up to ``walk_end``, found by making them one by one.
+
+    The walk tracks only the holders of those claims: it learns of a grant when the holder's next claim is due, and
+    forgets a slot when a grant replaces it. Other holders are covered by the claims that are surely blocked.
     """
 
     # Nested so that it is shipped by value, and executors don't need this package installed.
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows, itemgetter("group")):
-            held, gained, blocked = {}, Counter(), []
-            for (request, holder, binding), claims in groupby(group, itemgetter("request", "holder", "binding")):
-                moves, stopped = [], []
-                for claim in claims:
-                    slot, new = claim["slot"], claim["value"]
-                    old = held.get((holder, slot), claim["held"])
-                    moves.append((slot, old, new))
-                    if new is not None and claim["holders"] + gained[slot, new] - (old == new) > 0:
-                        stopped.append({"request": request, "slot": slot})
-                blocked += stopped
-                if binding and not stopped:
-                    for slot, old, new in moves:
-                        held[holder, slot] = new
-                        gained[slot, old] -= 1
-                        gained[slot, new] += 1
-            if blocked:
-                yield pa.RecordBatch.from_pylist(blocked)
-
-    informed = lookup(wave, holdings.withColumnRenamed("value", "held"), _SLOT)
-    informed = lookup(informed, holdings.groupBy(_VALUE).agg(F.count("*").alias("holders")), _VALUE)
-    in_order = informed.fillna({"holders": 0}).repartition("group").sortWithinPartitions("group", "request")
-    return materialize(in_order.mapInArrow(walk, "request bigint, slot string"))
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, holders, blocked = {}, Counter(), []
+
+        def is_blocked(step: dict) -> bool:
+            own = held.get((step["holder"], step["slot"])) == step["value"]
+            return step["blocked"] or holders[step["slot"], step["value"]] > own
+
+        all_steps = (step for batch in batches for step in batch.to_pylist())
+        for (_, tested), same_request in groupby(all_steps, itemgetter("request", "tested")):
+            steps = list(same_request)
+            stopped = [step for step in steps if tested and is_blocked(step)]
+            blocked += stopped
+            if not tested or (steps[0]["binding"] and not stopped):
+                for step in steps:
+                    place = step["holder"], step["slot"]
+                    holders[step["slot"], held.get(place)] -= 1
+                    holders[step["slot"], step["value"]] += 1
+                    held[place] = step["value"]
+        if blocked:
+            yield pa.RecordBatch.from_pylist(blocked).select(["request", "slot"])
+
+    start = F.coalesce("surely_until", "request")
+    takes = F.struct(start.alias("request"), F.col("open").alias("tested"), "value")
+    forgets = F.struct(F.col("until").alias("request"), F.lit(False).alias("tested"), F.lit(None).alias("value"))
+    steps = assessed.filter((start <= walk_end) & (start < F.col("until"))).select(
+        "holder", "slot", "binding", "blocked", F.inline(F.array(takes, forgets))
+    )
+    in_order = steps.repartition(1).sortWithinPartitions("request", "tested")
+    return materialize(in_order.mapInArrow(in_turn, "request bigint, slot string"))

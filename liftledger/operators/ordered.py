@@ -1,11 +1,12 @@
-"""Numbering and as-of lookups without sending a hot group, or the whole table, to one task.
+"""Numbering, running aggregates and as-of lookups without sending a hot group, or the whole table, to one task.
 
 A window function needs all rows of a group in one task. Where a group is too large for that, these operators cut
 the sorted rows into slices of about equal size, so that the group spans as many slices as it needs. Each slice is
 worked on by itself and then corrected by a summary of the slices before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,29 +20,38 @@ _SLICE, _POSITION, _GROUP, _CARRIED, _CHANGE = "_slice", "_position", "_group",
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add the column ``name``, which counts the rows from 1 in the given total order."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = _freeze(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
-    slices = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
+class Fold(NamedTuple):
+    """An aggregate function, and how to merge two of its results, either of which may be null."""
 
-    shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
-    next_number = 1
-    for index, first_position, size in sorted(slices):
-        shifts[index] = next_number - first_position
-        next_number += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]")
-    return sliced.withColumn(name, F.col(_POSITION) + shift).drop(_SLICE, _POSITION)
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add the column ``name``, which counts the rows of each group from 1 in the given total order."""
+MIN, MAX = Fold(F.min, F.least), Fold(F.max, F.greatest)
+SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+def fold_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Order, fold: Fold, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name in ``values``, that value's aggregate over the earlier rows of the group; null if none."""
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1).orderBy(*order)
     if not _has_hot_group(rows, keys):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+        in_group = earlier.partitionBy(*keys)
+        return rows.withColumns({name: fold.aggregate(value).over(in_group) for name, value in values.items()})
+
+    # The hash lets rows that tie in the order span slices too.
+    sliced = _freeze(rows.repartitionByRange(*keys, *order, F.hash(*rows.columns)))
+    in_slice = earlier.partitionBy(_SLICE, *keys)
+    folded = {
+        name: fold.merge(fold.aggregate(value).over(in_slice), F.col(_CARRIED)[name]) for name, value in values.items()
+    }
+    return _with_carried(sliced, keys, fold, values).withColumns(folded).drop(_SLICE, _CARRIED)
+
 
-    sliced = _with_carried(_freeze(rows.repartitionByRange(*keys, *order)), keys, F.count("*"), F.sum)
-    in_slice = F.row_number().over(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    return sliced.withColumn(name, F.zeroifnull(_CARRIED) + in_slice).drop(_SLICE, _CARRIED)
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add the column ``name``, which counts the rows of each group from 1 in the given total order."""
+    return fold_preceding(rows, keys, order, SUM, {name: F.lit(1)}).withColumn(name, F.zeroifnull(name) + 1)
 
 
 def as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, forward: bool = False) -> DataFrame:
@@ -51,21 +61,26 @@ def as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, f
     values win, or the smallest with ``forward``. Times, and the keys of ``changes``, must not be null.
     """
     values = [column for column in changes.columns if column not in (*keys, time)]
-    nearest, nearer = (F.min, F.least) if forward else (F.max, F.greatest)
+    merged = union_all([rows, changes.select(*keys, time, F.struct(time, *values).alias(_CHANGE))])
     is_row = F.isnull(_CHANGE)
-    order = [F.desc(time) if forward else F.asc(time), is_row]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_time, nearest = (F.desc(time), MIN) if forward else (F.asc(time), MAX)
+    found = fold_preceding(merged, keys, [by_time, is_row], nearest, {"_found": F.col(_CHANGE)})
+    return found.filter(is_row).select(*rows.columns, *(f"_found.{value}" for value in values))
 
-    merged = union_all([rows, changes.select(*keys, time, F.struct(time, *values).alias(_CHANGE))])
-    if _has_hot_group(merged, keys):
-        # The hash lets rows that share both key and time span slices too.
-        sliced = _freeze(merged.repartitionByRange(*keys, *order, F.hash(*merged.columns)))
-        merged = _with_carried(sliced, keys, nearest(_CHANGE), nearest)
-        change = nearer(nearest(_CHANGE).over(so_far.partitionBy(_SLICE, *keys)), F.col(_CARRIED))
-    else:
-        change = nearest(_CHANGE).over(so_far.partitionBy(*keys))
-    found = merged.withColumn("_found", change).filter(is_row)
-    return found.select(*rows.columns, *(f"_found.{value}" for value in values))
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add the column ``name``, which counts all rows from 1 in the given total order."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = _freeze(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
+    slices = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
+
+    shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
+    next_number = 1
+    for index, first_position, size in sorted(slices):
+        shifts[index] = next_number - first_position
+        next_number += size
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]")
+    return sliced.withColumn(name, F.col(_POSITION) + shift).drop(_SLICE, _POSITION)
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
@@ -90,21 +105,20 @@ def _freeze(ranged: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _with_carried(
-    sliced: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]
-) -> DataFrame:
-    """Add what a row's group has accumulated in earlier slices; null if the group starts in the row's slice.
+def _with_carried(sliced: DataFrame, keys: Sequence[str], fold: Fold, values: Mapping[str, Column]) -> DataFrame:
+    """Add a struct of what a row's group has accumulated in earlier slices.
 
-    ``summary`` aggregates a group within a slice and ``combine`` aggregates such summaries. Only the first and
-    the last group of a slice can reach into another, which bounds both broadcasts by twice the number of slices.
+    Only the first and the last group of a slice can reach into another, which bounds both broadcasts by twice the
+    number of slices.
     """
     grouped = sliced.withColumn(_GROUP, F.struct(*keys))
     border_groups = grouped.groupBy(_SLICE).agg(F.explode(F.array(F.min(_GROUP), F.max(_GROUP))).alias(_GROUP))
     earlier_slices = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    accumulated = F.struct(*(fold.aggregate(name).over(earlier_slices).alias(name) for name in values))
     carried = (
         grouped.join(F.broadcast(border_groups), [_SLICE, _GROUP], "left_semi")
         .groupBy(_SLICE, _GROUP)
-        .agg(summary.alias("_summary"))
-        .select(_SLICE, _GROUP, combine("_summary").over(earlier_slices).alias(_CARRIED))
+        .agg(*(fold.aggregate(value).alias(name) for name, value in values.items()))
+        .select(_SLICE, _GROUP, accumulated.alias(_CARRIED))
     )
     return grouped.join(F.broadcast(carried), [_SLICE, _GROUP], "left").drop(_GROUP)

@@ -46,7 +46,8 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, split_date:
         featured = _with_track_record(featured, suggestions.filter(is_example), column)
 
     features = ["increase", "log_increase", *(f"odds_{column}" for column in _TRACKED)]
-    p_accept = fit_probability(materialize(featured.filter(is_example).select(*features, "accepted")), features, "accepted")
+    examples = materialize(featured.filter(is_example).select(*features, "accepted"))
+    p_accept = fit_probability(examples, features, "accepted")
     return featured.filter(~F.col("is_past")).select("id_sugerencia", "accepted", p_accept.alias("p_accept"))
 
 

@@ -46,14 +46,16 @@ def settle_inserts(batch: Batch, operation: Operation, requests: DataFrame, outc
 def settle_exchanges(batch: Batch, table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle requests among which updates may give up an email, a name or the place of the active routine."""
     slots = _slots(table)
-    requests = materialize(requests)
-    # A new row has no id yet, so its request stands in for it.
-    holder = F.coalesce(F.col(table.id).cast("string"), F.concat(F.lit("request "), LOG_NUMBER))
     set_slots = F.inline(F.array_compact(F.array(*slots.values())))
+    stored_row = F.concat(F.lit("row "), table.id)
+    holdings = batch.db[table].withColumn("holder", stored_row).select("holder", set_slots)
 
-    holdings = batch.db[table].select(F.col(table.id).cast("string").alias("holder"), set_slots).dropna()
-    claims = requests.withColumns(dict.fromkeys(slots, F.lit(False))).select(
-        F.col(LOG_NUMBER).alias("request"), holder.alias("holder"), (outcome == OK).alias("binding"), set_slots
+    requests = materialize(requests)
+    claims = (
+        # A new row has no id yet, so its request stands in for it.
+        requests.withColumn("holder", F.coalesce(stored_row, F.concat(F.lit("request "), LOG_NUMBER)))
+        .withColumns(dict.fromkeys(slots, F.lit(False)))
+        .select(F.col(LOG_NUMBER).alias("request"), "holder", (outcome == OK).alias("binding"), set_slots)
     )
     blocked = blocked_claims(holdings, claims).withColumnRenamed("request", LOG_NUMBER)
     for flag in slots:
@@ -94,8 +96,9 @@ def _slots(table: Table) -> dict[str, Column]:
     key = list(rules.unique_key(table).values())
     settings = {KEY_TAKEN: (~any_of(part.isNull() for part in key), F.to_json(F.struct(*key)))}
     if table.single_per:
-        parent = F.when(rules.is_open(table), F.col(table.single_per).cast("string"))
-        settings[PARENT_OCCUPIED] = (F.col(table.codes.column).isNotNull(), parent)
+        # An open row occupies its parent. Any other row occupies only itself, which no rival can want.
+        occupied = F.when(rules.is_open(table), F.col(table.single_per).cast("string")).otherwise(F.col("holder"))
+        settings[PARENT_OCCUPIED] = (F.isnotnull(table.codes.column), occupied)
     return {
         flag: F.when(is_set, F.struct(F.lit(flag).alias("slot"), value.alias("value")))
         for flag, (is_set, value) in settings.items()

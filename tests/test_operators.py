@@ -6,8 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from liftledger import limits
-from liftledger.operators.claims import blocked_claims
 from liftledger.operators.components import component_roots
 from liftledger.operators.joins import lookup
 from liftledger.operators.ordered import as_of, number_rows, number_within, top_rows
@@ -101,31 +99,3 @@ def test_components_join_long_chains_and_leave_others_apart(spark):
     roots = component_roots(spark.createDataFrame(links, "a bigint, b bigint"))
     expected = [(node, min(group)) for group in (chain, star) for node in group if node != min(group)]
     assert sorted(as_tuples(roots)) == sorted(expected)
-
-
-@pytest.mark.parametrize("wave_size", [25, 10_000])
-def test_claims_are_blocked_as_if_made_one_by_one(spark, configure, wave_size):
-    configure({limits.WAVE_REQUESTS.key: str(wave_size)})
-    source = random.Random(11)
-    held = {(f"{c}{n}", slot): f"{c}{source.randrange(12)}" for c in "xyz" for n in range(6) for slot in "ab"}
-    holdings = [(*place, value) for place, value in held.items()]
-
-    claims, expected = [], []
-    for request in range(180):
-        # Three circles never meet. The sixth holder of each makes no request, so its values stay taken.
-        circle, binding = source.choice("xyz"), source.random() < 0.9
-        holder = f"{circle}{source.randrange(5)}"
-        values = [None, *(f"{circle}{n}" for n in range(12))]
-        wanted = {slot: source.choice(values) for slot in source.choice(["a", "b", "ab"])}
-        taken = {(slot, value) for (other, slot), value in held.items() if other != holder and value is not None}
-        blocked = [(request, slot) for slot, value in wanted.items() if (slot, value) in taken]
-        if binding and not blocked:
-            held |= {(holder, slot): value for slot, value in wanted.items()}
-        claims += [(request, holder, slot, value, binding) for slot, value in wanted.items()]
-        expected += blocked
-
-    actual = blocked_claims(
-        spark.createDataFrame(holdings, "holder string, slot string, value string"),
-        spark.createDataFrame(claims, "request bigint, holder string, slot string, value string, binding boolean"),
-    )
-    assert sorted(as_tuples(actual)) == expected

@@ -45,7 +45,7 @@ def test_replay_matches_serial_run(spark, data_dir, output_dir):
 
 
 def test_replay_matches_serial_run_on_the_paths_for_large_data(spark, tmp_path, output_dir, as_if_large, configure):
-    configure({limits.WAVE_REQUESTS.key: "80"})
+    configure({limits.WALKED_CLAIMS.key: "80"})
     assert_replay_matches_serial_run(spark, write_tables(tmp_path / "tables", **messy_tables(seed=2)), output_dir)
 
 
