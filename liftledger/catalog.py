@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from liftledger.plans.analytics import accounts, engagement, load, norms, progress, weights
 from liftledger.plans.audits import consistency, declared
-from liftledger.plans.loading import initial, intake
+from liftledger.plans.loading import bootstrap, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
 from liftledger.plans.reports import catalogs, panel, people, progression, publish, training, views
 from liftledger.plans.writes import appends, bulk, corrections, cycle, gate, patches, replay
@@ -70,7 +70,7 @@ _WRITES = (
     gate.session_batch_gate,
     replay.replay_request_log,
 )
-_LOADS = (initial.initial_load, intake.load_delimited, intake.screen_request_log)
+_LOADS = (bootstrap.create_tables, initial.initial_load, intake.load_delimited, intake.screen_request_log)
 _AUDITS = (
     declared.audit_unique_keys,
     declared.audit_single_active,

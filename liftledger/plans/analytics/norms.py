@@ -7,26 +7,27 @@ from liftledger.operators.quantiles import histogram_quantiles
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 
-# 2 ** 14 registers give a relative standard error below 1 percent, in at most 16 kB per sketch.
-_SKETCH_PRECISION = 14
+# Keeping the 2 ** 14 smallest hashes is exact up to that many trainees, and has a standard error of 0.8 percent beyond.
+_LOG_SKETCH_SIZE = 14
 
 
 def approx_exercise_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different trainees did each exercise, per month and over all time ('all').
 
-    The records are sketched once per month with HyperLogLog, and the monthly sketches are merged for the total.
+    Records are sketched per month, and the monthly sketches are merged for the total. Unlike Spark's mergeable
+    HyperLogLog sketches, theta sketches give the same estimate in whatever order, and however often, rows come.
     """
     monthly = (
         chains.logged_work(Database.open(spark, data_dir))
         .groupBy("id_ejercicio", F.trunc("fecha", "month").alias("month"))
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("id_alumno", _SKETCH_PRECISION).alias("trainees"))
+        .agg(F.count("*").alias("records"), F.theta_sketch_agg("id_alumno", _LOG_SKETCH_SIZE).alias("trainees"))
     )
     return (
         monthly.withColumn("month_label", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupBy("id_ejercicio", "month_label")
         .agg(
             F.sum("records").alias("n_records"),
-            F.hll_sketch_estimate(F.hll_union_agg("trainees")).alias("n_trainees"),
+            F.theta_sketch_estimate(F.theta_union_agg("trainees", _LOG_SKETCH_SIZE)).alias("n_trainees"),
         )
     )
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of, first_true
 from liftledger.model import rules
-from liftledger.model.codes import CODE_LISTS, CodeList
 from liftledger.model.operations import REQUEST_LOG
-from liftledger.model.tables import CODE, GENERATIONS, TABLES, TEXT, Table
+from liftledger.model.tables import GENERATIONS, TABLES, TEXT, Table
 from liftledger.operators.joins import flag_matches, lookup, union_all
+from liftledger.plans.loading.bootstrap import write_code_tables
 from liftledger.session import concurrently
 from liftledger.sources.database import VERSION_FOLDER, Database
 from liftledger.sources.location import Location
@@ -36,7 +36,7 @@ def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output.reserve(job="initial_load", tables=source.paths)
     loaded = Database.open(spark, output.uri)
 
-    concurrently(spark, partial(_write_codes, output), CODE_LISTS)
+    write_code_tables(output)
     for generation in GENERATIONS:
         concurrently(spark, partial(_load_table, source, loaded, output), generation)
     # The manifest makes the output a version that still knows its request log, so write jobs can go on from it.
@@ -51,15 +51,6 @@ def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def _write_codes(output: Location, codes: CodeList) -> None:
-    entries = (
-        F.struct(F.lit(code).cast(CODE).alias(codes.column), F.lit(label).alias(codes.label_column))
-        for code, label in codes.labels.items()
-    )
-    one_row = output.spark.range(1, numPartitions=1)
-    (output / f"{codes.name}.parquet").write_once(one_row.select(F.inline(F.array(*entries))))
-
-
 def _quarantine(output: Location, table: Table) -> Location:
     return output / f"quarantine/{table.name}.parquet"
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from liftledger.limits import BATCHES_PER_SNAPSHOT
 from liftledger.session import concurrently
+from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
 
 _BATCH = "batch"
@@ -80,7 +81,7 @@ class Journal:
         last = self.last
         columns = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
         if last.batch < 0:
-            return self.folder.spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
+            return literal_rows(self.folder.spark, [], columns)
 
         rows = (self.folder / table.name).read(StructType([*columns, StructField(_BATCH, LongType())]))
         if table.key is None:

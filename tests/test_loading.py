@@ -8,16 +8,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from liftledger.model.tables import ROUTINES, TABLES
+from liftledger.model.operations import INSERT_GOAL
+from liftledger.model.tables import GOALS, LEVELS, ROUTINES, TABLES
 from liftledger.plans.audits.declared import audit_references, audit_row_checks, audit_single_active, audit_unique_keys
+from liftledger.plans.loading.bootstrap import create_tables
 from liftledger.plans.loading.initial import initial_load
 from liftledger.plans.loading.intake import load_delimited, screen_request_log
+from liftledger.plans.writes.runs import run_requests
 from liftledger.reference_sql import reference_sql
 from liftledger.sources.database import Database
 from liftledger.sources.delimited import read_delimited, write_delimited
 from liftledger.sources.location import Location
 from tests.support.compare import as_tuples, assert_same_rows, run_sql
-from tests.support.datasets import files_in, read_tables, write_tables
+from tests.support.datasets import files_in, read_tables, request_log, write_rows, write_tables
 from tests.support.serial import folded
 
 
@@ -97,6 +100,16 @@ def test_initial_load_fails_on_a_wrong_schema(spark, tmp_path, damage, message):
         initial_load(spark, str(tmp_path))
 
 
+def test_a_new_log_can_be_filled_by_requests(spark, tmp_path, output_dir):
+    counts = dict(as_tuples(create_tables(spark, output_dir)))
+    assert {name: n_rows for name, n_rows in counts.items() if n_rows} == {GOALS.name: 5, LEVELS.name: 3}
+
+    log = tmp_path / "log.parquet"
+    write_rows(log, "solicitud", request_log(*(("insert_objetivo", {"nombre": name}) for name in ("FUERZA", "Yoga"))))
+    run = run_requests(spark, output_dir, [INSERT_GOAL], log_path=str(log))
+    assert as_tuples(run.accepted, "new_id", "nombre") == [(6, "Yoga")]
+
+
 def test_records_survive_the_trip_through_text_and_load_only_once(spark, data_dir, tmp_path, output_dir):
     text_dir = str(tmp_path / "text")
     write_delimited(Database.open(spark, data_dir).records, text_dir)

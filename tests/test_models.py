@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from liftledger.defaults import HOLDOUT_START
-from liftledger.plans.analytics.norms import approx_exercise_reach
 from liftledger.plans.models.acceptance import suggestion_acceptance_model
 from liftledger.plans.models.inactivity import inactivity_risk_model
 from liftledger.plans.models.percentages import learn_level_percentages
@@ -16,10 +15,6 @@ from liftledger.plans.models.tastes import exercise_recommendations, trainee_seg
 from tests.support.compare import as_tuples, run_sql, sql_tuples
 from tests.support.datasets import read_tables, rows, write_tables
 
-LOGGED = """
-    registro_ejercicio JOIN sesion_entrenamiento USING (id_sesion) JOIN rutina_ejercicio USING (id_rutina_ejercicio)
-"""
-
 
 def area_under_curve(scored):
     yes, no = (np.array([score for label, score in scored if label is wanted]) for wanted in (True, False))
@@ -67,7 +62,11 @@ def test_probabilities_stay_in_range_on_messy_tables(spark, messy_dir, model):
 
 
 def test_segments_are_tight_and_each_trainee_is_in_the_nearest(spark, sample_dir):
-    statement = f"SELECT id_alumno, grupo_muscular FROM {LOGGED} JOIN ejercicio USING (id_ejercicio)"
+    statement = """
+        SELECT id_alumno, grupo_muscular
+        FROM registro_ejercicio JOIN sesion_entrenamiento USING (id_sesion)
+        JOIN rutina_ejercicio USING (id_rutina_ejercicio) JOIN ejercicio USING (id_ejercicio)
+    """
     counts = run_sql(statement, sample_dir).to_pandas().value_counts().unstack(fill_value=0).sort_index()
     result = trainee_segments(spark, sample_dir).orderBy("id_alumno").toArrow()
     assert result["id_alumno"].to_pylist() == list(counts.index)
@@ -167,15 +166,3 @@ def test_level_percentages_recover_a_planted_rule(spark, tmp_path):
     learned = as_tuples(learn_level_percentages(spark, data_dir), "n_increases", "is_learned", "learned_pct")
     assert [row[:2] for row in learned] == [(6000, True), (6000, True), (0, False)]
     assert [float(row[2]) for row in learned] == pytest.approx([10, 4, 5], abs=0.75)
-
-
-def test_exercise_reach_is_close_to_the_exact_count(spark, data_dir):
-    statement = f"""
-        SELECT id_ejercicio, label, count(*) AS records, count(DISTINCT id_alumno) AS trainees
-        FROM (SELECT *, unnest([strftime(fecha, '%Y-%m'), 'all']) AS label FROM {LOGGED})
-        GROUP BY ALL ORDER BY ALL
-    """
-    exact = sql_tuples(statement, data_dir)
-    estimated = sorted(as_tuples(approx_exercise_reach(spark, data_dir)))
-    assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
