@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import first_true
-from liftledger.functions.metrics import TOTAL_KG, is_completed, total_kg, volume
+from liftledger.functions.metrics import TOTAL_KG, total_kg, volume
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 
@@ -67,18 +67,13 @@ def coach_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     grains = {"month": "month_start", "level": "id_nivel_alumno", "coach": "id_coach"}
     grain = first_true({name: F.grouping(column) == 0 for name, column in grains.items()}, otherwise="total")
     keys = ["id_coach", "id_nivel_alumno", "month_start"]
+    sums = [F.sum(name).alias(name) for name in ("n_records", "n_completed", "volume_kg")]
     return (
-        chains.logged_work(db)
+        chains.session_totals(db.records.join(chains.prescription_targets(db), "id_rutina_ejercicio"), db)
         .groupBy("id_alumno", F.trunc("fecha", "month").alias("month_start"))
-        .agg(F.count("*").alias("records"), F.count_if(is_completed()).alias("completed"), F.sum(volume()).alias("kg"))
+        .agg(*sums)
         .join(db.trainees, "id_alumno")
         .rollup(*keys)
-        .agg(
-            grain.alias("grain"),
-            F.sum("records").alias("n_records"),
-            F.count_distinct("id_alumno").alias("n_trainees"),
-            F.sum("completed").alias("n_completed"),
-            total_kg("kg").alias("volume_kg"),
-        )
+        .agg(grain.alias("grain"), F.count_distinct("id_alumno").alias("n_trainees"), *sums)
         .select("grain", *keys, "n_records", "n_trainees", "n_completed", "volume_kg")
     )

@@ -7,7 +7,7 @@ prescription doesn't turn into a hot routine, trainee and level further down the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.metrics import volume
+from liftledger.functions.metrics import is_completed, total_kg, volume
 from liftledger.functions.text import full_name
 from liftledger.model.codes import APPLIED, PENDING
 from liftledger.sources.database import Database
@@ -79,6 +79,19 @@ def sessions_with_volume(db: Database) -> DataFrame:
     return db.sessions.join(session_volumes(db), "id_sesion", "left").withColumn("volume", F.zeroifnull("volume"))
 
 
+def session_totals(records_with_targets: DataFrame, db: Database) -> DataFrame:
+    """Sessions that have some of the given records, with their ``n_records``, ``n_completed`` and ``volume_kg``.
+
+    Records are summed before they meet the sessions, so that shuffle carries one row per session.
+    """
+    totals = records_with_targets.groupBy("id_sesion").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(is_completed()).alias("n_completed"),
+        total_kg(volume()).alias("volume_kg"),
+    )
+    return totals.join(db.sessions.select("id_sesion", "id_alumno", "fecha"), "id_sesion")
+
+
 def still_pending(db: Database) -> DataFrame:
     return db.suggestions.filter(F.col("id_estado_sugerencia") == PENDING)
 

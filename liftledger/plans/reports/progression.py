@@ -44,9 +44,11 @@ def suggestion_outcomes_by_level(spark: SparkSession, data_dir: str) -> DataFram
     state = F.col("id_estado_sugerencia")
     state_counts = (F.count_if(state == code).alias(name) for name, code in _STATE_COUNTS.items())
     per_level = (
-        db.suggestions.join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
-        .groupBy("id_nivel_alumno")
+        db.suggestions.groupBy("id_rutina_ejercicio")
         .agg(F.count("*").alias("total_sugerencias"), *state_counts)
+        .join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
+        .groupBy("id_nivel_alumno")
+        .agg(*(F.sum(name).alias(name) for name in ("total_sugerencias", *_STATE_COUNTS)))
     )
     return (
         db.levels.select("id_nivel_alumno", F.col("nombre_nivel").alias("nivel"))

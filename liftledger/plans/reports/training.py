@@ -8,7 +8,7 @@ from liftledger.functions.text import full_name, key_text, note_label
 from liftledger.model.codes import SESSION_STATES
 from liftledger.operators.ordered import number_rows, number_within
 from liftledger.plans import chains
-from liftledger.plans.reports.views import records_against_targets, register_session_volume
+from liftledger.plans.reports.views import register_session_volume
 from liftledger.sources.database import Database
 
 _POINT_COLUMNS = ["fecha", "peso_kg", "series", "reps", "rir", "observaciones"]
@@ -44,9 +44,9 @@ def completion_by_trainee(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Database.open(spark, data_dir)
     trainees = db.trainees.select("id_alumno", full_name().alias("alumno"))
     counts = (
-        records_against_targets(db)
+        chains.session_totals(db.records.join(chains.prescriptions_with_routine(db), "id_rutina_ejercicio"), db)
         .groupBy("id_alumno")
-        .agg(F.count("*").alias("total_registros"), F.count_if("completado_calculado").alias("registros_completados"))
+        .agg(F.sum("n_records").alias("total_registros"), F.sum("n_completed").alias("registros_completados"))
     )
     return (
         trainees.join(counts, "id_alumno")

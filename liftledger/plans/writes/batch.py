@@ -1,29 +1,67 @@
 """A batch of write requests while it is being judged."""
 
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Hashable, Sequence
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
 from liftledger.limits import BROADCAST_REQUESTS, FILTERED_TABLE_BYTES
-from liftledger.model.operations import Kind, Operation
+from liftledger.model.operations import OPERATIONS, Kind, Operation
 from liftledger.model.tables import Table
 from liftledger.operators.joins import lookup, union_all
 from liftledger.operators.ordered import as_of
-from liftledger.plans.writes.outcomes import is_accepted
+from liftledger.plans.writes.outcomes import UNKNOWN_OPERATION, is_accepted
 from liftledger.plans.writes.requests import LOG_NUMBER, in_table_terms
-from liftledger.sources.database import Database
+from liftledger.sources.database import Database, Progress
+
+Group = tuple[Operation, ...]
+Result = TypeVar("Result")
 
 
 class Batch:
-    """One version of the tables, and the verdicts reached so far on the requests in its log."""
+    """One version of the tables, and the verdicts on the new requests in its log.
 
-    def __init__(self, db: Database, operations: Collection[Operation]):
+    A group of operations is judged once, when its verdicts are first asked for, from whichever thread.
+    """
+
+    def __init__(self, db: Database, groups: Collection[Group], judge_group: Callable[[Batch, Group], DataFrame]):
         self.db = db
-        self.operations = operations
-        self.verdicts: dict[Operation, DataFrame] = {}
+        self._judge_group = judge_group
+        self._group_of = {operation: group for group in groups for operation in group}
+        self._locks: dict[Hashable, Lock] = {}
+        self._computed: dict[Hashable, Any] = {}
+
+    @property
+    def operations(self) -> Collection[Operation]:
+        return self._group_of.keys()
+
+    @property
+    def covers_whole_log(self) -> bool:
+        """Whether the batch runs every operation, and so also answers for requests that name none of them."""
+        return all(operation in self.operations for operation in OPERATIONS)
+
+    def verdicts(self, operation: Operation) -> DataFrame:
+        """An operation's requests, each with its ``outcome`` and, if it adds a row, that row's ``new_id``."""
+        if operation not in self.operations:
+            raise ValueError(f"the chosen operations also need {operation}")
+        group = self._group_of[operation]
+        return self._once(group, lambda: self._judge_group(self, group)).filter(F.col("operacion") == operation.name)
+
+    def accepted(self, operation: Operation) -> DataFrame:
+        return self.verdicts(operation).filter(is_accepted())
+
+    def last_id(self, table: Table) -> int:
+        """The id after which the table's new rows are numbered."""
+        return self._once(table, lambda: self.db.last_id(table))
+
+    def progress(self) -> Progress:
+        """How far the tables will have got once this batch is committed."""
+        return self._once("progress", self._find_progress)
 
     def is_new(self, operation_name: str) -> Column:
         """Whether a row of the log comes after all that earlier runs have judged for an operation."""
@@ -34,17 +72,16 @@ class Batch:
         """The log's new rows for an operation, repeats included."""
         return in_table_terms(self.db.request_log.filter(self.is_new(operation.name)), operation)
 
-    def accepted(self, operation: Operation) -> DataFrame:
-        return self.verdicts[operation].filter(is_accepted())
-
     def stored_rows(self, table: Table, requests: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
-        """At least those rows of a table whose ``key``, by default the id, occurs in ``requests``.
+        """At least those rows of a table whose ``key``, by default the id, occurs in some of the batch's ``requests``.
 
         A large table is filtered as it is scanned, by a broadcast of the keys' hashes, so it isn't shuffled for the
         sake of a small batch. If the batch is too large for that, this is the whole table.
         """
-        stored = self.db[table]
-        if self.db.size_in_bytes(table) <= FILTERED_TABLE_BYTES.value(self.db.spark) or not self._is_small:
+        spark, stored = self.db.spark, self.db[table]
+        if self._once((table, "bytes"), lambda: self.db.size_in_bytes(table)) <= FILTERED_TABLE_BYTES.value(spark):
+            return stored
+        if self._once("size", self._count_deliveries) > BROADCAST_REQUESTS.value(spark):
             return stored
         key_hash = F.xxhash64(*(key or [table.id]))
         wanted = F.broadcast(requests.select(key_hash.alias("wanted")).distinct())
@@ -55,7 +92,7 @@ class Batch:
         stored = self.stored_rows(table, requests).select(table.id, F.col(column).alias(name))
         updates = [
             self.accepted(operation).select(table.id, LOG_NUMBER, F.col(column).alias("updated")).dropna()
-            for operation in self.verdicts
+            for operation in self.operations
             if operation.table is table and operation.kind is Kind.UPDATE
         ]
         if not updates:
@@ -63,7 +100,25 @@ class Batch:
         requests = lookup(as_of(requests, union_all(updates), [table.id], LOG_NUMBER), stored, table.id)
         return requests.withColumn(name, F.coalesce("updated", name)).drop("updated")
 
-    @cached_property
-    def _is_small(self) -> bool:
+    def _once(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._computed:
+                self._computed[key] = compute()
+            return self._computed[key]
+
+    def _count_deliveries(self) -> int:
         in_batch = any_of((F.col("operacion") == each.name) & self.is_new(each.name) for each in self.operations)
-        return self.db.request_log.filter(in_batch).count() <= BROADCAST_REQUESTS.value(self.db.spark)
+        return self.db.request_log.filter(in_batch).count()
+
+    def _find_progress(self) -> Progress:
+        judged_through, used_ids = dict(self.db.progress.judged_through), dict(self.db.progress.used_ids)
+        for operation in self.operations:
+            if operation.kind is not Kind.UPDATE:
+                used_ids[operation.table.name] = self.last_id(operation.table)
+
+        log_end = self.db.request_log.agg(F.max(LOG_NUMBER)).first()[0]
+        if log_end is not None:
+            names = [operation.name for operation in self.operations]
+            for name in [*names, UNKNOWN_OPERATION] if self.covers_whole_log else names:
+                judged_through[name] = max(log_end, judged_through.get(name, log_end))
+        return Progress(judged_through, used_ids)

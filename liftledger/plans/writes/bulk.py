@@ -29,8 +29,7 @@ def generate_suggestions(
 
     def prepare() -> Revision:
         raised = suggestions_for(db.records, db, run_date)
-        added = raised.select(SUGGESTIONS.columns)
-        return Revision({SUGGESTIONS: Changes(added=added)}, {"raised": raised}, db.progress_after(SUGGESTIONS, added))
+        return Revision({SUGGESTIONS: Changes(added=raised.select(SUGGESTIONS.columns))}, {"raised": raised})
 
     output = output_location(spark, output_dir)
     return (commit_once(db, output, prepare, job="generate_suggestions", run_date=str(run_date)) / "raised").read()

@@ -80,7 +80,7 @@ def _flag_held(
 ) -> DataFrame:
     """Set ``flag`` on requests that run while at least one stored holder of their key has not been retired."""
     key_columns = [column.alias(name) for name, column in key.items()]
-    if RETIRED_BY.get(table) not in batch.verdicts:
+    if RETIRED_BY.get(table) not in batch.operations:
         return flag_matches(requests, holders.select(key_columns).distinct(), flag)
 
     held = holders.groupBy(key_columns).agg(F.count("*").alias("n_held"))

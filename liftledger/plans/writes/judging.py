@@ -1,12 +1,13 @@
 """Judging a whole batch of requests, with the verdicts that they would get one by one in log order.
 
 Requests name only stored rows, so an operation depends on just a few others: a new trainee on the coach's state,
-a new session on the trainee's. Operations are judged in that order, each as joins and aggregates over all its
-requests, and a request sees earlier ones through an as-of lookup on the log number.
+a new session on the trainee's. Each operation is judged by joins and aggregates over all its requests, after those
+that it depends on and alongside the rest. A request sees earlier ones through an as-of lookup on the log number.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +20,20 @@ from liftledger.model.operations import Kind, Operation
 from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.operators.ordered import number_rows
 from liftledger.plans.writes import conflicts, outcomes
-from liftledger.plans.writes.batch import Batch
+from liftledger.plans.writes.batch import Batch, Group
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
 from liftledger.plans.writes.side_effects import DERIVED_REQUESTS
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize
 
-# A stage depends only on earlier stages. Operations that share a tuple compete for the same keys.
-_STAGES = (
-    [
-        (ops.INSERT_GOAL,),
-        (ops.INSERT_LEVEL,),
-        (ops.UPDATE_LEVEL,),
-        (ops.INSERT_EXERCISE, ops.UPDATE_EXERCISE),
-        (ops.INSERT_COACH, ops.UPDATE_COACH),
-        (ops.UPDATE_TRAINEE_STATE,),
-        (ops.UPDATE_WEIGHT,),
-        (ops.UPDATE_SESSION_STATE,),
-        (ops.DELETE_RECORD,),
-        (ops.RESOLVE_SUGGESTION,),
-        (ops.INSERT_HISTORY,),
-    ],
-    [
-        (ops.INSERT_TRAINEE,),
-        (ops.INSERT_ROUTINE, ops.UPDATE_ROUTINE),
-        (ops.INSERT_SESSION,),
-        (ops.INSERT_RECORD,),
-        (ops.APPLY_WEIGHT,),
-    ],
-    [
-        (ops.INSERT_PRESCRIPTION,),
-        (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION),
-    ],
+# Operations that compete for the same keys, and so are judged together.
+_RIVALS = (
+    (ops.INSERT_EXERCISE, ops.UPDATE_EXERCISE),
+    (ops.INSERT_COACH, ops.UPDATE_COACH),
+    (ops.INSERT_ROUTINE, ops.UPDATE_ROUTINE),
+    (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION),
 )
-
 _CHANGE_KEYS = (ops.UPDATE_EXERCISE, ops.UPDATE_COACH, ops.UPDATE_ROUTINE)
 
 # Columns of the stored row that are needed to judge a request or to follow up on it.
@@ -66,17 +46,17 @@ _STORED_CONTEXT = {
 
 def judge(db: Database, operations: Collection[Operation]) -> Batch:
     """Judge the new requests for some operations, as if the log held no others."""
-    resized = {operation.table for operation in operations if operation.kind is not Kind.UPDATE}
-    batch = Batch(db.with_last_ids(resized), operations)
-    for stage in _STAGES:
-        groups = [wanted for group in stage if (wanted := [each for each in group if each in operations])]
-        for group, verdicts in zip(groups, concurrently(db.spark, partial(_judge_together, batch), groups)):
-            batch.verdicts |= {operation: verdicts.filter(F.col("operacion") == operation.name) for operation in group}
+    batch = Batch(db, [_group_of(operation, operations) for operation in operations], _judge_together)
+    concurrently(db.spark, call, [batch.progress, *(partial(batch.verdicts, operation) for operation in operations)])
     return batch
 
 
-def _judge_together(batch: Batch, group: Sequence[Operation]) -> DataFrame:
-    """The requests of operations on one table, each with its ``outcome`` and, if it adds a row, ``new_id``."""
+def _group_of(operation: Operation, chosen: Collection[Operation]) -> Group:
+    rivals = next((group for group in _RIVALS if operation in group), [operation])
+    return tuple(rival for rival in rivals if rival in chosen)
+
+
+def _judge_together(batch: Batch, group: Group) -> DataFrame:
     table = group[0].table
     inserts = [operation.name for operation in group if operation.kind is Kind.INSERT]
     outcome = outcomes.outcome_of(group)
@@ -94,7 +74,7 @@ def _judge_together(batch: Batch, group: Sequence[Operation]) -> DataFrame:
         return materialize(verdicts).withColumn("new_id", F.lit(None).cast("bigint"))
     adds_row = outcomes.is_accepted() & F.col("operacion").isin(inserts)
     numbered = number_rows(verdicts, [~adds_row, LOG_NUMBER], "new_id")
-    return numbered.withColumn("new_id", F.when(adds_row, F.col("new_id") + batch.db.last_id(table)))
+    return numbered.withColumn("new_id", F.when(adds_row, F.col("new_id") + batch.last_id(table)))
 
 
 def _examined(batch: Batch, operation: Operation) -> DataFrame:

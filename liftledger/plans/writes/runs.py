@@ -11,15 +11,8 @@ from liftledger.operators.joins import union_all
 from liftledger.plans.writes.batch import Batch
 from liftledger.plans.writes.judging import judge
 from liftledger.plans.writes.outcomes import UNKNOWN_OPERATION, is_accepted
-from liftledger.plans.writes.requests import (
-    JUDGED_REQUESTS,
-    LOG_NUMBER,
-    VERDICT,
-    changes_by_table,
-    in_log_terms,
-    in_table_terms,
-)
-from liftledger.sources.database import Database, Progress
+from liftledger.plans.writes.requests import JUDGED_REQUESTS, VERDICT, changes_by_table, in_log_terms, in_table_terms
+from liftledger.sources.database import Database
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import output_location
 from liftledger.sources.versions import Revision, commit_once
@@ -83,28 +76,17 @@ def revise(db: Database, operations: Collection[Operation]) -> Revision:
     """Judge the new requests for some operations, and return what has to be committed for them."""
     batch = judge(db, operations)
     judged = union_all(
-        in_log_terms(batch.accepted(operation) if operation in SIDE_EFFECTS else verdicts, operation)
-        for operation, verdicts in batch.verdicts.items()
+        # A side effect that doesn't take place is nobody's request, so it isn't reported as rejected.
+        in_log_terms(batch.accepted(operation) if operation in SIDE_EFFECTS else batch.verdicts(operation), operation)
+        for operation in operations
     )
-    if set(operations).issuperset(OPERATIONS):
+    if batch.covers_whole_log:
         judged = union_all([judged, _unknown_requests(batch)])
     side_outputs = {ACCEPTED: judged.filter(is_accepted()), REJECTED: judged.filter(~is_accepted())}
-    return Revision(changes_by_table(batch.verdicts, batch.accepted), side_outputs, _progress(batch, judged))
+    return Revision(changes_by_table(operations, batch.accepted), side_outputs, batch.progress())
 
 
 def _unknown_requests(batch: Batch) -> DataFrame:
-    """A run of all operations answers for the whole log, so it also rejects what no operation covers."""
     is_listed = F.col("operacion").isin([operation.name for operation in OPERATIONS])
     unknown = batch.db.request_log.filter(batch.is_new(UNKNOWN_OPERATION) & ~is_listed).distinct()
     return unknown.withColumn("outcome", F.lit(UNKNOWN_OPERATION))
-
-
-def _progress(batch: Batch, judged: DataFrame) -> Progress:
-    operation_name = F.when(F.col("outcome") == UNKNOWN_OPERATION, UNKNOWN_OPERATION).otherwise(F.col("operacion"))
-    tables = {operation.name: operation.table.name for operation in batch.verdicts}
-    judged_through, last_ids = dict(batch.db.progress.judged_through), dict(batch.db.progress.last_ids)
-    for name, log_number, new_id in judged.groupBy(operation_name).agg(F.max(LOG_NUMBER), F.max("new_id")).collect():
-        judged_through[name] = log_number
-        if new_id is not None:
-            last_ids[tables[name]] = max(new_id, last_ids[tables[name]])
-    return Progress(judged_through, last_ids)

@@ -1,4 +1,4 @@
-"""One version of the training log's tables, and how a write job commits the next one.
+"""Reading one version of the training log's tables.
 
 A folder holds a version in one of two ways. A plain folder has ``<table>.parquet`` for each table. The output
 of a write job has a ``version`` folder, whose manifest says where the files of each table lie: the tables that
@@ -7,7 +7,7 @@ the job changed are inside it, and the others stay where they were.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from liftledger.model import tables
 from liftledger.model.operations import REQUEST_LOG
 from liftledger.model.tables import Table
-from liftledger.session import concurrently
 from liftledger.sources.location import Location
 
 VERSION_FOLDER = "version"
@@ -28,12 +27,12 @@ class Progress:
     """How far a version has got in the request log.
 
     Attributes:
-        judged_through: the greatest log number judged so far, by operation.
-        last_ids: the greatest id ever used, by table, so that the id of a deleted row is not given out again.
+        judged_through: by operation, the log number up to which its requests have been judged.
+        used_ids: by table, the greatest id of earlier versions, so that a deleted row's id is not given out again.
     """
 
     judged_through: Mapping[str, int] = field(default_factory=dict)
-    last_ids: Mapping[str, int] = field(default_factory=dict)
+    used_ids: Mapping[str, int] = field(default_factory=dict)
 
 
 def _table_property(table: Table) -> property:
@@ -96,21 +95,8 @@ class Database:
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever had; 0 if it has had no row."""
-        if table.name in self.progress.last_ids:
-            return self.progress.last_ids[table.name]
-        return self[table].agg(F.max(table.id)).first()[0] or 0
-
-    def with_last_ids(self, growing: Collection[Table]) -> Database:
-        """This version with the last ids of some tables noted, so that neither it nor later ones look again."""
-        last_ids = zip((table.name for table in growing), concurrently(self.spark, self.last_id, growing))
-        return self.with_progress(replace(self.progress, last_ids={**self.progress.last_ids, **dict(last_ids)}))
-
-    def progress_after(self, table: Table, added: DataFrame) -> Progress:
-        """This version's progress once rows with new ids have been added to a table."""
-        last_id = added.agg(F.max(table.id)).first()[0]
-        if last_id is None:
-            return self.progress
-        return replace(self.progress, last_ids={**self.progress.last_ids, table.name: last_id})
+        known = [self[table].agg(F.max(table.id)).first()[0], self.progress.used_ids.get(table.name)]
+        return max((value for value in known if value is not None), default=0)
 
     def size_in_bytes(self, table: Table) -> int:
         return sum(Location(self.spark, path).size_in_bytes() for path in self.paths[table.name])

@@ -102,5 +102,5 @@ class Location:
         marker = self / "_run.json"
         if not marker.exists():
             marker.write_json(run)
-        elif (earlier := marker.read_json()) != run:
-            raise FileExistsError(f"{self} holds the output of another run: {earlier}")
+        elif marker.read_json() != run:
+            raise FileExistsError(f"{self} holds the output of another run, whose parameters are in {marker}")

@@ -1,18 +1,15 @@
 """Jobs on the streams of records and sessions. Their rows may arrive in any order, however late."""
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
-from liftledger.functions.metrics import is_completed, total_kg, volume
 from liftledger.model.tables import RECORDS, SESSIONS, SUGGESTIONS
 from liftledger.operators.joins import flag_matches
 from liftledger.plans import chains
 from liftledger.plans.writes.bulk import suggestions_for
-from liftledger.sources.database import Progress
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry, JournalTable
@@ -43,10 +40,7 @@ class SuggestionRaiser(StreamJob):
 
     def process(self, arrived: DataFrame) -> Entry:
         db = self.db.with_rows({SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED))})
-        if notes := self.journal.last.notes:
-            db = db.with_progress(Progress(**notes))
-        raised = suggestions_for(arrived, db, self.run_date).select(SUGGESTIONS.columns)
-        return Entry({_RAISED: raised}, asdict(db.progress_after(SUGGESTIONS, raised)))
+        return Entry({_RAISED: suggestions_for(arrived, db, self.run_date).select(SUGGESTIONS.columns)})
 
     def result(self) -> DataFrame:
         """The suggestions raised so far, each with the trainee whom it is for."""
@@ -69,16 +63,8 @@ class TraineeTotals(StreamJob):
         return stream.drop("id_registro", "rir_promedio", "observaciones")
 
     def process(self, arrived: DataFrame) -> Entry:
-        per_session = (
-            arrived.join(chains.prescription_targets(self.db), "id_rutina_ejercicio", "left")
-            .groupBy("id_sesion")
-            .agg(
-                F.count("*").alias("n_records"),
-                total_kg(volume()).alias("volume_kg"),
-                F.count_if(is_completed()).alias("n_completed"),
-            )
-            .join(self.db.sessions.select("id_sesion", "id_alumno", F.col("fecha").alias("last_date")), "id_sesion")
-        )
+        records = arrived.join(chains.prescription_targets(self.db), "id_rutina_ejercicio", "left")
+        per_session = chains.session_totals(records, self.db).withColumnRenamed("fecha", "last_date")
         per_session = materialize(flag_matches(per_session, self.journal.read(_COUNTED_SESSIONS), "counted"))
         is_new = ~F.col("counted")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from liftledger.catalog import BATCH_JOBS, STREAM_JOBS
 from liftledger.model.tables import TABLES
+from liftledger.plans.analytics.load import monthly_top_trainees_per_coach
 from liftledger.plans.reports.training import session_volume
 from liftledger.plans.reports.views import pending_suggestions
 from tests.support.ahead import running_ahead
@@ -60,6 +61,10 @@ def test_scans_read_only_the_columns_needed(spark, empty_dir, configure):
     assert not read & {"observaciones", "comentarios_generales", "email", "id_registro"}
 
 
+def test_the_top_trainees_of_a_coach_are_picked_before_the_shuffle(spark, empty_dir):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(monthly_top_trainees_per_coach(spark, empty_dir)))
+
+
 def test_filters_on_a_view_reach_the_scans(spark, empty_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(pending_suggestions(spark, empty_dir).filter(F.col("id_alumno") == 7))
