@@ -22,8 +22,8 @@ SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 10_000)
 # About how many claims to exclusive values one pass settles one by one, in a single task.
 WALKED_CLAIMS = Limit("spark.liftledger.walkedClaims", 100_000)
 
-# A batch of up to this many requests broadcasts its keys, 8 bytes each, to filter stored tables at the scan ...
-BROADCAST_REQUESTS = Limit("spark.liftledger.broadcastRequests", 2_000_000)
+# A batch of up to this many rows broadcasts its keys, 8 bytes each, to filter stored tables at the scan ...
+BROADCAST_BATCH_ROWS = Limit("spark.liftledger.broadcastBatchRows", 2_000_000)
 # ... if the table is larger than this.
 FILTERED_TABLE_BYTES = Limit("spark.liftledger.filteredTableBytes", 2 * 1024**2)
 

@@ -105,18 +105,15 @@ def _column_profiles(db: Database, table: Table) -> DataFrame:
 
 def _profile(column: Field) -> Column:
     length = f"char_length({column.name})"
-    return F.expr(
-        f"""
-        named_struct(
-            'column_name', '{column.name}',
-            'required', {column.required},
-            'n_rows', count(*),
-            'n_null', count(*) - count({column.name}),
-            'max_length', {f"max({length})" if column.max_length else "CAST(NULL AS INT)"},
-            'n_too_long', {f"count_if({length} > {column.max_length})" if column.max_length else "CAST(NULL AS BIGINT)"}
-        )
-        """
-    )
+    measures = {
+        "column_name": f"'{column.name}'",
+        "required": column.required,
+        "n_rows": "count(*)",
+        "n_null": f"count_if({column.name} IS NULL)",
+        "max_length": f"max({length})" if column.max_length else "CAST(NULL AS INT)",
+        "n_too_long": f"count_if({length} > {column.max_length})" if column.max_length else "CAST(NULL AS BIGINT)",
+    }
+    return F.expr("struct(" + ", ".join(f"{sql} AS {name}" for name, sql in measures.items()) + ")")
 
 
 def _repeated_ids(db: Database) -> DataFrame:

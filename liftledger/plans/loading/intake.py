@@ -23,7 +23,7 @@ def load_delimited(
     """Bulk-load rows with their own ids from delimited text files, and return the loaded table.
 
     Lines that can't be parsed or break a rule on their own values go to ``quarantine``, with the ``reason``.
-    References and unique keys are left to the audits. Rows whose id is already loaded are skipped.
+    Rows whose id an earlier run has loaded are skipped. References and repeated keys are left to the audits.
     """
     output = output_location(spark, output_dir)
     reason = first_true({"unparsable": ~F.col("parsed"), **rules.value_faults(table)})

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable
 from threading import Lock
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.logic import any_of
-from liftledger.limits import BROADCAST_REQUESTS, FILTERED_TABLE_BYTES
 from liftledger.model.operations import OPERATIONS, Kind, Operation
 from liftledger.model.tables import Table
 from liftledger.operators.joins import lookup, union_all
@@ -18,6 +16,7 @@ from liftledger.operators.ordered import as_of
 from liftledger.plans.writes.outcomes import UNKNOWN_OPERATION, is_accepted
 from liftledger.plans.writes.requests import LOG_NUMBER, in_table_terms
 from liftledger.sources.database import Database, Progress
+from liftledger.sources.narrowing import KeyFilter
 
 Group = tuple[Operation, ...]
 Result = TypeVar("Result")
@@ -35,6 +34,7 @@ class Batch:
         self._group_of = {operation: group for group in groups for operation in group}
         self._locks: dict[Hashable, Lock] = {}
         self._computed: dict[Hashable, Any] = {}
+        self.key_filter = KeyFilter(db, db.request_log.filter(db.progress.is_new_request(self.operations)))
 
     @property
     def operations(self) -> Collection[Operation]:
@@ -63,33 +63,13 @@ class Batch:
         """How far the tables will have got once this batch is committed."""
         return self._once("progress", self._find_progress)
 
-    def is_new(self, operation_name: str) -> Column:
-        """Whether a row of the log comes after all that earlier runs have judged for an operation."""
-        judged_through = self.db.progress.judged_through.get(operation_name)
-        return F.lit(True) if judged_through is None else F.col(LOG_NUMBER) > judged_through
-
     def deliveries(self, operation: Operation) -> DataFrame:
         """The log's new rows for an operation, repeats included."""
-        return in_table_terms(self.db.request_log.filter(self.is_new(operation.name)), operation)
-
-    def stored_rows(self, table: Table, requests: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
-        """At least those rows of a table whose ``key``, by default the id, occurs in some of the batch's ``requests``.
-
-        A large table is filtered as it is scanned, by a broadcast of the keys' hashes, so it isn't shuffled for the
-        sake of a small batch. If the batch is too large for that, this is the whole table.
-        """
-        spark, stored = self.db.spark, self.db[table]
-        if self._once((table, "bytes"), lambda: self.db.size_in_bytes(table)) <= FILTERED_TABLE_BYTES.value(spark):
-            return stored
-        if self._once("size", self._count_deliveries) > BROADCAST_REQUESTS.value(spark):
-            return stored
-        key_hash = F.xxhash64(*(key or [table.id]))
-        wanted = F.broadcast(requests.select(key_hash.alias("wanted")).distinct())
-        return stored.join(wanted, key_hash == F.col("wanted"), "left_semi")
+        return in_table_terms(self.db.request_log.filter(self.db.progress.is_beyond(operation.name)), operation)
 
     def with_value_then(self, requests: DataFrame, table: Table, column: str, name: str) -> DataFrame:
         """Add, as ``name``, what ``column`` held when each request ran, in the row of ``table`` that it names."""
-        stored = self.stored_rows(table, requests).select(table.id, F.col(column).alias(name))
+        stored = self.key_filter.stored_rows(table, requests).select(table.id, F.col(column).alias(name))
         updates = [
             self.accepted(operation).select(table.id, LOG_NUMBER, F.col(column).alias("updated")).dropna()
             for operation in self.operations
@@ -106,10 +86,6 @@ class Batch:
                 self._computed[key] = compute()
             return self._computed[key]
 
-    def _count_deliveries(self) -> int:
-        in_batch = any_of((F.col("operacion") == each.name) & self.is_new(each.name) for each in self.operations)
-        return self.db.request_log.filter(in_batch).count()
-
     def _find_progress(self) -> Progress:
         judged_through, used_ids = dict(self.db.progress.judged_through), dict(self.db.progress.used_ids)
         for operation in self.operations:

@@ -34,7 +34,7 @@ def settle_inserts(batch: Batch, operation: Operation, requests: DataFrame, outc
     table = operation.table
     if table.unique:
         key, flag = rules.unique_key(table), KEY_TAKEN
-        holders = batch.stored_rows(table, batch.deliveries(operation), list(key.values()))
+        holders = batch.key_filter.stored_rows(table, batch.deliveries(operation), list(key.values()))
         requests = _flag_held(batch, table, requests.withColumns(key), holders, key, flag)
     if table.single_per:
         # One new row per parent is the stricter rule, so it decides between requests where a table has both.

@@ -104,7 +104,7 @@ def _with_all_columns(operation: Operation, requests: DataFrame) -> DataFrame:
 
 def _with_target(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
     table = operation.table
-    targets = batch.stored_rows(table, requests)
+    targets = batch.key_filter.stored_rows(table, requests)
     if operation is ops.RESOLVE_SUGGESTION:
         targets = targets.filter(rules.is_open(table))
     targets = targets.select(table.id, *_STORED_CONTEXT.get(operation, []), F.lit(False).alias(outcomes.NO_TARGET))
@@ -117,7 +117,7 @@ def _with_malformed(batch: Batch, operation: Operation, requests: DataFrame) ->
     faults += [F.isnull(operation.columns[argument]) for argument in operation.required]
     for parent in table.parents:
         if parent.id in operation.columns:
-            known = batch.stored_rows(parent, batch.deliveries(operation)).select(parent.id)
+            known = batch.key_filter.stored_rows(parent, batch.deliveries(operation)).select(parent.id)
             requests = flag_matches(requests, known, outcomes.found(parent))
             faults.append(F.isnotnull(parent.id) & ~F.col(outcomes.found(parent)))
     return requests.withColumn(outcomes.MALFORMED, any_of(faults))

@@ -88,5 +88,5 @@ def revise(db: Database, operations: Collection[Operation]) -> Revision:
 
 def _unknown_requests(batch: Batch) -> DataFrame:
     is_listed = F.col("operacion").isin([operation.name for operation in OPERATIONS])
-    unknown = batch.db.request_log.filter(batch.is_new(UNKNOWN_OPERATION) & ~is_listed).distinct()
+    unknown = batch.db.request_log.filter(batch.db.progress.is_beyond(UNKNOWN_OPERATION) & ~is_listed).distinct()
     return unknown.withColumn("outcome", F.lit(UNKNOWN_OPERATION))

@@ -7,14 +7,16 @@ the job changed are inside it, and the others stay where they were.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.model import tables
-from liftledger.model.operations import REQUEST_LOG
+from liftledger.model.operations import REQUEST_LOG, Operation
 from liftledger.model.tables import Table
 from liftledger.sources.location import Location
 
@@ -34,6 +36,15 @@ class Progress:
     judged_through: Mapping[str, int] = field(default_factory=dict)
     used_ids: Mapping[str, int] = field(default_factory=dict)
 
+    def is_beyond(self, operation_name: str) -> Column:
+        """Whether a row of the log comes after all that has been judged for an operation."""
+        judged_through = self.judged_through.get(operation_name)
+        return F.lit(True) if judged_through is None else F.col(REQUEST_LOG.id) > judged_through
+
+    def is_new_request(self, operations: Iterable[Operation]) -> Column:
+        """Whether a row of the log asks for one of the operations and is still to be judged."""
+        return reduce(or_, ((F.col("operacion") == each.name) & self.is_beyond(each.name) for each in operations))
+
 
 def _table_property(table: Table) -> property:
     return property(lambda database: database[table], doc=f"The rows of ``{table.name}``.")

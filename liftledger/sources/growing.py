@@ -27,4 +27,4 @@ class GrowingTable:
             known = self.read(rows.schema).select(self.key).distinct()
             rows = lookup(rows, known, self.key, "left_anti").select(rows.columns)
         subfolders = [self.folder_per] if self.folder_per else []
-        (self.location / f"load=x{uuid4().hex}").write_once(rows, subfolders)
+        (self.location / f"load={uuid4()}").write_once(rows, subfolders)

@@ -1,6 +1,7 @@
 """Jobs that watch the request stream without validating it.
 
-Requests must first arrive in log order; within a micro-batch any order will do. Repeated deliveries count once.
+Requests must first arrive in log order; within a micro-batch any order will do. A log number that is not above
+those of earlier micro-batches is a repeated delivery, so recognising repeats takes one number and no timeout.
 """
 
 from datetime import datetime, timedelta

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
-from liftledger.model.tables import RECORDS, SESSIONS, SUGGESTIONS
+from liftledger.model.tables import PRESCRIPTIONS, RECORDS, SESSIONS, SUGGESTIONS
 from liftledger.operators.joins import flag_matches
 from liftledger.plans import chains
 from liftledger.plans.writes.bulk import suggestions_for
+from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry, JournalTable
@@ -21,9 +22,7 @@ _TOTALS = JournalTable(
     key="id_alumno",
 )
 _COUNTED_SESSIONS = JournalTable("counted_sessions", "id_sesion long")
-_GAPS = JournalTable(
-    "gaps", "id_alumno long, gaps array<struct<last_date: date, return_date: date, gap_days: int>>", key="id_alumno"
-)
+_GAPS = JournalTable("gaps", "id_alumno long, gaps array<struct<last_date: date, return_date: date>>", key="id_alumno")
 
 
 class SuggestionRaiser(StreamJob):
@@ -39,7 +38,12 @@ class SuggestionRaiser(StreamJob):
         return stream.drop("id_sesion", "peso_utilizado", "observaciones")
 
     def process(self, arrived: DataFrame) -> Entry:
-        db = self.db.with_rows({SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED))})
+        db = self.db.with_rows(
+            {
+                SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED)),
+                PRESCRIPTIONS: KeyFilter(self.db, arrived).stored_rows(PRESCRIPTIONS, arrived),
+            }
+        )
         return Entry({_RAISED: suggestions_for(arrived, db, self.run_date).select(SUGGESTIONS.columns)})
 
     def result(self) -> DataFrame:
@@ -63,9 +67,13 @@ class TraineeTotals(StreamJob):
         return stream.drop("id_registro", "rir_promedio", "observaciones")
 
     def process(self, arrived: DataFrame) -> Entry:
-        records = arrived.join(chains.prescription_targets(self.db), "id_rutina_ejercicio", "left")
-        per_session = chains.session_totals(records, self.db).withColumnRenamed("fecha", "last_date")
-        per_session = materialize(flag_matches(per_session, self.journal.read(_COUNTED_SESSIONS), "counted"))
+        key_filter = KeyFilter(self.db, arrived)
+        db = self.db.with_rows({table: key_filter.stored_rows(table, arrived) for table in (PRESCRIPTIONS, SESSIONS)})
+        counted = key_filter.narrow(self.journal.read(_COUNTED_SESSIONS), SESSIONS, arrived)
+
+        records = arrived.join(chains.prescription_targets(db), "id_rutina_ejercicio", "left")
+        per_session = chains.session_totals(records, db).withColumnRenamed("fecha", "last_date")
+        per_session = materialize(flag_matches(per_session, counted, "counted"))
         is_new = ~F.col("counted")
 
         earlier = self.result().join(per_session.select("id_alumno").distinct(), "id_alumno", "left_semi")
@@ -84,39 +92,38 @@ class TraineeTotals(StreamJob):
 
 
 class InactivityGaps(StreamJob):
-    """Keeps ``gaps`` current: each trainee's spells of more than ``idle_days`` days between sessions.
+    """Keeps ``gaps`` current: each trainee's spells of more than 30 days without a session.
 
     Spark's state store holds each trainee's distinct training days, which the calendar bounds. Whenever they change,
     the trainee's whole list of gaps is written anew, so a late session withdraws or splits the gap that it falls in.
-    The spell after the last session runs to ``run_date``.
+    The list ends with the spell since the last session, which the result measures up to ``run_date``.
     """
 
     source = SESSIONS
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None = None,
-        run_date: date = RUN_DATE,
-        idle_days: int = IDLE_DAYS,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE):
         super().__init__(spark, data_dir, output_dir)
-        self.run_date, self.idle_days = run_date, idle_days
+        self.run_date = run_date
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("id_alumno").agg(F.sort_array(F.collect_set("fecha")).alias("days"))
 
     def process(self, arrived: DataFrame) -> Entry:
         def spell_after(day: Column, index: Column) -> Column:
-            return_date = F.get("days", index + 1)
-            length = F.datediff(F.coalesce(return_date, F.lit(self.run_date)), day)
-            return F.struct(day.alias("last_date"), return_date.alias("return_date"), length.alias("gap_days"))
+            return F.struct(day.alias("last_date"), F.get("days", index + 1).alias("return_date"))
+
+        def is_open_or_long(spell: Column) -> Column:
+            return spell.return_date.isNull() | (F.datediff(spell.return_date, spell.last_date) > IDLE_DAYS)
 
-        gaps = F.filter(F.transform("days", spell_after), lambda spell: spell.gap_days > self.idle_days)
+        gaps = F.filter(F.transform("days", spell_after), is_open_or_long)
         # Computing the rows updates the state, so it must happen even if a stopped run has written them already.
         return Entry({_GAPS: materialize(arrived.select("id_alumno", gaps.alias("gaps")))})
 
     def result(self) -> DataFrame:
-        return self.journal.read(_GAPS).select("id_alumno", F.inline("gaps"))
+        return (
+            self.journal.read(_GAPS)
+            .select("id_alumno", F.inline("gaps"))
+            .withColumn("gap_days", F.datediff(F.coalesce("return_date", F.lit(self.run_date)), "last_date"))
+            .filter(F.col("gap_days") > IDLE_DAYS)
+        )

@@ -1,7 +1,7 @@
 """Validated writes from a live stream of requests, under the same rules as the batch jobs.
 
-Requests must first arrive in log order; within a micro-batch any order will do. One whose log number is not above
-those judged earlier is a repeated delivery, so recognising repeats takes one number per operation and no timeout.
+Requests must first arrive in log order; within a micro-batch any order will do. A repeated delivery counts once,
+however late it comes. A request whose turn has already passed when it first arrives is rejected as 'out_of_order'.
 """
 
 from dataclasses import asdict
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftledger.model import operations as ops
 from liftledger.model.operations import REQUEST_LOG, Operation
+from liftledger.operators.joins import union_all
 from liftledger.plans.writes.requests import (
     ENVELOPE,
     JUDGED_REQUESTS,
@@ -45,8 +46,10 @@ class RequestStream(StreamJob):
         return stream.filter(F.col("operacion").isin(names)).select(*ENVELOPE, *arguments)
 
     def process(self, arrived: DataFrame) -> Entry:
-        revision = revise(self.current_tables().with_rows({REQUEST_LOG: materialize(arrived)}), self.operations)
+        db = self.current_tables().with_rows({REQUEST_LOG: materialize(arrived)})
+        revision = revise(db, self.operations)
         written = dict(revision.side_outputs)
+        written[REJECTED] = union_all([written[REJECTED], self._out_of_order(db)])
         for table, changes in revision.changes.items():
             written |= {table.name: changes.added, f"{table.name}_updates": changes.patches}
         tables = {JournalTable(name, rows.schema): rows for name, rows in written.items() if rows is not None}
@@ -69,6 +72,13 @@ class RequestStream(StreamJob):
     def rejected(self) -> DataFrame:
         return self.journal.read(JournalTable(REJECTED, JUDGED_REQUESTS))
 
+    def _out_of_order(self, db: Database) -> DataFrame:
+        """The requests of a micro-batch that this stream has gone past without ever seeing them."""
+        is_passed = self.db.progress.is_new_request(self.operations) & ~db.progress.is_new_request(self.operations)
+        passed = db.request_log.filter(is_passed)
+        repeats = self.accepted().unionByName(self.rejected()).join(passed, LOG_NUMBER, "left_semi")
+        return passed.join(repeats, LOG_NUMBER, "left_anti").distinct().withColumn("outcome", F.lit("out_of_order"))
+
     def _revision_so_far(self) -> Revision:
         if not (notes := self.journal.last.notes):
             return Revision({}, progress=self.db.progress)

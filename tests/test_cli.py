@@ -20,6 +20,6 @@ def test_a_report_is_saved_with_its_option_applied(spark, messy_dir, output_dir)
 
 def test_a_stream_catches_up_and_prints_its_result(spark, messy_dir, output_dir, capsys):
     arrivals = f"{messy_dir}/sesion_entrenamiento.*"
-    options = ["--output-dir", output_dir, "--run-date", "2036-07-06", "--idle-days", "3000", "--show", "100"]
+    options = ["--output-dir", output_dir, "--run-date", "2036-07-06", "--show", "200"]
     main(["stream_inactivity_gaps", messy_dir, arrivals, *options])
     assert "|2026-07-06|       NULL|    3653|" in capsys.readouterr().out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from liftledger.operators.components import component_roots
 from liftledger.operators.joins import lookup
+from liftledger.operators.learning import fit_probability
 from liftledger.operators.ordered import as_of, number_rows, number_within, top_rows
 from tests.support.compare import as_tuples
 
@@ -90,6 +91,22 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configu
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    ("examples", "expected"),
+    [
+        ([], [0.5, 0.5]),
+        ([(0.0, 1.0, True), (1.0, 1.0, True)], [0.75, 0.75]),
+        ([(0.0, 1.0, False), (1.0, 1.0, True)], [0, 1]),
+        ([(0.0, 1.0, False), (0.0, 1.0, True)], [0.5, 0.5]),
+    ],
+)
+def test_probabilities_can_be_fitted_to_degenerate_examples(spark, examples, expected):
+    schema = "x double, constant double, label boolean"
+    probability = fit_probability(spark.createDataFrame(examples, schema), ["x", "constant"], "label")
+    cases = spark.createDataFrame([(0.0, 1.0, None), (1.0, 1.0, None)], schema)
+    assert [p for (p,) in as_tuples(cases.select(probability))] == pytest.approx(expected, abs=0.05)
+
+
 def test_components_join_long_chains_and_leave_others_apart(spark):
     source = random.Random(3)
     nodes = source.sample(range(-1000, 1000), 150)
