@@ -86,6 +86,9 @@ class _Source:
         if kind == "smallint":
             applied = [4, 4] if column.name in ("estado", "id_estado_sugerencia") else []
             return self.mostly([1, 1, 1, 2, 3, *applied], [0, 4, 9])
+        if kind == "int" and column.name.endswith("_objetivo") and self.random.random() < 0.6:
+            # Easy targets let many records earn a suggestion.
+            return 1
         if kind == "int" and column.name.startswith("rir"):
             return self.mostly([0, 1, 2, 10], [-1, 11])
         if kind == "int":

@@ -1,6 +1,7 @@
 """A batch of requests gets the verdicts, and leaves the tables, that running them one by one would."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -93,3 +94,50 @@ def test_an_email_is_free_once_given_up_but_cannot_be_swapped(spark, tmp_path):
         ("x", "c@example.test", 1, 1),
         ("x", "A@example.test", 1, 1),
     ]
+
+
+def test_a_suggestion_arises_from_the_weight_and_percentage_of_its_moment(spark, tmp_path):
+    def logged(session):
+        work = {"series": 1, "repeticiones": 1, "peso": 1, "rir": 1}
+        return "insert_registro", {"id_sesion": session, "id_rutina_ejercicio": 1, **work}
+
+    data_dir = write_tables(
+        tmp_path,
+        **dict.fromkeys(["nivel_alumno", "alumno", "rutina", "rutina_ejercicio"], [{}]),
+        sesion_entrenamiento=rows("id_sesion", [1], [2], [3], [4]),
+        sugerencia_progresion=rows("id_sugerencia peso_sugerido", (1, 80), (2, 90)),
+        solicitud=request_log(
+            logged(1),
+            ("resolver_sugerencia", {"id_sugerencia": 1, "estado": 4}),
+            logged(2),
+            ("resolver_sugerencia", {"id_sugerencia": 2, "estado": 3}),
+            ("update_nivel", {"id_nivel_alumno": 1, "porcentaje": 10}),
+            logged(3),
+            ("update_nivel", {"id_nivel_alumno": 1, "porcentaje": 50}),
+            ("update_peso", {"id_rutina_ejercicio": 1, "peso": 20}),
+            logged(4),
+        ),
+    )
+    raised = run_requests(spark, data_dir, [*CYCLE, ops.UPDATE_LEVEL]).applied(ops.RAISE_SUGGESTION)
+    assert as_tuples(raised, "id_solicitud", "new_id", "peso_actual", "peso_sugerido") == [(6, 3, 80, 88)]
+
+
+def test_new_and_stored_routines_compete_for_the_active_place_and_for_names(spark, tmp_path):
+    new_routine = "insert_rutina", {"id_alumno": 1, "nombre": "BASE", "fecha": date(2026, 1, 1)}
+    data_dir = write_tables(
+        tmp_path,
+        alumno=[{}],
+        rutina=[{"nombre": "Base", "fecha_inicio": date(2026, 1, 1)}],
+        solicitud=request_log(
+            new_routine,
+            ("update_rutina", {"id_rutina": 1, "estado": 2}),
+            new_routine,
+            ("update_rutina", {"id_rutina": 1, "nombre": "Old base"}),
+            new_routine,
+            ("update_rutina", {"id_rutina": 1, "estado": 1}),
+            ("update_rutina", {"id_rutina": 1, "nombre": "base "}),
+        ),
+    )
+    rejected = run_requests(spark, data_dir, [ops.INSERT_ROUTINE, ops.UPDATE_ROUTINE]).rejected
+    reasons = {1: "has_active_routine", 3: "constraint", 6: "has_active_routine", 7: "constraint"}
+    assert dict(as_tuples(rejected, "id_solicitud", "outcome")) == reasons
