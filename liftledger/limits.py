@@ -19,6 +19,9 @@ class Limit:
 # A group with no more rows than this is never treated as hot, whatever its share of the table.
 SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 10_000)
 
+# A table is sampled for hot keys before a join to its parent if both are larger than this.
+SALTED_TABLE_BYTES = Limit("spark.liftledger.saltedTableBytes", 8 * 1024**2)
+
 # About how many claims to exclusive values one pass settles one by one, in a single task.
 WALKED_CLAIMS = Limit("spark.liftledger.walkedClaims", 100_000)
 

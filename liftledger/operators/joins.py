@@ -1,24 +1,66 @@
-"""Many-to-one joins whose hot keys Spark can split."""
+"""Many-to-one joins that spread their hot keys over many tasks.
 
-from collections.abc import Iterable
+Keys that are known to be hot are salted. Others are left to adaptive execution, which finds them as the join runs.
+"""
+
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-_JOIN_KEY = "_join_key"
+_JOIN_KEY, _SALT = "_join_key", "_salt"
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
+_HOT_SHARE = 50
+# In a sample smaller than this, a few rows could make up that share by chance.
+_SMALLEST_SAMPLE = 500
+# Salts are hashed to partitions, and several per partition fill them evenly.
+_SALTS_PER_PARTITION = 4
+
+
+class HotKeys(NamedTuple):
+    """The hot ``values`` of a ``column``, and another column that tells the rows with such a value apart."""
+
+    column: str
+    values: Sequence[int]
+    spread_by: str
+
+
+def find_hot_values(rows: DataFrame, column: str, sample_share: float) -> list[int]:
+    """The values that hold a large share of a column, judging by a sample. Missing one only costs time."""
+    counts = rows.select(column).sample(sample_share, seed=0).dropna().rollup(column).count()
+    largest = counts.orderBy(F.desc("count")).limit(_HOT_SHARE).collect()
+    # The rollup's total, whose value is null, is the largest count of all.
+    total = max([_SMALLEST_SAMPLE, *(count for _, count in largest)])
+    return [value for value, count in largest if value is not None and count * _HOT_SHARE > total]
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join, dealing the rows of each hot key out over all tasks and giving each task a copy of that key's facts."""
+    if not hot.values:
+        return rows.join(facts, list(keys), how)
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(F.col(hot.column).isin(*hot.values), salts).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(hot.spread_by), copies))
+    copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: str | Iterable[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``facts``, which has few rows per key.
+def lookup(
+    rows: DataFrame, facts: DataFrame, keys: str | Iterable[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``facts``, which has few rows per key, so that even unforeseen hot keys can be split.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight out of a shuffle and
-    the next step doesn't rely on the join's partitioning. That fails when ``facts`` was aggregated by the key,
-    or when the result is grouped or joined by it again. Joining on a column derived from the key makes the join's
-    partitioning its own, so it can always be split. A small ``facts`` is still broadcast by Spark's size check.
+    Adaptive execution splits a hot key only if both sides come straight out of a shuffle and the next step doesn't
+    rely on the join's partitioning. That fails when ``facts`` was aggregated by the key, or when the result is
+    grouped or joined by it again. Joining on a salt, or on a column derived from the key, makes the join's
+    partitioning its own. A small ``facts`` is still broadcast by Spark's size check.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if hot is not None and hot.values:
+        return salted_join(rows, facts, keys, hot, how)
     if len(keys) == 1 and facts.schema[keys[0]].dataType == LongType():
         # An id's complement can stand in for it, which keeps Spark's fast hash table for single integer keys.
         derived, condition = F.bitwise_not(keys[0]), [_JOIN_KEY]
@@ -29,9 +71,10 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: str | Iterable[str], how: st
     return rows.withColumn(_JOIN_KEY, derived).join(facts, condition, how).drop(_JOIN_KEY)
 
 
-def flag_matches(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, known: DataFrame, flag: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the column ``flag``: whether the row's key is one of the distinct keys that make up ``known``."""
-    return lookup(rows, known.withColumn(flag, F.lit(True)), known.columns).withColumn(flag, F.isnotnull(flag))
+    flagged = lookup(rows, known.withColumn(flag, F.lit(True)), known.columns, hot=hot)
+    return flagged.withColumn(flag, F.isnotnull(flag))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

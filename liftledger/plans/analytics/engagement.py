@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.metrics import percentage
 from liftledger.model.codes import TRAINED_STATES
+from liftledger.model.tables import PRESCRIPTIONS, SUGGESTIONS
 from liftledger.operators.joins import lookup, union_all
 from liftledger.operators.quantiles import histogram_quantiles
 from liftledger.plans import chains
@@ -26,7 +27,7 @@ def routine_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_done"))
     )
     return (
-        db.prescriptions.join(_sessions_per_routine(db.routines, sessions), "id_rutina")
+        chains.with_parents(db, PRESCRIPTIONS, id_rutina=_sessions_per_routine(db.routines, sessions))
         .join(times_done, "id_rutina_ejercicio", "left")
         .select("id_rutina_ejercicio", "id_alumno", "n_due", F.zeroifnull("n_done").alias("n_done"))
         .withColumn("pct_done", percentage(F.col("n_done"), F.col("n_due")))
@@ -62,10 +63,10 @@ def coach_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
         db.history.groupBy("id_sugerencia")
         .agg(F.min("fecha_resolucion").alias("resolved_on"))
         .join(db.suggestions, "id_sugerencia")
-        .select("id_rutina_ejercicio", F.datediff("resolved_on", "fecha_sugerencia").alias("days"))
+        .withColumn("days", F.datediff("resolved_on", "fecha_sugerencia"))
         .filter(F.col("days") >= 0)
-        .join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
     )
+    waits = chains.with_parents(db, SUGGESTIONS, waits, id_rutina_ejercicio=chains.prescriptions_with_trainee(db))
     percents = {"median_days": 50, "p90_days": 90, "max_days": 100}
     return histogram_quantiles(waits, ["id_coach"], "days", percents, count="n_resolved")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import first_true
 from liftledger.functions.metrics import TOTAL_KG, total_kg, volume
+from liftledger.model.tables import RECORDS
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 
@@ -68,8 +69,9 @@ def coach_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = first_true({name: F.grouping(column) == 0 for name, column in grains.items()}, otherwise="total")
     keys = ["id_coach", "id_nivel_alumno", "month_start"]
     sums = [F.sum(name).alias(name) for name in ("n_records", "n_completed", "volume_kg")]
+    records = chains.with_parents(db, RECORDS, id_rutina_ejercicio=chains.prescription_targets(db))
     return (
-        chains.session_totals(db.records.join(chains.prescription_targets(db), "id_rutina_ejercicio"), db)
+        chains.session_totals(records, db)
         .groupBy("id_alumno", F.trunc("fecha", "month").alias("month_start"))
         .agg(*sums)
         .join(db.trainees, "id_alumno")

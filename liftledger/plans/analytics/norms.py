@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.model.tables import RECORDS, SESSIONS
 from liftledger.operators.quantiles import histogram_quantiles
 from liftledger.plans import chains
 from liftledger.sources.database import Database
@@ -38,10 +39,8 @@ def approx_weight_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     Weights take few distinct values, so their histogram is as compact as a quantile sketch and has no error.
     """
     db = Database.open(spark, data_dir)
-    lifted = (
-        db.records.filter(F.col("peso_utilizado") > 0)
-        .join(db.sessions.join(db.trainees, "id_alumno"), "id_sesion")
-        .join(db.prescriptions, "id_rutina_ejercicio")
-    )
+    sessions = chains.with_parents(db, SESSIONS, id_alumno=db.trainees)
+    records = chains.with_parents(db, RECORDS, id_sesion=sessions, id_rutina_ejercicio=db.prescriptions)
+    lifted = records.filter(F.col("peso_utilizado") > 0)
     percents = {"p10_kg": 10, "p50_kg": 50, "p90_kg": 90}
     return histogram_quantiles(lifted, ["id_ejercicio", "id_nivel_alumno"], "peso_utilizado", percents, "n_records")

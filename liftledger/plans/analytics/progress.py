@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.metrics import is_completed
 from liftledger.model.codes import ACTIVE
+from liftledger.model.tables import RECORDS
 from liftledger.operators.joins import lookup
 from liftledger.plans import chains
 from liftledger.sources.database import Database
@@ -65,15 +66,17 @@ def stalled_prescriptions(spark: SparkSession, data_dir: str, min_misses: int =
     """Prescriptions of active routines whose latest ``min_misses`` or more records all fell short of the targets."""
     db = Database.open(spark, data_dir)
     active = chains.prescriptions_with_routine(db).filter(F.col("id_estado_rutina") == ACTIVE)
+    dates = db.sessions.select("id_sesion", "fecha")
     attempts = materialize(
-        db.records.join(active, "id_rutina_ejercicio")
-        .join(db.sessions.select("id_sesion", "fecha"), "id_sesion")
-        .select("id_rutina_ejercicio", "id_alumno", "fecha", "id_registro", is_completed().alias("hit"))
+        chains.with_parents(db, RECORDS, id_rutina_ejercicio=active, id_sesion=dates).select(
+            "id_rutina_ejercicio", "id_alumno", "fecha", "id_registro", is_completed().alias("hit")
+        )
     )
     moment = F.struct("fecha", "id_registro")
     last_hits = attempts.filter("hit").groupBy("id_rutina_ejercicio").agg(F.max(moment).alias("last_hit"))
+    hot = chains.hot_keys(db, RECORDS, "id_rutina_ejercicio")
     return (
-        lookup(attempts.filter(~F.col("hit")), last_hits, "id_rutina_ejercicio")
+        lookup(attempts.filter(~F.col("hit")), last_hits, "id_rutina_ejercicio", hot=hot)
         .filter(F.col("last_hit").isNull() | (moment > F.col("last_hit")))
         .groupBy("id_rutina_ejercicio", "id_alumno")
         .agg(F.count("*").alias("n_misses"), F.min("fecha").alias("since_date"), F.max("fecha").alias("last_date"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.metrics import raised_weight
 from liftledger.model.codes import ACTIVE
-from liftledger.operators.joins import lookup
+from liftledger.model.tables import HISTORY, RECORDS
+from liftledger.operators.joins import lookup, salted_join, union_all
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize
@@ -31,25 +32,29 @@ def load_against_weight_then(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Database.open(spark, data_dir)
     periods = materialize(_weight_periods(db))
     outline = periods.groupBy("id_rutina_ejercicio").agg(
-        F.min_by("weight_before", "valid_from").alias("opening_weight"), F.max("valid_from").alias("last_change")
+        F.min("valid_from").alias("first_change"),
+        F.max("valid_from").alias("last_change"),
+        F.min_by("weight_before", "valid_from").alias("first_weight"),
     )
     prescriptions = chains.prescription_targets(db).join(outline, "id_rutina_ejercicio", "left")
-    # The current period has no end, so later records look for it in the month in which it began.
-    records = lookup(chains.records_with_session(db), prescriptions, "id_rutina_ejercicio", "inner").withColumn(
-        "month", _month_number(F.least("fecha", "last_change"))
+    opening = prescriptions.select(
+        "id_rutina_ejercicio",
+        F.col("first_change").alias("valid_to"),
+        F.coalesce("first_weight", "peso_objetivo").alias("weight_kg"),
     )
-    months = F.sequence(_month_number(F.col("valid_from")), _month_number(F.coalesce("valid_to", "valid_from")))
-    by_month = periods.withColumnRenamed("id_rutina_ejercicio", "changed").withColumn("in_month", F.explode(months))
-    in_period = [
-        F.col("id_rutina_ejercicio") == F.col("changed"),
-        F.col("month") == F.col("in_month"),
-        F.col("fecha") >= F.col("valid_from"),
-        F.col("valid_to").isNull() | (F.col("fecha") < F.col("valid_to")),
-    ]
+    # The first and last period have an open end. They are filed under their other end, where records look for them.
+    start, end, day = F.col("valid_from"), F.col("valid_to"), F.col("fecha")
+    months = F.sequence(_month_number(F.coalesce(start, end)), _month_number(F.coalesce(end, start)))
+    by_month = union_all([opening, periods]).withColumn("month", F.explode(months))
+    day_in_history = F.when(F.isnotnull("last_change"), F.greatest(F.least(day, "last_change"), "first_change"))
+    records = chains.with_parents(db, RECORDS, id_sesion=db.sessions, id_rutina_ejercicio=prescriptions)
+    records = records.withColumn("month", _month_number(day_in_history))
+
+    hot = chains.hot_keys(db, RECORDS, "id_rutina_ejercicio")
     return (
-        records.join(by_month, in_period, "left")
-        .withColumn("weight_then", F.coalesce("weight_kg", "opening_weight", "peso_objetivo"))
-        .select("id_registro", "id_rutina_ejercicio", "fecha", "peso_utilizado", "weight_then")
+        salted_join(records, by_month, ["id_rutina_ejercicio", "month"], hot)
+        .filter((start.isNull() | (day >= start)) & (end.isNull() | (day < end)))
+        .select("id_registro", "id_rutina_ejercicio", day, "peso_utilizado", F.col("weight_kg").alias("weight_then"))
         .withColumn("excess_kg", F.col("peso_utilizado") - F.col("weight_then"))
     )
 
@@ -95,7 +100,7 @@ def _weight_periods(db: Database) -> DataFrame:
     """One row per prescription and day of change, with the weight before that day and from that day on."""
     by_date = Window.partitionBy("id_rutina_ejercicio").orderBy("valid_from")
     return (
-        db.history.join(chains.applied_suggestions(db), "id_sugerencia")
+        chains.with_parents(db, HISTORY, id_sugerencia=chains.applied_suggestions(db))
         .groupBy("id_rutina_ejercicio", F.col("fecha_resolucion").alias("valid_from"))
         .agg(
             F.min_by("peso_anterior", "id_historial").alias("weight_before"),
@@ -107,4 +112,5 @@ def _weight_periods(db: Database) -> DataFrame:
 
 
 def _month_number(day: Column) -> Column:
-    return F.year(day) * 12 + F.month(day)
+    """Consecutive numbers for calendar months, and 0 for no date."""
+    return F.zeroifnull(F.year(day) * 12 + F.month(day))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import all_true, first_true
 from liftledger.model import codes, rules
-from liftledger.model.tables import COACHES, ROUTINES, SUGGESTIONS, TRAINEES, Table
+from liftledger.model.tables import COACHES, HISTORY, PRESCRIPTIONS, RECORDS, ROUTINES, SUGGESTIONS, TRAINEES, Table
 from liftledger.operators.joins import lookup, union_all
 from liftledger.operators.quantiles import histogram_quantiles
 from liftledger.plans import chains
@@ -20,15 +20,15 @@ def audit_record_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     db = Database.open(spark, data_dir)
     owners = chains.prescriptions_with_routine(db).withColumnRenamed("id_alumno", "routine_trainee")
+    sessions = db.sessions.withColumnRenamed("id_alumno", "session_trainee")
     foreign = materialize(
-        chains.records_with_session(db)
-        .withColumnRenamed("id_alumno", "session_trainee")
-        .join(owners, "id_rutina_ejercicio")
+        chains.with_parents(db, RECORDS, id_sesion=sessions, id_rutina_ejercicio=owners)
         .filter(F.col("session_trainee") != F.col("routine_trainee"))
         .select("id_registro", "id_sesion", "id_rutina_ejercicio", "session_trainee", "routine_trainee")
     )
     counts = foreign.groupBy("id_rutina_ejercicio").agg(F.count("*").alias("n_foreign"))
-    return lookup(foreign, counts, "id_rutina_ejercicio").select(*foreign.columns, "n_foreign")
+    hot = chains.hot_keys(db, RECORDS, "id_rutina_ejercicio")
+    return lookup(foreign, counts, "id_rutina_ejercicio", hot=hot).select(*foreign.columns, "n_foreign")
 
 
 def audit_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def audit_history_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "accepted_but_filed_as_rejected": state.isin(*codes.ACCEPTED_STATES) & is_rejection,
         "rejection_changes_weight": is_rejection & (F.col("peso_nuevo") != F.col("peso_anterior")),
     }
-    return db.history.join(db.suggestions, "id_sugerencia").select(
+    return chains.with_parents(db, HISTORY, id_sugerencia=db.suggestions).select(
         "id_historial", "id_sugerencia", F.explode(all_true(problems)).alias("problem")
     )
 
@@ -82,23 +82,23 @@ def audit_stranded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     db = Database.open(spark, data_dir)
 
-    def stranded(table: Table, rows: DataFrame, parent: Table) -> DataFrame:
-        parents = db[parent].select(parent.id, F.col(parent.codes.column).alias("parent_state"))
-        return (
-            rows.filter(rules.is_open(table))
-            .join(parents.filter(F.col("parent_state") != codes.ACTIVE), parent.id)
-            .select(
-                F.lit(table.name).alias("table_name"),
-                F.col(table.id).alias("row_id"),
-                F.lit(parent.name).alias("parent_table"),
-                F.col(parent.id).alias("parent_id"),
-                "parent_state",
-            )
-        )
+    def not_active(parent: Table) -> DataFrame:
+        state = F.col(parent.codes.column)
+        shown = {"parent_table": F.lit(parent.name), "parent_id": F.col(parent.id), "parent_state": state}
+        return db[parent].filter(state != codes.ACTIVE).withColumns(shown).select(parent.id, *shown)
 
-    suggestions = db.suggestions.join(chains.prescription_targets(db), "id_rutina_ejercicio")
-    cases = [(TRAINEES, db.trainees, COACHES), (ROUTINES, db.routines, TRAINEES), (SUGGESTIONS, suggestions, ROUTINES)]
-    return union_all(stranded(*case) for case in cases)
+    shelved_prescriptions = chains.with_parents(db, PRESCRIPTIONS, id_rutina=not_active(ROUTINES))
+    stranded = {
+        TRAINEES: chains.with_parents(db, TRAINEES, id_coach=not_active(COACHES)),
+        ROUTINES: chains.with_parents(db, ROUTINES, id_alumno=not_active(TRAINEES)),
+        SUGGESTIONS: chains.with_parents(db, SUGGESTIONS, id_rutina_ejercicio=shelved_prescriptions),
+    }
+    return union_all(
+        rows.filter(rules.is_open(table))
+        .withColumns({"table_name": F.lit(table.name), "row_id": F.col(table.id)})
+        .select("table_name", "row_id", "parent_table", "parent_id", "parent_state")
+        for table, rows in stranded.items()
+    )
 
 
 def audit_weight_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_records: int = 5) -> DataFrame:

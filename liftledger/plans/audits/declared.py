@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from liftledger.functions.logic import all_true
 from liftledger.model import rules
 from liftledger.model.tables import TABLES, Field, Table
-from liftledger.operators.joins import lookup, union_all
+from liftledger.operators.joins import lookup, salted_join, union_all
+from liftledger.plans.chains import hot_keys
 from liftledger.sources.database import Database
 
 
@@ -85,7 +86,8 @@ def _broken_references(db: Database, table: Table) -> Iterator[tuple[str, DataFr
     """Each referring column of a table, with the rows in which it is broken."""
     rows = db[table]
     for parent in table.parents:
-        yield parent.id, rows.filter(F.col(parent.id).isNotNull()).join(db[parent], parent.id, "left_anti")
+        referring, hot = rows.filter(F.isnotnull(parent.id)), hot_keys(db, table, parent.id)
+        yield parent.id, salted_join(referring, db[parent], [parent.id], hot, "left_anti")
     if table.codes:
         yield table.codes.column, rows.filter(~table.codes.is_listed())
 

@@ -9,9 +9,34 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.metrics import is_completed, total_kg, volume
 from liftledger.functions.text import full_name
+from liftledger.limits import SALTED_TABLE_BYTES
 from liftledger.model.codes import APPLIED, PENDING
+from liftledger.model.tables import PRESCRIPTIONS, RECORDS, ROUTINES, TRAINEES, Table
+from liftledger.operators.joins import HotKeys, find_hot_values, salted_join
 from liftledger.sources.database import Database
 
+_SAMPLED_BYTES = 256 * 1024
+
+
+def hot_keys(db: Database, table: Table, column: str) -> HotKeys:
+    """The ids that a large share of a table's rows refer to in one column, such as a shared warm-up prescription.
+
+    There are none to mind if the table is small, or its parent is, since Spark then broadcasts one side.
+    """
+    size = db.size_in_bytes(table)
+    parent = next(parent for parent in table.parents if parent.id == column)
+    is_large = min(size, db.size_in_bytes(parent)) > SALTED_TABLE_BYTES.value(db.spark)
+    values = find_hot_values(db[table], column, min(1.0, _SAMPLED_BYTES / size)) if is_large else []
+    return HotKeys(column, values, spread_by=table.id)
+
+
+def with_parents(db: Database, table: Table, rows: DataFrame | None = None, **parents: DataFrame) -> DataFrame:
+    """A table, or ``rows`` made from it, inner-joined to each parent on the column named. Hot keys are salted."""
+    rows = db[table] if rows is None else rows
+    for column, parent in parents.items():
+        rows = salted_join(rows, parent, [column], hot_keys(db, table, column))
+    return rows
+
 
 def named_coaches(db: Database) -> DataFrame:
     return db.coaches.select(
@@ -37,6 +62,11 @@ def trainees_with_level(db: Database) -> DataFrame:
     return db.trainees.withColumn("alumno", full_name()).drop("nombre").join(levels, "id_nivel_alumno")
 
 
+def coached_trainees(db: Database) -> DataFrame:
+    """Like ``trainees_with_level``, for those whose coach exists too, with the columns of ``named_coaches``."""
+    return with_parents(db, TRAINEES, trainees_with_level(db), id_coach=named_coaches(db))
+
+
 def prescription_targets(db: Database) -> DataFrame:
     """Prescriptions without the column names that records and suggestions use. The weight is ``peso_objetivo``."""
     return db.prescriptions.withColumnRenamed("peso_sugerido", "peso_objetivo").drop("observaciones")
@@ -44,24 +74,30 @@ def prescription_targets(db: Database) -> DataFrame:
 
 def prescriptions_with_routine(db: Database) -> DataFrame:
     """Prescriptions whose routine exists. ``rutina`` is its name and ``id_alumno`` its owner."""
-    return prescription_targets(db).join(db.routines.withColumnRenamed("nombre", "rutina"), "id_rutina")
+    routines = db.routines.withColumnRenamed("nombre", "rutina")
+    return with_parents(db, PRESCRIPTIONS, prescription_targets(db), id_rutina=routines)
 
 
 def prescriptions_with_trainee(db: Database) -> DataFrame:
     """Prescriptions whose routine and its owner exist, with the owner's ``id_coach`` and ``id_nivel_alumno``."""
     trainees = db.trainees.select("id_alumno", "id_coach", "id_nivel_alumno")
-    owners = db.routines.select("id_rutina", "id_alumno", "id_estado_rutina").join(trainees, "id_alumno")
-    return prescription_targets(db).join(owners, "id_rutina")
+    return prescriptions_of(db, trainees)
+
+
+def prescriptions_of(db: Database, trainees: DataFrame) -> DataFrame:
+    """Like ``prescriptions_with_routine``, for the routines of some trainees and with the trainees' columns."""
+    routines = with_parents(db, ROUTINES, db.routines.withColumnRenamed("nombre", "rutina"), id_alumno=trainees)
+    return with_parents(db, PRESCRIPTIONS, prescription_targets(db), id_rutina=routines)
 
 
 def records_with_session(db: Database) -> DataFrame:
     """Records whose session exists, with its ``fecha`` and ``id_alumno``, the trainee who did the work."""
-    return db.records.join(db.sessions, "id_sesion")
+    return with_parents(db, RECORDS, id_sesion=db.sessions)
 
 
 def logged_work(db: Database) -> DataFrame:
     """Records whose session and prescription both exist, with the columns of all three."""
-    return records_with_session(db).join(prescription_targets(db), "id_rutina_ejercicio")
+    return with_parents(db, RECORDS, id_sesion=db.sessions, id_rutina_ejercicio=prescription_targets(db))
 
 
 def logged_exercises(db: Database) -> DataFrame:

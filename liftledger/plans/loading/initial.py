@@ -11,6 +11,7 @@ from liftledger.model import rules
 from liftledger.model.operations import REQUEST_LOG
 from liftledger.model.tables import GENERATIONS, TABLES, TEXT, Table
 from liftledger.operators.joins import flag_matches, lookup, union_all
+from liftledger.plans.chains import hot_keys
 from liftledger.plans.loading.bootstrap import write_code_tables
 from liftledger.session import concurrently
 from liftledger.sources.database import VERSION_FOLDER, Database
@@ -59,7 +60,7 @@ def _load_table(source: Database, loaded: Database, output: Location, table: Tab
     """Write all rows in one pass, in a folder per outcome. One becomes the table and the rest its quarantine."""
     judged, target = output / f"_judged/{table.name}", output / f"{table.name}.parquet"
     if not target.exists():
-        judged.write_once(_with_outcome(source[table], loaded, table), partition_by=["outcome"])
+        judged.write_once(_with_outcome(source, loaded, table), partition_by=["outcome"])
         if (passed := judged / f"outcome={LOADED}").exists():
             passed.move_to(target)
         else:
@@ -68,10 +69,11 @@ def _load_table(source: Database, loaded: Database, output: Location, table: Tab
         judged.move_to(_quarantine(output, table))
 
 
-def _with_outcome(rows: DataFrame, loaded: Database, table: Table) -> DataFrame:
-    dangling = [rules.has_unlisted_code(table)]
+def _with_outcome(source: Database, loaded: Database, table: Table) -> DataFrame:
+    rows, dangling = source[table], [rules.has_unlisted_code(table)]
     for parent in table.parents:
-        rows = flag_matches(rows, loaded[parent].select(parent.id), f"has_{parent.name}")
+        hot = hot_keys(source, table, parent.id)
+        rows = flag_matches(rows, loaded[parent].select(parent.id), f"has_{parent.name}", hot)
         dangling.append(F.isnotnull(parent.id) & ~F.col(f"has_{parent.name}"))
     rows = rows.withColumn("outcome", first_true({**rules.value_faults(table), "reference": any_of(dangling)}, LOADED))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftledger.defaults import HOLDOUT_START
 from liftledger.model.codes import ACCEPTED_STATES, RESOLVED_STATES
+from liftledger.model.tables import SUGGESTIONS
 from liftledger.operators.joins import lookup
 from liftledger.operators.learning import fit_probability
 from liftledger.plans import chains
@@ -29,7 +30,7 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, split_date:
     state = F.col("id_estado_sugerencia")
     increase = F.least(F.greatest("porcentaje_incremento", F.lit(0)), F.lit(100)).cast("double")
     suggestions = materialize(
-        db.suggestions.join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
+        chains.with_parents(db, SUGGESTIONS, id_rutina_ejercicio=chains.prescriptions_with_trainee(db))
         .join(chains.named_exercises(db), "id_ejercicio", "left")
         .select(
             "id_sugerencia",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.metrics import is_completed, percentage
 from liftledger.model.tables import PERCENT
+from liftledger.model.tables import HISTORY
 from liftledger.operators.joins import lookup
 from liftledger.plans import chains
 from liftledger.sources.database import Database
@@ -58,8 +59,8 @@ def _tried_increases(db: Database) -> DataFrame:
     before, after = F.col("peso_anterior").cast("double"), F.col("peso_nuevo").cast("double")
     step = ["id_rutina_ejercicio", "peso_nuevo"]
     increases = (
-        db.history.filter((before > 0) & (after > before) & (after <= 2 * before))
-        .join(chains.applied_suggestions(db), "id_sugerencia")
+        chains.with_parents(db, HISTORY, id_sugerencia=chains.applied_suggestions(db))
+        .filter((before > 0) & (after > before) & (after <= 2 * before))
         .groupBy(step)
         .agg(F.min("fecha_resolucion").alias("applied_on"), F.min(100 * (after / before - 1)).alias("increase_pct"))
         .join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")

@@ -14,7 +14,7 @@ from liftledger.defaults import RUN_DATE
 from liftledger.functions.metrics import exact_ratio, total_kg
 from liftledger.functions.text import full_name
 from liftledger.model.codes import ACTIVE, COACH_STATES, SESSION_STATES
-from liftledger.model.tables import COACHES, TRAINEES
+from liftledger.model.tables import COACHES, SESSIONS, TRAINEES
 from liftledger.operators.ordered import number_within
 from liftledger.plans import chains
 from liftledger.plans.reports.people import active_trainee_counts
@@ -95,9 +95,11 @@ def _followup(db: Database, run_date: date, never_trained_first: bool = False) -
     last_sessions = db.sessions.groupBy("id_alumno").agg(F.max("fecha").alias("ultima_sesion"))
     pending = (
         chains.still_pending(db)
+        .groupBy("id_rutina_ejercicio")
+        .count()
         .join(chains.prescriptions_with_routine(db), "id_rutina_ejercicio")
         .groupBy("id_alumno")
-        .agg(F.count("*").alias("pending"))
+        .agg(F.sum("count").alias("pending"))
     )
     trainees = (
         trainee_profiles(db)
@@ -132,9 +134,8 @@ def _followup(db: Database, run_date: date, never_trained_first: bool = False) -
 def _session_stats(db: Database) -> DataFrame:
     mean_volume = exact_ratio(F.col("volumen_total_kg"), F.col("total_sesiones"), DecimalType(10, 2))
     return (
-        chains.sessions_with_volume(db)
+        chains.with_parents(db, SESSIONS, chains.sessions_with_volume(db), id_alumno=db.trainees)
         .filter(SESSION_STATES.is_listed())
-        .join(db.trainees, "id_alumno")
         .groupBy("id_coach", "id_estado_sesion")
         .agg(F.count("*").alias("total_sesiones"), total_kg("volume").alias("volumen_total_kg"))
         .join(db.coaches.select("id_coach"), "id_coach")

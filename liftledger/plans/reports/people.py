@@ -42,10 +42,9 @@ def inactive_trainees(
     db = Database.open(spark, data_dir)
     seen_lately = db.sessions.filter(F.col("fecha") >= run_date - timedelta(idle_days)).select("id_alumno").distinct()
     return (
-        chains.trainees_with_level(db)
+        chains.coached_trainees(db)
         .filter(F.col("id_estado_alumno") == ACTIVE)
         .join(seen_lately, "id_alumno", "left_anti")
-        .join(chains.named_coaches(db), "id_coach")
         .orderBy("apellido", "id_alumno")
         .select("id_alumno", "alumno", "nivel", "coach")
     )

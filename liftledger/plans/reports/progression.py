@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from liftledger.functions.metrics import percentage
 from liftledger.functions.text import note_label
 from liftledger.model import codes
+from liftledger.model.tables import HISTORY, ROUTINES, SUGGESTIONS
 from liftledger.operators.ordered import number_within
 from liftledger.plans import chains
 from liftledger.plans.reports.views import pending_in_context
@@ -61,9 +62,9 @@ def suggestion_outcomes_by_level(spark: SparkSession, data_dir: str) -> DataFram
 def progression_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filed resolution with its trainee, exercise and change in weight, newest first."""
     db = Database.open(spark, data_dir)
+    trainees = chains.trainees_with_level(db).select("id_alumno", "alumno", "apellido", "nivel")
     return (
-        _entries_in_context(db)
-        .join(chains.trainees_with_level(db), "id_alumno")
+        _entries(db, chains.prescriptions_of(db, trainees))
         .orderBy(F.desc("fecha_resolucion"), "apellido", "id_historial")
         .select(
             "id_historial",
@@ -80,48 +81,34 @@ def progression_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trainee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainee's own progression history; ``seq`` numbers a trainee's entries from the newest."""
-    return _numbered(_entries_in_context(Database.open(spark, data_dir)))
+    return _numbered_history(Database.open(spark, data_dir))
 
 
 def history_of_trainee(spark: SparkSession, data_dir: str, trainee_id: int) -> DataFrame:
     """One trainee's progression history, newest first; no rows for an unknown id."""
-    entries = _entries_in_context(Database.open(spark, data_dir))
-    return _numbered(entries.filter(F.col("id_alumno") == trainee_id)).orderBy("seq")
-
-
-def _entries_in_context(db: Database) -> DataFrame:
-    """History entries with a listed action whose suggestion, prescription, routine and exercise exist."""
+    db = Database.open(spark, data_dir)
+    own_routines = db.routines.filter(F.col("id_alumno") == trainee_id)
+    return _numbered_history(db.with_rows({ROUTINES: own_routines})).orderBy("seq")
+
+
+def _entries(db: Database, prescriptions: DataFrame) -> DataFrame:
+    """History entries with a listed action, joined through their suggestion to a prescription and its exercise."""
+    suggestions = chains.with_parents(db, SUGGESTIONS, id_rutina_ejercicio=prescriptions)
+    shown = {
+        "accion": codes.HISTORY_ACTIONS.label(),
+        "diferencia_kg": F.col("peso_nuevo") - F.col("peso_anterior"),
+        "observaciones": note_label(),
+    }
     return (
-        db.history.filter(codes.HISTORY_ACTIONS.is_listed())
-        .join(db.suggestions, "id_sugerencia")
-        .join(chains.prescriptions_with_routine(db), "id_rutina_ejercicio")
+        chains.with_parents(db, HISTORY, id_sugerencia=suggestions)
+        .filter(codes.HISTORY_ACTIONS.is_listed())
         .join(chains.named_exercises(db), "id_ejercicio")
-        .select(
-            "id_historial",
-            "id_alumno",
-            "fecha_resolucion",
-            codes.HISTORY_ACTIONS.label().alias("accion"),
-            "ejercicio",
-            "grupo_muscular",
-            "rutina",
-            "peso_anterior",
-            "peso_nuevo",
-            (F.col("peso_nuevo") - F.col("peso_anterior")).alias("diferencia_kg"),
-            note_label().alias("observaciones"),
-        )
+        .withColumns(shown)
     )
 
 
-def _numbered(entries: DataFrame) -> DataFrame:
-    newest_first = [F.desc("fecha_resolucion"), F.desc("id_historial")]
-    return number_within(entries, ["id_alumno"], newest_first, "seq").select(
-        "id_historial",
-        "id_alumno",
-        "seq",
-        "fecha_resolucion",
-        "accion",
-        "ejercicio",
-        "grupo_muscular",
-        "rutina",
-        *_CHANGE_COLUMNS,
-    )
+def _numbered_history(db: Database) -> DataFrame:
+    details = ["fecha_resolucion", "accion", "ejercicio", "grupo_muscular", "rutina", *_CHANGE_COLUMNS]
+    entries = _entries(db, chains.prescriptions_with_routine(db)).select("id_historial", "id_alumno", *details)
+    numbered = number_within(entries, ["id_alumno"], [F.desc("fecha_resolucion"), F.desc("id_historial")], "seq")
+    return numbered.select("id_historial", "id_alumno", "seq", *details)

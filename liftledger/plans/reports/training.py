@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from liftledger.functions.metrics import percentage
 from liftledger.functions.text import full_name, key_text, note_label
 from liftledger.model.codes import SESSION_STATES
+from liftledger.model.tables import RECORDS, SESSIONS
 from liftledger.operators.ordered import number_rows, number_within
 from liftledger.plans import chains
 from liftledger.plans.reports.views import register_session_volume
@@ -18,9 +19,8 @@ def session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load lifted in every session, newest first. A session without records has 0."""
     db = Database.open(spark, data_dir)
     return (
-        chains.sessions_with_volume(db)
+        chains.with_parents(db, SESSIONS, chains.sessions_with_volume(db), id_alumno=db.trainees)
         .filter(SESSION_STATES.is_listed())
-        .join(db.trainees, "id_alumno")
         .select(
             "id_sesion",
             "fecha",
@@ -43,8 +43,9 @@ def completion_by_trainee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainee's share of records that reached the prescribed sets and repetitions, best first."""
     db = Database.open(spark, data_dir)
     trainees = db.trainees.select("id_alumno", full_name().alias("alumno"))
+    records = chains.with_parents(db, RECORDS, id_rutina_ejercicio=chains.prescriptions_with_routine(db))
     counts = (
-        chains.session_totals(db.records.join(chains.prescriptions_with_routine(db), "id_rutina_ejercicio"), db)
+        chains.session_totals(records, db)
         .groupBy("id_alumno")
         .agg(F.sum("n_records").alias("total_registros"), F.sum("n_completed").alias("registros_completados"))
     )

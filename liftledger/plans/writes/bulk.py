@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftledger.defaults import RUN_DATE
 from liftledger.functions.metrics import earns_increase, raised_weight
 from liftledger.model.codes import APPLIED, APPROVED, PENDING
-from liftledger.model.tables import CODE, PRESCRIPTIONS, SUGGESTIONS
+from liftledger.model.tables import CODE, PRESCRIPTIONS, RECORDS, SUGGESTIONS
 from liftledger.operators.joins import lookup
 from liftledger.operators.ordered import number_rows
 from liftledger.plans import chains
@@ -48,8 +48,9 @@ def suggestions_for(records: DataFrame, db: Database, run_date: date) -> DataFra
         .filter(F.col("peso_sugerido").isNotNull())
     )
     terms = ["peso_actual", "peso_sugerido", "porcentaje_incremento"]
+    hot = chains.hot_keys(db.with_rows({RECORDS: records}), RECORDS, "id_rutina_ejercicio")
     earned = (
-        lookup(records, proposals, "id_rutina_ejercicio", "inner")
+        lookup(records, proposals, "id_rutina_ejercicio", "inner", hot)
         .filter(earns_increase())
         .groupBy("id_rutina_ejercicio", *terms)
         .agg(F.max("id_registro").alias("id_registro"))

@@ -58,8 +58,9 @@ class Database:
     paths: Mapping[str, list[str]]
     progress: Progress = Progress()
     substitutes: Mapping[Table, DataFrame] = field(default_factory=dict)
-    # Listing a large table's files is slow, so each set of paths is opened only once.
+    # Listing a large table's files is slow, so each set of paths is opened and measured only once.
     _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, repr=False)
+    _sizes: dict[tuple[str, ...], int] = field(default_factory=dict, repr=False)
 
     goals = _table_property(tables.GOALS)
     levels = _table_property(tables.LEVELS)
@@ -110,7 +111,10 @@ class Database:
         return max((value for value in known if value is not None), default=0)
 
     def size_in_bytes(self, table: Table) -> int:
-        return sum(Location(self.spark, path).size_in_bytes() for path in self.paths[table.name])
+        paths = tuple(self.paths[table.name])
+        if paths not in self._sizes:
+            self._sizes[paths] = sum(Location(self.spark, path).size_in_bytes() for path in paths)
+        return self._sizes[paths]
 
     def write_manifest(self, version_folder: Location) -> None:
         """Describe this version's files and progress, for ``open`` to find."""

@@ -20,7 +20,6 @@ class KeyFilter:
 
     def __init__(self, db: Database, batch: DataFrame):
         self._db = db
-        self._table_bytes = cache(db.size_in_bytes)
         self._batch_rows = cache(batch.count)
 
     def stored_rows(self, table: Table, wanted: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
@@ -30,7 +29,7 @@ class KeyFilter:
     def narrow(self, rows: DataFrame, table: Table, wanted: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
         """Like ``stored_rows``, for other ``rows`` that grow with the table."""
         spark = self._db.spark
-        is_large = self._table_bytes(table) > FILTERED_TABLE_BYTES.value(spark)
+        is_large = self._db.size_in_bytes(table) > FILTERED_TABLE_BYTES.value(spark)
         if not is_large or self._batch_rows() > BROADCAST_BATCH_ROWS.value(spark):
             return rows
         key_hash = F.xxhash64(*(key or [table.id]))

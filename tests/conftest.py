@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from liftledger import limits
 from liftledger.session import start_session
 from tests.support.datasets import write_tables
+from tests.support.large import AS_IF_LARGE
 from tests.support.messy import messy_tables
 
 
@@ -46,15 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths that large and skewed ones would."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            limits.SMALL_GROUP_ROWS.key: "0",
-            limits.FILTERED_TABLE_BYTES.key: "0",
-            limits.REWRITTEN_TABLE_BYTES.key: "0",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

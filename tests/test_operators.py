@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger.operators.components import component_roots
-from liftledger.operators.joins import lookup
+from liftledger.operators.joins import HotKeys, find_hot_values, lookup, salted_join
 from liftledger.operators.learning import fit_probability
 from liftledger.operators.ordered import as_of, number_rows, number_within, top_rows
 from tests.support.compare import as_tuples
@@ -74,6 +74,28 @@ def test_top_rows_numbers_the_best_and_allows_for_fewer(spark, as_if_large):
     assert as_tuples(top_rows(rows.filter("id < 2"), ["id"], 3, "place")) == [(0, 1), (1, 2)]
 
 
+def test_hot_values_are_found_in_a_sample(spark):
+    rows = spark.range(100_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key")
+    assert find_hot_values(rows, "key", sample_share=0.1) == [-1, -2]
+    assert find_hot_values(rows.filter("key BETWEEN 0 AND 20"), "key", sample_share=1.0) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed_rows, how):
+    rows = frame_of(spark, skewed_rows)
+    facts = spark.createDataFrame([(3, "a"), (3, "b"), (4, "c")], "key int, fact string")
+    salted = salted_join(rows, facts, ["key"], HotKeys("key", [3, 5], spread_by="id"), how)
+    assert Counter(as_tuples(salted)) == Counter(as_tuples(rows.join(facts, "key", how)))
+
+
+def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, facts = spark.range(4000).withColumn("key", F.least("id", F.lit(9))), spark.range(10).toDF("key")
+    joined = salted_join(rows, facts, ["key"], HotKeys("key", [9], spread_by="id"))
+    rows_per_task = Counter(as_tuples(joined.select(F.spark_partition_id())))
+    assert max(rows_per_task.values()) < rows_per_task.total() / 3
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configure, key_type):
     configure(

@@ -6,14 +6,20 @@ from liftledger.catalog import BATCH_JOBS
 from liftledger.reference_sql import reference_sql
 from tests.support.ahead import running_ahead
 from tests.support.compare import assert_matches_sql
+from tests.support.large import AS_IF_LARGE
 
 STATEMENTS = reference_sql()
 
 
 @pytest.fixture(scope="module")
-def assert_job_matches(spark, data_dir):
+def assert_job_matches(spark, data_dir, messy_dir):
+    # The messy tables have a hot value in every key, so they are run as if they were large.
+    session = spark.newSession()
+    for key, value in (AS_IF_LARGE if data_dir == messy_dir else {}).items():
+        session.conf.set(key, value)
+
     def compare(name):
-        assert_matches_sql(BATCH_JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+        assert_matches_sql(BATCH_JOBS[name](session, data_dir), STATEMENTS[name], data_dir)
 
     with running_ahead(compare, list(STATEMENTS)) as outcome_of:
         yield outcome_of
