@@ -4,6 +4,7 @@ Most words of a text are a single token. Which vocabulary strings are is proved
 A pre-token among these counts as one straight away, and only the others go through the merges.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
@@ -42,7 +42,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 class TokenCounter:
     tokenizer: Tokenizer
     whole: frozenset[str]
-    added: regex.Pattern
+    added: re.Pattern
 
     @staticmethod
     def of(tokenizer: Tokenizer) -> "TokenCounter":
@@ -52,7 +52,7 @@ class TokenCounter:
         if any(token.normalized or token.single_word or token.lstrip or token.rstrip for token in added):
             raise ValueError("added tokens must be matched literally")
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         return TokenCounter(tokenizer, whole_tokens(tokenizer), pattern)
 
     def count(self, text: str) -> int:
