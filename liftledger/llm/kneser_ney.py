@@ -12,10 +12,10 @@ import pandas as pd
 import pyarrow as pa
 
 _DISCOUNT = 0.75
-# An expression is taken to have been seen this many more times, divided as expected.
-_SHARED_COUNT = 4.0
+# Added to both the seen and the expected count in each class, so that a few sightings prove little.
+_SHARED_COUNT = 0.5
 # Log-odds within this distance of the expected ones are put down to topic, language and chance.
-_TOLERANCE = 1.5
+_TOLERANCE = 2.5
 
 
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -70,7 +70,8 @@ def estimate(words: pa.Table, bigrams: pa.Table, n_bigrams: int, n_words: int) -
 
 def _evident_share(marked: np.ndarray, counts: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
     """The share of class 1, moved from the ``expected`` one by as much of the evidence as exceeds the tolerance."""
-    for_class = np.log1p(marked / (_SHARED_COUNT * expected))
-    evidence = for_class - np.log1p((counts - marked) / (_SHARED_COUNT * (1 - expected)))
+    surplus = (marked + _SHARED_COUNT) / (counts * expected + _SHARED_COUNT)
+    other_surplus = (counts - marked + _SHARED_COUNT) / (counts * (1 - expected) + _SHARED_COUNT)
+    evidence = np.log(surplus / other_surplus)
     odds = expected / (1 - expected) * np.exp(evidence - evidence.clip(-_TOLERANCE, _TOLERANCE))
     return odds / (1 + odds)

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The fit ends when no pattern could take up this many pieces, which rounding would lose anyway.
-_NEGLIGIBLE_GAIN = 0.25
+# The fit ends when no pattern would fill as much as this many more sequences.
+_NEGLIGIBLE_GAIN = 1.0
 
 
 class Pattern(NamedTuple):
@@ -48,7 +48,10 @@ def exact_patterns(histogram: np.ndarray) -> np.ndarray:
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """The non-negative repeats with the least squared misfit, by the active-set method of Lawson and Hanson."""
+    """The non-negative repeats with the least squared misfit, by the active-set method of Lawson and Hanson.
+
+    Misfit is measured in tokens, not in pieces, since short pieces that are left over are easy to place.
+    """
     active, weights = _ActiveSet(patterns, histogram), np.zeros(0)
     columns = np.ascontiguousarray(patterns.T)
     for _ in range(10 * len(histogram) if len(patterns) else 0):
@@ -71,17 +74,18 @@ class _ActiveSet:
     """Linearly independent patterns, with the inverse of their Gram matrix kept up to date as they come and go."""
 
     def __init__(self, patterns: np.ndarray, histogram: np.ndarray):
-        self._patterns, self._target = patterns, np.append(0.0, histogram[1:])
+        self._patterns, self._importance = patterns, np.linspace(0, 1, len(histogram)) ** 2
+        self._target = histogram * self._importance
         self.members: list[int] = []
         self._inverse = np.zeros((0, 0))
 
     def add(self, index: int) -> bool:
         """Add a pattern, unless it is a combination of the members."""
         uses = self._uses([index], np.ones(1))
-        overlaps = uses[self._patterns[self.members]].sum(axis=1)
+        overlaps = (uses * self._importance)[self._patterns[self.members]].sum(axis=1)
         touched = np.flatnonzero(overlaps)
         direction = overlaps[touched] @ self._inverse[touched]
-        novelty = uses @ uses - overlaps @ direction
+        novelty = uses**2 @ self._importance - overlaps @ direction
         if novelty < 1e-9:
             return False
         direction = np.append(direction, -1.0)
@@ -101,12 +105,11 @@ class _ActiveSet:
         return self._inverse @ self._target[self._patterns[self.members]].sum(axis=1)
 
     def misfit(self, weights: np.ndarray) -> np.ndarray:
-        return self._target - self._uses(self.members, weights)
+        return self._target - self._uses(self.members, weights) * self._importance
 
     def _uses(self, indices: list[int], weights: np.ndarray) -> np.ndarray:
         """How many pieces of each length the patterns take."""
-        uses = np.bincount(self._patterns[indices].ravel(), np.repeat(weights, 3), len(self._target))
-        return np.append(0.0, uses[1:])
+        return np.bincount(self._patterns[indices].ravel(), np.repeat(weights, 3), len(self._target))
 
 
 def best_fit(histogram: np.ndarray, capacity: int) -> list[Pattern]:

@@ -3,6 +3,8 @@
 See Lafferty, McCallum and Pereira (ICML 2001). A line's score for being good is linear in its own and its neighbours'
 features, and adjacent lines gain a learned bonus for agreeing. The forward-backward algorithm gives each line's
 probability of being good, and a document's quality is their mean, weighted by length.
+
+Only documents have labels, so the lines' labels stay hidden and the field is fitted to make that mean right.
 """
 
 from collections.abc import Sequence
@@ -17,13 +19,13 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.batches import as_lists, bounds, hash_strings, map_texts, ranges, run_starts
 from liftledger.llm.corpus import balanced_sample, binary_labels
-from liftledger.llm.line_features import N_FEATURES, describe_lines, with_neighbours
+from liftledger.llm.line_features import N_FEATURES, Lines, describe_lines, with_neighbours
 from liftledger.llm.training import descend
 from liftledger.sources.scratch import scratch_scope
 
-# Training lines all share their document's label. Unbounded, the bonus would grow until no label could ever change.
+# Unbounded, the bonus would grow until the label could never change within a document.
 _GREATEST_BONUS = 4.0
-_WEIGHT_DECAY, _BATCH_DOCUMENTS = 1e-3, 64
+_WEIGHT_DECAY, _BATCH_DOCUMENTS = 1e-4, 64
 
 
 @dataclass(frozen=True)
@@ -42,34 +44,43 @@ class LineField:
 
     def _score(self, texts: pa.Array) -> list:
         features, owners, lengths = describe_lines(texts)
-        good, _ = self.marginals(with_neighbours(features, owners), owners)
-        scores = np.bincount(owners, good * lengths, len(texts)) / np.bincount(owners, lengths, len(texts)).clip(1)
+        good, _ = self.marginals(with_neighbours(features, owners) @ self.weights, owners)
+        scores = np.bincount(owners, good * _shares(lengths, owners), len(texts)).clip(0, 1)
         return [scores, as_lists(good.astype(np.float32), np.bincount(owners, minlength=len(texts)))]
 
     @property
     def bonus(self) -> float:
         return _GREATEST_BONUS * float(np.tanh(self.cohesion[0]))
 
-    def marginals(self, inputs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's probability of being good, and that of agreeing with the line before, for those that have one."""
-        odds, tie, first = np.exp((inputs @ self.weights).clip(-50, 50)), np.exp(self.bonus), run_starts(owners)
+    def marginals(self, line_scores: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's probability of being good, and of agreeing with the line before, for those that have one."""
+        odds, tie, first = np.exp(line_scores.clip(-50, 50)), np.exp(self.bonus), run_starts(owners)
         forward = _filtered_odds(odds, tie, first)
         backward = _filtered_odds(odds[::-1], tie, run_starts(owners[::-1]))[::-1]
         both = forward * backward / odds
         agreeing = tie * (1 + forward[:-1] * backward[1:])
         return both / (1 + both), (agreeing / (agreeing + forward[:-1] + backward[1:]))[~first[1:]]
 
-    def gradients(self, inputs: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the negative log-likelihood of the lines' labels: expected minus observed features."""
-        good, agreeing = self.marginals(inputs, owners)
-        surplus = agreeing.sum() - (~run_starts(labels) & ~run_starts(owners)).sum()
-        return [(good - labels) @ inputs, surplus * _GREATEST_BONUS / np.cosh(self.cohesion) ** 2]
+    def gradients(self, lines: Lines, labels: np.ndarray) -> list[np.ndarray]:
+        """Of the mean cross-entropy between the documents' qualities and labels.
+
+        They are how the expected features change when the line scores are nudged along the loss's own gradient
+        (Domke, "Learning Graphical Model Parameters with Approximate Marginal Inference", 2013).
+        """
+        inputs, shares = with_neighbours(lines.features, lines.owners), _shares(lines.lengths, lines.owners)
+        line_scores = inputs @ self.weights
+        quality = np.bincount(lines.owners, self.marginals(line_scores, lines.owners)[0] * shares)
+        pull = ((quality - labels) / (quality * (1 - quality) + 1e-9))[lines.owners] * shares / len(labels)
+        nudge = 1e-2 / (np.abs(pull).max() + 1e-12)
+        more, less = (self.marginals(line_scores + sign * nudge * pull, lines.owners) for sign in (1, -1))
+        good, agreeing = ((up - down) / (2 * nudge) for up, down in zip(more, less, strict=True))
+        return [good @ inputs, agreeing.sum() * _GREATEST_BONUS / np.cosh(self.cohesion) ** 2]
 
 
 def train_line_field(
     docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_lines: int = 32, steps: int = 400, seed: int = 0
 ) -> LineField:
-    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good), which stand for all lines of their documents.
+    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good).
 
     At most ``max_examples`` documents are used, about equally many of each label, and of each a random run of at most
     ``max_lines`` lines. Null labels and blank texts teach nothing. Without examples, every line scores one half.
@@ -78,33 +89,36 @@ def train_line_field(
         chosen = balanced_sample(binary_labels(labels), max_examples)
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         work = partial(_excerpt_features, max_lines=max_lines)
-        described = map_texts(examples, work, "features array<float>", ["doc_id", "label"])
-        table = described.filter(F.size("features") > 0).orderBy("doc_id", "features").limit(max_examples).toArrow()
+        described = map_texts(examples, work, "features array<float>, lengths array<int>", ["doc_id", "label"])
+        table = described.filter(F.size("lengths") > 0).orderBy("doc_id", "lengths").limit(max_examples).toArrow()
 
     field = LineField(np.zeros(1 + 3 * N_FEATURES), np.zeros(1))
     if not len(table):
         return field
-    counts = pc.list_value_length(table["features"]).to_numpy() // N_FEATURES
-    owners, starts = np.repeat(np.arange(len(table)), counts), bounds(counts)
-    inputs = with_neighbours(pc.list_flatten(table["features"]).to_numpy().reshape(-1, N_FEATURES), owners)
-    line_labels, random = table["label"].to_numpy()[owners], np.random.default_rng(seed)
+    features, lengths = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "lengths"))
+    counts, wanted = pc.list_value_length(table["lengths"]).to_numpy(), table["label"].to_numpy()
+    features, starts, random = features.reshape(-1, N_FEATURES), bounds(counts), np.random.default_rng(seed)
 
     def gradients() -> list[np.ndarray]:
         batch = random.integers(len(table), size=_BATCH_DOCUMENTS)
         lines, chains = ranges(starts[batch], counts[batch]), np.repeat(np.arange(len(batch)), counts[batch])
-        by_weight, by_cohesion = field.gradients(inputs[lines], chains, line_labels[lines])
-        return [by_weight / len(batch) + _WEIGHT_DECAY * field.weights, by_cohesion / len(batch)]
+        by_weight, by_cohesion = field.gradients(Lines(features[lines], chains, lengths[lines]), wanted[batch])
+        return [by_weight + _WEIGHT_DECAY * field.weights, by_cohesion]
 
     descend([field.weights, field.cohesion], gradients, steps, rate=0.1)
     return field
 
 
 def _excerpt_features(texts: pa.Array, max_lines: int) -> list:
-    features, owners, _ = describe_lines(texts)
+    features, owners, lengths = describe_lines(texts)
     counts = np.bincount(owners, minlength=len(texts))
     taken = np.minimum(counts, max_lines)
     lines = ranges(bounds(counts)[:-1] + hash_strings(texts).view(np.int64) % (counts - taken + 1), taken)
-    return [as_lists(features[lines].astype(np.float32).ravel(), taken * N_FEATURES)]
+    return [as_lists(features[lines].astype(np.float32).ravel(), taken * N_FEATURES), as_lists(lengths[lines], taken)]
+
+
+def _shares(lengths: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return lengths / np.bincount(owners, lengths)[owners]
 
 
 def _filtered_odds(odds: np.ndarray, tie: float, first: np.ndarray) -> np.ndarray:
