@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from liftledger.llm.corpus import DOCUMENT_COLUMNS, identified, read_documents, tokenizer_file
+from liftledger.llm.corpus import DOCUMENT_COLUMNS, identified, join_by_id, read_documents, tokenizer_file
 from liftledger.llm.exact_dedup import exact_duplicates
 from liftledger.llm.jaccard_join import jaccard_join
 from liftledger.llm.language_id import train_language_model
@@ -34,14 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest of the texts that differ only in white space, and of those the smallest id."""
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
-    return docs.join(exact_duplicates(docs).filter(~F.col("kept")), "doc_id", "left_anti")
+    return join_by_id(docs, exact_duplicates(docs).filter(~F.col("kept")), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar documents. Texts without a word resemble nothing, and stay."""
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
     components = jaccard_join(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    return docs.join(components.filter(F.col("doc_id") != F.col("component_id")), "doc_id", "left_anti")
+    return join_by_id(docs, components.filter(F.col("doc_id") != F.col("component_id")), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

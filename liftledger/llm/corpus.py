@@ -52,10 +52,13 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
 
 
-def with_texts(labels: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to the labels. As long as they are few enough to broadcast, no text is shuffled."""
-    few = labels.count() <= BROADCAST_BATCH_ROWS.value(docs.sparkSession)
-    return docs.select("doc_id", "text").join(F.broadcast(labels) if few else labels, "doc_id")
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows to a stored table of a few numbers per ``doc_id``.
+
+    Up to a checked number of rows that table is broadcast, which saves shuffling the wide ones.
+    """
+    few = facts.count() <= BROADCAST_BATCH_ROWS.value(docs.sparkSession)
+    return docs.join(F.broadcast(facts) if few else facts, "doc_id", how)
 
 
 def balanced_sample(labels: DataFrame, max_rows: int) -> DataFrame:

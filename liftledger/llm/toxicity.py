@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import as_lists, hash_strings, map_texts, run_starts, split_words
-from liftledger.llm.corpus import binary_labels, most_frequent, with_texts
+from liftledger.llm.corpus import binary_labels, join_by_id, most_frequent
 from liftledger.llm.kneser_ney import ClassModels, bigram_keys, estimate
 from liftledger.llm.workspace import store
 from liftledger.sources.scratch import scratch_scope
@@ -58,7 +58,7 @@ def train_toxicity_model(
     Null labels and blank texts teach nothing, and a repeated row counts twice. Without examples, texts score one half.
     """
     with scratch_scope(docs.sparkSession):
-        examples = with_texts(store(binary_labels(labels)), docs)
+        examples = join_by_id(docs.select("doc_id", "text"), store(binary_labels(labels)))
         listed = map_texts(examples, _listed_bigrams, "keys array<long>", ["label"])
         grouped = listed.select("label", F.explode("keys").alias("key")).groupBy("key")
         bigrams = store(grouped.agg(F.count("*").alias("count"), F.sum("label").alias("marked")))
