@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of word shingles by prefix trees.
 
-1. A document with too many shingles that no other has can link to nothing, and is set aside.
+1. Equal sets go on as one. A set with too many shingles that no other has can link to nothing, and is set aside.
 2. The other sets are put into one global order, rarest shingle first. Shingles that only one set has are merely
-   counted. Sets that then look alike, such as copies or one template with different numbers, go on as one.
+   counted. Sets that then look alike, such as one template with different numbers, again go on as one.
 3. Two similar sets share a shingle among their first few. Each such shingle belongs to a bucket, and a set goes to
    the buckets of its first few. A pair counts only in the bucket of its first common shingle.
 4. A task stores a bucket's sets in a prefix tree and searches it (``set_trie``). A large bucket is cut into blocks,
@@ -16,11 +16,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import as_lists, bounds, hash_strings, map_texts, ranges, run_starts, split_words
-from liftledger.llm.corpus import identified
+from liftledger.llm.corpus import identified, join_by_id
 from liftledger.llm.set_trie import OrderedSets, is_similar, similar_sets
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.components import component_roots
@@ -44,31 +45,22 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, blo
         raise ValueError("percent must be from 1 to 100, and a shingle needs at least one word")
     docs = identified(docs.select("doc_id", "text"))
     with workspace(docs.sparkSession) as keep:
-        sizes = _screened(docs, shingle_words, percent)
-        members = _ordered_sets(docs.join(sizes.filter("may_link"), "doc_id", "left_semi"), shingle_words, percent)
-        classes = store(members.groupBy("look").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
-        sets = members.withColumnRenamed("doc_id", "set_id").join(classes, "set_id")
-        found = _search(store(sets.select("set_id", "copies", "size", "path")), percent, block_sets)
-
-        links = found.groupBy("set_id").agg(F.sum("links").alias("outside"))
-        roots = component_roots(found.select("set_id", "tree_id")).withColumnRenamed("node", "set_id")
-        outcomes = classes.join(links, "set_id", "left").join(roots, "set_id", "left")
-        inside = F.when(is_similar(F.col("shared"), 2 * F.col("size"), percent), F.col("copies") - 1).otherwise(0)
-        linked = lookup(members, outcomes, "look", "inner").select(
-            "doc_id", F.coalesce("root", "set_id").alias("root"), (inside + F.zeroifnull("outside")).alias("n_links")
-        )
+        screened = _screened(docs, shingle_words, percent)
+        candidates = screened.filter(F.col("may_link") & (F.col("doc_id") == F.col("original")))
+        members = _ordered_sets(join_by_id(docs, candidates.select("doc_id", "copies")), shingle_words, percent)
+        linked = _linked(members, percent, block_sets).withColumnRenamed("doc_id", "original")
         return keep(
-            sizes.join(linked.filter(F.col("n_links") > 0), "doc_id", "left").select(
+            lookup(screened, linked, "original").select(
                 "doc_id",
-                "n_shingles",
-                F.coalesce("root", "doc_id").alias("component_id"),
-                F.zeroifnull("n_links").alias("n_links"),
+                F.col("size").alias("n_shingles"),
+                F.coalesce("root", "original").alias("component_id"),
+                F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
             )
         )
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int, listed_percent: int) -> list:
-    """Each text's number of distinct shingles, and those whose hashes fall into a share of all hashes."""
+    """Each text's number of distinct shingles, their digest, and those that fall into a share of all hashes."""
     words = split_words(pc.ascii_lower(texts))
     n_words = np.bincount(words.owners, minlength=len(texts))
     # Zeros after each text fill up the one shingle of a short text.
@@ -86,41 +78,70 @@ def _shingle_sets(texts: pa.Array, shingle_words: int, listed_percent: int) -> l
     distinct = run_starts(shingles) | run_starts(owners)
     listed = distinct & (shingles < 2**57 * listed_percent // 100)
     sizes, listed_sizes = (np.bincount(owners[chosen], minlength=len(texts)) for chosen in (distinct, listed))
-    return [sizes, as_lists(shingles[listed].view(np.int64), listed_sizes)]
+    digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles[distinct], np.cumsum(sizes)[:-1])]
+    return [sizes, digests, as_lists(shingles[listed].view(np.int64), listed_sizes)]
 
 
 def _shingled(docs: DataFrame, shingle_words: int, listed_percent: int = 100) -> DataFrame:
     work = partial(_shingle_sets, shingle_words=shingle_words, listed_percent=listed_percent)
-    return store(map_texts(docs, work, "size long, shingles array<long>"))
+    others = [column for column in docs.columns if column != "text"]
+    return store(map_texts(docs, work, "size long, digest binary, shingles array<long>", others))
 
 
 def _screened(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each document's ``n_shingles``, and ``may_link``, which is false only if it provably cannot.
+    """Per document the ``size`` of its set, the ``copies`` of that set, the ``original`` of them, and ``may_link``.
 
-    The proof is more than ``100 - percent`` of its shingles being its own. To find that many in an ordinary text, it
-    is enough to count the shingles in twice that share of the hash range.
+    A set can link to no different one if more than ``100 - percent`` of its shingles are its own. To find that many in
+    an ordinary text, it is enough to count the shingles in twice that share of the hash range.
     """
     with workspace(docs.sparkSession) as keep:
         sets = _shingled(docs, shingle_words, min(100, 2 * (100 - percent) + 1))
-        holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        single = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")).filter(F.col("count") == 1)
-        own = single.groupBy("doc_id").agg(F.count("*").alias("own"))
+        same_set = sets.filter(F.col("size") > 0).groupBy("digest")
+        originals = store(same_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        listed = join_by_id(sets, originals, "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+        holders = listed.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+        own = holders.filter(F.col("count") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+        counted = originals.join(own, "doc_id", "left").withColumnRenamed("doc_id", "original")
         may_link = (F.col("size") > 0) & (100 * (F.col("size") - F.zeroifnull("own")) >= percent * F.col("size"))
-        counted = sets.join(own, "doc_id", "left")
-        return keep(counted.select("doc_id", F.col("size").alias("n_shingles"), may_link.alias("may_link")))
+        return keep(
+            lookup(sets, counted, "digest").select(
+                "doc_id",
+                "size",
+                F.coalesce("copies", F.lit(1)).alias("copies"),
+                F.coalesce("original", "doc_id").alias("original"),
+                may_link.alias("may_link"),
+            )
+        )
 
 
 def _ordered_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per document that shares enough: its ``size``, the ``path`` of its ``shared`` shingles, and a digest of both."""
     with workspace(docs.sparkSession) as keep:
-        shingles = _shingled(docs, shingle_words).select("doc_id", "size", F.explode("shingles").alias("shingle"))
+        sets = _shingled(docs, shingle_words)
+        shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
         shared = shingles.groupBy("shingle").count().filter(F.col("count") > 1)
         # The six bits above the hash hold a logarithm of the frequency, so that plain numbers sort rarest first.
         ranked = F.shiftleft(F.least(F.floor(2 * F.log2("count")), F.lit(63)), 57) + F.col("shingle")
-        sets = lookup(shingles, shared, "shingle", "inner").groupBy("doc_id", "size")
-        paths = sets.agg(F.sort_array(F.collect_list(ranked)).alias("path"), F.count("*").alias("shared"))
+        grouped = lookup(shingles, shared, "shingle", "inner").groupBy("doc_id")
+        paths = grouped.agg(F.sort_array(F.collect_list(ranked)).alias("path"), F.count("*").alias("shared"))
+        sized = paths.join(sets.select("doc_id", "copies", "size"), "doc_id")
         look = F.unhex(F.sha2(F.concat_ws(",", "size", F.col("path").cast("array<string>")), 256))
-        return keep(paths.filter(100 * F.col("shared") >= percent * F.col("size")).withColumn("look", look))
+        return keep(sized.filter(100 * F.col("shared") >= percent * F.col("size")).withColumn("look", look))
+
+
+def _linked(members: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """The ``root`` of the component and ``n_links``, for the members that link to more than their own copies."""
+    classes = store(members.groupBy("look").agg(F.min("doc_id").alias("set_id"), F.sum("copies").alias("weight")))
+    sets = members.withColumnRenamed("doc_id", "set_id").join(classes, "set_id")
+    found = _search(store(sets.select("set_id", "weight", "size", "path")), percent, block_sets)
+
+    links = found.groupBy("set_id").agg(F.sum("links").alias("outside"))
+    roots = component_roots(found.select("set_id", "tree_id")).withColumnRenamed("node", "set_id")
+    outcomes = classes.join(links, "set_id", "left").join(roots, "set_id", "left")
+    holds_together = is_similar(F.col("shared"), 2 * F.col("size"), percent)
+    n_links = F.when(holds_together, F.col("weight")).otherwise(F.col("copies")) - 1 + F.zeroifnull("outside")
+    linked = lookup(members, outcomes, "look", "inner").filter(holds_together | F.isnotnull("outside"))
+    return linked.select("doc_id", F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links"))
 
 
 def _prefix_length(overlap_share: tuple[int, int]) -> Column:
@@ -168,7 +189,7 @@ def _search(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
 
 
 def _search_tree(rows: pa.Table, percent: int) -> pa.Table:
-    ids, copies, sizes, blocks = (rows[name].to_numpy() for name in ("set_id", "copies", "size", "block"))
+    ids, weights, sizes, blocks = (rows[name].to_numpy() for name in ("set_id", "weight", "size", "block"))
     stored, probing = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("stored", "probing"))
     links, trees = np.zeros(len(ids), np.int64), ids.copy()
     if len(stored) and len(probing):
@@ -180,8 +201,8 @@ def _search_tree(rows: pa.Table, percent: int) -> pa.Table:
             row, partners = stored[found], probing[probes]
             # A block that searches its own tree finds each pair from both ends.
             partners = partners[(blocks[partners] != blocks[row]) | (partners > row)]
-            links[row] += copies[partners].sum()
-            links[partners] += copies[row]
+            links[row] += weights[partners].sum()
+            links[partners] += weights[row]
             if len(apart := trees[partners][trees[partners] != trees[row]]):
                 trees[np.isin(trees, apart)] = trees[row]
     return pa.table({"set_id": ids, "links": links, "tree_id": trees}).filter(links > 0)
