@@ -49,8 +49,9 @@ def fit_groups(points: DataFrame, floors: Sequence[float], support: float = 0.75
 def with_distances(points: DataFrame, fits: DataFrame, dimensions: int) -> DataFrame:
     """Add the fit of each point's group, and the squared Mahalanobis ``distance`` from it."""
     joined = lookup(points, F.broadcast(fits) if fits.count() <= _BROADCAST_GROUPS else fits, "group")
+    offsets = [f"(point[{axis}] - center[{axis}])" for axis in range(dimensions)]
     axes = (
-        " + ".join(f"whitening[{row * dimensions + axis}] * (point[{axis}] - center[{axis}])" for axis in range(row + 1))
+        " + ".join(f"whitening[{row * dimensions + axis}] * {offsets[axis]}" for axis in range(row + 1))
         for row in range(dimensions)
     )
     return joined.withColumn("distance", F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))

@@ -63,8 +63,8 @@ def train_toxicity_model(
         grouped = listed.select("label", F.explode("keys").alias("key")).groupBy("key")
         bigrams = store(grouped.agg(F.count("*").alias("count"), F.sum("label").alias("marked")))
         words = store(_word_counts(bigrams))
-        frequent = (most_frequent(*each).toArrow().sort_by("key") for each in [(words, max_words), (bigrams, max_bigrams)])
-        models = estimate(*frequent, bigrams.count(), words.count())
+        frequent = most_frequent(words, max_words), most_frequent(bigrams, max_bigrams)
+        models = estimate(*(counts.toArrow().sort_by("key") for counts in frequent), bigrams.count(), words.count())
 
         ratios = map_texts(examples, partial(_log_ratios, models=models), "ratio double, n_words long", ["label"])
         bars = ratios.filter(F.col("n_words") > 0).groupBy(F.round(F.asinh(F.col("ratio") / _SMALL_RATIO), 1))

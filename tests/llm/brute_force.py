@@ -26,7 +26,8 @@ def jaccard_components(texts, width, percent):
     partners = {}
     for doc_id, own in sets.items():
         overlaps = Counter(other for shingle in own for other in holders[shingle] if other != doc_id)
-        partners[doc_id] = [other for other, n in overlaps.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)]
+        unions = {other: len(own) + len(sets[other]) - overlap for other, overlap in overlaps.items()}
+        partners[doc_id] = [other for other in overlaps if 100 * overlaps[other] >= percent * unions[other]]
 
     component = {}
     for root in sorted(texts):

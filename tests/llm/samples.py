@@ -35,7 +35,7 @@ ODD_TEXTS = {
     6: prose(1, 90),
     7: prose(1, 90),
     8: prose(1, 90).replace(" ", "  \t"),
-    9: "nul\0byte, no break   　 x  y\x85 z\x1c  İ ΟΔΟΣ é ́ 💪🏽 中文 Ж 12³ it's 'LL",
+    9: "nul\0byte, no\u00a0break \u00a0 \u3000 x\u2028 y\x85 z\x1c  İ ΟΔΟΣ e\u0301 \u0301 💪🏽 中文 Ж 12³ it's 'LL",
     10: "a<|endoftext|>b  <|endoftext|>\n\n <|startoftext|> <|ENDOFTEXT|>",
     11: "1234 !!! ### <>",
     12: "ha" * 1500,

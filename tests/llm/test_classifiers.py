@@ -51,7 +51,8 @@ def test_held_out_rows_are_predicted_well_without_their_labels(
     truth = sample_column(sample_dir, table, column)
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % folds == fold}
     result = query(spark, sample_dir).toArrow().sort_by("doc_id")
-    predicted = {row["doc_id"]: row.get("lang_pred", row.get("predicted")) for row in result.to_pylist() if row["held_out"]}
+    unseen = result.filter(result["held_out"]).to_pylist()
+    predicted = {row["doc_id"]: row.get("lang_pred", row.get("predicted")) for row in unseen}
     assert held_out == predicted.keys() & truth.keys()
     assert np.mean([predicted[doc_id] == truth[doc_id] for doc_id in held_out]) >= accuracy
 

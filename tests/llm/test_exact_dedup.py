@@ -15,7 +15,7 @@ def test_the_sample_corpus(spark, small_sample_dir):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    texts = {1: "abcd", 2: "ab cd", 3: "a\nbcd", 4: "cdab", 5: "ab", 6: "ab cd", 7: None, 8: " "}
+    texts = {1: "abcd", 2: "ab cd", 3: "a\nbcd", 4: "cdab", 5: "ab", 6: "ab\u00a0cd", 7: None, 8: " "}
     groups = exact_duplicates(frame_of(spark, texts), block_chars=2)
     expected = [(1, 2, 3), (2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), (7, 8, 2), (8, 8, 2)]
     assert sorted_rows(groups, "doc_id", "keep_id", "group_size") == expected

@@ -13,12 +13,13 @@ from tests.support.compare import as_tuples
 
 def test_statistics_worked_by_hand(spark):
     texts = {1: "a b c #é\n \na b c #é\n \nx a b", 2: "c x x x x"}
-    assert sorted_rows(text_statistics(frame_of(spark, texts))) == [(1, 11, 13, 2, 1, 8, True), (2, 5, 5, 0, 0, 4, True)]
+    counts = sorted_rows(text_statistics(frame_of(spark, texts)))
+    assert counts == [(1, 11, 13, 2, 1, 8, True), (2, 5, 5, 0, 0, 4, True)]
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    verdicts = quality_rule_verdicts(spark, sample_dir)
-    assert sorted_rows(verdicts.drop("kept")) == sql_rows(TEXT_STATISTICS, sample_column(sample_dir, "documents", "text"))
+    verdicts, texts = quality_rule_verdicts(spark, sample_dir), sample_column(sample_dir, "documents", "text")
+    assert sorted_rows(verdicts.drop("kept")) == sql_rows(TEXT_STATISTICS, texts)
     assert verdicts.filter("base_failed AND kept").isEmpty()
     quality, kept = sample_column(sample_dir, "labels", "quality"), verdicts.filter("NOT base_failed")
     assert np.mean([quality[key] == stays for key, stays in as_tuples(kept, "doc_id", "kept") if key in quality]) > 0.98

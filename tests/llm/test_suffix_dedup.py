@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,7 +52,7 @@ def test_passages_in_most_documents_are_sorted_in_small_parts(spark, monkeypatch
     sort, largest_parts = suffix_dedup._sorted_in_parts, []
 
     def measured(segments, *parameters):
-        largest_parts.append(max(Counter(row.anchor for row in segments.select("anchor").collect()).values(), default=0))
+        largest_parts.append(max(Counter(segments.select("anchor").collect()).values(), default=0))
         return sort(segments, *parameters)
 
     monkeypatch.setattr(suffix_dedup, "_sorted_in_parts", measured)
