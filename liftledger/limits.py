@@ -1,4 +1,4 @@
-"""Size limits at which jobs switch from one method to another. Results never depend on them."""
+"""Size limits at which jobs choose another plan. Neither results nor the layout of outputs depend on them."""
 
 from dataclasses import dataclass
 
@@ -22,17 +22,10 @@ SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 10_000)
 # A table is sampled for hot keys before a join to its parent if both are larger than this.
 SALTED_TABLE_BYTES = Limit("spark.liftledger.saltedTableBytes", 8 * 1024**2)
 
-# About how many claims to exclusive values one pass settles one by one, in a single task.
-WALKED_CLAIMS = Limit("spark.liftledger.walkedClaims", 100_000)
-
 # A batch of up to this many rows broadcasts its keys, 8 bytes each, to filter stored tables at the scan ...
 BROADCAST_BATCH_ROWS = Limit("spark.liftledger.broadcastBatchRows", 2_000_000)
 # ... if the table is larger than this.
 FILTERED_TABLE_BYTES = Limit("spark.liftledger.filteredTableBytes", 2 * 1024**2)
 
-# Appending to a table larger than this writes only the new rows, and the version lists the stored files too.
-# A smaller table is cheaper to write anew than to keep in pieces.
-REWRITTEN_TABLE_BYTES = Limit("spark.liftledger.rewrittenTableBytes", 128 * 1024**2)
-
 # After this many micro-batches a stream writes all current rows of its keyed tables, not just the changed ones.
 BATCHES_PER_SNAPSHOT = Limit("spark.liftledger.batchesPerSnapshot", 50)

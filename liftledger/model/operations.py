@@ -52,6 +52,28 @@ REQUEST_LOG = Table(
 )
 
 
+def twin_of(id_column: str) -> str:
+    """The argument of the linked log that names a row by its client key instead of by this id."""
+    return id_column.replace("id_", "ref_", 1)
+
+
+# The log of clients that name rows before they know their ids. An insert may give its row a client key, ``clave``.
+LINKED_LOG = Table(
+    "solicitud_enlazada",
+    (
+        *REQUEST_LOG.fields,
+        Field("clave", ID, required=False),
+        *(Field(twin_of(name), ID, required=False) for name in _ARGUMENT_TYPES if name.startswith("id_")),
+    ),
+)
+
+# What a version remembers of its log: the requests that have a verdict, and the id that each client key received.
+JUDGED_IDS = Table("judged_ids", (Field("id_solicitud", ID),))
+CLIENT_KEYS = Table(
+    "client_keys", (Field("clave", ID), Field("table_name", TEXT), Field("row_id", ID), Field("id_solicitud", ID))
+)
+
+
 class Kind(Enum):
     INSERT = "insert"
     UPDATE = "update"
@@ -277,4 +299,6 @@ RAISE_SUGGESTION = Operation(
 APPLY_WEIGHT = Operation(
     "auto_peso", Kind.UPDATE, tables.PRESCRIPTIONS, UPDATE_WEIGHT.required, renamed=UPDATE_WEIGHT.renamed
 )
-SIDE_EFFECTS = (RAISE_SUGGESTION, APPLY_WEIGHT)
+CAUSES = {RAISE_SUGGESTION: INSERT_RECORD, APPLY_WEIGHT: RESOLVE_SUGGESTION}
+SIDE_EFFECTS = tuple(CAUSES)
+EVERYTHING = OPERATIONS + SIDE_EFFECTS

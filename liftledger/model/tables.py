@@ -264,3 +264,8 @@ GENERATIONS = (
     (HISTORY,),
 )
 TABLES = tuple(table for generation in GENERATIONS for table in generation)
+
+# Records delivered as text: the raw lines in their order, each with the file that it came in.
+DELIVERED_LINES = Table(
+    "entrega_registro", (Field("id_linea", ID), Field("id_archivo", ID), Field("linea", TEXT, required=False))
+)

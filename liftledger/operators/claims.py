@@ -4,34 +4,31 @@ A holder (a coach) has one value in each of its slots (an email). A request clai
 holder. It is refused whole if another holder has one of them at that moment; otherwise it frees the old values for
 later requests. So a verdict may depend on a chain of earlier ones, which no single aggregate can express.
 
-Each pass decides, in parallel, every claim whose verdict is the same however the open ones turn out: it is blocked
-if another holder surely has the value then, and clear if no other holder may have it. That settles hot holders and
-hot values too. Only true chains are left, so each pass also walks through the earliest open claims one by one, a
-bounded number of them. A small batch is therefore done in one pass.
+A pass decides, in parallel, every claim whose verdict is the same however the open ones turn out: it is blocked if
+another holder surely has the value then, and clear if no other holder may have it. Passes are repeated while they
+thin out a hot holder or a hot value. The true chains that are left are walked through, each circle of rivals apart.
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
-from liftledger.limits import WALKED_CLAIMS
-from liftledger.operators.joins import flag_matches, lookup, union_all
-from liftledger.operators.ordered import MAX, MIN, fold_preceding
+from liftledger.operators.joins import lookup, union_all
+from liftledger.operators.ordered import MAX, MIN, fold_preceding, has_hot_group
+from liftledger.operators.walks import CIRCLE, Steps, hub, spoke, walk_circles, with_circles
 from liftledger.sources.scratch import materialize
 
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
-_VALUE = ["slot", "value"]
-# A tenure is a holding or a claim. It is ``open`` until decided, and over by request ``until`` at the latest.
-_TENURE = ["request", "holder", "slot", "value", "binding", "open", "until"]
+_PLACE, _VALUE = ["holder", "slot"], ["slot", "value"]
+# Passes end after this many in a row have each decided less than a tenth of the open claims.
+_PATIENCE = 2
 
 
-def blocked_claims(holdings: DataFrame, claims: DataFrame) -> DataFrame:
+def blocked_claims(holdings: DataFrame, claims: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """The claims, as ``request`` and ``slot``, whose value another holder had when they were made.
 
     Args:
@@ -39,113 +36,105 @@ def blocked_claims(holdings: DataFrame, claims: DataFrame) -> DataFrame:
         claims: one row for each slot that a request sets: ``request`` (a bigint, the order of execution),
             ``holder``, ``slot``, ``value`` and ``binding`` (false if the request fails for another reason, so that
             it is tested but changes nothing). To just give up a value, claim one that no other holder can want.
+            If it is known that only holders of one ``circle`` compete, both frames may have that column too.
     """
-    wanted_holdings = lookup(holdings, claims.select(_VALUE).distinct(), _VALUE, "left_semi")
+    # A tenure is a holding or a claim. It is ``open`` until decided, and over by request ``until`` at the latest.
     granted = {"request": F.lit(_BEFORE_ALL), "binding": F.lit(True), "open": F.lit(False)}
-    tenures = union_all([claims.withColumn("open", F.lit(True)), wanted_holdings.withColumns(granted)])
+    tenures = union_all([claims.withColumn("open", F.lit(True)), _wanted(holdings, claims).withColumns(granted)])
     tenures = tenures.withColumn("until", F.lit(_AFTER_ALL))
 
-    blocked = []
+    blocked, n_open, patience = [], claims.count() if may_be_hot else 0, _PATIENCE
     while True:
-        tenures = materialize(tenures)
-        walk_end = _walk_end(tenures)
-        assessed = _with_sure_blocks(_with_ends(tenures))
-        if walk_end == _AFTER_ALL:
-            return union_all([*blocked, _walk(assessed, walk_end)])
-
-        assessed = materialize(assessed)
-        decided = flag_matches(_with_rivals(assessed), _walk(assessed, walk_end), "stopped")
-        decided = materialize(decided.withColumn("blocked", F.col("blocked") | F.col("stopped")))
+        decided = materialize(_decided(tenures, may_be_hot))
         blocked.append(decided.filter("blocked").select("request", "slot"))
-        tenures = _still_in_play(decided, walk_end)
-
-
-def _walk_end(tenures: DataFrame) -> int:
-    """The last request that this pass walks through."""
-    limit, claims = WALKED_CLAIMS.value(tenures.sparkSession), tenures.filter("open")
-    count = claims.count()
-    if count <= limit:
-        return _AFTER_ALL
-    # The error in rank is below a tenth of the limit.
-    return claims.agg(F.percentile_approx("request", limit / count, 10 * count // limit)).first()[0]
-
-
-def _with_ends(tenures: DataFrame) -> DataFrame:
+        tenures = decided.filter("in_play").select(tenures.columns)
+        undecided = tenures.filter("open")
+        if undecided.isEmpty():
+            return union_all(blocked)
+        if not (may_be_hot and any(has_hot_group(undecided, key) for key in (_PLACE, _VALUE))):
+            break
+        n_before, n_open = n_open, undecided.count()
+        patience = patience - 1 if n_open > 0.9 * n_before else _PATIENCE
+        if not patience:
+            break
+    return union_all([*blocked, _walked(_wanted(_with_ends(tenures, may_be_hot), undecided))])
+
+
+def _wanted(tenures: DataFrame, claims: DataFrame) -> DataFrame:
+    return lookup(tenures, claims.select(_VALUE).distinct(), _VALUE, "left_semi")
+
+
+def _decided(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
+    """One pass. Still ``in_play`` are undecided claims, new grants, and old grants whose end is uncertain."""
+    assessed = _with_rivals(_with_sure_blocks(_with_ends(tenures, may_be_hot), may_be_hot), may_be_hot)
+    is_unknown = F.col("open") & F.col("contested") & ~F.col("blocked")
+    same_request = Window.partitionBy("holder", "request")
+    binding = F.col("binding") & ~F.max("blocked").over(same_request)
+    in_play = F.when(F.col("open"), binding | is_unknown).otherwise(F.col("surely_until") < F.col("until"))
+    outcome = {"binding": binding, "open": F.max(is_unknown).over(same_request), "in_play": in_play}
+    return assessed.withColumns(outcome).select(*tenures.columns, "blocked", "in_play")
+
+
+def _with_ends(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
     """A tenure ends with the holder's next granted claim to the slot, and surely lasts until its next claim."""
     following = {"next_claim": F.col("request"), "next_grant": F.when(~F.col("open"), F.col("request"))}
     return (
-        fold_preceding(tenures, ["holder", "slot"], [F.desc("request")], MIN, following)
+        fold_preceding(tenures, _PLACE, [F.desc("request")], MIN, following, may_be_hot)
         .withColumn("until", F.least("until", "next_grant"))
-        .select(*_TENURE, F.when(~F.col("open"), F.least("until", "next_claim")).alias("surely_until"))
+        .withColumn("surely_until", F.when(~F.col("open"), F.least("until", "next_claim")))
+        .drop(*following)
     )
 
 
-def _with_sure_blocks(tenures: DataFrame) -> DataFrame:
+def _with_sure_blocks(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
     """Add ``blocked``, and ``longest``: the earlier tenure of the same value that may last the longest."""
     earlier = {"taken_until": F.col("surely_until"), "longest": F.when(F.col("binding"), F.struct("until", "holder"))}
-    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, earlier)
+    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, earlier, may_be_hot)
     return tenures.withColumn("blocked", any_of([F.col("open") & (F.col("request") < F.col("taken_until"))]))
 
 
-def _with_rivals(tenures: DataFrame) -> DataFrame:
+def _with_rivals(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
     """Add ``contested``: whether another holder may have the value at the time of the claim.
 
     If the longest earlier tenure is the claimant's own, what counts is how long two different holders' may both last.
     """
     is_rival = F.col("longest.holder") != F.col("holder")
     overlap = F.when(F.col("binding") & is_rival, F.least("until", "longest.until"))
-    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, {"shared_until": overlap})
+    tenures = fold_preceding(tenures, _VALUE, ["request"], MAX, {"shared_until": overlap}, may_be_hot)
     rival_until = F.when(is_rival, F.col("longest.until")).otherwise(F.col("shared_until"))
     return tenures.withColumn("contested", any_of([F.col("request") < rival_until]))
 
 
-def _still_in_play(decided: DataFrame, walk_end: int) -> DataFrame:
-    """The tenures that the next pass needs: undecided claims, new grants, and old grants whose end is uncertain."""
-    is_unknown = F.col("contested") & ~F.col("blocked") & (F.col("request") > walk_end)
-    same_request = Window.partitionBy("request")
-    claims = (
-        decided.filter("open")
-        .withColumn("binding", F.col("binding") & ~F.max("blocked").over(same_request))
-        .withColumn("open", F.max(is_unknown).over(same_request))
-        .filter(F.col("binding") | is_unknown)
-    )
-    return claims.unionByName(decided.filter(F.col("surely_until") < F.col("until"))).select(_TENURE)
+def _walked(tenures: DataFrame) -> DataFrame:
+    """The blocked ones among the open claims, found by making those of each circle one by one.
 
+    Two values are in one circle if a request claims both, or a slot may pass from one to the other. A granted claim
+    ends whatever the slot held, so a holder links only the values that it claims between two grants.
+    """
+    if CIRCLE not in tenures.columns:
+        tenures = materialize(tenures)
+        spokes = F.array_compact(F.array(spoke(*_PLACE, "until"), F.when(F.col("open"), spoke("request"))))
+        values = tenures.select(F.explode(spokes).alias("spoke"), hub(*_VALUE).alias("hub"))
+        firsts = values.groupBy("spoke").agg(F.min("hub").alias("first"))
+        tenures = with_circles(tenures, hub(*_VALUE), lookup(values, firsts, "spoke").select("hub", "first"))
+    takes = F.struct("request", F.col("open").alias("tested"), "value")
+    forgets = F.struct(F.col("until").alias("request"), F.lit(False).alias("tested"), F.lit(None).alias("value"))
+    steps = tenures.select(CIRCLE, *_PLACE, "until", "binding", F.inline(F.array(takes, forgets)))
+    return walk_circles(steps, ["request", "tested"], _in_turn, "request bigint, slot string")
 
-def _walk(assessed: DataFrame, walk_end: int) -> DataFrame:
-    """The blocked ones among the open claims up to ``walk_end``, found by making them one by one.
 
-    The walk tracks only the holders of those claims: it learns of a grant when the holder's next claim is due, and
-    forgets a slot when a grant replaces it. Other holders are covered by the claims that are surely blocked.
-    """
+def _in_turn(all_steps: Steps) -> Steps:
+    held, holders, place_of = {}, Counter(), itemgetter(*_PLACE, "until")
 
-    # Nested so that it is shipped by value, and executors don't need this package installed.
-    def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, holders, blocked = {}, Counter(), []
-
-        def is_blocked(step: dict) -> bool:
-            own = held.get((step["holder"], step["slot"])) == step["value"]
-            return step["blocked"] or holders[step["slot"], step["value"]] > own
-
-        all_steps = (step for batch in batches for step in batch.to_pylist())
-        for (_, tested), same_request in groupby(all_steps, itemgetter("request", "tested")):
-            steps = list(same_request)
-            stopped = [step for step in steps if tested and is_blocked(step)]
-            blocked += stopped
-            if not tested or (steps[0]["binding"] and not stopped):
-                for step in steps:
-                    place = step["holder"], step["slot"]
-                    holders[step["slot"], held.get(place)] -= 1
-                    holders[step["slot"], step["value"]] += 1
-                    held[place] = step["value"]
-        if blocked:
-            yield pa.RecordBatch.from_pylist(blocked).select(["request", "slot"])
-
-    start = F.coalesce("surely_until", "request")
-    takes = F.struct(start.alias("request"), F.col("open").alias("tested"), "value")
-    forgets = F.struct(F.col("until").alias("request"), F.lit(False).alias("tested"), F.lit(None).alias("value"))
-    steps = assessed.filter((start <= walk_end) & (start < F.col("until"))).select(
-        "holder", "slot", "binding", "blocked", F.inline(F.array(takes, forgets))
-    )
-    in_order = steps.repartition(1).sortWithinPartitions("request", "tested")
-    return materialize(in_order.mapInArrow(in_turn, "request bigint, slot string"))
+    def is_blocked(step: dict) -> bool:
+        return holders[step["slot"], step["value"]] > (held.get(place_of(step)) == step["value"])
+
+    for (_, tested), same_request in groupby(all_steps, itemgetter("request", "tested")):
+        steps = list(same_request)
+        stopped = [step for step in steps if tested and is_blocked(step)]
+        yield from stopped
+        if not tested or (steps[0]["binding"] and not stopped):
+            for step in steps:
+                holders[step["slot"], held.get(place_of(step))] -= 1
+                holders[step["slot"], step["value"]] += 1
+                held[place_of(step)] = step["value"]

@@ -11,38 +11,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from liftledger.limits import SMALL_GROUP_ROWS
+
 _JOIN_KEY, _SALT = "_join_key", "_salt"
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
 _HOT_SHARE = 50
 # In a sample smaller than this, a few rows could make up that share by chance.
 _SMALLEST_SAMPLE = 500
+_SAMPLED_ROWS = 20_000
 # Salts are hashed to partitions, and several per partition fill them evenly.
 _SALTS_PER_PARTITION = 4
 
 
 class HotKeys(NamedTuple):
-    """The hot ``values`` of a ``column``, and another column that tells the rows with such a value apart."""
+    """The hot ``values`` of a ``column`` or ``whole_key``, and a column that tells rows with such a value apart."""
 
     column: str
     values: Sequence[int]
     spread_by: str
 
 
+def whole_key(columns: Iterable[str]) -> str:
+    """What to look for hot values in when a key has several columns.
+
+    Salting by only one of them would copy the facts of all the many keys that share its hot value.
+    """
+    return f"xxhash64({', '.join(columns)})"
+
+
 def find_hot_values(rows: DataFrame, column: str, sample_share: float) -> list[int]:
     """The values that hold a large share of a column, judging by a sample. Missing one only costs time."""
-    counts = rows.select(column).sample(sample_share, seed=0).dropna().rollup(column).count()
+    counts = rows.selectExpr(f"{column} AS value").sample(sample_share, seed=0).dropna().rollup("value").count()
     largest = counts.orderBy(F.desc("count")).limit(_HOT_SHARE).collect()
     # The rollup's total, whose value is null, is the largest count of all.
     total = max([_SMALLEST_SAMPLE, *(count for _, count in largest)])
     return [value for value, count in largest if value is not None and count * _HOT_SHARE > total]
 
 
+def hot_keys_in(rows: DataFrame, n_rows: int, column: str, spread_by: str) -> HotKeys:
+    """The hot keys of a batch of about ``n_rows`` rows. A batch that one task could take whole has none."""
+    is_large = n_rows > SMALL_GROUP_ROWS.value(rows.sparkSession)
+    values = find_hot_values(rows, column, min(1.0, _SAMPLED_ROWS / n_rows)) if is_large else []
+    return HotKeys(column, values, spread_by)
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join, dealing the rows of each hot key out over all tasks and giving each task a copy of that key's facts."""
     if not hot.values:
         return rows.join(facts, list(keys), how)
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.col(hot.column).isin(*hot.values), salts).otherwise(1)
+    copies = F.when(F.expr(hot.column).isin(*hot.values), salts).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(hot.spread_by), copies))
     copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

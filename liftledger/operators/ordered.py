@@ -3,6 +3,9 @@
 A window function needs all rows of a group in one task. Where a group is too large for that, these operators cut
 the sorted rows into slices of about equal size, so that the group spans as many slices as it needs. Each slice is
 worked on by itself and then corrected by a summary of the slices before it.
+
+To find out whether a group is hot, the rows are computed once into a table and counted there. A caller who knows
+that none can be saves that with ``may_be_hot=False``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +18,8 @@ from liftledger.limits import SMALL_GROUP_ROWS
 from liftledger.operators.joins import union_all
 from liftledger.sources.scratch import materialize
 
-_SLICE, _POSITION, _GROUP, _CARRIED, _CHANGE = "_slice", "_position", "_group", "_carried", "_change"
+_SLICE, _SERIES, _POSITION = "_slice", "_series", "_position"
+_GROUP, _CARRIED, _CHANGE = "_group", "_carried", "_change"
 
 Order = Sequence[Column | str]
 
@@ -32,11 +36,17 @@ SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def fold_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Order, fold: Fold, values: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    fold: Fold,
+    values: Mapping[str, Column],
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Add, under each name in ``values``, that value's aggregate over the earlier rows of the group; null if none."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1).orderBy(*order)
-    if not _has_hot_group(rows, keys):
+    rows = materialize(rows) if may_be_hot else rows
+    if not (may_be_hot and has_hot_group(rows, keys)):
         in_group = earlier.partitionBy(*keys)
         return rows.withColumns({name: fold.aggregate(value).over(in_group) for name, value in values.items()})
 
@@ -49,12 +59,15 @@ def fold_preceding(
     return _with_carried(sliced, keys, fold, values).withColumns(folded).drop(_SLICE, _CARRIED)
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str, may_be_hot: bool = True) -> DataFrame:
     """Add the column ``name``, which counts the rows of each group from 1 in the given total order."""
-    return fold_preceding(rows, keys, order, SUM, {name: F.lit(1)}).withColumn(name, F.zeroifnull(name) + 1)
+    counted = fold_preceding(rows, keys, order, SUM, {name: F.lit(1)}, may_be_hot)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
-def as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, forward: bool = False) -> DataFrame:
+def as_of(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, forward: bool = False, may_be_hot: bool = True
+) -> DataFrame:
     """Give each row the other columns of its key's last change at or before its ``time``; null if there is none.
 
     With ``forward`` it is the first change at or after that time. Among changes of the same time the greatest
@@ -64,23 +77,41 @@ def as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, f
     merged = union_all([rows, changes.select(*keys, time, F.struct(time, *values).alias(_CHANGE))])
     is_row = F.isnull(_CHANGE)
     by_time, nearest = (F.desc(time), MIN) if forward else (F.asc(time), MAX)
-    found = fold_preceding(merged, keys, [by_time, is_row], nearest, {"_found": F.col(_CHANGE)})
+    found = fold_preceding(merged, keys, [by_time, is_row], nearest, {"_found": F.col(_CHANGE)}, may_be_hot)
     return found.filter(is_row).select(*rows.columns, *(f"_found.{value}" for value in values))
 
 
+def last_values(updates: DataFrame, key: str, order: str) -> DataFrame:
+    """Per key and column, the last value that is not null: the net effect of a series of partial updates."""
+    columns = (name for name in updates.columns if name not in (key, order))
+    return updates.groupBy(key).agg(
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns)
+    )
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which counts all rows from 1 in the given total order."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_series(rows, F.lit(0), [0], order, name)[0]
+
+
+def number_series(
+    rows: DataFrame, series: Column, reached: Sequence[int], order: Order, name: str
+) -> tuple[DataFrame, list[int]]:
+    """Continue a few series of numbers at once, in the given total order. Also returns how far each has then reached.
+
+    ``series`` is each row's index into ``reached``, the numbers given out last.
+    """
+    ranged = rows.withColumn(_SERIES, series).repartitionByRange(_SERIES, *order).sortWithinPartitions(_SERIES, *order)
     sliced = _freeze(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
-    slices = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
+    stretches = sliced.groupBy(_SERIES, _SLICE).agg(F.min(_POSITION), F.count("*")).collect()
 
-    shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
-    next_number = 1
-    for index, first_position, size in sorted(slices):
-        shifts[index] = next_number - first_position
-        next_number += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SLICE}]")
-    return sliced.withColumn(name, F.col(_POSITION) + shift).drop(_SLICE, _POSITION)
+    # Neither the series nor the slice ever falls along the sorted rows, so their sum tells the stretches apart.
+    reached, shifts = list(reached), [0] * (max((row[_SERIES] + row[_SLICE] for row in stretches), default=0) + 1)
+    for index, slice_index, first_position, size in sorted(stretches):
+        shifts[index + slice_index] = reached[index] + 1 - first_position
+        reached[index] += size
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_SERIES} + {_SLICE}]")
+    return sliced.withColumn(name, F.col(_POSITION) + shift).drop(_SERIES, _SLICE, _POSITION), reached
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
@@ -92,7 +123,7 @@ def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is larger than a task's fair share. Only the keys are read to find out."""
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))

@@ -4,32 +4,51 @@ Parents are joined to each other before they meet a large table. That table is t
 prescription doesn't turn into a hot routine, trainee and level further down the chain.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.metrics import is_completed, total_kg, volume
+from liftledger.functions.metrics import TOTAL_KG, is_completed, total_kg, volume
 from liftledger.functions.text import full_name
 from liftledger.limits import SALTED_TABLE_BYTES
 from liftledger.model.codes import APPLIED, PENDING
-from liftledger.model.tables import PRESCRIPTIONS, RECORDS, ROUTINES, TRAINEES, Table
-from liftledger.operators.joins import HotKeys, find_hot_values, salted_join
+from liftledger.model.tables import ID, LEVELS, PRESCRIPTIONS, RECORDS, ROUTINES, TRAINEES, Field, Table
+from liftledger.operators.joins import HotKeys, find_hot_values, salted_join, union_all
 from liftledger.sources.database import Database
+from liftledger.sources.narrowing import KeyFilter
+from liftledger.sources.scratch import materialize
 
 _SAMPLED_BYTES = 256 * 1024
+_SESSION_VOLUMES = Table("session_volumes", (Field("id_sesion", ID), Field("volume", TOTAL_KG)))
 
 
 def hot_keys(db: Database, table: Table, column: str) -> HotKeys:
-    """The ids that a large share of a table's rows refer to in one column, such as a shared warm-up prescription.
+    """The ids that a large share of a stored table's rows refer to in one column, such as a shared warm-up.
 
     There are none to mind if the table is small, or its parent is, since Spark then broadcasts one side.
     """
-    size = db.size_in_bytes(table)
     parent = next(parent for parent in table.parents if parent.id == column)
-    is_large = min(size, db.size_in_bytes(parent)) > SALTED_TABLE_BYTES.value(db.spark)
-    values = find_hot_values(db[table], column, min(1.0, _SAMPLED_BYTES / size)) if is_large else []
+    values = _hot_values(db, table, column) if _is_large(db, table) and _is_large(db, parent) else []
     return HotKeys(column, values, spread_by=table.id)
 
 
+def may_be_skewed(db: Database, references: Mapping[Table, str]) -> bool:
+    """Whether following these columns from table to table could lead a large share of many rows to one parent."""
+    is_large = any(_is_large(db, table) for table in references)
+    return is_large and any(_hot_values(db, table, column) for table, column in references.items())
+
+
+def _is_large(db: Database, table: Table) -> bool:
+    return db.stored_bytes(table) > SALTED_TABLE_BYTES.value(db.spark)
+
+
+def _hot_values(db: Database, table: Table, column: str) -> list[int]:
+    """Sampled once for each column of a version."""
+    share = _SAMPLED_BYTES / max(_SAMPLED_BYTES, db.stored_bytes(table))
+    return db.once(("hot", column, *db.paths[table.name]), lambda: find_hot_values(db.stored(table), column, share))
+
+
 def with_parents(db: Database, table: Table, rows: DataFrame | None = None, **parents: DataFrame) -> DataFrame:
     """A table, or ``rows`` made from it, inner-joined to each parent on the column named. Hot keys are salted."""
     rows = db[table] if rows is None else rows
@@ -90,6 +109,24 @@ def prescriptions_of(db: Database, trainees: DataFrame) -> DataFrame:
     return with_parents(db, PRESCRIPTIONS, prescription_targets(db), id_rutina=routines)
 
 
+def progression_terms(
+    db: Database, records: DataFrame, added: Callable[[Table], list[DataFrame]] = lambda table: []
+) -> DataFrame:
+    """The targets, ``peso_actual`` and level's ``porcentaje_incremento`` of the prescriptions that records name.
+
+    Each table on the way to the level is narrowed to what the one before names, and then gains its ``added`` rows.
+    """
+    rows, narrowed = records, {}
+    for table in (PRESCRIPTIONS, ROUTINES, TRAINEES, LEVELS):
+        keys = KeyFilter(db, rows.select(table.id))
+        stored = materialize(keys.stored_rows(table)) if keys.applies_to(table) else db[table]
+        rows = narrowed[table] = union_all([stored, *added(table)])
+    db = db.with_rows(narrowed)
+    trainees = with_parents(db, TRAINEES, id_nivel_alumno=db.levels)
+    trainees = trainees.selectExpr(TRAINEES.id, LEVELS.id, "porcentaje_incremento_base AS porcentaje_incremento")
+    return prescriptions_of(db, trainees).withColumnRenamed("peso_objetivo", "peso_actual")
+
+
 def records_with_session(db: Database) -> DataFrame:
     """Records whose session exists, with its ``fecha`` and ``id_alumno``, the trainee who did the work."""
     return with_parents(db, RECORDS, id_sesion=db.sessions)
@@ -107,9 +144,16 @@ def logged_exercises(db: Database) -> DataFrame:
 
 def session_volumes(db: Database) -> DataFrame:
     """The exact load (``volume``) of each session id that has records."""
+    if _SESSION_VOLUMES in db.substitutes:
+        return db[_SESSION_VOLUMES]
     return db.records.groupBy("id_sesion").agg(F.sum(volume()).alias("volume"))
 
 
+def sharing_session_volumes(db: Database) -> Database:
+    """The version with its ``session_volumes`` computed now, for all jobs that it is given to."""
+    return db.with_rows({_SESSION_VOLUMES: materialize(session_volumes(db))})
+
+
 def sessions_with_volume(db: Database) -> DataFrame:
     """Every session with its ``volume``; 0 if it has no records."""
     return db.sessions.join(session_volumes(db), "id_sesion", "left").withColumn("volume", F.zeroifnull("volume"))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of, first_true
 from liftledger.model import rules
-from liftledger.model.operations import REQUEST_LOG
 from liftledger.model.tables import GENERATIONS, TABLES, TEXT, Table
 from liftledger.operators.joins import flag_matches, lookup, union_all
 from liftledger.plans.chains import hot_keys
 from liftledger.plans.loading.bootstrap import write_code_tables
 from liftledger.session import concurrently
-from liftledger.sources.database import VERSION_FOLDER, Database
+from liftledger.sources.database import INPUTS, VERSION_FOLDER, Database
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import output_location
 
@@ -43,7 +42,7 @@ def initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
     # The manifest makes the output a version that still knows its request log, so write jobs can go on from it.
     if not (version := output / VERSION_FOLDER).exists():
         with version.staged() as draft:
-            loaded.with_paths({REQUEST_LOG: source.paths[REQUEST_LOG.name]}).write_manifest(draft)
+            loaded.with_paths({each: source.paths[each.name] for each in INPUTS}).write_manifest(draft)
 
     return (
         union_all(_written_outcomes(loaded, output, table) for table in TABLES)

@@ -2,99 +2,136 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Hashable
-from threading import Lock
-from typing import Any, TypeVar
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.model.operations import OPERATIONS, Kind, Operation
-from liftledger.model.tables import Table
-from liftledger.operators.joins import lookup, union_all
-from liftledger.operators.ordered import as_of
-from liftledger.plans.writes.outcomes import UNKNOWN_OPERATION, is_accepted
-from liftledger.plans.writes.requests import LOG_NUMBER, in_table_terms
+from liftledger.limits import SMALL_GROUP_ROWS
+from liftledger.model.operations import CAUSES, LINKED_LOG, Kind, Operation
+from liftledger.model.rules import unique_key
+from liftledger.model.tables import TABLES, Table
+from liftledger.operators.joins import HotKeys, hot_keys_in, union_all
+from liftledger.operators.ordered import as_of, number_series
+from liftledger.plans.writes.arrivals import Arrivals
+from liftledger.plans.writes.outcomes import is_accepted
+from liftledger.plans.writes.requests import LOG_NUMBER, inserted_row
+from liftledger.session import Once
 from liftledger.sources.database import Database, Progress
 from liftledger.sources.narrowing import KeyFilter
 
 Group = tuple[Operation, ...]
-Result = TypeVar("Result")
 
 
+@dataclass(frozen=True)
 class Batch:
     """One version of the tables, and the verdicts on the new requests in its log.
 
-    A group of operations is judged once, when its verdicts are first asked for, from whichever thread.
+    Whatever is needed is worked out once, when it is first asked for, from whichever thread. So each group of
+    operations is judged as soon as those that it depends on are.
     """
 
-    def __init__(self, db: Database, groups: Collection[Group], judge_group: Callable[[Batch, Group], DataFrame]):
-        self.db = db
-        self._judge_group = judge_group
-        self._group_of = {operation: group for group in groups for operation in group}
-        self._locks: dict[Hashable, Lock] = {}
-        self._computed: dict[Hashable, Any] = {}
-        self.key_filter = KeyFilter(db, db.request_log.filter(db.progress.is_new_request(self.operations)))
+    db: Database
+    log: Table
+    arrivals: Arrivals
+    group_of: Mapping[Operation, Group]
+    find_requests: Callable[[Batch, Operation], DataFrame]
+    judge_group: Callable[[Batch, Group], DataFrame]
+    once: Once = field(default_factory=Once)
+    _given_ids: dict[str, int] = field(default_factory=dict)
 
     @property
     def operations(self) -> Collection[Operation]:
-        return self._group_of.keys()
+        return self.group_of.keys()
 
     @property
-    def covers_whole_log(self) -> bool:
-        """Whether the batch runs every operation, and so also answers for requests that name none of them."""
-        return all(operation in self.operations for operation in OPERATIONS)
+    def is_linked(self) -> bool:
+        """Whether requests can name the rows that earlier ones add."""
+        return self.log is LINKED_LOG
+
+    def requests(self, operation: Operation) -> DataFrame:
+        """An operation's requests, with their arguments named as the columns that they fill."""
+        return self.once(("requests", operation), lambda: self.find_requests(self, operation))
 
     def verdicts(self, operation: Operation) -> DataFrame:
-        """An operation's requests, each with its ``outcome`` and, if it adds a row, that row's ``new_id``."""
+        """An operation's requests, each with its ``outcome``. In a linked batch they have their ``new_id`` too."""
         if operation not in self.operations:
             raise ValueError(f"the chosen operations also need {operation}")
-        group = self._group_of[operation]
-        return self._once(group, lambda: self._judge_group(self, group)).filter(F.col("operacion") == operation.name)
+        group = self.group_of[operation]
+        verdicts = self.once(("verdicts", group), lambda: self.judge_group(self, group))
+        return verdicts.filter(F.col("operacion") == operation.name)
 
     def accepted(self, operation: Operation) -> DataFrame:
         return self.verdicts(operation).filter(is_accepted())
 
-    def last_id(self, table: Table) -> int:
-        """The id after which the table's new rows are numbered."""
-        return self._once(table, lambda: self.db.last_id(table))
+    def writers(self, table: Table, kind: Kind) -> list[Operation]:
+        return [operation for operation in self.operations if operation.table is table and operation.kind is kind]
 
-    def progress(self) -> Progress:
-        """How far the tables will have got once this batch is committed."""
-        return self._once("progress", self._find_progress)
-
-    def deliveries(self, operation: Operation) -> DataFrame:
-        """The log's new rows for an operation, repeats included."""
-        return in_table_terms(self.db.request_log.filter(self.db.progress.is_beyond(operation.name)), operation)
-
-    def with_value_then(self, requests: DataFrame, table: Table, column: str, name: str) -> DataFrame:
-        """Add, as ``name``, what ``column`` held when each request ran, in the row of ``table`` that it names."""
-        stored = self.key_filter.stored_rows(table, requests).select(table.id, F.col(column).alias(name))
-        updates = [
-            self.accepted(operation).select(table.id, LOG_NUMBER, F.col(column).alias("updated")).dropna()
-            for operation in self.operations
-            if operation.table is table and operation.kind is Kind.UPDATE
-        ]
-        if not updates:
-            return lookup(requests, stored, table.id)
-        requests = lookup(as_of(requests, union_all(updates), [table.id], LOG_NUMBER), stored, table.id)
+    def added(self, table: Table) -> list[DataFrame]:
+        """The new rows of a table that later requests of this batch can name."""
+        inserts = self.writers(table, Kind.INSERT) if self.is_linked else []
+        return [self.accepted(operation).select(inserted_row(operation)) for operation in inserts]
+
+    def named_rows(self, table: Table, operation: Operation) -> DataFrame:
+        """At least those rows of a table that an operation's requests name, before any update."""
+        return union_all([self.key_filter(operation).stored_rows(table), *self.added(table)])
+
+    def key_filter(self, *operations: Operation) -> KeyFilter:
+        return self.once(("keys", operations), lambda: KeyFilter(self.db, union_all(map(self.requests, operations))))
+
+    def hot_keys(self, column: str, *operations: Operation) -> HotKeys:
+        """The hot values in some operations' requests: of a column, or of the ``whole_key`` that inserts take."""
+
+        def find(operation: Operation) -> Sequence[int]:
+            key = unique_key(operation.table) if operation.kind is Kind.INSERT else {}
+            requests = self.requests(operation).withColumns(key)
+            return hot_keys_in(requests, self._size(operation), column, LOG_NUMBER).values
+
+        found = (self.once(("hot", each, column), partial(find, each)) for each in operations if self.may_be_hot(each))
+        return HotKeys(column, sorted(set().union(*found)), LOG_NUMBER)
+
+    def may_be_hot(self, *operations: Operation) -> bool:
+        """Whether some operations have more requests than one task should take."""
+        return sum(map(self._size, operations)) > SMALL_GROUP_ROWS.value(self.db.spark)
+
+    def as_updated(self, requests: DataFrame, operation: Operation, table: Table, column: str, name: str) -> DataFrame:
+        """Bring ``name``, a ``column`` of the row of ``table`` that each request names, up to the request's moment."""
+        if not (updates := self.writers(table, Kind.UPDATE)):
+            return requests
+        value = F.col(column).alias("updated")
+        changes = union_all(self.accepted(update).select(table.id, LOG_NUMBER, value) for update in updates).dropna()
+        requests = as_of(requests, changes, [table.id], LOG_NUMBER, may_be_hot=self.may_be_hot(operation, *updates))
         return requests.withColumn(name, F.coalesce("updated", name)).drop("updated")
 
-    def _once(self, key: Hashable, compute: Callable[[], Result]) -> Result:
-        with self._locks.setdefault(key, Lock()):
-            if key not in self._computed:
-                self._computed[key] = compute()
-            return self._computed[key]
-
-    def _find_progress(self) -> Progress:
-        judged_through, used_ids = dict(self.db.progress.judged_through), dict(self.db.progress.used_ids)
-        for operation in self.operations:
-            if operation.kind is not Kind.UPDATE:
-                used_ids[operation.table.name] = self.last_id(operation.table)
-
-        log_end = self.db.request_log.agg(F.max(LOG_NUMBER)).first()[0]
-        if log_end is not None:
-            names = [operation.name for operation in self.operations]
-            for name in [*names, UNKNOWN_OPERATION] if self.covers_whole_log else names:
-                judged_through[name] = max(log_end, judged_through.get(name, log_end))
-        return Progress(judged_through, used_ids)
+    def last_ids(self) -> dict[str, int]:
+        """The ids after which the tables' new rows are numbered."""
+        changed = {operation.table for operation in self.operations if operation.kind is not Kind.UPDATE}
+        return self.once("last_ids", lambda: self.db.last_ids(TABLES if self.is_linked else changed))
+
+    def original_ids(self) -> Mapping[str, int]:
+        return self.db.progress.original_ids or (self.last_ids() if self.is_linked else {})
+
+    def numbered(
+        self, verdicts: DataFrame, operations: Collection[Operation], order: Sequence[str] = (LOG_NUMBER,)
+    ) -> DataFrame:
+        """Give the accepted inserts among some operations' verdicts their ``new_id``, per table in the given order."""
+        inserts = [operation for operation in operations if operation.kind is Kind.INSERT]
+        if not inserts:
+            return verdicts.withColumn("new_id", F.lit(None).cast("bigint"))
+        names = sorted({operation.table.name for operation in inserts})
+        asks_for = (F.when(F.col("operacion") == each.name, names.index(each.table.name)) for each in inserts)
+        series = F.when(is_accepted(), F.coalesce(*asks_for))
+        reached = [*(self.last_ids()[name] for name in names), 0]
+        rows, reached = number_series(verdicts, F.coalesce(series, F.lit(len(names))), reached, order, "new_id")
+        self._given_ids.update(zip(names, reached))
+        return rows.withColumn("new_id", F.when(series.isNotNull(), F.col("new_id")))
+
+    def progress(self) -> Progress:
+        """How far the tables will have got once this batch, with all its inserts numbered, is committed."""
+        last_ids = {**self.db.progress.last_ids, **self.last_ids(), **self._given_ids}
+        return Progress(self.arrivals.judged_through, last_ids, self.original_ids())
+
+    def _size(self, operation: Operation) -> int:
+        return self.arrivals.sizes.get(CAUSES.get(operation, operation).name, 0)

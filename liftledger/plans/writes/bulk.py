@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from liftledger.defaults import RUN_DATE
 from liftledger.functions.metrics import earns_increase, raised_weight
 from liftledger.model.codes import APPLIED, APPROVED, PENDING
-from liftledger.model.tables import CODE, PRESCRIPTIONS, RECORDS, SUGGESTIONS
-from liftledger.operators.joins import lookup
+from liftledger.model.tables import CODE, PRESCRIPTIONS, SUGGESTIONS
+from liftledger.operators.joins import hot_keys_in, lookup
 from liftledger.operators.ordered import number_rows
 from liftledger.plans import chains
 from liftledger.plans.writes.side_effects import AUTOMATIC_REASON
 from liftledger.sources.database import Database
+from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize, output_location
 from liftledger.sources.versions import Changes, Revision, commit_once
 
@@ -40,25 +41,20 @@ def suggestions_for(records: DataFrame, db: Database, run_date: date) -> DataFra
 
     ``id_registro`` is the newest record that qualified.
     """
-    proposals = (
-        chains.prescriptions_with_trainee(db)
-        .join(db.levels.withColumnRenamed("porcentaje_incremento_base", "porcentaje_incremento"), "id_nivel_alumno")
-        .withColumnRenamed("peso_objetivo", "peso_actual")
-        .withColumn("peso_sugerido", raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento")))
-        .filter(F.col("peso_sugerido").isNotNull())
-    )
-    terms = ["peso_actual", "peso_sugerido", "porcentaje_incremento"]
-    hot = chains.hot_keys(db.with_rows({RECORDS: records}), RECORDS, "id_rutina_ejercicio")
+    key, terms = "id_rutina_ejercicio", ["peso_actual", "peso_sugerido", "porcentaje_incremento"]
+    raised = raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento"))
+    proposals = chains.progression_terms(db, records).withColumn("peso_sugerido", raised).dropna(subset=terms)
+    pending = KeyFilter(db, records.select(key)).narrow(chains.still_pending(db), SUGGESTIONS, [key])
     earned = (
-        lookup(records, proposals, "id_rutina_ejercicio", "inner", hot)
+        lookup(records, proposals, key, "inner", hot_keys_in(records, records.count(), key, "id_registro"))
         .filter(earns_increase())
-        .groupBy("id_rutina_ejercicio", *terms)
+        .groupBy(key, *terms)
         .agg(F.max("id_registro").alias("id_registro"))
-        .join(chains.still_pending(db).select("id_rutina_ejercicio").distinct(), "id_rutina_ejercicio", "left_anti")
+        .join(pending.select(key).distinct(), key, "left_anti")
     )
-    return number_rows(earned, ["id_rutina_ejercicio"], "number").select(
-        "id_rutina_ejercicio",
-        (F.col("number") + db.last_id(SUGGESTIONS)).alias("id_sugerencia"),
+    return number_rows(earned, [key], "number").select(
+        key,
+        (F.col("number") + db.last_ids([SUGGESTIONS])[SUGGESTIONS.name]).alias("id_sugerencia"),
         "id_registro",
         F.lit(PENDING).cast(CODE).alias("id_estado_sugerencia"),
         F.lit(run_date).alias("fecha_sugerencia"),

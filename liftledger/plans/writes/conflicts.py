@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
 from liftledger.model import rules
-from liftledger.model.operations import DELETE_RECORD, RESOLVE_SUGGESTION, Operation
+from liftledger.model.operations import DELETE_RECORD, RESOLVE_SUGGESTION
 from liftledger.model.tables import RECORDS, SUGGESTIONS, Table
 from liftledger.operators.claims import blocked_claims
-from liftledger.operators.joins import flag_matches, lookup
-from liftledger.plans.writes.batch import Batch
+from liftledger.operators.joins import HotKeys, flag_matches, lookup, whole_key
+from liftledger.operators.ordered import MAX, fold_preceding
+from liftledger.operators.walks import CIRCLE
+from liftledger.plans.writes.batch import Batch, Group
 from liftledger.plans.writes.outcomes import KEY_TAKEN, NO_TARGET, OK, PARENT_OCCUPIED
 from liftledger.plans.writes.requests import LOG_NUMBER
 from liftledger.sources.scratch import materialize
@@ -24,71 +26,78 @@ from liftledger.sources.scratch import materialize
 RETIRED_BY = {RECORDS: DELETE_RECORD, SUGGESTIONS: RESOLVE_SUGGESTION}
 
 
-def settle_retirements(table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
+def settle_retirements(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle deletions or resolutions: the first acceptable request for a row leaves no target for later ones."""
-    return _first_come_first_served(materialize(requests), [table.id], NO_TARGET, outcome)
+    return _first_come_first_served(requests, [group[0].table.id], NO_TARGET, outcome, batch.may_be_hot(*group))
 
 
-def settle_inserts(batch: Batch, operation: Operation, requests: DataFrame, outcome: Column) -> DataFrame:
+def settle_inserts(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle inserts into a table whose keys no request changes. What a new row takes, it keeps."""
-    table = operation.table
+    table, keys = group[0].table, batch.key_filter(*group)
     if table.unique:
         key, flag = rules.unique_key(table), KEY_TAKEN
-        holders = batch.key_filter.stored_rows(table, batch.deliveries(operation), list(key.values()))
-        requests = _flag_held(batch, table, requests.withColumns(key), holders, key, flag)
+        holders, hot = keys.stored_rows(table, table.unique), batch.hot_keys(whole_key(key), *group)
+        requests = _flag_held(batch, table, requests.withColumns(key), holders, key, flag, hot)
     if table.single_per:
         # One new row per parent is the stricter rule, so it decides between requests where a table has both.
         key, flag = {table.single_per: F.col(table.single_per)}, PARENT_OCCUPIED
-        requests = _flag_held(batch, table, requests, batch.db[table].filter(rules.is_open(table)), key, flag)
-    return _first_come_first_served(materialize(requests), list(key), flag, outcome)
+        holders = keys.stored_rows(table, list(key)).filter(rules.is_open(table))
+        requests = _flag_held(batch, table, requests, holders, key, flag, batch.hot_keys(table.single_per, *group))
+    return _first_come_first_served(requests, list(key), flag, outcome, batch.may_be_hot(*group))
 
 
-def settle_exchanges(batch: Batch, table: Table, requests: DataFrame, outcome: Column) -> DataFrame:
+def settle_exchanges(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle requests among which updates may give up an email, a name or the place of the active routine."""
+    table = group[0].table
     slots = _slots(table)
     set_slots = F.inline(F.array_compact(F.array(*slots.values())))
     stored_row = F.concat(F.lit("row "), table.id)
-    holdings = batch.db[table].withColumn("holder", stored_row).select("holder", set_slots)
+    # Routines compete only with those of the same trainee.
+    circle = [F.col(table.single_per).alias(CIRCLE)] if table.single_per else []
+    holdings = batch.db[table].withColumn("holder", stored_row).select("holder", *circle, set_slots)
 
     requests = materialize(requests)
     claims = (
         # A new row has no id yet, so its request stands in for it.
         requests.withColumn("holder", F.coalesce(stored_row, F.concat(F.lit("request "), LOG_NUMBER)))
         .withColumns(dict.fromkeys(slots, F.lit(False)))
-        .select(F.col(LOG_NUMBER).alias("request"), "holder", (outcome == OK).alias("binding"), set_slots)
+        .select(F.col(LOG_NUMBER).alias("request"), "holder", (outcome == OK).alias("binding"), *circle, set_slots)
     )
-    blocked = blocked_claims(holdings, claims).withColumnRenamed("request", LOG_NUMBER)
+    blocked = blocked_claims(holdings, claims, batch.may_be_hot(*group)).withColumnRenamed("request", LOG_NUMBER)
     for flag in slots:
         requests = flag_matches(requests, blocked.filter(F.col("slot") == flag).select(LOG_NUMBER), flag)
     return requests
 
 
-def _first_come_first_served(requests: DataFrame, key: Sequence[str], flag: str, outcome: Column) -> DataFrame:
-    """Set ``flag`` on every request that comes after the first acceptable one with the same key."""
-    winners = (
-        requests.groupBy(*key)
-        .agg(F.min(F.when(outcome == OK, F.col(LOG_NUMBER))).alias("winner"), F.max(LOG_NUMBER).alias("last"))
-        .filter(F.col("winner") < F.col("last"))
-        .drop("last")
-    )
-    too_late = any_of([F.col(flag), F.col(LOG_NUMBER) > F.col("winner")])
-    return lookup(requests, winners, key).withColumn(flag, too_late).drop("winner")
+def _first_come_first_served(
+    requests: DataFrame, key: Sequence[str], flag: str, outcome: Column, may_be_hot: bool
+) -> DataFrame:
+    """Set ``flag`` on every request that comes after an acceptable one with the same key."""
+    followed = fold_preceding(requests, key, [LOG_NUMBER], MAX, {"too_late": outcome == OK}, may_be_hot)
+    return followed.withColumn(flag, any_of([F.col(flag), F.col("too_late")])).drop("too_late")
 
 
 def _flag_held(
-    batch: Batch, table: Table, requests: DataFrame, holders: DataFrame, key: dict[str, Column], flag: str
+    batch: Batch,
+    table: Table,
+    requests: DataFrame,
+    holders: DataFrame,
+    key: dict[str, Column],
+    flag: str,
+    hot: HotKeys,
 ) -> DataFrame:
     """Set ``flag`` on requests that run while at least one stored holder of their key has not been retired."""
     key_columns = [column.alias(name) for name, column in key.items()]
-    if RETIRED_BY.get(table) not in batch.operations:
-        return flag_matches(requests, holders.select(key_columns).distinct(), flag)
-
-    held = holders.groupBy(key_columns).agg(F.count("*").alias("n_held"))
-    retired = batch.accepted(RETIRED_BY[table]).groupBy(key_columns)
-    retired = retired.agg(F.count("*").alias("n_retired"), F.max(LOG_NUMBER).alias("last_retired"))
-    still_held = any_of([F.col("n_held") > F.zeroifnull("n_retired"), F.col(LOG_NUMBER) < F.col("last_retired")])
-    requests = lookup(lookup(requests, held, key), retired, key)
-    return requests.withColumn(flag, still_held).drop("n_held", "n_retired", "last_retired")
+    # In a linked batch, only inserts whose key no retirement can touch come here.
+    if batch.is_linked or RETIRED_BY.get(table) not in batch.operations:
+        return flag_matches(requests.drop(flag), holders.select(key_columns).distinct(), flag, hot)
+
+    retired = batch.accepted(RETIRED_BY[table]).select(*key_columns, LOG_NUMBER)
+    is_never_freed = F.count("*") > 2 * F.count(LOG_NUMBER)
+    held = holders.select(key_columns).unionByName(retired, allowMissingColumns=True).groupBy(*key)
+    held = held.agg(is_never_freed.alias("never_freed"), F.max(LOG_NUMBER).alias("freed_by"))
+    still_held = any_of([F.col("never_freed"), F.col(LOG_NUMBER) < F.col("freed_by")])
+    return lookup(requests, held, key, hot=hot).withColumn(flag, still_held).drop("never_freed", "freed_by")
 
 
 def _slots(table: Table) -> dict[str, Column]:

@@ -12,8 +12,7 @@ def delete_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Delete records by id. Returns each request's outcome, and the session and prescription that it freed."""
     run = run_requests(spark, data_dir, [DELETE_RECORD], output_dir)
     request = [LOG_NUMBER, "id_registro", "outcome"]
-    deleted = run.accepted.select(request).join(run.before.records, "id_registro")
-    return union_all([deleted.select(*request, "id_sesion", "id_rutina_ejercicio"), run.rejected.select(request)])
+    return union_all([run.accepted.select(*request, "id_sesion", "id_rutina_ejercicio"), run.rejected.select(request)])
 
 
 def correct_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

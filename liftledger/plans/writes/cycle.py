@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from liftledger.model import operations as ops
 from liftledger.operators.joins import lookup, union_all
 from liftledger.plans import chains
-from liftledger.plans.writes.patches import before_and_after
 from liftledger.plans.writes.requests import LOG_NUMBER
 from liftledger.plans.writes.runs import run_requests
 
@@ -47,11 +46,11 @@ def resolve_suggestions(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     run = run_requests(spark, data_dir, [ops.RESOLVE_SUGGESTION], output_dir)
     decisions = run.accepted.select("id_sugerencia", F.col(LOG_NUMBER).alias("decided_by"), "estado")
-    suggestions = run.before.suggestions.join(decisions, "id_sugerencia", "left")
-    requests = run.verdicts(ops.RESOLVE_SUGGESTION).select(LOG_NUMBER, "id_sugerencia", "outcome")
-    stored, decided = F.col("id_estado_sugerencia"), F.col("estado")
-    return lookup(requests, suggestions, "id_sugerencia").select(
-        *requests.columns,
+    stored, decided = F.col("stored_state"), F.col("estado")
+    return lookup(run.verdicts(ops.RESOLVE_SUGGESTION), decisions, "id_sugerencia").select(
+        LOG_NUMBER,
+        "id_sugerencia",
+        "outcome",
         F.when(F.col(LOG_NUMBER) > F.col("decided_by"), decided).otherwise(stored).alias("state_before"),
         F.when(F.col(LOG_NUMBER) >= F.col("decided_by"), decided).otherwise(stored).alias("state_after"),
     )
@@ -66,12 +65,12 @@ def apply_progressions(spark: SparkSession, data_dir: str, output_dir: str | Non
     last_copied = (
         run.applied(ops.APPLY_WEIGHT)
         .groupBy("id_rutina_ejercicio")
-        .agg(F.max(LOG_NUMBER).alias(LOG_NUMBER))
+        .agg(F.max(LOG_NUMBER).alias(LOG_NUMBER), F.max("stored_weight").alias("found"))
         .join(run.applied(ops.RESOLVE_SUGGESTION), LOG_NUMBER)
-        .select("id_rutina_ejercicio", "id_sugerencia")
     )
-    weights = before_and_after(run, ops.APPLY_WEIGHT.table, "peso_sugerido", "weight_before")
-    return weights.join(last_copied, "id_rutina_ejercicio", "left")
+    weights = run.after.prescriptions.join(last_copied, "id_rutina_ejercicio", "left")
+    before = F.coalesce("found", "peso_sugerido").alias("weight_before")
+    return weights.select("id_rutina_ejercicio", before, "peso_sugerido", "id_sugerencia")
 
 
 def progression_cycle(

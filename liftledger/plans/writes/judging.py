@@ -1,40 +1,48 @@
 """Judging a whole batch of requests, with the verdicts that they would get one by one in log order.
 
-Requests name only stored rows, so an operation depends on just a few others: a new trainee on the coach's state,
-a new session on the trainee's. Each operation is judged by joins and aggregates over all its requests, after those
-that it depends on and alongside the rest. A request sees earlier ones through an as-of lookup on the log number.
+An operation depends on just a few others: a new trainee on the coach's state, a new session on the trainee's. Each is
+judged by joins and windows over all its requests, after those that it depends on and alongside the rest. A request
+sees earlier ones through an as-of lookup on the log number.
 """
 
 from collections.abc import Collection
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
 from liftledger.model import operations as ops
 from liftledger.model import rules
-from liftledger.model.codes import ACTIVE
+from liftledger.model.codes import ACTIVE, PENDING
 from liftledger.model.operations import Kind, Operation
-from liftledger.operators.joins import flag_matches, lookup, union_all
-from liftledger.operators.ordered import number_rows
-from liftledger.plans.writes import conflicts, outcomes
+from liftledger.model.tables import PRESCRIPTIONS, Table
+from liftledger.operators.joins import lookup, union_all
+from liftledger.plans.writes import conflicts, entangled, outcomes
+from liftledger.plans.writes.arrivals import read_arrivals
 from liftledger.plans.writes.batch import Batch, Group
-from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
+from liftledger.plans.writes.client_keys import AWAITED, with_named_ids
+from liftledger.plans.writes.requests import ENVELOPE, FOUND_VALUES, in_table_terms
 from liftledger.plans.writes.side_effects import DERIVED_REQUESTS
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize
 
 # Operations that compete for the same keys, and so are judged together.
-_RIVALS = (
+_EXCHANGES = (
     (ops.INSERT_EXERCISE, ops.UPDATE_EXERCISE),
     (ops.INSERT_COACH, ops.UPDATE_COACH),
     (ops.INSERT_ROUTINE, ops.UPDATE_ROUTINE),
-    (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION),
 )
-_CHANGE_KEYS = (ops.UPDATE_EXERCISE, ops.UPDATE_COACH, ops.UPDATE_ROUTINE)
+_RIVALS = {
+    ops.REQUEST_LOG: (*_EXCHANGES, (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION)),
+    ops.LINKED_LOG: (
+        *_EXCHANGES,
+        (ops.INSERT_RECORD, ops.DELETE_RECORD),
+        (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION, ops.RESOLVE_SUGGESTION),
+    ),
+}
 
 # Columns of the stored row that are needed to judge a request or to follow up on it.
 _STORED_CONTEXT = {
@@ -44,50 +52,58 @@ _STORED_CONTEXT = {
 }
 
 
-def judge(db: Database, operations: Collection[Operation]) -> Batch:
+def judge(db: Database, operations: Collection[Operation], log: Table) -> Batch:
     """Judge the new requests for some operations, as if the log held no others."""
-    batch = Batch(db, [_group_of(operation, operations) for operation in operations], _judge_together)
-    concurrently(db.spark, call, [batch.progress, *(partial(batch.verdicts, operation) for operation in operations)])
+    batch = open_batch(db, operations, log)
+    concurrently(db.spark, call, [batch.last_ids, *(partial(batch.verdicts, operation) for operation in operations)])
     return batch
 
 
-def _group_of(operation: Operation, chosen: Collection[Operation]) -> Group:
-    rivals = next((group for group in _RIVALS if operation in group), [operation])
-    return tuple(rival for rival in rivals if rival in chosen)
+def open_batch(db: Database, operations: Collection[Operation], log: Table) -> Batch:
+    """The new requests for some operations, of which none is judged yet."""
+    if log is ops.LINKED_LOG and set(operations) != set(ops.EVERYTHING):
+        raise ValueError("linked requests depend on each other across operations, so all of them must be run")
+    rivals = {operation: group for group in _RIVALS[log] for operation in group}
+    groups = {each: tuple(rival for rival in rivals.get(each, [each]) if rival in operations) for each in operations}
+    return Batch(db, log, read_arrivals(db, log, operations), groups, _requests, _judge_together)
+
+
+def _requests(batch: Batch, operation: Operation) -> DataFrame:
+    if operation in DERIVED_REQUESTS:
+        return DERIVED_REQUESTS[operation](batch)
+    return with_named_ids(batch, operation) if batch.is_linked else in_table_terms(batch.arrivals.due, operation)
 
 
 def _judge_together(batch: Batch, group: Group) -> DataFrame:
-    table = group[0].table
-    inserts = [operation.name for operation in group if operation.kind is Kind.INSERT]
-    outcome = outcomes.outcome_of(group)
-
-    requests = union_all(_examined(batch, operation) for operation in group)
-    if any(operation in _CHANGE_KEYS for operation in group):
-        requests = conflicts.settle_exchanges(batch, table, requests, outcome)
-    elif inserts:
-        requests = conflicts.settle_inserts(batch, group[0], requests, outcome)
-    elif conflicts.RETIRED_BY.get(table) in group:
-        requests = conflicts.settle_retirements(table, requests, outcome)
-    verdicts = requests.select(*ENVELOPE, *table.columns, outcome.alias("outcome"))
-
-    if not inserts:
-        return materialize(verdicts).withColumn("new_id", F.lit(None).cast("bigint"))
-    adds_row = outcomes.is_accepted() & F.col("operacion").isin(inserts)
-    numbered = number_rows(verdicts, [~adds_row, LOG_NUMBER], "new_id")
-    return numbered.withColumn("new_id", F.when(adds_row, F.col("new_id") + batch.last_id(table)))
-
-
-def _examined(batch: Batch, operation: Operation) -> DataFrame:
-    """An operation's requests, each once, with all that can be said about it without looking at its rivals."""
-    is_side_effect = operation in DERIVED_REQUESTS
-    requests = DERIVED_REQUESTS[operation](batch) if is_side_effect else batch.deliveries(operation).distinct()
-    if parent := outcomes.ACTIVE_PARENTS.get(operation):
-        requests = batch.with_value_then(requests, parent, parent.codes.column, "parent_state")
-        requests = requests.withColumn(outcomes.PARENT_INACTIVE, ~F.col("parent_state").eqNullSafe(ACTIVE))
-    if operation.kind is not Kind.INSERT:
+    table, outcome = group[0].table, outcomes.outcome_of(group)
+    requests = _settled(batch, group, union_all(examined(batch, operation) for operation in group), outcome)
+    findings = [name for name in (*FOUND_VALUES, "clave", entangled.ADDED_BY) if name in requests.columns]
+    verdicts = requests.select(*ENVELOPE, *table.columns, *findings, outcome.alias("outcome"))
+    if batch.is_linked and group[0].kind is Kind.INSERT:
+        return entangled.with_target_ids(batch.numbered(verdicts, group), table)
+    return materialize(verdicts)
+
+
+def _settled(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
+    """Add what depends on rival requests."""
+    if AWAITED in requests.columns:
+        return entangled.settle(batch, group, requests, outcome)
+    if any(update in group for _, update in _EXCHANGES):
+        return conflicts.settle_exchanges(batch, group, requests, outcome)
+    if group[0].kind is Kind.INSERT:
+        return conflicts.settle_inserts(batch, group, requests, outcome)
+    if group[0] in conflicts.RETIRED_BY.values():
+        return conflicts.settle_retirements(batch, group, requests, outcome)
+    return requests
+
+
+def examined(batch: Batch, operation: Operation) -> DataFrame:
+    """An operation's requests, with all that can be said about each without looking at its rivals."""
+    requests = batch.requests(operation)
+    if operation.kind is not Kind.INSERT and AWAITED not in requests.columns:
         requests = _with_target(batch, operation, requests)
     requests = _with_all_columns(operation, requests)
-    return requests if is_side_effect else _with_malformed(batch, operation, requests)
+    return requests if operation in DERIVED_REQUESTS else _with_own_faults(batch, operation, requests)
 
 
 def _with_all_columns(operation: Operation, requests: DataFrame) -> DataFrame:
@@ -104,20 +120,30 @@ def _with_all_columns(operation: Operation, requests: DataFrame) -> DataFrame:
 
 def _with_target(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
     table = operation.table
-    targets = batch.key_filter.stored_rows(table, requests)
-    if operation is ops.RESOLVE_SUGGESTION:
-        targets = targets.filter(rules.is_open(table))
-    targets = targets.select(table.id, *_STORED_CONTEXT.get(operation, []), F.lit(False).alias(outcomes.NO_TARGET))
-    return lookup(requests, targets, table.id).fillna({outcomes.NO_TARGET: True})
-
-
-def _with_malformed(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
-    table = operation.table
+    is_gone = f"id_estado_sugerencia != {PENDING}" if operation is ops.RESOLVE_SUGGESTION else "false"
+    columns = [table.id, *_STORED_CONTEXT.get(operation, []), f"{is_gone} AS {outcomes.NO_TARGET}"]
+    if table.codes:
+        columns.append(f"{table.codes.column} AS stored_state")
+    if table is PRESCRIPTIONS:
+        columns.append("peso_sugerido AS stored_weight")
+    targets = batch.named_rows(table, operation).selectExpr(*columns)
+    found = lookup(requests, targets, table.id, hot=batch.hot_keys(table.id, operation))
+    return found.fillna({outcomes.NO_TARGET: True})
+
+
+def _with_own_faults(batch: Batch, operation: Operation, requests: DataFrame) -> DataFrame:
+    table, must_be_active = operation.table, outcomes.ACTIVE_PARENTS.get(operation)
     faults = [rules.too_long(table), rules.fails_check(table), rules.has_unlisted_code(table)]
     faults += [F.isnull(operation.columns[argument]) for argument in operation.required]
     for parent in table.parents:
         if parent.id in operation.columns:
-            known = batch.key_filter.stored_rows(parent, batch.deliveries(operation)).select(parent.id)
-            requests = flag_matches(requests, known, outcomes.found(parent))
-            faults.append(F.isnotnull(parent.id) & ~F.col(outcomes.found(parent)))
+            found = outcomes.found(parent)
+            state = [f"{parent.codes.column} AS parent_state"] if parent is must_be_active else []
+            known = batch.named_rows(parent, operation).selectExpr(parent.id, f"true AS {found}", *state)
+            requests = lookup(requests, known, parent.id, hot=batch.hot_keys(parent.id, operation))
+            requests = requests.fillna({found: False})
+            faults.append(F.isnotnull(parent.id) & ~F.col(found))
+    if must_be_active:
+        requests = batch.as_updated(requests, operation, must_be_active, must_be_active.codes.column, "parent_state")
+        requests = requests.withColumn(outcomes.PARENT_INACTIVE, ~F.col("parent_state").eqNullSafe(ACTIVE))
     return requests.withColumn(outcomes.MALFORMED, any_of(faults))

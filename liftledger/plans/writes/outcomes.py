@@ -14,6 +14,7 @@ from liftledger.model.rules import fails_check
 
 OK = "ok"
 UNKNOWN_OPERATION = "unknown_operation"
+OUT_OF_ORDER = "out_of_order"  # The request first arrived after a later one for its operation had been judged.
 
 # Boolean columns that describe a request at the moment when it runs.
 MALFORMED = "malformed"  # It lacks an argument, or breaks a declared length, check or reference.

@@ -5,14 +5,15 @@ value wins and none can be cleared. Each job returns every row of the new table
 ``n_rejected``, the numbers of requests for it. See ``run_requests`` for what is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.model import operations as ops
 from liftledger.model.operations import Operation
-from liftledger.model.tables import Table
 from liftledger.plans.writes.outcomes import is_accepted
-from liftledger.plans.writes.runs import WriteRun, run_requests
+from liftledger.plans.writes.runs import run_requests
+
+_COUNTS = ["n_applied", "n_rejected"]
 
 
 def patch_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,31 +43,23 @@ def change_session_states(spark: SparkSession, data_dir: str, output_dir: str |
 
 def change_trainee_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pause, reactivate and sign off trainees. Signing off keeps the row. Shows the state before and after."""
-    run = run_requests(spark, data_dir, [ops.UPDATE_TRAINEE_STATE], output_dir)
-    states = before_and_after(run, ops.UPDATE_TRAINEE_STATE.table, "id_estado_alumno", "state_before")
-    return _with_request_counts(states, run, ops.UPDATE_TRAINEE_STATE)
+    trainees = _patch(spark, data_dir, output_dir, ops.UPDATE_TRAINEE_STATE, F.max("stored_state").alias("found"))
+    before = F.coalesce("found", "id_estado_alumno").alias("state_before")
+    return trainees.select("id_alumno", before, "id_estado_alumno", *_COUNTS)
 
 
 def set_prescription_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set prescribed weights by hand, to any value that isn't negative. Shows the weight before and after."""
-    run = run_requests(spark, data_dir, [ops.UPDATE_WEIGHT], output_dir)
-    weights = before_and_after(run, ops.UPDATE_WEIGHT.table, "peso_sugerido", "weight_before")
-    return _with_request_counts(weights, run, ops.UPDATE_WEIGHT)
-
-
-def before_and_after(run: WriteRun, table: Table, column: str, name_before: str) -> DataFrame:
-    """Each stored row's id, and one of its columns as the run found it and as it wrote it."""
-    before = run.before[table].select(table.id, F.col(column).alias(name_before))
-    return before.join(run.after[table].select(table.id, column), table.id)
-
-
-def _patch(spark: SparkSession, data_dir: str, output_dir: str | None, operation: Operation) -> DataFrame:
-    run = run_requests(spark, data_dir, [operation], output_dir)
-    return _with_request_counts(run.after[operation.table], run, operation)
-
-
-def _with_request_counts(rows: DataFrame, run: WriteRun, operation: Operation) -> DataFrame:
-    key = operation.table.id
-    counts = run.verdicts(operation).groupBy(key)
-    counts = counts.agg(F.count_if(is_accepted()).alias("n_applied"), F.count_if(~is_accepted()).alias("n_rejected"))
-    return rows.join(counts, key, "left").fillna(0, ["n_applied", "n_rejected"])
+    prescriptions = _patch(spark, data_dir, output_dir, ops.UPDATE_WEIGHT, F.max("stored_weight").alias("found"))
+    before = F.coalesce("found", "peso_sugerido").alias("weight_before")
+    return prescriptions.select("id_rutina_ejercicio", before, "peso_sugerido", *_COUNTS)
+
+
+def _patch(
+    spark: SparkSession, data_dir: str, output_dir: str | None, operation: Operation, *aggregates: Column
+) -> DataFrame:
+    """The new table, each row with the counts and other ``aggregates`` of the requests for it."""
+    run, key = run_requests(spark, data_dir, [operation], output_dir), operation.table.id
+    counts = F.count_if(is_accepted()).alias("n_applied"), F.count_if(~is_accepted()).alias("n_rejected")
+    requests = run.verdicts(operation).groupBy(key).agg(*counts, *aggregates)
+    return run.after[operation.table].join(requests, key, "left").fillna(0, _COUNTS)

@@ -8,17 +8,26 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftledger.model.codes import ACTIVE
 from liftledger.model.operations import REQUEST_LOG, Kind, Operation
-from liftledger.model.tables import DATE, ID, TEXT, Field, Table
+from liftledger.model.tables import CODE, DATE, ID, KG, TEXT, Field, Table
 from liftledger.operators.joins import union_all
+from liftledger.operators.ordered import last_values
 from liftledger.sources.versions import Changes
 
 LOG_NUMBER = REQUEST_LOG.id
 ENVELOPE = [LOG_NUMBER, "id_lote", "operacion", "recibida_en", "emitida_en"]
 VERDICT = ["outcome", "new_id"]
-JUDGED_REQUESTS = REQUEST_LOG.schema.add("outcome", TEXT).add("new_id", ID)
+# The state and the prescribed weight that the row to update had before the run.
+FOUND_VALUES = ["stored_state", "stored_weight"]
+
+
+def judged_schema(log: Table) -> StructType:
+    """The columns of a log's requests once they are judged."""
+    verdict = log.schema.add("outcome", TEXT).add("new_id", ID)
+    return verdict.add("stored_state", CODE).add("stored_weight", KG)
 
 
 def in_table_terms(log: DataFrame, operation: Operation, *kept: str) -> DataFrame:
@@ -28,9 +37,14 @@ def in_table_terms(log: DataFrame, operation: Operation, *kept: str) -> DataFram
 
 
 def in_log_terms(verdicts: DataFrame, operation: Operation) -> DataFrame:
-    """Judged requests with their arguments named as in the log, so that they can be corrected and sent again."""
+    """Judged requests with their arguments named as in the log, so that they can be corrected and sent again.
+
+    A deletion also shows the unique key that it frees.
+    """
     arguments = (f"{column} AS {argument}" for argument, column in operation.columns.items())
-    return verdicts.selectExpr(*ENVELOPE, *arguments, *VERDICT)
+    freed = operation.table.unique if operation.kind is Kind.DELETE else ()
+    findings = (name for name in (*VERDICT, *FOUND_VALUES, "clave") if name in verdicts.columns)
+    return verdicts.selectExpr(*ENVELOPE, *arguments, *freed, *findings)
 
 
 def inserted_value(operation: Operation, column: Field) -> Column:
@@ -46,11 +60,8 @@ def inserted_value(operation: Operation, column: Field) -> Column:
     return given.cast(column.type).alias(column.name)
 
 
-def last_values(updates: DataFrame, key: str, columns: Iterable[str], order: str = LOG_NUMBER) -> DataFrame:
-    """Per key and column, the last value that is not null: the net effect of a series of partial updates."""
-    return updates.groupBy(key).agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns if name != key)
-    )
+def inserted_row(operation: Operation) -> list[Column]:
+    return [inserted_value(operation, column) for column in operation.table.fields]
 
 
 def changes_by_table(
@@ -70,7 +81,7 @@ def _changes(table: Table, operations: list[Operation], accepted: Callable[[Oper
 
     updates = rows(Kind.UPDATE, lambda operation: [LOG_NUMBER, *operation.columns.values()])
     return Changes(
-        added=rows(Kind.INSERT, lambda operation: [inserted_value(operation, column) for column in table.fields]),
-        patches=None if updates is None else last_values(updates, table.id, updates.columns[1:]),
+        added=rows(Kind.INSERT, inserted_row),
+        patches=None if updates is None else last_values(updates, table.id, LOG_NUMBER),
         removed=rows(Kind.DELETE, lambda operation: [table.id]),
     )

@@ -2,20 +2,29 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from liftledger.model.operations import OPERATIONS, REQUEST_LOG, SIDE_EFFECTS, Operation
+from liftledger.model.operations import CLIENT_KEYS, JUDGED_IDS, REQUEST_LOG, SIDE_EFFECTS, Operation
+from liftledger.model.tables import TABLES, Table
 from liftledger.operators.joins import union_all
-from liftledger.plans.writes.batch import Batch
+from liftledger.plans.writes.client_keys import new_client_keys
 from liftledger.plans.writes.judging import judge
-from liftledger.plans.writes.outcomes import UNKNOWN_OPERATION, is_accepted
-from liftledger.plans.writes.requests import JUDGED_REQUESTS, VERDICT, changes_by_table, in_log_terms, in_table_terms
+from liftledger.plans.writes.outcomes import is_accepted
+from liftledger.plans.writes.requests import (
+    FOUND_VALUES,
+    LOG_NUMBER,
+    VERDICT,
+    changes_by_table,
+    in_log_terms,
+    in_table_terms,
+    judged_schema,
+)
 from liftledger.sources.database import Database
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import output_location
-from liftledger.sources.versions import Revision, commit_once
+from liftledger.sources.versions import Changes, Revision, commit_once
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -38,11 +47,11 @@ class WriteRun:
 
     def verdicts(self, operation: Operation) -> DataFrame:
         """All requests for an operation, with their arguments named as the columns that they fill."""
-        return in_table_terms(self.accepted.unionByName(self.rejected), operation, *VERDICT)
+        return in_table_terms(self.accepted.unionByName(self.rejected), operation, *VERDICT, *FOUND_VALUES)
 
     def applied(self, operation: Operation) -> DataFrame:
         """Like ``verdicts``, but only the accepted requests."""
-        return in_table_terms(self.accepted, operation, *VERDICT)
+        return in_table_terms(self.accepted, operation, *VERDICT, *FOUND_VALUES)
 
 
 def run_requests(
@@ -55,38 +64,53 @@ def run_requests(
     """Apply the requests for some operations, and commit the changed tables and all verdicts together.
 
     No request is applied twice. A rerun after a stop starts again from the untouched input; a rerun after success
-    only reads the output; and a run that takes this output as its ``data_dir`` skips what was judged here.
+    only reads the output; and a run that takes this output as its ``data_dir`` skips what was judged here. If that
+    run meets a request that should have come before one judged here, it rejects it as 'out_of_order'.
 
     Args:
         operations: what to run. A side effect takes place only if it is listed too.
         output_dir: where to commit. Without it the run is a trial into scratch space.
         log_path: the request log, if it isn't the one that belongs to ``data_dir``.
     """
-    before = Database.open(spark, data_dir)
-    if log_path is not None:
-        before = before.with_paths({REQUEST_LOG: [Location(spark, log_path).uri]})
-    output = output_location(spark, output_dir)
-    names = sorted(operation.name for operation in operations)
-    version = commit_once(before, output, lambda: revise(before, operations), operations=names)
-    accepted, rejected = ((version / name).read(JUDGED_REQUESTS) for name in (ACCEPTED, REJECTED))
-    return WriteRun(before, Database.open(spark, output.uri), accepted, rejected)
+    before = open_with_input(spark, data_dir, REQUEST_LOG, log_path)
+    return commit_run(before, operations, REQUEST_LOG, output_location(spark, output_dir))
 
 
-def revise(db: Database, operations: Collection[Operation]) -> Revision:
+def open_with_input(spark: SparkSession, data_dir: str, source: Table, path: str | None) -> Database:
+    """A version of the tables, with a log or delivery taken from ``path`` if one is given."""
+    db = Database.open(spark, data_dir)
+    return db if path is None else db.with_paths({source: [Location(spark, path).uri]})
+
+
+def commit_run(
+    before: Database, operations: Collection[Operation], log: Table, output: Location, **parameters: Any
+) -> WriteRun:
+    """Like ``run_requests``, for an open version and either log. ``parameters`` further tell this run from others."""
+    run = {"operations": sorted(operation.name for operation in operations), "log": log.name, **parameters}
+    version = commit_once(before, output, lambda: revise(before, operations, log), **run)
+    accepted, rejected = ((version / name).read(judged_schema(log)) for name in (ACCEPTED, REJECTED))
+    return WriteRun(before, Database.open(before.spark, output.uri), accepted, rejected)
+
+
+def revise(db: Database, operations: Collection[Operation], log: Table) -> Revision:
     """Judge the new requests for some operations, and return what has to be committed for them."""
-    batch = judge(db, operations)
+    batch = judge(db, operations, log)
+    due, refused = batch.arrivals.due, batch.arrivals.refused
     judged = union_all(
         # A side effect that doesn't take place is nobody's request, so it isn't reported as rejected.
         in_log_terms(batch.accepted(operation) if operation in SIDE_EFFECTS else batch.verdicts(operation), operation)
         for operation in operations
     )
-    if batch.covers_whole_log:
-        judged = union_all([judged, _unknown_requests(batch)])
-    side_outputs = {ACCEPTED: judged.filter(is_accepted()), REJECTED: judged.filter(~is_accepted())}
-    return Revision(changes_by_table(operations, batch.accepted), side_outputs, batch.progress())
-
-
-def _unknown_requests(batch: Batch) -> DataFrame:
-    is_listed = F.col("operacion").isin([operation.name for operation in OPERATIONS])
-    unknown = batch.db.request_log.filter(batch.db.progress.is_beyond(UNKNOWN_OPERATION) & ~is_listed).distinct()
-    return unknown.withColumn("outcome", F.lit(UNKNOWN_OPERATION))
+    if not batch.is_linked:
+        # No request needed the new ids, so all tables get theirs in one sort.
+        judged = batch.numbered(judged, operations)
+    accepted, rejected = judged.filter(is_accepted()), judged.filter(~is_accepted())
+
+    if batch.is_linked:
+        changes = changes_by_table(operations, batch.accepted)
+        changes[CLIENT_KEYS] = Changes(added=union_all(new_client_keys(batch, table) for table in TABLES))
+        rejected = due.join(rejected.select(LOG_NUMBER, "outcome"), LOG_NUMBER)
+    else:
+        changes = changes_by_table(operations, lambda operation: in_table_terms(accepted, operation, *VERDICT))
+    changes[JUDGED_IDS] = Changes(added=batch.arrivals.ids)
+    return Revision(changes, {ACCEPTED: accepted, REJECTED: union_all([rejected, refused])}, batch.progress())

@@ -7,9 +7,11 @@ from liftledger.functions.metrics import earns_increase, raised_weight
 from liftledger.model.codes import APPLIED
 from liftledger.model.operations import APPLY_WEIGHT, INSERT_RECORD, RAISE_SUGGESTION, RESOLVE_SUGGESTION
 from liftledger.model.tables import LEVELS, PRESCRIPTIONS
+from liftledger.operators.joins import lookup
 from liftledger.plans import chains
 from liftledger.plans.writes.batch import Batch
 from liftledger.plans.writes.requests import ENVELOPE
+from liftledger.sources.scratch import materialize
 
 # The reason stored with every suggestion that the system raises by itself.
 AUTOMATIC_REASON = (
@@ -29,21 +31,25 @@ def applied_weights(batch: Batch) -> DataFrame:
 
 
 def proposed_increases(batch: Batch) -> DataFrame:
-    """A record that earns an increase proposes one, from the weight and level percentage of its moment."""
+    """A record that earns an increase proposes one, from the weight and level percentage of its moment.
+
+    In a linked batch that weight may depend on the batch's own suggestions, and is found while they are settled.
+    """
+    records, key = batch.accepted(INSERT_RECORD), PRESCRIPTIONS.id
+    terms = chains.progression_terms(batch.db, records, batch.added)
+    client_key = ["clave"] if batch.is_linked else []
     earning = (
-        batch.accepted(INSERT_RECORD)
-        .join(chains.prescriptions_with_trainee(batch.db), "id_rutina_ejercicio")
+        lookup(records, terms, key, "inner", batch.hot_keys(key, INSERT_RECORD))
         .filter(earns_increase())
-        .select(*ENVELOPE, "id_rutina_ejercicio", "id_nivel_alumno")
+        .select(*ENVELOPE, *client_key, key, LEVELS.id, "peso_actual", "porcentaje_incremento")
+        .withColumns({"operacion": F.lit(RAISE_SUGGESTION.name), "motivo": F.lit(AUTOMATIC_REASON)})
     )
-    earning = batch.with_value_then(earning, PRESCRIPTIONS, "peso_sugerido", "peso_actual")
-    earning = batch.with_value_then(earning, LEVELS, "porcentaje_incremento_base", "porcentaje_incremento")
-    proposal = {
-        "operacion": F.lit(RAISE_SUGGESTION.name),
-        "peso_sugerido": raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento")),
-        "motivo": F.lit(AUTOMATIC_REASON),
-    }
-    return earning.withColumns(proposal).filter(F.col("peso_sugerido").isNotNull()).drop("id_nivel_alumno")
+    earning = batch.as_updated(earning, INSERT_RECORD, LEVELS, "porcentaje_incremento_base", "porcentaje_incremento")
+    if not batch.is_linked:
+        earning = batch.as_updated(earning, INSERT_RECORD, PRESCRIPTIONS, "peso_sugerido", "peso_actual")
+        raised = raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento"))
+        earning = earning.withColumn("peso_sugerido", raised).dropna(subset="peso_sugerido")
+    return materialize(earning.drop(LEVELS.id))
 
 
 DERIVED_REQUESTS = {APPLY_WEIGHT: applied_weights, RAISE_SUGGESTION: proposed_increases}

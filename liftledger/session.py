@@ -1,7 +1,7 @@
 """Starting Spark with the settings that the jobs are designed for, and keeping it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -38,3 +38,19 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+class Once:
+    """Values by key, each computed when it is first asked for, from whichever thread. A failure is shared too."""
+
+    def __init__(self) -> None:
+        self._outcomes: dict[Hashable, Future] = {}
+
+    def __call__(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        outcome = self._outcomes.setdefault(key, first := Future())
+        if outcome is first:
+            try:
+                outcome.set_result(compute())
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()

@@ -1,49 +1,46 @@
 """Reading one version of the training log's tables.
 
 A folder holds a version in one of two ways. A plain folder has ``<table>.parquet`` for each table. The output
-of a write job has a ``version`` folder, whose manifest says where the files of each table lie: the tables that
-the job changed are inside it, and the others stay where they were.
+of a write job has a ``version`` folder, whose manifest lists the folders that make up each table: what the job
+wrote is inside it, and the rest stays where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.model import tables
-from liftledger.model.operations import REQUEST_LOG, Operation
+from liftledger.model.operations import CLIENT_KEYS, JUDGED_IDS, LINKED_LOG, REQUEST_LOG
 from liftledger.model.tables import Table
+from liftledger.operators.joins import union_all
+from liftledger.session import Once
+from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
 
 VERSION_FOLDER = "version"
 _MANIFEST = "_manifest.json"
 
+# What waits beside the stored tables to be applied to them.
+INPUTS = (REQUEST_LOG, LINKED_LOG, tables.DELIVERED_LINES)
+
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a version has got in the request log.
+    """How far a version has got in its request log. A chain of versions follows one log.
 
     Attributes:
-        judged_through: by operation, the log number up to which its requests have been judged.
-        used_ids: by table, the greatest id of earlier versions, so that a deleted row's id is not given out again.
+        judged_through: by operation, the last log number that was judged. Earlier requests have missed their turn.
+        last_ids: by table, the greatest id that it has ever had, so that a deleted row's is not given out again.
+        original_ids: by table, the greatest id from before the linked log, whose plain ids name no later row.
     """
 
     judged_through: Mapping[str, int] = field(default_factory=dict)
-    used_ids: Mapping[str, int] = field(default_factory=dict)
-
-    def is_beyond(self, operation_name: str) -> Column:
-        """Whether a row of the log comes after all that has been judged for an operation."""
-        judged_through = self.judged_through.get(operation_name)
-        return F.lit(True) if judged_through is None else F.col(REQUEST_LOG.id) > judged_through
-
-    def is_new_request(self, operations: Iterable[Operation]) -> Column:
-        """Whether a row of the log asks for one of the operations and is still to be judged."""
-        return reduce(or_, ((F.col("operacion") == each.name) & self.is_beyond(each.name) for each in operations))
+    last_ids: Mapping[str, int] = field(default_factory=dict)
+    original_ids: Mapping[str, int] = field(default_factory=dict)
 
 
 def _table_property(table: Table) -> property:
@@ -58,9 +55,10 @@ class Database:
     paths: Mapping[str, list[str]]
     progress: Progress = Progress()
     substitutes: Mapping[Table, DataFrame] = field(default_factory=dict)
-    # Listing a large table's files is slow, so each set of paths is opened and measured only once.
-    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, repr=False)
-    _sizes: dict[tuple[str, ...], int] = field(default_factory=dict, repr=False)
+    # How much larger than their stored files the substitutes may be.
+    grown_bytes: int = 0
+    # What was found out about sets of files, which never change. Derived versions share it.
+    once: Once = field(default_factory=Once, repr=False)
 
     goals = _table_property(tables.GOALS)
     levels = _table_property(tables.LEVELS)
@@ -76,27 +74,31 @@ class Database:
     request_log = _table_property(REQUEST_LOG)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Database:
-        """The version in a plain folder of tables or in the output folder of a write job."""
+    def open(cls, spark: SparkSession, folder: str | Database) -> Database:
+        """The version in a plain folder of tables or in the output folder of a write job. An open one is shared."""
+        if isinstance(folder, Database):
+            return folder
         location = Location(spark, folder)
         manifest = location / f"{VERSION_FOLDER}/{_MANIFEST}"
         if manifest.exists():
             content = manifest.read_json()
             return cls(spark, content["paths"], Progress(**content["progress"]))
-        names = [table.name for table in (*tables.TABLES, REQUEST_LOG)]
-        return cls(spark, {name: [f"{location}/{name}.parquet"] for name in names})
+        paths = {table.name: [f"{location}/{table}.parquet"] for table in (*tables.TABLES, *INPUTS)}
+        return cls(spark, paths | {JUDGED_IDS.name: [], CLIENT_KEYS.name: []})
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table in self.substitutes:
-            return self.substitutes[table]
-        paths = tuple(self.paths[table.name])
-        if paths not in self._scans:
-            self._scans[paths] = self.spark.read.schema(table.schema).parquet(*paths)
-        return self._scans[paths]
-
-    def with_rows(self, substitutes: Mapping[Table, DataFrame]) -> Database:
+        return self.substitutes[table] if table in self.substitutes else self.stored(table)
+
+    def stored(self, table: Table) -> DataFrame:
+        """The rows in the table's files, even if it has a substitute."""
+        if not (paths := self.paths[table.name]):
+            return literal_rows(self.spark, [], table.schema)
+        return self.once(("rows", *paths), lambda: self.spark.read.schema(table.schema).parquet(*paths))
+
+    def with_rows(self, substitutes: Mapping[Table, DataFrame], grown_bytes: int = 0) -> Database:
         """This version with some tables replaced by DataFrames."""
-        return replace(self, substitutes={**self.substitutes, **substitutes})
+        substitutes = {**self.substitutes, **substitutes}
+        return replace(self, substitutes=substitutes, grown_bytes=self.grown_bytes + grown_bytes)
 
     def with_paths(self, paths: Mapping[Table, list[str]]) -> Database:
         """This version with some tables read from other files."""
@@ -105,16 +107,17 @@ class Database:
     def with_progress(self, progress: Progress) -> Database:
         return replace(self, progress=progress)
 
-    def last_id(self, table: Table) -> int:
-        """The greatest id that the table has ever had; 0 if it has had no row."""
-        known = [self[table].agg(F.max(table.id)).first()[0], self.progress.used_ids.get(table.name)]
-        return max((value for value in known if value is not None), default=0)
-
-    def size_in_bytes(self, table: Table) -> int:
-        paths = tuple(self.paths[table.name])
-        if paths not in self._sizes:
-            self._sizes[paths] = sum(Location(self.spark, path).size_in_bytes() for path in paths)
-        return self._sizes[paths]
+    def last_ids(self, wanted: Collection[Table]) -> dict[str, int]:
+        """By name, the greatest id that each table has ever had; 0 if it has had no row."""
+        known = dict(self.progress.last_ids)
+        if unknown := [table for table in wanted if table.name not in known]:
+            ids = union_all(self[table].selectExpr(f"'{table}' AS name", f"{table.id} AS id") for table in unknown)
+            known.update(ids.groupBy("name").agg(F.max("id")).collect())
+        return {table.name: known.get(table.name, 0) for table in wanted}
+
+    def stored_bytes(self, table: Table) -> int:
+        paths = self.paths[table.name]
+        return self.once(("bytes", *paths), lambda: sum(Location(self.spark, path).size_in_bytes() for path in paths))
 
     def write_manifest(self, version_folder: Location) -> None:
         """Describe this version's files and progress, for ``open`` to find."""

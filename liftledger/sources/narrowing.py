@@ -1,11 +1,12 @@
 """Reading only the part of a large table that a small batch of rows is about."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from liftledger.functions.text import key_text
 from liftledger.limits import BROADCAST_BATCH_ROWS, FILTERED_TABLE_BYTES
 from liftledger.model.tables import Table
 from liftledger.sources.database import Database
@@ -14,24 +15,39 @@ from liftledger.sources.database import Database
 class KeyFilter:
     """Filters large tables as they are scanned, so that they aren't shuffled for the sake of a small batch.
 
-    The filter is a broadcast of the hashes of the batch's keys. If the batch is too large for that, tables are left
-    whole. So callers get at least the rows that they asked for, and must still join.
+    The range of the batch's ids lets Parquet skip whole files and row groups. The rest is tested against a broadcast
+    of the hashes of the batch's keys, unless the batch is too large for that. So callers get at least the rows that
+    they asked for, and must still join.
     """
 
     def __init__(self, db: Database, batch: DataFrame):
-        self._db = db
-        self._batch_rows = cache(batch.count)
+        self._db, self._batch = db, batch
+        self._types = dict(batch.dtypes)
 
-    def stored_rows(self, table: Table, wanted: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
-        """The table's rows whose ``key``, by default the id, occurs in ``wanted``, which is a part of the batch."""
-        return self.narrow(self._db[table], table, wanted, key)
+    def applies_to(self, table: Table) -> bool:
+        """Whether the table is large enough to be worth filtering."""
+        return self._db.stored_bytes(table) + self._db.grown_bytes > FILTERED_TABLE_BYTES.value(self._db.spark)
 
-    def narrow(self, rows: DataFrame, table: Table, wanted: DataFrame, key: Sequence[Column | str] = ()) -> DataFrame:
+    def stored_rows(self, table: Table, key: Sequence[str] = ()) -> DataFrame:
+        """The table's rows whose ``key``, by default the id, occurs in the batch. Texts compare as key texts do."""
+        return self.narrow(self._db[table], table, key)
+
+    def narrow(self, rows: DataFrame, table: Table, key: Sequence[str] = ()) -> DataFrame:
         """Like ``stored_rows``, for other ``rows`` that grow with the table."""
-        spark = self._db.spark
-        is_large = self._db.size_in_bytes(table) > FILTERED_TABLE_BYTES.value(spark)
-        if not is_large or self._batch_rows() > BROADCAST_BATCH_ROWS.value(spark):
+        if not self.applies_to(table):
+            return rows
+        key = key or [table.id]
+        for name in key:
+            if self._types[name] == "bigint":
+                rows = rows.filter(F.col(name).between(*self._extent[name]))
+        if self._extent["n_rows"] > BROADCAST_BATCH_ROWS.value(self._db.spark):
             return rows
-        key_hash = F.xxhash64(*(key or [table.id]))
-        hashes = wanted.select(key_hash.alias("wanted_hash")).distinct()
+        key_hash = F.xxhash64(*(key_text(name) if self._types[name] == "string" else name for name in key))
+        hashes = self._batch.select(key_hash.alias("wanted_hash"))
         return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+
+    @cached_property
+    def _extent(self) -> Row:
+        ids = (name for name, data_type in self._types.items() if data_type == "bigint")
+        ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in ids)
+        return self._batch.agg(F.count("*").alias("n_rows"), *ranges).first()

@@ -1,13 +1,16 @@
-"""Committing changes to the tables as a new version. The input version is never touched."""
+"""Committing changes to the tables as a new version. The input version is never touched.
+
+A table that only gains rows keeps its files, and the new rows go to ``<table>_added``. A table with updates or
+deletions is written whole, as ``<table>.parquet``. The version's manifest lists the parts of each.
+"""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.limits import REWRITTEN_TABLE_BYTES
 from liftledger.model.tables import Table
 from liftledger.session import concurrently
 from liftledger.sources.database import VERSION_FOLDER, Database, Progress
@@ -70,11 +73,22 @@ def commit_once(db: Database, output: Location, prepare: Callable[[], Revision],
 def _commit(db: Database, revision: Revision, version: Location) -> None:
     outputs, paths = dict(revision.side_outputs), {}
     for table, changes in revision.changes.items():
-        name = f"{table.name}.parquet"
-        keeps_files = changes.only_adds and db.size_in_bytes(table) > REWRITTEN_TABLE_BYTES.value(db.spark)
-        outputs[name] = changes.added if keeps_files else changes.applied_to(db[table], table)
-        paths[table] = [*(db.paths[table.name] if keeps_files else []), f"{version}/{name}"]
+        if changes.only_adds:
+            name, rows, earlier_parts = f"{table}_added", changes.added, db.paths[table.name]
+        else:
+            name, rows, earlier_parts = f"{table}.parquet", changes.applied_to(db[table], table), []
+        outputs[name], paths[table] = rows, [*earlier_parts, f"{version}/{name}"]
 
     with version.staged() as draft:
         concurrently(db.spark, lambda name: outputs[name].write.parquet(f"{draft}/{name}"), outputs)
-        db.with_paths(paths).with_progress(revision.progress or db.progress).write_manifest(draft)
+        db.with_paths(paths).with_progress(revision.progress or _progress_after(db, revision)).write_manifest(draft)
+
+
+def _progress_after(db: Database, revision: Revision) -> Progress:
+    """The progress after changes that come from no request log. Only the remembered ids can move."""
+    last_ids = dict(db.progress.last_ids)
+    for table, changes in revision.changes.items():
+        if changes.added is not None and table.name in last_ids:
+            greatest = F.greatest(F.max(table.id), F.lit(last_ids[table.name]))
+            last_ids[table.name] = changes.added.agg(greatest).first()[0]
+    return replace(db.progress, last_ids=last_ids)

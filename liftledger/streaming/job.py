@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,10 @@ class StreamJob(ABC):
         """The streaming transformations to apply before the rows reach ``process``."""
         return stream
 
+    def grown_tables(self, substitutes: Mapping[Table, DataFrame]) -> Database:
+        """The stored tables with some replaced. Any of them may be larger by as much as the journal."""
+        return self.db.with_rows(substitutes, self.journal.last.n_bytes)
+
     def watch(self, arrivals: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of Parquet files that arrive at a path, oldest first."""
         reader = self.spark.readStream.schema(self.source.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from liftledger.limits import BATCHES_PER_SNAPSHOT
+from liftledger.operators.ordered import last_values
 from liftledger.session import concurrently
 from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
@@ -19,7 +20,7 @@ _COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class JournalTable:
-    """A table of the journal. With a ``key``, a newer row replaces the older one; without, rows only add up."""
+    """A table of the journal. With a ``key``, newer values replace older ones unless null; without, rows add up."""
 
     name: str
     schema: StructType | str
@@ -36,11 +37,12 @@ class Entry:
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished micro-batch: its number, those of the latest and of the next snapshot, and its entry's notes."""
+    """A finished micro-batch: its number, those of the latest and next snapshot, all bytes written, and its notes."""
 
     batch: int = -1
     snapshot: int = 0
     next_snapshot: int = 0
+    n_bytes: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -66,25 +68,30 @@ class Journal:
         if batch_id >= commit.next_snapshot:
             commit = replace(commit, snapshot=batch_id, next_snapshot=batch_id + BATCHES_PER_SNAPSHOT.value(spark))
 
-        def write(table: JournalTable) -> None:
+        def write(table: JournalTable) -> int:
             rows = entry.rows[table]
             if table.key and commit.snapshot > self.last.snapshot:
-                rows = self.read(table).join(rows, table.key, "left_anti").unionByName(rows)
-            (self.folder / f"{table.name}/{_BATCH}={batch_id}").write_once(rows)
+                earlier = self.read(table).withColumn(_BATCH, F.lit(self.last.batch))
+                rows = last_values(earlier.unionByName(rows.withColumn(_BATCH, F.lit(batch_id))), table.key, _BATCH)
+            partition = self.folder / f"{table.name}/{_BATCH}={batch_id}"
+            partition.write_once(rows)
+            return partition.size_in_bytes()
 
-        concurrently(spark, write, entry.rows)
+        commit = replace(commit, n_bytes=commit.n_bytes + sum(concurrently(spark, write, entry.rows)))
         (self.folder / f"{_COMMITS}/{batch_id}").write_json(asdict(commit))
         self.last = commit
 
-    def read(self, table: JournalTable) -> DataFrame:
-        """The table as of the last committed micro-batch."""
-        last = self.last
+    def read(self, table: JournalTable, since: int = 0) -> DataFrame:
+        """The table as of the last committed micro-batch; without a key, optionally only ``since`` a micro-batch."""
+        spark, last = self.folder.spark, self.last
         columns = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
-        if last.batch < 0:
-            return literal_rows(self.folder.spark, [], columns)
-
-        rows = (self.folder / table.name).read(StructType([*columns, StructField(_BATCH, LongType())]))
-        if table.key is None:
-            return rows.filter(F.col(_BATCH) <= last.batch).drop(_BATCH)
-        newest = (F.max_by(name, _BATCH).alias(name) for name in columns.names if name != table.key)
-        return rows.filter(F.col(_BATCH).between(last.snapshot, last.batch)).groupBy(table.key).agg(*newest)
+        first = last.snapshot if table.key else since
+        if first > last.batch:
+            return literal_rows(spark, [], columns)
+
+        folder = f"{self.folder}/{table.name}"
+        # Naming the partitions saves listing all earlier ones.
+        paths = [f"{folder}/{_BATCH}={batch}" for batch in range(first, last.batch + 1)] if first else [folder]
+        reader = spark.read.schema(StructType([*columns, StructField(_BATCH, LongType())])).option("basePath", folder)
+        rows = reader.parquet(*paths).filter(F.col(_BATCH) <= last.batch)
+        return last_values(rows, table.key, _BATCH) if table.key and first < last.batch else rows.drop(_BATCH)

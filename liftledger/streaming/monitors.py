@@ -1,7 +1,7 @@
 """Jobs that watch the request stream without validating it.
 
-Requests must first arrive in log order; within a micro-batch any order will do. A log number that is not above
-those of earlier micro-batches is a repeated delivery, so recognising repeats takes one number and no timeout.
+Requests must first arrive in log order; within a micro-batch any order will do. A repeated delivery counts once,
+however late it comes. A request whose turn has already passed when it first arrives is set aside in ``out_of_order``.
 """
 
 from datetime import datetime, timedelta
@@ -27,8 +27,11 @@ _SETTLED = JournalTable(
     "id_solicitud long, id_sugerencia long, recibida_en timestamp_ntz, filed_at timestamp_ntz, filing_id long",
 )
 
-# Notes of the journal: the greatest log number and the latest server time seen so far.
-_SEEN_THROUGH, _CLOCK = "seen_through", "clock"
+_RECEIVED = JournalTable("received_ids", "id_solicitud long")
+
+# Notes of the journal: the greatest log number so far, and for some recent server times the last micro-batch by which
+# the clock had not gone beyond them.
+_SEEN_THROUGH, _CLOCKS = "seen_through", "clocks"
 
 
 class HourlyLoad(StreamJob):
@@ -45,7 +48,7 @@ class HourlyLoad(StreamJob):
         return stream.filter(F.col("operacion") == INSERT_RECORD.name).select(*ENVELOPE, *INSERT_RECORD.columns)
 
     def process(self, arrived: DataFrame) -> Entry:
-        requests = _first_deliveries(arrived, self.journal)
+        requests, receipt = _first_deliveries(arrived, self.journal)
         sent = F.coalesce("emitida_en", "recibida_en")
         is_late = F.col("recibida_en") > sent + F.lit(self.tolerance)
         # date_trunc would pass through the session's time zone, and could move an hour that it doesn't have.
@@ -69,9 +72,7 @@ class HourlyLoad(StreamJob):
             .filter("touched")
             .drop("touched")
         )
-        newest = requests.agg(F.max(LOG_NUMBER)).first()[0]
-        notes = self.journal.last.notes if newest is None else {_SEEN_THROUGH: newest}
-        return Entry({_HOURS: hours, _LATE: requests.filter(is_late)}, notes)
+        return Entry({**receipt.rows, _HOURS: hours, _LATE: requests.filter(is_late)}, receipt.notes)
 
     def result(self) -> DataFrame:
         return self.journal.read(_HOURS)
@@ -80,35 +81,39 @@ class HourlyLoad(StreamJob):
 class ResolutionFilings(StreamJob):
     """Pairs each resolution with the first request for its history entry received within ``deadline`` after it.
 
-    A resolution goes to ``settled`` as soon as it is paired, or without a filing once the server's clock has passed
-    its deadline. Each micro-batch looks back over one deadline's worth of earlier requests, and no further. Should
-    that clock ever jump back and bring an earlier filing, the resolution is settled a second time.
+    A resolution goes to ``settled`` as soon as it is paired, or without a filing once any request shows that the
+    server's clock has passed its deadline. Each micro-batch opens only those of the last deadline's worth of time.
+    Should that clock ever jump back and bring an earlier filing, the resolution is settled a second time.
     """
 
     source = REQUEST_LOG
     deadline = timedelta(hours=24)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        operation = F.col("operacion")
-        wanted = operation.isin(RESOLVE_SUGGESTION.name, INSERT_HISTORY.name) & F.isnotnull("id_sugerencia")
-        is_filing = (operation == INSERT_HISTORY.name).alias("is_filing")
-        return stream.filter(wanted).select(LOG_NUMBER, "id_sugerencia", "recibida_en", is_filing)
+        return stream.select(LOG_NUMBER, "operacion", "id_sugerencia", "recibida_en")
 
     def process(self, arrived: DataFrame) -> Entry:
-        requests, notes = _first_deliveries(arrived, self.journal), self.journal.last.notes
-        newest, earliest, clock = requests.agg(F.max(LOG_NUMBER), F.min("recibida_en"), F.max("recibida_en")).first()
-        if newest is None:
-            return Entry({_SEEN: requests, _SETTLED: self.journal.read(_SETTLED).limit(0)}, notes)
-        if _CLOCK in notes:
-            clock_before = datetime.fromisoformat(notes[_CLOCK])
-            earliest, clock = min(earliest, clock_before), max(clock, clock_before)
-
-        is_recent = F.col("recibida_en") >= _moment(earliest - self.deadline)
-        is_overdue = F.col("recibida_en") < _moment(clock - self.deadline)
-        paired = self._paired(self.journal.read(_SEEN).filter(is_recent).unionByName(requests))
-        settled_before = self.journal.read(_SETTLED).filter(is_recent)
+        operation, last = F.col("operacion"), self.journal.last
+        wanted = operation.isin(RESOLVE_SUGGESTION.name, INSERT_HISTORY.name) & F.isnotnull("id_sugerencia")
+        requests, receipt = _first_deliveries(arrived.filter(wanted), self.journal)
+        requests = requests.withColumn("is_filing", operation == INSERT_HISTORY.name).drop("operacion")
+
+        clocks = {datetime.fromisoformat(time): batch for time, batch in last.notes.get(_CLOCKS, {}).items()}
+        latest, earliest = arrived.agg(F.max("recibida_en")).first()[0], requests.agg(F.min("recibida_en")).first()[0]
+        times = [time for time in (max(clocks, default=None), earliest, latest) if time is not None]
+        if not times:
+            return Entry({**receipt.rows, _SEEN: requests, _SETTLED: self.journal.read(_SETTLED)}, receipt.notes)
+        horizon = min(times) - self.deadline
+        since = max((batch + 1 for time, batch in clocks.items() if time < horizon), default=0)
+        clocks = {time: batch for time, batch in clocks.items() if batch >= since - 1} | {max(times): last.batch + 1}
+
+        is_recent = F.col("recibida_en") >= _moment(horizon)
+        is_overdue = F.col("recibida_en") < _moment(max(times) - self.deadline)
+        paired = self._paired(self.journal.read(_SEEN, since).filter(is_recent).unionByName(requests))
+        settled_before = self.journal.read(_SETTLED, since).filter(is_recent)
         settled = paired.filter(F.isnotnull("filing_id") | is_overdue).subtract(settled_before)
-        return Entry({_SEEN: requests, _SETTLED: settled}, {_SEEN_THROUGH: newest, _CLOCK: clock.isoformat()})
+        notes = {**receipt.notes, _CLOCKS: {time.isoformat(): batch for time, batch in clocks.items()}}
+        return Entry({**receipt.rows, _SEEN: requests, _SETTLED: settled}, notes)
 
     def result(self) -> DataFrame:
         """Every resolution with its filing and the delay in whole seconds. Both are null while there is none."""
@@ -136,10 +141,18 @@ class ResolutionFilings(StreamJob):
         return paired.withColumns({name: F.when(in_time, F.col(name)) for name in ("filed_at", "filing_id")})
 
 
-def _first_deliveries(arrived: DataFrame, journal: Journal) -> DataFrame:
-    if _SEEN_THROUGH in journal.last.notes:
-        arrived = arrived.filter(F.col(LOG_NUMBER) > journal.last.notes[_SEEN_THROUGH])
-    return materialize(arrived.distinct())
+def _first_deliveries(arrived: DataFrame, journal: Journal) -> tuple[DataFrame, Entry]:
+    """The requests that are new and in their turn, and what the journal must keep to tell them from later ones."""
+    requests, number = materialize(arrived.distinct()), F.col(LOG_NUMBER)
+    oldest, newest = requests.agg(F.min(number), F.max(number)).first()
+    seen_through, unseen = journal.last.notes.get(_SEEN_THROUGH), requests.limit(0)
+    if None not in (oldest, seen_through) and oldest <= seen_through:
+        received = journal.read(_RECEIVED).filter(number >= oldest)
+        unseen = materialize(requests.filter(number <= seen_through).join(received, LOG_NUMBER, "left_anti"))
+        requests = requests.filter(number > seen_through)
+    rows = {_RECEIVED: requests.unionByName(unseen).select(number), JournalTable("out_of_order", unseen.schema): unseen}
+    reached = max((each for each in (newest, seen_through) if each is not None), default=None)
+    return requests, Entry(rows, {_SEEN_THROUGH: reached})
 
 
 def _moment(time: datetime) -> Column:

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
-from liftledger.model.tables import PRESCRIPTIONS, RECORDS, SESSIONS, SUGGESTIONS
-from liftledger.operators.joins import flag_matches
+from liftledger.model.tables import PRESCRIPTIONS, RECORDS, SESSIONS, SUGGESTIONS, TRAINEES
+from liftledger.operators.joins import flag_matches, hot_keys_in, lookup
 from liftledger.plans import chains
 from liftledger.plans.writes.bulk import suggestions_for
+from liftledger.sources.database import Progress
 from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry, JournalTable
 
-_RAISED = JournalTable(SUGGESTIONS.name, SUGGESTIONS.schema)
+_RAISED = JournalTable(f"{SUGGESTIONS}_added", SUGGESTIONS.schema)
 _TOTALS = JournalTable(
     "totals",
     "id_alumno long, n_records long, n_sessions long, volume_kg decimal(38,2), n_completed long, last_date date",
@@ -38,13 +39,11 @@ class SuggestionRaiser(StreamJob):
         return stream.drop("id_sesion", "peso_utilizado", "observaciones")
 
     def process(self, arrived: DataFrame) -> Entry:
-        db = self.db.with_rows(
-            {
-                SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED)),
-                PRESCRIPTIONS: KeyFilter(self.db, arrived).stored_rows(PRESCRIPTIONS, arrived),
-            }
-        )
-        return Entry({_RAISED: suggestions_for(arrived, db, self.run_date).select(SUGGESTIONS.columns)})
+        last_ids = self.journal.last.notes or self.db.last_ids([SUGGESTIONS])
+        db = self.grown_tables({SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED))})
+        raised = suggestions_for(materialize(arrived), db.with_progress(Progress(last_ids=last_ids)), self.run_date)
+        notes = {SUGGESTIONS.name: last_ids[SUGGESTIONS.name] + raised.count()}
+        return Entry({_RAISED: raised.select(SUGGESTIONS.columns)}, notes)
 
     def result(self) -> DataFrame:
         """The suggestions raised so far, each with the trainee whom it is for."""
@@ -67,16 +66,19 @@ class TraineeTotals(StreamJob):
         return stream.drop("id_registro", "rir_promedio", "observaciones")
 
     def process(self, arrived: DataFrame) -> Entry:
-        key_filter = KeyFilter(self.db, arrived)
-        db = self.db.with_rows({table: key_filter.stored_rows(table, arrived) for table in (PRESCRIPTIONS, SESSIONS)})
-        counted = key_filter.narrow(self.journal.read(_COUNTED_SESSIONS), SESSIONS, arrived)
+        arrived, db = materialize(arrived), self.grown_tables({})
+        keys = KeyFilter(db, arrived)
+        db = db.with_rows({table: keys.stored_rows(table) for table in (PRESCRIPTIONS, SESSIONS)})
+        counted = keys.narrow(self.journal.read(_COUNTED_SESSIONS), SESSIONS)
 
-        records = arrived.join(chains.prescription_targets(db), "id_rutina_ejercicio", "left")
+        hot = hot_keys_in(arrived, arrived.count(), PRESCRIPTIONS.id, spread_by=SESSIONS.id)
+        records = lookup(arrived, chains.prescription_targets(db), PRESCRIPTIONS.id, hot=hot)
         per_session = chains.session_totals(records, db).withColumnRenamed("fecha", "last_date")
         per_session = materialize(flag_matches(per_session, counted, "counted"))
         is_new = ~F.col("counted")
 
-        earlier = self.result().join(per_session.select("id_alumno").distinct(), "id_alumno", "left_semi")
+        earlier = KeyFilter(db, per_session).narrow(self.result(), TRAINEES)
+        earlier = earlier.join(per_session.select("id_alumno").distinct(), "id_alumno", "left_semi")
         totals = (
             earlier.unionByName(per_session.withColumn("n_sessions", is_new.cast("bigint")).select(earlier.columns))
             .groupBy("id_alumno")

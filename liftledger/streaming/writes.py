@@ -4,28 +4,24 @@ Requests must first arrive in log order; within a micro-batch any order will do.
 however late it comes. A request whose turn has already passed when it first arrives is rejected as 'out_of_order'.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftledger.model import operations as ops
-from liftledger.model.operations import REQUEST_LOG, Operation
+from liftledger.model.codes import PENDING
+from liftledger.model.operations import CLIENT_KEYS, JUDGED_IDS, LINKED_LOG, REQUEST_LOG, Operation
+from liftledger.model.tables import CODE, TABLES, Table
 from liftledger.operators.joins import union_all
-from liftledger.plans.writes.requests import (
-    ENVELOPE,
-    JUDGED_REQUESTS,
-    LOG_NUMBER,
-    VERDICT,
-    changes_by_table,
-    in_table_terms,
-)
+from liftledger.plans.writes.arrivals import requests_for
+from liftledger.plans.writes.requests import LOG_NUMBER, in_table_terms, judged_schema
 from liftledger.plans.writes.runs import ACCEPTED, REJECTED, revise
 from liftledger.sources.database import Database, Progress
 from liftledger.sources.location import Location
-from liftledger.sources.scratch import materialize
-from liftledger.sources.versions import Revision, commit_once
+from liftledger.sources.versions import Changes, Revision, commit_once
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.journal import Entry, JournalTable
 
@@ -33,33 +29,32 @@ from liftledger.streaming.journal import Entry, JournalTable
 class RequestStream(StreamJob):
     """Judges the requests for some ``operations`` as they arrive.
 
-    Each micro-batch writes its ``accepted`` and ``rejected`` requests, its new rows under the name of their table,
-    and its updated values under ``<table>_updates``. Stored tables are not rewritten until ``save_version``.
+    Each micro-batch writes its ``accepted`` and ``rejected`` requests, and its changes as ``<table>_added``,
+    ``<table>_patches`` and ``<table>_removed``. Of the earlier changes it reads only those in the range of its own
+    keys, and it takes the next ids from the journal. Stored tables are not rewritten until ``save_version``.
     """
 
     source = REQUEST_LOG
     operations: ClassVar[tuple[Operation, ...]]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        arguments = sorted({argument for operation in self.operations for argument in operation.columns})
-        names = [operation.name for operation in self.operations]
-        return stream.filter(F.col("operacion").isin(names)).select(*ENVELOPE, *arguments)
+        return requests_for(stream, self.operations)
 
     def process(self, arrived: DataFrame) -> Entry:
-        db = self.current_tables().with_rows({REQUEST_LOG: materialize(arrived)})
-        revision = revise(db, self.operations)
-        written = dict(revision.side_outputs)
-        written[REJECTED] = union_all([written[REJECTED], self._out_of_order(db)])
+        revision = revise(self.current_tables().with_rows({self.source: arrived}), self.operations, self.source)
+        written = {JournalTable(name, rows.schema): rows for name, rows in revision.side_outputs.items()}
+        columns = {}
         for table, changes in revision.changes.items():
-            written |= {table.name: changes.added, f"{table.name}_updates": changes.patches}
-        tables = {JournalTable(name, rows.schema): rows for name, rows in written.items() if rows is not None}
-        return Entry(tables, asdict(revision.progress))
+            parts = {part.name: rows for part in fields(changes) if (rows := getattr(changes, part.name)) is not None}
+            written |= {_change_table(table, part, rows.columns): rows for part, rows in parts.items()}
+            columns[table.name] = {part: rows.columns for part, rows in parts.items()}
+        return Entry(written, {"progress": asdict(revision.progress), "changed_columns": columns})
 
     def current_tables(self) -> Database:
         """The stored tables with all committed requests applied."""
         revision = self._revision_so_far()
         current = {table: changes.applied_to(self.db[table], table) for table, changes in revision.changes.items()}
-        return self.db.with_rows(current).with_progress(revision.progress)
+        return self.grown_tables(current).with_progress(revision.progress)
 
     def save_version(self, output_dir: str) -> None:
         """Commit the current tables as a version, from which batch jobs or a fresh stream can go on."""
@@ -67,24 +62,27 @@ class RequestStream(StreamJob):
         commit_once(self.db, Location(self.spark, output_dir), self._revision_so_far, **run)
 
     def accepted(self) -> DataFrame:
-        return self.journal.read(JournalTable(ACCEPTED, JUDGED_REQUESTS))
+        return self.journal.read(JournalTable(ACCEPTED, judged_schema(self.source)))
 
     def rejected(self) -> DataFrame:
-        return self.journal.read(JournalTable(REJECTED, JUDGED_REQUESTS))
-
-    def _out_of_order(self, db: Database) -> DataFrame:
-        """The requests of a micro-batch that this stream has gone past without ever seeing them."""
-        is_passed = self.db.progress.is_new_request(self.operations) & ~db.progress.is_new_request(self.operations)
-        passed = db.request_log.filter(is_passed)
-        repeats = self.accepted().unionByName(self.rejected()).join(passed, LOG_NUMBER, "left_semi")
-        return passed.join(repeats, LOG_NUMBER, "left_anti").distinct().withColumn("outcome", F.lit("out_of_order"))
+        return self.journal.read(JournalTable(REJECTED, judged_schema(self.source)))
 
     def _revision_so_far(self) -> Revision:
         if not (notes := self.journal.last.notes):
             return Revision({}, progress=self.db.progress)
-        accepted = self.accepted()
-        changes = changes_by_table(self.operations, lambda operation: in_table_terms(accepted, operation, *VERDICT))
-        return Revision(changes, progress=Progress(**notes))
+
+        def changes_of(table: Table) -> Changes:
+            parts = notes["changed_columns"][table.name].items()
+            return Changes(**{part: self.journal.read(_change_table(table, part, columns)) for part, columns in parts})
+
+        changed = (table for table in (*TABLES, JUDGED_IDS, CLIENT_KEYS) if table.name in notes["changed_columns"])
+        return Revision({table: changes_of(table) for table in changed}, progress=Progress(**notes["progress"]))
+
+
+def _change_table(table: Table, part: str, columns: list[str]) -> JournalTable:
+    """Where one part of a table's ``Changes`` is kept. Patches to the same row are merged."""
+    schema = StructType([table.schema[name] for name in columns])
+    return JournalTable(f"{table}_{part}", schema, key=table.id if part == "patches" else None)
 
 
 class RecordIntake(RequestStream):
@@ -125,3 +123,38 @@ class WeightUpdates(RequestStream):
             F.count("*").alias("n_changes"),
             F.max(LOG_NUMBER).alias(LOG_NUMBER),
         )
+
+
+class ProgressionCycle(RequestStream):
+    """Runs the linked log live: records raise suggestions, and resolving one frees its prescription for the next.
+
+    The result is each suggestion that the stream has added, with its state now and the requests that resolved it and
+    filed it in the history.
+    """
+
+    source = LINKED_LOG
+    operations = ops.EVERYTHING
+
+    def result(self) -> DataFrame:
+        accepted, key, inserts = self.accepted(), "id_sugerencia", (ops.INSERT_SUGGESTION, ops.RAISE_SUGGESTION)
+        added = union_all(in_table_terms(accepted, insert, "new_id") for insert in inserts)
+        resolved = in_table_terms(accepted, ops.RESOLVE_SUGGESTION).withColumnRenamed(LOG_NUMBER, "resolved_by")
+        filed = in_table_terms(accepted, ops.INSERT_HISTORY).withColumnRenamed(LOG_NUMBER, "filed_by")
+        return (
+            added.withColumnRenamed("new_id", key)
+            .join(resolved.select(key, "id_estado_sugerencia", "resolved_by"), key, "left")
+            .join(filed.select(key, "filed_by"), key, "left")
+            .select(
+                LOG_NUMBER,
+                key,
+                "id_rutina_ejercicio",
+                (F.col("operacion") == ops.RAISE_SUGGESTION.name).alias("automatic"),
+                F.to_date("recibida_en").alias("fecha_sugerencia"),
+                "peso_actual",
+                "peso_sugerido",
+                "porcentaje_incremento",
+                F.coalesce("id_estado_sugerencia", F.lit(PENDING).cast(CODE)).alias("id_estado_sugerencia"),
+                "resolved_by",
+                "filed_by",
+            )
+        )

@@ -77,3 +77,8 @@ def data_dir(request):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    return tmp_path / "inbox"

@@ -1,5 +1,6 @@
 """Writing and reading folders of tables without Spark."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +10,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
-from liftledger.model.operations import REQUEST_LOG
 from liftledger.model.tables import TABLES
+from liftledger.sources.database import INPUTS
 
-ALL_TABLES = {table.name: table for table in (*TABLES, REQUEST_LOG)}
+ALL_TABLES = {table.name: table for table in (*TABLES, *INPUTS)}
 _FILLERS = {"string": "x", "date": date(2026, 1, 1), "timestamp_ntz": datetime(2026, 7, 1, 12)}
 
 
@@ -31,6 +32,13 @@ def write_rows(path, table_name, rows):
     pq.write_table(pa.Table.from_pylist(complete, to_arrow_schema(table.schema)), path)
 
 
+def deliver(inbox, table, table_rows):
+    """Add a file that counts as newer than all before it."""
+    number = len(list(inbox.glob("*"))) + 1
+    write_rows(inbox / f"{number}.parquet", table.name, table_rows)
+    os.utime(inbox / f"{number}.parquet", (number, number))
+
+
 def read_tables(folder):
     return {name: pq.read_table(Path(folder) / f"{name}.parquet").to_pylist() for name in ALL_TABLES}
 

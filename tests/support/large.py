@@ -1,5 +1,7 @@
 """Settings under which small inputs take the paths that large and skewed ones would."""
 
+import re
+
 from liftledger import limits
 
 AS_IF_LARGE = {
@@ -7,5 +9,6 @@ AS_IF_LARGE = {
     limits.SMALL_GROUP_ROWS.key: "0",
     limits.SALTED_TABLE_BYTES.key: "0",
     limits.FILTERED_TABLE_BYTES.key: "0",
-    limits.REWRITTEN_TABLE_BYTES.key: "0",
 }
+
+UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition, REPARTITION")

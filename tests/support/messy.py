@@ -6,8 +6,8 @@ All names, emails and texts here are made up for the tests.
 import random
 from datetime import date, datetime, timedelta
 
-from liftledger.model.operations import OPERATIONS, REQUEST_LOG
-from liftledger.model.tables import TABLES
+from liftledger.model.operations import LINKED_LOG, OPERATIONS, REQUEST_LOG, Kind, twin_of
+from liftledger.model.tables import DELIVERED_LINES, RECORDS, TABLES
 
 _SIZES = {
     "objetivo_entrenamiento": 4,
@@ -40,7 +40,12 @@ def messy_tables(seed, requests=2500):
     # Level percentages decide most suggestions, so they are set by hand: two usual, a tiny and two illegal ones.
     for level, percentage in zip(tables["nivel_alumno"], ["2.50", "7.50", "0.01", "150.00", "-250.00"], strict=True):
         level["porcentaje_incremento_base"] = percentage
-    return tables | {REQUEST_LOG.name: source.log(requests, tables["registro_ejercicio"])}
+    records = tables[RECORDS.name]
+    return tables | {
+        REQUEST_LOG.name: source.log(requests, records),
+        LINKED_LOG.name: source.linked(source.log(requests, records)),
+        DELIVERED_LINES.name: source.delivery(requests // 4, records),
+    }
 
 
 class _Source:
@@ -78,6 +83,39 @@ class _Source:
         self.random.shuffle(log)
         return log
 
+    def linked(self, log):
+        """Give inserts client keys that sometimes repeat, and name most rows by a recent key, or one yet to come."""
+        linked, last_key = {}, dict.fromkeys(TABLES, 0)
+        added_to = {operation.name: operation.table for operation in OPERATIONS if operation.kind is Kind.INSERT}
+        for number, request in sorted({request["id_solicitud"]: dict(request) for request in log}.items()):
+            for table in TABLES[:-1]:
+                if self.random.random() < (0.3 if table in TABLES[:3] else 0.6):
+                    request[twin_of(table.id)] = last_key[table] - self.mostly([0, 0, 1, 2, 3, 4], [-1, -900])
+                    request[table.id] = self.mostly([None], [request[table.id], max(self.ids[table.id]) + 1])
+            if table := added_to.get(request["operacion"]):
+                last_key[table] += self.random.choice([1, 1, 0])
+                request["clave"] = self.mostly([last_key[table]], [None, last_key[table] - 2])
+            if self.random.random() < 0.4:
+                request |= {"id_sugerencia": None, "ref_sugerencia": last_key[RECORDS] - self.random.randrange(8)}
+            for name in ("nombre", "email"):
+                request[name] = request[name] and self.random.choice(["", "1", "2", "3"]) + request[name]
+            linked[number] = request
+        return [linked[request["id_solicitud"]] for request in log]
+
+    def delivery(self, size, records):
+        """Lines of new, repeated and altered records, some of them damaged on purpose."""
+        lines, known = [], records[:40]
+        for number in self.random.sample(range(10 * size), size):
+            record = self.row(RECORDS.fields[1:]) | {"id_registro": self.random.randrange(2000, 2000 + 3 * size)}
+            earlier = self.random.choice(known)
+            known.append(self.random.choice([record] * 4 + [earlier, earlier | {"observaciones": None}]))
+            *numbers, note = (known[-1][name] for name in RECORDS.columns)
+            quoted = "" if note is None else '"' + note.replace('"', '""') + '"'
+            line = ",".join([*map(str, numbers), self.random.choice([quoted, quoted, note or ""])])
+            damaged = [None, "", line[:-1], line + line, " " + line, line.replace(".", ".00"), line.replace(",", "\n,")]
+            lines.append({"id_linea": number, "id_archivo": number // 900, "linea": self.mostly([line], damaged)})
+        return lines
+
     def value(self, column):
         kind = column.type.simpleString()
         if kind == "bigint":

@@ -52,13 +52,13 @@ def reject_if(outcome, *conditions):
 class SerialRun:
     """The tables and verdicts after running the requests for some operations, side effects included if named."""
 
-    def __init__(self, stored, operations):
+    def __init__(self, stored, operations, log="solicitud"):
         self.names = {operation.name for operation in operations}
         self.stored = {name: {row[ALL_TABLES[name].id]: dict(row) for row in rows} for name, rows in stored.items()}
         self.added = {name: [] for name in stored}
         self.last_id = {name: max(rows, default=0) for name, rows in self.stored.items()}
         self.verdicts, self.weight_settings = [], []
-        for _, request in sorted(self.stored.pop("solicitud").items()):
+        for _, request in sorted(self.stored.pop(log).items()):
             if request["operacion"] in self.names - {"auto_peso", "auto_sugerencia"}:
                 self.verdicts.append(request | self._run(SimpleNamespace(**request)))
 
@@ -277,3 +277,32 @@ class SerialRun:
         reject_if("constraint", absent(r.peso, r.peso_nuevo), below(0, r.peso, r.peso_nuevo))
         entry = r.accion, r.recibida_en.date(), r.peso, r.peso_nuevo, r.texto
         return self._add("historial_progresion", r.id_sugerencia, *entry)
+
+
+class LinkedSerialRun(SerialRun):
+    """The same for the linked log, whose requests can name added rows by their client keys."""
+
+    def __init__(self, stored, operations):
+        self.original_ids = {name: {row[ALL_TABLES[name].id] for row in rows} for name, rows in stored.items()}
+        self.targets, self.ids_by_key = {operation.name: operation.table.id for operation in operations}, {}
+        super().__init__(stored, operations, "solicitud_enlazada")
+
+    def _run(self, request):
+        arguments = vars(request)
+        for name, table in ALL_TABLES.items():
+            if (twin := table.id.replace("id_", "ref_", 1)) in arguments:
+                if arguments[table.id] is None and arguments[twin] is not None:
+                    arguments[table.id] = self.ids_by_key.get((name, arguments[twin]), "unknown")
+                elif arguments[table.id] in self.stored[name] and arguments[table.id] not in self.original_ids[name]:
+                    arguments[table.id] = "unknown"
+        self.client_key, self.new_ids = request.clave, {}
+        verdict = super()._run(request)
+        row_id = verdict["new_id"] or arguments.get(self.targets[request.operacion])
+        raised_id = self.new_ids.get("sugerencia_progresion") if request.operacion == "insert_registro" else None
+        return verdict | {"row_id": row_id if verdict["outcome"] == "ok" else None, "raised_id": raised_id}
+
+    def _add(self, name, *values):
+        new_id = self.new_ids[name] = super()._add(name, *values)
+        self.stored[name][new_id] = self.added[name].pop()
+        self.ids_by_key.setdefault((name, self.client_key), new_id)
+        return new_id

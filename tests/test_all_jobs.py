@@ -2,8 +2,10 @@
 
 import inspect
 import re
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftledger.catalog import BATCH_JOBS, STREAM_JOBS
@@ -12,6 +14,7 @@ from liftledger.plans.analytics.load import monthly_top_trainees_per_coach
 from liftledger.plans.reports.training import session_volume
 from liftledger.plans.reports.views import pending_suggestions
 from tests.support.ahead import running_ahead
+from tests.support.large import UNSCALABLE_STEP
 
 
 def needs_only_tables(job):
@@ -30,18 +33,27 @@ ROWS_FROM_NOTHING = {"audit_columns": sum(len(table.fields) for table in TABLES)
 
 @pytest.fixture(scope="module")
 def runs_on_empty_tables(spark, empty_dir):
+    """For each job its rows, and the plans of these and of every table that it wrote on the way."""
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
+
+    def note_and_write(writer, *path, **options):
+        plans.get([]).append(plan_of(writer._df))
+        write(writer, *path, **options)
+
     def run(name):
+        plans.set([])
         result = BATCH_JOBS[name](spark, empty_dir)
-        return plan_of(result), result.collect()
+        return "\n".join([*plans.get(), plan_of(result)]), result.collect()
 
-    with running_ahead(run, NAMES) as outcome_of:
+    with pytest.MonkeyPatch.context() as patch, running_ahead(run, NAMES) as outcome_of:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
         yield outcome_of
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_batch_job_on_empty_tables(runs_on_empty_tables, name):
-    plan, rows = runs_on_empty_tables(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    plans, rows = runs_on_empty_tables(name)
+    assert not UNSCALABLE_STEP.search(plans)
     assert len(rows) == ROWS_FROM_NOTHING.get(name, 0)
 
 

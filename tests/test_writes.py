@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from liftledger import limits
 from liftledger.model import operations as ops
+from liftledger.model.operations import EVERYTHING
 from liftledger.model.tables import TABLES
 from liftledger.plans.writes.cycle import CYCLE, progression_cycle
 from liftledger.plans.writes.patches import patch_coaches, patch_exercises, patch_routines
@@ -17,8 +17,6 @@ from tests.support.datasets import read_tables, request_log, rows, write_tables
 from tests.support.messy import messy_tables
 from tests.support.serial import SerialRun
 
-EVERYTHING = ops.OPERATIONS + ops.SIDE_EFFECTS
-
 
 @pytest.fixture(params=["small_sample_dir", "messy_dir"])
 def data_dir(request):
@@ -45,8 +43,7 @@ def test_replay_matches_serial_run(spark, data_dir, output_dir):
     assert_replay_matches_serial_run(spark, data_dir, output_dir)
 
 
-def test_replay_matches_serial_run_on_the_paths_for_large_data(spark, tmp_path, output_dir, as_if_large, configure):
-    configure({limits.WALKED_CLAIMS.key: "80"})
+def test_replay_matches_serial_run_on_the_paths_for_large_data(spark, tmp_path, output_dir, as_if_large):
     assert_replay_matches_serial_run(spark, write_tables(tmp_path / "tables", **messy_tables(seed=2)), output_dir)
 
 
