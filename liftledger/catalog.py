@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from liftledger.plans.analytics import accounts, engagement, load, norms, progress, weights
 from liftledger.plans.audits import consistency, declared
-from liftledger.plans.loading import bootstrap, initial, intake
+from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
 from liftledger.plans.reports import catalogs, panel, people, progression, publish, training, views
-from liftledger.plans.writes import appends, bulk, corrections, cycle, gate, patches, replay
+from liftledger.plans.writes import appends, bulk, copies, corrections, cycle, gate, patches, replay
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.monitors import HourlyLoad, ResolutionFilings
 from liftledger.streaming.training import InactivityGaps, SuggestionRaiser, TraineeTotals
-from liftledger.streaming.writes import RecordIntake, SessionIntake, WeightUpdates
+from liftledger.streaming.writes import ProgressionCycle, RecordIntake, SessionIntake, WeightUpdates
 
 _REPORTS = (
     people.trainee_directory,
@@ -68,9 +68,20 @@ _WRITES = (
     bulk.generate_suggestions,
     bulk.apply_approved_suggestions,
     gate.session_batch_gate,
+    gate.append_session_batches,
     replay.replay_request_log,
+    replay.replay_linked_log,
+    replay.chained_replay,
+    copies.change_feed,
+    copies.export_tables,
+)
+_LOADS = (
+    bootstrap.create_tables,
+    initial.initial_load,
+    intake.load_delimited,
+    intake.screen_request_log,
+    delivery.ingest_record_delivery,
 )
-_LOADS = (bootstrap.create_tables, initial.initial_load, intake.load_delimited, intake.screen_request_log)
 _AUDITS = (
     declared.audit_unique_keys,
     declared.audit_single_active,
@@ -118,6 +129,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "stream_session_intake": SessionIntake,
     "stream_record_intake": RecordIntake,
     "stream_apply_progressions": WeightUpdates,
+    "stream_progression_cycle": ProgressionCycle,
     "stream_generate_suggestions": SuggestionRaiser,
     "stream_trainee_totals": TraineeTotals,
     "stream_inactivity_gaps": InactivityGaps,

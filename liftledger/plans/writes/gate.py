@@ -1,15 +1,52 @@
-"""The all-or-nothing gate for uploads of sessions."""
+"""Uploads of sessions, which stand or fall as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.functions.logic import any_of, first_true
 from liftledger.model.codes import ACTIVE
-from liftledger.model.operations import INSERT_SESSION
-from liftledger.operators.joins import flag_matches
-from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
+from liftledger.model.operations import INSERT_SESSION, JUDGED_IDS, REQUEST_LOG
+from liftledger.model.tables import SESSIONS
+from liftledger.operators.claims import blocked_claims
+from liftledger.operators.joins import flag_matches, lookup, union_all, whole_key
+from liftledger.plans.writes.batch import Batch
+from liftledger.plans.writes.judging import examined, open_batch
+from liftledger.plans.writes.outcomes import MALFORMED, OK, PARENT_INACTIVE, is_accepted
+from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER, in_table_terms, inserted_row
+from liftledger.plans.writes.runs import open_with_input
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize, output_location
-from liftledger.sources.versions import Revision, commit_once
+from liftledger.sources.versions import Changes, Revision, commit_once
+
+_DAY = list(SESSIONS.unique)
+
+
+def append_session_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Store each upload (``id_lote``) of sessions whole or not at all, in the order of their first requests.
+
+    An upload's ``outcome`` is the first that applies to any of its requests: 'constraint', 'duplicate' (a stored
+    session, another of the upload or one of an earlier stored upload has that trainee and day), 'trainee_not_active',
+    or else 'ok'. A refused upload blocks nothing. Its requests go to ``refused``, where ``at_fault`` marks those to
+    blame. Returns every request with its upload's outcome, and the id and state of its session if that was stored.
+    """
+    db = open_with_input(spark, data_dir, REQUEST_LOG, log_path)
+
+    def prepare() -> Revision:
+        batch = open_batch(db, [INSERT_SESSION], REQUEST_LOG)
+        requests = batch.numbered(_judged_uploads(batch), [INSERT_SESSION], ["turn", LOG_NUMBER])
+        stored = requests.filter(is_accepted()).select(*ENVELOPE, "outcome", *inserted_row(INSERT_SESSION))
+        too_late = in_table_terms(batch.arrivals.refused, INSERT_SESSION, "outcome", "true AS at_fault")
+        refused = requests.filter(~is_accepted()).select(too_late.columns).union(too_late)
+        added = {SESSIONS: stored.select(SESSIONS.columns), JUDGED_IDS: batch.arrivals.ids}
+        changes = {table: Changes(added=rows) for table, rows in added.items()}
+        return Revision(changes, {"stored": stored, "refused": refused}, batch.progress())
+
+    version = commit_once(db, output_location(spark, output_dir), prepare, job="append_session_batches")
+    verdict = [LOG_NUMBER, "id_lote", "outcome"]
+    stored = (version / "stored").read().selectExpr(*verdict, "id_sesion AS new_id", "id_estado_sesion")
+    return union_all([stored, (version / "refused").read().select(verdict)])
 
 
 def session_batch_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,3 +73,46 @@ def gate_uploads(sessions: DataFrame, trainees: DataFrame) -> DataFrame:
     flagged = materialize(flag_matches(sessions, not_active, "offender"))
     gated = flag_matches(flagged, flagged.filter("offender").select("id_lote").distinct(), "refused")
     return gated.withColumn("passed", ~F.col("refused")).drop("refused")
+
+
+def _judged_uploads(batch: Batch) -> DataFrame:
+    """The requests, each with its upload's ``turn`` and ``outcome`` and whether it is itself ``at_fault``."""
+    sent, hot = batch.requests(INSERT_SESSION), batch.hot_keys("id_lote", INSERT_SESSION)
+    stored_days = batch.key_filter(INSERT_SESSION).stored_rows(SESSIONS, _DAY).select(_DAY).distinct()
+    doubled_days = sent.groupBy("id_lote", *_DAY).count().filter(F.col("count") > 1).drop("count")
+    requests = examined(batch, INSERT_SESSION)
+    requests = flag_matches(requests, stored_days, "day_stored", batch.hot_keys(whole_key(_DAY), INSERT_SESSION))
+    hot_doubles = batch.hot_keys(whole_key(doubled_days.columns), INSERT_SESSION)
+    requests = materialize(flag_matches(requests, doubled_days, "day_doubled", hot_doubles))
+
+    faults = {
+        "constraint": F.col(MALFORMED),
+        "duplicate": F.col("day_stored") | F.col("day_doubled") | F.col("day_lost"),
+        "trainee_not_active": F.col(PARENT_INACTIVE),
+    }
+
+    def with_outcomes(rows: DataFrame) -> DataFrame:
+        outcome = first_true({name: F.max(fault) for name, fault in faults.items()}, OK).alias("outcome")
+        return lookup(rows, rows.groupBy("id_lote").agg(F.min(LOG_NUMBER).alias("turn"), outcome), "id_lote", hot=hot)
+
+    lost = _days_lost(with_outcomes(requests.withColumn("day_lost", F.lit(False))), batch.may_be_hot(INSERT_SESSION))
+    judged = with_outcomes(flag_matches(requests, lost, "day_lost"))
+    return judged.withColumn("at_fault", any_of((F.col("outcome") == name) & fault for name, fault in faults.items()))
+
+
+def _days_lost(requests: DataFrame, may_be_hot: bool) -> DataFrame:
+    """The requests whose day went to an earlier upload. Uploads claim all their days at once."""
+    wanted = requests.groupBy(*_DAY).agg((F.min("turn") < F.max("turn")).alias("by_several")).filter("by_several")
+    contested = materialize(
+        lookup(requests, wanted, _DAY, "left_semi").select(
+            LOG_NUMBER,
+            F.col("turn").alias("request"),
+            F.col("id_lote").cast("string").alias("holder"),
+            F.concat_ws(" ", *_DAY).alias("slot"),
+            F.lit("taken").alias("value"),
+            is_accepted().alias("binding"),
+        )
+    )
+    claims = contested.drop(LOG_NUMBER).distinct()
+    blocked = blocked_claims(claims.select("holder", "slot", "value").limit(0), claims, may_be_hot)
+    return contested.join(blocked, ["request", "slot"], "left_semi").select(LOG_NUMBER)

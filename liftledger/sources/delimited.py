@@ -1,8 +1,8 @@
-r"""Tab-separated text with backslash escapes, the common bulk format of databases.
+r"""Rows as lines of text: files in the common bulk format of databases, and single comma-separated lines.
 
-There is one row per line and no header. ``\N`` is null. In texts, ``\\``, ``\t``, ``\n`` and ``\r`` stand for a
-backslash, a tab and the two line breaks. Unlike quoted CSV, where a value may span lines, such a file can be
-split at any line, so one large delivery is read by many tasks.
+The files are tab-separated, with a row per line and no header. ``\N`` is null. In texts, ``\\``, ``\t``, ``\n`` and
+``\r`` stand for a backslash, a tab and the two line breaks. Unlike quoted CSV, where a value may span lines, such a
+file can be split at any line, so one large delivery is read by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,33 @@ def read_delimited(spark: SparkSession, text_dir: str, table: Table) -> DataFram
     return typed.select("file", "line", F.inline(F.array(F.struct(*table.columns, parsed.alias("parsed")))))
 
 
+def parse_quoted(lines: DataFrame, line: str, table: Table) -> DataFrame:
+    """Add a table's columns, parsed from comma-separated lines, and ``parsed``. They are null where that is false.
+
+    All fields but the last are plain numbers that fit their types. The last is a text: nothing for null, bare text
+    without commas and quotes, or any text in double quotes with the inner ones doubled.
+    """
+    *numbers, note = table.fields
+    fields = [F.get("raw", index) for index in range(len(table.fields))]
+    values = {column.name: _plain_number(field, column.type) for column, field in zip(numbers, fields)}
+    text = fields[-1]
+    inner = text.substr(F.lit(2), F.length(text) - 2)
+    is_enclosed = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
+    is_quoted = is_enclosed & ~_replaced(inner, {'""': ""}).contains('"')
+    is_text = any_of([is_quoted, ~text.rlike('[,"]')])
+    parsed = is_text & ~any_of(value.isNull() for value in values.values())
+    values[note.name] = F.when(is_quoted, _replaced(inner, {'""': '"'})).otherwise(F.nullif(text, F.lit("")))
+
+    row = F.when(parsed, F.struct(*(value.alias(name) for name, value in values.items())))
+    split = lines.withColumn("raw", F.split(line, ",", len(fields)))
+    return split.select(*lines.columns, F.inline(F.array(row))).withColumn("parsed", F.isnotnull(table.id))
+
+
+def _plain_number(text: Column, data_type: DataType) -> Column:
+    decimals = rf"(\.[0-9]{{1,{data_type.scale}}})?" if isinstance(data_type, DecimalType) else ""
+    return F.when(text.rlike(rf"\A-?[0-9]+{decimals}\z"), text.try_cast(data_type))
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return _unescaped(text)
