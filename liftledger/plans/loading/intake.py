@@ -1,7 +1,5 @@
 """Repeatable intakes: each run adds only what the output doesn't hold yet."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +7,12 @@ from liftledger.functions.logic import first_true
 from liftledger.model import rules
 from liftledger.model.operations import OPERATIONS, REQUEST_LOG
 from liftledger.model.tables import RECORDS, Table
-from liftledger.operators.joins import union_all
+from liftledger.operators.joins import lookup, union_all
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.delimited import read_delimited
 from liftledger.sources.growing import GrowingTable
-from liftledger.sources.scratch import output_location
+from liftledger.sources.scratch import materialize, output_location, scratch_scope
 
 
 def load_delimited(
@@ -22,21 +20,23 @@ def load_delimited(
 ) -> DataFrame:
     """Bulk-load rows with their own ids from delimited text files, and return the loaded table.
 
-    Lines that can't be parsed or break a rule on their own values go to ``quarantine``, with the ``reason``.
-    Rows whose id an earlier run has loaded are skipped. References and repeated keys are left to the audits.
+    Lines that can't be parsed or break a rule on their own values go to ``quarantine``, with their file and the
+    ``reason``. So do lines whose id is taken: as a 'conflict' if their values differ, and as 'repeated' if an equal
+    line of the same delivery is loaded. Of rival lines, the first by file name and text is loaded. Only a row that an
+    earlier run has loaded just so is skipped. References and other unique keys are left to the audits.
     """
     output = output_location(spark, output_dir)
+    loaded = GrowingTable(output / f"{table.name}.parquet", (table.id,))
     reason = first_true({"unparsable": ~F.col("parsed"), **rules.value_faults(table)})
-    lines = read_delimited(spark, text_dir, table).withColumn("reason", reason)
-    loaded = GrowingTable(output / f"{table.name}.parquet", table.id)
-    quarantine = GrowingTable(output / "quarantine", "line")
-    _add_new(
-        spark,
-        {
-            loaded: lines.filter(F.isnull("reason")).select(table.columns),
-            quarantine: lines.filter(F.isnotnull("reason")).select("file", "line", "reason"),
-        },
-    )
+    with scratch_scope(spark):
+        lines = read_delimited(spark, text_dir, table)
+        lines = materialize(lines.withColumns({"reason": reason, "place": F.monotonically_increasing_id()}))
+        sound = lines.filter(F.isnull("reason")).drop("reason")
+        taken = materialize(_with_taken_ids(sound, loaded.read(table.schema), table))
+        set_aside = union_all([lines, taken]).select("file", "line", "reason").dropna()
+        # The quarantine comes first: once the rows are loaded, a rerun would take repeated lines for loaded ones.
+        GrowingTable(output / "quarantine", ("file", "line")).add_new(set_aside)
+        loaded.add(sound.join(taken, "place", "left_anti").select(table.columns))
     return loaded.read(table.schema)
 
 
@@ -54,16 +54,25 @@ def screen_request_log(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     is_ok = F.col("status") == "ok"
     additions = {
-        GrowingTable(output / "requests", REQUEST_LOG.id, folder_per="operacion"): requests.filter(is_ok),
-        GrowingTable(output / "quarantine", REQUEST_LOG.id): requests.filter(~is_ok),
+        GrowingTable(output / "requests", (REQUEST_LOG.id,), folder_per="operacion"): requests.filter(is_ok),
+        GrowingTable(output / "quarantine", (REQUEST_LOG.id,)): requests.filter(~is_ok),
     }
-    _add_new(spark, additions)
+    concurrently(spark, lambda target: target.add_new(additions[target]), additions)
     taken_in = union_all(target.read(requests.schema) for target in additions)
     return taken_in.select(REQUEST_LOG.id, "operacion", "deliveries", "status", "missing")
 
 
-def _add_new(spark: SparkSession, additions: Mapping[GrowingTable, DataFrame]) -> None:
-    concurrently(spark, lambda target: target.add_new(additions[target]), additions)
+def _with_taken_ids(lines: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The lines whose id belongs to a stored row or to another line, with a ``reason`` unless they are skipped."""
+    values, rank = F.struct(*table.columns), F.struct("file", "line", "place")
+    # A stored row has no file, and so ranks first.
+    holders = union_all([stored, lines])
+    shared = holders.groupBy(table.id).count().filter(F.col("count") > 1).select(table.id)
+    rivals = materialize(lookup(holders, shared, table.id, "left_semi"))
+    firsts = rivals.groupBy(table.id).agg(F.min(F.struct(rank.alias("rank"), values.alias("values"))).alias("first"))
+    losers = lookup(rivals, firsts, table.id).filter(rank != F.col("first.rank"))
+    reason = first_true({"conflict": values != F.col("first.values"), "repeated": F.isnotnull("first.rank.file")})
+    return losers.select("file", "line", "place", reason.alias("reason"))
 
 
 def _with_status(log: DataFrame) -> DataFrame:

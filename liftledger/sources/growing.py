@@ -1,4 +1,4 @@
-"""A Parquet table that grows by whole loads and never takes the same key twice."""
+"""A Parquet table that grows by whole loads and takes no key that an earlier load had."""
 
 from dataclasses import dataclass
 from uuid import uuid4
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from liftledger.operators.joins import lookup
+from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
 
 
@@ -15,16 +16,19 @@ class GrowingTable:
     """Each load is a folder ``load=<id>`` that appears at once, optionally with a subfolder per ``folder_per``."""
 
     location: Location
-    key: str
+    key: tuple[str, ...]
     folder_per: str | None = None
 
     def read(self, schema: StructType) -> DataFrame:
+        if not self.location.names():
+            return literal_rows(self.location.spark, [], schema)
         return self.location.read(schema).select(schema.names)
 
     def add_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is in no earlier load."""
-        if self.location.names():
-            known = self.read(rows.schema).select(self.key).distinct()
-            rows = lookup(rows, known, self.key, "left_anti").select(rows.columns)
-        subfolders = [self.folder_per] if self.folder_per else []
-        (self.location / f"load={uuid4()}").write_once(rows, subfolders)
+        known = self.read(rows.schema).select(*self.key).distinct()
+        self.add(lookup(rows, known, self.key, "left_anti").select(rows.columns))
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        (self.location / f"load={uuid4()}").write_once(rows, [self.folder_per] if self.folder_per else [])

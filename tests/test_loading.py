@@ -153,6 +153,29 @@ def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path, output_dir
     assert dict(as_tuples(spark.read.parquet(f"{output_dir}/quarantine"), "line", "reason")) == reasons
 
 
+def test_no_id_is_loaded_twice_and_no_line_is_lost(spark, tmp_path, output_dir):
+    # These lines are made up, and the last of each delivery is damaged on purpose.
+    def line(row_id, note):
+        return f"{row_id}\t1\t1\t3\t10\t20.00\t2\t{note}"
+
+    deliveries = {
+        "monday": [line(1, r"\N"), line(2, "b"), line(2, "a"), line(3, "c"), line(3, "c"), "?"],
+        "tuesday": [line(1, r"\N"), line(3, "altered"), line(4, "d"), "?"],
+    }
+    for name in [*deliveries, *deliveries]:
+        (tmp_path / name).write_text("\n".join(deliveries[name]))
+        loaded = load_delimited(spark, str(tmp_path / name), output_dir)
+    assert sorted(as_tuples(loaded, "id_registro", "observaciones")) == [(1, None), (2, "a"), (3, "c"), (4, "d")]
+    set_aside = as_tuples(spark.read.parquet(f"{output_dir}/quarantine"), "file", "line", "reason")
+    assert sorted((Path(file).name, *rest) for file, *rest in set_aside) == [
+        ("monday", line(2, "b"), "conflict"),
+        ("monday", line(3, "c"), "repeated"),
+        ("monday", "?", "unparsable"),
+        ("tuesday", line(3, "altered"), "conflict"),
+        ("tuesday", "?", "unparsable"),
+    ]
+
+
 def test_screening_files_requests_by_operation_and_takes_them_in_once(spark, messy_dir, output_dir):
     first = sorted(as_tuples(screen_request_log(spark, messy_dir, output_dir)))
     assert sorted(as_tuples(screen_request_log(spark, messy_dir, output_dir))) == first
