@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftledger.defaults import HOLDOUT_START
 from liftledger.model.codes import ACCEPTED_STATES, RESOLVED_STATES
 from liftledger.model.tables import SUGGESTIONS
-from liftledger.operators.joins import lookup
+from liftledger.operators.joins import HotKeys, hot_keys_in, lookup
 from liftledger.operators.learning import fit_probability
 from liftledger.plans import chains
 from liftledger.sources.database import Database
@@ -32,6 +32,8 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, split_date:
     suggestions = materialize(
         chains.with_parents(db, SUGGESTIONS, id_rutina_ejercicio=chains.prescriptions_with_trainee(db))
         .join(chains.named_exercises(db), "id_ejercicio", "left")
+        # Structs are equal even if they hold null, so unknown exercises have a track record like any kind.
+        .withColumn("tipo_ejercicio", F.struct("tipo_ejercicio"))
         .select(
             "id_sugerencia",
             *_TRACKED,
@@ -42,9 +44,9 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, split_date:
         )
     )
     is_example = F.col("is_past") & F.isnotnull("accepted")
-    featured = suggestions
+    featured, hot = suggestions, hot_keys_in(suggestions, suggestions.count(), "id_coach", spread_by="id_sugerencia")
     for column in _TRACKED:
-        featured = _with_track_record(featured, suggestions.filter(is_example), column)
+        featured = _with_track_record(featured, suggestions.filter(is_example), column, hot)
 
     features = ["increase", "log_increase", *(f"odds_{column}" for column in _TRACKED)]
     examples = materialize(featured.filter(is_example).select(*features, "accepted"))
@@ -52,7 +54,7 @@ def suggestion_acceptance_model(spark: SparkSession, data_dir: str, split_date:
     return featured.filter(~F.col("is_past")).select("id_sugerencia", "accepted", p_accept.alias("p_accept"))
 
 
-def _with_track_record(suggestions: DataFrame, examples: DataFrame, column: str) -> DataFrame:
+def _with_track_record(suggestions: DataFrame, examples: DataFrame, column: str, hot: HotKeys) -> DataFrame:
     """Add the log odds of acceptance among the examples with the same value, not counting the row itself."""
     decisions = {"yes": F.col("accepted"), "no": ~F.col("accepted")}
     records = examples.groupBy(column).agg(*(F.count_if(decided).alias(name) for name, decided in decisions.items()))
@@ -60,4 +62,5 @@ def _with_track_record(suggestions: DataFrame, examples: DataFrame, column: str)
         F.zeroifnull(name) - F.when(F.col("is_past") & decided, 1).otherwise(0) + _PRIOR_DECISIONS
         for name, decided in decisions.items()
     )
-    return lookup(suggestions, records, column).withColumn(f"odds_{column}", F.log(yes / no)).drop(*decisions)
+    tracked = lookup(suggestions, records, column, hot=hot if hot.column == column else None)
+    return tracked.withColumn(f"odds_{column}", F.log(yes / no)).drop(*decisions)

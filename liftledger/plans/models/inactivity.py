@@ -10,7 +10,6 @@ from liftledger.operators.learning import fit_probability
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import materialize
 
-_EARLIER_CUTOFFS = 6
 _LOOKBACK_DAYS = (7, 14, 30, 90)
 
 
@@ -19,18 +18,20 @@ def inactivity_risk_model(
 ) -> DataFrame:
     """The probability ``p_idle`` that someone who trained in the 30 days before ``cutoff`` won't in the next 30.
 
-    A logistic regression learns it by asking the same question at earlier cut-offs, whose answers were known by
-    ``cutoff``. It sees only how recently and how often a trainee had trained. ``went_idle`` is what happened.
+    A logistic regression learns it by asking the same question every 30 days back through the whole history. It sees
+    only how recently and how often a trainee had trained. ``went_idle`` is what happened.
     """
     db = Database.open(spark, data_dir)
-    cutoffs = [cutoff - timedelta(IDLE_DAYS * periods) for periods in range(_EARLIER_CUTOFFS + 1)]
+    # A session answers the question of the last cut-off up to its day, and describes the few that look back on it.
+    answered = F.date_sub("fecha", F.pmod(F.datediff("fecha", F.lit(cutoff)), F.lit(IDLE_DAYS)))
+    cutoffs = F.array(*(F.date_add(answered, days) for days in range(0, max(_LOOKBACK_DAYS) + IDLE_DAYS, IDLE_DAYS)))
     age = F.datediff("cutoff", "fecha")
     counts = {f"days_of_last_{days}": F.log1p(F.count_if(age.between(1, days))) for days in _LOOKBACK_DAYS}
     snapshots = materialize(
         db.sessions.select("id_alumno", "fecha")
-        .filter(F.col("fecha") >= cutoffs[-1] - timedelta(max(_LOOKBACK_DAYS)))
         .distinct()
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .withColumn("cutoff", F.explode(cutoffs))
+        .filter(F.col("cutoff") <= cutoff)
         .groupBy("id_alumno", "cutoff")
         .agg(
             (F.count_if(age.between(1 - IDLE_DAYS, 0)) == 0).alias("went_idle"),

@@ -1,75 +1,106 @@
 """How large an increase in weight the trainees of each level can sustain."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.functions.metrics import is_completed, percentage
-from liftledger.model.tables import PERCENT
-from liftledger.model.tables import HISTORY
-from liftledger.operators.joins import lookup
+from liftledger.defaults import HOLDOUT_START
+from liftledger.functions.logic import any_of
+from liftledger.functions.metrics import is_completed
+from liftledger.model.tables import HISTORY, PERCENT, RECORDS, SUGGESTIONS
+from liftledger.operators.ordered import as_of
 from liftledger.plans import chains
 from liftledger.sources.database import Database
 
+# 95 percent of a normal distribution lie within this many standard errors.
+_STANDARD_ERRORS = 1.96
+
 
 def learn_level_percentages(
-    spark: SparkSession, data_dir: str, target_share: float = 0.7, min_increases: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    target_share: float = 0.7,
+    min_increases: int = 100,
+    split_date: date = HOLDOUT_START,
 ) -> DataFrame:
-    """Propose for each level the increase after which ``target_share`` of first attempts are still completed.
+    """Propose for each level the increase that ``target_share`` of its trainees sustain.
 
-    An applied increase was sustained if the trainee's first attempt at the new weight reached the sets and
-    repetitions. A line through the chance of that against the size of the increase gives ``learned_pct``, kept
-    within the increases actually tried; ``change_per_point`` is its slope. A level with fewer than
-    ``min_increases`` attempts, or whose chance doesn't fall with the increase, keeps its current percentage.
+    An applied increase was sustained if, on the next day that the owner did the exercise, they completed it with at
+    least the new weight. Backing off is a failure. A line through the chance of that against the size of the
+    increase, fitted before ``split_date``, gives ``learned_pct`` with its 95 percent interval from ``low_pct`` to
+    ``high_pct``; ``change_per_point`` is its slope. ``held_out_gain`` is how much lower the line's squared error is on
+    the later increases than that of a constant chance.
+
+    A level keeps its current percentage unless it has ``min_increases`` attempts, its chance surely falls with the
+    increase, the line does no harm on the later increases, and the proposal lies among the increases actually tried.
     """
     db = Database.open(spark, data_dir)
-    size, sustained = F.col("increase_pct"), F.col("sustained").cast("double")
-    fits = (
-        _tried_increases(db)
-        .groupBy("id_nivel_alumno")
-        .agg(
-            F.count("*").alias("n_increases"),
-            F.count_if("sustained").alias("n_sustained"),
-            F.regr_slope(sustained, size).alias("change_per_point"),
-            F.regr_intercept(sustained, size).alias("intercept"),
-            F.min(size).alias("smallest"),
-            F.max(size).alias("largest"),
-        )
-    )
-    is_learned = (F.col("n_increases") >= min_increases) & (F.col("change_per_point") < 0)
-    crossing = F.try_divide(target_share - F.col("intercept"), F.col("change_per_point"))
-    learned = F.least(F.greatest(crossing, "smallest", F.lit(0.01)), "largest").cast(PERCENT)
+    is_early = F.col("applied_on") < split_date
+    fits = _tried_increases(db).groupBy("id_nivel_alumno")
+    fits = fits.agg(_moments(is_early).alias("early"), _moments(~is_early).alias("late"))
+
+    early, late = F.col("early"), F.col("late")
+    slope = F.try_divide(early.xy, early.xx)
+    noise = F.sqrt(F.try_divide(F.greatest(early.yy - slope * early.xy, F.lit(0)), F.greatest(early.n - 2, F.lit(0))))
+    crossing = early.x + F.try_divide(target_share - early.y, slope)
+    leverage = F.try_divide(F.lit(1), early.n) + F.try_divide((crossing - early.x) ** 2, early.xx)
+    margin = _STANDARD_ERRORS * F.try_divide(noise, F.abs(slope)) * F.sqrt(leverage)
+
+    def late_error(rise: Column) -> Column:
+        spread = F.try_divide(late.yy - 2 * rise * late.xy + rise**2 * late.xx, late.n)
+        return spread + (late.y - early.y - rise * (late.x - early.x)) ** 2
+
+    gain = late_error(F.lit(0)) - late_error(slope)
+    surely_falls = slope * F.sqrt(early.xx) < -_STANDARD_ERRORS * noise
+    was_tried = (early.n >= min_increases) & crossing.between(early.smallest, early.largest)
+    is_learned = any_of([was_tried & surely_falls & (F.zeroifnull(gain) >= 0)])
     return (
         db.levels.join(fits, "id_nivel_alumno", "left")
         .select(
             "id_nivel_alumno",
             F.col("nombre_nivel").alias("nivel"),
             F.col("porcentaje_incremento_base").alias("current_pct"),
-            F.zeroifnull("n_increases").alias("n_increases"),
-            percentage(F.col("n_sustained"), F.col("n_increases")).alias("pct_sustained"),
-            F.round("change_per_point", 6).alias("change_per_point"),
-            is_learned.eqNullSafe(True).alias("is_learned"),
-            F.when(is_learned, learned).otherwise(F.col("porcentaje_incremento_base")).alias("learned_pct"),
+            F.zeroifnull(early.n).alias("n_increases"),
+            (100 * early.y).cast(PERCENT).alias("pct_sustained"),
+            F.round(slope, 6).alias("change_per_point"),
+            F.zeroifnull(late.n).alias("n_held_out"),
+            F.round(gain, 6).alias("held_out_gain"),
+            is_learned.alias("is_learned"),
+            F.coalesce(F.when(is_learned, crossing).cast(PERCENT), "porcentaje_incremento_base").alias("learned_pct"),
+            F.when(is_learned, F.greatest(crossing - margin, F.lit(0))).cast(PERCENT).alias("low_pct"),
+            F.when(is_learned, F.least(crossing + margin, F.lit(100))).cast(PERCENT).alias("high_pct"),
         )
         .orderBy("id_nivel_alumno")
     )
 
 
+def _moments(counts: Column) -> Column:
+    """For the increases that count: their number, range, means and centred sums of products of size x and success y."""
+    x, y = F.when(counts, F.col("increase_pct")), F.col("sustained").cast("double")
+    sums = {"n": F.regr_count, "x": F.regr_avgx, "y": F.regr_avgy, "xx": F.regr_sxx, "xy": F.regr_sxy, "yy": F.regr_syy}
+    extremes = F.min(x).alias("smallest"), F.max(x).alias("largest")
+    return F.struct(*(aggregate(y, x).alias(name) for name, aggregate in sums.items()), *extremes)
+
+
 def _tried_increases(db: Database) -> DataFrame:
-    """Applied increases of up to 100 percent, to a weight that the owner tried only afterwards, with that attempt."""
-    before, after = F.col("peso_anterior").cast("double"), F.col("peso_nuevo").cast("double")
-    step = ["id_rutina_ejercicio", "peso_nuevo"]
+    """Applied increases of up to 100 percent after which the owner trained again, each ``sustained`` or not."""
+    key, before, after = "id_rutina_ejercicio", F.col("peso_anterior"), F.col("peso_nuevo")
+    owned = chains.prescriptions_with_trainee(db).withColumnRenamed("id_alumno", "owner")
+    days = (
+        chains.with_parents(db, RECORDS, id_sesion=db.sessions, id_rutina_ejercicio=owned)
+        .filter(F.col("id_alumno") == F.col("owner"))
+        .groupBy(key, "fecha", "id_nivel_alumno")
+        .agg(F.max(F.when(is_completed(), F.col("peso_utilizado"))).alias("completed_kg"))
+    )
     increases = (
         chains.with_parents(db, HISTORY, id_sugerencia=chains.applied_suggestions(db))
         .filter((before > 0) & (after > before) & (after <= 2 * before))
-        .groupBy(step)
-        .agg(F.min("fecha_resolucion").alias("applied_on"), F.min(100 * (after / before - 1)).alias("increase_pct"))
-        .join(chains.prescriptions_with_trainee(db), "id_rutina_ejercicio")
-    )
-    attempts = chains.records_with_session(db).withColumnRenamed("peso_utilizado", "peso_nuevo")
-    return (
-        lookup(attempts, increases, [*step, "id_alumno"], "inner")
-        .groupBy(*step, "id_nivel_alumno", "increase_pct", "applied_on")
-        .agg(F.min("fecha").alias("first_try"), F.min(F.when(is_completed(), F.col("fecha"))).alias("first_success"))
-        .filter(F.col("first_try") >= F.col("applied_on"))
-        .withColumn("sustained", F.col("first_success").eqNullSafe(F.col("first_try")))
+        .groupBy(key, F.col("fecha_resolucion").alias("applied_on"), after)
+        .agg(F.min(100 * (after / before - 1)).cast("double").alias("increase_pct"))
+        # Work on the day of the change may have come before it.
+        .withColumn("fecha", F.date_add("applied_on", 1))
     )
+    is_skewed = chains.may_be_skewed(db, {HISTORY: "id_sugerencia", SUGGESTIONS: key})
+    tried = as_of(increases, days, [key], "fecha", forward=True, may_be_hot=is_skewed).dropna(subset="id_nivel_alumno")
+    return tried.withColumn("sustained", any_of([F.col("completed_kg") >= after]))

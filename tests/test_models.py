@@ -6,8 +6,10 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from liftledger.defaults import HOLDOUT_START
+from liftledger.plans.models import acceptance
 from liftledger.plans.models.acceptance import suggestion_acceptance_model
 from liftledger.plans.models.inactivity import inactivity_risk_model
 from liftledger.plans.models.percentages import learn_level_percentages
@@ -163,6 +165,57 @@ def test_level_percentages_recover_a_planted_rule(spark, tmp_path):
         sesion_entrenamiento=rows("id_sesion id_alumno fecha", (1, 1, day), (2, 2, day), (3, 1, later), (4, 2, later)),
         **tables,
     )
-    learned = as_tuples(learn_level_percentages(spark, data_dir), "n_increases", "is_learned", "learned_pct")
+    result = learn_level_percentages(spark, data_dir)
+    learned = as_tuples(result, "n_increases", "is_learned", "learned_pct", "low_pct", "high_pct")
+    assert all(low < truth < high < low + 2 for (*_, low, high), truth in zip(learned, [10, 4]))
     assert [row[:2] for row in learned] == [(6000, True), (6000, True), (0, False)]
     assert [float(row[2]) for row in learned] == pytest.approx([10, 4, 5], abs=0.75)
+
+
+def test_backing_off_after_an_increase_counts_as_not_sustaining_it(spark, tmp_path):
+    same_day, next_time, later = date(2026, 1, 1), date(2026, 1, 3), date(2026, 1, 9)
+    lifts = [(1, 1, 1, 55), (2, 2, 1, 50), (3, 3, 1, 55), (4, 2, 2, 57.5), (5, 4, 3, 55)]
+    data_dir = write_tables(
+        tmp_path,
+        **dict.fromkeys(["nivel_alumno", "alumno", "rutina"], [{}]),
+        rutina_ejercicio=rows("id_rutina_ejercicio", [1], [2], [3]),
+        sugerencia_progresion=[
+            {"id_sugerencia": key, "id_rutina_ejercicio": key, "id_estado_sugerencia": 4} for key in (1, 2, 3)
+        ],
+        historial_progresion=[
+            {"id_historial": key, "id_sugerencia": key, "peso_anterior": 50, "peso_nuevo": 55} for key in (1, 2, 3)
+        ],
+        sesion_entrenamiento=rows(
+            "id_sesion id_alumno fecha", (1, 1, same_day), (2, 1, next_time), (3, 1, later), (4, 2, next_time)
+        ),
+        registro_ejercicio=rows("id_registro id_sesion id_rutina_ejercicio peso_utilizado", *lifts),
+    )
+    learned = learn_level_percentages(spark, data_dir)
+    assert as_tuples(learned, "n_increases", "pct_sustained", "is_learned", "low_pct") == [(2, 50, False, None)]
+
+
+def test_suggestions_for_unknown_exercises_have_a_track_record_of_their_own(spark, tmp_path):
+    # Nine in ten are approved where the exercise is unknown, and one in ten elsewhere.
+    past = [(key, key % 2 + 1, 2 if (key % 20 > 1) == (key % 2 == 1) else 3, date(2026, 1, 1)) for key in range(400)]
+    columns = "id_sugerencia id_rutina_ejercicio id_estado_sugerencia fecha_sugerencia"
+    data_dir = write_tables(
+        tmp_path,
+        **dict.fromkeys(["ejercicio", "alumno", "rutina"], [{}]),
+        rutina_ejercicio=rows("id_rutina_ejercicio id_ejercicio", (1, 1), (2, 99)),
+        sugerencia_progresion=rows(columns, *past, (-1, 1, 1, HOLDOUT_START), (-2, 2, 1, HOLDOUT_START)),
+    )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(acceptance, "fit_probability", lambda *_: F.exp("odds_tipo_ejercicio"))
+        odds = dict(as_tuples(suggestion_acceptance_model(spark, data_dir), "id_sugerencia", "p_accept"))
+    assert odds == pytest.approx({-1: 25 / 185, -2: 185 / 25})
+
+
+def test_the_inactivity_model_learns_from_sessions_of_years_ago(spark, tmp_path):
+    # Fifty trainees came once, long ago, and never again.
+    sessions = [(key, key, date(2020, 3, 1)) for key in range(50)] + [(50, 50, date(2026, 5, 20))]
+    data_dir = write_tables(
+        tmp_path,
+        alumno=[{"id_alumno": key} for key in range(51)],
+        sesion_entrenamiento=rows("id_sesion id_alumno fecha", *sessions),
+    )
+    assert as_tuples(inactivity_risk_model(spark, data_dir)) == [(50, True, 51 / 52)]
