@@ -28,7 +28,7 @@ def read_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.orderBy("call_name", "id_objetivo_entrenamiento")
 
 
-def top_exercises_by_average_volume(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def top_exercises_by_average_volume(spark: SparkSession, data_dir: str | Database, places: int = 5) -> DataFrame:
     """The exercises with the highest mean load per record. Ties go to the smaller id."""
     db = Database.open(spark, data_dir)
     per_prescription = db.records.groupBy("id_rutina_ejercicio").agg(
@@ -46,7 +46,7 @@ def top_exercises_by_average_volume(spark: SparkSession, data_dir: str, places:
     )
 
 
-def top_prescribed_exercises(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def top_prescribed_exercises(spark: SparkSession, data_dir: str | Database, places: int = 5) -> DataFrame:
     """The exercises prescribed most often in active routines. Ties go to the smaller id."""
     db = Database.open(spark, data_dir)
     per_exercise = (

@@ -14,14 +14,22 @@ from liftledger.defaults import RUN_DATE
 from liftledger.functions.metrics import exact_ratio, total_kg
 from liftledger.functions.text import full_name
 from liftledger.model.codes import ACTIVE, COACH_STATES, SESSION_STATES
-from liftledger.model.tables import COACHES, SESSIONS, TRAINEES
+from liftledger.model.tables import COACHES, PRESCRIPTIONS, RECORDS, ROUTINES, SESSIONS, SUGGESTIONS, TRAINEES
 from liftledger.operators.ordered import number_within
 from liftledger.plans import chains
 from liftledger.plans.reports.people import active_trainee_counts
 from liftledger.plans.reports.views import trainee_profiles
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
-from liftledger.sources.scratch import output_location, scratch_scope
+from liftledger.sources.scratch import materialize, output_location, scratch_scope
+
+# The tables below the trainees that a panel reads, by their parent.
+_CHILDREN = {
+    TRAINEES: [SESSIONS, ROUTINES],
+    SESSIONS: [RECORDS],
+    ROUTINES: [PRESCRIPTIONS],
+    PRESCRIPTIONS: [SUGGESTIONS],
+}
 
 
 class Panel(NamedTuple):
@@ -53,11 +61,18 @@ def coach_panel(
 
 
 def panel_of_coach(spark: SparkSession, data_dir: str, coach_id: int, run_date: date = RUN_DATE) -> Panel:
-    """One coach's panel. Raises LookupError for an unknown coach."""
+    """One coach's panel. Raises LookupError for an unknown coach.
+
+    Every table is narrowed to the coach before anything is summed. The ids to narrow by are computed first, so that
+    Spark knows their size and broadcasts them unless they are many.
+    """
     db = Database.open(spark, data_dir)
     db = db.with_rows({table: db[table].filter(F.col("id_coach") == coach_id) for table in (COACHES, TRAINEES)})
     if db.coaches.isEmpty():
         raise LookupError(f"there is no coach with id {coach_id}")
+    for parent, children in _CHILDREN.items():
+        ids = materialize(db[parent].select(parent.id))
+        db = db.with_rows({child: db[child].join(ids, parent.id, "left_semi") for child in children})
     return Panel(_cards(db), _followup(db, run_date).orderBy("place"), _session_stats(db))
 
 
@@ -118,7 +133,8 @@ def _followup(db: Database, run_date: date, never_trained_first: bool = False) -
         )
     )
     longest_idle = (F.desc_nulls_first if never_trained_first else F.desc_nulls_last)("dias_sin_sesion")
-    return number_within(trainees, ["id_coach"], [longest_idle, "id_alumno"], "place").select(
+    is_skewed = chains.may_be_skewed(db, {TRAINEES: "id_coach"})
+    return number_within(trainees, ["id_coach"], [longest_idle, "id_alumno"], "place", is_skewed).select(
         "id_alumno",
         "id_coach",
         "place",

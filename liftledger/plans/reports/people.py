@@ -12,7 +12,7 @@ from liftledger.plans.reports.views import trainee_profiles
 from liftledger.sources.database import Database
 
 
-def trainee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def trainee_directory(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """All trainees with their state, level, goal and coach, by the coach's and then their own family name."""
     return (
         trainee_profiles(Database.open(spark, data_dir))
@@ -21,7 +21,7 @@ def trainee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def active_trainees_per_coach(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_trainees_per_coach(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """The coaches who have active trainees, busiest first."""
     db = Database.open(spark, data_dir)
     return (
@@ -33,7 +33,7 @@ def active_trainees_per_coach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_trainees(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, idle_days: int = IDLE_DAYS
+    spark: SparkSession, data_dir: str | Database, run_date: date = RUN_DATE, idle_days: int = IDLE_DAYS
 ) -> DataFrame:
     """Active trainees with no session since ``idle_days`` before the run date, by family name.
 

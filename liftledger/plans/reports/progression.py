@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from liftledger.functions.metrics import percentage
 from liftledger.functions.text import note_label
 from liftledger.model import codes
-from liftledger.model.tables import HISTORY, ROUTINES, SUGGESTIONS
+from liftledger.model.tables import HISTORY, PRESCRIPTIONS, ROUTINES, SUGGESTIONS
 from liftledger.operators.ordered import number_within
 from liftledger.plans import chains
 from liftledger.plans.reports.views import pending_in_context
@@ -19,6 +19,12 @@ _STATE_COUNTS = {
     "aplicadas": codes.APPLIED,
 }
 _CHANGE_COLUMNS = ["peso_anterior", "peso_nuevo", "diferencia_kg", "observaciones"]
+_WAY_TO_TRAINEE = {
+    HISTORY: "id_sugerencia",
+    SUGGESTIONS: "id_rutina_ejercicio",
+    PRESCRIPTIONS: "id_rutina",
+    ROUTINES: "id_alumno",
+}
 
 
 def pending_suggestions_by_coach_name(spark: SparkSession, data_dir: str, search: str = "Ana") -> DataFrame:
@@ -39,7 +45,7 @@ def pending_suggestions_by_coach_name(spark: SparkSession, data_dir: str, search
     )
 
 
-def suggestion_outcomes_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggestion_outcomes_by_level(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """How the suggestions for each level's trainees ended. Approved and applied ones both count as accepted."""
     db = Database.open(spark, data_dir)
     state = F.col("id_estado_sugerencia")
@@ -59,7 +65,7 @@ def suggestion_outcomes_by_level(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def progression_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def progression_history(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """Every filed resolution with its trainee, exercise and change in weight, newest first."""
     db = Database.open(spark, data_dir)
     trainees = chains.trainees_with_level(db).select("id_alumno", "alumno", "apellido", "nivel")
@@ -110,5 +116,6 @@ def _entries(db: Database, prescriptions: DataFrame) -> DataFrame:
 def _numbered_history(db: Database) -> DataFrame:
     details = ["fecha_resolucion", "accion", "ejercicio", "grupo_muscular", "rutina", *_CHANGE_COLUMNS]
     entries = _entries(db, chains.prescriptions_with_routine(db)).select("id_historial", "id_alumno", *details)
-    numbered = number_within(entries, ["id_alumno"], [F.desc("fecha_resolucion"), F.desc("id_historial")], "seq")
+    newest_first = [F.desc("fecha_resolucion"), F.desc("id_historial")]
+    numbered = number_within(entries, ["id_alumno"], newest_first, "seq", chains.may_be_skewed(db, _WAY_TO_TRAINEE))
     return numbered.select("id_historial", "id_alumno", "seq", *details)

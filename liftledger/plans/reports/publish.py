@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftledger.defaults import RUN_DATE
 from liftledger.operators.joins import union_all
+from liftledger.plans.chains import sharing_session_volumes
 from liftledger.plans.reports import catalogs, people, progression, training, views
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
@@ -21,29 +22,32 @@ def publish_reports(
     """Write each report to ``<output_dir>/<name>`` and return the manifest of their row counts.
 
     ``<output_dir>/manifest`` appears last, so consumers can wait for it. After a stop, running the job again
-    computes only the reports that are still missing.
+    computes only the reports that are still missing. The reports share one open version, so each table is listed and
+    sampled once, and the volumes of the sessions are summed once.
     """
-    output = output_location(spark, output_dir)
-    output.reserve(job="publish_reports", tables=Database.open(spark, data_dir).paths, run_date=run_date.isoformat())
-    views.register_views(spark, data_dir)
+    db, output = Database.open(spark, data_dir), output_location(spark, output_dir)
+    output.reserve(job="publish_reports", tables=db.paths, run_date=run_date.isoformat())
+    views.register_views(spark, db)
     reports = _standing_reports(run_date)
 
-    def publish(name: str) -> DataFrame:
+    def publish(shared: Database, name: str) -> DataFrame:
         folder = output / name
         if not folder.exists():
             with scratch_scope(spark):
-                folder.write_once(reports[name](spark, data_dir))
+                folder.write_once(reports[name](spark, shared))
         return folder.read().agg(
             F.lit(name).alias("report"), F.lit(run_date).alias("as_of"), F.count("*").alias("n_rows")
         )
 
     manifest = output / "manifest"
     if not manifest.exists():
-        manifest.write_once(union_all(concurrently(spark, publish, reports)))
+        with scratch_scope(spark):
+            counts = concurrently(spark, partial(publish, sharing_session_volumes(db)), reports)
+        manifest.write_once(union_all(counts))
     return manifest.read()
 
 
-def _standing_reports(run_date: date) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def _standing_reports(run_date: date) -> dict[str, Callable[[SparkSession, Database], DataFrame]]:
     return {
         "trainee_directory": people.trainee_directory,
         "active_trainees_per_coach": people.active_trainees_per_coach,

@@ -15,7 +15,7 @@ from liftledger.sources.database import Database
 _POINT_COLUMNS = ["fecha", "peso_kg", "series", "reps", "rir", "observaciones"]
 
 
-def session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_volume(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """The load lifted in every session, newest first. A session without records has 0."""
     db = Database.open(spark, data_dir)
     return (
@@ -39,7 +39,7 @@ def session_volume_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentioned.selectExpr("id_sesion", "session_volume_kg(id_sesion) AS volumen_kg")
 
 
-def completion_by_trainee(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_by_trainee(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """Each trainee's share of records that reached the prescribed sets and repetitions, best first."""
     db = Database.open(spark, data_dir)
     trainees = db.trainees.select("id_alumno", full_name().alias("alumno"))
@@ -56,7 +56,7 @@ def completion_by_trainee(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trainee_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def trainee_volume_ranking(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """All trainees ranked by the total load they have lifted. Ties go to the smaller id."""
     db = Database.open(spark, data_dir)
     totals = (
@@ -82,10 +82,12 @@ def trainee_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weight_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_evolution(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """The weight used over time for every trainee and exercise; ``seq`` numbers each series from its start."""
-    points = _weight_points(Database.open(spark, data_dir))
-    numbered = number_within(points, ["id_alumno", "id_ejercicio"], ["fecha", "id_registro"], "seq")
+    db = Database.open(spark, data_dir)
+    is_skewed = chains.may_be_skewed(db, {RECORDS: "id_sesion", SESSIONS: "id_alumno"})
+    series, order = ["id_alumno", "id_ejercicio"], ["fecha", "id_registro"]
+    numbered = number_within(_weight_points(db), series, order, "seq", is_skewed)
     return numbered.select("id_registro", "id_alumno", "id_ejercicio", "ejercicio", "seq", *_POINT_COLUMNS)
 
 
