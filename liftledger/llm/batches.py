@@ -15,17 +15,21 @@ from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times the text that they describe, so texts are taken in slices of this size.
 _SLICE_BYTES = 2 * 1024**2
+# The larger a slice, the smaller the share of its words that are distinct.
+LARGE_SLICE_BYTES = 8 * 1024**2
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 500_000, 64
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: StructType | str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: StructType | str, size: int = _SLICE_BYTES
+) -> DataFrame:
     """Turn each slice of ``rows`` into the columns of ``schema``. The last column of ``rows`` is text or bytes."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slice_of_row = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // _SLICE_BYTES
+            slice_of_row = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // size
             for first, end in pairwise([*np.flatnonzero(run_starts(slice_of_row)), len(batch)]):
                 yield pa.RecordBatch.from_arrays(list(work(batch[first:end])), schema=arrow_schema)
 
@@ -65,6 +69,25 @@ def split_lines(texts: pa.Array) -> Parts:
     return _parts(lines, pc.not_equal(pc.ascii_ltrim_whitespace(lines.flatten()), ""))
 
 
+def split_before_spaces(texts: pa.Array) -> Parts:
+    """Cut before each space that surely follows something other than white space, and keep every byte.
+
+    No token of a byte-level vocabulary reaches across such a place.
+    """
+    data, edges = flat_bytes(texts)
+    is_cut = data == ord(" ")
+    is_cut[1:] &= data[:-1] > ord(" ")
+    # Outside ASCII, white space has two bytes led by C2, or three led by E1 to E3.
+    is_cut[2:] &= data[:-2] != 0xC2
+    is_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    is_cut = np.append(is_cut, True)
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, edges)))
+    return Parts(parts.dictionary.cast(pa.string()), parts.indices.to_numpy(), owners)
+
+
 def _parts(lists: pa.ListArray, wanted: pa.BooleanArray) -> Parts:
     encoded = lists.flatten().filter(wanted).dictionary_encode()
     owners = pc.list_parent_indices(lists).filter(wanted)

@@ -10,17 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from liftledger.llm.batches import WordMemo, as_lists, bounds, flat_bytes, map_slices, ranges, sums_between, whole_text
+from liftledger.llm.batches import LARGE_SLICE_BYTES, as_lists, bounds, map_slices, ranges, whole_text
 from liftledger.llm.corpus import identified
 from liftledger.llm.packing_plan import Pattern, plan_sequences
+from liftledger.llm.word_encoder import WordEncoder
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.ordered import number_rows
 from liftledger.sources.literals import literal_rows
 
 # Longer sequences are planned in units of several tokens, so that the plan keeps its size.
 _PLANNED_UNITS = 1024
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 _SLOTS = "_slot_units int, _first long, _last long, _per_sequence int, _first_sequence long"
 
 
@@ -33,18 +35,9 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int
     A null or empty text is one piece of just the end id. Rows without an id are left out, and rows that share an id
     count once.
     """
-    splitter = tokenizer.pre_tokenizer
-    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not is_plain or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
-        raise ValueError("the tokenizer must be byte-level, without normalizer, prefix space, truncation or padding")
-
-    def encode(words: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(encoding.ids, "<i4").tobytes() for encoding in encodings]
-
-    work = partial(_pieces, encode=WordMemo(encode), end_id=end_id, capacity=capacity)
+    work = partial(_pieces, encoder=WordEncoder.of(tokenizer), end_id=end_id, capacity=capacity)
     texts = identified(docs.select("doc_id", "text")).select("doc_id", whole_text())
-    return map_slices(texts, work, "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long")
+    return map_slices(texts, work, _PIECES, LARGE_SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -57,19 +50,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     unit = -(-capacity // _PLANNED_UNITS)
     units = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).cast("int")
     misfit = F.raise_error(f"a piece must have 1 to {capacity} tokens")
+    checked_units = F.when(F.col("length").between(1, capacity), units).otherwise(misfit)
     pieces = pieces.drop("sequence_id", "offset")
     with workspace(spark) as keep:
-        sized = store(pieces.withColumn("_units", F.when(F.col("length").between(1, capacity), units).otherwise(misfit)))
+        sized = store(pieces.withColumn("_units", checked_units))
         histogram = np.zeros(capacity // unit + 1, np.int64)
         for size, count in sized.groupBy("_units").count().collect():
             histogram[size] = count
-        # A plan has a few patterns for each unit of capacity at most, whatever the number of pieces.
-        slots = F.broadcast(literal_rows(spark, _slots(plan_sequences(histogram), histogram), StructType.fromDDL(_SLOTS)))
+        slots = literal_rows(spark, _slots(plan_sequences(histogram), histogram), StructType.fromDDL(_SLOTS))
 
         numbered = number_rows(sized, ["_units", "doc_id", "piece"], "_number")
         in_slot = (F.col("_units") == F.col("_slot_units")) & F.col("_number").between(F.col("_first"), F.col("_last"))
         sequence_id = F.expr("_first_sequence + (_number - _first) div _per_sequence").alias("sequence_id")
-        placed = numbered.join(slots, in_slot).select(*pieces.columns, sequence_id)
+        # A plan has a few patterns for each unit of capacity at most, whatever the number of pieces.
+        placed = numbered.join(F.broadcast(slots), in_slot).select(*pieces.columns, sequence_id)
         so_far = Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, 0)
         return keep(placed.withColumn("offset", F.sum("length").over(so_far) - F.col("length")))
 
@@ -77,8 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for masking attention."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    columns = F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids")
-    return placed.groupBy("sequence_id").agg(parts).select("sequence_id", *columns, F.col("parts.offset").alias("offsets"))
+    columns = "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
+    return placed.groupBy("sequence_id").agg(parts).selectExpr("sequence_id", *columns)
 
 
 def _slots(plan: list[Pattern], histogram: np.ndarray) -> list[tuple]:
@@ -93,33 +87,12 @@ def _slots(plan: list[Pattern], histogram: np.ndarray) -> list[tuple]:
     return slots
 
 
-def _pieces(docs: pa.RecordBatch, encode: WordMemo, end_id: int, capacity: int) -> list:
-    ids, counts = _token_ids(docs.columns[-1], encode)
-    ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+def _pieces(docs: pa.RecordBatch, encoder: WordEncoder, end_id: int, capacity: int) -> list:
+    ids, counts = encoder.encode(docs.columns[-1])
+    ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<i4", copy=False), counts + 1
     n_pieces = -(-counts // capacity)
     owners, piece = np.repeat(np.arange(len(docs)), n_pieces), ranges(0, n_pieces)
     end = counts[owners] - (n_pieces[owners] - 1 - piece) * capacity
     lengths = np.minimum(end, capacity)
     checksums = [zlib.crc32(ids[first:after]) for first, after in pairwise(bounds(lengths))]
     return [docs["doc_id"].take(owners), piece, end - lengths, lengths, as_lists(ids, lengths), checksums]
-
-
-def _token_ids(texts: pa.Array, encode: WordMemo) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and how many each has. Each distinct word is tokenized once."""
-    data, edges = flat_bytes(texts)
-    starts_word = np.append(_spaces_after_ink(data), True)
-    starts_word[edges] = True
-    cuts = np.flatnonzero(starts_word)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    encoded, word_edges = flat_bytes(pa.array(encode(words.dictionary), pa.large_binary()).take(words.indices))
-    return encoded.view("<i4"), sums_between(np.diff(word_edges) // 4, np.searchsorted(cuts, edges))
-
-
-def _spaces_after_ink(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that surely follow something other than white space. No token reaches across such a place."""
-    spaces = data == ord(" ")
-    spaces[1:] &= data[:-1] > ord(" ")
-    # Outside ASCII, white space has two bytes led by C2, or three led by E1 to E3.
-    spaces[2:] &= data[:-2] != 0xC2
-    spaces[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return spaces
