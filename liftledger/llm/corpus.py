@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from liftledger.limits import BROADCAST_BATCH_ROWS
 from liftledger.llm.workspace import store
+from liftledger.sources.location import Location
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. A single file is dealt out, since it may be one row group that only one task reads."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if len(docs.inputFiles()) == 1 else docs
+    """The table ``documents``. One small file is dealt out, since it may be a single row group that one task reads."""
+    location = Location(spark, f"{data_dir}/documents.parquet")
+    docs = location.read()
+    if len(docs.inputFiles()) == 1 and location.size_in_bytes() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

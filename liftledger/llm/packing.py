@@ -23,7 +23,7 @@ from liftledger.sources.literals import literal_rows
 # Longer sequences are planned in units of several tokens, so that the plan keeps its size.
 _PLANNED_UNITS = 1024
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
-_SLOTS = "_slot_units int, _first long, _last long, _per_sequence int, _first_sequence long"
+_SLOTS = "units int, first long, last long, per_sequence int, first_sequence long"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -44,28 +44,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add each piece's ``sequence_id``, counted from 0, and its ``offset`` there. Offsets leave no gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Only the histogram of lengths is collected.
-    Pieces of equal length take their places in the order of their ids.
+    Pieces of equal length take their places in the order of their ids. Other columns are shuffled only once.
     """
-    spark = pieces.sparkSession
-    unit = -(-capacity // _PLANNED_UNITS)
-    units = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).cast("int")
-    misfit = F.raise_error(f"a piece must have 1 to {capacity} tokens")
-    checked_units = F.when(F.col("length").between(1, capacity), units).otherwise(misfit)
-    pieces = pieces.drop("sequence_id", "offset")
-    with workspace(spark) as keep:
-        sized = store(pieces.withColumn("_units", checked_units))
-        histogram = np.zeros(capacity // unit + 1, np.int64)
-        for size, count in sized.groupBy("_units").count().collect():
-            histogram[size] = count
-        slots = literal_rows(spark, _slots(plan_sequences(histogram), histogram), StructType.fromDDL(_SLOTS))
-
-        numbered = number_rows(sized, ["_units", "doc_id", "piece"], "_number")
-        in_slot = (F.col("_units") == F.col("_slot_units")) & F.col("_number").between(F.col("_first"), F.col("_last"))
-        sequence_id = F.expr("_first_sequence + (_number - _first) div _per_sequence").alias("sequence_id")
-        # A plan has a few patterns for each unit of capacity at most, whatever the number of pieces.
-        placed = numbered.join(F.broadcast(slots), in_slot).select(*pieces.columns, sequence_id)
-        so_far = Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, 0)
-        return keep(placed.withColumn("offset", F.sum("length").over(so_far) - F.col("length")))
+    with workspace(pieces.sparkSession) as keep:
+        pieces = store(pieces.drop("sequence_id", "offset"))
+        return keep(pieces.join(_places(pieces.select("doc_id", "piece", "length"), capacity), ["doc_id", "piece"]))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -75,6 +58,27 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(parts).selectExpr("sequence_id", *columns)
 
 
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    unit, length = -(-capacity // _PLANNED_UNITS), F.col("length")
+    units = F.least(F.ceil(length / unit), F.lit(capacity // unit)).cast("int")
+    misfit = F.raise_error(f"a piece must have 1 to {capacity} tokens")
+    sized = pieces.withColumn("units", F.when(length.between(1, capacity), units).otherwise(misfit))
+    histogram = np.zeros(capacity // unit + 1, np.int64)
+    for size, count in sized.groupBy("units").count().collect():
+        histogram[size] = count
+    slots = literal_rows(pieces.sparkSession, _slots(plan_sequences(histogram), histogram), StructType.fromDDL(_SLOTS))
+
+    so_far = Window.partitionBy("sequence_id").orderBy("doc_id", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        number_rows(sized, ["units", "doc_id", "piece"], "number")
+        # A plan has a few patterns for each unit of capacity at most, whatever the number of pieces.
+        .join(F.broadcast(slots), "units")
+        .filter("number BETWEEN first AND last")
+        .withColumn("sequence_id", F.expr("first_sequence + (number - first) div per_sequence"))
+        .select("doc_id", "piece", "sequence_id", (F.sum(length).over(so_far) - length).alias("offset"))
+    )
+
+
 def _slots(plan: list[Pattern], histogram: np.ndarray) -> list[tuple]:
     """For each length of each pattern, the range of pieces that it takes when all are numbered from 1 by length."""
     taken, first_sequence, slots = bounds(histogram).tolist(), 0, []
