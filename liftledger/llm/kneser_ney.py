@@ -2,7 +2,8 @@
 
 Two models counted apart differ mostly by chance, in their rare expressions. Here each expression's pooled count is
 divided between the classes, and departs from an even division only as far as the evidence is strong: for a word from
-the sizes of the classes, and for a bigram from its last word's division. What is rare thus counts alike in both.
+the sizes of the classes, and for a bigram from its last word's division. Both models divide by the greater of their
+two totals, and the lighter one leaves the difference unspent. What is rare is thus exactly as likely in each.
 """
 
 from dataclasses import dataclass
@@ -55,16 +56,16 @@ def estimate(words: pa.Table, bigrams: pa.Table, n_bigrams: int, n_words: int) -
 
     kept = np.append(contexts - _DISCOUNT, 0).clip(0)
     masses, spare = class_masses(kept, word_shares), max(1, n_bigrams) - kept.sum()
-    continuation = (masses + spare / (n_words + 1)) / (masses.sum(axis=0) + spare)
+    continuation = (masses + spare / (n_words + 1)) / (masses.sum(axis=0).max() + spare)
 
     bigrams = bigrams.filter(word_index.get_indexer(bigrams["key"].to_numpy() >> 32) >= 0)
     keys, counts, marked = (bigrams[name].to_numpy() for name in ("key", "count", "marked"))
     before, after = word_index.get_indexer(keys >> 32), word_index.get_indexer(keys & 0xFFFFFFFF)
     masses = class_masses(counts - _DISCOUNT, _evident_share(marked, counts, word_shares[after]))
     spare = np.append(followed, 1).clip(1) - np.bincount(before, counts - _DISCOUNT, len(word_index) + 1)
-    totals = np.column_stack([spare + np.bincount(before, column, len(spare)) for column in masses.T])
-    direct = np.vstack([masses / totals[before], [0, 0]])
-    arrays = (array.astype(np.float32) for array in (continuation, direct, spare[:, None] / totals))
+    totals = spare + np.maximum(*(np.bincount(before, column, len(spare)) for column in masses.T))
+    direct = np.vstack([masses / totals[before, None], [0, 0]])
+    arrays = (array.astype(np.float32) for array in (continuation, direct, (spare / totals)[:, None]))
     return ClassModels(word_index, pd.Index(keys), *arrays)
 
 

@@ -2,7 +2,7 @@
 
 See Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction" (2007). Suffixes start in the
 bucket of their first eight bytes, and each position points to its suffix's bucket. Sorting a bucket by the pointers
-at a later offset splits it. The next round reads the updated pointers, so the sorted depth doubles each time. A
+at a later offset splits it. The next pass reads the updated pointers, so the sorted depth doubles each time. A
 suffix that is alone in its bucket is in its final place and takes no further part.
 """
 

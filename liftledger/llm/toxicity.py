@@ -22,8 +22,9 @@ from liftledger.llm.workspace import store
 from liftledger.sources.scratch import scratch_scope
 
 _TEXT_START = 0
-# Ratios are calibrated on a scale that is linear within this distance of zero and logarithmic beyond it.
-_SMALL_RATIO = 1e-3
+# Ratios are calibrated in bars on a scale that is linear within this distance of zero and logarithmic beyond it.
+# Narrower bars would learn that no ordinary text has a slightly positive ratio, which holds only for counted texts.
+_SMALL_RATIO, _BAR_WIDTH = 0.02, 0.5
 # Shares of a count are multiples of this, so that their sums are exact in whatever order they are added.
 _SHARE_UNIT = 2**-10
 
@@ -67,8 +68,8 @@ def train_toxicity_model(
         models = estimate(*(counts.toArrow().sort_by("key") for counts in frequent), bigrams.count(), words.count())
 
         ratios = map_texts(examples, partial(_log_ratios, models=models), "ratio double, n_words long", ["label"])
-        bars = ratios.filter(F.col("n_words") > 0).groupBy(F.round(F.asinh(F.col("ratio") / _SMALL_RATIO), 1))
-        histogram = sorted(bars.agg(F.count("*"), F.sum("label")).collect())
+        bar = F.rint(F.asinh(F.col("ratio") / _SMALL_RATIO) / _BAR_WIDTH) * _BAR_WIDTH
+        histogram = sorted(ratios.filter(F.col("n_words") > 0).groupBy(bar).agg(F.count("*"), F.sum("label")).collect())
     return ToxicityModel(models, *calibration_curve(histogram))
 
 

@@ -102,17 +102,17 @@ def test_quality_is_judged_line_by_line_and_weighted_by_length(spark, unruly_doc
     assert_scores_odd_rows(field.score(unruly_docs), WORDLESS)
 
 
-def test_both_language_models_are_distributions_and_differ_only_on_strong_evidence():
+def test_the_language_models_share_their_totals_and_differ_only_on_strong_evidence():
     # Word 3 follows thirty other words, always in class 1. Word 2 was seen once, also in class 1.
     words = pa.table({"key": [1, 2, 3], "count": [200, 1, 30], "marked": [20.0, 1, 30], "followed": [400, 1, 30]})
     keys = bigram_keys(np.array([1, 1]), np.array([1, 3]))
     bigrams = pa.table({"key": keys, "count": [100, 9], "marked": [10, 9]})
     models, everything = estimate(words, bigrams, n_bigrams=231, n_words=3), np.array([1, 2, 3, 99])
     for context in everything:
-        assert models.probabilities(np.full(4, context), everything).sum(axis=0) == pytest.approx([1, 1])
+        assert models.probabilities(np.full(4, context), everything).sum(axis=0).max() == pytest.approx(1)
     ordinary, toxic = models.probabilities(np.full(4, 99), everything).T
     ratios = toxic / ordinary
-    assert ratios[1] == pytest.approx(ratios[0], rel=0.2) and ratios[2] > 10
+    assert ratios[[0, 1, 3]].tolist() == [1, 1, 1] and ratios[2] > 10
 
 
 def test_without_class_differences_the_models_are_plain_kneser_ney():
@@ -123,6 +123,12 @@ def test_without_class_differences_the_models_are_plain_kneser_ney():
     assert found[0] == pytest.approx([(8 - 0.75) / 10 + 2 * 0.75 / 10 * continuation] * 2)
 
 
+def test_few_examples_do_not_make_unseen_ordinary_texts_look_toxic(spark, small_sample_dir):
+    toxic = sample_column(small_sample_dir, "labels", "toxic")
+    flagged = as_tuples(toxicity_scores(spark, small_sample_dir).filter("held_out AND predicted = 1"), "doc_id")
+    assert {toxic[doc_id] for (doc_id,) in flagged if doc_id in toxic} == {1}
+
+
 def test_calibration_pools_the_bars_that_would_make_it_fall():
     curve = calibration_curve([(0.0, 10, 0), (1.0, 2, 2), (2.0, 6, 2), (3.0, 5, 5)])
     assert np.interp([0, 1, 2, 3], *curve) == pytest.approx([0, 0.5, 0.5, 1], abs=0.01)
