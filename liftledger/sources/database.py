@@ -93,7 +93,7 @@ class Database:
         """The rows in the table's files, even if it has a substitute."""
         if not (paths := self.paths[table.name]):
             return literal_rows(self.spark, [], table.schema)
-        return self.once(("rows", *paths), lambda: self.spark.read.schema(table.schema).parquet(*paths))
+        return self.once(("rows", table, *paths), lambda: self.spark.read.schema(table.schema).parquet(*paths))
 
     def with_rows(self, substitutes: Mapping[Table, DataFrame], grown_bytes: int = 0) -> Database:
         """This version with some tables replaced by DataFrames."""
