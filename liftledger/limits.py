@@ -16,8 +16,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with no more rows than this is never treated as hot, whatever its share of the table.
-SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 10_000)
+# A group with no more rows than this is never treated as hot, whatever its share of the table. One task gets
+# through it in less time than finding and splitting it would take.
+SMALL_GROUP_ROWS = Limit("spark.liftledger.smallGroupRows", 100_000)
 
 # A table is sampled for hot keys before a join to its parent if both are larger than this.
 SALTED_TABLE_BYTES = Limit("spark.liftledger.saltedTableBytes", 8 * 1024**2)
