@@ -1,31 +1,43 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-A text is split into words by a pattern. ``aggregate`` folds the ranked merges over a word's array of bytes, looking
-the ranks up in a literal. The distinct words are encoded once and broadcast, most frequent first, up to a fixed
-number; a rarer word is folded where it stands. No text and no token is ever shuffled.
+``aggregate`` folds the ranked merges over a word's array of bytes, looking the ranks up in a literal. Such expressions
+are interpreted, so they get as few words as possible: the corpus's repeated words are folded once and broadcast, most
+frequent first, and the rare ones once per text. No text or token is ever shuffled.
 """
 
 import base64
 import json
-import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import whole_text
+from liftledger.llm.batches import (
+    LARGE_SLICE_BYTES,
+    Parts,
+    as_lists,
+    bounds,
+    flat_bytes,
+    map_slices,
+    split_at,
+    whole_text,
+)
 from liftledger.llm.corpus import most_frequent
-from liftledger.llm.workspace import store, workspace
+from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
+from liftledger.llm.workspace import store
+from liftledger.sources.scratch import scratch_scope
 
 Ranks = Mapping[bytes, int]
 
-# The split pattern of the GPT-2 family of vocabularies. (?U) gives \s its Unicode meaning in Java.
-WORD_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_LONGEST_SHARED_WORD = 32
+_LONG_WORD, _STEPS_PER_BLOCK = 32, 128
+# A text is ``runs`` of the ids of shared words. The ``gaps`` between them are places in its distinct ``rare`` words.
+_GAPPED_TEXT = "doc_id long, runs array<array<int>>, gaps array<int>, rare array<string>"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -34,61 +46,79 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(
-    docs: DataFrame, ranks: Ranks, pattern: str = WORD_PATTERN, max_shared_words: int = 400_000
-) -> DataFrame:
-    """For each row its ``doc_id`` and the token ``ids`` of its text, without special tokens.
+def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = 1_500_000) -> DataFrame:
+    """For each row its ``doc_id`` and the token ``ids`` of its text, split as for GPT-2 and without special tokens.
 
     At most ``max_shared_words`` words of up to 32 bytes are broadcast; the result does not depend on that. A null or
     empty text has no ids. A long text is encoded whole; the time for one word grows with its length times the number
     of different merges in it.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
-    occurrences = docs.select(F.col("doc_id").cast("long"), F.posexplode_outer(words).alias("place", "word"))
-    with workspace(docs.sparkSession) as keep:
-        counts = store(occurrences.filter(F.octet_length("word") <= _LONGEST_SHARED_WORD).groupBy("word").count())
-        frequent = most_frequent(counts, max_shared_words).repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        shared = keep(frequent.select("word", encode_word(F.col("word"), ranks).alias("ids")))
+    spark, split = docs.sparkSession, partial(_split, kinds=character_kinds(), can_merge=_pairs_in_tokens(ranks))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    with scratch_scope(spark):
+        words = map_slices(texts, partial(_word_counts, split=split), "word string, count long", LARGE_SLICE_BYTES)
+        counts = words.filter(F.octet_length("word") <= _LONG_WORD).groupBy("word").agg(F.sum("count").alias("count"))
+        frequent = most_frequent(store(counts.filter(F.col("count") > 1)), max_shared_words)
+        dealt = frequent.repartition(spark.sparkContext.defaultParallelism)
+        shared = dealt.select("word", encode_word(F.col("word"), ranks).alias("ids")).toArrow()
+
+    def filled(encoded: Column) -> Column:
+        return F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.coalesce(encoded[gap], F.array())))
 
-    ids = F.coalesce("ids", encode_word(F.coalesce("word", F.lit("")), ranks))
-    encoded = occurrences.join(F.broadcast(shared), "word", "left")
-    rows = encoded.select("doc_id", (F.zeroifnull("place") == 0).alias("opens"), ids.alias("ids"))
-    return rows.mapInArrow(_rejoined, "doc_id long, ids array<int>")
+    gapped = map_slices(texts, partial(_with_gaps, split=split, shared=shared), _GAPPED_TEXT, LARGE_SLICE_BYTES)
+    pieces = _let(F.transform("rare", lambda word: encode_word(word, ranks)), filled)
+    return gapped.select("doc_id", F.flatten(F.flatten(pieces)).alias("ids"))
 
 
 def encode_word(word: Column, ranks: Ranks) -> Column:
-    """The ids of one word: starting from its bytes, keep merging the adjacent pieces that form the lowest rank.
+    """The ids of a word that is not empty: from its bytes on, keep merging the leftmost pair of the lowest rank."""
+    if not all(bytes([byte]) in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    # An id that merges with nothing stands at both ends, so that every pair has two neighbours.
+    border = F.array(F.lit(max(ranks.values()) + 1))
+    first_ids = F.concat(border, F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)]), border)
+    return _let(_merge_table(ranks), lambda table: _let(first_ids, lambda ids: _fold(ids, table, len(ranks))))
 
-    Each step merges all occurrences of that pair from the left. As merging only ever leads on to higher ranks in a
-    trained vocabulary, that is the same as merging them one at a time. Pieces are written in hexadecimal.
-    """
-    table, buckets = _rank_table(ranks)
 
-    def encode(table: Column) -> Column:
-        def ranks_of(pieces: Column) -> Column:
-            return F.transform(pieces, lambda piece: table[(F.crc32(piece) % buckets).cast("int")][piece])
+def _fold(first_ids: Column, table: Column, n_ranks: int) -> Column:
+    """The state of the fold is the ``ids`` so far, and the ``ranks`` of merging each with the next."""
+
+    def rank(left: Column, right: Column) -> Column:
+        return table[left.bitwiseXOR(right)][right]
 
-        def state_of(pieces: Column) -> Column:
-            pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda left, right: F.concat(left, right))
-            return F.struct(pieces.alias("pieces"), ranks_of(pairs).alias("ranks"))
+    def state_of(ids: Column) -> Column:
+        return F.struct(ids.alias("ids"), F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank).alias("ranks"))
 
-        def merged(state: Column, place: Column) -> Column:
-            left, right, space = state["pieces"][place - 1], state["pieces"][place], F.lit(" ")
-            spaced = F.concat(space, F.array_join(state["pieces"], "  "), space)
-            apart, together = F.concat(space, left, space, space, right, space), F.concat(space, left, right, space)
-            return F.split(F.trim(F.replace(spaced, apart, together)), "  ")
+    def merged(state: Column, place: Column) -> Column:
+        ids, ranks = state["ids"], state["ranks"]
+        token, size, space = ranks[place - 1], F.size(ids), F.lit(" ")
+        new_ranks = F.array(rank(ids[place - 2], token), rank(token, ids[place + 1]))
+        once = F.struct(
+            F.concat(F.slice(ids, 1, place - 1), F.array(token), F.slice(ids, place + 2, size)).alias("ids"),
+            F.concat(F.slice(ranks, 1, place - 2), new_ranks, F.slice(ranks, place + 2, size)).alias("ranks"),
+        )
+        # A merge only leads on to higher ranks, so a long word can have all occurrences of the pair merged at once.
+        apart, together = F.concat_ws("  ", ids[place - 1], ids[place]), token.cast("string")
+        written = F.array_join(ids.cast("array<string>"), "  ")
+        rewritten = F.replace(written, F.concat(space, apart, space), F.concat(space, together, space))
+        everywhere = _let(F.split(rewritten, "  ").cast("array<int>"), state_of)
+        return F.when(place.isNull(), state).when(size <= _LONG_WORD, once).otherwise(everywhere)
 
-        def step(state: Column, _: Column) -> Column:
-            lowest = F.array_min(state["ranks"])
-            pieces = _let(F.array_position(state["ranks"], lowest).cast("int"), lambda place: merged(state, place))
-            return F.when(lowest.isNull(), state).otherwise(_let(pieces, state_of))
+    def step(state: Column, _: Column) -> Column:
+        place = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
+        return _let(place, lambda place: merged(state, place))
 
-        def fold(single_bytes: Column) -> Column:
-            return F.aggregate(single_bytes, state_of(single_bytes), step, lambda state: ranks_of(state["pieces"]))
+    # A fold cannot stop early, and even an idle step copies the state. In blocks, most idle steps are skipped.
+    most_steps = F.least(F.size(first_ids) - 3, F.lit(n_ranks + _LONG_WORD))
 
-        return _let(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), fold)
+    def block(state: Column, _: Column) -> Column:
+        steps = F.array_repeat(F.lit(0), F.least(most_steps, F.lit(_STEPS_PER_BLOCK)))
+        return F.when(F.array_min(state["ranks"]).isNull(), state).otherwise(F.aggregate(steps, state, step))
 
-    return _let(table, encode)
+    blocks = F.array_repeat(F.lit(0), F.ceil(most_steps / _STEPS_PER_BLOCK).cast("int"))
+    return F.aggregate(blocks, state_of(first_ids), block, lambda end: F.slice(end["ids"], 2, F.size(end["ids"]) - 2))
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -101,15 +131,15 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, lambda token_id: F.get(pieces, token_id)), "").cast("binary")
 
 
-def _rank_table(ranks: Ranks) -> tuple[Column, int]:
-    """The ranks as an array of small maps, and their number. Spark searches one map from end to end."""
-    if not all(bytes([byte]) in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    buckets = [{} for _ in range(len(ranks) // 4)]
+def _merge_table(ranks: Ranks) -> Column:
+    """The rank of each pair of ids, at ``[left ^ right][right]``. Spark would search a single map from end to end."""
+    buckets = [{} for _ in range(2 ** (max(ranks.values()) + 1).bit_length())]
     for token, rank in ranks.items():
-        piece = token.hex().upper()
-        buckets[zlib.crc32(piece.encode()) % len(buckets)][piece] = rank
-    return _literal(buckets, "array<map<string, int>>"), len(buckets)
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                left, right = ranks[token[:cut]], ranks[token[cut:]]
+                buckets[left ^ right][right] = rank
+    return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -117,26 +147,42 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to ``value``, which is computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _rejoined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the ids of each text's words, which a broadcast join has left together and in order."""
-    waiting = []
-    for batch in batches:
-        opening = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
-        if len(opening):
-            yield _whole_texts([*waiting, batch[: opening[-1]]])
-            waiting = [batch[opening[-1] :]]
-        else:
-            waiting.append(batch)
-    if waiting:
-        yield _whole_texts(waiting)
-
-
-def _whole_texts(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    doc_ids, opens, ids = pa.concat_batches(batches).columns
-    edges = ids.offsets.filter(pa.concat_arrays([opens, pa.array([True])]))
-    return pa.record_batch({"doc_id": doc_ids.filter(opens), "ids": pa.ListArray.from_arrays(edges, ids.values)})
+def _pairs_in_tokens(ranks: Ranks) -> np.ndarray:
+    """For any two bytes, whether they are neighbours in some token."""
+    found = np.zeros(2**16, bool)
+    found[[left << 8 | right for token in ranks for left, right in pairwise(token)]] = True
+    return found
+
+
+def _split(texts: pa.Array, kinds: np.ndarray, can_merge: np.ndarray) -> Parts:
+    """Cut into words, and further wherever no merge could reach across, which makes most long words short."""
+    data, edges = flat_bytes(texts)
+    is_cut = pre_token_cuts(data, edges, kinds)
+    is_cut[1:-1] |= ~can_merge[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    return split_at(data, edges, is_cut)
+
+
+def _word_counts(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts]) -> list:
+    words = split(texts["text"])
+    return [words.distinct, np.bincount(words.codes)]
+
+
+def _with_gaps(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts], shared: pa.Table) -> list:
+    words = split(texts["text"])
+    present = shared.filter(pc.is_in(shared["word"], words.distinct))
+    by_word = present["ids"].take(pc.index_in(words.distinct, present["word"])).combine_chunks()
+    in_order = by_word.take(words.codes)
+
+    missing = pc.indices_nonzero(in_order.is_null()).to_numpy().astype(np.int64)
+    owners, every_text = words.owners[missing], np.arange(len(texts) + 1)
+    cuts = np.sort(np.concatenate([missing, np.searchsorted(words.owners, every_text)]))
+    runs = pa.ListArray.from_arrays(in_order.offsets.take(cuts), in_order.values)
+    _, first, place = np.unique(owners << 32 | words.codes[missing], return_index=True, return_inverse=True)
+    n_gaps, n_rare = (np.bincount(each, minlength=len(texts)) for each in (owners, owners[first]))
+    gaps, rare = (place - bounds(n_rare)[owners]).astype(np.int32), words.distinct.take(words.codes[missing[first]])
+    return [texts["doc_id"], as_lists(runs, n_gaps + 1), as_lists(gaps, n_gaps), as_lists(rare, n_rare)]

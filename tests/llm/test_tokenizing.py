@@ -1,17 +1,28 @@
 """Encodings and token counts equal those of the libraries that the vocabularies were made for."""
 
+import random
+import string
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from liftledger.llm.byte_bpe import WORD_PATTERN, decode, encode_documents, read_ranks
+from liftledger.llm.batches import flat_bytes, split_at
+from liftledger.llm.byte_bpe import decode, encode_documents, read_ranks
 from liftledger.llm.corpus import tokenizer_file
+from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
 from liftledger.llm.queries import byte_pair_round_trip, document_token_counts
 from liftledger.llm.token_counts import TokenCounter, count_tokens, whole_tokens
+from liftledger.llm.word_encoder import WORD_PATTERN
 from tests.llm.samples import ODD_TEXTS, assert_row_for_row, frame_of, sample_column, sorted_rows
 
+KINDS = character_kinds()
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -20,8 +31,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encode(ranks):
-    pattern = WORD_PATTERN.removeprefix("(?U)")
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def library_counts(file_name, texts):
@@ -30,6 +40,15 @@ def library_counts(file_name, texts):
     return [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in whole]
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.text("'''   strevlmdS1²é中.💪\n\t\x85\xa0\u3000\U00031350\U0010ffff", max_size=14), min_size=1))
+def test_texts_are_split_as_by_the_pattern(texts):
+    data, edges = flat_bytes(pa.array(texts))
+    words = split_at(data, edges, pre_token_cuts(data, edges, KINDS))
+    expected = [(owner, word) for owner, text in enumerate(texts) for word in regex.findall(WORD_PATTERN, text)]
+    assert list(zip(words.owners, words.distinct.take(words.codes).to_pylist(), strict=True)) == expected
+
+
 def test_encoding_the_sample_corpus(spark, small_sample_dir, encode):
     def digest(text):
         return sha256(text.encode()).hexdigest()
@@ -45,6 +64,11 @@ def test_odd_rows_make_the_round_trip_though_few_words_are_shared(unruly_docs, r
     assert_row_for_row(encoded, [(key, encode(text or ""), (text or "").encode()) for key, text in ODD_TEXTS.items()])
 
 
+def test_very_long_words(spark, ranks, encode):
+    texts = {1: "a" * 200_001, 2: "".join(random.Random(1).choices(string.ascii_lowercase, k=100_000))}
+    assert sorted_rows(encode_documents(frame_of(spark, texts), ranks)) == [(key, encode(texts[key])) for key in texts]
+
+
 def test_the_lowest_rank_merges_first_and_from_the_left(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259}
     encoded = encode_documents(frame_of(spark, {1: "abc", 2: "aaa", 3: "aaaaaaa"}), ranks)
