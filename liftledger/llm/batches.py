@@ -29,9 +29,12 @@ def map_slices(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slice_of_row = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // size
+            slice_of_row = np.cumsum(pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()) // size
             for first, end in pairwise([*np.flatnonzero(run_starts(slice_of_row)), len(batch)]):
                 yield pa.RecordBatch.from_arrays(list(work(batch[first:end])), schema=arrow_schema)
+            # Workers outlive their tasks, and would otherwise keep the most memory that they ever needed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -39,10 +42,15 @@ def map_slices(
 def map_texts(
     docs: DataFrame, work: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The columns ``keep``, and those of ``schema``, which ``work`` computes with one value for each text."""
-    rows = docs.select(*keep, whole_text())
-    result = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(schema).fields])
-    return map_slices(rows, lambda part: [*part.columns[:-1], *work(part.columns[-1])], result)
+    """The columns ``keep``, and in place of any namesakes those of ``schema``, which ``work`` computes per text."""
+    added = StructType.fromDDL(schema)
+    keep = [name for name in keep if name not in added.names]
+    rows = docs.select(*(name for name in keep if name != "text"), F.col("text").cast("string"))
+
+    def with_kept(part: pa.RecordBatch) -> list:
+        return [*part.select(keep).columns, *work(part["text"].fill_null(""))]
+
+    return map_slices(rows, with_kept, StructType([*(rows.schema[name] for name in keep), *added]))
 
 
 def whole_text() -> Column:
@@ -82,9 +90,14 @@ def split_before_spaces(texts: pa.Array) -> Parts:
     is_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     is_cut = np.append(is_cut, True)
     is_cut[edges] = True
+    return split_at(data, edges, is_cut)
+
+
+def split_at(data: np.ndarray, edges: np.ndarray, is_cut: np.ndarray) -> Parts:
+    """Cut ``flat_bytes`` at the marked places, which include all edges."""
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, edges)))
+    owners = np.repeat(np.arange(len(edges) - 1), np.diff(np.searchsorted(cuts, edges)))
     return Parts(parts.dictionary.cast(pa.string()), parts.indices.to_numpy(), owners)
 
 
