@@ -1,0 +1,117 @@
+"""The log-likelihood ratios of the ``kneser_ney`` models, for counts of any size.
+
+The two models share their totals, so a word or bigram without strong evidence has a log ratio of exactly zero. All
+others get a weight, and a text's log ratio is the sum of the weights of its words and bigrams.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from liftledger.llm.corpus import most_frequent
+from liftledger.llm.kneser_ney import DISCOUNT, SHARED_COUNT, TOLERANCE
+from liftledger.llm.workspace import store
+from liftledger.operators.joins import lookup
+
+# Weights are multiples of this, so that their sums are exact in whatever order they are added.
+_WEIGHT_UNIT = 2**-24
+# A prime, so that both words of a key decide its bit.
+_FILTER_BITS = 2**26 - 5
+
+
+@dataclass(frozen=True)
+class FrequentWeights:
+    """The weights that travel to the tasks, by key."""
+
+    words: pd.Series
+    bigrams: pd.Series
+
+
+@dataclass(frozen=True)
+class RareWeights:
+    """A stored ``table`` of all other weights, and ``bits`` that rule out most of the keys that it lacks."""
+
+    table: DataFrame
+    bits: np.ndarray
+
+
+def weigh(words: DataFrame, bigrams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``key``, ``count`` and ``weight`` of all words, and of all bigrams, whose log ratio is not zero.
+
+    The counts are those that ``kneser_ney.estimate`` takes, but with the number of a word's distinct ``followers``. A
+    word's weight is its log ratio after an unseen context, and a bigram's is what its context adds to that. The keys
+    of words are complemented, which sets them apart from those of bigrams.
+    """
+    sums = (F.zeroifnull(F.sum(name)) for name in ("count", "marked"))
+    n_words, n_bigrams, marked = words.agg(F.count("*"), *sums).first()
+    even = (marked + 1) / (n_bigrams + 2)
+
+    def share(shift: Column) -> Column:
+        return even * F.exp(shift) / (1 - even + even * F.exp(shift))
+
+    def class_masses(discounted: Column, shift: Column) -> list[Column]:
+        ordinary = discounted / (1 - even + even * F.exp(shift))
+        return [ordinary, ordinary * F.exp(shift)]
+
+    words = words.withColumn("word_shift", _shift(F.lit(even)))
+    kept, word_shift = F.greatest(F.col("count") - DISCOUNT, F.lit(0.0)), F.zeroifnull("word_shift")
+    masses = class_masses(kept, word_shift)
+    spent, *totals = words.agg(*(F.zeroifnull(F.sum(mass)) for mass in (kept, *masses))).first()
+    spare = max(1, n_bigrams) - spent
+    continuation = F.array(*((mass + spare / (n_words + 1)) / (max(totals) + spare) for mass in masses))
+    words = words.withColumns({"word": F.col("key"), "context": F.col("key"), "continuation": continuation})
+    telling_words = store(words.filter(word_shift != 0))
+
+    pairs = bigrams.withColumns({"context": F.shiftright("key", 32), "word": F.col("key").bitwiseAND(0xFFFFFFFF)})
+    pairs = lookup(pairs, telling_words.select("word", "word_shift"), "word")
+    pairs = store(pairs.withColumn("shift", _shift(share(word_shift))).filter("shift != 0 OR word_shift != 0"))
+    pairs = lookup(pairs, words.select("word", "continuation"), "word", "inner")
+    pairs = lookup(pairs, words.select("context", "followers"), "context", "inner")
+
+    lower = [F.col("continuation")[label] for label in (0, 1)]
+    direct = class_masses(F.col("count") - DISCOUNT, word_shift + F.col("shift"))
+    interpolated = [direct[label] + DISCOUNT * F.col("followers") * lower[label] for label in (0, 1)]
+    return (
+        telling_words.select(F.bitwise_not("key").alias("key"), "count", _log_ratio(*lower).alias("weight")),
+        store(pairs.select("key", "count", (_log_ratio(*interpolated) - _log_ratio(*lower)).alias("weight"))),
+    )
+
+
+def split_frequent(weights: DataFrame, max_rows: int) -> tuple[pd.Series, DataFrame]:
+    """At most ``max_rows`` of the most frequent weights, and a frame of all the others."""
+    head = most_frequent(weights, max_rows).toArrow()
+    rest = weights.filter(F.col("count") < int(head["count"].to_numpy().min())) if len(head) else weights
+    return pd.Series(head["weight"].to_numpy(), head["key"].to_numpy()), rest.select("key", "weight")
+
+
+def index_rare(table: DataFrame) -> RareWeights | None:
+    """Set a bit for each key of a stored table, unless it has none."""
+    if table.isEmpty():
+        return None
+    places = table.select(F.pmod("key", F.lit(_FILTER_BITS)).cast("int").alias("place"))
+    cells = places.groupBy(F.shiftright("place", 6)).agg(F.expr("bit_or(shiftleft(1L, place % 64))")).toArrow()
+    bits = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
+    bits[cells[0].to_numpy()] = cells[1].to_numpy()
+    return RareWeights(table, bits)
+
+
+def may_be_rare(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """True for every key of the rare weights, and by chance for some others."""
+    places = keys % _FILTER_BITS
+    return (bits[places >> 6] >> (places & 63) & 1).astype(bool)
+
+
+def _shift(expected: Column) -> Column:
+    """By how much the log-odds of class 1 depart from those of the ``expected`` share, beyond the tolerance."""
+    count, marked = F.col("count"), F.col("marked")
+    surplus = (marked + SHARED_COUNT) / (count * expected + SHARED_COUNT)
+    other_surplus = (count - marked + SHARED_COUNT) / (count * (1 - expected) + SHARED_COUNT)
+    evidence = F.log(surplus / other_surplus)
+    return F.signum(evidence) * F.greatest(F.abs(evidence) - TOLERANCE, F.lit(0.0))
+
+
+def _log_ratio(ordinary: Column, marked: Column) -> Column:
+    return F.rint(F.log(marked / ordinary) / _WEIGHT_UNIT) * _WEIGHT_UNIT

@@ -12,11 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-_DISCOUNT = 0.75
+DISCOUNT = 0.75
 # Added to both the seen and the expected count in each class, so that a few sightings prove little.
-_SHARED_COUNT = 0.5
+SHARED_COUNT = 0.5
 # Log-odds within this distance of the expected ones are put down to topic, language and chance.
-_TOLERANCE = 2.5
+TOLERANCE = 2.5
 
 
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -54,15 +54,15 @@ def estimate(words: pa.Table, bigrams: pa.Table, n_bigrams: int, n_words: int) -
     def class_masses(discounted: np.ndarray, shares: np.ndarray) -> np.ndarray:
         return discounted[:, None] * np.column_stack([(1 - shares) / (1 - even), shares / even])
 
-    kept = np.append(contexts - _DISCOUNT, 0).clip(0)
+    kept = np.append(contexts - DISCOUNT, 0).clip(0)
     masses, spare = class_masses(kept, word_shares), max(1, n_bigrams) - kept.sum()
     continuation = (masses + spare / (n_words + 1)) / (masses.sum(axis=0).max() + spare)
 
     bigrams = bigrams.filter(word_index.get_indexer(bigrams["key"].to_numpy() >> 32) >= 0)
     keys, counts, marked = (bigrams[name].to_numpy() for name in ("key", "count", "marked"))
     before, after = word_index.get_indexer(keys >> 32), word_index.get_indexer(keys & 0xFFFFFFFF)
-    masses = class_masses(counts - _DISCOUNT, _evident_share(marked, counts, word_shares[after]))
-    spare = np.append(followed, 1).clip(1) - np.bincount(before, counts - _DISCOUNT, len(word_index) + 1)
+    masses = class_masses(counts - DISCOUNT, _evident_share(marked, counts, word_shares[after]))
+    spare = np.append(followed, 1).clip(1) - np.bincount(before, counts - DISCOUNT, len(word_index) + 1)
     totals = spare + np.maximum(*(np.bincount(before, column, len(spare)) for column in masses.T))
     direct = np.vstack([masses / totals[before, None], [0, 0]])
     arrays = (array.astype(np.float32) for array in (continuation, direct, (spare / totals)[:, None]))
@@ -71,8 +71,8 @@ def estimate(words: pa.Table, bigrams: pa.Table, n_bigrams: int, n_words: int) -
 
 def _evident_share(marked: np.ndarray, counts: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
     """The share of class 1, moved from the ``expected`` one by as much of the evidence as exceeds the tolerance."""
-    surplus = (marked + _SHARED_COUNT) / (counts * expected + _SHARED_COUNT)
-    other_surplus = (counts - marked + _SHARED_COUNT) / (counts * (1 - expected) + _SHARED_COUNT)
+    surplus = (marked + SHARED_COUNT) / (counts * expected + SHARED_COUNT)
+    other_surplus = (counts - marked + SHARED_COUNT) / (counts * (1 - expected) + SHARED_COUNT)
     evidence = np.log(surplus / other_surplus)
-    odds = expected / (1 - expected) * np.exp(evidence - evidence.clip(-_TOLERANCE, _TOLERANCE))
+    odds = expected / (1 - expected) * np.exp(evidence - evidence.clip(-TOLERANCE, TOLERANCE))
     return odds / (1 + odds)

@@ -1,25 +1,28 @@
 """Toxicity from how much likelier a text is under a toxic language model than under an ordinary one.
 
-Spark counts the bigrams of all labelled documents. The most frequent make up the two models (``kneser_ney``), which
-travel to the tasks, so scoring shuffles nothing. An isotonic fit to the labels turns the difference of the
-log-likelihoods per word into a probability.
+Spark counts the bigrams of all labelled documents, and all of them make up the two models (``kneser_ney``). Of the
+weights by which those differ (``evidence``), the frequent ones travel to the tasks and the others are joined. An
+isotonic fit to the labels turns the difference of the log-likelihoods per word into a probability.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import as_lists, hash_strings, map_texts, run_starts, split_words
-from liftledger.llm.corpus import binary_labels, join_by_id, most_frequent
-from liftledger.llm.kneser_ney import ClassModels, bigram_keys, estimate
-from liftledger.llm.workspace import store
-from liftledger.sources.scratch import scratch_scope
+from liftledger.llm.corpus import binary_labels, join_by_id
+from liftledger.llm.evidence import FrequentWeights, RareWeights, index_rare, may_be_rare, split_frequent, weigh
+from liftledger.llm.kneser_ney import bigram_keys
+from liftledger.llm.workspace import store, workspace
+from liftledger.operators.joins import lookup
 
 _TEXT_START = 0
 # Ratios are calibrated in bars on a scale that is linear within this distance of zero and logarithmic beyond it.
@@ -31,9 +34,10 @@ _SHARE_UNIT = 2**-10
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the points of a rising curve from scaled ratios to probabilities."""
+    """The weights of the two language models, and the points of a rising curve from scaled ratios to probabilities."""
 
-    models: ClassModels
+    models: FrequentWeights
+    rare: RareWeights | None
     scaled_ratios: np.ndarray
     probabilities: np.ndarray
 
@@ -42,12 +46,9 @@ class ToxicityModel:
 
         A null, empty or blank text scores 0. Every word of a long text counts.
         """
-        return map_texts(docs, self._score, "log_ratio double, score double", keep)
-
-    def _score(self, texts: pa.Array) -> list:
-        ratios, n_words = _log_ratios(texts, self.models)
-        scores = np.interp(np.arcsinh(ratios / _SMALL_RATIO), self.scaled_ratios, self.probabilities)
-        return [ratios, np.where(n_words > 0, scores, 0.0)]
+        chance = _interpolated(_scaled_ratio(), self.scaled_ratios, self.probabilities)
+        ratios = _log_ratios(docs, self.models, self.rare, [name for name in keep if name != "score"])
+        return ratios.withColumn("score", F.when(F.col("_n_words") > 0, chance).otherwise(0.0)).drop("_n_words")
 
 
 def train_toxicity_model(
@@ -55,22 +56,26 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents in ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
-    The models hold at most ``max_words`` words and ``max_bigrams`` bigrams, and reach the rarer ones by backing off.
+    The weights of at most ``max_words`` words and ``max_bigrams`` bigrams travel to the tasks. The others stay in a
+    scratch table that the model joins, so no score depends on these two numbers.
+
     Null labels and blank texts teach nothing, and a repeated row counts twice. Without examples, texts score one half.
     """
-    with scratch_scope(docs.sparkSession):
+    with workspace(docs.sparkSession) as keep:
         examples = join_by_id(docs.select("doc_id", "text"), store(binary_labels(labels)))
         listed = map_texts(examples, _listed_bigrams, "keys array<long>", ["label"])
         grouped = listed.select("label", F.explode("keys").alias("key")).groupBy("key")
         bigrams = store(grouped.agg(F.count("*").alias("count"), F.sum("label").alias("marked")))
-        words = store(_word_counts(bigrams))
-        frequent = most_frequent(words, max_words), most_frequent(bigrams, max_bigrams)
-        models = estimate(*(counts.toArrow().sort_by("key") for counts in frequent), bigrams.count(), words.count())
+        word_weights, bigram_weights = weigh(store(_word_counts(bigrams)), bigrams)
+        frequent_words, rare_words = split_frequent(word_weights, max_words)
+        frequent_bigrams, rare_bigrams = split_frequent(bigram_weights, max_bigrams)
+        models = FrequentWeights(frequent_words, frequent_bigrams)
+        rare = index_rare(keep(rare_words.union(rare_bigrams)))
 
-        ratios = map_texts(examples, partial(_log_ratios, models=models), "ratio double, n_words long", ["label"])
-        bar = F.rint(F.asinh(F.col("ratio") / _SMALL_RATIO) / _BAR_WIDTH) * _BAR_WIDTH
-        histogram = sorted(ratios.filter(F.col("n_words") > 0).groupBy(bar).agg(F.count("*"), F.sum("label")).collect())
-    return ToxicityModel(models, *calibration_curve(histogram))
+        ratios = _log_ratios(examples, models, rare, ["label"]).filter(F.col("_n_words") > 0)
+        bar = F.rint(_scaled_ratio() / _BAR_WIDTH) * _BAR_WIDTH
+        histogram = sorted(ratios.groupBy(bar).agg(F.count("*"), F.sum("label")).collect())
+    return ToxicityModel(models, rare, *calibration_curve(histogram))
 
 
 def calibration_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,15 +96,28 @@ def calibration_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[np.n
     return values, 0.99 * levels + 0.01 * (values + 30) / 60
 
 
+def _scaled_ratio() -> Column:
+    return F.asinh(F.col("log_ratio") / _SMALL_RATIO)
+
+
+def _interpolated(value: Column, places: np.ndarray, levels: np.ndarray) -> Column:
+    """Along straight lines between the points, and level beyond them."""
+    points = list(zip(places.tolist(), levels.tolist(), strict=True))
+    curve = F.when(value < points[0][0], points[0][1])
+    for (left, low), (right, high) in pairwise(points):
+        curve = curve.when(value < right, low + (value - left) * ((high - low) / (right - left)))
+    return curve.otherwise(points[-1][1])
+
+
 def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """Per word its number of distinct contexts, the toxic share of those, and how often it is itself a context."""
+    """Per word its number of distinct contexts, the toxic share of those, and its number of distinct followers."""
     share = F.floor(F.col("marked") / F.col("count") / _SHARE_UNIT) * _SHARE_UNIT
     roles = F.stack(
         F.lit(2),
-        *(F.col("key").bitwiseAND(0xFFFFFFFF), F.lit(1), share, F.lit(0).cast("long")),
-        *(F.shiftright("key", 32), F.lit(0), F.lit(0.0), F.col("count")),
+        *(F.col("key").bitwiseAND(0xFFFFFFFF), F.lit(1), share, F.lit(0)),
+        *(F.shiftright("key", 32), F.lit(0), F.lit(0.0), F.lit(1)),
     )
-    amounts = ("count", "marked", "followed")
+    amounts = ("count", "marked", "followers")
     return bigrams.select(roles.alias("key", *amounts)).groupBy("key").agg(*(F.sum(n).alias(n) for n in amounts))
 
 
@@ -121,8 +139,43 @@ def _listed_bigrams(texts: pa.Array) -> list:
     return [as_lists(keys[distinct], np.bincount(owners[distinct], minlength=len(texts)))]
 
 
-def _log_ratios(texts: pa.Array, models: ClassModels) -> list:
+def _log_ratios(docs: DataFrame, models: FrequentWeights, rare: RareWeights | None, keep: Sequence[str]) -> DataFrame:
+    """For each row the columns ``keep``, the ``log_ratio`` per word, and ``_n_words``."""
+    schema = "log_ratio double, _n_words long"
+    if rare is None:
+        summed = map_texts(docs, partial(_summed_weights, models=models), schema, keep)
+    else:
+        work = partial(_summed_weights, models=models, rare_bits=rare.bits)
+        listed = map_texts(docs, work, f"{schema}, _keys array<long>, _times array<long>", keep)
+        summed = _with_rare_weights(listed, rare.table)
+    return summed.withColumn("log_ratio", F.col("log_ratio") / F.greatest("_n_words", F.lit(1)))
+
+
+def _with_rare_weights(listed: DataFrame, weights: DataFrame) -> DataFrame:
+    with workspace(listed.sparkSession) as keep:
+        # Ids may be null or repeated, so rows get numbers of their own, which storing them makes final.
+        rows = store(listed.withColumn("_row", F.monotonically_increasing_id()))
+        wanted = rows.select("_row", F.inline(F.arrays_zip("_keys", "_times")).alias("key", "times"))
+        found = lookup(wanted, weights, "key", "inner")
+        sums = found.groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_rare"))
+        joined = rows.join(sums, "_row", "left").withColumn("log_ratio", F.col("log_ratio") + F.zeroifnull("_rare"))
+        return keep(joined.drop("_row", "_keys", "_times", "_rare"))
+
+
+def _summed_weights(texts: pa.Array, models: FrequentWeights, rare_bits: np.ndarray | None = None) -> list:
+    """Each text's sum of frequent weights and number of words, then its keys that may be rare and their counts."""
     contexts, words, owners = _bigrams(texts)
-    ordinary, toxic = models.probabilities(contexts, words).T
-    n_words = np.bincount(owners, minlength=len(texts))
-    return [np.bincount(owners, np.log(toxic / ordinary), len(texts)) / n_words.clip(1), n_words]
+    keys = ~words, bigram_keys(contexts, words)
+    weights = _weights_of(keys[0], models.words) + _weights_of(keys[1], models.bigrams)
+    sums = [np.bincount(owners, weights, len(texts)), np.bincount(owners, minlength=len(texts))]
+    if rare_bits is None:
+        return sums
+    keys = np.concatenate(keys)
+    wanted = pa.table({"owner": np.tile(owners, 2), "key": keys}).filter(may_be_rare(keys, rare_bits))
+    counted = wanted.group_by(["owner", "key"], use_threads=False).aggregate([([], "count_all")]).sort_by("owner")
+    lengths = np.bincount(counted["owner"].to_numpy(), minlength=len(texts))
+    return [*sums, *(as_lists(counted[name].to_numpy(), lengths) for name in ("key", "count_all"))]
+
+
+def _weights_of(keys: np.ndarray, weights: pd.Series) -> np.ndarray:
+    return np.append(weights.to_numpy(), 0.0)[weights.index.get_indexer(keys)]

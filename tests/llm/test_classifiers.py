@@ -1,6 +1,7 @@
 """The three learned models compute what their definitions say, are accurate on unseen rows, and never peek."""
 
 import zlib
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -151,6 +152,42 @@ def test_toxicity_is_found_anywhere_in_a_text_by_a_pruned_model(spark, unruly_do
     assert_scores_odd_rows(model.score(unruly_docs), WORDLESS)
 
 
+def ratios_of_whole_models(examples, labels, texts):
+    """Count in plain Python, and ask the models that hold all those counts."""
+    ids = defaultdict(lambda: len(ids) + 1)
+
+    def pairs(text):
+        return list(pairwise([0, *(ids[word.lower().strip(".")] for word in text.split())]))
+
+    counts = Counter(pair for text in examples.values() for pair in set(pairs(text)))
+    marked = Counter(pair for key, text in examples.items() if labels[key] for pair in set(pairs(text)))
+    words = [{"key": key, "count": 0, "marked": 0.0, "followed": 0} for key in range(len(ids) + 1)]
+    for (context, word), count in counts.items():
+        words[word]["count"] += 1
+        words[word]["marked"] += 1024 * marked[context, word] // count / 1024
+        words[context]["followed"] += count
+    bigrams = [{"key": bigram_keys(*pair), "count": count, "marked": marked[pair]} for pair, count in counts.items()]
+    models = estimate(pa.Table.from_pylist(words), pa.Table.from_pylist(bigrams), len(bigrams), len(words))
+    return [np.diff(np.log(models.probabilities(*np.array(pairs(text)).T).astype(float))).mean() for text in texts]
+
+
+@pytest.mark.parametrize("limit", [0, 3, 500_000])
+def test_rare_toxic_words_and_phrases_count_however_few_weights_travel(spark, unruly_docs, limit):
+    # The insult, and the toxic phrase of two ordinary words, are made up for the test.
+    labels = {key: int(key % 10 == 0) for key in range(200)}
+    endings = {key: " grumbleworm" if key < 60 else " soggy teapot" for key in range(0, 120, 10)}
+    examples = {key: prose(key, 100) + endings.get(key, " teapot" if key % 2 else " soggy") for key in labels}
+    frames = frame_of(spark, examples), spark.createDataFrame(list(labels.items()), LABELS)
+    model = train_toxicity_model(*frames, max_words=limit, max_bigrams=limit)
+
+    texts = ["ka grumbleworm grumbleworm", "soggy teapot soggy teapot", "unheard of", *examples.values()]
+    found = [ratio for _, ratio, _ in sorted_rows(model.score(frame_of(spark, dict(enumerate(texts)))))]
+    assert min(found[:2]) > 0.5
+    assert found == pytest.approx(ratios_of_whole_models(examples, labels, texts), abs=1e-6)
+    assert_scores_odd_rows(model.score(unruly_docs), WORDLESS)
+    assert model.score(unruly_docs, ["text", "score", "n_words"]).columns == ["text", "n_words", "log_ratio", "score"]
+
+
 def test_the_gradients_of_the_byte_network():
     source = np.random.default_rng(3)
     untrained = ByteNetwork.untrained(3, 2, source)
