@@ -37,21 +37,26 @@ def apply_quality_rules(docs: DataFrame, deviations: float = 4.0, min_group_size
 
     Texts that pass the fixed limits are compared with all others of their ``lang`` and ``source``, where null is a
     value like any other. One goes if its Mahalanobis distance is as rare as so many standard ``deviations`` are. Groups
-    of fewer than ``min_group_size`` texts are compared with the whole corpus instead.
+    of fewer than ``min_group_size`` texts are compared with all texts of their language instead, and only if those
+    are too few as well, with the whole corpus.
 
     Null and blank texts fail the limits and have no distance. Identical texts are no outliers among themselves.
     """
     transformed, floors = zip(*_transformed_statistics(), strict=True)
     with workspace(docs.sparkSession) as keep:
-        grouped = docs.select("doc_id", "text", F.to_json(F.struct("lang", "source")).alias("group"))
-        counted = store(text_statistics(grouped, ("doc_id", "group")))
-        passed = counted.filter(~F.col("base_failed"))
-        sized = lookup(passed, passed.groupBy("group").count(), "group")
-        peers = F.when(F.col("count") >= min_group_size, F.col("group")).otherwise(_WHOLE_CORPUS)
+        names = {"group": F.struct("lang", "source"), "language": F.struct("lang")}
+        keys = (F.to_json(fields, {"ignoreNullFields": "false"}).alias(name) for name, fields in names.items())
+        counted = store(text_statistics(docs.select("doc_id", "text", *keys), ("doc_id", *names)))
+        sized = passed = counted.filter(~F.col("base_failed"))
+        for name in names:
+            sized = lookup(sized, passed.groupBy(name).agg(F.count("*").alias(f"{name}_size")), name)
+        large = (F.when(F.col(f"{name}_size") >= min_group_size, F.col(name)) for name in names)
+        peers = F.coalesce(*large, F.lit(_WHOLE_CORPUS))
         points = store(sized.withColumns({"group": peers, "point": F.array(*transformed)}))
 
-        memberships = F.explode(F.array_distinct(F.array("group", F.lit(_WHOLE_CORPUS))))
-        fits = fit_groups(points.select(memberships.alias("group"), "point"), floors)
+        memberships = F.explode(F.array_distinct(F.array("group", "language", F.lit(_WHOLE_CORPUS))))
+        members, used = points.select(memberships.alias("group"), "point"), store(points.select("group").distinct())
+        fits = fit_groups(lookup(members, used, "group", "left_semi"), floors)
         distance = (F.col("distance") / F.col("scale")).alias("distance")
         measured = with_distances(points, fits, len(floors)).select(*counted.columns, distance)
         judged = measured.unionByName(counted.filter("base_failed"), allowMissingColumns=True)

@@ -47,6 +47,19 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert sorted_rows(verdicts.filter("NOT kept"), "doc_id") == [(60,), (100,), (101,)]
 
 
+def test_a_small_source_is_judged_by_its_language_before_the_whole_corpus(spark):
+    def lang(key):
+        return "tagged" if key < 63 else "rare" if key < 65 else "north"
+
+    def source(key):
+        return "large" if key < 60 else "tiny" if key < 62 else None
+
+    marked_up = {*range(61), 62, 63}
+    texts = {key: prose(key, 80 + key).replace(" ", " <b>" if key in marked_up else " ") for key in range(400)}
+    verdicts = apply_quality_rules(frame_of(spark, texts, lang, source))
+    assert sorted_rows(verdicts.filter("NOT kept"), "doc_id") == [(61,), (63,)]
+
+
 def test_identical_texts_are_all_kept(spark):
     verdicts = apply_quality_rules(frame_of(spark, dict.fromkeys(range(70), prose(1, 80))))
     assert as_tuples(verdicts, "kept") == [(True,)] * 70
