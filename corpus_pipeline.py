@@ -20,8 +20,8 @@ from liftledger.llm.workspace import workspace
 
 MIN_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
-# Short enough to catch any passage of more than fifty words.
-MIN_REPEAT_BYTES = 200
+# A repeated passage goes if it reaches either size. Fifty-one words can be as short as 101 bytes.
+MIN_REPEAT_BYTES, MIN_REPEAT_WORDS = 200, 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, count the characters anew, and drop the texts of which none is left."""
-    cleaned = remove_repeats(docs, MIN_REPEAT_BYTES, keep=["lang", "source"]).filter(F.col("kept_text") != "")
+    cleaned = remove_repeats(docs, MIN_REPEAT_BYTES, keep=["lang", "source"], min_words=MIN_REPEAT_WORDS)
+    cleaned = cleaned.filter(F.col("kept_text") != "")
     rewritten = cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")})
     return rewritten.select(*DOCUMENT_COLUMNS)
 

@@ -21,6 +21,7 @@ from liftledger.llm.anchors import cut_segments
 from liftledger.llm.batches import flat_bytes, map_slices, whole_text
 from liftledger.llm.corpus import identified
 from liftledger.llm.suffix_buckets import EVERY_PHASE, GRAM, repeated_windows
+from liftledger.llm.wordy_repeats import wordy_repeats
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.joins import lookup, union_all
 
@@ -29,25 +30,34 @@ _RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep: Sequence[str] = (), part_segments: int = 1000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    keep: Sequence[str] = (),
+    part_segments: int = 1000,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that also start anywhere else, in the same text or another.
 
     Every occurrence goes, overlaps count, and no match crosses two documents. Returns per document ``doc_id``, the
     columns ``keep``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` of UTF-8 bytes, ``kept_bytes``, and
     ``kept_text``, which also lacks the characters that a span cut through. ``part_segments`` is about how many
-    segments are sorted together; the result does not depend on it.
+    segments are sorted together; the result does not depend on it. With ``min_words``, a repeated passage of that many
+    words goes too, however few bytes it has. Words are runs of bytes other than ASCII white space.
 
     A null text is empty. A very long text is spread over many tasks. Rows without an id are left out, and rows that
     share an id count once, so they do not remove each other.
     """
     if min_bytes <= 2 * GRAM:
         raise ValueError(f"a repeat must have more than {2 * GRAM} bytes")
+    if min_words is not None and min_words < 2:
+        raise ValueError("a repeat must have at least 2 words")
     docs = identified(docs.select("doc_id", "text", *keep))
     data = whole_text().cast("binary")
     anchor_lengths = [min_bytes // 3, min_bytes - min_bytes // 24 - 1, min_bytes]
     texts = docs.select("doc_id", F.lit(0).alias("origin"), data.alias("data"))
     repeats = _repeats(texts, min_bytes, anchor_lengths, part_segments)
+    if min_words is not None:
+        repeats = repeats.unionByName(wordy_repeats(texts, min_words, min_bytes))
 
     by_document = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("_repeats"))
     rows = docs.join(by_document, "doc_id", "left").select("doc_id", *keep, "_repeats", data)

@@ -1,10 +1,11 @@
 """Each stage removes what was planted for it, and nothing else."""
 
+import random
 from collections import defaultdict
 
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, run
 from liftledger.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
 from liftledger.llm.workspace import store
 from tests.llm.samples import frame_of, prose, sorted_rows
@@ -40,6 +41,19 @@ def test_stage_by_stage(spark):
     assert {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()} == texts
 
 
+def test_passages_of_over_fifty_words_go_however_short_they_are(spark):
+    # The runs of single letters are made up for the test.
+    def letters(seed, count):
+        return " ".join(random.Random(seed).choices("abcdefgh", k=count))
+
+    shortest, glued, fifty, other = letters(1, 51), f"pre{letters(2, 60)}post \n", letters(3, 50), letters(4, 50)
+    # Text 7 is made of two repeats, of which neither has enough words.
+    unchanged = {5: f"<{fifty}xyz>", 6: f"[uvw{other}]", 7: f"({fifty}xyzuvw{other})", 8: letters(5, 90)}
+    texts = {1: f"one <{shortest}> two", 2: shortest, 3: f"é[{glued}] and ({glued})", 4: None}
+    found = sorted_rows(cut_repeated_passages(spark, frame_of(spark, texts | unchanged), ""), "doc_id", "text")
+    assert dict(found) == {1: "one <> two", 3: "é[] and ()"} | unchanged
+
+
 def test_a_run_over_no_rows(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
