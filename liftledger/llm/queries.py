@@ -29,10 +29,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes or more go, and a digest of what is left."""
+    """What each document loses when all repeats of 400 bytes or more go, and the digest and ``text`` of the rest."""
     cleaned = remove_repeats(read_documents(spark, data_dir), min_bytes=400)
     n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest, F.col("kept_text").alias("text"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -44,8 +44,8 @@ def remove_repeats(
     segments are sorted together; the result does not depend on it. With ``min_words``, a repeated passage of that many
     words goes too, however few bytes it has. Words are runs of bytes other than ASCII white space.
 
-    A null text is empty. A very long text is spread over many tasks. Rows without an id are left out, and rows that
-    share an id count once, so they do not remove each other.
+    A null text is empty. A very long text is cut and cleaned whole by one task, while its suffixes are sorted by many.
+    Rows without an id are left out, and rows that share an id count once, so they do not remove each other.
     """
     if min_bytes <= 2 * GRAM:
         raise ValueError(f"a repeat must have more than {2 * GRAM} bytes")
