@@ -16,6 +16,8 @@ from liftledger.llm.language_id import train_language_model
 from liftledger.llm.packing import cut_pieces, pack_pieces
 from liftledger.llm.quality_classifier import train_line_field
 from liftledger.llm.quality_rules import apply_quality_rules
+from liftledger.llm.secret_rules import BASE_RULES
+from liftledger.llm.secret_scan import scan_secrets
 from liftledger.llm.suffix_dedup import remove_repeats
 from liftledger.llm.token_counts import count_tokens
 from liftledger.llm.toxicity import train_toxicity_model
@@ -90,6 +92,24 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(read_documents(spark, data_dir)).drop("distance")
 
 
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Each document's spans that look like secrets, and the counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_documents(spark, data_dir), ledger_dir).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -1,6 +1,7 @@
 """The plainest possible statements of what the operators compute, over a dict from id to text."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -53,3 +54,50 @@ def without_repeats(texts, length):
         spans = sum(gone for gone, _ in groupby(removed))
         rows.append((doc_id, len(data), sum(removed), spans, hashlib.sha256(kept).hexdigest()))
     return rows
+
+
+def secret_spans(text):
+    """(kind, start, end) of the three base kinds, each matched loosely and then held to its least length."""
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    spans = [
+        (kind, *match.span())
+        for kind, pattern, group, least in kinds
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def hard_negatives(rows, is_anchor):
+    """The triples of (id, label, vector) rows, from every score of every anchor."""
+    valid = {
+        key: (label, [math.floor(256 * x) for x in vector])
+        for key, label, vector in rows
+        if None not in (key, label, vector) and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    triples = []
+    for anchor in filter(is_anchor, valid):
+        label, vector = valid[anchor]
+        scores = {key: sum(x * y for x, y in zip(vector, other)) for key, (_, other) in valid.items() if key != anchor}
+        ranked = sorted(scores, key=lambda key: (-scores[key], key))
+        for positive in [key for key in ranked if valid[key][0] == label][:5]:
+            best = scores[positive]
+            band = [key for key in ranked if valid[key][0] != label and 30 * best <= 100 * scores[key] <= 90 * best]
+            triples += [(anchor, positive, rank, key, best, scores[key]) for rank, key in enumerate(band[:10], 1)]
+    return sorted(triples)
+
+
+def spelling_groups(counts, ratio=10):
+    """Each word's row, from trying every single edit of it."""
+    alphabet, near = set("".join(counts)), {}
+    for word in counts:
+        cuts = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        edits = {head + new + tail[skip:] for head, tail in cuts for new in ("", *alphabet) for skip in (0, 1)}
+        near[word] = sorted((edits & counts.keys()) - {word}, key=lambda other: (-counts[other], other))
+    forms = {word: found[0] for word, found in near.items() if found and counts[found[0]] >= ratio * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())

@@ -16,6 +16,7 @@ EXPECTED = {
     queries.byte_pair_round_trip: {"n_tokens": 0},
     queries.document_token_counts: {"n_tokens": 0, "over_limit": False},
     queries.quality_rule_verdicts: {"n_words": 0, "kept": False},
+    queries.secret_findings: {"n_hex": 0, "spans": ""},
 }
 
 
