@@ -8,8 +8,9 @@ from liftledger.plans.analytics import accounts, engagement, load, norms, progre
 from liftledger.plans.audits import consistency, declared
 from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
-from liftledger.plans.reports import catalogs, panel, people, progression, publish, training, views
-from liftledger.plans.writes import appends, bulk, copies, corrections, cycle, gate, patches, replay
+from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, training, views
+from liftledger.plans.stores import archive, logbooks, monthly
+from liftledger.plans.writes import appends, bulk, compaction, copies, corrections, cycle, daily, gate, patches, replay
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.monitors import HourlyLoad, ResolutionFilings
 from liftledger.streaming.training import InactivityGaps, SuggestionRaiser, TraineeTotals
@@ -25,6 +26,7 @@ _REPORTS = (
     catalogs.top_prescribed_exercises,
     training.session_volume,
     training.session_volume_lookup,
+    training.recent_training_load,
     training.completion_by_trainee,
     training.trainee_volume_ranking,
     training.weight_evolution,
@@ -41,6 +43,9 @@ _REPORTS = (
     panel.coach_trainee_followup,
     panel.coach_session_stats,
     publish.publish_reports,
+    refresh.write_views,
+    refresh.refresh_written_views,
+    refresh.written_view,
 )
 _WRITES = (
     appends.append_catalog_entries,
@@ -74,6 +79,16 @@ _WRITES = (
     replay.chained_replay,
     copies.change_feed,
     copies.export_tables,
+    daily.commit_daily_versions,
+    daily.table_as_of,
+    compaction.compact_version,
+)
+_STORES = (
+    monthly.prepare_training_store,
+    logbooks.build_trainee_logbooks,
+    logbooks.logbook_history,
+    logbooks.logbook_weight_evolution,
+    archive.archive_departed_trainees,
 )
 _LOADS = (
     bootstrap.create_tables,
@@ -122,7 +137,7 @@ _MODELS = (
 )
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
-    job.__name__: job for job in (*_REPORTS, *_WRITES, *_LOADS, *_AUDITS, *_ANALYSES, *_MODELS)
+    job.__name__: job for job in (*_REPORTS, *_WRITES, *_STORES, *_LOADS, *_AUDITS, *_ANALYSES, *_MODELS)
 }
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {

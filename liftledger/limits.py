@@ -1,4 +1,4 @@
-"""Size limits at which jobs choose another plan. Neither results nor the layout of outputs depend on them."""
+"""Size limits at which jobs choose another plan or begin another file. No result depends on them."""
 
 from dataclasses import dataclass
 
@@ -27,6 +27,15 @@ SALTED_TABLE_BYTES = Limit("spark.liftledger.saltedTableBytes", 8 * 1024**2)
 BROADCAST_BATCH_ROWS = Limit("spark.liftledger.broadcastBatchRows", 2_000_000)
 # ... if the table is larger than this.
 FILTERED_TABLE_BYTES = Limit("spark.liftledger.filteredTableBytes", 2 * 1024**2)
+# A larger batch broadcasts a Bloom filter of at most this size, which is of use for up to two rows a byte.
+BLOOM_FILTER_BYTES = Limit("spark.liftledger.bloomFilterBytes", 128 * 1024**2)
 
-# After this many micro-batches a stream writes all current rows of its keyed tables, not just the changed ones.
+# Files that are written anew or merged get about this size, which is what changing one row then costs ...
+FILE_BYTES = Limit("spark.liftledger.fileBytes", 32 * 1024**2)
+# ... and no file of a table gets more rows than this.
+FILE_ROWS = Limit("spark.liftledger.fileRows", 5_000_000)
+
+# When a keyed table of a stream has this many parts, all its current rows are written as one.
 BATCHES_PER_SNAPSHOT = Limit("spark.liftledger.batchesPerSnapshot", 50)
+# When any other table of a stream has this many small parts, they are merged.
+PARTS_PER_MERGE = Limit("spark.liftledger.partsPerMerge", 8)

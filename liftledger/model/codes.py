@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Coaches, trainees and routines share the code of their working state.
 ACTIVE = 1
+# The state of a trainee who has left.
+DEPARTED = 3
 # States of a session.
 COMPLETE, PARTIAL, CANCELLED = 1, 2, 3
 # States of a suggestion.

@@ -4,16 +4,17 @@ Keys that are known to be hot are salted. Others are left to adaptive execution,
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from liftledger.limits import SMALL_GROUP_ROWS
 
-_JOIN_KEY, _SALT = "_join_key", "_salt"
+_JOIN_KEY = "_join_key"
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than that.
 _HOT_SHARE = 50
 # In a sample smaller than this, a few rows could make up that share by chance.
@@ -31,6 +32,28 @@ class HotKeys(NamedTuple):
     spread_by: str
 
 
+@dataclass(frozen=True)
+class Salting:
+    """A further join column that deals the rows of each hot key out over so many ``salts``. Other keys have salt 0."""
+
+    COLUMN: ClassVar[str] = "_salt"
+    hot: HotKeys
+    salts: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, hot: HotKeys) -> Self:
+        return cls(hot, _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.COLUMN, F.pmod(F.hash(self.hot.spread_by), self._copies()))
+
+    def copy(self, facts: DataFrame) -> DataFrame:
+        return facts.withColumn(self.COLUMN, F.explode(F.sequence(F.lit(0), self._copies() - 1)))
+
+    def _copies(self) -> Column:
+        return F.when(F.expr(self.hot.column).isin(list(self.hot.values)), self.salts).otherwise(1)
+
+
 def whole_key(columns: Iterable[str]) -> str:
     """What to look for hot values in when a key has several columns.
 
@@ -59,11 +82,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: Hot
     """Join, dealing the rows of each hot key out over all tasks and giving each task a copy of that key's facts."""
     if not hot.values:
         return rows.join(facts, list(keys), how)
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.expr(hot.column).isin(*hot.values), salts).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(hot.spread_by), copies))
-    copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salting = Salting.of(rows.sparkSession, hot)
+    return salting.deal(rows).join(salting.copy(facts), [*keys, Salting.COLUMN], how).drop(Salting.COLUMN)
 
 
 def lookup(

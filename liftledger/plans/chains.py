@@ -5,6 +5,7 @@ prescription doesn't turn into a hot routine, trainee and level further down the
 """
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from liftledger.functions.metrics import TOTAL_KG, is_completed, total_kg, volum
 from liftledger.functions.text import full_name
 from liftledger.limits import SALTED_TABLE_BYTES
 from liftledger.model.codes import APPLIED, PENDING
-from liftledger.model.tables import ID, LEVELS, PRESCRIPTIONS, RECORDS, ROUTINES, TRAINEES, Field, Table
+from liftledger.model.tables import ID, LEVELS, PRESCRIPTIONS, RECORDS, ROUTINES, SESSIONS, TRAINEES, Field, Table
 from liftledger.operators.joins import HotKeys, find_hot_values, salted_join, union_all
-from liftledger.sources.database import Database
+from liftledger.sources.database import MONTH, Database
 from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
 
@@ -121,12 +122,35 @@ def progression_terms(
         keys = KeyFilter(db, rows.select(table.id))
         stored = materialize(keys.stored_rows(table)) if keys.applies_to(table) else db[table]
         rows = narrowed[table] = union_all([stored, *added(table)])
-    db = db.with_rows(narrowed)
+    return all_progression_terms(db.with_rows(narrowed))
+
+
+def all_progression_terms(db: Database) -> DataFrame:
+    """Like ``progression_terms``, for every prescription that has a routine, a trainee and a level."""
     trainees = with_parents(db, TRAINEES, id_nivel_alumno=db.levels)
     trainees = trainees.selectExpr(TRAINEES.id, LEVELS.id, "porcentaje_incremento_base AS porcentaje_incremento")
     return prescriptions_of(db, trainees).withColumnRenamed("peso_objetivo", "peso_actual")
 
 
+def sessions_between(db: Database, first_day: date, last_day: date = date.max) -> DataFrame:
+    """The sessions of a period, both ends included. Where they are stored by month, no other month is opened."""
+    sessions = db.sessions
+    if (monthly := db.by_month(SESSIONS)) is not None:
+        sessions = monthly.filter(F.col(MONTH).between(first_day.replace(day=1), last_day)).drop(MONTH)
+    return sessions.filter(F.col("fecha").between(first_day, last_day))
+
+
+def records_around(db: Database, sessions: DataFrame) -> DataFrame:
+    """At least the records of some sessions. Where they are stored by month, Spark opens only those sessions' months.
+
+    It learns these while the query runs, from a broadcast that the calendar bounds.
+    """
+    if (monthly := db.by_month(RECORDS)) is None:
+        return db.records
+    months = sessions.select(F.trunc("fecha", "month").alias(MONTH)).distinct()
+    return monthly.join(F.broadcast(months), MONTH, "left_semi").drop(MONTH)
+
+
 def records_with_session(db: Database) -> DataFrame:
     """Records whose session exists, with its ``fecha`` and ``id_alumno``, the trainee who did the work."""
     return with_parents(db, RECORDS, id_sesion=db.sessions)

@@ -40,7 +40,7 @@ def inactive_trainees(
     Any session is a sign of life, even a cancelled one or one planned for a later day.
     """
     db = Database.open(spark, data_dir)
-    seen_lately = db.sessions.filter(F.col("fecha") >= run_date - timedelta(idle_days)).select("id_alumno").distinct()
+    seen_lately = chains.sessions_between(db, run_date - timedelta(idle_days)).select("id_alumno").distinct()
     return (
         chains.coached_trainees(db)
         .filter(F.col("id_estado_alumno") == ACTIVE)

@@ -87,14 +87,18 @@ def progression_history(spark: SparkSession, data_dir: str | Database) -> DataFr
 
 def trainee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trainee's own progression history; ``seq`` numbers a trainee's entries from the newest."""
-    return _numbered_history(Database.open(spark, data_dir))
+    db = Database.open(spark, data_dir)
+    return numbered_history(db, chains.may_be_skewed(db, _WAY_TO_TRAINEE))
 
 
 def history_of_trainee(spark: SparkSession, data_dir: str, trainee_id: int) -> DataFrame:
-    """One trainee's progression history, newest first; no rows for an unknown id."""
+    """One trainee's progression history, newest first; no rows for an unknown id.
+
+    This scans the tables. To look up trainees often, build logbooks and use ``logbook_history``.
+    """
     db = Database.open(spark, data_dir)
-    own_routines = db.routines.filter(F.col("id_alumno") == trainee_id)
-    return _numbered_history(db.with_rows({ROUTINES: own_routines})).orderBy("seq")
+    own = db.with_rows({ROUTINES: db.routines.filter(F.col("id_alumno") == trainee_id)})
+    return numbered_history(own, chains.may_be_skewed(db, _WAY_TO_TRAINEE)).orderBy("seq")
 
 
 def _entries(db: Database, prescriptions: DataFrame) -> DataFrame:
@@ -113,9 +117,10 @@ def _entries(db: Database, prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_history(db: Database) -> DataFrame:
+def numbered_history(db: Database, may_be_hot: bool) -> DataFrame:
+    """The rows of ``trainee_history`` for an open version."""
     details = ["fecha_resolucion", "accion", "ejercicio", "grupo_muscular", "rutina", *_CHANGE_COLUMNS]
     entries = _entries(db, chains.prescriptions_with_routine(db)).select("id_historial", "id_alumno", *details)
     newest_first = [F.desc("fecha_resolucion"), F.desc("id_historial")]
-    numbered = number_within(entries, ["id_alumno"], newest_first, "seq", chains.may_be_skewed(db, _WAY_TO_TRAINEE))
+    numbered = number_within(entries, ["id_alumno"], newest_first, "seq", may_be_hot)
     return numbered.select("id_historial", "id_alumno", "seq", *details)

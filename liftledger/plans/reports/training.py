@@ -1,9 +1,12 @@
 """Reports on the work that trainees have logged."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.functions.metrics import percentage
+from liftledger.defaults import IDLE_DAYS, RUN_DATE
+from liftledger.functions.metrics import percentage, total_kg, volume
 from liftledger.functions.text import full_name, key_text, note_label
 from liftledger.model.codes import SESSION_STATES
 from liftledger.model.tables import RECORDS, SESSIONS
@@ -39,6 +42,28 @@ def session_volume_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentioned.selectExpr("id_sesion", "session_volume_kg(id_sesion) AS volumen_kg")
 
 
+def recent_training_load(
+    spark: SparkSession, data_dir: str | Database, run_date: date = RUN_DATE, days: int = IDLE_DAYS
+) -> DataFrame:
+    """The sessions, records and load of each trainee id from ``days`` before the run date up to that date.
+
+    Over the output of ``prepare_training_store`` it opens only those months, and shuffles neither table.
+    """
+    db = Database.open(spark, data_dir)
+    sessions = chains.sessions_between(db, run_date - timedelta(days), run_date)
+    work = chains.records_around(db, sessions).groupBy("id_sesion")
+    work = work.agg(F.count("*").alias("n_records"), F.sum(volume()).alias("volume"))
+    return (
+        sessions.join(work, "id_sesion", "left")
+        .groupBy("id_alumno")
+        .agg(
+            F.count("*").alias("n_sessions"),
+            F.zeroifnull(F.sum("n_records")).alias("n_records"),
+            total_kg("volume").alias("volume_kg"),
+        )
+    )
+
+
 def completion_by_trainee(spark: SparkSession, data_dir: str | Database) -> DataFrame:
     """Each trainee's share of records that reached the prescribed sets and repetitions, best first."""
     db = Database.open(spark, data_dir)
@@ -86,23 +111,28 @@ def weight_evolution(spark: SparkSession, data_dir: str | Database) -> DataFrame
     """The weight used over time for every trainee and exercise; ``seq`` numbers each series from its start."""
     db = Database.open(spark, data_dir)
     is_skewed = chains.may_be_skewed(db, {RECORDS: "id_sesion", SESSIONS: "id_alumno"})
+    return numbered_weights(chains.logged_exercises(db), is_skewed)
+
+
+def numbered_weights(work: DataFrame, may_be_hot: bool) -> DataFrame:
+    """The rows of ``weight_evolution`` for records that have their trainee, date and exercise."""
     series, order = ["id_alumno", "id_ejercicio"], ["fecha", "id_registro"]
-    numbered = number_within(_weight_points(db), series, order, "seq", is_skewed)
+    numbered = number_within(_weight_points(work), series, order, "seq", may_be_hot)
     return numbered.select("id_registro", "id_alumno", "id_ejercicio", "ejercicio", "seq", *_POINT_COLUMNS)
 
 
 def weight_series(spark: SparkSession, data_dir: str, trainee_id: int, exercise: str) -> DataFrame:
     """One trainee's records of the exercise with the given name, oldest first. Case doesn't matter."""
     return (
-        _weight_points(Database.open(spark, data_dir))
+        _weight_points(chains.logged_exercises(Database.open(spark, data_dir)))
         .filter((F.col("id_alumno") == trainee_id) & (key_text("ejercicio") == key_text(F.lit(exercise))))
         .orderBy("fecha", "id_registro")
         .select("id_registro", *_POINT_COLUMNS)
     )
 
 
-def _weight_points(db: Database) -> DataFrame:
-    return chains.logged_exercises(db).select(
+def _weight_points(work: DataFrame) -> DataFrame:
+    return work.select(
         "id_registro",
         "id_alumno",
         "id_ejercicio",

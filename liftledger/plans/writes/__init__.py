@@ -1,6 +1,6 @@
 """Validated writes: batches of requests, judged as if they had run one by one in log order.
 
 ``arrivals`` reads the log, ``outcomes`` says why a request is rejected, and ``judging`` works that out for a whole
-``batch``, with ``conflicts`` between requests and their ``side_effects``. ``client_keys`` and ``entangled`` add what
-the linked log needs. ``runs`` commits the result as a new version. The other modules are the jobs built from these.
+``batch``, with ``conflicts`` between requests and their ``side_effects``. ``client_keys``, ``entangled`` and ``loops``
+add what the linked log needs. ``runs`` commits the result as a new version. The other modules are the jobs.
 """

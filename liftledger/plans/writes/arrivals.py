@@ -3,11 +3,10 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.logic import any_of
-from liftledger.model.operations import JUDGED_IDS, OPERATIONS, REQUEST_LOG, Operation
+from liftledger.model.operations import CAUSES, EVERYTHING, JUDGED_IDS, OPERATIONS, REQUEST_LOG, Operation
 from liftledger.model.tables import Table
 from liftledger.plans.writes.outcomes import OUT_OF_ORDER, UNKNOWN_OPERATION
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER
@@ -41,8 +40,7 @@ def read_arrivals(db: Database, log: Table, operations: Collection[Operation]) -
     requests = materialize(requests_for(db[log], operations).distinct().sortWithinPartitions("operacion"))
     is_listed = F.col("operacion").isin([operation.name for operation in OPERATIONS])
     name = F.when(is_listed, F.col("operacion")).otherwise(UNKNOWN_OPERATION)
-    judged_through = dict(db.progress.judged_through)
-    is_past = any_of((name == each) & (F.col(LOG_NUMBER) <= last) for each, last in judged_through.items())
+    is_past = _is_past(db.progress.judged_through, operations)
     summary = requests.groupBy(name, is_past).agg(F.count("*"), F.max(LOG_NUMBER)).collect()
 
     refused = requests.filter(~is_past & ~is_listed).withColumn("outcome", F.lit(UNKNOWN_OPERATION))
@@ -50,14 +48,31 @@ def read_arrivals(db: Database, log: Table, operations: Collection[Operation]) -
         passed = requests.filter(is_past)
         unseen = passed.join(KeyFilter(db, passed).stored_rows(JUDGED_IDS), LOG_NUMBER, "left_anti")
         refused = refused.unionByName(materialize(unseen).withColumn("outcome", F.lit(OUT_OF_ORDER)))
+    reached = {each: last for each, past, _, last in summary if not past}
+    for effect, cause in CAUSES.items():
+        if effect in operations and cause.name in reached:
+            reached[effect.name] = reached[cause.name]
     return Arrivals(
         due=requests.filter(~is_past & is_listed),
         refused=refused,
         sizes={each: size for each, past, size, _ in summary if not past},
-        judged_through=judged_through | {each: last for each, past, _, last in summary if not past},
+        judged_through={**db.progress.judged_through, **reached},
     )
 
 
+def _is_past(judged_through: Mapping[str, int], operations: Collection[Operation]) -> Column:
+    """Whether a request's turn has passed, so that running it now could undo or contradict a later one.
+
+    Operations that run together keep one order, and so do all that write the same table.
+    """
+    written = {operation.table for operation in operations}
+    related = {operation.name for operation in EVERYTHING if operation.table in written}
+    if set(OPERATIONS) <= set(operations):
+        related.add(UNKNOWN_OPERATION)
+    reached = [last for name, last in judged_through.items() if name in related]
+    return F.col(LOG_NUMBER) <= max(reached) if reached else F.lit(False)
+
+
 def requests_for(log: DataFrame, operations: Collection[Operation]) -> DataFrame:
     """The rows and columns of a log that concern some operations. All of them together answer for unlisted ones too."""
     chosen = [operation for operation in OPERATIONS if operation in operations]

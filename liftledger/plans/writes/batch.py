@@ -13,7 +13,7 @@ from liftledger.limits import SMALL_GROUP_ROWS
 from liftledger.model.operations import CAUSES, LINKED_LOG, Kind, Operation
 from liftledger.model.rules import unique_key
 from liftledger.model.tables import TABLES, Table
-from liftledger.operators.joins import HotKeys, hot_keys_in, union_all
+from liftledger.operators.joins import HotKeys, hot_keys_in, union_all, whole_key
 from liftledger.operators.ordered import as_of, number_series
 from liftledger.plans.writes.arrivals import Arrivals
 from liftledger.plans.writes.outcomes import is_accepted
@@ -57,8 +57,6 @@ class Batch:
 
     def verdicts(self, operation: Operation) -> DataFrame:
         """An operation's requests, each with its ``outcome``. In a linked batch they have their ``new_id`` too."""
-        if operation not in self.operations:
-            raise ValueError(f"the chosen operations also need {operation}")
         group = self.group_of[operation]
         verdicts = self.once(("verdicts", group), lambda: self.judge_group(self, group))
         return verdicts.filter(F.col("operacion") == operation.name)
@@ -92,6 +90,10 @@ class Batch:
         found = (self.once(("hot", each, column), partial(find, each)) for each in operations if self.may_be_hot(each))
         return HotKeys(column, sorted(set().union(*found)), LOG_NUMBER)
 
+    def hot_keys_among(self, group: Group, rows: DataFrame, column: str, spread_by: str = LOG_NUMBER) -> HotKeys:
+        """The hot values, null included, in a column of rows that were made from a group's requests."""
+        return hot_keys_in(rows, sum(map(self._size, group)), whole_key([column]), spread_by)
+
     def may_be_hot(self, *operations: Operation) -> bool:
         """Whether some operations have more requests than one task should take."""
         return sum(map(self._size, operations)) > SMALL_GROUP_ROWS.value(self.db.spark)

@@ -18,6 +18,8 @@ from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize, output_location
 from liftledger.sources.versions import Changes, Revision, commit_once
 
+TERMS = ["peso_actual", "peso_sugerido", "porcentaje_incremento"]
+
 
 def generate_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
@@ -41,24 +43,33 @@ def suggestions_for(records: DataFrame, db: Database, run_date: date) -> DataFra
 
     ``id_registro`` is the newest record that qualified.
     """
-    key, terms = "id_rutina_ejercicio", ["peso_actual", "peso_sugerido", "porcentaje_incremento"]
-    raised = raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento"))
-    proposals = chains.progression_terms(db, records).withColumn("peso_sugerido", raised).dropna(subset=terms)
+    key, proposals = PRESCRIPTIONS.id, with_raised_weight(chains.progression_terms(db, records))
     pending = KeyFilter(db, records.select(key)).narrow(chains.still_pending(db), SUGGESTIONS, [key])
     earned = (
         lookup(records, proposals, key, "inner", hot_keys_in(records, records.count(), key, "id_registro"))
         .filter(earns_increase())
-        .groupBy(key, *terms)
+        .groupBy(key, *TERMS)
         .agg(F.max("id_registro").alias("id_registro"))
         .join(pending.select(key).distinct(), key, "left_anti")
     )
-    return number_rows(earned, [key], "number").select(
-        key,
-        (F.col("number") + db.last_ids([SUGGESTIONS])[SUGGESTIONS.name]).alias("id_sugerencia"),
-        "id_registro",
+    return as_suggestions(earned, db.last_ids([SUGGESTIONS])[SUGGESTIONS.name], run_date, "id_registro")
+
+
+def with_raised_weight(terms: DataFrame) -> DataFrame:
+    """Those of the ``progression_terms`` whose weight can rise, with the new one as ``peso_sugerido``."""
+    raised = raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento"))
+    return terms.withColumn("peso_sugerido", raised).dropna(subset=TERMS)
+
+
+def as_suggestions(earned: DataFrame, last_id: int, run_date: date, *kept: str) -> DataFrame:
+    """Prescriptions with their ``TERMS`` as pending suggestions, numbered after ``last_id``."""
+    return number_rows(earned, [PRESCRIPTIONS.id], "number").select(
+        PRESCRIPTIONS.id,
+        (F.col("number") + last_id).alias("id_sugerencia"),
+        *kept,
         F.lit(PENDING).cast(CODE).alias("id_estado_sugerencia"),
         F.lit(run_date).alias("fecha_sugerencia"),
-        *terms,
+        *TERMS,
         F.lit(AUTOMATIC_REASON).alias("motivo"),
     )
 

@@ -4,13 +4,13 @@ A client key names the first row that was added to a table under it, from that r
 reserves nothing. A plain id names only a row that was stored before the linked log began.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.model.operations import CLIENT_KEYS, Kind, Operation, twin_of
 from liftledger.model.tables import Table
-from liftledger.operators.joins import hot_keys_in, lookup, union_all
-from liftledger.plans.writes.batch import Batch
+from liftledger.operators.joins import lookup, union_all
+from liftledger.plans.writes.batch import Batch, Group
 from liftledger.plans.writes.requests import LOG_NUMBER, in_table_terms
 from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
@@ -19,6 +19,8 @@ from liftledger.sources.scratch import materialize
 NO_ROW = 2**63 - 1
 # The client key of a target that one of the request's own rivals may yet add.
 AWAITED = "awaited"
+# The request of the same batch that added a request's target.
+ADDED_BY = "added_by"
 
 
 def with_named_ids(batch: Batch, operation: Operation) -> DataFrame:
@@ -29,7 +31,7 @@ def with_named_ids(batch: Batch, operation: Operation) -> DataFrame:
     for table in named:
         plain, twin = F.col(table.id), twin_of(table.id)
         awaits_rivals = any(insert in batch.group_of[operation] for insert in batch.writers(table, Kind.INSERT))
-        hot = hot_keys_in(sent, batch.arrivals.sizes.get(operation.name, 0), twin, LOG_NUMBER)
+        hot = batch.hot_keys_among((operation,), sent, twin)
         columns = {
             table.id: F.when(plain <= batch.original_ids()[table.name], plain)
             .when(plain.isNull() & (F.col("since") < F.col(LOG_NUMBER)), F.col("row_id"))
@@ -42,11 +44,28 @@ def with_named_ids(batch: Batch, operation: Operation) -> DataFrame:
     return materialize(requests) if named else requests
 
 
-def new_client_keys(batch: Batch, table: Table) -> DataFrame:
-    """The id that each of the batch's inserts into a table received, if it gave a client key."""
+def row_name(rows: DataFrame, table: Table) -> Column:
+    """What stored rows and the requests for them are known by: an id, a client key, or else a request's own number."""
+    by_id = F.concat(F.lit("id "), F.nullif(table.id, F.lit(NO_ROW)))
+    if AWAITED not in rows.columns:
+        return by_id
+    return F.coalesce(F.concat(F.lit("key "), F.coalesce(AWAITED, "clave")), by_id, F.col(LOG_NUMBER).cast("string"))
+
+
+def with_target_ids(batch: Batch, group: Group, verdicts: DataFrame) -> DataFrame:
+    """Fill in the ids of the targets that were added by other requests among the numbered ``verdicts``."""
+    if ADDED_BY not in verdicts.columns:
+        return verdicts
+    key, new_ids = group[0].table.id, verdicts.selectExpr(f"{LOG_NUMBER} AS {ADDED_BY}", "new_id AS target_id").dropna()
+    found = lookup(verdicts, new_ids, ADDED_BY, hot=batch.hot_keys_among(group, verdicts, ADDED_BY))
+    return materialize(found.withColumn(key, F.coalesce("target_id", key)).drop(ADDED_BY, "target_id"))
+
+
+def new_client_keys(batch: Batch, table: Table) -> list[DataFrame]:
+    """For each operation that adds to a table, the ids that its requests with a client key received."""
     columns = "clave", f"'{table}' AS table_name", "new_id AS row_id", LOG_NUMBER
-    added = union_all(batch.accepted(insert).selectExpr(*columns) for insert in batch.writers(table, Kind.INSERT))
-    return added.filter(F.isnotnull("clave"))
+    inserts = batch.writers(table, Kind.INSERT)
+    return [batch.accepted(insert).selectExpr(*columns).filter(F.isnotnull("clave")) for insert in inserts]
 
 
 def _first_rows(batch: Batch, table: Table, with_new: bool) -> DataFrame:
@@ -56,7 +75,7 @@ def _first_rows(batch: Batch, table: Table, with_new: bool) -> DataFrame:
         twin = twin_of(table.id)
         wanted = KeyFilter(batch.db, batch.arrivals.due.select(F.col(twin).alias("clave")).dropna())
         keys = wanted.stored_rows(CLIENT_KEYS).filter(F.col("table_name") == table.name)
-        keys = keys.unionByName(new_client_keys(batch, table)) if with_new else keys
+        keys = union_all([keys, *new_client_keys(batch, table)]) if with_new else keys
         firsts = F.min("row_id").alias("row_id"), F.min(LOG_NUMBER).alias("since")
         return keys.groupBy(F.col("clave").alias(twin)).agg(*firsts)
 

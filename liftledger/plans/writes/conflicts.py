@@ -28,7 +28,7 @@ RETIRED_BY = {RECORDS: DELETE_RECORD, SUGGESTIONS: RESOLVE_SUGGESTION}
 
 def settle_retirements(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
     """Settle deletions or resolutions: the first acceptable request for a row leaves no target for later ones."""
-    return _first_come_first_served(requests, [group[0].table.id], NO_TARGET, outcome, batch.may_be_hot(*group))
+    return first_come_first_served(requests, [group[0].table.id], NO_TARGET, outcome, batch.may_be_hot(*group))
 
 
 def settle_inserts(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
@@ -43,7 +43,7 @@ def settle_inserts(batch: Batch, group: Group, requests: DataFrame, outcome: Col
         key, flag = {table.single_per: F.col(table.single_per)}, PARENT_OCCUPIED
         holders = keys.stored_rows(table, list(key)).filter(rules.is_open(table))
         requests = _flag_held(batch, table, requests, holders, key, flag, batch.hot_keys(table.single_per, *group))
-    return _first_come_first_served(requests, list(key), flag, outcome, batch.may_be_hot(*group))
+    return first_come_first_served(requests, list(key), flag, outcome, batch.may_be_hot(*group))
 
 
 def settle_exchanges(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
@@ -69,7 +69,7 @@ def settle_exchanges(batch: Batch, group: Group, requests: DataFrame, outcome: C
     return requests
 
 
-def _first_come_first_served(
+def first_come_first_served(
     requests: DataFrame, key: Sequence[str], flag: str, outcome: Column, may_be_hot: bool
 ) -> DataFrame:
     """Set ``flag`` on every request that comes after an acceptable one with the same key."""

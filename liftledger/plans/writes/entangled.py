@@ -1,67 +1,78 @@
-"""Settling linked requests that may change the very rows that their rivals add.
+"""Settling linked requests that may update or delete the very rows that their rivals add.
 
-Whether an update finds its row depends on an insert's verdict, which may depend on an earlier update, and so on
-without end. Such requests are tied together by the rows that they name and by their scope: the trainee, the
-prescription or the unique key for which they compete. Each circle of them is walked through in order, together with
-its stored rows. Inserts that no update or deletion can affect are settled as in any batch.
+Whether an update finds its row depends on an insert's verdict, which may depend on an earlier update, and so on. Such
+requests are tied together by the rows that they name and by their scope: the trainee or the unique key for which they
+compete. Inserts that no update or deletion can affect are settled as in any batch.
+
+The others start from the guess that every sound request succeeds. A pass works out by windows what each request would
+find under the last guess. Only the verdicts of a serial run lead to themselves again, so requests are settled as soon
+as a pass changes nothing among those tied to them. That takes one pass without a contest, and two or three for most.
+The long chains that remain go through a segmented scan. Both ways cut a hot row, key or owner into slices.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of
-from liftledger.model import operations as ops
+from liftledger.functions.text import key_text
 from liftledger.model import rules
-from liftledger.model.codes import ACTIVE, APPLIED
-from liftledger.model.tables import ROUTINES, SUGGESTIONS, Table
+from liftledger.model.operations import Kind, Operation
+from liftledger.model.tables import ROUTINES, Table
+from liftledger.operators.components import component_roots
 from liftledger.operators.joins import flag_matches, lookup, union_all
-from liftledger.operators.ordered import MAX, fold_preceding
-from liftledger.operators.walks import CIRCLE, Steps, hub, spoke, walk_circles, with_circles
+from liftledger.operators.ordered import MAX, SUM, fold_preceding
+from liftledger.operators.scans import CELL, GUESS, VALUE, Cells, scan_circles
+from liftledger.operators.walks import CIRCLE, hub, spoke
 from liftledger.plans.writes.batch import Batch, Group
-from liftledger.plans.writes.client_keys import AWAITED, NO_ROW
+from liftledger.plans.writes.client_keys import ADDED_BY, row_name
 from liftledger.plans.writes.conflicts import settle_inserts
-from liftledger.plans.writes.outcomes import KEY_TAKEN, MALFORMED, NO_TARGET, OK, PARENT_OCCUPIED
+from liftledger.plans.writes.outcomes import KEY_TAKEN, MALFORMED, NO_TARGET, PARENT_OCCUPIED, unopposed
 from liftledger.plans.writes.requests import LOG_NUMBER
 from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
 
-# The request of the same batch that added a request's target.
-ADDED_BY = "added_by"
+# The log number under which a stored row counts as added.
+_STORED = -(2**63)
+_GIVEN_UP, _TOO_EARLY = "", "ends_too_early"
+_STEP = [LOG_NUMBER, "row", "scope", "adds", "removes", "sound", "start", "end", "homes", "values"]
+_PASSES = 4
 
-_FLAGS = (NO_TARGET, KEY_TAKEN, PARENT_OCCUPIED)
-_FINDINGS = f"{LOG_NUMBER} long, {ADDED_BY} long, " + ", ".join(f"{flag} boolean" for flag in _FLAGS)
-_TERMS = ("id_rutina_ejercicio", "peso_actual", "peso_sugerido")
-_DELETE, _SET_WEIGHT = ops.DELETE_RECORD.name, ops.UPDATE_WEIGHT.name
-_RAISE, _RESOLVE = ops.RAISE_SUGGESTION.name, ops.RESOLVE_SUGGESTION.name
 
+class _Slot(NamedTuple):
+    """Something that only one row may hold, as two texts that together make its key.
 
-def settle(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
-    """Settle a group of inserts and, last in it, the operation that changes their rows."""
-    table, change = group[0].table, group[-1]
-    by_key, unnamed = F.concat(F.lit("key "), F.coalesce(AWAITED, "clave")), F.col(LOG_NUMBER).cast("string")
-    requests = _placed(requests, table).withColumn("row", F.coalesce(by_key, "row", unnamed))
-    # A request is sound if only its rivals could still stop it.
-    requests = materialize(requests.withColumns(dict.fromkeys(_FLAGS, F.lit(False))).withColumn("sound", outcome == OK))
+    Attributes:
+        home: the part that is fixed when the row is added.
+        value: the part that a request sets. It is null to leave the slot alone, and empty to give it up.
+    """
 
-    named = requests.filter(F.col("operacion") == change.name).select("row").distinct()
-    rows = union_all([requests, _placed(batch.key_filter(change).stored_rows(table), table)])
-    ties = materialize(lookup(rows.select("row", "scope", *_scope(table)).dropna(), named, "row", "left_semi"))
-    if table is SUGGESTIONS:
-        return _settle_suggestions(batch, group, requests, ties)
-    return _settle_rows(batch, group, requests, ties, outcome)
+    home: Column
+    value: Column
 
 
-def with_target_ids(verdicts: DataFrame, table: Table) -> DataFrame:
-    """Fill in the ids of the targets that were added by other requests among the numbered ``verdicts``."""
-    if ADDED_BY not in verdicts.columns:
-        return verdicts
-    new_ids = verdicts.selectExpr(f"{LOG_NUMBER} AS {ADDED_BY}", "new_id AS target_id").dropna()
-    found = lookup(verdicts, new_ids, ADDED_BY).withColumn(table.id, F.coalesce("target_id", table.id))
-    return materialize(found.drop(ADDED_BY, "target_id"))
+def settle_rows(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
+    """Settle an insert and the update or deletion of its table together."""
+    (insert, change), table = group, group[0].table
+    hot, is_change = partial(batch.hot_keys_among, group), F.col("operacion") == change.name
+    requests = materialize(unopposed(_placed(requests, table), outcome))
+
+    named = requests.filter(is_change).select("row").distinct()
+    rows = union_all([requests, _placed(batch.key_filter(change).stored_rows(table), table)])
+    ties = rows.select("row", "scope", *_scope(table)).dropna()
+    ties = materialize(lookup(ties, named, "row", "left_semi", hot(requests, "row", spread_by="scope")))
+    scopes = ties.select("scope").distinct()
+    requests = flag_matches(requests, scopes, "is_tied", hot(requests, "scope"))
+    stored = lookup(_placed(KeyFilter(batch.db, ties).stored_rows(table, _scope(table)), table), scopes, "scope", "inner")
+
+    tied, slots = requests.filter(F.col("is_tied") | is_change), _slots(change)
+    found = _findings(batch, group, _as_steps(union_all([tied, stored]), change, slots), slots)
+    settled = tied.drop(NO_TARGET, *slots).join(found, LOG_NUMBER)
+    settled = settled.withColumn(MALFORMED, any_of([F.col(MALFORMED), F.col(_TOO_EARLY)]))
+    return union_all([settled, settle_inserts(batch, (insert,), requests.filter(~F.col("is_tied") & ~is_change), outcome)])
 
 
 def _scope(table: Table) -> Sequence[str]:
@@ -69,116 +80,148 @@ def _scope(table: Table) -> Sequence[str]:
 
 
 def _placed(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the name of the stored ``row``, and the node of the ``scope`` if it is given in full."""
+    """Add the name of the ``row``, and the node of the ``scope`` if it is given in full."""
     parts = [F.col(table.single_per)] if table.single_per else list(rules.unique_key(table).values())
     scope = F.when(~any_of(part.isNull() for part in parts), hub(*parts))
-    return rows.withColumns({"row": F.concat(F.lit("id "), F.nullif(table.id, F.lit(NO_ROW))), "scope": scope})
-
-
-def _stored_within(batch: Batch, table: Table, scoped: DataFrame) -> DataFrame:
-    stored = _placed(KeyFilter(batch.db, scoped).stored_rows(table, _scope(table)), table)
-    return lookup(stored, scoped.select("scope").distinct(), "scope", "left_semi")
-
-
-def _in_circles(steps: DataFrame, ties: DataFrame) -> DataFrame:
-    return with_circles(steps, F.coalesce("scope", spoke("row")), ties.select(spoke("row").alias("row"), "scope"))
-
-
-def _settle_rows(batch: Batch, group: Group, requests: DataFrame, ties: DataFrame, outcome: Column) -> DataFrame:
-    (insert, change), table = group, group[0].table
-    values = rules.unique_key(table)
-    exclusive = {KEY_TAKEN: list(values)}
-    if table is ROUTINES:
-        values |= {"start": F.col("fecha_inicio"), "end": F.col("fecha_fin")}
-        values["is_open"] = F.col(table.codes.column) == ACTIVE
-        exclusive[PARENT_OCCUPIED] = [f"key_{table.single_per}", "is_open"]
-    packed = F.struct(*(value.alias(name) for name, value in values.items())).alias("values")
-
-    requests = flag_matches(requests, ties.select("scope").distinct(), "is_tied")
-    is_walked = F.col("is_tied") | (F.col("operacion") == change.name)
-    steps = _in_circles(union_all([requests.filter(is_walked), _stored_within(batch, table, ties)]), ties)
-    steps = steps.select(CIRCLE, LOG_NUMBER, "operacion", "row", "sound", packed)
-    schema = f"{_FINDINGS}, ends_too_early boolean"
-    found = walk_circles(steps, [LOG_NUMBER], _follow_rows, schema, change=change.name, exclusive=exclusive)
-
-    walked = requests.drop(*_FLAGS).join(found, LOG_NUMBER)
-    walked = walked.withColumn(MALFORMED, any_of([F.col(MALFORMED), F.col("ends_too_early")]))
-    return union_all([walked, settle_inserts(batch, (insert,), requests.filter(~is_walked), outcome)])
-
-
-def _follow_rows(steps: Steps, change: str, exclusive: Mapping[str, list[str]]) -> Steps:
-    """Keep rows by name, and count the holders of each ``exclusive`` set of values. Stored rows have no log number."""
-    rows, holders = {}, Counter()
-
-    def keys_of(row: dict) -> dict[str, tuple]:
-        keys = {flag: (flag, *map(row.get, names)) for flag, names in exclusive.items()}
-        return {flag: key for flag, key in keys.items() if not any(part is None or part is False for part in key)}
-
-    for step in steps:
-        number, adds = step[LOG_NUMBER], step["operacion"] != change
-        before = {} if adds else rows.get(step["row"])
-        if before is None:
-            yield {LOG_NUMBER: number, NO_TARGET: True}
-            continue
-        given = {name: value for name, value in step["values"].items() if value is not None}
-        after = {} if step["operacion"] == _DELETE else {ADDED_BY: number} | before | given
-        old, new = keys_of(before), keys_of(after)
-        tested = {flag: key for flag, key in new.items() if given.keys() & exclusive[flag]}
-        faults = {flag: holders[key] > (key == old.get(flag)) for flag, key in tested.items()}
-        faults["ends_too_early"] = "end" in given and given["end"] < after["start"]
-        if number is not None:
-            yield {LOG_NUMBER: number, ADDED_BY: before.get(ADDED_BY)} | faults
-        if number is None or (step["sound"] and not any(faults.values())):
-            holders.subtract(old.values())
-            holders.update(new.values())
-            if not adds or step["row"] not in rows:
-                rows[step["row"]] = after or None
-
-
-def _settle_suggestions(batch: Batch, group: Group, requests: DataFrame, ties: DataFrame) -> DataFrame:
-    scoped = requests.select(ties.columns).unionByName(ties)
-    pending = _stored_within(batch, SUGGESTIONS, scoped).filter(rules.is_open(SUGGESTIONS))
-    weights = batch.accepted(ops.UPDATE_WEIGHT).withColumn("scope", hub("id_rutina_ejercicio"))
-    steps = _in_circles(union_all([requests, pending, weights]), ties).select(
-        CIRCLE, LOG_NUMBER, "operacion", "row", "sound", "id_estado_sugerencia", "porcentaje_incremento", *_TERMS
+    return rows.withColumns({"row": row_name(rows, table), "scope": scope})
+
+
+def _slots(change: Operation) -> dict[str, _Slot]:
+    """The table's exclusive rules, by the flag that a request gets for breaking one."""
+    table = change.table
+
+    def home(flag: str, *columns: str) -> Column:
+        return F.concat(F.lit(f"{flag} "), *(F.concat(F.col(name).cast("string"), F.lit(" ")) for name in columns))
+
+    texts = [name for name in table.unique if name in change.columns.values()]
+    fixed = [name for name in table.unique if name not in texts]
+    value = F.concat(F.lit("="), *map(key_text, texts))
+    if change.kind is Kind.DELETE:
+        value = F.when(F.col("operacion") == change.name, _GIVEN_UP).otherwise(value)
+    slots = {KEY_TAKEN: _Slot(home(KEY_TAKEN, *fixed), value)}
+    if table.single_per:
+        state = F.when(rules.is_open(table), "open").when(F.isnotnull(table.codes.column), _GIVEN_UP)
+        slots[PARENT_OCCUPIED] = _Slot(home(PARENT_OCCUPIED, table.single_per), state)
+    return slots
+
+
+def _as_steps(rows: DataFrame, change: Operation, slots: Mapping[str, _Slot]) -> DataFrame:
+    """Requests and stored rows, reduced to what they mean for their rivals. A routine must not end before its start."""
+    adds, days = ~F.col("operacion").eqNullSafe(change.name), {"start": "fecha_inicio", "end": "fecha_fin"}
+    columns = {
+        LOG_NUMBER: F.coalesce(LOG_NUMBER, F.lit(_STORED)),
+        "adds": adds,
+        "removes": ~adds & F.lit(change.kind is Kind.DELETE),
+        "sound": F.coalesce("sound", F.lit(True)),
+        **{name: F.unix_date(day if change.table is ROUTINES else F.lit(None).cast("date")) for name, day in days.items()},
+        "homes": F.struct(*(slot.home.alias(flag) for flag, slot in slots.items())),
+        "values": F.struct(*(slot.value.alias(flag) for flag, slot in slots.items())),
+    }
+    return rows.withColumns(columns).select(_STEP)
+
+
+def _findings(batch: Batch, group: Group, steps: DataFrame, flags: Collection[str]) -> DataFrame:
+    """For each request: which insert added its target, whether it has none, whether it ends too early, and its flags."""
+    findings, is_stored = [LOG_NUMBER, ADDED_BY, NO_TARGET, _TOO_EARLY, *flags], F.col(LOG_NUMBER) == _STORED
+    steps, may_be_hot = steps.withColumn("ok", F.col("sound")), batch.may_be_hot(*group)
+    for _ in range(_PASSES):
+        steps = materialize(_with_rivals(_with_targets(steps, flags, may_be_hot), flags, may_be_hot))
+        if not steps.filter("flipped").count():
+            return steps.select(findings)
+
+    roots = component_roots(steps.select(spoke("row").alias("row"), "scope").dropna())
+    steps = steps.withColumn("node", F.coalesce("scope", spoke("row")))
+    steps = lookup(steps, roots, "node", hot=batch.hot_keys_among(group, steps, "node"))
+    steps = materialize(steps.withColumn(CIRCLE, F.coalesce("root", "node")))
+    unsettled = steps.filter("flipped").select(CIRCLE).distinct()
+    steps = materialize(flag_matches(steps, unsettled, "unsettled", batch.hot_keys_among(group, steps, CIRCLE)))
+
+    chains = steps.filter("unsettled").select(CIRCLE, *_STEP).withColumnRenamed("row", CELL)
+    requests = chains.filter(~is_stored).withColumn(GUESS, F.lit(None).cast("string"))
+    schema = steps.select(findings).schema.toNullable().toDDL()
+    scanned = scan_circles(requests, _first_cells(chains.filter(is_stored), flags), LOG_NUMBER, _take, schema, may_be_hot)
+    return steps.filter(~F.col("unsettled")).select(findings).unionByName(scanned)
+
+
+def _key(home: Column, value: Column) -> Column:
+    return F.when(value != _GIVEN_UP, F.concat(home, value))
+
+
+def _with_targets(steps: DataFrame, flags: Collection[str], may_be_hot: bool) -> DataFrame:
+    """Follow each row through the steps that are ``ok``, and list the ``moves`` of each step: keys taken and left."""
+    ok, adds, origin, values = map(F.col, ("ok", "adds", "origin", "values"))
+    # Of several rows that are added under one client key, it names the first.
+    first = F.struct(F.bitwise_not(LOG_NUMBER).alias("seniority"), LOG_NUMBER, "start", "homes", "values")
+    earlier = {"origin": F.when(ok & adds, first), "gone": F.when(ok & F.col("removes"), True)}
+    for flag in flags:
+        earlier[f"last_{flag}"] = F.when(ok & ~adds & values[flag].isNotNull(), F.struct(LOG_NUMBER, "values"))
+    followed = fold_preceding(steps.select(*_STEP, "ok"), ["row"], [LOG_NUMBER], MAX, earlier, may_be_hot)
+
+    def move(key: Column, tested: str | None, change: Column, own: Column) -> Column:
+        amounts = change.cast("int").alias("change"), own.cast("int").alias("own")
+        return F.struct(key.alias("key"), F.lit(tested).cast("string").alias("tested"), *amounts)
+
+    finds, moves = ~adds & origin.isNotNull() & F.isnull("gone"), []
+    for flag in flags:
+        held = F.coalesce(F.col(f"last_{flag}")["values"][flag], origin["values"][flag])
+        old = F.when(finds & values[flag].isNotNull(), _key(origin["homes"][flag], held))
+        new = _key(F.when(adds, F.col("homes")[flag]).when(finds, origin["homes"][flag]), values[flag])
+        keeps = any_of([old == new])
+        leaves = move(F.when(ok & ~keeps, old), None, F.lit(-1), F.lit(0))
+        moves += [move(new, flag, ok & ~keeps, keeps), leaves]
+    return followed.select(
+        *_STEP,
+        "ok",
+        F.when(finds, F.nullif(origin[LOG_NUMBER], F.lit(_STORED))).alias(ADDED_BY),
+        (~adds & ~finds).alias(NO_TARGET),
+        any_of([finds & (F.col("end") < origin["start"])]).alias(_TOO_EARLY),
+        F.filter(F.array(*moves), lambda each: each["key"].isNotNull()).alias("moves"),
     )
 
-    # Of a run of records on the same terms only the first can raise a suggestion. Dropping the others in parallel
-    # leaves a shared warm-up with few more steps than it has resolutions.
-    terms = F.when(F.col("operacion") == _RAISE, F.struct("id_rutina_ejercicio", "porcentaje_incremento"))
-    previous = {"previous": F.struct(LOG_NUMBER, terms.alias("terms"))}
-    steps = fold_preceding(steps, [CIRCLE], [LOG_NUMBER], MAX, previous, batch.may_be_hot(*group))
-    steps = steps.filter(~any_of([terms == F.col("previous.terms")])).drop("previous")
-
-    schema = f"{_FINDINGS}, id_rutina_ejercicio long, peso_actual decimal(6,2), peso_sugerido decimal(6,2)"
-    return requests.drop(*_FLAGS, *_TERMS).join(walk_circles(steps, [LOG_NUMBER], _follow_loop, schema), LOG_NUMBER)
-
-
-def _follow_loop(steps: Steps) -> Steps:
-    """Keep pending suggestions by name and their number by prescription, and the weights that have moved."""
-    suggestions, pending, weights = {}, Counter(), {}
-    for step in steps:
-        number, prescription = step[LOG_NUMBER], step["id_rutina_ejercicio"]
-        if step["operacion"] == _SET_WEIGHT:
-            weights[prescription] = step["peso_sugerido"]
-        elif step["operacion"] == _RESOLVE:
-            target = suggestions.get(step["row"])
-            yield {LOG_NUMBER: number} | (target or {NO_TARGET: True})
-            if target and step["sound"]:
-                suggestions[step["row"]] = None
-                pending[target["id_rutina_ejercicio"]] -= 1
-                if step["id_estado_sugerencia"] == APPLIED:
-                    weights[target["id_rutina_ejercicio"]] = target["peso_sugerido"]
-        else:
-            terms = {name: step[name] for name in _TERMS}
-            if step["operacion"] == _RAISE:
-                weight = weights.get(prescription, step["peso_actual"])
-                raised = (weight * (100 + step["porcentaje_incremento"]) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
-                if not 0 < weight < raised < 10_000:
-                    continue
-                terms |= {"peso_actual": weight, "peso_sugerido": raised}
-            if number is not None:
-                yield {LOG_NUMBER: number, PARENT_OCCUPIED: pending[prescription] > 0} | terms
-            if number is None or (step["sound"] and not pending[prescription]):
-                pending[prescription] += 1
-                suggestions.setdefault(step["row"], terms | {ADDED_BY: number})
+
+def _with_rivals(steps: DataFrame, flags: Collection[str], may_be_hot: bool) -> DataFrame:
+    """Count the holders of each key along the moves, judge every step anew, and mark those that have ``flipped``."""
+    own_columns = [name for name in steps.columns if name != "moves"]
+    moves = steps.select(*own_columns, F.inline_outer("moves"))
+    # A step without any move goes along under a key of its own.
+    moves = moves.withColumn("key", F.coalesce("key", F.concat_ws(" ", "row", LOG_NUMBER)))
+    moves = fold_preceding(moves, ["key"], [LOG_NUMBER], SUM, {"holders": F.col("change")}, may_be_hot)
+    is_taken = (F.col("holders") > F.col("own")) & (F.col(LOG_NUMBER) != _STORED)
+    taken = (F.bool_or(any_of([is_taken & (F.col("tested") == flag)])).alias(flag) for flag in flags)
+    ok = F.col("sound") & ~any_of(map(F.col, (NO_TARGET, _TOO_EARLY, *flags)))
+    return moves.groupBy(own_columns).agg(*taken).withColumns({"flipped": ok != F.col("ok"), "ok": ok})
+
+
+def _first_cells(stored: DataFrame, flags: Collection[str]) -> DataFrame:
+    """A cell for each stored row, and one with the number of holders for each of their keys."""
+    rows = stored.select(CIRCLE, CELL, F.to_json(F.struct("start", "homes", "values")).alias(VALUE))
+    keys = F.array_compact(F.array(*(_key(F.col("homes")[flag], F.col("values")[flag]) for flag in flags)))
+    holders = stored.select(CIRCLE, F.explode(keys).alias(CELL)).groupBy(CIRCLE, CELL)
+    return rows.unionByName(holders.agg(F.count("*").cast("string").alias(VALUE)))
+
+
+def _take(step: dict, cells: Cells) -> dict:
+    """One request of a chain. The cell of a deleted row holds False."""
+    number, name = step[LOG_NUMBER], step[CELL]
+    row = {"start": step["start"], "homes": step["homes"], "values": {}} if step["adds"] else cells[name]
+    if not row:
+        return {LOG_NUMBER: number, NO_TARGET: True}
+
+    def keys_of(values: dict) -> dict[str, str]:
+        return {flag: row["homes"][flag] + values[flag] for flag in given if row["homes"][flag] and values.get(flag)}
+
+    given = {flag: value for flag, value in step["values"].items() if value is not None}
+    old, new = keys_of(row["values"]), keys_of(given)
+    faults = {flag: (cells[key] or 0) > (key == old.get(flag)) for flag, key in new.items()}
+    faults[_TOO_EARLY] = step["end"] is not None and step["end"] < row["start"]
+    if step["sound"] and not any(faults.values()):
+        for key in old.values():
+            # A slice that starts from a wrong guess may free a key that it takes for free. It then forgets the error.
+            cells[key] = max(0, (cells[key] or 0) - 1)
+        for key in new.values():
+            cells[key] = 1
+        if not step["adds"]:
+            cells[name] = not step["removes"] and row | {"values": row["values"] | given}
+        elif cells[name] is None:
+            cells[name] = row | {"values": given, ADDED_BY: number}
+    return {LOG_NUMBER: number, ADDED_BY: row.get(ADDED_BY)} | faults

@@ -9,9 +9,10 @@ from liftledger.model.operations import INSERT_SESSION, JUDGED_IDS, REQUEST_LOG
 from liftledger.model.tables import SESSIONS
 from liftledger.operators.claims import blocked_claims
 from liftledger.operators.joins import flag_matches, lookup, union_all, whole_key
+from liftledger.plans.writes.arrivals import read_arrivals
 from liftledger.plans.writes.batch import Batch
 from liftledger.plans.writes.judging import examined, open_batch
-from liftledger.plans.writes.outcomes import MALFORMED, OK, PARENT_INACTIVE, is_accepted
+from liftledger.plans.writes.outcomes import MALFORMED, OK, OUT_OF_ORDER, PARENT_INACTIVE, is_accepted
 from liftledger.plans.writes.requests import ENVELOPE, LOG_NUMBER, in_table_terms, inserted_row
 from liftledger.plans.writes.runs import open_with_input
 from liftledger.sources.database import Database
@@ -26,15 +27,17 @@ def append_session_batches(
 ) -> DataFrame:
     """Store each upload (``id_lote``) of sessions whole or not at all, in the order of their first requests.
 
-    An upload's ``outcome`` is the first that applies to any of its requests: 'constraint', 'duplicate' (a stored
-    session, another of the upload or one of an earlier stored upload has that trainee and day), 'trainee_not_active',
-    or else 'ok'. A refused upload blocks nothing. Its requests go to ``refused``, where ``at_fault`` marks those to
-    blame. Returns every request with its upload's outcome, and the id and state of its session if that was stored.
+    An upload's ``outcome`` is the first that applies to any of its requests: 'out_of_order' (an earlier run has judged
+    a later request), 'constraint', 'duplicate' (a stored session, another of the upload or one of an earlier stored
+    upload has that trainee and day), 'trainee_not_active', or else 'ok'. A refused upload blocks nothing. Its requests
+    go to ``refused``, where ``at_fault`` marks those to blame.
+
+    Returns every request with its upload's outcome, and the id and state of its session if that was stored.
     """
     db = open_with_input(spark, data_dir, REQUEST_LOG, log_path)
 
     def prepare() -> Revision:
-        batch = open_batch(db, [INSERT_SESSION], REQUEST_LOG)
+        batch = open_batch(db, [INSERT_SESSION], REQUEST_LOG, read_arrivals(db, REQUEST_LOG, [INSERT_SESSION]))
         requests = batch.numbered(_judged_uploads(batch), [INSERT_SESSION], ["turn", LOG_NUMBER])
         stored = requests.filter(is_accepted()).select(*ENVELOPE, "outcome", *inserted_row(INSERT_SESSION))
         too_late = in_table_terms(batch.arrivals.refused, INSERT_SESSION, "outcome", "true AS at_fault")
@@ -80,7 +83,8 @@ def _judged_uploads(batch: Batch) -> DataFrame:
     sent, hot = batch.requests(INSERT_SESSION), batch.hot_keys("id_lote", INSERT_SESSION)
     stored_days = batch.key_filter(INSERT_SESSION).stored_rows(SESSIONS, _DAY).select(_DAY).distinct()
     doubled_days = sent.groupBy("id_lote", *_DAY).count().filter(F.col("count") > 1).drop("count")
-    requests = examined(batch, INSERT_SESSION)
+    late_uploads = batch.arrivals.refused.filter(F.col("outcome") == OUT_OF_ORDER).select("id_lote").distinct()
+    requests = flag_matches(examined(batch, INSERT_SESSION), late_uploads, "is_late", hot)
     requests = flag_matches(requests, stored_days, "day_stored", batch.hot_keys(whole_key(_DAY), INSERT_SESSION))
     hot_doubles = batch.hot_keys(whole_key(doubled_days.columns), INSERT_SESSION)
     requests = materialize(flag_matches(requests, doubled_days, "day_doubled", hot_doubles))
@@ -92,7 +96,8 @@ def _judged_uploads(batch: Batch) -> DataFrame:
     }
 
     def with_outcomes(rows: DataFrame) -> DataFrame:
-        outcome = first_true({name: F.max(fault) for name, fault in faults.items()}, OK).alias("outcome")
+        reasons = {OUT_OF_ORDER: F.col("is_late"), **faults}
+        outcome = first_true({name: F.max(reason) for name, reason in reasons.items()}, OK).alias("outcome")
         return lookup(rows, rows.groupBy("id_lote").agg(F.min(LOG_NUMBER).alias("turn"), outcome), "id_lote", hot=hot)
 
     lost = _days_lost(with_outcomes(requests.withColumn("day_lost", F.lit(False))), batch.may_be_hot(INSERT_SESSION))

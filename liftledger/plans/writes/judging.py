@@ -17,12 +17,12 @@ from liftledger.model import operations as ops
 from liftledger.model import rules
 from liftledger.model.codes import ACTIVE, PENDING
 from liftledger.model.operations import Kind, Operation
-from liftledger.model.tables import PRESCRIPTIONS, Table
+from liftledger.model.tables import PRESCRIPTIONS, SUGGESTIONS, Table
 from liftledger.operators.joins import lookup, union_all
-from liftledger.plans.writes import conflicts, entangled, outcomes
-from liftledger.plans.writes.arrivals import read_arrivals
+from liftledger.plans.writes import conflicts, entangled, loops, outcomes
+from liftledger.plans.writes.arrivals import Arrivals, read_arrivals
 from liftledger.plans.writes.batch import Batch, Group
-from liftledger.plans.writes.client_keys import AWAITED, with_named_ids
+from liftledger.plans.writes.client_keys import ADDED_BY, AWAITED, with_named_ids, with_target_ids
 from liftledger.plans.writes.requests import ENVELOPE, FOUND_VALUES, in_table_terms
 from liftledger.plans.writes.side_effects import DERIVED_REQUESTS
 from liftledger.session import concurrently
@@ -53,19 +53,29 @@ _STORED_CONTEXT = {
 
 
 def judge(db: Database, operations: Collection[Operation], log: Table) -> Batch:
-    """Judge the new requests for some operations, as if the log held no others."""
-    batch = open_batch(db, operations, log)
-    concurrently(db.spark, call, [batch.last_ids, *(partial(batch.verdicts, operation) for operation in operations)])
-    return batch
-
+    """Judge the new requests for some operations, as if the log held no others.
 
-def open_batch(db: Database, operations: Collection[Operation], log: Table) -> Batch:
-    """The new requests for some operations, of which none is judged yet."""
+    The batch's ``operations`` are only those that have requests, so the others cost nothing.
+    """
     if log is ops.LINKED_LOG and set(operations) != set(ops.EVERYTHING):
         raise ValueError("linked requests depend on each other across operations, so all of them must be run")
+    for effect, cause in ops.CAUSES.items():
+        if effect in operations and cause not in operations:
+            raise ValueError(f"the chosen operations also need {cause}")
+    arrivals = read_arrivals(db, log, operations)
+    busy = {operation for operation in operations if ops.CAUSES.get(operation, operation).name in arrivals.sizes}
+    if log is ops.LINKED_LOG:
+        busy |= {insert for insert, update in _EXCHANGES if update in busy}
+    batch = open_batch(db, [operation for operation in operations if operation in busy], log, arrivals)
+    concurrently(db.spark, call, [batch.last_ids, *(partial(batch.verdicts, each) for each in batch.operations)])
+    return batch
+
+
+def open_batch(db: Database, operations: Collection[Operation], log: Table, arrivals: Arrivals) -> Batch:
+    """The arrived requests for some operations, of which none is judged yet."""
     rivals = {operation: group for group in _RIVALS[log] for operation in group}
     groups = {each: tuple(rival for rival in rivals.get(each, [each]) if rival in operations) for each in operations}
-    return Batch(db, log, read_arrivals(db, log, operations), groups, _requests, _judge_together)
+    return Batch(db, log, arrivals, groups, _requests, _judge_together)
 
 
 def _requests(batch: Batch, operation: Operation) -> DataFrame:
@@ -77,17 +87,18 @@ def _requests(batch: Batch, operation: Operation) -> DataFrame:
 def _judge_together(batch: Batch, group: Group) -> DataFrame:
     table, outcome = group[0].table, outcomes.outcome_of(group)
     requests = _settled(batch, group, union_all(examined(batch, operation) for operation in group), outcome)
-    findings = [name for name in (*FOUND_VALUES, "clave", entangled.ADDED_BY) if name in requests.columns]
+    findings = [name for name in (*FOUND_VALUES, "clave", ADDED_BY) if name in requests.columns]
     verdicts = requests.select(*ENVELOPE, *table.columns, *findings, outcome.alias("outcome"))
     if batch.is_linked and group[0].kind is Kind.INSERT:
-        return entangled.with_target_ids(batch.numbered(verdicts, group), table)
+        return with_target_ids(batch, group, batch.numbered(verdicts, group))
     return materialize(verdicts)
 
 
 def _settled(batch: Batch, group: Group, requests: DataFrame, outcome: Column) -> DataFrame:
     """Add what depends on rival requests."""
     if AWAITED in requests.columns:
-        return entangled.settle(batch, group, requests, outcome)
+        settle = loops.settle_suggestions if group[0].table is SUGGESTIONS else entangled.settle_rows
+        return settle(batch, group, requests, outcome)
     if any(update in group for _, update in _EXCHANGES):
         return conflicts.settle_exchanges(batch, group, requests, outcome)
     if group[0].kind is Kind.INSERT:

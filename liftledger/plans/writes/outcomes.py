@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.logic import any_of, first_true
@@ -14,7 +14,7 @@ from liftledger.model.rules import fails_check
 
 OK = "ok"
 UNKNOWN_OPERATION = "unknown_operation"
-OUT_OF_ORDER = "out_of_order"  # The request first arrived after a later one for its operation had been judged.
+OUT_OF_ORDER = "out_of_order"  # The request first arrived after a later one that it could affect was judged.
 
 # Boolean columns that describe a request at the moment when it runs.
 MALFORMED = "malformed"  # It lacks an argument, or breaks a declared length, check or reference.
@@ -42,6 +42,12 @@ def is_accepted() -> Column:
     return F.col("outcome") == OK
 
 
+def unopposed(requests: DataFrame, outcome: Column) -> DataFrame:
+    """Requests as if they had no rivals. Those are ``sound`` that only a rival could still stop."""
+    flags = dict.fromkeys((NO_TARGET, KEY_TAKEN, PARENT_OCCUPIED), F.lit(False))
+    return requests.withColumns(flags).withColumn("sound", outcome == OK)
+
+
 def _reasons(operation: Operation) -> dict[str, Column]:
     table = operation.table
     malformed, no_target, parent_inactive, key_taken, parent_occupied = map(

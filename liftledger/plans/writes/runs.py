@@ -22,6 +22,7 @@ from liftledger.plans.writes.requests import (
     judged_schema,
 )
 from liftledger.sources.database import Database
+from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
 from liftledger.sources.scratch import output_location
 from liftledger.sources.versions import Changes, Revision, commit_once
@@ -65,7 +66,7 @@ def run_requests(
 
     No request is applied twice. A rerun after a stop starts again from the untouched input; a rerun after success
     only reads the output; and a run that takes this output as its ``data_dir`` skips what was judged here. If that
-    run meets a request that should have come before one judged here, it rejects it as 'out_of_order'.
+    run writes a table that this one wrote, it rejects requests older than the last one here as 'out_of_order'.
 
     Args:
         operations: what to run. A side effect takes place only if it is listed too.
@@ -95,12 +96,13 @@ def commit_run(
 def revise(db: Database, operations: Collection[Operation], log: Table) -> Revision:
     """Judge the new requests for some operations, and return what has to be committed for them."""
     batch = judge(db, operations, log)
-    due, refused = batch.arrivals.due, batch.arrivals.refused
-    judged = union_all(
+    operations, due, refused = batch.operations, batch.arrivals.due, batch.arrivals.refused
+    verdicts = [
         # A side effect that doesn't take place is nobody's request, so it isn't reported as rejected.
         in_log_terms(batch.accepted(operation) if operation in SIDE_EFFECTS else batch.verdicts(operation), operation)
         for operation in operations
-    )
+    ]
+    judged = union_all(verdicts) if verdicts else literal_rows(db.spark, [], judged_schema(log))
     if not batch.is_linked:
         # No request needed the new ids, so all tables get theirs in one sort.
         judged = batch.numbered(judged, operations)
@@ -108,7 +110,8 @@ def revise(db: Database, operations: Collection[Operation], log: Table) -> Revis
 
     if batch.is_linked:
         changes = changes_by_table(operations, batch.accepted)
-        changes[CLIENT_KEYS] = Changes(added=union_all(new_client_keys(batch, table) for table in TABLES))
+        if client_keys := [keys for table in TABLES for keys in new_client_keys(batch, table)]:
+            changes[CLIENT_KEYS] = Changes(added=union_all(client_keys))
         rejected = due.join(rejected.select(LOG_NUMBER, "outcome"), LOG_NUMBER)
     else:
         changes = changes_by_table(operations, lambda operation: in_table_terms(accepted, operation, *VERDICT))

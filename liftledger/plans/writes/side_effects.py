@@ -33,7 +33,7 @@ def applied_weights(batch: Batch) -> DataFrame:
 def proposed_increases(batch: Batch) -> DataFrame:
     """A record that earns an increase proposes one, from the weight and level percentage of its moment.
 
-    In a linked batch that weight may depend on the batch's own suggestions, and is found while they are settled.
+    Where the batch can resolve its own suggestions, that weight depends on them and is found while they are settled.
     """
     records, key = batch.accepted(INSERT_RECORD), PRESCRIPTIONS.id
     terms = chains.progression_terms(batch.db, records, batch.added)
@@ -45,7 +45,7 @@ def proposed_increases(batch: Batch) -> DataFrame:
         .withColumns({"operacion": F.lit(RAISE_SUGGESTION.name), "motivo": F.lit(AUTOMATIC_REASON)})
     )
     earning = batch.as_updated(earning, INSERT_RECORD, LEVELS, "porcentaje_incremento_base", "porcentaje_incremento")
-    if not batch.is_linked:
+    if RESOLVE_SUGGESTION not in batch.group_of[RAISE_SUGGESTION]:
         earning = batch.as_updated(earning, INSERT_RECORD, PRESCRIPTIONS, "peso_sugerido", "peso_actual")
         raised = raised_weight(F.col("peso_actual"), F.col("porcentaje_incremento"))
         earning = earning.withColumn("peso_sugerido", raised).dropna(subset="peso_sugerido")

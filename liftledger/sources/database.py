@@ -1,13 +1,13 @@
 """Reading one version of the training log's tables.
 
 A folder holds a version in one of two ways. A plain folder has ``<table>.parquet`` for each table. The output
-of a write job has a ``version`` folder, whose manifest lists the folders that make up each table: what the job
-wrote is inside it, and the rest stays where it was.
+of a write job has a ``version`` folder, whose manifest lists the folders and files that make up each table: what
+the job wrote is inside it, and the rest stays where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,19 @@ from liftledger.model.operations import CLIENT_KEYS, JUDGED_IDS, LINKED_LOG, REQ
 from liftledger.model.tables import Table
 from liftledger.operators.joins import union_all
 from liftledger.session import Once
+from liftledger.sources.bucketed import BucketedTable
 from liftledger.sources.literals import literal_rows
-from liftledger.sources.location import Location
+from liftledger.sources.location import Location, plain_path
 
 VERSION_FOLDER = "version"
 _MANIFEST = "_manifest.json"
 
 # What waits beside the stored tables to be applied to them.
 INPUTS = (REQUEST_LOG, LINKED_LOG, tables.DELIVERED_LINES)
+# What a version consists of: the stored tables, and what it remembers of its log.
+CONTENTS = (*tables.TABLES, JUDGED_IDS, CLIENT_KEYS)
+# The first day of a session's month, in tables that are stored by it.
+MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,8 @@ class Database:
     spark: SparkSession
     paths: Mapping[str, list[str]]
     progress: Progress = Progress()
+    # By name, the sessions and records if they are stored by month and in buckets of the session.
+    monthly: Mapping[str, BucketedTable] = field(default_factory=dict)
     substitutes: Mapping[Table, DataFrame] = field(default_factory=dict)
     # How much larger than their stored files the substitutes may be.
     grown_bytes: int = 0
@@ -82,18 +89,47 @@ class Database:
         manifest = location / f"{VERSION_FOLDER}/{_MANIFEST}"
         if manifest.exists():
             content = manifest.read_json()
-            return cls(spark, content["paths"], Progress(**content["progress"]))
+            paths = {
+                name: [f"{location}{part[1:]}" if part.startswith("./") else part for part in parts]
+                for name, parts in content["paths"].items()
+            }
+            monthly = {name: BucketedTable(**layout) for name, layout in content.get("monthly", {}).items()}
+            return cls(spark, paths, Progress(**content["progress"]), monthly)
         paths = {table.name: [f"{location}/{table}.parquet"] for table in (*tables.TABLES, *INPUTS)}
         return cls(spark, paths | {JUDGED_IDS.name: [], CLIENT_KEYS.name: []})
 
+    @classmethod
+    def empty(cls, spark: SparkSession, its_tables: Iterable[Table] = CONTENTS) -> Database:
+        """A version whose tables have no files."""
+        return cls(spark, {table.name: [] for table in its_tables})
+
     def __getitem__(self, table: Table) -> DataFrame:
         return self.substitutes[table] if table in self.substitutes else self.stored(table)
 
     def stored(self, table: Table) -> DataFrame:
         """The rows in the table's files, even if it has a substitute."""
-        if not (paths := self.paths[table.name]):
+        if table.name in self.monthly:
+            return self._buckets(table).drop(MONTH)
+        return self.read_parts(table, self.paths[table.name])
+
+    def by_month(self, table: Table) -> DataFrame | None:
+        """The table with its ``month`` if it is stored that way, so that a filter on this column skips folders."""
+        return self._buckets(table) if table.name in self.monthly and table not in self.substitutes else None
+
+    def _buckets(self, table: Table) -> DataFrame:
+        layout = self.monthly[table.name]
+        return self.once(("buckets", layout.name), lambda: layout.read(self.spark))
+
+    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The rows in some files or folders of a table."""
+        if not parts:
             return literal_rows(self.spark, [], table.schema)
-        return self.once(("rows", table, *paths), lambda: self.spark.read.schema(table.schema).parquet(*paths))
+        return self.once(("rows", table, *parts), lambda: self.spark.read.schema(table.schema).parquet(*parts))
+
+    def files(self, table: Table) -> list[str]:
+        """The table's data files, from the listing that Spark makes to read them."""
+        parts = self.paths[table.name]
+        return self.once(("files", *parts), lambda: sorted(map(plain_path, self.read_parts(table, parts).inputFiles())))
 
     def with_rows(self, substitutes: Mapping[Table, DataFrame], grown_bytes: int = 0) -> Database:
         """This version with some tables replaced by DataFrames."""
@@ -102,7 +138,10 @@ class Database:
 
     def with_paths(self, paths: Mapping[Table, list[str]]) -> Database:
         """This version with some tables read from other files."""
-        return replace(self, paths={**self.paths, **{table.name: parts for table, parts in paths.items()}})
+        changed = {table.name: parts for table, parts in paths.items() if parts != self.paths[table.name]}
+        # A record's month is its session's, so a change to either table ends the arrangement of both.
+        monthly = self.monthly if self.monthly.keys().isdisjoint(changed) else {}
+        return replace(self, paths={**self.paths, **changed}, monthly=monthly)
 
     def with_progress(self, progress: Progress) -> Database:
         return replace(self, progress=progress)
@@ -120,8 +159,13 @@ class Database:
         return self.once(("bytes", *paths), lambda: sum(Location(self.spark, path).size_in_bytes() for path in paths))
 
     def write_manifest(self, version_folder: Location) -> None:
-        """Describe this version's files and progress, for ``open`` to find."""
-        (version_folder / _MANIFEST).write_json({"paths": self.paths, "progress": asdict(self.progress)})
+        """Describe this version's files and progress, for ``open`` to find.
+
+        A path that begins with "./" is taken to lie beside the version's folder, wherever that is moved to.
+        """
+        monthly = {name: asdict(layout) for name, layout in self.monthly.items()}
+        content = {"paths": self.paths, "progress": asdict(self.progress), "monthly": monthly}
+        (version_folder / _MANIFEST).write_json(content)
 
     def verify_schema(self, table: Table) -> None:
         """Raise ValueError if the table's files lack a declared column or hold it in another type.

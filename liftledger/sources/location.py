@@ -10,11 +10,20 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from liftledger.limits import FILE_ROWS
+
+
+def plain_path(url: str) -> str:
+    """A file that Spark reports as an encoded URL, spelled as ``Location.uri`` is."""
+    scheme, authority, path, *_ = urlsplit(url)
+    return f"{scheme}:{authority and f'//{authority}'}{unquote(path)}"
+
 
 class Location:
     """A file or folder."""
@@ -83,11 +92,15 @@ class Location:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.uri)
 
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write Parquet files of a bounded size. This is for a path inside a draft; see ``write_once`` for others."""
+        rows.write.option("maxRecordsPerFile", FILE_ROWS.value(self.spark)).partitionBy(*partition_by).parquet(self.uri)
+
     def write_once(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write Parquet, unless an earlier run has done so."""
         if not self.exists():
             with self.staged() as draft:
-                rows.write.partitionBy(*partition_by).parquet(draft.uri)
+                draft.write(rows, partition_by)
 
     def read_json(self) -> Any:
         with closing(self._fs.open(self._path)) as stream:

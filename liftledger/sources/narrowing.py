@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftledger.functions.text import key_text
-from liftledger.limits import BROADCAST_BATCH_ROWS, FILTERED_TABLE_BYTES
+from liftledger.limits import BLOOM_FILTER_BYTES, BROADCAST_BATCH_ROWS, FILTERED_TABLE_BYTES
 from liftledger.model.tables import Table
+from liftledger.operators.bloom import bloom_filter
+from liftledger.session import Once
 from liftledger.sources.database import Database
 
 
@@ -16,13 +18,13 @@ class KeyFilter:
     """Filters large tables as they are scanned, so that they aren't shuffled for the sake of a small batch.
 
     The range of the batch's ids lets Parquet skip whole files and row groups. The rest is tested against a broadcast
-    of the hashes of the batch's keys, unless the batch is too large for that. So callers get at least the rows that
-    they asked for, and must still join.
+    of the hashes of the batch's keys, or of a Bloom filter of them if the batch is too large for that, or not at all if
+    it is too large even for the filter. So callers get at least the rows that they asked for, and must still join.
     """
 
     def __init__(self, db: Database, batch: DataFrame):
         self._db, self._batch = db, batch
-        self._types = dict(batch.dtypes)
+        self._types, self._filters = dict(batch.dtypes), Once()
 
     def applies_to(self, table: Table) -> bool:
         """Whether the table is large enough to be worth filtering."""
@@ -40,11 +42,14 @@ class KeyFilter:
         for name in key:
             if self._types[name] == "bigint":
                 rows = rows.filter(F.col(name).between(*self._extent[name]))
-        if self._extent["n_rows"] > BROADCAST_BATCH_ROWS.value(self._db.spark):
-            return rows
         key_hash = F.xxhash64(*(key_text(name) if self._types[name] == "string" else name for name in key))
-        hashes = self._batch.select(key_hash.alias("wanted_hash"))
-        return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+        n_rows, spark = self._extent["n_rows"], self._db.spark
+        if n_rows <= BROADCAST_BATCH_ROWS.value(spark):
+            hashes = self._batch.select(key_hash.alias("wanted_hash"))
+            return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+        max_bytes = BLOOM_FILTER_BYTES.value(spark)
+        bloom = self._filters(tuple(key), lambda: bloom_filter(self._batch, key_hash, n_rows, max_bytes))
+        return rows if bloom is None else bloom.passing(rows, key_hash)
 
     @cached_property
     def _extent(self) -> Row:

@@ -1,22 +1,29 @@
-"""Committing changes to the tables as a new version. The input version is never touched.
+"""Committing changes to the tables as a new version, by copy-on-write. The input version is never touched.
 
-A table that only gains rows keeps its files, and the new rows go to ``<table>_added``. A table with updates or
-deletions is written whole, as ``<table>.parquet``. The version's manifest lists the parts of each.
+Only the files that hold an updated or deleted row are written anew, with the table's new rows, as
+``<table>_rewritten``. If there are none, the new rows go to ``<table>_added``. The version's manifest lists these
+beside all other files, which it shares with the version before.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftledger.model.tables import Table
+from liftledger.operators.joins import union_all
 from liftledger.session import concurrently
 from liftledger.sources.database import VERSION_FOLDER, Database, Progress
-from liftledger.sources.location import Location
+from liftledger.sources.files import FileSizes, in_full_files, parts_without
+from liftledger.sources.location import Location, plain_path
+from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import scratch_scope
 
+# In a version's folder: by table, the files that were written anew and how many rows were updated and deleted.
+EDITS = "_edits.json"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -25,18 +32,22 @@ class Changes:
     Attributes:
         added: new rows.
         patches: at most one row per id, with some of the table's columns. A null keeps the stored value.
-        removed: the ids of rows to delete.
+        removed: the ids of rows to delete. Like patches, they may name new rows.
+        replaced: the ids of stored rows that give way to the new rows of the same id, if there are any.
     """
 
     added: DataFrame | None = None
     patches: DataFrame | None = None
     removed: DataFrame | None = None
+    replaced: DataFrame | None = None
 
     @property
     def only_adds(self) -> bool:
-        return self.patches is None and self.removed is None
+        return self.patches is None and self.removed is None and self.replaced is None
 
     def applied_to(self, rows: DataFrame, table: Table) -> DataFrame:
+        if self.replaced is not None:
+            rows = rows.join(self.replaced, table.id, "left_anti")
         if self.added is not None:
             rows = rows.unionByName(self.added)
         if self.removed is not None:
@@ -50,11 +61,20 @@ class Changes:
 
 @dataclass(frozen=True)
 class Revision:
-    """All that one run commits: changed tables, side outputs by name, and its progress in the request log."""
+    """All that one run commits.
+
+    Attributes:
+        side_outputs: other tables to write into the version's folder, by name.
+        progress: how far the request log has then been judged.
+        merged: files to write anew as few, whether or not a row of theirs changes.
+        verify: is given the written tables before anybody can see them, and raises an error to prevent that.
+    """
 
     changes: Mapping[Table, Changes]
     side_outputs: Mapping[str, DataFrame] = field(default_factory=dict)
     progress: Progress | None = None
+    merged: Mapping[Table, FileSizes] = field(default_factory=dict)
+    verify: Callable[[Database], None] | None = None
 
 
 def commit_once(db: Database, output: Location, prepare: Callable[[], Revision], **run: Any) -> Location:
@@ -71,17 +91,73 @@ def commit_once(db: Database, output: Location, prepare: Callable[[], Revision],
 
 
 def _commit(db: Database, revision: Revision, version: Location) -> None:
-    outputs, paths = dict(revision.side_outputs), {}
-    for table, changes in revision.changes.items():
-        if changes.only_adds:
-            name, rows, earlier_parts = f"{table}_added", changes.added, db.paths[table.name]
-        else:
-            name, rows, earlier_parts = f"{table}.parquet", changes.applied_to(db[table], table), []
-        outputs[name], paths[table] = rows, [*earlier_parts, f"{version}/{name}"]
+    outputs, shared, written, edits = dict(revision.side_outputs), {}, {}, {}
+    touched = _touched_files(db, revision.changes)
+    for table in {**revision.changes, **revision.merged}:
+        own = [file for file in touched if file["table"] == table.name]
+        files = {**revision.merged.get(table, {}), **{plain_path(file["file_path"]): file["file_size"] for file in own}}
+        counts = {name: sum(file[name] for file in own) for name in ("n_updated", "n_deleted")}
+        shared[table], written[table] = parts_without(db, table, files), []
+        edits[table.name] = {"files": sorted(files), **counts}
+        if parts := _rows_to_write(db, table, revision.changes.get(table, Changes()), files):
+            name = f"{table}_rewritten" if files else f"{table}_added"
+            outputs[name], written[table] = union_all(parts), [name]
+
+    def tables_in(folder: Location) -> Database:
+        return db.with_paths({each: shared[each] + [f"{folder}/{name}" for name in written[each]] for each in shared})
 
     with version.staged() as draft:
-        concurrently(db.spark, lambda name: outputs[name].write.parquet(f"{draft}/{name}"), outputs)
-        db.with_paths(paths).with_progress(revision.progress or _progress_after(db, revision)).write_manifest(draft)
+        concurrently(db.spark, lambda name: (draft / name).write(outputs[name]), outputs)
+        if revision.verify:
+            revision.verify(tables_in(draft))
+        (draft / EDITS).write_json(edits)
+        tables_in(version).with_progress(revision.progress or _progress_after(db, revision)).write_manifest(draft)
+
+
+def _rows_to_write(db: Database, table: Table, changes: Changes, files: FileSizes) -> list[DataFrame]:
+    parts = []
+    if files:
+        rows = replace(changes, added=None).applied_to(db.read_parts(table, sorted(files)), table)
+        parts.append(in_full_files(rows, table.id, sum(files.values())))
+    if changes.added is not None:
+        parts.append(replace(changes, added=None, replaced=None).applied_to(changes.added, table))
+    return parts
+
+
+def _touched_files(db: Database, changes: Mapping[Table, Changes]) -> list[Row]:
+    """A row for each file in which a row really changes, with its ``table``, ``n_updated`` and ``n_deleted``.
+
+    One join serves all tables. It reads only ids and patched columns, and of those only what the changed ids let
+    through at the scan.
+    """
+    if not (tables := [table for table in changes if db.paths[table.name] and not changes[table].only_adds]):
+        return []
+    sides = concurrently(db.spark, lambda table: _old_and_new_values(db, table, changes[table]), tables)
+    stored, edited = map(union_all, zip(*sides, strict=True))
+    differs = F.zip_with("new", "old", lambda new, old: new.isNotNull() & ~new.eqNullSafe(old))
+    return (
+        stored.join(edited, ["table", "id"])
+        .filter(F.isnull("new") | F.array_contains(differs, True))
+        .groupBy("table", "file_path", "file_size")
+        .agg(F.count("new").alias("n_updated"), F.count_if(F.isnull("new")).alias("n_deleted"))
+        .collect()
+    )
+
+
+def _old_and_new_values(db: Database, table: Table, changes: Changes) -> tuple[DataFrame, DataFrame]:
+    """The patched columns as texts: ``old`` as stored, with the row's file, and ``new``, which is null if it goes."""
+    patched = [] if changes.patches is None else [name for name in changes.patches.columns if name != table.id]
+    values = F.array(*(F.col(name).cast("string") for name in patched)).cast("array<string>")
+
+    def described(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.select(F.lit(table.name).alias("table"), F.col(table.id).alias("id"), *columns)
+
+    no_values = F.lit(None).cast("array<string>")
+    edits = [(changes.patches, values), (changes.removed, no_values), (changes.replaced, no_values)]
+    edited = union_all(described(rows, new.alias("new")) for rows, new in edits if rows is not None)
+    files = db.read_parts(table, db.paths[table.name])
+    stored = described(files, values.alias("old"), "_metadata.file_path", "_metadata.file_size")
+    return KeyFilter(db, edited.select("id")).narrow(stored, table, ["id"]), edited
 
 
 def _progress_after(db: Database, revision: Revision) -> Progress:

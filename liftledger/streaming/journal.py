@@ -1,21 +1,24 @@
 """The written output of a streaming job, which is also its memory of earlier micro-batches."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from liftledger.limits import BATCHES_PER_SNAPSHOT
+from liftledger.limits import BATCHES_PER_SNAPSHOT, FILE_BYTES, PARTS_PER_MERGE
+from liftledger.operators.joins import union_all
 from liftledger.operators.ordered import last_values
 from liftledger.session import concurrently
+from liftledger.sources.files import in_full_files
 from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
 
 _BATCH = "batch"
-_COMMITS = "_commits"
+_COMMITS, _MERGED = "_commits", "_merged"
 
 
 @dataclass(frozen=True)
@@ -35,16 +38,26 @@ class Entry:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+class Part(NamedTuple):
+    """A ``folder`` in the journal with the rows that a micro-batch wrote, or that it merged from several parts."""
+
+    folder: str
+    batch: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class Commit:
-    """A finished micro-batch: its number, those of the latest and next snapshot, all bytes written, and its notes."""
+    """A finished micro-batch: its number, the parts that each table then has, and its notes."""
 
     batch: int = -1
-    snapshot: int = 0
-    next_snapshot: int = 0
-    n_bytes: int = 0
+    parts: Mapping[str, Sequence[Part]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(part.n_bytes for parts in self.parts.values() for part in parts)
+
 
 class Journal:
     """Parquet tables partitioned by micro-batch, ``<table>/batch=<n>``, which are only ever added to.
@@ -52,46 +65,58 @@ class Journal:
     A micro-batch counts once its commit file exists. If Spark repeats it after a stop, it sees the same earlier
     batches, so it computes the same rows, and writes only the partitions that are still missing.
 
-    Most micro-batches write only the keys that they touch. Every so often one writes a snapshot of all keys,
-    so that readers of a keyed table never have to go further back.
+    A micro-batch writes only the tables and keys that it touches. So that ``read`` need not open ever more folders,
+    it now and then merges a table's small parts, or all parts of a keyed table, into one under ``_merged``.
     """
 
     def __init__(self, folder: Location):
-        self.folder = folder
-        newest = max((folder / _COMMITS).names(), key=int, default=None)
-        self.last = Commit() if newest is None else Commit(**(folder / f"{_COMMITS}/{newest}").read_json())
+        self.folder, self.last = folder, Commit()
+        if newest := max((folder / _COMMITS).names(), key=int, default=None):
+            content = (folder / f"{_COMMITS}/{newest}").read_json()
+            parts = {name: [Part(*part) for part in listed] for name, listed in content["parts"].items()}
+            self.last = Commit(content["batch"], parts, content["notes"])
 
     def commit(self, batch_id: int, entry: Entry) -> None:
-        spark = self.folder.spark
-        commit = replace(self.last, batch=batch_id, notes=entry.notes)
-        # The commit before this one has fixed whether it is a snapshot, so a repeat after a stop decides alike.
-        if batch_id >= commit.next_snapshot:
-            commit = replace(commit, snapshot=batch_id, next_snapshot=batch_id + BATCHES_PER_SNAPSHOT.value(spark))
-
-        def write(table: JournalTable) -> int:
-            rows = entry.rows[table]
-            if table.key and commit.snapshot > self.last.snapshot:
-                earlier = self.read(table).withColumn(_BATCH, F.lit(self.last.batch))
-                rows = last_values(earlier.unionByName(rows.withColumn(_BATCH, F.lit(batch_id))), table.key, _BATCH)
-            partition = self.folder / f"{table.name}/{_BATCH}={batch_id}"
-            partition.write_once(rows)
-            return partition.size_in_bytes()
-
-        commit = replace(commit, n_bytes=commit.n_bytes + sum(concurrently(spark, write, entry.rows)))
+        def write(table: JournalTable) -> tuple[str, Sequence[Part]]:
+            added = self._write(entry.rows[table], f"{table.name}/{_BATCH}={batch_id}", batch_id)
+            return table.name, self._compacted(table, [*self.last.parts.get(table.name, []), added])
+
+        parts = {**self.last.parts, **dict(concurrently(self.folder.spark, write, entry.rows))}
+        commit = Commit(batch_id, parts, entry.notes)
         (self.folder / f"{_COMMITS}/{batch_id}").write_json(asdict(commit))
         self.last = commit
 
     def read(self, table: JournalTable, since: int = 0) -> DataFrame:
         """The table as of the last committed micro-batch; without a key, optionally only ``since`` a micro-batch."""
-        spark, last = self.folder.spark, self.last
+        parts = [part for part in self.last.parts.get(table.name, []) if part.batch >= since]
+        rows = self._read(table, parts).filter(F.col(_BATCH) >= since)
+        return last_values(rows, table.key, _BATCH) if table.key and len(parts) > 1 else rows.drop(_BATCH)
+
+    def _compacted(self, table: JournalTable, parts: Sequence[Part]) -> Sequence[Part]:
+        spark, batch_id = self.folder.spark, parts[-1].batch
+        chosen = [part for part in parts if table.key or part.n_bytes < FILE_BYTES.value(spark) // 2]
+        if len(chosen) < max(2, (BATCHES_PER_SNAPSHOT if table.key else PARTS_PER_MERGE).value(spark)):
+            return parts
+        rows = self._read(table, chosen)
+        if table.key:
+            rows = last_values(rows, table.key, _BATCH).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        rows = in_full_files(rows, rows.columns[0], sum(part.n_bytes for part in chosen))
+        # A repeat after a stop may run under other limits and choose other parts, so it must not find this folder.
+        merged = self._write(rows, f"{_MERGED}/{table.name}/{batch_id}-{uuid4().hex}", batch_id)
+        return [*(part for part in parts if part not in chosen), merged]
+
+    def _write(self, rows: DataFrame, folder: str, batch_id: int) -> Part:
+        location = self.folder / folder
+        location.write_once(rows)
+        return Part(folder, batch_id, location.size_in_bytes())
+
+    def _read(self, table: JournalTable, parts: Sequence[Part]) -> DataFrame:
+        """Some parts with their rows' micro-batches, which are in the folder's name or else in the merged files."""
+        spark = self.folder.spark
         columns = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
-        first = last.snapshot if table.key else since
-        if first > last.batch:
-            return literal_rows(spark, [], columns)
-
-        folder = f"{self.folder}/{table.name}"
-        # Naming the partitions saves listing all earlier ones.
-        paths = [f"{folder}/{_BATCH}={batch}" for batch in range(first, last.batch + 1)] if first else [folder]
-        reader = spark.read.schema(StructType([*columns, StructField(_BATCH, LongType())])).option("basePath", folder)
-        rows = reader.parquet(*paths).filter(F.col(_BATCH) <= last.batch)
-        return last_values(rows, table.key, _BATCH) if table.key and first < last.batch else rows.drop(_BATCH)
+        schema, frames = StructType([*columns, StructField(_BATCH, LongType())]), []
+        if merged := [f"{self.folder}/{part.folder}" for part in parts if part.folder.startswith(_MERGED)]:
+            frames.append(spark.read.schema(schema).parquet(*merged))
+        if single := [f"{self.folder}/{part.folder}" for part in parts if not part.folder.startswith(_MERGED)]:
+            frames.append(spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}").parquet(*single))
+        return union_all(frames) if frames else literal_rows(spark, [], schema)

@@ -1,16 +1,18 @@
 """Jobs on the streams of records and sessions. Their rows may arrive in any order, however late."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
+from liftledger.functions.metrics import earns_increase
 from liftledger.model.tables import PRESCRIPTIONS, RECORDS, SESSIONS, SUGGESTIONS, TRAINEES
-from liftledger.operators.joins import flag_matches, hot_keys_in, lookup
+from liftledger.operators.joins import HotKeys, Salting, flag_matches, hot_keys_in, lookup
 from liftledger.plans import chains
-from liftledger.plans.writes.bulk import suggestions_for
-from liftledger.sources.database import Progress
+from liftledger.plans.writes.bulk import TERMS, as_suggestions, with_raised_weight
+from liftledger.sources.bucketed import BucketedTable, buckets_for, write_buckets
 from liftledger.sources.narrowing import KeyFilter
 from liftledger.sources.scratch import materialize
 from liftledger.streaming.job import StreamJob
@@ -27,23 +29,48 @@ _GAPS = JournalTable("gaps", "id_alumno long, gaps array<struct<last_date: date,
 
 
 class SuggestionRaiser(StreamJob):
-    """Appends the suggestions that arriving records earn. One raised earlier is pending, and so blocks later ones."""
+    """Appends the suggestions that arriving records earn. One raised earlier is pending, and so blocks later ones.
+
+    What each prescription could be raised to is worked out once, at the first start, and stored in buckets. Spark's
+    state store then remembers which prescriptions have earned it, so no micro-batch reads what earlier ones wrote.
+    """
 
     source = RECORDS
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE):
         super().__init__(spark, data_dir, output_dir)
         self.run_date = run_date
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("id_sesion", "peso_utilizado", "observaciones")
+        proposals, salting = self._proposals()
+        earning = salting.deal(stream).join(proposals.read(self.spark), list(proposals.keys)).filter(earns_increase())
+        # Unlike dropDuplicates, an aggregate thins out a hot prescription before the shuffle. The timestamp only tells
+        # micro-batches apart: Spark fixes it for each, also across a restart.
+        stamped = earning.withColumn("micro_batch", F.current_timestamp())
+        is_first = (F.min("micro_batch") == F.max("micro_batch")).alias("is_first")
+        return stamped.groupBy(PRESCRIPTIONS.id, *TERMS).agg(is_first).filter("is_first")
 
     def process(self, arrived: DataFrame) -> Entry:
-        last_ids = self.journal.last.notes or self.db.last_ids([SUGGESTIONS])
-        db = self.grown_tables({SUGGESTIONS: self.db.suggestions.unionByName(self.journal.read(_RAISED))})
-        raised = suggestions_for(materialize(arrived), db.with_progress(Progress(last_ids=last_ids)), self.run_date)
-        notes = {SUGGESTIONS.name: last_ids[SUGGESTIONS.name] + raised.count()}
-        return Entry({_RAISED: raised.select(SUGGESTIONS.columns)}, notes)
+        last_id = (self.journal.last.notes or self.db.last_ids([SUGGESTIONS]))[SUGGESTIONS.name]
+        earned = materialize(arrived)
+        raised = as_suggestions(earned, last_id, self.run_date)
+        return Entry({_RAISED: raised.select(SUGGESTIONS.columns)}, {SUGGESTIONS.name: last_id + earned.count()})
+
+    def _proposals(self) -> tuple[BucketedTable, Salting]:
+        """The targets and terms of the prescriptions with nothing pending. Those hot in stored records are salted."""
+        db, key, folder = self.db, PRESCRIPTIONS.id, self.journal.folder / "proposals"
+        if not folder.exists():
+            pending = chains.still_pending(db).select(key).distinct()
+            rows = with_raised_weight(chains.all_progression_terms(db)).join(pending, key, "left_anti")
+            rows = rows.select(key, "series_objetivo", "repeticiones_objetivo", "rir_objetivo", *TERMS)
+            salting = Salting.of(self.spark, chains.hot_keys(db, RECORDS, key))
+            keys, buckets = [key, Salting.COLUMN], buckets_for(db.stored_bytes(PRESCRIPTIONS))
+            with folder.staged() as draft:
+                table = write_buckets(salting.copy(rows), f"{draft}/rows", f"{folder}/rows", keys, buckets)
+                (draft / "_layout.json").write_json({"table": asdict(table), **asdict(salting)})
+        layout = (folder / "_layout.json").read_json()
+        return BucketedTable(**layout["table"]), Salting(HotKeys(*layout["hot"]), layout["salts"])
 
     def result(self) -> DataFrame:
         """The suggestions raised so far, each with the trainee whom it is for."""

@@ -29,9 +29,10 @@ from liftledger.streaming.journal import Entry, JournalTable
 class RequestStream(StreamJob):
     """Judges the requests for some ``operations`` as they arrive.
 
-    Each micro-batch writes its ``accepted`` and ``rejected`` requests, and its changes as ``<table>_added``,
-    ``<table>_patches`` and ``<table>_removed``. Of the earlier changes it reads only those in the range of its own
-    keys, and it takes the next ids from the journal. Stored tables are not rewritten until ``save_version``.
+    Each micro-batch writes its ``accepted`` and ``rejected`` requests, and for the tables that it has requests for
+    its changes as ``<table>_added``, ``<table>_patches`` and ``<table>_removed``. Of the earlier changes it reads only
+    those in the range of its own keys, and it takes the next ids from the journal. No stored file is rewritten until
+    ``save_version``.
     """
 
     source = REQUEST_LOG
@@ -42,12 +43,12 @@ class RequestStream(StreamJob):
 
     def process(self, arrived: DataFrame) -> Entry:
         revision = revise(self.current_tables().with_rows({self.source: arrived}), self.operations, self.source)
-        written = {JournalTable(name, rows.schema): rows for name, rows in revision.side_outputs.items()}
-        columns = {}
+        written = {JournalTable(name, judged_schema(self.source)): rows for name, rows in revision.side_outputs.items()}
+        columns = dict(self.journal.last.notes.get("changed_columns", {}))
         for table, changes in revision.changes.items():
             parts = {part.name: rows for part in fields(changes) if (rows := getattr(changes, part.name)) is not None}
             written |= {_change_table(table, part, rows.columns): rows for part, rows in parts.items()}
-            columns[table.name] = {part: rows.columns for part, rows in parts.items()}
+            columns[table.name] = columns.get(table.name, {}) | {part: rows.columns for part, rows in parts.items()}
         return Entry(written, {"progress": asdict(revision.progress), "changed_columns": columns})
 
     def current_tables(self) -> Database:

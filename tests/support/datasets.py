@@ -1,6 +1,7 @@
 """Writing and reading folders of tables without Spark."""
 
 import os
+import zlib
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,10 +19,14 @@ _FILLERS = {"string": "x", "date": date(2026, 1, 1), "timestamp_ntz": datetime(2
 
 
 def write_tables(folder, **rows_by_table):
-    """Write all tables, empty unless given, and return the folder. Required columns left out get a harmless value."""
+    """Write all tables that are not split, empty unless given, and return the folder.
+
+    Required columns that are left out get a harmless value.
+    """
     assert rows_by_table.keys() <= ALL_TABLES.keys()
     for name in ALL_TABLES:
-        write_rows(Path(folder) / f"{name}.parquet", name, rows_by_table.get(name, []))
+        if not (path := Path(folder) / f"{name}.parquet").is_dir():
+            write_rows(path, name, rows_by_table.get(name, []))
     return str(folder)
 
 
@@ -43,6 +48,23 @@ def read_tables(folder):
     return {name: pq.read_table(Path(folder) / f"{name}.parquet").to_pylist() for name in ALL_TABLES}
 
 
+def split_table(folder, table_name, table_rows, n_files):
+    """Store a table as a folder of equal files, named 0.parquet and so on, and return that folder."""
+    size, path = len(table_rows) // n_files, Path(folder) / f"{table_name}.parquet"
+    for number in range(n_files):
+        write_rows(path / f"{number}.parquet", table_name, table_rows[number * size :][:size])
+    return path
+
+
+def checksum_of(table_rows, columns):
+    """The sum of the CRC-32 of each row's values, as text joined by '|'."""
+
+    def text(value):
+        return "<null>" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+
+    return sum(zlib.crc32("|".join(text(row[name]) for name in columns).encode()) for row in table_rows)
+
+
 def files_in(folder):
     """All files under a folder, with the time at which each was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

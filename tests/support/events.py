@@ -23,6 +23,12 @@ class Events(list):
             stages[task["Stage ID"]].append(_metric(task, "Shuffle Read Metrics", "Total Records Read"))
         return list(stages.values())
 
+    def scanned_rows(self):
+        return sum(_metric(task, "Input Metrics", "Records Read") for task in self.of_kind("TaskEnd"))
+
+    def shuffled_rows(self):
+        return sum(map(sum, self.shuffled_rows_by_stage()))
+
     def scanned_rows_by_micro_batch(self):
         batch_of_stage, rows = {}, Counter()
         for job in self.of_kind("JobStart"):
