@@ -6,7 +6,9 @@
 3. Two similar sets share a shingle among their first few. Each such shingle belongs to a bucket, and a set goes to
    the buckets of its first few. A pair counts only in the bucket of its first common shingle.
 4. A task stores a bucket's sets in a prefix tree and searches it (``set_trie``). A large bucket is cut into blocks,
-   and each block's tree is searched by each later block in a task of its own.
+   and each block's tree is searched by each later block in a task of its own (``set_blocks``).
+5. If the links need not be counted, each block first searches only itself and a few pivots. That connects a family of
+   near copies in linear time, and afterwards no two blocks of one family have to meet.
 
 Tasks return a count per set and a spanning forest, never the pairs. Shingles are compared by 57 bits of a hash.
 """
@@ -22,21 +24,24 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.batches import as_lists, bounds, hash_strings, map_texts, ranges, run_starts, split_words
 from liftledger.llm.corpus import identified, join_by_id
+from liftledger.llm.set_blocks import TREE, across_families, large_buckets, within_blocks
 from liftledger.llm.set_trie import OrderedSets, is_similar, similar_sets
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.components import component_roots
 from liftledger.operators.joins import lookup
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_SHINGLES = 500_000
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_sets: int = 512) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_sets: int = 512, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of at least ``percent``.
 
     Words are split at ASCII white space, with A to Z in lower case. Returns per document ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id that links lead to) and ``n_links``. ``block_sets`` is about how many sets one
-    tree holds; the result does not depend on it.
+    ``component_id`` (the smallest id that links lead to) and, with ``count_links``, ``n_links``. A family of n
+    different near copies has n²/2 links to count, whereas its component is found in about n steps. ``block_sets`` is
+    about how many sets one tree holds; the result does not depend on it.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and links to nothing. A very long
     text is compared whole. Rows without an id are left out, and rows that share an id count once.
@@ -48,15 +53,14 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, blo
         screened = _screened(docs, shingle_words, percent)
         candidates = screened.filter(F.col("may_link") & (F.col("doc_id") == F.col("original")))
         members = _ordered_sets(join_by_id(docs, candidates.select("doc_id", "copies")), shingle_words, percent)
-        linked = _linked(members, percent, block_sets).withColumnRenamed("doc_id", "original")
-        return keep(
-            lookup(screened, linked, "original").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("root", "original").alias("component_id"),
-                F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
-            )
+        linked = _linked(members, percent, block_sets, count_links).withColumnRenamed("doc_id", "original")
+        result = lookup(screened, linked, "original").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "original").alias("component_id"),
+            F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
         )
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int, listed_percent: int) -> list:
@@ -129,14 +133,15 @@ def _ordered_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
         return keep(sized.filter(100 * F.col("shared") >= percent * F.col("size")).withColumn("look", look))
 
 
-def _linked(members: DataFrame, percent: int, block_sets: int) -> DataFrame:
+def _linked(members: DataFrame, percent: int, block_sets: int, count_links: bool) -> DataFrame:
     """The ``root`` of the component and ``n_links``, for the members that link to more than their own copies."""
     classes = store(members.groupBy("look").agg(F.min("doc_id").alias("set_id"), F.sum("copies").alias("weight")))
     sets = members.withColumnRenamed("doc_id", "set_id").join(classes, "set_id")
-    found = _search(store(sets.select("set_id", "weight", "size", "path")), percent, block_sets)
+    sets = store(sets.select("set_id", "weight", "size", "path"))
+    search = _all_links if count_links else _spanning_links
+    found, roots = search(_routes(sets, percent).join(sets, "set_id"), percent, block_sets)
 
     links = found.groupBy("set_id").agg(F.sum("links").alias("outside"))
-    roots = component_roots(found.select("set_id", "tree_id")).withColumnRenamed("node", "set_id")
     outcomes = classes.join(links, "set_id", "left").join(roots, "set_id", "left")
     holds_together = is_similar(F.col("shared"), 2 * F.col("size"), percent)
     n_links = F.when(holds_together, F.col("weight")).otherwise(F.col("copies")) - 1 + F.zeroifnull("outside")
@@ -169,23 +174,35 @@ def _routes(sets: DataFrame, percent: int) -> DataFrame:
     return store(routed.groupBy("bucket", "set_id").agg(F.collect_list("shingle").alias("owned")))
 
 
-def _search(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+def _all_links(routes: DataFrame, percent: int, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """What ``_search`` finds with every link counted once, and the ``root`` of each set's component."""
+    found = _search(across_families(routes, block_sets), percent)
+    return found, _roots(found.select("set_id", "tree_id"))
+
+
+def _spanning_links(routes: DataFrame, percent: int, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Like ``_all_links``, without looking for links between sets that are known to be connected."""
+    large = large_buckets(routes, block_sets)
+    found = _search(within_blocks(routes, large), percent)
+    roots = _roots(found.select("set_id", "tree_id"))
+    if large.isEmpty():
+        return found, roots
+    crowded = lookup(routes, large.select("bucket"), "bucket", "left_semi")
+    further = _search(across_families(crowded, block_sets, roots), percent)
+    return found.union(further), _roots(roots.union(further.select("set_id", "tree_id")))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return component_roots(links).withColumnRenamed("node", "set_id")
+
+
+def _search(dealt: DataFrame, percent: int) -> DataFrame:
     """Rows of ``set_id``, some of its ``links`` to other sets' documents, and ``tree_id``, a set connected to it."""
-    routes = _routes(sets, percent).join(sets, "set_id")
-    needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    buckets = routes.groupBy("bucket").agg(F.least(needed, F.count("*")).alias("blocks"))
-    dealt = (
-        lookup(routes, buckets, "bucket", "inner")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"stored": F.least("block", "other"), "probing": F.greatest("block", "other")})
-    )
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_tree(rows, percent)
 
-    trees = dealt.groupBy("bucket", "stored", "probing")
-    return store(trees.applyInArrow(search, "set_id long, links long, tree_id long"))
+    return store(dealt.groupBy(*TREE).applyInArrow(search, "set_id long, links long, tree_id long"))
 
 
 def _search_tree(rows: pa.Table, percent: int) -> pa.Table:
@@ -204,5 +221,6 @@ def _search_tree(rows: pa.Table, percent: int) -> pa.Table:
             links[row] += weights[partners].sum()
             links[partners] += weights[row]
             if len(apart := trees[partners][trees[partners] != trees[row]]):
-                trees[np.isin(trees, apart)] = trees[row]
+                joined = np.append(apart, trees[row])
+                trees[np.isin(trees, joined)] = joined.min()
     return pa.table({"set_id": ids, "links": links, "tree_id": trees}).filter(links > 0)

@@ -27,7 +27,7 @@ PACKING_VOCABULARY, END_OF_DOCUMENT, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by sharing 85 percent of their four-word shingles."""
-    return jaccard_join(read_documents(spark, data_dir), shingle_words=4, percent=85)
+    return jaccard_join(read_documents(spark, data_dir), shingle_words=4, percent=85, count_links=False)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

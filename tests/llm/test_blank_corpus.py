@@ -6,7 +6,7 @@ from liftledger.llm import queries
 from tests.llm.samples import frame_of, sorted_rows
 
 EXPECTED = {
-    queries.near_duplicate_components: {"n_shingles": 0, "n_links": 0},
+    queries.near_duplicate_components: {"n_shingles": 0},
     queries.repeated_passage_removal: {"n_bytes": 0, "n_spans": 0},
     queries.packed_pieces: {"length": 1, "sequence_id": 0},
     queries.exact_duplicate_groups: {"keep_id": 1, "group_size": 3},

@@ -1,15 +1,19 @@
 """The prefix-tree join finds exactly the links of brute force."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from liftledger.llm.jaccard_join import jaccard_join
 from liftledger.llm.queries import near_duplicate_components
+from liftledger.llm.set_blocks import TREE, across_families, large_buckets, within_blocks
 from liftledger.llm.set_trie import OrderedSets, similar_sets
 from tests.llm.brute_force import jaccard_components
 from tests.llm.samples import ODD_TEXTS, frame_of, prose, sample_column, sorted_rows
+from tests.support.compare import as_tuples
 
 
 @pytest.mark.parametrize("percent", [30, 60, 85, 100])
@@ -29,10 +33,12 @@ def test_the_tree_finds_the_similar_sets_that_meet_at_a_marked_element(percent):
 
 def test_the_sample_corpus(spark, small_sample_dir):
     texts = sample_column(small_sample_dir, "documents", "text")
-    assert sorted_rows(near_duplicate_components(spark, small_sample_dir)) == jaccard_components(texts, 4, 85)
+    expected = [row[:3] for row in jaccard_components(texts, 4, 85)]
+    assert sorted_rows(near_duplicate_components(spark, small_sample_dir)) == expected
 
 
-def test_large_families_chains_and_templates_over_many_small_trees(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_families_chains_and_templates_over_many_small_trees(spark, count_links):
     source, base, chain = random.Random(3), prose(3, 100).split(), prose(4, 400).split()
 
     def edited(words):
@@ -46,8 +52,37 @@ def test_large_families_chains_and_templates_over_many_small_trees(spark):
     filled_in = [prose(5, 42).split() + [f"{number}/{place}" for place in range(8)] for number in range(20)]
     unlinked = [prose(6, 42).split() + [f"{number}:{place}" for place in range(8)] for number in range(5)]
     texts = dict(enumerate(map(" ".join, [*family, *drifting[::-1], *filled_in, *unlinked, prose(5, 42).split()])))
-    result = jaccard_join(frame_of(spark, texts), shingle_words=3, percent=80, block_sets=16)
-    assert sorted_rows(result) == jaccard_components(texts, 3, 80)
+    result = jaccard_join(frame_of(spark, texts), shingle_words=3, percent=80, block_sets=16, count_links=count_links)
+    assert sorted_rows(result) == [row[: 3 + count_links] for row in jaccard_components(texts, 3, 80)]
+
+
+def meetings(dealt):
+    """How often each pair of sets is compared."""
+    trees, found = defaultdict(lambda: defaultdict(list)), Counter()
+    for stored, probing, block, set_id in as_tuples(dealt, "stored", "probing", "block", "set_id"):
+        trees[stored, probing][block].append(set_id)
+    for (stored, probing), blocks in trees.items():
+        found.update({frozenset(pair) for pair in product(blocks[stored], blocks[probing]) if pair[0] != pair[1]})
+    return found
+
+
+def test_sets_of_different_families_meet_once_and_those_of_one_never(spark):
+    def family(key):
+        return key // 40 * 40 if key < 80 else key
+
+    routes = spark.range(100).selectExpr("0L AS bucket", "id AS set_id", "1 AS size")
+    roots = spark.createDataFrame([(key, family(key)) for key in range(80) if key % 40], "set_id long, root long")
+    expected = Counter(frozenset(pair) for pair in combinations(range(100), 2) if family(pair[0]) != family(pair[1]))
+    assert meetings(across_families(routes, 8, roots)) == expected
+
+
+def test_the_rows_dealt_for_one_family_grow_in_proportion(spark):
+    routes = spark.range(100_000).selectExpr("0L AS bucket", "id AS set_id", "1 AS size")
+    first_pass = within_blocks(routes, large_buckets(routes, 512)).groupBy(*TREE).count()
+    sizes = [size for (size,) in as_tuples(first_pass, "count")]
+    assert sum(sizes) < 110_000 and max(sizes) < 700
+    all_but_ten = routes.filter("set_id > 10").selectExpr("set_id", "10L AS root")
+    assert across_families(routes, 512, all_but_ten).count() < 110_000
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
