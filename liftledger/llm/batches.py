@@ -45,12 +45,21 @@ def map_texts(
     """The columns ``keep``, and in place of any namesakes those of ``schema``, which ``work`` computes per text."""
     added = StructType.fromDDL(schema)
     keep = [name for name in keep if name not in added.names]
-    rows = docs.select(*(name for name in keep if name != "text"), F.col("text").cast("string"))
+    rows = docs.select(*(named(name) for name in keep if name != "text"), F.col("text").cast("string"))
+
+    places = [rows.columns.index(name) for name in keep]
 
     def with_kept(part: pa.RecordBatch) -> list:
-        return [*part.select(keep).columns, *work(part["text"].fill_null(""))]
+        return [*part.select(places).columns, *work(part.columns[-1].fill_null(""))]
+
+    # Spark cannot hand a column with a dot in its name to Python.
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return map_slices(numbered, with_kept, StructType([*(rows.schema[name] for name in keep), *added]))
+
 
-    return map_slices(rows, with_kept, StructType([*(rows.schema[name] for name in keep), *added]))
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def whole_text() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftledger.limits import BROADCAST_BATCH_ROWS
-from liftledger.llm.batches import whole_text
+from liftledger.llm.batches import named, whole_text
 from liftledger.llm.secret_rules import RULES, Rule, find_spans
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.joins import hot_keys_in, lookup, whole_key
@@ -68,7 +68,7 @@ def scan_secrets(
         raise ValueError("give at least one rule, and none twice")
     spark = versions.sparkSession
     blob = F.unhex(F.sha2(whole_text(), 256))
-    place = F.struct(*(f"`{name}`" for name in path))
+    place = F.struct(*map(named, path))
     texts = versions.select(place.alias("path"), blob.alias("blob"), whole_text().alias("text"))
     texts = texts.withColumn("holder", F.xxhash64("path", "blob"))
     with workspace(spark) as keep:

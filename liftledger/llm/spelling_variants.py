@@ -127,7 +127,7 @@ def _tiles(pieces: DataFrame) -> DataFrame:
 
 
 def _roots(forms: DataFrame) -> DataFrame:
-    """The ``root`` of each ``word`` that has a form. Each pass doubles the steps, and each step multiplies the count."""
+    """The ``root`` of each ``word`` that has a form. A pass doubles the steps, and a step multiplies the count."""
     links = forms.selectExpr("word", "form AS root").dropna()
     while True:
         stepped = store(lookup(links, links.selectExpr("word AS root", "root AS further"), "root"))

@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("
     """For each row the columns ``keep``, ``n_bytes`` in UTF-8, and ``n_tokens`` by a BPE tokenizer.
 
     No special token is added and nothing is truncated; the string of one inside a text counts as that token. A null
-    or empty text has no bytes and no tokens.
+    or empty text has no bytes and no tokens, and a very long one is counted whole, by one task.
     """
     counter = TokenCounter.of(tokenizer)
     split = split_words if counter.ignores_white_space() else _unsplit

@@ -31,7 +31,8 @@ def intervals(queries, rows, layers):
 @pytest.mark.parametrize(("dimensions", "layers"), [(1, 1), (3, 20), (64, 1), (64, 4), (130, 2)])
 def test_every_interval_holds_its_score(dimensions, layers):
     source = np.random.default_rng(dimensions)
-    rows = np.floor(source.standard_cauchy((300, dimensions)).clip(-1e3, 1e3) * 10.0 ** source.integers(4, size=(300, 1)))
+    rows = source.standard_cauchy((300, dimensions)).clip(-1e3, 1e3)
+    rows = np.floor(rows * 10.0 ** source.integers(4, size=(300, 1)))
     rows[0] = 0
     centers, reaches = intervals(rows[:50], rows, layers)
     assert (np.abs(rows[:50] @ rows.T - centers) <= reaches).all()
@@ -49,7 +50,7 @@ def test_most_rows_are_never_scored():
 @pytest.mark.parametrize(("dimensions", "options"), [(8, {}), (70, {"block_rows": 16, "layers": 1})])
 def test_clusters_with_copies_and_a_hot_label(spark, dimensions, options):
     source = np.random.default_rng(1)
-    vectors = (source.normal(size=(6, dimensions))[source.integers(6, size=300)] + source.normal(size=(300, dimensions)))
+    vectors = source.normal(size=(6, dimensions))[source.integers(6, size=300)] + source.normal(size=(300, dimensions))
     vectors[::3] = vectors[0]
     rows = [(key - 20, max(0, key % 7 - 2), list(vector / 8)) for key, vector in enumerate(vectors)]
     expected = hard_negatives(rows, lambda key: key % 10 == 0)
