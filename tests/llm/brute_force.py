@@ -5,7 +5,9 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import combinations, groupby, pairwise
+
+import numpy as np
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -101,3 +103,61 @@ def spelling_groups(counts, ratio=10):
         return root(forms[word]) if word in forms else word
 
     return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())
+
+
+def equal_text_groups(texts):
+    """Rows of id, the id that stays, the group's size, whether it stays and the digest of the bare text."""
+    bare, rows = {doc_id: "".join(words_of(text)) for doc_id, text in texts.items()}, []
+    for doc_id in sorted(texts):
+        group = [other for other in texts if bare[other] == bare[doc_id]]
+        stays = min(group, key=lambda other: (-len(texts[other] or ""), other))
+        rows.append((doc_id, stays, len(group), doc_id == stays, hashlib.sha256(bare[doc_id].encode()).hexdigest()))
+    return rows
+
+
+def fewest_sequences(lengths, capacity, loads=()):
+    """The optimum, from trying each piece in every sequence so far and in a new one."""
+    if not lengths:
+        return len(loads)
+    grown = ((*loads[:place], load + lengths[0], *loads[place + 1 :]) for place, load in enumerate((*loads, 0)))
+    return min(fewest_sequences(lengths[1:], capacity, each) for each in grown if max(each) <= capacity)
+
+
+def line_features(text):
+    """The eleven features of each line that has a word."""
+    lines, words = [line for line in text.split("\n") if words_of(line)], words_of(text)
+    triples = list(zip(words, words[1:], words[2:]))
+    repeated = {start + step for start, triple in enumerate(triples) if triples.count(triple) > 1 for step in range(3)}
+    marks, rows, first = set(".,;:?'\"()-"), [], 0
+    kinds = string.ascii_uppercase, string.digits, marks, set(string.punctuation) - marks
+    for number, line in enumerate(lines):
+        content, own = line.strip(string.whitespace), words_of(line)
+        size = len(content.encode())
+        shares = [
+            *(sum(character in kind for character in content) / size for kind in kinds),
+            1 - len(set(own)) / len(own),
+            sum(left == right for left, right in pairwise(own)) / len(own),
+            len(repeated.intersection(range(first, first + len(own)))) / len(own),
+        ]
+        sizes = math.log(len(own)) / 4, math.log(size / len(own)) - 2
+        rows.append([*map(math.sqrt, shares), *sizes, content[-1] in ".?!", line in lines[:number]])
+        first += len(own)
+    return rows
+
+
+def language_votes(network, text):
+    """The probabilities of each stretch of 128 bytes, averaged by length."""
+    data, votes = text.encode(), 0
+    for start in range(0, len(data), 128):
+        window = data[start : start + 131].ljust(131, b"\xff")
+        inputs = [np.concatenate([network.embeddings[byte] for byte in window[at : at + 4]]) for at in range(128)]
+        pooled = [max(each @ weights for each in inputs) for weights in network.filters.T]
+        odds = np.exp(pooled @ network.output + network.bias)
+        votes += odds / odds.sum() * len(data[start : start + 128]) / len(data)
+    return votes
+
+
+def tightest_subset(points, size):
+    """The points whose covariance has the least determinant, from trying every subset."""
+    subsets = (points[list(chosen)] for chosen in combinations(range(len(points)), size))
+    return min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))

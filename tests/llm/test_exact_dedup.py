@@ -6,12 +6,14 @@ from liftledger.llm import exact_dedup
 from liftledger.llm.exact_dedup import exact_duplicates
 from liftledger.llm.queries import exact_duplicate_groups
 from liftledger.llm.reference_sql import EXACT_DUPLICATE_GROUPS
+from tests.llm.brute_force import equal_text_groups
 from tests.llm.samples import ODD_TEXTS, frame_of, sample_column, sorted_rows, sql_rows
 
 
 def test_the_sample_corpus(spark, small_sample_dir):
     texts = sample_column(small_sample_dir, "documents", "text")
-    assert sorted_rows(exact_duplicate_groups(spark, small_sample_dir)) == sql_rows(EXACT_DUPLICATE_GROUPS, texts)
+    found = sorted_rows(exact_duplicate_groups(spark, small_sample_dir))
+    assert found == sql_rows(EXACT_DUPLICATE_GROUPS, texts) == equal_text_groups(texts)
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
@@ -31,7 +33,8 @@ def test_hot_blocks_get_one_name_even_if_all_hashes_collide(spark, monkeypatch):
 
 
 def test_odd_rows(unruly_docs):
-    assert sorted_rows(exact_duplicates(unruly_docs, block_chars=25_000)) == sql_rows(EXACT_DUPLICATE_GROUPS, ODD_TEXTS)
+    found = sorted_rows(exact_duplicates(unruly_docs, block_chars=25_000))
+    assert found == sql_rows(EXACT_DUPLICATE_GROUPS, ODD_TEXTS) == equal_text_groups(ODD_TEXTS)
 
 
 def test_no_rows(no_docs):

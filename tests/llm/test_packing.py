@@ -13,6 +13,7 @@ from liftledger.llm.corpus import tokenizer_file
 from liftledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from liftledger.llm.packing_plan import best_fit, exact_patterns, fit_repeats, plan_sequences
 from liftledger.llm.queries import packed_pieces
+from tests.llm.brute_force import fewest_sequences
 from tests.llm.samples import ODD_TEXTS, sample_column, sorted_rows
 
 
@@ -62,6 +63,14 @@ def test_the_fit_meets_the_conditions_of_an_optimum(monkeypatch):
     assert repeats.min() >= 0 and gains.max() < 1e-5 and np.abs(gains[repeats > 0]).max() < 1e-5
 
 
+def test_small_plans_nearly_always_reach_the_exhaustive_optimum():
+    excess = Counter()
+    for lengths in np.random.default_rng(2).integers(3, 15, (100, 8)).tolist():
+        n_sequences = sum(repeats for _, repeats in plan_sequences(np.bincount(lengths, minlength=21)))
+        excess[n_sequences - fewest_sequences(lengths, 20)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 95
+
+
 def test_patterns_beat_best_fit_alone():
     histogram = np.bincount([40, 30, 30] * 3000, minlength=101)
     assert sum(repeats for _, repeats in plan_sequences(histogram)) == 3000
