@@ -3,6 +3,8 @@
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def balanced_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     return store(drawn.orderBy(draw, "doc_id", "label").limit(max_rows).select("doc_id", "label"))
 
 
+def collect_examples(examples: DataFrame, size: Column, max_rows: int, max_size: int) -> pa.Table:
+    """Whole rows in a fixed random order, for as long as their number and the sum of ``size`` stay within the limits.
+
+    No row is ever cut. Empty ones, and any that alone would exceed ``max_size``, are passed over.
+    """
+    drawn = examples.withColumns({"size": size, "draw": F.xxhash64(*examples.columns)})
+    drawn = store(drawn.filter(F.col("size").between(1, max_size)))
+    listed = drawn.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
+    n_rows = int(np.searchsorted(np.cumsum(listed["size"].to_numpy()), max_size, "right"))
+    taken = drawn.filter(F.col("draw") <= listed["draw"][n_rows - 1].as_py()) if n_rows else drawn
+    return taken.orderBy("draw").limit(n_rows).select(*examples.columns).toArrow()
+
+
 def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, those with the greatest ``count``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import bounds, flat_bytes, map_texts, ranges
-from liftledger.llm.corpus import balanced_sample
+from liftledger.llm.corpus import balanced_sample, collect_examples
 from liftledger.llm.training import descend, softmax
 from liftledger.sources.scratch import scratch_scope
 
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 _WINDOW, _WIDTHS, _EMBEDDING = 128, (1, 2, 3, 4), 8
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
-_WINDOWS_PER_EXAMPLE, _BATCH_WINDOWS = 4, 64
+_BATCH_WINDOWS = 64
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -106,37 +106,38 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_examples: int = 12_000, filters_per_width: int = 12, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    max_examples: int = 12_000,
+    max_total_bytes: int = 32 * 1024**2,
+    filters_per_width: int = 12,
+    steps: int = 600,
+    seed: int = 0,
 ) -> LanguageModel:
-    """Learn the values of ``lang`` from at most ``max_examples`` documents, about equally many per language.
+    """Learn the values of ``lang`` from a sample of whole documents, about equally many per language.
 
-    Each gives a few windows from random places of its text. Rows with a null id or language, or without text, teach
-    nothing.
+    It has at most ``max_examples`` of them, and fewer if together they would exceed ``max_total_bytes``. Every step
+    draws new windows from anywhere in their texts. Rows with a null id or language, or without text, teach nothing.
     """
     labelled = docs.select("doc_id", F.col("lang").alias("label"), F.col("text").cast("binary").alias("data"))
-    span = _WINDOW + max(_WIDTHS) - 1
-    places = F.greatest(F.length("data") - span + 1, F.lit(1))
-    starts = [F.pmod(F.hash("doc_id", F.lit(draw)), places) + 1 for draw in range(_WINDOWS_PER_EXAMPLE)]
-    excerpts = F.explode(F.array(*(F.col("data").substr(start, F.lit(span)) for start in starts))).alias("excerpt")
     with scratch_scope(docs.sparkSession):
         chosen = balanced_sample(labelled.select("doc_id", "label").dropna(), max_examples)
-        examples = labelled.join(F.broadcast(chosen), ["doc_id", "label"], "left_semi").filter(F.length("data") > 0)
-        ordered = examples.select("label", excerpts).orderBy(F.xxhash64("excerpt"), "label")
-        table = ordered.limit(max_examples * _WINDOWS_PER_EXAMPLE).toArrow()
+        examples = labelled.join(F.broadcast(chosen), ["doc_id", "label"], "left_semi")
+        table = collect_examples(examples, F.length("data"), max_examples, max_total_bytes)
     if not len(table):
         return LanguageModel((), None)
 
     languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-    padded = b"".join(excerpt.ljust(span, bytes([_PADDING])) for excerpt in table["excerpt"].to_pylist())
-    windows = np.frombuffer(padded, np.uint8).reshape(-1, span)
-    random = np.random.default_rng(seed)
+    data, edges = flat_bytes(table["data"].combine_chunks())
+    lengths, span, random = np.diff(edges), _WINDOW + max(_WIDTHS) - 1, np.random.default_rng(seed)
     network = ByteNetwork.untrained(len(languages), filters_per_width, random)
 
     def gradients() -> list[np.ndarray]:
-        batch = random.integers(len(windows), size=_BATCH_WINDOWS)
+        batch = random.integers(len(table), size=_BATCH_WINDOWS)
+        starts = edges[batch] + random.integers((lengths[batch] - span).clip(0) + 1)
+        windows = data.take(starts[:, None] + np.arange(span), mode="clip")
         # A third of the windows are cut short, like short texts and the ends of long ones.
-        visible = np.arange(span) < random.integers(8, 3 * span, size=(_BATCH_WINDOWS, 1))
-        return network.gradients(np.where(visible, windows[batch], _PADDING), classes[batch])
+        shown = np.minimum(random.integers(8, 3 * span, size=_BATCH_WINDOWS), lengths[batch])
+        return network.gradients(np.where(np.arange(span) < shown[:, None], windows, _PADDING), classes[batch])
 
     descend(network.weights, gradients, steps, rate=0.02)
     return LanguageModel(tuple(languages), network)

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import as_lists, bounds, hash_strings, map_texts, ranges, run_starts
-from liftledger.llm.corpus import balanced_sample, binary_labels
+from liftledger.llm.batches import as_lists, bounds, map_texts, ranges, run_starts
+from liftledger.llm.corpus import balanced_sample, binary_labels, collect_examples
 from liftledger.llm.line_features import N_FEATURES, Lines, describe_lines, with_neighbours
 from liftledger.llm.training import descend
 from liftledger.sources.scratch import scratch_scope
@@ -78,19 +78,25 @@ class LineField:
 
 
 def train_line_field(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_lines: int = 32, steps: int = 400, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 10_000,
+    max_total_lines: int = 500_000,
+    steps: int = 400,
+    seed: int = 0,
 ) -> LineField:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good).
 
-    At most ``max_examples`` documents are used, about equally many of each label, and of each a random run of at most
-    ``max_lines`` lines. Null labels and blank texts teach nothing. Without examples, every line scores one half.
+    The sample has at most ``max_examples`` whole documents, about equally many of each label, and fewer if together
+    they would exceed ``max_total_lines``. Null labels and blank texts teach nothing. Without examples, every line
+    scores one half.
     """
     with scratch_scope(docs.sparkSession):
         chosen = balanced_sample(binary_labels(labels), max_examples)
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        work = partial(_excerpt_features, max_lines=max_lines)
-        described = map_texts(examples, work, "features array<float>, lengths array<int>", ["doc_id", "label"])
-        table = described.filter(F.size("lengths") > 0).orderBy("doc_id", "lengths").limit(max_examples).toArrow()
+        schema = "features array<float>, lengths array<int>"
+        described = map_texts(examples, _listed_features, schema, ["doc_id", "label"])
+        table = collect_examples(described, F.size("lengths"), max_examples, max_total_lines)
 
     field = LineField(np.zeros(1 + 3 * N_FEATURES), np.zeros(1))
     if not len(table):
@@ -109,12 +115,10 @@ def train_line_field(
     return field
 
 
-def _excerpt_features(texts: pa.Array, max_lines: int) -> list:
+def _listed_features(texts: pa.Array) -> list:
     features, owners, lengths = describe_lines(texts)
     counts = np.bincount(owners, minlength=len(texts))
-    taken = np.minimum(counts, max_lines)
-    lines = ranges(bounds(counts)[:-1] + hash_strings(texts).view(np.int64) % (counts - taken + 1), taken)
-    return [as_lists(features[lines].astype(np.float32).ravel(), taken * N_FEATURES), as_lists(lengths[lines], taken)]
+    return [as_lists(features.astype(np.float32).ravel(), counts * N_FEATURES), as_lists(lengths, counts)]
 
 
 def _shares(lengths: np.ndarray, owners: np.ndarray) -> np.ndarray:

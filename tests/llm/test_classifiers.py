@@ -1,7 +1,7 @@
 """The three learned models compute what their definitions say, are accurate on unseen rows, and never peek."""
 
 import zlib
-from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -9,19 +9,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from liftledger.llm.kneser_ney import bigram_keys, estimate
-from liftledger.llm.language_id import ByteNetwork, train_language_model
-from liftledger.llm.line_features import N_FEATURES, Lines, with_neighbours
+from liftledger.llm.corpus import collect_examples
+from liftledger.llm.language_id import ByteNetwork, LanguageModel, train_language_model
+from liftledger.llm.line_features import N_FEATURES, Lines, describe_lines, with_neighbours
 from liftledger.llm.quality_classifier import LineField, train_line_field
 from liftledger.llm.queries import predicted_languages, quality_scores, toxicity_scores
-from liftledger.llm.toxicity import calibration_curve, train_toxicity_model
-from tests.llm.samples import ODD_TEXTS, frame_of, prose, sample_column, sorted_rows
+from liftledger.llm.toxicity import train_toxicity_model
+from tests.llm.brute_force import language_votes, line_features
+from tests.llm.samples import (
+    LABELS,
+    ODD_TEXTS,
+    WORDLESS,
+    assert_scores_odd_rows,
+    frame_of,
+    prose,
+    sample_column,
+    sorted_rows,
+)
 from tests.support.compare import as_tuples
 
-LABELS = "doc_id long, label int"
-WORDLESS = (-7, 1, 2)
-
 
 def numerical_gradient(loss, weights, place):
     weights[place] += 1e-5
@@ -32,12 +40,6 @@ def numerical_gradient(loss, weights, place):
     return (higher - lower) / 2e-5
 
 
-def assert_scores_odd_rows(scored, without_score):
-    rows = as_tuples(scored, "doc_id", "score")
-    assert len(rows) == 2 * len(ODD_TEXTS) + 1 and {doc_id for doc_id, _ in rows} == {None, *ODD_TEXTS}
-    assert all(score == 0 if doc_id in without_score else 0 <= score <= 1 for doc_id, score in rows)
-
-
 @pytest.mark.parametrize(
     ("query", "table", "column", "fold", "folds", "accuracy"),
     [
@@ -101,91 +103,42 @@ def test_quality_is_judged_line_by_line_and_weighted_by_length(spark, unruly_doc
     assert [round(line) for line in lines[:4] + lines[6:]] == [1] * 4 + [0] * 4
     assert score == pytest.approx(np.average(lines, weights=[len(line) for line in f"{good}\n{bad}".split("\n")]))
     assert_scores_odd_rows(field.score(unruly_docs), WORDLESS)
+    assert field.score(unruly_docs.selectExpr("text", "7 AS `a.b`"), ["a.b"]).first()["a.b"] == 7
+
+
+def test_line_features_are_what_their_plain_definitions_say():
+    texts = [text or "" for key, text in ODD_TEXTS.items() if key < 2**40] + ["Buy NOW, 50% off!\n a a b a a b \nend."]
+    lines = describe_lines(pa.array(texts))
+    assert lines.features == pytest.approx(np.array([row for text in texts for row in line_features(text)]))
+
+
+def test_quality_is_learned_from_every_line_of_a_long_example(spark):
+    # The two classes differ only in their last line, which is long enough to decide.
+    common = "\n".join(f"w{number}" for number in range(300))
+    endings = {key: prose(key, 2000).replace("\n", " ").replace(" ", " " if key % 2 else " # ") for key in range(6)}
+    docs = frame_of(spark, {key: f"{common}\n{ending}" for key, ending in endings.items()})
+    field = train_line_field(docs, spark.createDataFrame([(key, key % 2) for key in endings], LABELS), steps=60)
+    assert [round(score) for _, score in sorted_rows(field.score(docs), "doc_id", "score")] == [0, 1] * 3
+
+
+def test_a_sample_is_bounded_by_leaving_out_whole_rows(spark):
+    rows = spark.range(40).selectExpr("id", "repeat('x', if(id = 39, 500, id % 20)) AS text")
+    taken = collect_examples(rows, F.length("text"), 30, 100).to_pylist()
+    assert all(row["text"] == "x" * (row["id"] % 20) != "" for row in taken)
+    assert 100 - 19 < sum(len(row["text"]) for row in taken) <= 100
+    assert collect_examples(rows.repartition(3), F.length("text"), 2, 100).to_pylist() == taken[:2]
+
 
+def test_predictions_equal_plain_loops_over_every_byte(spark):
+    source = np.random.default_rng(4)
+    network = replace(ByteNetwork.untrained(3, 2, source), output=source.normal(size=(8, 3)).astype(np.float32))
+    texts = {size: prose(size, 90, "south").encode()[:size].decode(errors="ignore") for size in (1, 127, 128, 130, 400)}
+    votes = {key: language_votes(network, text) for key, text in texts.items()}
+    expected = [(key, "abc"[own.argmax()], pytest.approx(own.max(), abs=1e-5)) for key, own in votes.items()]
+    assert sorted_rows(LanguageModel(tuple("abc"), network).predict(frame_of(spark, texts))) == expected
 
-def test_the_language_models_share_their_totals_and_differ_only_on_strong_evidence():
-    # Word 3 follows thirty other words, always in class 1. Word 2 was seen once, also in class 1.
-    words = pa.table({"key": [1, 2, 3], "count": [200, 1, 30], "marked": [20.0, 1, 30], "followed": [400, 1, 30]})
-    keys = bigram_keys(np.array([1, 1]), np.array([1, 3]))
-    bigrams = pa.table({"key": keys, "count": [100, 9], "marked": [10, 9]})
-    models, everything = estimate(words, bigrams, n_bigrams=231, n_words=3), np.array([1, 2, 3, 99])
-    for context in everything:
-        assert models.probabilities(np.full(4, context), everything).sum(axis=0).max() == pytest.approx(1)
-    ordinary, toxic = models.probabilities(np.full(4, 99), everything).T
-    ratios = toxic / ordinary
-    assert ratios[[0, 1, 3]].tolist() == [1, 1, 1] and ratios[2] > 10
-
-
-def test_without_class_differences_the_models_are_plain_kneser_ney():
-    words = pa.table({"key": [1, 2], "count": [2, 2], "marked": [1.0, 1], "followed": [10, 4]})
-    bigrams = pa.table({"key": bigram_keys(np.array([1, 1]), np.array([1, 2])), "count": [2, 8], "marked": [1, 4]})
-    continuation = (2 - 0.75) / 4 + 2 * 0.75 / 4 / 3
-    found = estimate(words, bigrams, n_bigrams=4, n_words=2).probabilities(np.array([1]), np.array([2]))
-    assert found[0] == pytest.approx([(8 - 0.75) / 10 + 2 * 0.75 / 10 * continuation] * 2)
-
-
-def test_few_examples_do_not_make_unseen_ordinary_texts_look_toxic(spark, small_sample_dir):
-    toxic = sample_column(small_sample_dir, "labels", "toxic")
-    flagged = as_tuples(toxicity_scores(spark, small_sample_dir).filter("held_out AND predicted = 1"), "doc_id")
-    assert {toxic[doc_id] for (doc_id,) in flagged if doc_id in toxic} == {1}
-
-
-def test_calibration_pools_the_bars_that_would_make_it_fall():
-    curve = calibration_curve([(0.0, 10, 0), (1.0, 2, 2), (2.0, 6, 2), (3.0, 5, 5)])
-    assert np.interp([0, 1, 2, 3], *curve) == pytest.approx([0, 0.5, 0.5, 1], abs=0.01)
-    assert (np.diff(curve) > 0).all()
-
-
-def test_toxicity_is_found_anywhere_in_a_text_by_a_pruned_model(spark, unruly_docs):
-    # The insult is a word made up for the test.
-    def insulting(text):
-        return text.replace(". ", ", GRUMBLEWORM! ")
-
-    texts = {key: insulting(prose(key, 100)) if key % 5 == 0 else prose(key, 100) for key in range(200)} | {200: None}
-    labels = spark.createDataFrame([(key, int(key % 5 == 0)) for key in texts] + [(1, None), (None, 1)], LABELS)
-    model = train_toxicity_model(frame_of(spark, texts), labels, max_words=300, max_bigrams=200)
-    assert len(model.models.words) <= 300 and len(model.models.bigrams) <= 200
-
-    unseen = {1: prose(300, 200), 2: prose(301, 200, "south"), 3: prose(302, 200) + " grumbleworm" * 15}
-    scores = dict(as_tuples(model.score(frame_of(spark, unseen)), "doc_id", "score"))
-    assert max(scores[1], scores[2]) < 0.3 and scores[3] > 0.7
-    assert_scores_odd_rows(model.score(unruly_docs), WORDLESS)
-
-
-def ratios_of_whole_models(examples, labels, texts):
-    """Count in plain Python, and ask the models that hold all those counts."""
-    ids = defaultdict(lambda: len(ids) + 1)
-
-    def pairs(text):
-        return list(pairwise([0, *(ids[word.lower().strip(".")] for word in text.split())]))
-
-    counts = Counter(pair for text in examples.values() for pair in set(pairs(text)))
-    marked = Counter(pair for key, text in examples.items() if labels[key] for pair in set(pairs(text)))
-    words = [{"key": key, "count": 0, "marked": 0.0, "followed": 0} for key in range(len(ids) + 1)]
-    for (context, word), count in counts.items():
-        words[word]["count"] += 1
-        words[word]["marked"] += 1024 * marked[context, word] // count / 1024
-        words[context]["followed"] += count
-    bigrams = [{"key": bigram_keys(*pair), "count": count, "marked": marked[pair]} for pair, count in counts.items()]
-    models = estimate(pa.Table.from_pylist(words), pa.Table.from_pylist(bigrams), len(bigrams), len(words))
-    return [np.diff(np.log(models.probabilities(*np.array(pairs(text)).T).astype(float))).mean() for text in texts]
-
-
-@pytest.mark.parametrize("limit", [0, 3, 500_000])
-def test_rare_toxic_words_and_phrases_count_however_few_weights_travel(spark, unruly_docs, limit):
-    # The insult, and the toxic phrase of two ordinary words, are made up for the test.
-    labels = {key: int(key % 10 == 0) for key in range(200)}
-    endings = {key: " grumbleworm" if key < 60 else " soggy teapot" for key in range(0, 120, 10)}
-    examples = {key: prose(key, 100) + endings.get(key, " teapot" if key % 2 else " soggy") for key in labels}
-    frames = frame_of(spark, examples), spark.createDataFrame(list(labels.items()), LABELS)
-    model = train_toxicity_model(*frames, max_words=limit, max_bigrams=limit)
-
-    texts = ["ka grumbleworm grumbleworm", "soggy teapot soggy teapot", "unheard of", *examples.values()]
-    found = [ratio for _, ratio, _ in sorted_rows(model.score(frame_of(spark, dict(enumerate(texts)))))]
-    assert min(found[:2]) > 0.5
-    assert found == pytest.approx(ratios_of_whole_models(examples, labels, texts), abs=1e-6)
-    assert_scores_odd_rows(model.score(unruly_docs), WORDLESS)
-    assert model.score(unruly_docs, ["text", "score", "n_words"]).columns == ["text", "n_words", "log_ratio", "score"]
+    undecided = LanguageModel(tuple("abc"), replace(network, output=0 * network.output))
+    assert as_tuples(undecided.predict(frame_of(spark, {1: "tie"}))) == [(1, "a", pytest.approx(1 / 3))]
 
 
 def test_the_gradients_of_the_byte_network():
