@@ -1,78 +1,163 @@
-"""A pair of interpolated Kneser-Ney bigram models, one per class, that back off to shared counts.
+"""A pair of interpolated Kneser-Ney bigram models, one per class, that back off to shared continuation counts.
 
-Two models counted apart differ mostly by chance, in their rare expressions. Here each expression's pooled count is
-divided between the classes, and departs from an even division only as far as the evidence is strong: for a word from
-the sizes of the classes, and for a bigram from its last word's division. Both models divide by the greater of their
-two totals, and the lighter one leaves the difference unspent. What is rare is thus exactly as likely in each.
+Each class discounts its own counts and divides by its own totals, so each model sums to one:
+
+    P(w | v) = kept(v w) / count(v)  +  (what the discounts free after v)  *  lower(w)
+    lower(w) = kept(w) / all continuations  +  (what the discounts free)  *  shared(w)
+
+``shared`` is the continuation distribution of both classes together. With a constant discount, two models that are
+counted apart differ mostly by chance, topic and language. So the discount grows with what the other class's count
+would lead one to expect, and a bigram keeps at most one count for each different word that it has followed, which makes
+a thousand copies of a passage worth one. All that is rare or unremarkable thus goes to the shared counts, and cancels.
+
+The same pass also estimates one pair of models without each fold of the examples, to be tried on that fold.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-DISCOUNT = 0.75
-# Added to both the seen and the expected count in each class, so that a few sightings prove little.
-SHARED_COUNT = 0.5
-# Log-odds within this distance of the expected ones are put down to topic, language and chance.
-TOLERANCE = 2.5
+from liftledger.llm.word_pairs import ANY, occurrences, pair_filter
+from liftledger.llm.workspace import store
+from liftledger.operators.joins import lookup, union_all
 
+FOLDS = 3
+# Models are numbered by the fold that they leave out, and this one leaves out none.
+FULL_MODEL = FOLDS
 
-def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Join two 31-bit word ids."""
-    return contexts << 32 | words
+_MODELS, _CLASSES, _PAIR = range(FOLDS + 1), (0, 1), ("context", "word")
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """Probabilities with a column per class. Each array has a last row for what its index does not hold."""
+class Smoothing:
+    """The discounts. The defaults come from cross-validation; with ``tolerance`` 0 they are the usual constant ones.
+
+    Attributes:
+        tolerance: how many times as frequent as in the other class an expression may be and still keep no count.
+    """
 
-    words: pd.Index
-    bigrams: pd.Index
-    continuation: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
+    bigram_discount: float = 4.0
+    word_discount: float = 2.0
+    shared_discount: float = 0.75
+    tolerance: float = 5.0
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Of each word after its context."""
-        lower = self.backoff[self.words.get_indexer(contexts)] * self.continuation[self.words.get_indexer(words)]
-        return self.direct[self.bigrams.get_indexer(bigram_keys(contexts, words))] + lower
+    def __post_init__(self) -> None:
+        if min(self.bigram_discount, self.word_discount) <= 0 or not 0 < self.shared_discount <= 1:
+            raise ValueError("discounts must be positive, and the shared one at most 1")
+        if self.tolerance < 0:
+            raise ValueError("the tolerance must not be negative")
 
 
-def estimate(words: pa.Table, bigrams: pa.Table, n_bigrams: int, n_words: int) -> ClassModels:
-    """Estimate from the frequent ones among ``n_words`` distinct words and ``n_bigrams`` distinct bigrams.
+def class_factors(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The models of a stored table of ``text``, ``label`` and ``fold``, as factors on the shared distribution.
 
-    Both tables have a ``key``, a ``count`` and the part of it that is ``marked`` as class 1. A word's count is its
-    number of distinct contexts, and ``followed`` is how often it is a context. What was left out goes to the backoff.
+    Rows have a ``model``, ``context``, ``word`` and an array with each class's ``factors``. P(w | v) is shared(w) times
+    the factors of (ANY, ANY), (ANY, w), (v, ANY) and (v, w). A factor that has no row is 1.
     """
-    word_keys, contexts, marked, followed = (words[name].to_numpy() for name in ("key", "count", "marked", "followed"))
-    word_index = pd.Index(word_keys)
-    even = (marked.sum() + 1) / (contexts.sum() + 2)
-    word_shares = np.append(_evident_share(marked, contexts, even), even)
-
-    def class_masses(discounted: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        return discounted[:, None] * np.column_stack([(1 - shares) / (1 - even), shares / even])
-
-    kept = np.append(contexts - DISCOUNT, 0).clip(0)
-    masses, spare = class_masses(kept, word_shares), max(1, n_bigrams) - kept.sum()
-    continuation = (masses + spare / (n_words + 1)) / (masses.sum(axis=0).max() + spare)
-
-    bigrams = bigrams.filter(word_index.get_indexer(bigrams["key"].to_numpy() >> 32) >= 0)
-    keys, counts, marked = (bigrams[name].to_numpy() for name in ("key", "count", "marked"))
-    before, after = word_index.get_indexer(keys >> 32), word_index.get_indexer(keys & 0xFFFFFFFF)
-    masses = class_masses(counts - DISCOUNT, _evident_share(marked, counts, word_shares[after]))
-    spare = np.append(followed, 1).clip(1) - np.bincount(before, counts - DISCOUNT, len(word_index) + 1)
-    totals = spare + np.maximum(*(np.bincount(before, column, len(spare)) for column in masses.T))
-    direct = np.vstack([masses / totals[before, None], [0, 0]])
-    arrays = (array.astype(np.float32) for array in (continuation, direct, (spare / totals)[:, None]))
-    return ClassModels(word_index, pd.Index(keys), *arrays)
-
-
-def _evident_share(marked: np.ndarray, counts: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
-    """The share of class 1, moved from the ``expected`` one by as much of the evidence as exceeds the tolerance."""
-    surplus = (marked + SHARED_COUNT) / (counts * expected + SHARED_COUNT)
-    other_surplus = (counts - marked + SHARED_COUNT) / (counts * (1 - expected) + SHARED_COUNT)
-    evidence = np.log(surplus / other_surplus)
-    odds = expected / (1 - expected) * np.exp(evidence - evidence.clip(-TOLERANCE, TOLERANCE))
-    return odds / (1 + odds)
+    bigrams = store(_counted(occurrences(examples), _PAIR))
+    words = store(_continuations(bigrams, ["word"]))
+    sums = (F.sum(F.col("counts")[label]) for label in _CLASSES)
+    *sizes, n_bigrams, n_words = (F.greatest(n, F.lit(1)) for n in _totals(words, *sums, F.sum("shared"), F.count("*")))
+
+    def surplus(label: int) -> Column:
+        expected = (F.col("counts")[1 - label] + 1) * sizes[label] / sizes[1 - label]
+        return F.col("counts")[label] - smoothing.tolerance * expected
+
+    discount = smoothing.shared_discount
+    shared = (F.col("shared") - discount + discount * n_words / (n_words + 1)) / n_bigrams
+    words = words.withColumn("kept", _per_class(lambda label: _less(surplus(label), smoothing.word_discount)))
+    telling_words = store(words.filter(F.array_max("kept") > 0))
+    spent = _totals(telling_words, *(F.sum(F.col("kept")[label]) for label in _CLASSES))
+    freed = _per_class(lambda label: 1 - spent[label] / sizes[label])
+    lower = _per_class(lambda label: F.col("kept")[label] / sizes[label] + freed[label] * shared)
+
+    pairs = _telling_bigrams(examples, bigrams, surplus, smoothing.bigram_discount)
+    contexts = _contexts(bigrams, pairs)
+    pairs = lookup(pairs, contexts, ["model", "context"])
+    pairs = lookup(pairs, words.select("model", "word", lower.alias("lower")), ["model", "word"], "inner")
+
+    def factors(rows: DataFrame, given: Sequence[str], factor: Callable[[int], Column]) -> DataFrame:
+        pair = ((F.col(name) if name in given else F.lit(ANY).cast("long")).alias(name) for name in _PAIR)
+        return rows.select("model", *pair, _per_class(factor).alias("factors"))
+
+    def direct_over_backed_off(label: int) -> Column:
+        return F.col("kept")[label] / (F.col("totals")[label] * F.col("backoff")[label] * F.col("lower")[label])
+
+    models = examples.sparkSession.range(len(_MODELS), numPartitions=1).select(F.col("id").cast("int").alias("model"))
+    return union_all(
+        [
+            factors(models, [], lambda label: freed[label]),
+            factors(telling_words, ["word"], lambda label: lower[label] / (freed[label] * shared)),
+            factors(contexts, ["context"], lambda label: F.col("backoff")[label]),
+            factors(pairs, _PAIR, lambda label: 1 + direct_over_backed_off(label)),
+        ]
+    )
+
+
+def _telling_bigrams(
+    examples: DataFrame, bigrams: DataFrame, surplus: Callable[[int], Column], discount: float
+) -> DataFrame:
+    """The bigrams of which some class has ``kept`` a count. Forerunners are counted only where there is a surplus."""
+    frequent = bigrams.filter(F.greatest(*_counts_of(FULL_MODEL)) > discount)
+    by_model = frequent.select(*_PAIR, F.inline(_per_model(lambda counts: [F.array(*counts).alias("counts")])))
+    candidates = store(by_model.filter(F.greatest(*map(surplus, _CLASSES)) > discount))
+
+    trigrams = _counted(occurrences(examples, pair_filter(candidates)), [*_PAIR, "before"])
+    forerunners = _continuations(trigrams, _PAIR).select("model", *_PAIR, F.col("counts").alias("forerunners"))
+    kept = _per_class(lambda label: _less(F.least(surplus(label), F.col("forerunners")[label]), discount))
+    judged = candidates.join(forerunners, ["model", *_PAIR]).select("model", *_PAIR, kept.alias("kept"))
+    return store(judged.filter(F.array_max("kept") > 0))
+
+
+def _contexts(bigrams: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the contexts of some bigrams, each class's ``totals`` and the share that is left for ``backoff``."""
+    wanted = lookup(bigrams, pairs.select("context").distinct(), "context", "left_semi")
+    sums = _per_model(lambda counts: [F.array(*(F.greatest(F.sum(n), F.lit(1)) for n in counts)).alias("totals")])
+    totals = wanted.groupBy("context").agg(sums.alias("models")).select("context", F.inline("models"))
+    spent = pairs.groupBy("model", "context").agg(_per_class(lambda label: F.sum(F.col("kept")[label])).alias("spent"))
+    backoff = _per_class(lambda label: 1 - F.col("spent")[label] / F.col("totals")[label])
+    return store(spent.join(totals, ["model", "context"]).withColumn("backoff", backoff).drop("spent"))
+
+
+def _counted(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often each key occurs in each class and fold."""
+    cells = {f"n_{label}_{fold}": f"label = {label} AND fold = {fold}" for label in _CLASSES for fold in range(FOLDS)}
+    return found.groupBy(*keys).agg(*(F.count_if(F.expr(cell)).alias(name) for name, cell in cells.items()))
+
+
+def _continuations(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """By model, how many different rows end in each key: in each class's ``counts``, and ``shared`` in either."""
+
+    def distinct(counts: Sequence[Column]) -> list[Column]:
+        own = F.array(*(F.count_if(count > 0) for count in counts))
+        return [own.alias("counts"), F.count_if(F.greatest(*counts) > 0).alias("shared")]
+
+    grouped = counted.groupBy(*keys).agg(_per_model(distinct).alias("models"))
+    return grouped.select(*keys, F.inline("models")).filter(F.col("shared") > 0)
+
+
+def _counts_of(model: int) -> list[Column]:
+    return [reduce(add, (F.col(f"n_{label}_{fold}") for fold in range(FOLDS) if fold != model)) for label in _CLASSES]
+
+
+def _per_model(fields: Callable[[Sequence[Column]], list[Column]]) -> Column:
+    return F.array(*(F.struct(F.lit(model).alias("model"), *fields(_counts_of(model))) for model in _MODELS))
+
+
+def _per_class(amount: Callable[[int], Column]) -> Column:
+    return F.array(*map(amount, _CLASSES))
+
+
+def _less(count: Column, discount: float) -> Column:
+    return F.greatest(count - discount, F.lit(0.0))
+
+
+def _totals(rows: DataFrame, *sums: Column) -> list[Column]:
+    """Some sums over each model's rows, as expressions that pick the one for a row's ``model``."""
+    found = {model: values for model, *values in rows.groupBy("model").agg(*sums).collect()}
+    by_sum = zip(*(found.get(model, [0] * len(sums)) for model in _MODELS), strict=True)
+    return [F.lit(list(map(float, values)))[F.col("model")] for values in by_sum]

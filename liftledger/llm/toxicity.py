@@ -1,81 +1,88 @@
 """Toxicity from how much likelier a text is under a toxic language model than under an ordinary one.
 
-Spark counts the bigrams of all labelled documents, and all of them make up the two models (``kneser_ney``). Of the
-weights by which those differ (``evidence``), the frequent ones travel to the tasks and the others are joined. An
-isotonic fit to the labels turns the difference of the log-likelihoods per word into a probability.
+Spark counts the bigrams of all labelled documents, and all of them make up the two models (``kneser_ney``). The logs of
+the factors by which those differ are weights, which each text adds up (``word_pairs``). An isotonic fit turns the
+difference of the log-likelihoods per word into a probability. For that fit, each example is scored by models that have
+not seen it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import as_lists, hash_strings, map_texts, run_starts, split_words
+from liftledger.llm.batches import named
 from liftledger.llm.corpus import binary_labels, join_by_id
-from liftledger.llm.evidence import FrequentWeights, RareWeights, index_rare, may_be_rare, split_frequent, weigh
-from liftledger.llm.kneser_ney import bigram_keys
+from liftledger.llm.kneser_ney import FOLDS, FULL_MODEL, Smoothing, class_factors
+from liftledger.llm.word_pairs import ANY, PairFilter, pair_filter, summed_weights
 from liftledger.llm.workspace import store, workspace
-from liftledger.operators.joins import lookup
 
-_TEXT_START = 0
 # Ratios are calibrated in bars on a scale that is linear within this distance of zero and logarithmic beyond it.
-# Narrower bars would learn that no ordinary text has a slightly positive ratio, which holds only for counted texts.
-_SMALL_RATIO, _BAR_WIDTH = 0.02, 0.5
-# Shares of a count are multiples of this, so that their sums are exact in whatever order they are added.
-_SHARE_UNIT = 2**-10
+_SMALL_RATIO, _BAR_WIDTH = 0.01, 0.5
+# Weights are multiples of this, so that their sums are exact in whatever order they are added.
+_WEIGHT_UNIT = 2**-24
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the two language models, and the points of a rising curve from scaled ratios to probabilities."""
+    """The two language models, and the points of a rising curve from scaled ratios to probabilities.
 
-    models: FrequentWeights
-    rare: RareWeights | None
+    Attributes:
+        weights: a scratch table of what each telling expression adds to the log ratio.
+        known: a filter of these expressions.
+        plain_ratio: the log ratio that every word has besides.
+    """
+
+    weights: DataFrame
+    known: PairFilter
+    plain_ratio: float
     scaled_ratios: np.ndarray
     probabilities: np.ndarray
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row the columns ``keep``, the ``log_ratio`` per word, and ``score``, its chance of being toxic.
 
-        A null, empty or blank text scores 0. Every word of a long text counts.
+        A null, empty or blank text scores 0, and all texts without a telling expression tie. Every word of a long text
+        counts. Kept columns may have any name, but those named like the two results give way to them.
         """
-        chance = _interpolated(_scaled_ratio(), self.scaled_ratios, self.probabilities)
-        ratios = _log_ratios(docs, self.models, self.rare, [name for name in keep if name != "score"])
-        return ratios.withColumn("score", F.when(F.col("_n_words") > 0, chance).otherwise(0.0)).drop("_n_words")
-
-
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_words: int = 500_000, max_bigrams: int = 500_000
-) -> ToxicityModel:
-    """Learn from all documents in ``labels`` (``doc_id``, and ``label`` 1 for toxic).
-
-    The weights of at most ``max_words`` words and ``max_bigrams`` bigrams travel to the tasks. The others stay in a
-    scratch table that the model joins, so no score depends on these two numbers.
-
-    Null labels and blank texts teach nothing, and a repeated row counts twice. Without examples, texts score one half.
+        carried = {f"kept_{place}": name for place, name in enumerate(keep) if name not in ("log_ratio", "score")}
+        texts = docs.select(*(named(name).alias(alias) for alias, name in carried.items()), "text")
+        summed = summed_weights(texts.withColumn("model", F.lit(FULL_MODEL)), self.weights, self.known)
+        results = {
+            "log_ratio": _telling_ratio() + self.plain_ratio,
+            "score": _interpolated(_scaled_ratio(), self.scaled_ratios, self.probabilities),
+        }
+        return summed.select(
+            *(F.col(alias).alias(name) for alias, name in carried.items()),
+            *(F.when(F.col("n_words") > 0, value).otherwise(0.0).alias(name) for name, value in results.items()),
+        )
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
+    """Learn from the whole texts of all documents in ``labels`` (``doc_id``, and ``label`` 1 for toxic).
+
+    Null labels and blank texts teach nothing, and a repeated row is no further evidence for any expression. Without
+    examples, texts score one half.
     """
     with workspace(docs.sparkSession) as keep:
-        examples = join_by_id(docs.select("doc_id", "text"), store(binary_labels(labels)))
-        listed = map_texts(examples, _listed_bigrams, "keys array<long>", ["label"])
-        grouped = listed.select("label", F.explode("keys").alias("key")).groupBy("key")
-        bigrams = store(grouped.agg(F.count("*").alias("count"), F.sum("label").alias("marked")))
-        word_weights, bigram_weights = weigh(store(_word_counts(bigrams)), bigrams)
-        frequent_words, rare_words = split_frequent(word_weights, max_words)
-        frequent_bigrams, rare_bigrams = split_frequent(bigram_weights, max_bigrams)
-        models = FrequentWeights(frequent_words, frequent_bigrams)
-        rare = index_rare(keep(rare_words.union(rare_bigrams)))
-
-        ratios = _log_ratios(examples, models, rare, ["label"]).filter(F.col("_n_words") > 0)
+        labelled = join_by_id(docs.select("doc_id", "text"), store(binary_labels(labels)))
+        fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+        examples = store(labelled.select("label", fold.alias("fold"), "text"))
+
+        ordinary, toxic = (F.col("factors")[label] for label in (0, 1))
+        weight = F.rint(F.log(toxic / ordinary) / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        weights = keep(class_factors(examples, smoothing).withColumn("weight", weight).drop("factors"))
+        known = pair_filter(weights)
+
+        unseen = summed_weights(examples.withColumnRenamed("fold", "model"), weights, known).filter("n_words > 0")
         bar = F.rint(_scaled_ratio() / _BAR_WIDTH) * _BAR_WIDTH
-        histogram = sorted(ratios.groupBy(bar).agg(F.count("*"), F.sum("label")).collect())
-    return ToxicityModel(models, rare, *calibration_curve(histogram))
+        histogram = sorted(unseen.groupBy(bar).agg(F.count("*"), F.sum("label")).collect())
+    weights = weights.filter(F.col("model") == FULL_MODEL)
+    plain_ratio = weights.filter((F.col("context") == ANY) & (F.col("word") == ANY)).first()["weight"]
+    return ToxicityModel(weights, known, plain_ratio, *calibration_curve(histogram))
 
 
 def calibration_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +103,13 @@ def calibration_curve(histogram: Sequence[tuple[float, int, int]]) -> tuple[np.n
     return values, 0.99 * levels + 0.01 * (values + 30) / 60
 
 
+def _telling_ratio() -> Column:
+    """The log ratio per word beyond the plain one, which makes it comparable between models."""
+    return F.col("total") / F.greatest("n_words", F.lit(1))
+
+
 def _scaled_ratio() -> Column:
-    return F.asinh(F.col("log_ratio") / _SMALL_RATIO)
+    return F.asinh(_telling_ratio() / _SMALL_RATIO)
 
 
 def _interpolated(value: Column, places: np.ndarray, levels: np.ndarray) -> Column:
@@ -107,75 +119,3 @@ def _interpolated(value: Column, places: np.ndarray, levels: np.ndarray) -> Colu
     for (left, low), (right, high) in pairwise(points):
         curve = curve.when(value < right, low + (value - left) * ((high - low) / (right - left)))
     return curve.otherwise(points[-1][1])
-
-
-def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """Per word its number of distinct contexts, the toxic share of those, and its number of distinct followers."""
-    share = F.floor(F.col("marked") / F.col("count") / _SHARE_UNIT) * _SHARE_UNIT
-    roles = F.stack(
-        F.lit(2),
-        *(F.col("key").bitwiseAND(0xFFFFFFFF), F.lit(1), share, F.lit(0)),
-        *(F.shiftright("key", 32), F.lit(0), F.lit(0.0), F.lit(1)),
-    )
-    amounts = ("count", "marked", "followers")
-    return bigrams.select(roles.alias("key", *amounts)).groupBy("key").agg(*(F.sum(n).alias(n) for n in amounts))
-
-
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word the id of the word before, its own id and its text's number. Case and outer marks are ignored."""
-    words = split_words(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
-    ids = (hash_strings(bare) >> np.uint64(33)).view(np.int64)[words.codes]
-    return np.where(run_starts(words.owners), _TEXT_START, np.roll(ids, 1)), ids, words.owners
-
-
-def _listed_bigrams(texts: pa.Array) -> list:
-    """Each text's distinct bigrams, so that a text that repeats itself weighs no more than any other."""
-    contexts, words, owners = _bigrams(texts)
-    keys = bigram_keys(contexts, words)
-    for own in np.split(keys, np.flatnonzero(run_starts(owners))):
-        own.sort()
-    distinct = run_starts(keys) | run_starts(owners)
-    return [as_lists(keys[distinct], np.bincount(owners[distinct], minlength=len(texts)))]
-
-
-def _log_ratios(docs: DataFrame, models: FrequentWeights, rare: RareWeights | None, keep: Sequence[str]) -> DataFrame:
-    """For each row the columns ``keep``, the ``log_ratio`` per word, and ``_n_words``."""
-    schema = "log_ratio double, _n_words long"
-    if rare is None:
-        summed = map_texts(docs, partial(_summed_weights, models=models), schema, keep)
-    else:
-        work = partial(_summed_weights, models=models, rare_bits=rare.bits)
-        listed = map_texts(docs, work, f"{schema}, _keys array<long>, _times array<long>", keep)
-        summed = _with_rare_weights(listed, rare.table)
-    return summed.withColumn("log_ratio", F.col("log_ratio") / F.greatest("_n_words", F.lit(1)))
-
-
-def _with_rare_weights(listed: DataFrame, weights: DataFrame) -> DataFrame:
-    with workspace(listed.sparkSession) as keep:
-        # Ids may be null or repeated, so rows get numbers of their own, which storing them makes final.
-        rows = store(listed.withColumn("_row", F.monotonically_increasing_id()))
-        wanted = rows.select("_row", F.inline(F.arrays_zip("_keys", "_times")).alias("key", "times"))
-        found = lookup(wanted, weights, "key", "inner")
-        sums = found.groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_rare"))
-        joined = rows.join(sums, "_row", "left").withColumn("log_ratio", F.col("log_ratio") + F.zeroifnull("_rare"))
-        return keep(joined.drop("_row", "_keys", "_times", "_rare"))
-
-
-def _summed_weights(texts: pa.Array, models: FrequentWeights, rare_bits: np.ndarray | None = None) -> list:
-    """Each text's sum of frequent weights and number of words, then its keys that may be rare and their counts."""
-    contexts, words, owners = _bigrams(texts)
-    keys = ~words, bigram_keys(contexts, words)
-    weights = _weights_of(keys[0], models.words) + _weights_of(keys[1], models.bigrams)
-    sums = [np.bincount(owners, weights, len(texts)), np.bincount(owners, minlength=len(texts))]
-    if rare_bits is None:
-        return sums
-    keys = np.concatenate(keys)
-    wanted = pa.table({"owner": np.tile(owners, 2), "key": keys}).filter(may_be_rare(keys, rare_bits))
-    counted = wanted.group_by(["owner", "key"], use_threads=False).aggregate([([], "count_all")]).sort_by("owner")
-    lengths = np.bincount(counted["owner"].to_numpy(), minlength=len(texts))
-    return [*sums, *(as_lists(counted[name].to_numpy(), lengths) for name in ("key", "count_all"))]
-
-
-def _weights_of(keys: np.ndarray, weights: pd.Series) -> np.ndarray:
-    return np.append(weights.to_numpy(), 0.0)[weights.index.get_indexer(keys)]
