@@ -1,5 +1,7 @@
 """Rule-based quality filtering: fixed limits, and then robust outliers among texts of the same language and source."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,10 +12,11 @@ from liftledger.llm.batches import flat_bytes, map_texts, split_lines, split_wor
 from liftledger.llm.repetition import count_by_text, in_repeated_window, repeats_earlier
 from liftledger.llm.robust_covariance import chi_square_quantile, fit_groups, with_distances
 from liftledger.llm.workspace import store, workspace
-from liftledger.operators.joins import lookup
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Words that are not all letters, words with a capital, different words, and lines.
+_STYLE = ("n_marked_words", "n_capital_words", "n_distinct_words", "n_lines")
 _SYMBOLS = b"#*$%&|<>"
 _FEWEST_WORDS, _MOST_REPEATED_PERCENT, _REPEAT_WINDOW = 50, 50, 3
 _WHOLE_CORPUS = "*"
@@ -25,66 +28,77 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     ``n_words``: runs of characters other than ASCII white space. ``word_chars``: their code points. ``n_symbols``:
     characters among ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier line. ``n_repeat_words``:
     words in runs of three that the text has twice or more. ``base_failed``: whether there are fewer than 50 words, or
-    more than half of them repeat.
+    more than half of them repeat. A very long text is counted whole, by one task.
     """
-    counted = map_texts(docs, _statistics, ", ".join(f"{name} long" for name in STATISTICS), keep)
-    repetitive = 100 * F.col("n_repeat_words") > _MOST_REPEATED_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < _FEWEST_WORDS) | repetitive)
+    return _counted(docs, keep, STATISTICS)
 
 
-def apply_quality_rules(docs: DataFrame, deviations: float = 4.0, min_group_size: int = 50) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, deviations: float = 6.0) -> DataFrame:
     """For each row its ``doc_id``, ``text_statistics``, whether it is ``kept``, and its squared robust ``distance``.
 
     Texts that pass the fixed limits are compared with all others of their ``lang`` and ``source``, where null is a
-    value like any other. One goes if its Mahalanobis distance is as rare as so many standard ``deviations`` are. Groups
-    of fewer than ``min_group_size`` texts are compared with all texts of their language instead, and only if those
-    are too few as well, with the whole corpus.
+    value like any other, by word length, marks, capitals, variety and line length. Every group gets a fit, which leans
+    on that of its language the more the smaller the group is; a language leans on the corpus in the same way. A text
+    goes if its Mahalanobis distance is as rare as so many standard ``deviations`` are. The default is wide because
+    short texts scatter more than normal data would.
 
-    Null and blank texts fail the limits and have no distance. Identical texts are no outliers among themselves.
+    Null and blank texts fail the limits and have no distance. Length itself never makes a text an outlier. Texts with
+    the same statistics count once in a fit, so copies neither sway it nor are outliers among themselves.
     """
-    transformed, floors = zip(*_transformed_statistics(), strict=True)
+    transformed, errors = zip(*_transformed_statistics(), strict=True)
     with workspace(docs.sparkSession) as keep:
         names = {"group": F.struct("lang", "source"), "language": F.struct("lang")}
         keys = (F.to_json(fields, {"ignoreNullFields": "false"}).alias(name) for name, fields in names.items())
-        counted = store(text_statistics(docs.select("doc_id", "text", *keys), ("doc_id", *names)))
-        sized = passed = counted.filter(~F.col("base_failed"))
-        for name in names:
-            sized = lookup(sized, passed.groupBy(name).agg(F.count("*").alias(f"{name}_size")), name)
-        large = (F.when(F.col(f"{name}_size") >= min_group_size, F.col(name)) for name in names)
-        peers = F.coalesce(*large, F.lit(_WHOLE_CORPUS))
-        points = store(sized.withColumns({"group": peers, "point": F.array(*transformed)}))
-
-        memberships = F.explode(F.array_distinct(F.array("group", "language", F.lit(_WHOLE_CORPUS))))
-        members, used = points.select(memberships.alias("group"), "point"), store(points.select("group").distinct())
-        fits = fit_groups(lookup(members, used, "group", "left_semi"), floors)
-        distance = (F.col("distance") / F.col("scale")).alias("distance")
-        measured = with_distances(points, fits, len(floors)).select(*counted.columns, distance)
+        counted = store(_counted(docs.select("doc_id", "text", *keys), ("doc_id", *names), STATISTICS + _STYLE))
+        points = counted.filter(~F.col("base_failed")).withColumn("point", F.array(*transformed))
+
+        # However uniform a source is, no fit is tighter than half of what chance does to the corpus's texts.
+        floors = [(error or 1.0) / 2 for error in points.agg(*map(F.avg, errors)).first()]
+        corpus, no_parent = F.lit(_WHOLE_CORPUS), F.lit(None).cast("string")
+        levels = F.stack(F.lit(3), "group", "language", "language", corpus, corpus, no_parent).alias("group", "parent")
+        fits = fit_groups(store(points.select(*names, "point").distinct()).select(levels, "point"), floors)
+
+        measured = with_distances(points, fits, len(floors)).select(*counted.columns, "distance")
         judged = measured.unionByName(counted.filter("base_failed"), allowMissingColumns=True)
         kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(len(floors), deviations))
         return keep(judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "distance"))
 
 
-def _transformed_statistics() -> list[tuple[Column, float]]:
-    """Statistics made roughly normal, each with the spread below which differences in it mean nothing."""
+def _transformed_statistics() -> list[tuple[Column, Column]]:
+    """Statistics that vary in ordinary prose, made roughly normal, each with its standard error in the one text."""
     words = F.col("n_words")
+    # That of any share after the arcsine transformation, and about that of the logarithm of a mean length.
+    error = 0.5 / F.sqrt(words)
+    shares = (F.col(name) / words for name in ("n_marked_words", "n_capital_words", "n_lines"))
     return [
-        (F.log(words), 0.5),
-        (F.log(F.col("word_chars") / words), 0.05),
-        (F.sqrt(F.col("n_symbols") / words), 0.05),
-        (F.sqrt(F.col("n_dup_lines") / words), 0.04),
-        (F.sqrt(F.col("n_repeat_words") / words), 0.08),
+        (F.log(F.col("word_chars") / words), error),
+        (F.log("n_distinct_words") / F.log(words), error / F.log(words)),
+        *((F.asin(F.sqrt(share)), error) for share in shares),
     ]
 
 
-def _statistics(texts: pa.Array) -> list:
+def _counted(docs: DataFrame, keep: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
+    counted = map_texts(docs, partial(_statistics, names=names), ", ".join(f"{name} long" for name in names), keep)
+    repetitive = 100 * F.col("n_repeat_words") > _MOST_REPEATED_PERCENT * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < _FEWEST_WORDS) | repetitive)
+
+
+def _statistics(texts: pa.Array, names: tuple[str, ...]) -> list:
     words, lines = split_words(texts), split_lines(texts)
     data, edges = flat_bytes(words.distinct)
-    symbols = sums_between(np.isin(data, list(_SYMBOLS), kind="table"), edges)
-    amounts = [
-        (words, None),
-        (words, pc.utf8_length(words.distinct).to_numpy()[words.codes]),
-        (words, symbols[words.codes]),
-        (lines, repeats_earlier(lines.codes, lines.owners)),
-        (words, in_repeated_window(words.codes, words.owners, _REPEAT_WINDOW)),
-    ]
-    return [count_by_text(parts, amount, len(texts)) for parts, amount in amounts]
+
+    def of_each(amounts: np.ndarray | pa.Array) -> np.ndarray:
+        return np.asarray(amounts)[words.codes]
+
+    amounts = {
+        "n_words": (words, None),
+        "word_chars": (words, of_each(pc.utf8_length(words.distinct))),
+        "n_symbols": (words, of_each(sums_between(np.isin(data, list(_SYMBOLS), kind="table"), edges))),
+        "n_dup_lines": (lines, repeats_earlier(lines.codes, lines.owners)),
+        "n_repeat_words": (words, in_repeated_window(words.codes, words.owners, _REPEAT_WINDOW)),
+        "n_marked_words": (words, ~of_each(pc.utf8_is_alpha(words.distinct))),
+        "n_capital_words": (words, of_each(pc.not_equal(pc.utf8_lower(words.distinct), words.distinct))),
+        "n_distinct_words": (words, ~repeats_earlier(words.codes, words.owners)),
+        "n_lines": (lines, None),
+    }
+    return [count_by_text(*amounts[name], len(texts)) for name in names]

@@ -4,10 +4,15 @@ See Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum Covariance Det
 medians and quartiles, concentration steps refit each group to the rows that are nearest under its last fit, which
 lowers the determinant until it settles. A step is one aggregation: rows are summed into thin shells of distance, and
 the innermost shells are taken, the last of them in part. A group is thus never sorted or gathered in one task.
+
+A group with few rows could not support a covariance of its own. So each fit is shrunk towards that of a wider group,
+much as in Boudt et al., "The Minimum Regularized Covariance Determinant Estimator" (2020), by shares that fade smoothly
+as the group grows.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,9 @@ _FIT = "center array<double>, whitening array<double>, log_determinant double"
 _SHELLS_PER_DOUBLING = 16
 # The quartiles of a normal distribution are this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
-_SETTLED = 0.02
+_SETTLED = 0.05
+# With so many rows, a group's own center and its own covariance weigh about as much as its parent's.
+_ROWS_FOR_CENTER, _ROWS_FOR_COVARIANCE = 20, 50
 _BROADCAST_GROUPS = 50_000
 
 
@@ -32,15 +39,24 @@ def chi_square_quantile(dimensions: int, normal_quantile: float) -> float:
     return dimensions * (1 - variance + normal_quantile * variance**0.5) ** 3
 
 
-def fit_groups(points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 10) -> DataFrame:
+def consistency_factor(dimensions: int, support: float) -> float:
+    """By how much normal data vary more than their innermost share ``support`` does (Croux and Haesbroeck, 1999)."""
+    normal, variance = NormalDist(), 2 / (9 * (dimensions + 2))
+    edge = chi_square_quantile(dimensions, normal.inv_cdf(support))
+    return support / normal.cdf(((edge / (dimensions + 2)) ** (1 / 3) - 1 + variance) / variance**0.5)
+
+
+def fit_groups(points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 8) -> DataFrame:
     """A fit to the ``support`` share of each ``group`` of ``points``, whose column ``point`` is an array of doubles.
 
-    ``floors`` has the smallest standard deviation of each coordinate, which keeps the covariance regular even if most
-    points agree. A fit's ``scale`` makes its group's median distance at least that of normal data.
+    A group leans on the one that its ``parent`` names, if that column is there and not null. ``floors`` has the
+    smallest standard deviation of each coordinate, which keeps the covariance regular even if most points agree.
     """
+    if "parent" not in points.columns:
+        points = points.withColumn("parent", F.lit(None).cast(points.schema["group"].dataType))
     fits = store(_quartile_fits(points, floors))
     for _ in range(max_steps):
-        fits = store(_concentrated(with_distances(points, fits, len(floors)), floors, support))
+        fits = store(_concentrated(points, fits, floors, support))
         if fits.filter(F.abs("change") > _SETTLED).isEmpty():
             break
     return fits
@@ -75,18 +91,20 @@ def _quartile_fits(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     )
 
 
-def _concentrated(measured: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+def _concentrated(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """One concentration step. The moments are the sums of all products of two of 1 and the coordinates."""
     factors = [F.lit(1.0), *(F.col("point")[axis] for axis in range(len(floors)))]
     moments = F.array(*(F.sum(left * right) for left, right in combinations_with_replacement(factors, 2)))
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + F.col("distance"))).alias("shell")
-    shells = measured.groupBy("group", "log_determinant", shell).agg(moments.alias("moments"))
+    measured = with_distances(points, fits, len(floors))
+    shells = measured.groupBy("group", "parent", "log_determinant", shell).agg(moments.alias("moments"))
+    parents = fits.select(F.col("group").alias("parent"), F.struct("center", "whitening").alias("parent_fit"))
 
     def refit(group: pa.Table) -> pa.Table:
         return _refit(group.sort_by("shell"), np.array(floors), support)
 
-    schema = f"group {measured.schema['group'].dataType.simpleString()}, {_FIT}, change double, scale double"
-    return shells.groupBy("group").applyInArrow(refit, schema)
+    schema = f"group {points.schema['group'].dataType.simpleString()}, {_FIT}, change double"
+    return lookup(shells, parents, "parent").groupBy("group").applyInArrow(refit, schema)
 
 
 def _refit(shells: pa.Table, floors: np.ndarray, support: float) -> pa.Table:
@@ -97,11 +115,13 @@ def _refit(shells: pa.Table, floors: np.ndarray, support: float) -> pa.Table:
     upper = np.triu_indices(len(means))
     means[upper] = means.T[upper] = taken @ moments / (taken @ counts)
     center = means[0, 1:]
-    factor = np.linalg.cholesky(means[1:, 1:] - np.outer(center, center) + np.diag(floors**2))
-    log_determinant = 2 * np.log(factor.diagonal()).sum()
+    covariance = (means[1:, 1:] - np.outer(center, center)) * consistency_factor(len(floors), support)
+    if parent := shells["parent_fit"][0].as_py():
+        center, covariance = _shrunk(center, covariance, reached[-1], parent)
 
-    middle_shell = shells["shell"][int(np.searchsorted(reached, reached[-1] / 2))].as_py()
-    median_distance = 2 ** ((middle_shell + 0.5) / _SHELLS_PER_DOUBLING) - 1
+    variances, axes = np.linalg.eigh(covariance / np.outer(floors, floors))
+    factor = np.linalg.cholesky(axes * variances.clip(1) @ axes.T * np.outer(floors, floors))
+    log_determinant = 2 * np.log(factor.diagonal()).sum()
     return pa.table(
         {
             "group": shells["group"][:1],
@@ -109,6 +129,14 @@ def _refit(shells: pa.Table, floors: np.ndarray, support: float) -> pa.Table:
             "whitening": [np.linalg.inv(factor).ravel()],
             "log_determinant": [log_determinant],
             "change": [log_determinant - shells["log_determinant"][0].as_py()],
-            "scale": [max(1.0, median_distance / chi_square_quantile(len(floors), 0))],
         }
     )
+
+
+def _shrunk(center: np.ndarray, covariance: np.ndarray, n_rows: float, parent: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A few rows say nothing and a few dozen settle a center. In between, the fit is wide enough for both centers."""
+    trust = 1 / (1 + (_ROWS_FOR_CENTER / n_rows) ** 4)
+    own_share = trust * n_rows / (n_rows + _ROWS_FOR_COVARIANCE)
+    whitening, gap = np.reshape(parent["whitening"], covariance.shape), center - parent["center"]
+    mixed = own_share * covariance + (1 - own_share) * np.linalg.inv(whitening.T @ whitening)
+    return center - (1 - trust) * gap, mixed + trust * (1 - trust) * np.outer(gap, gap)

@@ -6,7 +6,8 @@ import pytest
 from liftledger.llm.quality_rules import apply_quality_rules, text_statistics
 from liftledger.llm.queries import quality_rule_verdicts
 from liftledger.llm.reference_sql import TEXT_STATISTICS
-from liftledger.llm.robust_covariance import fit_groups
+from liftledger.llm.robust_covariance import consistency_factor, fit_groups
+from tests.llm.brute_force import tightest_subset
 from tests.llm.samples import ODD_TEXTS, assert_row_for_row, frame_of, prose, sample_column, sorted_rows, sql_rows
 from tests.support.compare import as_tuples
 
@@ -37,6 +38,34 @@ def test_a_fifth_of_outliers_does_not_move_the_fit(spark):
         assert found[0, 1] / np.sqrt(found[0, 0] * found[1, 1]) == pytest.approx(0.9, abs=0.03)
 
 
+def test_small_fits_equal_the_best_of_all_subsets(spark):
+    def sample(seed):
+        source = np.random.default_rng(seed)
+        return np.vstack([source.normal(size=(12, 2)) @ [[1, 2], [0, 1]], source.normal([6, -6], 2, (4, 2))])
+
+    rows = [(seed, point.tolist()) for seed in range(5) for point in sample(seed)]
+    fits = fit_groups(spark.createDataFrame(rows, "group int, point array<double>"), [0.01, 0.01])
+    for seed, center, whitening in sorted_rows(fits, "group", "center", "whitening"):
+        best, factor = tightest_subset(sample(seed), 12), np.linalg.inv(np.reshape(whitening, (2, 2)))
+        assert center == pytest.approx(best.mean(axis=0))
+        assert factor @ factor.T == pytest.approx(np.cov(best.T, bias=True) * consistency_factor(2, 0.75))
+
+
+def test_the_consistency_factor_restores_the_variance_of_normal_data():
+    squares = np.sort(np.square(np.random.default_rng(0).normal(size=(100_000, 5))).mean(axis=1))
+    assert squares[:75_000].mean() * consistency_factor(5, 0.75) == pytest.approx(1, abs=0.02)
+
+
+def test_every_group_gets_a_fit_that_leaves_its_parent_gradually(spark):
+    source, sizes = np.random.default_rng(2), [1, 10, 16, 20, 25, 49, 50, 400]
+    rows = [(0, None, [value]) for value in source.normal(size=1000).tolist()]
+    rows += [(size, 0, [10.0]) for size in sizes for _ in range(size)]
+    fits = fit_groups(spark.createDataFrame(rows, "group int, parent int, point array<double>"), [0.01])
+    centers = {group: center for group, (center,) in sorted_rows(fits, "group", "center")}
+    assert sorted(sizes, key=centers.get) == sizes and centers[50] - centers[49] < 0.05
+    assert [centers[1], centers[20], centers[400]] == pytest.approx([0, 5, 10], abs=0.2)
+
+
 def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     def source(key):
         return "markup" if key < 60 else "tiny" if key < 63 else None
@@ -60,6 +89,11 @@ def test_a_small_source_is_judged_by_its_language_before_the_whole_corpus(spark)
     assert sorted_rows(verdicts.filter("NOT kept"), "doc_id") == [(61,), (63,)]
 
 
+def test_neither_a_crowd_of_copies_nor_its_length_makes_a_text_an_outlier(spark):
+    texts = {key: prose(key, 80 + 5 * key) for key in range(200)} | dict.fromkeys(range(200, 900), prose(1, 51))
+    assert apply_quality_rules(frame_of(spark, texts | {-1: prose(2, 8000)})).filter("NOT kept").isEmpty()
+
+
 def test_identical_texts_are_all_kept(spark):
     verdicts = apply_quality_rules(frame_of(spark, dict.fromkeys(range(70), prose(1, 80))))
     assert as_tuples(verdicts, "kept") == [(True,)] * 70
