@@ -5,6 +5,8 @@ Other columns are dropped. Rows without a ``doc_id`` go, rows that share one cou
 empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,27 +27,44 @@ MIN_REPEAT_BYTES, MIN_REPEAT_WORDS = 200, 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not mostly in one of the languages that ``lang`` teaches."""
+    """Drop the documents that are null, have no letter, or are not mostly in a language that ``lang`` teaches.
+
+    If no text has a ``lang``, nothing can be learned and so nothing rejected: all documents go on, with a warning.
+    Every byte of a very long text counts.
+    """
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
-    predicted = train_language_model(docs).predict(docs, keep=DOCUMENT_COLUMNS)
+    model = train_language_model(docs)
+    if not model.languages:
+        logging.getLogger(__name__).warning("no text has a language to learn from, so all documents are kept")
+        return docs
+    predicted = model.predict(docs, keep=DOCUMENT_COLUMNS)
     return predicted.filter(F.col("score") >= MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in white space, and of those the smallest id."""
+    """Keep the longest of the texts that differ only in white space, and of those the smallest id.
+
+    Null texts equal empty ones, and very long texts are compared whole.
+    """
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
     return join_by_id(docs, exact_duplicates(docs).filter(~F.col("kept")), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar documents. Texts without a word resemble nothing, and stay."""
+    """Keep the smallest id of each group of similar documents.
+
+    Null texts and others without a word resemble nothing, and stay. Very long texts are compared whole.
+    """
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
-    components = jaccard_join(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
+    components = jaccard_join(docs, SHINGLE_WORDS, SIMILAR_PERCENT, count_links=False)
     return join_by_id(docs, components.filter(F.col("doc_id") != F.col("component_id")), "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, count the characters anew, and drop the texts of which none is left."""
+    """Cut out every passage that occurs twice, count the characters anew, and drop the texts of which none is left.
+
+    Null and empty texts go with those. A very long text is searched and cleaned whole.
+    """
     cleaned = remove_repeats(docs, MIN_REPEAT_BYTES, keep=["lang", "source"], min_words=MIN_REPEAT_WORDS)
     cleaned = cleaned.filter(F.col("kept_text") != "")
     rewritten = cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")})
@@ -53,7 +72,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence."""
+    """A row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end-of-document token, and a very long one is cut into as many pieces as it needs.
+    """
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
     return pack_pieces(cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
