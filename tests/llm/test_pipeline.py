@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, cut_repeated_passages, run
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_known_languages, run
 from liftledger.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
 from liftledger.llm.workspace import store
 from tests.llm.samples import frame_of, prose, sorted_rows
@@ -13,6 +13,7 @@ from tests.llm.samples import frame_of, prose, sorted_rows
 
 def test_stage_by_stage(spark):
     clean = {key: prose(key, 150, "south" if key % 2 else "north") for key in range(40)}
+    clean[40] = prose(40, 30_000)
     passage = prose(50, 60)
     planted = {
         100: None,
@@ -41,6 +42,12 @@ def test_stage_by_stage(spark):
     assert {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()} == texts
 
 
+def test_a_corpus_without_any_language_goes_on_whole(spark, caplog):
+    texts = {1: prose(1, 60), 2: "12345", 3: None}
+    assert dict(sorted_rows(keep_known_languages(spark, frame_of(spark, texts), ""), "doc_id", "text")) == texts
+    assert "no text has a language" in caplog.text
+
+
 def test_passages_of_over_fifty_words_go_however_short_they_are(spark):
     # The runs of single letters are made up for the test.
     def letters(seed, count):
