@@ -1,20 +1,29 @@
 """Sessions and records stored by month and session, for the reports that join them or look at a few months."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.checksums import checksum
 from liftledger.functions.metrics import total_kg, volume
 from liftledger.model.tables import RECORDS, SESSIONS, Table
-from liftledger.operators.joins import salted_join, union_all
+from liftledger.operators.joins import lookup, salted_join, union_all
 from liftledger.plans import chains
 from liftledger.session import concurrently
 from liftledger.sources.bucketed import BucketedTable, buckets_for, write_buckets
 from liftledger.sources.database import MONTH, VERSION_FOLDER, Database
 from liftledger.sources.location import Location
-from liftledger.sources.scratch import output_location
+from liftledger.sources.narrowing import KeyFilter
+from liftledger.sources.scratch import materialize, output_location, scratch_scope
+
+# By table and by the first day of a month, the folder with its rows.
+Folders = Mapping[Table, Mapping[str, str]]
+
+_TABLES = (SESSIONS, RECORDS)
+# Spark's name for the folder of the records that have no session, and so no month.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def prepare_training_store(
@@ -25,33 +34,83 @@ def prepare_training_store(
     Give the output to any job in place of ``data_dir``, also in a later application. Records then meet their sessions
     without a shuffle, and reports on recent sessions open only those months. A record has its session's month, or none
     if that is missing. ``buckets`` follows the size of the tables by default. A write job that changes either table
-    leaves a version that is read in the ordinary way again.
+    leaves a version that is read in the ordinary way, until ``refresh_training_store`` has arranged its changes.
 
     Returns for each month, read back from the store, its sessions, trainees, records, load and checksums.
     """
     db, output = Database.open(spark, data_dir), output_location(spark, output_dir)
     output.reserve(job="prepare_training_store", tables=db.paths, buckets=buckets)
     if not (version := output / VERSION_FOLDER).exists():
-        _write_store(db, version, buckets or buckets_for(db.stored_bytes(SESSIONS) + db.stored_bytes(RECORDS)))
+        buckets = buckets or buckets_for(sum(map(db.stored_bytes, _TABLES)))
+        _write_store(db, version, buckets, shared={table: {} for table in _TABLES})
     return _monthly_totals(Database.open(spark, output.uri))
 
 
-def _write_store(db: Database, version: Location, buckets: int) -> None:
-    key, sessions = SESSIONS.id, db.sessions.withColumn(MONTH, F.trunc("fecha", "month"))
-    records = salted_join(db.records, sessions.select(key, MONTH), [key], chains.hot_keys(db, RECORDS, key), "left")
+def refresh_training_store(
+    spark: SparkSession, store_dir: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Commit a version that write jobs made from a store as a store again, writing only the months that they touched.
+
+    All other months stay where they are in ``store_dir``, unread and with their buckets. The rows are always those of
+    ``data_dir``; if that shares no file with the store, every month is written.
+
+    Returns what ``prepare_training_store`` does, for the months that were written anew.
+    """
+    store, db = Database.open(spark, store_dir), Database.open(spark, data_dir)
+    if not store.monthly:
+        raise ValueError(f"{store_dir} is not stored by month")
+    output = output_location(spark, output_dir)
+    output.reserve(job="refresh_training_store", store=store.paths, tables=db.paths)
+    if not (version := output / VERSION_FOLDER).exists():
+        with scratch_scope(spark):
+            _write_store(db, version, store.monthly[SESSIONS.name].buckets, _untouched_months(store, db))
+
+    refreshed = Database.open(spark, output.uri)
+    shared = F.lit(list(refreshed.monthly[SESSIONS.name].shared)).cast("array<date>")
+    return _monthly_totals(refreshed, F.isnull(MONTH) | ~F.array_contains(shared, F.col(MONTH)))
+
+
+def _untouched_months(store: Database, db: Database) -> Folders:
+    """The store's folders for the months that have neither lost a file in ``db`` nor gained a row elsewhere.
+
+    Any added or removed session can change which records have no month, so these few are never among them.
+    """
+    folders = {table: {part.rpartition("=")[2]: part for part in store.paths[table.name]} for table in _TABLES}
+    opened = {month for table in _TABLES for month, part in folders[table].items() if part not in db.paths[table.name]}
+
+    loose = _without(db, folders)
+    named = materialize(loose.records.select(SESSIONS.id).distinct())
+    sessions = lookup(KeyFilter(db, named).stored_rows(SESSIONS), named, SESSIONS.id, "left_semi")
+    grown = sessions.unionByName(loose.sessions).select(F.trunc("fecha", "month").cast("string")).distinct()
+    touched = {_NO_MONTH, *opened, *(month for (month,) in grown.collect())}
+    return {table: {month: part for month, part in folders[table].items() if month not in touched} for table in _TABLES}
+
+
+def _without(db: Database, folders: Folders) -> Database:
+    return db.with_paths({table: sorted({*db.paths[table.name]} - {*folders[table].values()}) for table in _TABLES})
+
+
+def _write_store(db: Database, version: Location, buckets: int, shared: Folders) -> None:
+    key, rest = SESSIONS.id, _without(db, shared)
+    sessions, hot = rest.sessions.withColumn(MONTH, F.trunc("fecha", "month")), chains.hot_keys(rest, RECORDS, key)
+    records = salted_join(rest.records, sessions.select(key, MONTH), [key], hot, "left")
     rows = {SESSIONS: sessions, RECORDS: records.select(*RECORDS.columns, MONTH)}
     with version.staged() as draft:
 
         def write(table: Table) -> tuple[str, BucketedTable]:
-            return table.name, write_buckets(rows[table], f"{draft}/{table}", f"{version}/{table}", [key], buckets, MONTH)
+            layout = write_buckets(rows[table], f"{draft}/{table}", f"{version}/{table}", [key], buckets, MONTH)
+            return table.name, replace(layout, shared=shared[table])
+
+        def parts(table: Table) -> list[str]:
+            own = (f"{version}/{table}/{name}" for name in sorted((draft / table.name).names()))
+            return [*shared[table].values(), *own]
 
-        monthly = dict(concurrently(db.spark, write, rows))
-        paths = {table: [f"{version}/{table}/{name}" for name in sorted((draft / table.name).names())] for table in rows}
-        replace(db.with_paths(paths), monthly=monthly).write_manifest(draft)
+        monthly = dict(concurrently(db.spark, write, _TABLES))
+        replace(db.with_paths({table: parts(table) for table in _TABLES}), monthly=monthly).write_manifest(draft)
 
 
-def _monthly_totals(store: Database) -> DataFrame:
-    sessions, records = store.by_month(SESSIONS), store.by_month(RECORDS)
+def _monthly_totals(store: Database, wanted: Column | str = "true") -> DataFrame:
+    sessions, records = (store.by_month(table).filter(wanted) for table in _TABLES)
     used = records.select(SESSIONS.id).distinct().withColumn("is_used", F.lit(True))
     of_sessions = (
         sessions.join(used, SESSIONS.id, "left")

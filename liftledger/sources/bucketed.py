@@ -1,7 +1,7 @@
 """Parquet tables that are stored by the hash of a key, so that joins and aggregates on it need no shuffle."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ class BucketedTable:
         name: the name under which it is entered there, as an external table.
         columns: its schema as DDL.
         folder_per: a column whose values have a subfolder each.
+        shared: by value of that column, the subfolders that lie in an earlier table with the same buckets.
     """
 
     name: str
@@ -30,18 +31,22 @@ class BucketedTable:
     keys: Sequence[str]
     buckets: int
     folder_per: str | None = None
+    shared: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        keys, folder = ", ".join(self.keys), self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        keys = ", ".join(self.keys)
         partitioning = f"PARTITIONED BY ({self.folder_per})" if self.folder_per else ""
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}) USING parquet {partitioning}
-            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{folder}'
+            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION {_quoted(self.folder)}
             """
         )
         if self.folder_per:
             spark.catalog.recoverPartitions(self.name)
+        if self.shared:
+            parts = (f"({self.folder_per} = {_quoted(key)}) LOCATION {_quoted(at)}" for key, at in self.shared.items())
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION {' PARTITION '.join(parts)}")
         return spark.table(self.name)
 
 
@@ -63,3 +68,7 @@ def write_buckets(
     # The table is external, so this drops only the entry that points to the draft.
     rows.sparkSession.sql(f"DROP TABLE {name}")
     return BucketedTable(name, folder, rows.schema.toNullable().toDDL(), list(keys), buckets, folder_per)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,8 @@
 """The stores give the same rows as the plain tables, while reading and shuffling far less."""
 
 from collections import defaultdict
+from datetime import date
+from math import prod
 from pathlib import Path
 
 import pytest
@@ -20,15 +22,19 @@ from liftledger.plans.stores.logbooks import (
     logbook_history,
     logbook_weight_evolution,
 )
-from liftledger.plans.stores.monthly import prepare_training_store
+from liftledger.plans.stores.monthly import prepare_training_store, refresh_training_store
 from liftledger.plans.writes.corrections import correct_records
 from liftledger.reference_sql import reference_sql
 from liftledger.sources.database import Database
+from liftledger.sources.location import Location
+from liftledger.sources.versions import Changes, Revision, commit_once
 from tests.support.compare import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 from tests.support.datasets import checksum_of, read_tables, rows, write_tables
 from tests.support.events import recording
 
 SQL = reference_sql()
+KEYS = "id_registro id_sesion"
+LOAD = ("series_realizadas", "repeticiones_realizadas", "peso_utilizado")
 
 
 def as_in_a_later_run(spark, store_dir):
@@ -51,7 +57,7 @@ def test_the_monthly_store(spark, messy_dir, tmp_path, configure):
             "n_empty_sessions": len({row["id_sesion"] for row in sessions} - {row["id_sesion"] for row in records}),
             "n_trainees": len({row["id_alumno"] for row in sessions}),
             "n_records": len(records),
-            "volume_kg": sum(r["series_realizadas"] * r["repeticiones_realizadas"] * r["peso_utilizado"] for r in records),
+            "volume_kg": sum(prod(row[name] for name in LOAD) for row in records),
             "sessions_checksum": checksum_of(sessions, SESSIONS.columns),
             "records_checksum": checksum_of(records, RECORDS.columns),
         }
@@ -81,6 +87,36 @@ def test_the_monthly_store(spark, messy_dir, tmp_path, configure):
         assert_matches_sql(job(spark, as_in_a_later_run(spark, store_dir)), SQL[job.__name__], messy_dir)
 
 
+def test_a_refresh_writes_only_the_months_that_changed(spark, tmp_path, configure):
+    def with_sessions(name, session_ids, records):
+        sessions = [{"id_sesion": key, "fecha": date(2026, key % 10, 15)} for key in session_ids]
+        return write_tables(tmp_path / name, sesion_entrenamiento=sessions, registro_ejercicio=rows(KEYS, *records))
+
+    def refreshed(store_dir, changes):
+        changed_dir, new_dir = f"{store_dir} changed", f"{store_dir}+"
+        commit_once(Database.open(spark, store_dir), Location(spark, changed_dir), lambda: Revision(changes))
+        written = as_tuples(refresh_training_store(spark, store_dir, changed_dir, new_dir), "month", "n_records")
+        return new_dir, {month and month.month: n_records for month, n_records in written}
+
+    # A session's month is the last digit of its id. Record 9 waits for its session, and that of record 7 never comes.
+    store_dir, new = str(tmp_path / "the gym's store"), Database.open(spark, with_sessions("new", [9, 12], [(13, 3)]))
+    prepare_training_store(spark, with_sessions("old", range(1, 7), [(n, n) for n in (*range(1, 8), 9)]), store_dir)
+    without_january = Changes(added=new.sessions, removed=spark.sql("SELECT 1L AS id_sesion"))
+    second_dir, written = refreshed(store_dir, {SESSIONS: without_january, RECORDS: Changes(added=new.records)})
+    assert written == {None: 2, 2: 1, 3: 2, 9: 1}
+    third_dir, written = refreshed(second_dir, {RECORDS: Changes(removed=spark.sql("SELECT 4L AS id_registro"))})
+    assert written == {None: 2, 4: 0}
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    db = Database.open(spark, as_in_a_later_run(spark, third_dir))
+    assert [part[-10:] for part in db.paths[RECORDS.name] if f"{store_dir}/" in part] == ["2026-05-01", "2026-06-01"]
+    joined = db.records.join(db.sessions, "id_sesion")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(as_tuples(joined, *KEYS.split())) == [(2, 2), (3, 3), (5, 5), (6, 6), (9, 9), (13, 3)]
+    with pytest.raises(ValueError, match="not stored by month"):
+        refresh_training_store(spark, f"{store_dir} changed", third_dir)
+
+
 def test_logbooks_keep_all_values_and_answer_for_one_trainee(spark, messy_dir, output_dir, configure):
     configure({limits.FILE_BYTES.key: "500"})
     build_trainee_logbooks(spark, messy_dir, output_dir)
@@ -108,7 +144,8 @@ def test_reading_one_logbook_does_not_grow_with_the_other_trainees(spark, tmp_pa
         data_dir, logbooks_dir = write_tables(tmp_path / f"in{size}", ejercicio=[{}], **own_rows), f"{tmp_path}/{size}"
         build_trainee_logbooks(spark, data_dir, logbooks_dir)
         with recording(spark, tmp_path / f"events{size}") as events:
-            assert [len(read(spark, logbooks_dir, 777).collect()) for read in (logbook_history, logbook_weight_evolution)] == [1, 1]
+            for read in (logbook_history, logbook_weight_evolution):
+                assert len(read(spark, logbooks_dir, 777).collect()) == 1
         scanned.append(events.scanned_rows())
     assert scanned[1] <= 1.1 * scanned[0] < 4000
 
