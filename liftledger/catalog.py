@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from liftledger.plans.analytics import accounts, engagement, load, norms, progress, weights
-from liftledger.plans.audits import consistency, declared
+from liftledger.plans.audits import consistency, declared, reentries
 from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
 from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, training, views
@@ -85,6 +85,7 @@ _WRITES = (
 )
 _STORES = (
     monthly.prepare_training_store,
+    monthly.refresh_training_store,
     logbooks.build_trainee_logbooks,
     logbooks.logbook_history,
     logbooks.logbook_weight_evolution,
@@ -108,6 +109,7 @@ _AUDITS = (
     consistency.audit_history_conflicts,
     consistency.audit_stranded_rows,
     consistency.audit_weight_outliers,
+    reentries.audit_reentered_records,
     consistency.audit_weight_drift,
 )
 _ANALYSES = (

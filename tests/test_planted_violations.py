@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from liftledger.plans.audits import consistency, declared
+from liftledger.plans.audits import consistency, declared, reentries
 from tests.support.compare import as_tuples
-from tests.support.datasets import ALL_TABLES, rows, write_tables
+from tests.support.datasets import ALL_TABLES, request_log, rows, write_tables
 
 REFERENCES = {
     "coach": "id_estado_coach",
@@ -144,3 +144,13 @@ def test_weight_drift(spark, tmp_path):
         ),
     }
     assert findings(consistency.audit_weight_drift, spark, tmp_path, **tables) == [(2, 5, 25, 20, -5)]
+
+
+def test_records_that_are_entered_again(spark, tmp_path):
+    entry = {"id_sesion": 1, "id_rutina_ejercicio": 1, "series": 1, "repeticiones": 1, "peso": 1, "rir": 1}
+    changes = [{}, {"peso": 2}, {"rir": None}, {"id_sesion": 3}, {"id_sesion": None}]
+    log = request_log(*(("insert_registro", entry | change) for change in changes), ("delete_registro", entry))
+    records = rows("id_registro id_sesion", (1, 1), (2, 1), (3, 2))
+    data_dir = write_tables(tmp_path, registro_ejercicio=records, solicitud=2 * log)
+    found = as_tuples(reentries.audit_reentered_records(spark, data_dir))
+    assert sorted(found) == [(1, 1, 1, 3, 2, 3), (2, 1, 1, 3, 2, 3)]
