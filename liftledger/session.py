@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A write run compiles several hundred plans, and the next micro-batch the same ones. By default 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # No job adds classes to its session, so executors need not ask Spark's driver for any while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
