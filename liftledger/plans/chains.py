@@ -65,7 +65,7 @@ def named_coaches(db: Database) -> DataFrame:
 
 
 def named_exercises(db: Database) -> DataFrame:
-    return db.exercises.select("id_ejercicio", F.col("nombre").alias("ejercicio"), "grupo_muscular", "tipo_ejercicio")
+    return db.exercises.withColumnRenamed("nombre", "ejercicio").drop("descripcion")
 
 
 def goal_names(db: Database) -> DataFrame:

@@ -66,13 +66,15 @@ def settle_rows(batch: Batch, group: Group, requests: DataFrame, outcome: Column
     ties = materialize(lookup(ties, named, "row", "left_semi", hot(requests, "row", spread_by="scope")))
     scopes = ties.select("scope").distinct()
     requests = flag_matches(requests, scopes, "is_tied", hot(requests, "scope"))
-    stored = lookup(_placed(KeyFilter(batch.db, ties).stored_rows(table, _scope(table)), table), scopes, "scope", "inner")
+    stored = _placed(KeyFilter(batch.db, ties).stored_rows(table, _scope(table)), table)
+    stored = lookup(stored, scopes, "scope", "inner")
 
     tied, slots = requests.filter(F.col("is_tied") | is_change), _slots(change)
     found = _findings(batch, group, _as_steps(union_all([tied, stored]), change, slots), slots)
     settled = tied.drop(NO_TARGET, *slots).join(found, LOG_NUMBER)
     settled = settled.withColumn(MALFORMED, any_of([F.col(MALFORMED), F.col(_TOO_EARLY)]))
-    return union_all([settled, settle_inserts(batch, (insert,), requests.filter(~F.col("is_tied") & ~is_change), outcome)])
+    free = requests.filter(~F.col("is_tied") & ~is_change)
+    return union_all([settled, settle_inserts(batch, (insert,), free, outcome)])
 
 
 def _scope(table: Table) -> Sequence[str]:
@@ -107,13 +109,14 @@ def _slots(change: Operation) -> dict[str, _Slot]:
 
 def _as_steps(rows: DataFrame, change: Operation, slots: Mapping[str, _Slot]) -> DataFrame:
     """Requests and stored rows, reduced to what they mean for their rivals. A routine must not end before its start."""
-    adds, days = ~F.col("operacion").eqNullSafe(change.name), {"start": "fecha_inicio", "end": "fecha_fin"}
+    adds = ~F.col("operacion").eqNullSafe(change.name)
+    days, no_day = {"start": "fecha_inicio", "end": "fecha_fin"}, F.lit(None).cast("date")
     columns = {
         LOG_NUMBER: F.coalesce(LOG_NUMBER, F.lit(_STORED)),
         "adds": adds,
         "removes": ~adds & F.lit(change.kind is Kind.DELETE),
         "sound": F.coalesce("sound", F.lit(True)),
-        **{name: F.unix_date(day if change.table is ROUTINES else F.lit(None).cast("date")) for name, day in days.items()},
+        **{name: F.unix_date(day if change.table is ROUTINES else no_day) for name, day in days.items()},
         "homes": F.struct(*(slot.home.alias(flag) for flag, slot in slots.items())),
         "values": F.struct(*(slot.value.alias(flag) for flag, slot in slots.items())),
     }
@@ -121,7 +124,7 @@ def _as_steps(rows: DataFrame, change: Operation, slots: Mapping[str, _Slot]) ->
 
 
 def _findings(batch: Batch, group: Group, steps: DataFrame, flags: Collection[str]) -> DataFrame:
-    """For each request: which insert added its target, whether it has none, whether it ends too early, and its flags."""
+    """For each request: which insert added its target, whether it has none or ends too early, and its flags."""
     findings, is_stored = [LOG_NUMBER, ADDED_BY, NO_TARGET, _TOO_EARLY, *flags], F.col(LOG_NUMBER) == _STORED
     steps, may_be_hot = steps.withColumn("ok", F.col("sound")), batch.may_be_hot(*group)
     for _ in range(_PASSES):
@@ -139,7 +142,8 @@ def _findings(batch: Batch, group: Group, steps: DataFrame, flags: Collection[st
     chains = steps.filter("unsettled").select(CIRCLE, *_STEP).withColumnRenamed("row", CELL)
     requests = chains.filter(~is_stored).withColumn(GUESS, F.lit(None).cast("string"))
     schema = steps.select(findings).schema.toNullable().toDDL()
-    scanned = scan_circles(requests, _first_cells(chains.filter(is_stored), flags), LOG_NUMBER, _take, schema, may_be_hot)
+    cells = _first_cells(chains.filter(is_stored), flags)
+    scanned = scan_circles(requests, cells, LOG_NUMBER, _take, schema, may_be_hot)
     return steps.filter(~F.col("unsettled")).select(findings).unionByName(scanned)
 
 

@@ -53,7 +53,8 @@ def settle_suggestions(batch: Batch, group: Group, requests: DataFrame, outcome:
         proposals = flag_matches(proposals, targets.select(_KEY).distinct(), "loops", hot(proposals, _KEY))
         awaiting = lookup(awaiting, _likely_targets(targets), CELL, hot=hot(awaiting, CELL))
         in_loop, has_target = F.col("loops") & ~F.col(PARENT_OCCUPIED), F.isnotnull(GUESS)
-        settled.append(_scanned(batch, group, union_all([proposals.filter(in_loop), awaiting.filter(has_target)]), targets))
+        looping = union_all([proposals.filter(in_loop), awaiting.filter(has_target)])
+        settled.append(_scanned(batch, group, looping, targets))
         proposals, awaiting = proposals.filter(~in_loop), awaiting.filter(~has_target)
 
     proposals = proposals.filter((F.col("operacion") != _RAISE) | F.isnotnull("peso_sugerido"))
@@ -63,7 +64,8 @@ def settle_suggestions(batch: Batch, group: Group, requests: DataFrame, outcome:
 
 def _resolved_stored(batch: Batch, resolutions: DataFrame, outcome: Column) -> DataFrame:
     pending = batch.key_filter(RESOLVE_SUGGESTION).stored_rows(SUGGESTIONS).filter(rules.is_open(SUGGESTIONS))
-    terms, hot = pending.select(SUGGESTIONS.id, _KEY, "peso_sugerido"), batch.hot_keys(SUGGESTIONS.id, RESOLVE_SUGGESTION)
+    terms = pending.select(SUGGESTIONS.id, _KEY, "peso_sugerido")
+    hot = batch.hot_keys(SUGGESTIONS.id, RESOLVE_SUGGESTION)
     found = lookup(resolutions.drop(_KEY, "peso_sugerido"), terms, SUGGESTIONS.id, hot=hot)
     found = found.withColumn(NO_TARGET, F.isnull(_KEY))
     return materialize(settle_retirements(batch, (RESOLVE_SUGGESTION,), found, outcome))
@@ -97,7 +99,8 @@ def _at_their_moment(batch: Batch, group: Group, proposals: DataFrame, resolved:
 
 def _likely_targets(targets: DataFrame) -> DataFrame:
     """For each client key, the ``guess`` that its first proposal was accepted, since coaches resolve what they see."""
-    cell = F.format_string('[%d, %d, "%s"]', LOG_NUMBER, _KEY, F.coalesce("peso_sugerido", "peso_actual").cast("string"))
+    weight = F.coalesce("peso_sugerido", "peso_actual").cast("string")
+    cell = F.format_string('[%d, %d, "%s"]', LOG_NUMBER, _KEY, weight)
     return targets.groupBy(CELL).agg(F.min_by(cell, LOG_NUMBER).alias(GUESS))
 
 

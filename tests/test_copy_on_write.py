@@ -46,7 +46,8 @@ def test_a_deletion_in_one_of_twenty_files_writes_one_file(spark, tmp_path, outp
 def test_an_update_that_changes_nothing_rewrites_nothing_and_files_stay_bounded(spark, tmp_path, configure):
     configure({limits.FILE_ROWS.key: "4", limits.FILTERED_TABLE_BYTES.key: "0"})
     split_table(tmp_path, SESSIONS.name, [{"id_sesion": key} for key in range(30)], 3)
-    updates = [("update_estado_sesion", {"id_sesion": key, "estado": state}) for key, state in [(5, 2), (5, 1), (15, 3)]]
+    states = [(5, 2), (5, 1), (15, 3)]
+    updates = [("update_estado_sesion", {"id_sesion": key, "estado": state}) for key, state in states]
     run = run_requests(spark, write_tables(tmp_path, solicitud=request_log(*updates)), [ops.UPDATE_SESSION_STATE])
 
     old_files, new_files = set(run.before.files(SESSIONS)), set(run.after.files(SESSIONS))
@@ -60,7 +61,8 @@ def test_thirty_appends_are_merged_and_a_large_file_is_shared(spark, tmp_path, o
     stored = [{"id_coach": -key, "email": str(key**7)} for key in range(1, 4000)]
     folder = write_tables(tmp_path / "tables", coach=stored, solicitud=request_log(*[NEW_COACH] * 31))
     for number in range(1, 31):
-        row = {COACHES: (number, "a", "b", str(number), None, 1), JUDGED_IDS: [number], CLIENT_KEYS: (7, "x", number, 1)}
+        coach = number, "a", "b", str(number), None, 1
+        row = {COACHES: coach, JUDGED_IDS: [number], CLIENT_KEYS: (7, "x", number, 1)}
         changes = {table: Changes(added=literal_rows(spark, [values], table.schema)) for table, values in row.items()}
         revision = Revision(changes, progress=Progress({"insert_coach": number}))
         db, folder = Database.open(spark, folder), str(tmp_path / str(number))

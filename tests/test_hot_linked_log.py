@@ -60,11 +60,12 @@ def test_routines_of_one_owner_that_hand_on_the_active_place_and_names(replayed)
     source, requests = random.Random(1), []
     for key in range(SIZE):
         target = source.choice([{"id_rutina": source.randrange(3)}, {"ref_rutina": key // 300}])
-        change = source.choice([{"estado": 1}, {"estado": 3}, {"estado": 3}, {"estado": 1, "nombre": source.choice("abcd")}])
+        renamed = {"estado": 1, "nombre": source.choice("abcd")}
+        change = source.choice([{"estado": 1}, {"estado": 3}, {"estado": 3}, renamed])
         update = "update_rutina", {"id_objetivo_entrenamiento": 1, **target, **change}
         insert = "insert_rutina", {"clave": key // 300, "id_alumno": 1, "nombre": str(key), "fecha": date(2026, 1, 1)}
-        pause = "update_rutina", {"id_rutina": key % 300 - 296 if key % 300 < 299 else None, "ref_rutina": key // 300}
-        requests.append(insert if key % 300 == 0 else update if key % 300 < 296 else (pause[0], pause[1] | {"estado": 3}))
+        paused = {"id_rutina": key % 300 - 296 if key % 300 < 299 else None, "ref_rutina": key // 300, "estado": 3}
+        requests.append(insert if key % 300 == 0 else update if key % 300 < 296 else ("update_rutina", paused))
     routines = [{"id_rutina": key, "nombre": name, "id_estado_rutina": 3} for key, name in enumerate("aab")]
     assert replayed(requests, "rutina", objetivo_entrenamiento=[{}], alumno=[{}], rutina=routines) > 1
 
@@ -97,7 +98,8 @@ def test_a_scan_whose_every_step_needs_the_one_before(spark, configure):
 
 
 def test_the_scan_raises_weights_as_the_column_expression_does(spark):
-    weights, percentages = ["-1", "0", "0.10", "0.20", "82.50", "115", "9756.09", "9756.10"], ["-250", "0", "2.5", "150"]
+    weights = ["-1", "0", "0.10", "0.20", "82.50", "115", "9756.09", "9756.10"]
+    percentages = ["-250", "0", "2.5", "150"]
     cases = list(product(map(Decimal, weights), map(Decimal, percentages)))
     frame = spark.createDataFrame(cases, "weight decimal(6,2), percentage decimal(5,2)")
     assert as_tuples(frame, raised_weight(F.col("weight"), F.col("percentage"))) == [(next_weight(*c),) for c in cases]

@@ -1,4 +1,4 @@
-"""A batch too large to broadcast still filters a table at the scan, and an old stream reads no more than a young one."""
+"""A batch too large to broadcast still filters a table at the scan, and a stream reads no more as it ages."""
 
 import random
 
