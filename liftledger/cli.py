@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
     """Add all of a job's parameters but the session. Those without a default are positional."""
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
         kind = next((each for each in get_args(parameter.annotation) if each is not NoneType), parameter.annotation)
         parse = {date: date.fromisoformat, Table: _table_named}.get(kind, kind)
         flag = f"--{parameter.name.replace('_', '-')}"
