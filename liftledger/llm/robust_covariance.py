@@ -51,20 +51,22 @@ def fit_groups(points: DataFrame, floors: Sequence[float], support: float = 0.75
 
     A group leans on the one that its ``parent`` names, if that column is there and not null. ``floors`` has the
     smallest standard deviation of each coordinate, which keeps the covariance regular even if most points agree.
+    Up to a checked number, the fits come marked for broadcasting.
     """
     if "parent" not in points.columns:
         points = points.withColumn("parent", F.lit(None).cast(points.schema["group"].dataType))
     fits = store(_quartile_fits(points, floors))
+    for_joining = F.broadcast if fits.count() <= _BROADCAST_GROUPS else lambda rows: rows
     for _ in range(max_steps):
-        fits = store(_concentrated(points, fits, floors, support))
+        fits = store(_concentrated(points, for_joining(fits), floors, support))
         if fits.filter(F.abs("change") > _SETTLED).isEmpty():
             break
-    return fits
+    return for_joining(fits)
 
 
 def with_distances(points: DataFrame, fits: DataFrame, dimensions: int) -> DataFrame:
     """Add the fit of each point's group, and the squared Mahalanobis ``distance`` from it."""
-    joined = lookup(points, F.broadcast(fits) if fits.count() <= _BROADCAST_GROUPS else fits, "group")
+    joined = lookup(points, fits, "group")
     offsets = [f"(point[{axis}] - center[{axis}])" for axis in range(dimensions)]
     axes = (
         " + ".join(f"whitening[{row * dimensions + axis}] * {offsets[axis]}" for axis in range(row + 1))
