@@ -58,7 +58,9 @@ def class_factors(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
     Rows have a ``model``, ``context``, ``word`` and an array with each class's ``factors``. P(w | v) is shared(w) times
     the factors of (ANY, ANY), (ANY, w), (v, ANY) and (v, w). A factor that has no row is 1.
     """
-    bigrams = store(_counted(occurrences(examples), _PAIR))
+    # Pairs of ids are several times the size of their text. Counting half of them at a time halves the disk needed.
+    halves = (occurrences(examples).filter(f"(context ^ word) & 1 = {half}") for half in (0, 1))
+    bigrams = union_all(store(_counted(half, _PAIR)) for half in halves)
     words = store(_continuations(bigrams, ["word"]))
     sums = (F.sum(F.col("counts")[label]) for label in _CLASSES)
     *sizes, n_bigrams, n_words = (F.greatest(n, F.lit(1)) for n in _totals(words, *sums, F.sum("shared"), F.count("*")))

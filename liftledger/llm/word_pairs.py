@@ -1,7 +1,7 @@
 """The words of texts as 64-bit ids with the words before them, and the sum of a table's weights for each text.
 
-Weights stay in a table, whatever their number. Tasks get only a Bloom filter of its keys, so a text sends just its
-few telling expressions to the join, and a text that has none is not shuffled at all.
+Weights stay in a table, whatever their number. Tasks get only a Bloom filter of its keys, so a text brings just
+its telling expressions to the join, each once. Up to a checked size the table is broadcast.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.limits import BLOOM_FILTER_BYTES
+from liftledger.limits import BLOOM_FILTER_BYTES, BROADCAST_BATCH_ROWS
 from liftledger.llm.batches import as_lists, hash_strings, map_slices, map_texts, run_starts, split_words, whole_text
 from liftledger.llm.workspace import store
 from liftledger.operators.joins import lookup
@@ -78,11 +78,11 @@ def summed_weights(docs: DataFrame, weights: DataFrame, known: PairFilter) -> Da
     # Ids may be null or repeated, so rows get numbers of their own, which storing them makes final.
     rows = store(listed.withColumn("row", F.monotonically_increasing_id()))
 
+    if weights.count() <= BROADCAST_BATCH_ROWS.value(docs.sparkSession) // len(weights.columns):
+        weights = F.broadcast(weights)
     found = lookup(rows.select("row", "model", F.inline("pairs")), weights, ["model", "context", "word"], "inner")
     totals = found.groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("total"))
-    plain, telling = (rows.filter((F.size("pairs") > 0) == has_pairs).drop("pairs") for has_pairs in (False, True))
-    summed = telling.join(totals, "row", "left").unionByName(plain, allowMissingColumns=True)
-    return summed.select(*carried, "n_words", F.zeroifnull("total").alias("total"))
+    return rows.join(totals, "row", "left").select(*carried, "n_words", F.zeroifnull("total").alias("total"))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from liftledger.limits import BLOOM_FILTER_BYTES
+from liftledger.limits import BLOOM_FILTER_BYTES, BROADCAST_BATCH_ROWS
 from liftledger.llm.kneser_ney import FOLDS, FULL_MODEL, Smoothing, class_factors
 from liftledger.llm.queries import toxicity_scores
 from liftledger.llm.toxicity import calibration_curve, train_toxicity_model
@@ -110,9 +110,9 @@ def test_each_model_sums_to_one_and_equals_its_definition(spark, kind, smoothing
             assert probabilities == pytest.approx([plain.probability(label, context, word) for word in vocabulary])
 
 
-@pytest.mark.parametrize("filter_bytes", [8, 2**20])
-def test_rare_toxic_words_and_phrases_count_however_full_the_filter_is(spark, configure, filter_bytes):
-    configure({BLOOM_FILTER_BYTES.key: filter_bytes})
+@pytest.mark.parametrize("limit", [8, 2**20])
+def test_rare_toxic_words_and_phrases_count_however_little_is_broadcast(spark, configure, limit):
+    configure({BLOOM_FILTER_BYTES.key: limit, BROADCAST_BATCH_ROWS.key: limit})
     labels = {key: int(key % 10 == 0) for key in range(200)}
     endings = {key: " grumbleworm" if key < 60 else " soggy teapot" for key in range(0, 120, 10)}
     examples = {key: prose(key, 100) + endings.get(key, " teapot" if key % 2 else " soggy") for key in labels}
