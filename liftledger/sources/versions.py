@@ -19,7 +19,7 @@ from liftledger.sources.database import VERSION_FOLDER, Database, Progress
 from liftledger.sources.files import FileSizes, in_full_files, parts_without
 from liftledger.sources.location import Location, plain_path
 from liftledger.sources.narrowing import KeyFilter
-from liftledger.sources.scratch import scratch_scope
+from liftledger.sources.scratch import materialize, scratch_scope
 
 # In a version's folder: by table, the files that were written anew and how many rows were updated and deleted.
 EDITS = "_edits.json"
@@ -91,7 +91,7 @@ def commit_once(db: Database, output: Location, prepare: Callable[[], Revision],
 
 
 def _commit(db: Database, revision: Revision, version: Location) -> None:
-    outputs, shared, written, edits = dict(revision.side_outputs), {}, {}, {}
+    new_parts, shared, written, edits = {}, {}, {}, {}
     touched = _touched_files(db, revision.changes)
     for table in {**revision.changes, **revision.merged}:
         own = [file for file in touched if file["table"] == table.name]
@@ -99,29 +99,35 @@ def _commit(db: Database, revision: Revision, version: Location) -> None:
         counts = {name: sum(file[name] for file in own) for name in ("n_updated", "n_deleted")}
         shared[table], written[table] = parts_without(db, table, files), []
         edits[table.name] = {"files": sorted(files), **counts}
-        if parts := _rows_to_write(db, table, revision.changes.get(table, Changes()), files):
+        changes = revision.changes.get(table, Changes())
+        if files or changes.added is not None:
             name = f"{table}_rewritten" if files else f"{table}_added"
-            outputs[name], written[table] = union_all(parts), [name]
+            new_parts[name], written[table] = (table, changes, files), [name]
 
     def tables_in(folder: Location) -> Database:
         return db.with_paths({each: shared[each] + [f"{folder}/{name}" for name in written[each]] for each in shared})
 
+    def rows_of(name: str) -> DataFrame:
+        return _rows_to_write(db, *new_parts[name]) if name in new_parts else revision.side_outputs[name]
+
     with version.staged() as draft:
-        concurrently(db.spark, lambda name: (draft / name).write(outputs[name]), outputs)
+        concurrently(db.spark, lambda name: (draft / name).write(rows_of(name)), [*revision.side_outputs, *new_parts])
         if revision.verify:
             revision.verify(tables_in(draft))
         (draft / EDITS).write_json(edits)
         tables_in(version).with_progress(revision.progress or _progress_after(db, revision)).write_manifest(draft)
 
 
-def _rows_to_write(db: Database, table: Table, changes: Changes, files: FileSizes) -> list[DataFrame]:
+def _rows_to_write(db: Database, table: Table, changes: Changes, files: FileSizes) -> DataFrame:
     parts = []
     if files:
         rows = replace(changes, added=None).applied_to(db.read_parts(table, sorted(files)), table)
+        # Gathered into few files at once, the joins with all the changes would run in as few tasks.
+        rows = rows if changes.only_adds else materialize(rows)
         parts.append(in_full_files(rows, table.id, sum(files.values())))
     if changes.added is not None:
         parts.append(replace(changes, added=None, replaced=None).applied_to(changes.added, table))
-    return parts
+    return union_all(parts)
 
 
 def _touched_files(db: Database, changes: Mapping[Table, Changes]) -> list[Row]:
