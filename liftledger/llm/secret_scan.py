@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,10 +81,36 @@ def scan_secrets(
         return keep(found.select(*kept, "blob", F.coalesce("spans", F.array()).alias("spans")))
 
 
+def compact_ledger(spark: SparkSession, ledger_dir: str, output_dir: str, rules: Sequence[Rule] = RULES) -> None:
+    """Write what a ledger knows about ``rules`` as the one entry of a new ledger, with a row for each blob.
+
+    Every scan with work adds an entry, and every new rule a row for each blob, all of which later scans read. The new
+    ledger spares them exactly the same work. It forgets other rules and earlier versions of these, and what two scans
+    at once entered twice. The old ledger is left as it is.
+    """
+    old, new = Ledger(Location(spark, ledger_dir)), Ledger(Location(spark, output_dir))
+    if new.folder.names():
+        raise FileExistsError(f"{new.folder} is not empty")
+    versions = [rule.version for rule in rules]
+    met = _rules_met(old, rules).filter(F.array_contains("met", True))
+    findings = old.findings().filter(F.col("rule").isin(versions)).distinct()
+    new.add(met.select("blob", _flagged(rules, "met").alias("rules")), findings)
+
+
+def _rules_met(ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
+    """Each ``blob`` of the ledger, with a flag in ``met`` for each rule."""
+    flags = (F.bool_or(F.array_contains("rules", rule.version)) for rule in rules)
+    return ledger.scanned().groupBy("blob").agg(F.array(*flags).alias("met"))
+
+
+def _flagged(rules: Sequence[Rule], flags: str) -> Column:
+    """The versions of the rules whose flags are set."""
+    return F.filter(F.lit([rule.version for rule in rules]), lambda _, index: F.col(flags)[index])
+
+
 def _scan_unseen(texts: DataFrame, addresses: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> None:
     """Enter the pairs of blob and rule that the ledger lacks."""
-    met = ledger.scanned().groupBy("blob")
-    met = met.agg(F.array(*(F.bool_or(F.array_contains("rules", rule.version)) for rule in rules)).alias("met"))
+    met = _rules_met(ledger, rules)
     wanted = F.array(*(~F.col("met")[index].eqNullSafe(True) for index in range(len(rules))))
     blobs = addresses.groupBy("blob").agg(F.min("holder").alias("holder")).join(met, "blob", "left")
     unseen = store(blobs.select("blob", "holder", wanted.alias("wanted")).filter(F.array_contains("wanted", True)))
@@ -95,8 +121,7 @@ def _scan_unseen(texts: DataFrame, addresses: DataFrame, ledger: Ledger, rules:
     orders = unseen.drop("blob")
     is_small = n_unseen * (1 + len(rules) // 8) <= BROADCAST_BATCH_ROWS.value(texts.sparkSession)
     chosen = texts.join(F.broadcast(orders) if is_small else orders, "holder")
-    applied = F.filter(F.lit([rule.version for rule in rules]), lambda _, index: F.col("wanted")[index])
-    ledger.add(unseen.select("blob", applied.alias("rules")), find_spans(chosen, rules))
+    ledger.add(unseen.select("blob", _flagged(rules, "wanted").alias("rules")), find_spans(chosen, rules))
 
 
 def _spans_by_blob(ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:

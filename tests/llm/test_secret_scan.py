@@ -13,7 +13,7 @@ from liftledger.limits import BROADCAST_BATCH_ROWS, SMALL_GROUP_ROWS
 from liftledger.llm import secret_scan
 from liftledger.llm.queries import secret_findings
 from liftledger.llm.secret_rules import BASE_RULES, Rule
-from liftledger.llm.secret_scan import Ledger, scan_secrets
+from liftledger.llm.secret_scan import Ledger, compact_ledger, scan_secrets
 from liftledger.sources.location import Location
 from tests.llm.brute_force import secret_spans
 from tests.llm.samples import ODD_TEXTS, assert_row_for_row, frame_of, sample_column, sorted_rows
@@ -89,6 +89,20 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark, output_dir, scanned):
     assert (found["a", 1], found["a", 2], found["a", 3]) == ([], [("word", 1, 5)], [("access", 0, 20)])
 
 
+def test_a_compacted_ledger_spares_the_same_work(spark, tmp_path, output_dir, scanned):
+    texts, long_dir = {1: HEX, 2: f"{ACCESS} clean", 3: None}, f"{tmp_path}/long"
+    scan_secrets(frame_of(spark, texts), long_dir, [BASE_RULES[2], Rule("retired", "lean")])
+    scan_secrets(frame_of(spark, texts), long_dir, BASE_RULES)
+    compact_ledger(spark, long_dir, output_dir, BASE_RULES)
+
+    found = spans_by_path(scan_secrets(frame_of(spark, texts), output_dir, BASE_RULES))
+    assert found == {1: [("hex", 0, 32)], 2: [("access", 0, 20)], 3: []} and len(scanned) == 2
+    short = Ledger(Location(spark, output_dir))
+    assert (len(short.folder.names()), short.scanned().count(), short.findings().count()) == (1, 3, 2)
+    with pytest.raises(FileExistsError):
+        compact_ledger(spark, long_dir, output_dir)
+
+
 def test_a_stopped_scan_leaves_no_entry(spark, output_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError
