@@ -32,7 +32,10 @@ def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTE
     """
     runs = F.regexp_extract_all(whole_text(), F.lit(f"{letters}{{{min_length},}}"), 0)
     listed = docs.select("doc_id", F.explode(runs).alias("word"))
-    return listed.withColumn("word", F.translate("word", ascii_uppercase, ascii_lowercase))
+    # Translating is slow, and a word that has no capital of any kind needs none.
+    word = F.col("word")
+    lowered = F.when(F.lower(word) == word, word).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    return listed.withColumn("word", lowered)
 
 
 def count_words(occurrences: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
