@@ -8,8 +8,8 @@ from liftledger.plans.analytics import accounts, engagement, load, norms, progre
 from liftledger.plans.audits import consistency, declared, reentries
 from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
-from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, training, views
-from liftledger.plans.stores import archive, logbooks, monthly
+from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, totals, training, views
+from liftledger.plans.stores import archive, logbooks, monthly, refiling
 from liftledger.plans.writes import appends, bulk, compaction, copies, corrections, cycle, daily, gate, patches, replay
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.monitors import HourlyLoad, ResolutionFilings
@@ -45,6 +45,9 @@ _REPORTS = (
     publish.publish_reports,
     refresh.write_views,
     refresh.refresh_written_views,
+    totals.write_trainee_totals,
+    totals.written_trainee_totals,
+    totals.refresh_trainee_totals,
     refresh.written_view,
 )
 _WRITES = (
@@ -87,6 +90,7 @@ _STORES = (
     monthly.prepare_training_store,
     monthly.refresh_training_store,
     logbooks.build_trainee_logbooks,
+    refiling.refresh_trainee_logbooks,
     logbooks.logbook_history,
     logbooks.logbook_weight_evolution,
     archive.archive_departed_trainees,

@@ -37,5 +37,5 @@ FILE_ROWS = Limit("spark.liftledger.fileRows", 5_000_000)
 
 # When a keyed table of a stream has this many parts, all its current rows are written as one.
 BATCHES_PER_SNAPSHOT = Limit("spark.liftledger.batchesPerSnapshot", 50)
-# When any other table of a stream has this many small parts, they are merged.
+# When any other table of a stream, or a shelf of the logbooks, has this many small parts, they are merged.
 PARTS_PER_MERGE = Limit("spark.liftledger.partsPerMerge", 8)

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from liftledger.limits import FILE_ROWS
 
+_RUN = "_run.json"
+
 
 def plain_path(url: str) -> str:
     """A file that Spark reports as an encoded URL, spelled as ``Location.uri`` is."""
@@ -112,8 +114,12 @@ class Location:
 
     def reserve(self, **run: Any) -> None:
         """Tie this output folder to one run's parameters, so that no other run mistakes it for its own work."""
-        marker = self / "_run.json"
+        marker = self / _RUN
         if not marker.exists():
             marker.write_json(run)
         elif marker.read_json() != run:
             raise FileExistsError(f"{self} holds the output of another run, whose parameters are in {marker}")
+
+    def reserved_for(self) -> dict[str, Any]:
+        """The parameters of the run that this output folder is tied to."""
+        return (self / _RUN).read_json()
