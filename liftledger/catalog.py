@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from liftledger.plans.analytics import accounts, engagement, load, norms, progress, weights
-from liftledger.plans.audits import consistency, declared, reentries
+from liftledger.plans.audits import changes, consistency, declared, reentries
 from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
 from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, totals, training, views
@@ -108,6 +108,7 @@ _AUDITS = (
     declared.audit_references,
     declared.audit_row_checks,
     declared.audit_columns,
+    changes.audit_changes,
     consistency.audit_record_ownership,
     consistency.audit_history_gaps,
     consistency.audit_history_conflicts,

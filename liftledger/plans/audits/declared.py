@@ -16,13 +16,13 @@ from liftledger.sources.database import Database
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that shares its unique key, with the smallest id and the number of rows that have that key."""
     db = Database.open(spark, data_dir)
-    return union_all(_shared_keys(db, table) for table in TABLES if table.unique)
+    return union_all(shared_keys(db, table) for table in TABLES if table.unique)
 
 
 def audit_single_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trainees with several active routines, and prescriptions with several pending suggestions."""
     db = Database.open(spark, data_dir)
-    return union_all(_several_open(db, table) for table in TABLES if table.single_per)
+    return union_all(several_open(db, table) for table in TABLES if table.single_per)
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row whose values break a declared range or order, once for each check that it fails."""
     db = Database.open(spark, data_dir)
-    return union_all(_failed_checks(db, table) for table in TABLES if table.checks)
+    return union_all(failed_checks(db, table) for table in TABLES if table.checks)
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def _row_identity(table: Table) -> list[Column]:
     return [_table_name(table), F.col(table.id).alias("row_id")]
 
 
-def _shared_keys(db: Database, table: Table) -> DataFrame:
+def shared_keys(db: Database, table: Table) -> DataFrame:
     key = rules.unique_key(table)
     keyed = db[table].withColumns(key).select(table.id, *key)
     shared = (
@@ -72,7 +72,7 @@ def _shared_keys(db: Database, table: Table) -> DataFrame:
     return lookup(keyed, shared, key, "inner").select(*_row_identity(table), "first_id", "n_rows")
 
 
-def _several_open(db: Database, table: Table) -> DataFrame:
+def several_open(db: Database, table: Table) -> DataFrame:
     return (
         db[table]
         .filter(rules.is_open(table))
@@ -92,7 +92,7 @@ def _broken_references(db: Database, table: Table) -> Iterator[tuple[str, DataFr
         yield table.codes.column, rows.filter(~table.codes.is_listed())
 
 
-def _failed_checks(db: Database, table: Table) -> DataFrame:
+def failed_checks(db: Database, table: Table) -> DataFrame:
     failed = all_true({name: rules.fails_check(table, name) for name in table.checks})
     faulty = db[table].filter(rules.fails_check(table))
     return faulty.select(*_row_identity(table), F.explode(failed).alias("check_name"))
