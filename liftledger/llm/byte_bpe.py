@@ -1,8 +1,11 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
 ``aggregate`` folds the ranked merges over a word's array of bytes, looking the ranks up in a literal. Such expressions
-are interpreted, so they get as few words as possible: the corpus's repeated words are folded once and broadcast, most
-frequent first, and the rare ones once per text. No text or token is ever shuffled.
+are interpreted, so each distinct word of the corpus is folded just once, into a table.
+
+The texts are kept in slices of a few megabytes, each as its own distinct words and the places of its texts' words among
+them. Only those distinct words are joined to the table, so the most common word is one row per slice, like any other.
+Nothing that depends on the corpus is collected or broadcast.
 """
 
 import base64
@@ -14,30 +17,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import (
-    LARGE_SLICE_BYTES,
-    Parts,
-    as_lists,
-    bounds,
-    flat_bytes,
-    map_slices,
-    split_at,
-    whole_text,
-)
-from liftledger.llm.corpus import most_frequent
+from liftledger.llm.batches import LARGE_SLICE_BYTES, Parts, as_lists, flat_bytes, map_slices, split_at, whole_text
 from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
-from liftledger.llm.workspace import store
-from liftledger.sources.scratch import scratch_scope
+from liftledger.llm.workspace import store, workspace
+from liftledger.operators.joins import lookup
 
 Ranks = Mapping[bytes, int]
 
 _LONG_WORD, _STEPS_PER_BLOCK = 32, 128
-# A text is ``runs`` of the ids of shared words. The ``gaps`` between them are places in its distinct ``rare`` words.
-_GAPPED_TEXT = "doc_id long, runs array<array<int>>, gaps array<int>, rare array<string>"
+# The packed ``places`` say which of the distinct ``words`` comes next, and the ``edges`` where each text begins in them.
+_SLICE = "doc_ids array<long>, edges array<long>, places binary, words array<string>"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -46,28 +38,24 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = 1_500_000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """For each row its ``doc_id`` and the token ``ids`` of its text, split as for GPT-2 and without special tokens.
 
-    At most ``max_shared_words`` words of up to 32 bytes are broadcast; the result does not depend on that. A null or
-    empty text has no ids. A long text is encoded whole; the time for one word grows with its length times the number
-    of different merges in it.
+    A null or empty text has no ids. A long text is encoded whole; the time for one word grows with its length times the
+    number of different merges in it. Rows with a null or repeated id are answered like any other, no rows give none,
+    and other columns are not read.
     """
-    spark, split = docs.sparkSession, partial(_split, kinds=character_kinds(), can_merge=_pairs_in_tokens(ranks))
+    split = partial(_split, kinds=character_kinds(), can_merge=_pairs_in_tokens(ranks))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    with scratch_scope(spark):
-        words = map_slices(texts, partial(_word_counts, split=split), "word string, count long", LARGE_SLICE_BYTES)
-        counts = words.filter(F.octet_length("word") <= _LONG_WORD).groupBy("word").agg(F.sum("count").alias("count"))
-        frequent = most_frequent(store(counts.filter(F.col("count") > 1)), max_shared_words)
-        dealt = frequent.repartition(spark.sparkContext.defaultParallelism)
-        shared = dealt.select("word", encode_word(F.col("word"), ranks).alias("ids")).toArrow()
-
-    def filled(encoded: Column) -> Column:
-        return F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.coalesce(encoded[gap], F.array())))
-
-    gapped = map_slices(texts, partial(_with_gaps, split=split, shared=shared), _GAPPED_TEXT, LARGE_SLICE_BYTES)
-    pieces = _let(F.transform("rare", lambda word: encode_word(word, ranks)), filled)
-    return gapped.select("doc_id", F.flatten(F.flatten(pieces)).alias("ids"))
+    # A retried task may slice its rows differently, so the slices are stored before anything refers to their numbers.
+    slices = map_slices(texts, partial(_as_slice, split=split), _SLICE, LARGE_SLICE_BYTES)
+    slices = store(slices.withColumn("slice", F.monotonically_increasing_id()))
+    with workspace(docs.sparkSession) as keep:
+        words = slices.select("slice", F.posexplode("words").alias("place", "word"))
+        lexicon = store(words.select("word").distinct().withColumn("ids", encode_word(F.col("word"), ranks)))
+        encoded = keep(lookup(words, lexicon, "word", "inner").drop("word"))
+    paired = slices.drop("words").groupBy("slice").cogroup(encoded.groupBy("slice"))
+    return paired.applyInArrow(_ids_of_texts, "doc_id long, ids array<int>")
 
 
 def encode_word(word: Column, ranks: Ranks) -> Column:
@@ -167,22 +155,25 @@ def _split(texts: pa.Array, kinds: np.ndarray, can_merge: np.ndarray) -> Parts:
     return split_at(data, edges, is_cut)
 
 
-def _word_counts(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts]) -> list:
+def _as_slice(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts]) -> list:
     words = split(texts["text"])
-    return [words.distinct, np.bincount(words.codes)]
+    edges = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+    doc_ids, edges, distinct = (as_lists(each, [len(each)]) for each in (texts["doc_id"], edges, words.distinct))
+    return [doc_ids, edges, pa.array([_packed(words.codes)]), distinct]
 
 
-def _with_gaps(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts], shared: pa.Table) -> list:
-    words = split(texts["text"])
-    present = shared.filter(pc.is_in(shared["word"], words.distinct))
-    by_word = present["ids"].take(pc.index_in(words.distinct, present["word"])).combine_chunks()
-    in_order = by_word.take(words.codes)
-
-    missing = pc.indices_nonzero(in_order.is_null()).to_numpy().astype(np.int64)
-    owners, every_text = words.owners[missing], np.arange(len(texts) + 1)
-    cuts = np.sort(np.concatenate([missing, np.searchsorted(words.owners, every_text)]))
-    runs = pa.ListArray.from_arrays(in_order.offsets.take(cuts), in_order.values)
-    _, first, place = np.unique(owners << 32 | words.codes[missing], return_index=True, return_inverse=True)
-    n_gaps, n_rare = (np.bincount(each, minlength=len(texts)) for each in (owners, owners[first]))
-    gaps, rare = (place - bounds(n_rare)[owners]).astype(np.int32), words.distinct.take(words.codes[missing[first]])
-    return [texts["doc_id"], as_lists(runs, n_gaps + 1), as_lists(gaps, n_gaps), as_lists(rare, n_rare)]
+def _ids_of_texts(one_slice: pa.Table, encoded: pa.Table) -> pa.Table:
+    doc_ids, edges = (one_slice[name][0].values for name in ("doc_ids", "edges"))
+    places = _unpacked(one_slice["places"][0].as_py(), edges[-1].as_py())
+    by_word = encoded.sort_by("place")["ids"].combine_chunks().take(places)
+    return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(by_word.offsets.take(edges), by_word.values)})
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses better than whole numbers do."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n_numbers: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n_numbers, "zstd", asbytes=True), np.uint8)
+    return np.frombuffer(planes.reshape(4, n_numbers).T.tobytes(), "<i4")

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from liftledger.llm import byte_bpe
 from liftledger.llm.batches import flat_bytes, split_at
 from liftledger.llm.byte_bpe import decode, encode_documents, read_ranks
 from liftledger.llm.corpus import tokenizer_file
@@ -19,6 +20,7 @@ from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
 from liftledger.llm.queries import byte_pair_round_trip, document_token_counts
 from liftledger.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from liftledger.llm.word_encoder import WORD_PATTERN
+from liftledger.llm.workspace import store
 from tests.llm.samples import ODD_TEXTS, assert_row_for_row, frame_of, sample_column, sorted_rows
 
 KINDS = character_kinds()
@@ -58,12 +60,27 @@ def test_encoding_the_sample_corpus(spark, small_sample_dir, encode):
     assert sorted_rows(byte_pair_round_trip(spark, small_sample_dir)) == expected
 
 
-def test_odd_rows_make_the_round_trip_though_few_words_are_shared(unruly_docs, ranks, encode, configure):
+def test_odd_rows_make_the_round_trip_in_many_slices(unruly_docs, ranks, encode, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    encoded = encode_documents(unruly_docs, ranks, max_shared_words=700).withColumn("decoded", decode("ids", ranks))
+    encoded = encode_documents(unruly_docs, ranks).withColumn("decoded", decode("ids", ranks))
     assert_row_for_row(encoded, [(key, encode(text or ""), (text or "").encode()) for key, text in ODD_TEXTS.items()])
 
 
+def test_a_word_of_many_texts_and_slices_is_folded_once(spark, ranks, encode, configure, monkeypatch):
+    def store_and_note(rows):
+        stored = store(rows)
+        if rows.columns == ["word", "ids"]:
+            folded.extend(sorted_rows(stored))
+        return stored
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(byte_bpe, "store", store_and_note)
+    folded, words = [], [" " + "a" * 100, " other", "the"]
+    texts = {key: f"the{words[key % 2] * key}" for key in range(40)}
+    assert sorted_rows(encode_documents(frame_of(spark, texts), ranks)) == [(key, encode(texts[key])) for key in texts]
+    assert folded == [(word, encode(word)) for word in words]
+
+
 def test_very_long_words(spark, ranks, encode):
     texts = {1: "a" * 200_001, 2: "".join(random.Random(1).choices(string.ascii_lowercase, k=100_000))}
     assert sorted_rows(encode_documents(frame_of(spark, texts), ranks)) == [(key, encode(texts[key])) for key in texts]
