@@ -3,9 +3,8 @@
 ``aggregate`` folds the ranked merges over a word's array of bytes, looking the ranks up in a literal. Such expressions
 are interpreted, so each distinct word of the corpus is folded just once, into a table.
 
-The texts are kept in slices of a few megabytes, each as its own distinct words and the places of its texts' words among
-them. Only those distinct words are joined to the table, so the most common word is one row per slice, like any other.
-Nothing that depends on the corpus is collected or broadcast.
+The head of that table, a fixed number of frequent words, is broadcast. All other words are joined to it, and their ids
+are gathered by text. A text travels to meet them as its words' numbers in the head, which take about two bytes each.
 """
 
 import base64
@@ -17,10 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import LARGE_SLICE_BYTES, Parts, as_lists, flat_bytes, map_slices, split_at, whole_text
+from liftledger.llm.corpus import most_frequent
 from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
 from liftledger.llm.workspace import store, workspace
 from liftledger.operators.joins import lookup
@@ -28,8 +30,10 @@ from liftledger.operators.joins import lookup
 Ranks = Mapping[bytes, int]
 
 _LONG_WORD, _STEPS_PER_BLOCK = 32, 128
-# The packed ``places`` say which of the distinct ``words`` comes next, and the ``edges`` where each text begins in them.
-_SLICE = "doc_ids array<long>, edges array<long>, places binary, words array<string>"
+# The ``numbers`` count the words of the head from 1, and 0 stands for the next of the text's ``rare`` words.
+_NUMBERED_TEXT = "doc_id long, digest long, numbers binary, rare array<string>"
+# Rows that agree in these are repeats of one another, and so have the same rare words.
+_TEXT_KEY = ["owner", "digest"]
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -38,24 +42,38 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks, head_words: int = 2**18) -> DataFrame:
     """For each row its ``doc_id`` and the token ``ids`` of its text, split as for GPT-2 and without special tokens.
 
+    At most ``head_words`` words of up to 32 bytes are broadcast and the rest joined; the result does not depend on that.
+
     A null or empty text has no ids. A long text is encoded whole; the time for one word grows with its length times the
     number of different merges in it. Rows with a null or repeated id are answered like any other, no rows give none,
     and other columns are not read.
     """
-    split = partial(_split, kinds=character_kinds(), can_merge=_pairs_in_tokens(ranks))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # A retried task may slice its rows differently, so the slices are stored before anything refers to their numbers.
-    slices = map_slices(texts, partial(_as_slice, split=split), _SLICE, LARGE_SLICE_BYTES)
-    slices = store(slices.withColumn("slice", F.monotonically_increasing_id()))
-    with workspace(docs.sparkSession) as keep:
-        words = slices.select("slice", F.posexplode("words").alias("place", "word"))
-        lexicon = store(words.select("word").distinct().withColumn("ids", encode_word(F.col("word"), ranks)))
-        encoded = keep(lookup(words, lexicon, "word", "inner").drop("word"))
-    paired = slices.drop("words").groupBy("slice").cogroup(encoded.groupBy("slice"))
-    return paired.applyInArrow(_ids_of_texts, "doc_id long, ids array<int>")
+    spark, split = docs.sparkSession, partial(_split, kinds=character_kinds(), can_merge=_pairs_in_tokens(ranks))
+    text = whole_text().alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("digest"), text)
+    with workspace(spark) as keep:
+        words = map_slices(texts, partial(_word_counts, split=split), "word string, count long", LARGE_SLICE_BYTES)
+        counts = words.groupBy("word").agg(F.sum("count").alias("count"))
+        lexicon = store(counts.withColumn("ids", encode_word(F.col("word"), ranks)))
+        frequent = most_frequent(lexicon.filter(F.octet_length("word") <= _LONG_WORD), head_words).toArrow()
+        head = spark.sparkContext.broadcast(frequent.sort_by([("count", "descending")]).drop_columns("count"))
+
+        numbered = map_slices(texts, partial(_numbered, split=split, head=head), _NUMBERED_TEXT, LARGE_SLICE_BYTES)
+        numbered = numbered.withColumn("owner", F.zeroifnull("doc_id"))
+        rare_ids = keep(_ids_of_rare_words(numbered, lexicon))
+    completed = lookup(numbered.drop("rare"), rare_ids, _TEXT_KEY).select("doc_id", "rare_ids", "numbers")
+    return map_slices(completed, partial(_ids_of_texts, head=head), "doc_id long, ids array<int>")
+
+
+def _ids_of_rare_words(numbered: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each text that has rare words, their ``rare_ids`` in order."""
+    rare = numbered.select(*_TEXT_KEY, F.posexplode("rare").alias("place", "word"))
+    encoded = store(lookup(rare, lexicon, "word", "inner").select(*_TEXT_KEY, "place", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
+    return encoded.groupBy(_TEXT_KEY).agg(in_order["ids"].alias("rare_ids"))
 
 
 def encode_word(word: Column, ranks: Ranks) -> Column:
@@ -155,25 +173,44 @@ def _split(texts: pa.Array, kinds: np.ndarray, can_merge: np.ndarray) -> Parts:
     return split_at(data, edges, is_cut)
 
 
-def _as_slice(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts]) -> list:
+def _word_counts(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts]) -> list:
     words = split(texts["text"])
-    edges = np.searchsorted(words.owners, np.arange(len(texts) + 1))
-    doc_ids, edges, distinct = (as_lists(each, [len(each)]) for each in (texts["doc_id"], edges, words.distinct))
-    return [doc_ids, edges, pa.array([_packed(words.codes)]), distinct]
-
-
-def _ids_of_texts(one_slice: pa.Table, encoded: pa.Table) -> pa.Table:
-    doc_ids, edges = (one_slice[name][0].values for name in ("doc_ids", "edges"))
-    places = _unpacked(one_slice["places"][0].as_py(), edges[-1].as_py())
-    by_word = encoded.sort_by("place")["ids"].combine_chunks().take(places)
-    return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(by_word.offsets.take(edges), by_word.values)})
+    return [words.distinct, np.bincount(words.codes)]
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses better than whole numbers do."""
-    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, n_numbers: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * n_numbers, "zstd", asbytes=True), np.uint8)
-    return np.frombuffer(planes.reshape(4, n_numbers).T.tobytes(), "<i4")
+def _numbered(texts: pa.RecordBatch, split: Callable[[pa.Array], Parts], head: Broadcast) -> list:
+    words = split(texts["text"])
+    numbers = pc.index_in(words.distinct, head.value["word"]).fill_null(-1).to_numpy() + 1
+    written = _varints(numbers).take(words.codes)
+    edges = written.offsets.take(np.searchsorted(words.owners, np.arange(len(texts) + 1)))
+    by_text = pa.Array.from_buffers(pa.binary(), len(texts), [None, edges.buffers()[1], written.values.buffers()[1]])
+    missing = np.flatnonzero(numbers[words.codes] == 0)
+    n_rare = np.bincount(words.owners[missing], minlength=len(texts))
+    return [texts["doc_id"], texts["digest"], by_text, as_lists(words.distinct.take(words.codes[missing]), n_rare)]
+
+
+def _ids_of_texts(texts: pa.RecordBatch, head: Broadcast) -> list:
+    numbers, edges = _read_varints(*flat_bytes(texts["numbers"]))
+    rare_ids = texts["rare_ids"].flatten()
+    numbers[numbers == 0] = len(head.value) + 1 + np.arange(len(rare_ids))
+    known = pa.concat_arrays([ids.cast(pa.list_(pa.int32())) for ids in (*head.value["ids"].chunks, rare_ids)])
+    by_word = known.take(numbers - 1)
+    return [texts["doc_id"], pa.ListArray.from_arrays(by_word.offsets.take(edges), by_word.values)]
+
+
+def _varints(numbers: np.ndarray) -> pa.ListArray:
+    """Each number in bytes of seven bits, the lowest first. The eighth bit says that another byte follows."""
+    rests = numbers[:, None] >> np.arange(0, 32, 7)
+    is_used = rests > 0
+    is_used[:, 0] = True
+    return as_lists((rests & 0x7F | (rests > 0x7F) << 7).astype(np.uint8)[is_used], is_used.sum(axis=1))
+
+
+def _read_varints(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in ``flat_bytes``, and the edges counted in numbers."""
+    lasts = np.flatnonzero(data < 0x80)
+    numbers, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 0x7F
+    return numbers, np.searchsorted(lasts, edges)

@@ -88,3 +88,17 @@ def collect_examples(examples: DataFrame, size: Column, max_rows: int, max_size:
     n_rows = int(np.searchsorted(np.cumsum(listed["size"].to_numpy()), max_size, "right"))
     taken = drawn.filter(F.col("draw") <= listed["draw"][n_rows - 1].as_py()) if n_rows else drawn
     return taken.orderBy("draw").limit(n_rows).select(*examples.columns).toArrow()
+
+
+def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, those with the greatest ``count``.
+
+    The cut is read from a logarithmic histogram of about a thousand bars at most, so nothing is sorted.
+    """
+    bar = F.floor(16 * F.log2(F.col("count") + 1))
+    room = max_rows
+    for level, rows in sorted(counts.groupBy(bar).agg(F.count("*")).collect(), reverse=True):
+        room -= rows
+        if room < 0:
+            return counts.filter(bar > level)
+    return counts

@@ -60,24 +60,26 @@ def test_encoding_the_sample_corpus(spark, small_sample_dir, encode):
     assert sorted_rows(byte_pair_round_trip(spark, small_sample_dir)) == expected
 
 
-def test_odd_rows_make_the_round_trip_in_many_slices(unruly_docs, ranks, encode, configure):
+def test_odd_rows_make_the_round_trip_though_few_words_are_broadcast(unruly_docs, ranks, encode, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    encoded = encode_documents(unruly_docs, ranks).withColumn("decoded", decode("ids", ranks))
+    encoded = encode_documents(unruly_docs, ranks, head_words=700).withColumn("decoded", decode("ids", ranks))
     assert_row_for_row(encoded, [(key, encode(text or ""), (text or "").encode()) for key, text in ODD_TEXTS.items()])
 
 
 def test_a_word_of_many_texts_and_slices_is_folded_once(spark, ranks, encode, configure, monkeypatch):
     def store_and_note(rows):
         stored = store(rows)
-        if rows.columns == ["word", "ids"]:
-            folded.extend(sorted_rows(stored))
+        if "word" in rows.columns:
+            folded.extend(sorted_rows(stored.select("word", "ids")))
         return stored
 
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     monkeypatch.setattr(byte_bpe, "store", store_and_note)
     folded, words = [], [" " + "a" * 100, " other", "the"]
-    texts = {key: f"the{words[key % 2] * key}" for key in range(40)}
-    assert sorted_rows(encode_documents(frame_of(spark, texts), ranks)) == [(key, encode(texts[key])) for key in texts]
+    # Every row comes twice, and different texts share an id.
+    rows = 2 * [(key // 3, f"the{words[key % 2] * key}") for key in range(40)]
+    encoded = encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), ranks, head_words=0)
+    assert sorted(map(tuple, encoded.collect())) == sorted((key, encode(text)) for key, text in rows)
     assert folded == [(word, encode(word)) for word in words]
 
 
