@@ -21,15 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.limits import SMALL_GROUP_ROWS
 from liftledger.llm.batches import LARGE_SLICE_BYTES, Parts, as_lists, flat_bytes, map_slices, split_at, whole_text
 from liftledger.llm.corpus import most_frequent
 from liftledger.llm.pre_tokens import character_kinds, pre_token_cuts
 from liftledger.llm.workspace import store, workspace
-from liftledger.operators.joins import lookup
+from liftledger.operators.joins import HotKeys, lookup, whole_key
 
 Ranks = Mapping[bytes, int]
 
 _LONG_WORD, _STEPS_PER_BLOCK = 32, 128
+# A long word is never in the head, however frequent. So many of the most frequent ones are salted instead.
+_SALTED_WORDS = 50
 # The ``numbers`` count the words of the head from 1, and 0 stands for the next of the text's ``rare`` words.
 _NUMBERED_TEXT = "doc_id long, digest long, numbers binary, rare array<string>"
 # Rows that agree in these are repeats of one another, and so have the same rare words.
@@ -45,7 +48,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 def encode_documents(docs: DataFrame, ranks: Ranks, head_words: int = 2**18) -> DataFrame:
     """For each row its ``doc_id`` and the token ``ids`` of its text, split as for GPT-2 and without special tokens.
 
-    At most ``head_words`` words of up to 32 bytes are broadcast and the rest joined; the result does not depend on that.
+    At most ``head_words`` words of up to 32 bytes are broadcast; the result does not depend on that.
 
     A null or empty text has no ids. A long text is encoded whole; the time for one word grows with its length times the
     number of different merges in it. Rows with a null or repeated id are answered like any other, no rows give none,
@@ -71,7 +74,11 @@ def encode_documents(docs: DataFrame, ranks: Ranks, head_words: int = 2**18) ->
 def _ids_of_rare_words(numbered: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For each text that has rare words, their ``rare_ids`` in order."""
     rare = numbered.select(*_TEXT_KEY, F.posexplode("rare").alias("place", "word"))
-    encoded = store(lookup(rare, lexicon, "word", "inner").select(*_TEXT_KEY, "place", "ids"))
+    is_hot = F.col("count") > SMALL_GROUP_ROWS.value(lexicon.sparkSession)
+    hottest = lexicon.filter(is_hot & (F.octet_length("word") > _LONG_WORD)).orderBy(F.desc("count"))
+    key = whole_key(["word"])
+    hot = HotKeys(key, [value for (value,) in hottest.selectExpr(key).take(_SALTED_WORDS)], spread_by="owner")
+    encoded = store(lookup(rare, lexicon, "word", "inner", hot).select(*_TEXT_KEY, "place", "ids"))
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
     return encoded.groupBy(_TEXT_KEY).agg(in_order["ids"].alias("rare_ids"))
 

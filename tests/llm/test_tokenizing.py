@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from liftledger.limits import SMALL_GROUP_ROWS
 from liftledger.llm import byte_bpe
 from liftledger.llm.batches import flat_bytes, split_at
 from liftledger.llm.byte_bpe import decode, encode_documents, read_ranks
@@ -73,7 +74,7 @@ def test_a_word_of_many_texts_and_slices_is_folded_once(spark, ranks, encode, co
             folded.extend(sorted_rows(stored.select("word", "ids")))
         return stored
 
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2", SMALL_GROUP_ROWS.key: "0"})
     monkeypatch.setattr(byte_bpe, "store", store_and_note)
     folded, words = [], [" " + "a" * 100, " other", "the"]
     # Every row comes twice, and different texts share an id.
