@@ -10,7 +10,20 @@ from liftledger.plans.loading import bootstrap, delivery, initial, intake
 from liftledger.plans.models import acceptance, inactivity, percentages, tastes
 from liftledger.plans.reports import catalogs, panel, people, progression, publish, refresh, totals, training, views
 from liftledger.plans.stores import archive, logbooks, monthly, refiling
-from liftledger.plans.writes import appends, bulk, compaction, copies, corrections, cycle, daily, gate, patches, replay
+from liftledger.plans.writes import (
+    appends,
+    bulk,
+    clustering,
+    compaction,
+    copies,
+    corrections,
+    cycle,
+    daily,
+    gate,
+    merging,
+    patches,
+    replay,
+)
 from liftledger.streaming.job import StreamJob
 from liftledger.streaming.monitors import HourlyLoad, ResolutionFilings
 from liftledger.streaming.training import InactivityGaps, SuggestionRaiser, TraineeTotals
@@ -85,6 +98,9 @@ _WRITES = (
     daily.commit_daily_versions,
     daily.table_as_of,
     compaction.compact_version,
+    clustering.cluster_version,
+    merging.merge_feed,
+    merging.undo_feed,
 )
 _STORES = (
     monthly.prepare_training_store,
