@@ -29,6 +29,7 @@ from liftledger.sources.scratch import materialize, scratch_scope
 
 # In a version's folder: by table, the files that were written anew and how many rows were updated and deleted.
 EDITS = "_edits.json"
+_FILES_FOR_DELTAS = 4
 
 
 @dataclass(frozen=True)
@@ -143,10 +144,20 @@ def _write_part(db: Database, table: Table, changes: Changes, files: FileSizes,
     elif n_bytes <= FILE_BYTES.value(db.spark):
         target.write(_gathered(stored, table, changes, n_bytes))
     else:
-        options = {"maxRecordsPerFile": rows_per_file(stored, n_bytes)}
+        options = {"maxRecordsPerFile": rows_per_file(stored, n_bytes), **_dense_encoding(db, n_bytes)}
         target.write(_streamed(stored, table, changes), **options)
 
 
+def _dense_encoding(db: Database, n_bytes: int) -> dict[str, str]:
+    """Scattered changes make every version write and keep the same rows again, which pays for packing them tightly.
+
+    Only a part of many files gets its ids stored as differences. Spark judges by bytes, and could take a smaller one
+    for few enough rows to broadcast.
+    """
+    is_large = n_bytes > _FILES_FOR_DELTAS * FILE_BYTES.value(db.spark)
+    return {"compression": "zstd", "parquet.writer.version": "v2" if is_large else "v1"}
+
+
 def _gathered(stored: DataFrame, table: Table, changes: Changes, n_bytes: int) -> DataFrame:
     """The stored rows with their changes as one sorted partition, and the new rows beside it."""
     marked = replace(table, fields=(*table.fields, Field("is_new", BooleanType())))

@@ -93,3 +93,11 @@ def test_a_rewrite_shuffles_only_the_rows_that_change(spark, old_dir, tmp_path,
     assert_same_rows(Database.open(spark, output_dir).records, expected)
     assert events.shuffled_rows() < SIZE / 4
     assert max(file.num_rows for file in files_of_records(spark, output_dir)) < SIZE / 3
+
+
+def test_a_large_rewrite_is_stored_densely_also_without_a_filter(spark, old_dir, output_dir, configure):
+    configure({limits.BROADCAST_BATCH_ROWS.key: "0", limits.BLOOM_FILTER_BYTES.key: "0"})
+    revision = Revision({RECORDS: Changes(removed=spark.range(3).toDF(RECORDS.id))})
+    commit_once(Database.open(spark, old_dir), Location(spark, output_dir), lambda: revision)
+    assert_same_rows(Database.open(spark, output_dir).records, read_tables(old_dir)[RECORDS.name][3:])
+    assert {file.row_group(0).column(0).compression for file in files_of_records(spark, output_dir)} == {"ZSTD"}
