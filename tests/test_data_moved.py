@@ -101,3 +101,11 @@ def test_a_large_rewrite_is_stored_densely_also_without_a_filter(spark, old_dir,
     commit_once(Database.open(spark, old_dir), Location(spark, output_dir), lambda: revision)
     assert_same_rows(Database.open(spark, output_dir).records, read_tables(old_dir)[RECORDS.name][3:])
     assert {file.row_group(0).column(0).compression for file in files_of_records(spark, output_dir)} == {"ZSTD"}
+
+
+def test_applying_a_feed_shuffles_only_the_rows_that_it_names(spark, old_dir, new_dir, tmp_path):
+    old, new = (Database.open(spark, folder).records for folder in (old_dir, new_dir))
+    changes = materialize(differences(old, new, RECORDS))
+    with recording(spark, tmp_path / "events") as events:
+        assert_same_rows(apply_changes(old, changes, RECORDS), read_tables(new_dir)[RECORDS.name])
+    assert events.shuffled_rows() < 20
