@@ -109,3 +109,20 @@ def test_applying_a_feed_shuffles_only_the_rows_that_it_names(spark, old_dir, ne
     with recording(spark, tmp_path / "events") as events:
         assert_same_rows(apply_changes(old, changes, RECORDS), read_tables(new_dir)[RECORDS.name])
     assert events.shuffled_rows() < 20
+
+
+def test_a_feed_joins_only_the_blocks_that_differ(spark, tmp_path, monkeypatch):
+    def counted(old, new, table):
+        joined.append(old.count() + new.count())
+        return differences(old, new, table)
+
+    # In the one row that differs, a null and its neighbour change places.
+    old_dir, new_dir = (
+        write_tables(tmp_path / name, registro_ejercicio=[*LOGGED, {"id_registro": -5, name: None}])
+        for name in ("series_realizadas", "repeticiones_realizadas")
+    )
+    joined = []
+    monkeypatch.setattr(copies, "differences", counted)
+    result = as_tuples(change_feed(spark, old_dir, new_dir))
+    assert result == [(RECORDS.name, -5, "updated", "series_realizadas,repeticiones_realizadas")]
+    assert sum(joined) == 2
