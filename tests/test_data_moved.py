@@ -126,3 +126,10 @@ def test_a_feed_joins_only_the_blocks_that_differ(spark, tmp_path, monkeypatch):
     result = as_tuples(change_feed(spark, old_dir, new_dir))
     assert result == [(RECORDS.name, -5, "updated", "series_realizadas,repeticiones_realizadas")]
     assert sum(joined) == 2
+
+
+def test_a_feed_that_lacks_a_change_is_refused_without_a_shuffle(spark, old_dir, new_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(copies, "differences", lambda *sides: differences(*sides).filter("change != 'updated'"))
+    with recording(spark, tmp_path / "events") as events, pytest.raises(ValueError, match="do not lead to its new"):
+        change_feed(spark, old_dir, new_dir)
+    assert events.shuffled_rows() < SIZE / 2
