@@ -133,3 +133,9 @@ def test_a_feed_that_lacks_a_change_is_refused_without_a_shuffle(spark, old_dir,
     with recording(spark, tmp_path / "events") as events, pytest.raises(ValueError, match="do not lead to its new"):
         change_feed(spark, old_dir, new_dir)
     assert events.shuffled_rows() < SIZE / 2
+
+
+def test_a_feed_of_few_changes_shuffles_few_rows(spark, old_dir, new_dir, tmp_path):
+    with recording(spark, tmp_path / "events") as events:
+        assert sorted(as_tuples(change_feed(spark, old_dir, new_dir), "row_id", "change")) == CHANGES
+    assert events.shuffled_rows() < SIZE / 2
