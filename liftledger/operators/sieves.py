@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.limits import BLOOM_FILTER_BYTES, BROADCAST_BATCH_ROWS
+from liftledger.limits import BLOOM_FILTER_BYTES, BROADCAST_BATCH_ROWS, LISTED_KEYS
 from liftledger.operators.bloom import bloom_filter
 from liftledger.operators.joins import lookup
 
@@ -19,7 +19,7 @@ class Sieve:
         spark, n_keys = keys.sparkSession, keys.count() if n_keys is None else n_keys
         self._hash = F.xxhash64(*keys.columns) if key_hash is None else key_hash
         self._listed = self._bloom = None
-        if n_keys <= BROADCAST_BATCH_ROWS.value(spark):
+        if n_keys <= min(LISTED_KEYS.value(spark), BROADCAST_BATCH_ROWS.value(spark)):
             self._listed = F.broadcast(keys.select(self._hash.alias("wanted_hash")))
         else:
             self._bloom = bloom_filter(keys, self._hash, n_keys, BLOOM_FILTER_BYTES.value(spark))

@@ -139,3 +139,13 @@ def test_a_feed_of_few_changes_shuffles_few_rows(spark, old_dir, new_dir, tmp_pa
     with recording(spark, tmp_path / "events") as events:
         assert sorted(as_tuples(change_feed(spark, old_dir, new_dir), "row_id", "change")) == CHANGES
     assert events.shuffled_rows() < SIZE / 2
+
+
+def test_many_keys_reach_the_driver_at_a_few_bytes_each(spark, tmp_path):
+    n_keys = 300_000
+    spark.range(4 * n_keys).selectExpr("xxhash64(id) AS id_sesion").write.parquet(f"{tmp_path}/{SESSIONS}.parquet")
+    batch = spark.range(n_keys).selectExpr("xxhash64(id) AS id_sesion")
+    with recording(spark, tmp_path / "events") as events:
+        n_passed = KeyFilter(Database.open(spark, str(tmp_path)), batch).stored_rows(SESSIONS).count()
+    assert n_keys <= n_passed < 1.02 * n_keys
+    assert sum(task["Task Metrics"]["Result Size"] for task in events.of_kind("TaskEnd")) < 5 * n_keys
