@@ -1,6 +1,6 @@
 """The first load of all tables, with their own ids, under the declared rules."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from liftledger.functions.logic import any_of, first_true
 from liftledger.model import rules
 from liftledger.model.tables import GENERATIONS, TABLES, TEXT, Table
-from liftledger.operators.joins import flag_matches, lookup, union_all
+from liftledger.operators.joins import flag_matches, lookup, missing_keys, union_all
+from liftledger.operators.sieves import Sieve
 from liftledger.plans.chains import hot_keys
 from liftledger.plans.loading.bootstrap import write_code_tables
 from liftledger.session import concurrently
 from liftledger.sources.database import INPUTS, VERSION_FOLDER, Database
 from liftledger.sources.location import Location
-from liftledger.sources.scratch import output_location
+from liftledger.sources.narrowing import worth_filtering
+from liftledger.sources.scratch import materialize, output_location, scratch_scope
 
 LOADED = "loaded"
 
@@ -56,10 +58,12 @@ def _quarantine(output: Location, table: Table) -> Location:
 
 
 def _load_table(source: Database, loaded: Database, output: Location, table: Table) -> None:
-    """Write all rows in one pass, in a folder per outcome. One becomes the table and the rest its quarantine."""
+    """Write all rows in a folder per outcome. One becomes the table and the rest its quarantine."""
     judged, target = output / f"_judged/{table.name}", output / f"{table.name}.parquet"
     if not target.exists():
-        judged.write_once(_with_outcome(source, loaded, table), partition_by=["outcome"])
+        if not judged.exists():
+            with scratch_scope(source.spark), judged.staged() as draft:
+                _write_by_outcome(source, loaded, table, draft)
         if (passed := judged / f"outcome={LOADED}").exists():
             passed.move_to(target)
         else:
@@ -68,6 +72,39 @@ def _load_table(source: Database, loaded: Database, output: Location, table: Tab
         judged.move_to(_quarantine(output, table))
 
 
+def _write_by_outcome(source: Database, loaded: Database, table: Table, folder: Location) -> None:
+    """Of a large table, only the rows that may break a rule are judged by joins. The others are copied as scanned."""
+    if not worth_filtering(source, table):
+        folder.write(_with_outcome(source, loaded, table), ["outcome"])
+        return
+    doubtful, sound = _doubtful_and_sound(source, loaded, table)
+    folder.write(_with_outcome(source.with_rows({table: materialize(doubtful)}), loaded, table), ["outcome"])
+    (folder / f"outcome={LOADED}").write(sound, mode="append")
+
+
+def _doubtful_and_sound(source: Database, loaded: Database, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows that may break a rule, with all their rivals, and the rows that surely break none."""
+    rows = source[table].withColumns(rules.unique_key(table))
+    is_faulty = any_of([*rules.value_faults(table).values(), rules.has_unlisted_code(table)])
+    doubtful, sound = [rows.filter(is_faulty)], rows.filter(~is_faulty)
+    for sieve in concurrently(source.spark, lambda keys: Sieve(materialize(keys)), _doubtful_keys(rows, loaded, table)):
+        doubtful.append(sieve.passing(sound))
+        sound = sieve.stopped(sound)
+    return union_all(doubtful).select(table.columns), sound.select(table.columns)
+
+
+def _doubtful_keys(rows: DataFrame, loaded: Database, table: Table) -> Iterator[DataFrame]:
+    def repeated(rivals: DataFrame, *key: str) -> DataFrame:
+        return rivals.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
+
+    for parent in table.parents:
+        yield missing_keys(rows, loaded[parent], parent.id)
+    if table.unique:
+        yield repeated(rows, *rules.unique_key(table))
+    if table.single_per:
+        yield repeated(rows.filter(rules.is_open(table)), table.single_per)
+
+
 def _with_outcome(source: Database, loaded: Database, table: Table) -> DataFrame:
     rows, dangling = source[table], [rules.has_unlisted_code(table)]
     for parent in table.parents:

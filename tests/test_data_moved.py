@@ -149,3 +149,15 @@ def test_many_keys_reach_the_driver_at_a_few_bytes_each(spark, tmp_path):
         n_passed = KeyFilter(Database.open(spark, str(tmp_path)), batch).stored_rows(SESSIONS).count()
     assert n_keys <= n_passed < 1.02 * n_keys
     assert sum(task["Task Metrics"]["Result Size"] for task in events.of_kind("TaskEnd")) < 5 * n_keys
+
+
+def test_the_first_load_shuffles_only_the_keys_of_sound_rows(spark, faulty_dir, tmp_path):
+    with recording(spark, tmp_path / "events") as events:
+        summary = initial_load(spark, faulty_dir).filter(f"table_name = '{RECORDS}'").drop("table_name")
+    assert sorted(as_tuples(summary)) == [
+        ("check", 1, -1, -1),
+        ("loaded", SIZE, 0, SIZE - 1),
+        ("reference", 1, SIZE, SIZE),
+        ("unique", 1, SIZE + 1, SIZE + 1),
+    ]
+    assert events.shuffled_rows() < 2 * SIZE
