@@ -13,6 +13,8 @@ from liftledger.operators.sieves import Sieve
 from liftledger.session import Once
 from liftledger.sources.database import Database
 
+_HASH_BYTES = 8
+
 
 def worth_filtering(db: Database, table: Table) -> bool:
     """Whether the table is so large that filtering it at the scan costs less than shuffling it whole."""
@@ -47,6 +49,9 @@ class KeyFilter:
         for name in key:
             if self._types[name] == "bigint":
                 rows = rows.filter(F.col(name).between(*self._extent[name]))
+        if self._extent["n_rows"] * _HASH_BYTES > self._db.stored_bytes(table) + self._db.grown_bytes:
+            # The batch's hashes outweigh the table, so gathering them would move more than it could save.
+            return rows
         key_hash = F.xxhash64(*(key_text(name) if self._types[name] == "string" else name for name in key))
         return self._filters(tuple(key), lambda: Sieve(self._batch, key_hash, self._extent["n_rows"])).passing(rows)
 

@@ -151,6 +151,13 @@ def test_many_keys_reach_the_driver_at_a_few_bytes_each(spark, tmp_path):
     assert sum(task["Task Metrics"]["Result Size"] for task in events.of_kind("TaskEnd")) < 5 * n_keys
 
 
+def test_keys_that_outweigh_a_table_are_not_gathered_to_filter_it(spark, old_dir):
+    batch = spark.range(10 * SIZE).toDF(RECORDS.id)
+    narrowed = KeyFilter(Database.open(spark, old_dir), batch).stored_rows(RECORDS)
+    assert "Broadcast" not in narrowed._jdf.queryExecution().executedPlan().toString()
+    assert narrowed.count() == SIZE
+
+
 def test_the_first_load_shuffles_only_the_keys_of_sound_rows(spark, faulty_dir, tmp_path):
     with recording(spark, tmp_path / "events") as events:
         summary = initial_load(spark, faulty_dir).filter(f"table_name = '{RECORDS}'").drop("table_name")
