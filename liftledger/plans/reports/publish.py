@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from liftledger.defaults import RUN_DATE
 from liftledger.operators.joins import union_all
-from liftledger.plans.chains import sharing_session_volumes
+from liftledger.plans.chains import sharing_logged_work, sharing_session_volumes
 from liftledger.plans.reports import catalogs, people, progression, training, views
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.scratch import output_location, scratch_scope
 
+_ON_LOGGED_WORK = ("completion_by_trainee", "weight_evolution", "record_compliance")
+
 
 def publish_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
@@ -23,7 +25,7 @@ def publish_reports(
 
     ``<output_dir>/manifest`` appears last, so consumers can wait for it. After a stop, running the job again
     computes only the reports that are still missing. The reports share one open version, so each table is listed and
-    sampled once, and the volumes of the sessions are summed once.
+    sampled once, the volumes of the sessions are summed once, and the records meet their parents once.
     """
     db, output = Database.open(spark, data_dir), output_location(spark, output_dir)
     output.reserve(job="publish_reports", tables=db.paths, run_date=run_date.isoformat())
@@ -42,7 +44,10 @@ def publish_reports(
     manifest = output / "manifest"
     if not manifest.exists():
         with scratch_scope(spark):
-            counts = concurrently(spark, partial(publish, sharing_session_volumes(db)), reports)
+            shared = sharing_session_volumes(db)
+            if sum(not (output / name).exists() for name in _ON_LOGGED_WORK) > 1:
+                shared = sharing_logged_work(shared)
+            counts = concurrently(spark, partial(publish, shared), reports)
         manifest.write_once(union_all(counts))
     return manifest.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
-from liftledger.functions.metrics import percentage, total_kg, volume
+from liftledger.functions.metrics import is_completed, percentage, total_kg, volume
 from liftledger.functions.text import full_name, key_text, note_label
 from liftledger.model.codes import SESSION_STATES
 from liftledger.model.tables import RECORDS, SESSIONS
@@ -68,11 +68,14 @@ def completion_by_trainee(spark: SparkSession, data_dir: str | Database) -> Data
     """Each trainee's share of records that reached the prescribed sets and repetitions, best first."""
     db = Database.open(spark, data_dir)
     trainees = db.trainees.select("id_alumno", full_name().alias("alumno"))
-    records = chains.with_parents(db, RECORDS, id_rutina_ejercicio=chains.prescriptions_with_routine(db))
-    counts = (
-        chains.session_totals(records, db)
-        .groupBy("id_alumno")
-        .agg(F.sum("n_records").alias("total_registros"), F.sum("n_completed").alias("registros_completados"))
+    if chains.shares_logged_work(db):
+        amounts = {"n_records": F.lit(1), "n_completed": F.when(is_completed(), 1).otherwise(0)}
+        work = chains.work_in_routines(db).withColumns(amounts)
+    else:
+        records = chains.with_parents(db, RECORDS, id_rutina_ejercicio=chains.prescriptions_with_routine(db))
+        work = chains.session_totals(records, db)
+    counts = work.groupBy("id_alumno").agg(
+        F.sum("n_records").alias("total_registros"), F.sum("n_completed").alias("registros_completados")
     )
     return (
         trainees.join(counts, "id_alumno")

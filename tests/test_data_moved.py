@@ -168,3 +168,11 @@ def test_the_first_load_shuffles_only_the_keys_of_sound_rows(spark, faulty_dir,
         ("unique", 1, SIZE + 1, SIZE + 1),
     ]
     assert events.shuffled_rows() < 2 * SIZE
+
+
+def test_published_reports_join_the_records_to_their_parents_once(spark, old_dir, tmp_path):
+    with recording(spark, tmp_path / "events") as events:
+        sizes = dict(as_tuples(publish_reports(spark, old_dir), "report", "n_rows"))
+    assert (sizes["record_compliance"], sizes["weight_evolution"], sizes["completion_by_trainee"]) == (SIZE, SIZE, 2)
+    # They are shuffled by session, by prescription, by exercise and by series.
+    assert events.shuffled_rows() < 5 * SIZE
