@@ -23,7 +23,7 @@ from liftledger.session import concurrently
 from liftledger.sources.database import Database, Progress
 from liftledger.sources.literals import literal_rows
 from liftledger.sources.location import Location
-from liftledger.sources.narrowing import KeyFilter
+from liftledger.sources.narrowing import KeyFilter, worth_filtering
 from liftledger.sources.scratch import materialize, output_location
 from liftledger.sources.versions import Changes, Revision, commit_once
 
@@ -76,7 +76,7 @@ def _carry_over(
         compared = {table: rows for table, rows in found if rows is not None}
         due = {table: rows.filter(F.col("outcome") == _APPLIED) for table, rows in compared.items()}
         changes = {table: _as_changes(table, rows) for table, rows in due.items()}
-        merged = db.with_rows({table: changes[table].applied_to(db[table], table) for table in changes})
+        merged = db.with_rows({table: _merged_rows(db, table, changes[table]) for table in changes})
 
         nothing = literal_rows(spark, [], schema)
         verdicts = union_all([nothing, *(rows.select(schema.names) for rows in compared.values())])
@@ -126,6 +126,13 @@ def _as_changes(table: Table, due: DataFrame) -> Changes:
     return Changes(added=due.filter(F.isnotnull("row")).select("row.*"), replaced=replaced)
 
 
+def _merged_rows(db: Database, table: Table, changes: Changes) -> DataFrame:
+    """Each rule that is checked computes these rows anew, so those of a large table must come without a shuffle."""
+    if worth_filtering(db, table):
+        return union_all(changes.applied_apart(db[table], table))
+    return changes.applied_to(db[table], table)
+
+
 def _with_ids_used(db: Database, changes: Mapping[Table, Changes]) -> Progress:
     """The copy's progress, remembering the ids that come and go so that none is given out again."""
     before = db.last_ids(changes)

@@ -176,3 +176,10 @@ def test_published_reports_join_the_records_to_their_parents_once(spark, old_dir
     assert (sizes["record_compliance"], sizes["weight_evolution"], sizes["completion_by_trainee"]) == (SIZE, SIZE, 2)
     # They are shuffled by session, by prescription, by exercise and by series.
     assert events.shuffled_rows() < 5 * SIZE
+
+
+def test_merging_a_feed_shuffles_few_rows(spark, old_dir, new_dir, feed_dir, tmp_path, output_dir):
+    with recording(spark, tmp_path / "events") as events:
+        merge_feed(spark, old_dir, feed_dir, output_dir)
+    assert_same_rows(Database.open(spark, output_dir).records, read_tables(new_dir)[RECORDS.name])
+    assert events.shuffled_rows() < SIZE / 4
