@@ -40,7 +40,8 @@ def blocked_claims(holdings: DataFrame, claims: DataFrame, may_be_hot: bool = Tr
     """
     # A tenure is a holding or a claim. It is ``open`` until decided, and over by request ``until`` at the latest.
     granted = {"request": F.lit(_BEFORE_ALL), "binding": F.lit(True), "open": F.lit(False)}
-    tenures = union_all([claims.withColumn("open", F.lit(True)), _wanted(holdings, claims).withColumns(granted)])
+    held = _wanted(holdings, claims, may_be_hot).withColumns(granted)
+    tenures = union_all([claims.withColumn("open", F.lit(True)), held])
     tenures = tenures.withColumn("until", F.lit(_AFTER_ALL))
 
     blocked, n_open, patience = [], claims.count() if may_be_hot else 0, _PATIENCE
@@ -57,11 +58,13 @@ def blocked_claims(holdings: DataFrame, claims: DataFrame, may_be_hot: bool = Tr
         patience = patience - 1 if n_open > 0.9 * n_before else _PATIENCE
         if not patience:
             break
-    return union_all([*blocked, _walked(_wanted(_with_ends(tenures, may_be_hot), undecided))])
+    return union_all([*blocked, _walked(_wanted(_with_ends(tenures, may_be_hot), undecided, may_be_hot), may_be_hot)])
 
 
-def _wanted(tenures: DataFrame, claims: DataFrame) -> DataFrame:
-    return lookup(tenures, claims.select(_VALUE).distinct(), _VALUE, "left_semi")
+def _wanted(tenures: DataFrame, claims: DataFrame, may_be_hot: bool) -> DataFrame:
+    """The tenures of claimed values. Repeated claims are worth a shuffle of their own only if a value may be hot."""
+    values = claims.select(_VALUE)
+    return lookup(tenures, values.distinct() if may_be_hot else values, _VALUE, "left_semi")
 
 
 def _decided(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
@@ -105,7 +108,7 @@ def _with_rivals(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
     return tenures.withColumn("contested", any_of([F.col("request") < rival_until]))
 
 
-def _walked(tenures: DataFrame) -> DataFrame:
+def _walked(tenures: DataFrame, may_be_hot: bool) -> DataFrame:
     """The blocked ones among the open claims, found by making those of each circle one by one.
 
     Two values are in one circle if a request claims both, or a slot may pass from one to the other. A granted claim
@@ -115,8 +118,11 @@ def _walked(tenures: DataFrame) -> DataFrame:
         tenures = materialize(tenures)
         spokes = F.array_compact(F.array(spoke(*_PLACE, "until"), F.when(F.col("open"), spoke("request"))))
         values = tenures.select(F.explode(spokes).alias("spoke"), hub(*_VALUE).alias("hub"))
-        firsts = values.groupBy("spoke").agg(F.min("hub").alias("first"))
-        tenures = with_circles(tenures, hub(*_VALUE), lookup(values, firsts, "spoke").select("hub", "first"))
+        if may_be_hot:
+            links = lookup(values, values.groupBy("spoke").agg(F.min("hub").alias("first")), "spoke")
+        else:
+            links = values.withColumn("first", F.min("hub").over(Window.partitionBy("spoke")))
+        tenures = with_circles(tenures, hub(*_VALUE), links.select("hub", "first"))
     takes = F.struct("request", F.col("open").alias("tested"), "value")
     forgets = F.struct(F.col("until").alias("request"), F.lit(False).alias("tested"), F.lit(None).alias("value"))
     steps = tenures.select(CIRCLE, *_PLACE, "until", "binding", F.inline(F.array(takes, forgets)))

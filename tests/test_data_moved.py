@@ -183,3 +183,10 @@ def test_merging_a_feed_shuffles_few_rows(spark, old_dir, new_dir, feed_dir, tmp
         merge_feed(spark, old_dir, feed_dir, output_dir)
     assert_same_rows(Database.open(spark, output_dir).records, read_tables(new_dir)[RECORDS.name])
     assert events.shuffled_rows() < SIZE / 4
+
+
+def test_a_replay_of_few_deletions_shuffles_few_rows(spark, old_dir, tmp_path, output_dir):
+    with recording(spark, tmp_path / "events") as events:
+        replay_request_log(spark, old_dir, output_dir)
+    assert Database.open(spark, output_dir).records.count() == SIZE - 2
+    assert events.shuffled_rows() < SIZE / 4
