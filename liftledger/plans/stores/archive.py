@@ -47,7 +47,11 @@ def archive_departed_trainees(spark: SparkSession, data_dir: str, output_dir: st
 def _owned_rows(db: Database) -> DataFrame:
     def below(parents: DataFrame, parent: Table, table: Table) -> DataFrame:
         """The ids of a table's rows under some parents, with the parents' columns."""
-        return chains.with_parents(db, table, db[table].select(table.id, parent.id), **{parent.id: parents})
+        return chains.with_parents(db, table, near(parents, parent, table, table.id), **{parent.id: parents})
+
+    def near(parents: DataFrame, parent: Table, table: Table, *columns: str) -> DataFrame:
+        """At least the rows under some parents. Nearly all others are dropped at the scan."""
+        return KeyFilter(db, parents.select(parent.id)).stored_rows(table, [parent.id]).select(*columns, parent.id)
 
     def keeping(rows: DataFrame, key: str, remaining: DataFrame) -> DataFrame:
         return flag_matches(rows, remaining.select(key).distinct(), "stays")
@@ -55,9 +59,12 @@ def _owned_rows(db: Database) -> DataFrame:
     trainees = db.trainees.filter(F.col("id_estado_alumno") == DEPARTED).select(TRAINEES.id)
     routines, sessions = below(trainees, TRAINEES, ROUTINES), materialize(below(trainees, TRAINEES, SESSIONS))
     hot = chains.hot_keys(db, RECORDS, SESSIONS.id)
-    remaining_records = salted_join(db.records, sessions, [SESSIONS.id], hot, "left_anti")
-    prescriptions = materialize(keeping(below(routines, ROUTINES, PRESCRIPTIONS), PRESCRIPTIONS.id, remaining_records))
-    suggestions, sessions = below(prescriptions, PRESCRIPTIONS, SUGGESTIONS), sessions.withColumn("stays", F.lit(False))
+    prescriptions = materialize(below(routines, ROUTINES, PRESCRIPTIONS))
+    their_records = near(prescriptions, PRESCRIPTIONS, RECORDS, RECORDS.id, SESSIONS.id)
+    remaining_records = salted_join(their_records, sessions, [SESSIONS.id], hot, "left_anti")
+    prescriptions = materialize(keeping(prescriptions, PRESCRIPTIONS.id, remaining_records))
+    suggestions = materialize(below(prescriptions, PRESCRIPTIONS, SUGGESTIONS))
+    sessions = sessions.withColumn("stays", F.lit(False))
     owned = {
         TRAINEES: keeping(trainees, TRAINEES.id, prescriptions.filter("stays")),
         ROUTINES: keeping(routines, ROUTINES.id, prescriptions.filter("stays")),

@@ -190,3 +190,11 @@ def test_a_replay_of_few_deletions_shuffles_few_rows(spark, old_dir, tmp_path, o
         replay_request_log(spark, old_dir, output_dir)
     assert Database.open(spark, output_dir).records.count() == SIZE - 2
     assert events.shuffled_rows() < SIZE / 4
+
+
+def test_archiving_shuffles_only_the_records_of_those_who_left(spark, old_dir, tmp_path, output_dir):
+    with recording(spark, tmp_path / "events") as events:
+        owned = archive_departed_trainees(spark, old_dir, output_dir).filter(f"table_name = '{RECORDS}'")
+    assert sorted(as_tuples(owned, "row_id", "archived")) == [(key, True) for key in range(3000, 3060)]
+    assert Database.open(spark, output_dir).records.count() == SIZE - 60
+    assert events.shuffled_rows() < SIZE / 2
