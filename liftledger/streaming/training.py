@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from liftledger.defaults import IDLE_DAYS, RUN_DATE
 from liftledger.functions.metrics import earns_increase
 from liftledger.model.tables import PRESCRIPTIONS, RECORDS, SESSIONS, SUGGESTIONS, TRAINEES
-from liftledger.operators.joins import HotKeys, Salting, flag_matches, hot_keys_in, lookup
+from liftledger.operators.joins import HotKeys, Salting, hot_keys_in, lookup
 from liftledger.plans import chains
 from liftledger.plans.writes.bulk import TERMS, as_suggestions, with_raised_weight
 from liftledger.sources.bucketed import BucketedTable, buckets_for, write_buckets
@@ -101,8 +101,9 @@ class TraineeTotals(StreamJob):
         hot = hot_keys_in(arrived, arrived.count(), PRESCRIPTIONS.id, spread_by=SESSIONS.id)
         records = lookup(arrived, chains.prescription_targets(db), PRESCRIPTIONS.id, hot=hot)
         per_session = chains.session_totals(records, db).withColumnRenamed("fecha", "last_date")
-        per_session = materialize(flag_matches(per_session, counted, "counted"))
-        is_new = ~F.col("counted")
+        # No session is hot any more once it is summed, so this join can keep the partitions that the sums are in.
+        per_session = materialize(per_session.join(counted.withColumn("counted", F.lit(True)), SESSIONS.id, "left"))
+        is_new = F.isnull("counted")
 
         earlier = KeyFilter(db, per_session).narrow(self.result(), TRAINEES)
         earlier = earlier.join(per_session.select("id_alumno").distinct(), "id_alumno", "left_semi")

@@ -198,3 +198,16 @@ def test_archiving_shuffles_only_the_records_of_those_who_left(spark, old_dir, t
     assert sorted(as_tuples(owned, "row_id", "archived")) == [(key, True) for key in range(3000, 3060)]
     assert Database.open(spark, output_dir).records.count() == SIZE - 60
     assert events.shuffled_rows() < SIZE / 2
+
+
+def test_live_totals_shuffle_the_sums_of_sessions_once(spark, tmp_path):
+    own = rows("id_registro id_sesion", *((key, key) for key in range(SIZE)))
+    data_dir = write_tables(tmp_path / "in", rutina_ejercicio=[{}], sesion_entrenamiento=own, registro_ejercicio=own)
+    job = TraineeTotals(spark, data_dir)
+    for number in range(2):
+        deliver(tmp_path / "inbox", RECORDS, own)
+        with recording(spark, tmp_path / f"events{number}") as events:
+            totals = job.catch_up(job.watch(f"{tmp_path}/inbox"))
+    assert as_tuples(totals, "n_records", "n_sessions") == [(2 * SIZE, SIZE)]
+    # These are the records, their sums, the sessions and the sessions that were counted before.
+    assert events.shuffled_rows() < 4.5 * SIZE
