@@ -41,7 +41,7 @@ def prepare_training_store(
     db, output = Database.open(spark, data_dir), output_location(spark, output_dir)
     output.reserve(job="prepare_training_store", tables=db.paths, buckets=buckets)
     if not (version := output / VERSION_FOLDER).exists():
-        buckets = buckets or buckets_for(sum(map(db.stored_bytes, _TABLES)))
+        buckets = buckets or buckets_for(spark, sum(map(db.stored_bytes, _TABLES)))
         _write_store(db, version, buckets, shared={table: {} for table in _TABLES})
     return _monthly_totals(Database.open(spark, output.uri))
 

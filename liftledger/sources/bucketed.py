@@ -7,9 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.limits import FILE_ROWS
+from liftledger.limits import FILE_BYTES, FILE_ROWS
 
-_BUCKET_BYTES = 512 * 1024**2
 # The upper bound is the most that Spark allows by default.
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 100_000
 
@@ -50,9 +49,13 @@ class BucketedTable:
         return spark.table(self.name)
 
 
-def buckets_for(n_bytes: int) -> int:
-    """How many buckets a table of this size needs, so that one task can take a bucket."""
-    return min(max(-(-n_bytes // _BUCKET_BYTES), _FEWEST_BUCKETS), _MOST_BUCKETS)
+def buckets_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many buckets a table of this size needs, so that one task can take a bucket.
+
+    Spark never splits a bucket, and its rows take over ten times their stored size once they are sorted or grouped.
+    So a bucket gets no more than an ordinary file holds.
+    """
+    return min(max(-(-n_bytes // FILE_BYTES.value(spark)), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 def write_buckets(

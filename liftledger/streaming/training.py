@@ -65,7 +65,7 @@ class SuggestionRaiser(StreamJob):
             rows = with_raised_weight(chains.all_progression_terms(db)).join(pending, key, "left_anti")
             rows = rows.select(key, "series_objetivo", "repeticiones_objetivo", "rir_objetivo", *TERMS)
             salting = Salting.of(self.spark, chains.hot_keys(db, RECORDS, key))
-            keys, buckets = [key, Salting.COLUMN], buckets_for(db.stored_bytes(PRESCRIPTIONS))
+            keys, buckets = [key, Salting.COLUMN], buckets_for(self.spark, db.stored_bytes(PRESCRIPTIONS))
             with folder.staged() as draft:
                 table = write_buckets(salting.copy(rows), f"{draft}/rows", f"{folder}/rows", keys, buckets)
                 (draft / "_layout.json").write_json({"table": asdict(table), **asdict(salting)})

@@ -211,3 +211,10 @@ def test_live_totals_shuffle_the_sums_of_sessions_once(spark, tmp_path):
     assert as_tuples(totals, "n_records", "n_sessions") == [(2 * SIZE, SIZE)]
     # These are the records, their sums, the sessions and the sessions that were counted before.
     assert events.shuffled_rows() < 4.5 * SIZE
+
+
+def test_a_bucket_of_the_store_holds_no_more_than_a_file(spark, old_dir, output_dir):
+    totals = prepare_training_store(spark, old_dir, output_dir)
+    assert sum(n_records for (n_records,) in as_tuples(totals, "n_records")) == SIZE
+    n_bytes = sum(map(Database.open(spark, old_dir).stored_bytes, (SESSIONS, RECORDS)))
+    assert n_bytes / Database.open(spark, output_dir).monthly[RECORDS.name].buckets <= limits.FILE_BYTES.value(spark)
