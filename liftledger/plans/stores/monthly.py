@@ -33,8 +33,9 @@ def prepare_training_store(
 
     Give the output to any job in place of ``data_dir``, also in a later application. Records then meet their sessions
     without a shuffle, and reports on recent sessions open only those months. A record has its session's month, or none
-    if that is missing. ``buckets`` follows the size of the tables by default. A write job that changes either table
-    leaves a version that is read in the ordinary way, until ``refresh_training_store`` has arranged its changes.
+    if that is missing. By default there are as many ``buckets`` as the tables fill files, which bounds the memory of a
+    task. A write job that changes either table leaves a version that is read in the ordinary way, until
+    ``refresh_training_store`` has arranged its changes. That keeps the buckets, so prepare a much grown store anew.
 
     Returns for each month, read back from the store, its sessions, trainees, records, load and checksums.
     """
