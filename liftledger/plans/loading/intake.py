@@ -8,6 +8,7 @@ from liftledger.model import rules
 from liftledger.model.operations import OPERATIONS, REQUEST_LOG
 from liftledger.model.tables import RECORDS, Table
 from liftledger.operators.joins import lookup, union_all
+from liftledger.operators.sieves import with_keys, without_keys
 from liftledger.session import concurrently
 from liftledger.sources.database import Database
 from liftledger.sources.delimited import read_delimited
@@ -36,7 +37,7 @@ def load_delimited(
         set_aside = union_all([lines, taken]).select("file", "line", "reason").dropna()
         # The quarantine comes first: once the rows are loaded, a rerun would take repeated lines for loaded ones.
         GrowingTable(output / "quarantine", ("file", "line")).add_new(set_aside)
-        loaded.add(sound.join(taken, "place", "left_anti").select(table.columns))
+        loaded.add(without_keys(sound, taken.select("place")).select(table.columns))
     return loaded.read(table.schema)
 
 
@@ -68,7 +69,7 @@ def _with_taken_ids(lines: DataFrame, stored: DataFrame, table: Table) -> DataFr
     # A stored row has no file, and so ranks first.
     holders = union_all([stored, lines])
     shared = holders.groupBy(table.id).count().filter(F.col("count") > 1).select(table.id)
-    rivals = materialize(lookup(holders, shared, table.id, "left_semi"))
+    rivals = materialize(with_keys(holders, materialize(shared)))
     firsts = rivals.groupBy(table.id).agg(F.min(F.struct(rank.alias("rank"), values.alias("values"))).alias("first"))
     losers = lookup(rivals, firsts, table.id).filter(rank != F.col("first.rank"))
     reason = first_true({"conflict": values != F.col("first.values"), "repeated": F.isnotnull("first.rank.file")})

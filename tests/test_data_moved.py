@@ -225,3 +225,12 @@ def test_undoing_a_feed_shuffles_few_rows(spark, old_dir, new_dir, feed_dir, tmp
         undo_feed(spark, new_dir, feed_dir, output_dir)
     assert_same_rows(Database.open(spark, output_dir).records, read_tables(old_dir)[RECORDS.name])
     assert events.shuffled_rows() < SIZE / 4
+
+
+def test_a_text_load_shuffles_only_the_ids_of_lines_without_a_rival(spark, old_dir, tmp_path):
+    records = Database.open(spark, old_dir).records
+    write_delimited(records.union(records.filter("id_registro = 7")), f"{tmp_path}/text")
+    with recording(spark, tmp_path / "events") as events:
+        loaded = load_delimited(spark, f"{tmp_path}/text")
+    assert_same_rows(loaded, read_tables(old_dir)[RECORDS.name])
+    assert events.shuffled_rows() < 1.5 * SIZE
