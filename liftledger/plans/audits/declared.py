@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from liftledger.functions.logic import all_true
 from liftledger.model import rules
 from liftledger.model.tables import TABLES, Field, Table
-from liftledger.operators.joins import lookup, salted_join, union_all
-from liftledger.plans.chains import hot_keys
+from liftledger.operators.joins import lookup, missing_keys, union_all
+from liftledger.plans.impact import rows_naming
 from liftledger.sources.database import Database
+from liftledger.sources.narrowing import worth_filtering
+from liftledger.sources.scratch import materialize
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,11 @@ def _broken_references(db: Database, table: Table) -> Iterator[tuple[str, DataFr
     """Each referring column of a table, with the rows in which it is broken."""
     rows = db[table]
     for parent in table.parents:
-        referring, hot = rows.filter(F.isnotnull(parent.id)), hot_keys(db, table, parent.id)
-        yield parent.id, salted_join(referring, db[parent], [parent.id], hot, "left_anti")
+        if worth_filtering(db, table):
+            # Only the distinct values meet the parent, so that no task has to sort the table's rows.
+            yield parent.id, rows_naming(db, table, materialize(missing_keys(rows, db[parent], parent.id)))
+        else:
+            yield parent.id, rows.filter(F.isnotnull(parent.id)).join(db[parent], parent.id, "left_anti")
     if table.codes:
         yield table.codes.column, rows.filter(~table.codes.is_listed())
 

@@ -234,3 +234,9 @@ def test_a_text_load_shuffles_only_the_ids_of_lines_without_a_rival(spark, old_d
         loaded = load_delimited(spark, f"{tmp_path}/text")
     assert_same_rows(loaded, read_tables(old_dir)[RECORDS.name])
     assert events.shuffled_rows() < 1.5 * SIZE
+
+
+def test_references_are_audited_by_their_distinct_values(spark, faulty_dir, tmp_path):
+    with recording(spark, tmp_path / "events") as events:
+        assert as_tuples(audit_references(spark, faulty_dir)) == [(RECORDS.name, SIZE, "id_sesion", 777)]
+    assert events.shuffled_rows() < SIZE / 4
