@@ -42,8 +42,8 @@ def jaccard_components(texts, width, percent):
     return [(doc_id, len(sets[doc_id]), component[doc_id], len(partners[doc_id])) for doc_id in sorted(texts)]
 
 
-def without_repeats(texts, length):
-    """Rows of id, bytes, removed bytes, removed runs and the digest of the rest."""
+def without_repeats(texts, length, with_text=False):
+    """Rows of id, bytes, removed bytes, removed runs and the digest of the rest, and optionally its text."""
     encoded = {doc_id: (text or "").encode() for doc_id, text in sorted(texts.items())}
     seen = Counter(data[start : start + length] for data in encoded.values() for start in range(len(data) - length + 1))
     rows = []
@@ -55,6 +55,10 @@ def without_repeats(texts, length):
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         spans = sum(gone for gone, _ in groupby(removed))
         rows.append((doc_id, len(data), sum(removed), spans, hashlib.sha256(kept).hexdigest()))
+        if with_text:
+            runs = groupby(zip(data, removed), key=lambda pair: pair[1])
+            pieces = (bytes(byte for byte, _ in run).decode(errors="ignore") for gone, run in runs if not gone)
+            rows[-1] += ("".join(pieces),)
     return rows
 
 

@@ -45,7 +45,7 @@ def test_sorting_the_segments_finds_all_repeated_windows(texts, length, anchor_l
 
 def test_the_sample_corpus(spark, small_sample_dir):
     texts = sample_column(small_sample_dir, "documents", "text")
-    assert sorted_rows(repeated_passage_removal(spark, small_sample_dir)) == without_repeats(texts, 400)
+    assert sorted_rows(repeated_passage_removal(spark, small_sample_dir)) == without_repeats(texts, 400, with_text=True)
 
 
 def test_passages_in_most_documents_are_sorted_in_small_parts(spark, monkeypatch):
