@@ -9,7 +9,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from liftledger.llm.corpus import DOCUMENT_COLUMNS, identified, join_by_id, read_documents, tokenizer_file
 from liftledger.llm.exact_dedup import exact_duplicates
@@ -76,8 +75,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end-of-document token, and a very long one is cut into as many pieces as it needs.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
-    return pack_pieces(cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -5,10 +5,12 @@ from collections import defaultdict
 
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, cut_repeated_passages, keep_known_languages, run
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_known_languages, pack_sequences, run
 from liftledger.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
+from liftledger.llm.word_encoder import WordEncoder
 from liftledger.llm.workspace import store
 from tests.llm.samples import frame_of, prose, sorted_rows
+from tests.support.events import recording
 
 
 def test_stage_by_stage(spark):
@@ -61,6 +63,26 @@ def test_passages_of_over_fifty_words_go_however_short_they_are(spark):
     assert dict(found) == {1: "one <> two", 3: "é[] and ()"} | unchanged
 
 
+def test_the_texts_that_teach_the_languages_stay_out_of_the_driver(spark, tmp_path):
+    def language(key):
+        return "south" if key % 2 else "north"
+
+    texts = {key: prose(key, 10_000, language(key)) for key in range(60)}
+    docs = store(frame_of(spark, texts, lang=language))
+    with recording(spark, tmp_path / "events") as events:
+        kept = keep_known_languages(spark, docs, "")
+    assert sorted_rows(kept, "doc_id") == [(key,) for key in texts]
+    assert max(task["Task Metrics"]["Result Size"] for task in events.of_kind("TaskEnd")) < 100_000
+
+
+def test_the_vocabulary_is_built_only_in_tasks(spark, monkeypatch):
+    built, build, text = [], WordEncoder.of, prose(1, 60)
+    monkeypatch.setattr(WordEncoder, "of", lambda tokenizer: built.append(tokenizer) or build(tokenizer))
+    ids = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))).encode(text, add_special_tokens=False).ids
+    assert sorted_rows(pack_sequences(spark, frame_of(spark, {1: text}), ""), "ids") == [([*ids, 2],)]
+    assert not built
+
+
 def test_a_run_over_no_rows(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
