@@ -136,6 +136,30 @@ def test_logbooks_keep_all_values_and_answer_for_one_trainee(spark, messy_dir, o
             assert_same_rows(result, [row for row in expected if row["id_alumno"] == trainee])
 
 
+def test_records_are_shuffled_only_to_their_session_and_their_trainee(spark, tmp_path, output_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", limits.SALTED_TABLE_BYTES.key: "0"})
+    # Everybody logs prescription 0. Prescription 100 has no routine, 777 is missing, and 1 is stored twice.
+    logged = [(key, key % 100, key % 100 if key % 7 else 0) for key in range(6000)]
+    logged += [(-1, 1, 2), (-2, 1, 777), (-3, 777, 2), (-4, 777, 100), (-5, 2, 1), (-6, 1, None), (-7, None, 0)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        rutina=rows("id_rutina id_alumno", *((key, key) for key in range(20))),
+        rutina_ejercicio=rows(
+            "id_rutina_ejercicio id_rutina id_ejercicio",
+            *((key, key % 20, key + 1) for key in range(100)),
+            (100, 777, 5),
+            (1, 1, None),
+        ),
+        sesion_entrenamiento=rows("id_sesion id_alumno", *((key, key % 20) for key in range(100))),
+        registro_ejercicio=rows("id_registro id_sesion id_rutina_ejercicio", *logged),
+    )
+    with recording(spark, tmp_path / "events") as events:
+        filed = build_trainee_logbooks(spark, data_dir, output_dir)
+    assert_same_rows(filed, run_sql(SQL["build_trainee_logbooks"], data_dir).to_pylist())
+    written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in events.of_kind("TaskEnd"))
+    assert sum(metrics["Shuffle Records Written"] for metrics in written) < 2.5 * len(logged)
+
+
 def test_reading_one_logbook_does_not_grow_with_the_other_trainees(spark, tmp_path):
     ids = ["id_alumno", "id_rutina", "id_rutina_ejercicio", "id_sesion", "id_registro", "id_sugerencia", "id_historial"]
     scanned = []
