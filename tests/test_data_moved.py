@@ -1,5 +1,6 @@
 """Rows that a job leaves as they are don't go through a shuffle, and keys reach Spark's driver in a compact form."""
 
+import random
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -7,17 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from liftledger import limits
+from liftledger.model.operations import DELETE_RECORD, EVERYTHING, INSERT_RECORD, REQUEST_LOG
 from liftledger.model.tables import RECORDS, SESSIONS
+from liftledger.operators.ordered import number_series
 from liftledger.plans.audits.declared import audit_references
 from liftledger.plans.loading.initial import initial_load
 from liftledger.plans.loading.intake import load_delimited
 from liftledger.plans.reports.publish import publish_reports
 from liftledger.plans.stores.archive import archive_departed_trainees
 from liftledger.plans.stores.monthly import prepare_training_store
-from liftledger.plans.writes import copies
+from liftledger.plans.writes import batch, copies
+from liftledger.plans.writes.arrivals import read_arrivals
 from liftledger.plans.writes.copies import apply_changes, change_feed, differences
 from liftledger.plans.writes.merging import merge_feed, undo_feed
 from liftledger.plans.writes.replay import replay_request_log
+from liftledger.plans.writes.runs import run_requests
 from liftledger.sources.database import Database
 from liftledger.sources.delimited import write_delimited
 from liftledger.sources.location import Location
@@ -39,6 +44,7 @@ PARENTS = dict.fromkeys(["nivel_alumno", "coach", "rutina"], [{}]) | {
         "id_sesion id_alumno fecha", *((key, 1 + (key == 50), date(2026, 1, 1) + timedelta(key)) for key in range(100))
     ),
 }
+WORK = {"series": 3, "repeticiones": 10, "peso": 20, "rir": 2}
 CHANGES = [(0, "deleted"), (3000, "updated"), (SIZE, "inserted")]
 
 
@@ -192,6 +198,38 @@ def test_a_replay_of_few_deletions_shuffles_few_rows(spark, old_dir, tmp_path, o
     assert events.shuffled_rows() < SIZE / 4
 
 
+def test_a_large_log_shuffles_only_the_numbers_of_requests_that_come_once(spark, tmp_path):
+    source = random.Random(1)
+    log = request_log(*((INSERT_RECORD.name, {"texto": source.randbytes(100).hex()}) for _ in range(SIZE)))
+    nameless = log[2] | {"id_solicitud": None}
+    log += [log[1] | {"texto": "another"}, nameless, nameless, log[0]]
+    data_dir = write_tables(tmp_path / "tables", solicitud=log)
+    with recording(spark, tmp_path / "events") as events:
+        arrivals = read_arrivals(Database.open(spark, data_dir), REQUEST_LOG, EVERYTHING)
+    assert_same_rows(arrivals.due, read_tables(data_dir)[REQUEST_LOG.name][:-2])
+    written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in events.of_kind("TaskEnd"))
+    assert sum(metrics["Shuffle Bytes Written"] for metrics in written) < 20 * SIZE
+
+
+def test_a_large_batch_sorts_only_the_requests_that_get_an_id(spark, tmp_path, output_dir, configure, monkeypatch):
+    def counted(verdicts, *parameters):
+        sizes.append(verdicts.count())
+        return number_series(verdicts, *parameters)
+
+    log = request_log(
+        *((INSERT_RECORD.name, {"id_sesion": key, "id_rutina_ejercicio": 1} | WORK) for key in (5, 777, 5, 4)),
+        (DELETE_RECORD.name, {"id_registro": 0}),
+    )
+    data_dir, sizes = write_tables(tmp_path / "tables", **PARENTS, registro_ejercicio=LOGGED[:2], solicitud=log), []
+    configure({limits.SMALL_GROUP_ROWS.key: "4"})
+    monkeypatch.setattr(batch, "number_series", counted)
+    run = run_requests(spark, data_dir, [INSERT_RECORD, DELETE_RECORD], output_dir)
+    assert sorted(as_tuples(run.after.records, "id_registro", "id_sesion")) == [(1, 0), (2, 5), (3, 4)]
+    assert sorted(as_tuples(run.accepted, "id_solicitud", "new_id")) == [(1, 2), (4, 3), (5, None)]
+    assert sorted(as_tuples(run.rejected, "id_solicitud", "outcome")) == [(2, "constraint"), (3, "duplicate")]
+    assert sizes == [2]
+
+
 def test_archiving_shuffles_only_the_records_of_those_who_left(spark, old_dir, tmp_path, output_dir):
     with recording(spark, tmp_path / "events") as events:
         owned = archive_departed_trainees(spark, old_dir, output_dir).filter(f"table_name = '{RECORDS}'")
